@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from chainlake.jobs import find_jobs
 from chainlake.session import session_builder
+from chainlake.sources.node import Nodes
 from chainlake.streaming.runner import DEFAULT_POLL_SECONDS, Polling
 
 
@@ -17,12 +18,15 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in find_jobs().items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.set_defaults(job=job, store=None, follow=False)
+        command.set_defaults(job=job, store=None, node=None, follow=False)
         command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("--output", help="a new folder for the result; without it, the first rows are shown")
         parameters = inspect.signature(job).parameters
         if "store_dir" in parameters:
             command.add_argument("--store", required=True, help="the folder of the store, new or from an earlier run")
+        if "nodes" in parameters:
+            command.add_argument("--node", action="append", required=True, type=_chain_and_url, metavar="CHAIN_ID=URL")
+            command.add_argument("--connections", type=int, default=Nodes.connections, help="calls under way at once")
         if "polling" in parameters:
             command.add_argument("--follow", action="store_true", help="keep going until SIGINT or SIGTERM")
             command.add_argument("--poll-seconds", type=float, default=DEFAULT_POLL_SECONDS, help="at least 1")
@@ -36,6 +40,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = session_builder(f"chainlake {options.job.__name__}").getOrCreate()
 
     keywords = {"store_dir": options.store} if options.store else {}
+    if options.node:
+        keywords["nodes"] = Nodes(dict(options.node), options.connections)
     if options.follow:
         polling = keywords["polling"] = Polling(options.poll_seconds)
         for number in (signal.SIGINT, signal.SIGTERM):
@@ -45,3 +51,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.write.parquet(options.output)
     else:
         result.show(truncate=False)
+
+
+def _chain_and_url(text: str) -> tuple[int, str]:
+    chain_id, url = text.split("=", 1)
+    return int(chain_id), url

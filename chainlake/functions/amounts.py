@@ -13,7 +13,6 @@ LIMB_DIGITS = 26
 MAX_DIGITS = len(LIMBS) * LIMB_DIGITS
 
 _LIMB_TYPE = "DECIMAL(38, 0)"
-_BASE = f"{10**LIMB_DIGITS}BD"
 
 
 def _pack(limbs: list[str]) -> Column:
@@ -26,7 +25,12 @@ def _unpack(amount: str) -> list[str]:
 
 
 def _carry(limb: str) -> str:
-    return f"(({limb} - pmod({limb}, {_BASE})) div {_BASE})"
+    # Flooring to a power of ten is exact, and far cheaper than dividing decimals.
+    return f"bigint(floor({limb}, -{LIMB_DIGITS}) * 1e-{LIMB_DIGITS}BD)"
+
+
+def _remainder(limb: str) -> str:
+    return f"({limb} - floor({limb}, -{LIMB_DIGITS}))"
 
 
 def _padded(limb: str) -> str:
@@ -40,7 +44,7 @@ def _without_leading_zeros(digits: str) -> str:
 def _settle(limbs: list[str]) -> list[str]:
     high, middle, low = limbs
     middle = f"({middle} + {_carry(low)})"
-    return [f"({high} + {_carry(middle)})", f"pmod({middle}, {_BASE})", f"pmod({low}, {_BASE})"]
+    return [f"({high} + {_carry(middle)})", _remainder(middle), _remainder(low)]
 
 
 def _digits(limbs: list[str]) -> str:
@@ -110,7 +114,7 @@ def join_limbs(limbs: str) -> Column:
 
     def settle(sign: str, result: str) -> str:
         limb = f"(state.carry {sign} limb)"
-        digits = f"concat({_padded(f'pmod({limb}, {_BASE})')}, state.digits)"
+        digits = f"concat({_padded(_remainder(limb))}, state.digits)"
         step = f"struct({_carry(limb)} AS carry, {digits} AS digits)"
         return f"aggregate({limbs}, struct(0L AS carry, '' AS digits), (state, limb) -> {step}, state -> {result})"
 

@@ -6,71 +6,72 @@ one block of the hash, so a batch of addresses is hashed by a single permutation
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 _ADDRESS_LENGTH = 42
-_RATE_LANES = 17
-# The state of this many hashes stays in the processor's cache.
-_SLAB = 1024
+_STATE_BYTES, _RATE_BYTES = 200, 136
 
 
-def _lane_moves() -> tuple[np.ndarray, np.ndarray]:
+def _lane_moves() -> list[tuple[int, int]]:
     """For each lane, the lane it is taken from and the bits it is rotated by: rho and pi of FIPS 202."""
-    sources, rotations = np.zeros(25, np.intp), np.zeros((25, 1), np.uint64)
-    x, y = 1, 0
+    moves, x, y = [(0, 0)] * 25, 1, 0
     for step in range(1, 25):
         source = x + 5 * y
         x, y = y, (2 * x + 3 * y) % 5
-        sources[x + 5 * y], rotations[x + 5 * y] = source, step * (step + 1) // 2 % 64
-    return sources, rotations
+        moves[x + 5 * y] = source, step * (step + 1) // 2 % 64
+    return moves
 
 
-def _iota_constants() -> np.ndarray:
+def _iota_constants() -> list[int]:
     """The 24 constants of the iota step, from the shift register of FIPS 202."""
     constants, register = [0] * 24, 1
     for step in range(24 * 7):
         constants[step // 7] |= (register & 1) << (2 ** (step % 7) - 1)
         register = (register << 1) ^ (0x171 if register & 0x80 else 0)
-    return np.array(constants, np.uint64)
+    return constants
 
 
-_SOURCES, _ROTATIONS = _lane_moves()
-_IOTA = _iota_constants()
+_MOVES, _IOTA = _lane_moves(), _iota_constants()
 
 
-def _rotate(lanes: np.ndarray, bits: np.ndarray | int) -> np.ndarray:
-    return (lanes << bits) | (lanes >> ((64 - bits) % 64))
+def _rotate(lane: np.ndarray, bits: int) -> np.ndarray:
+    return (lane << bits) | (lane >> (-bits % 64))
 
 
 def keccak256(messages: np.ndarray) -> np.ndarray:
     """Hash each row of a byte matrix with fewer than 136 columns, giving 32 bytes per row."""
     count, length = messages.shape
-    block = np.zeros((count, 200), np.uint8)
+    block = np.zeros((count, _STATE_BYTES), np.uint8)
     block[:, :length] = messages
     block[:, length] ^= 0x01
-    block[:, 8 * _RATE_LANES - 1] ^= 0x80
-    state = np.ascontiguousarray(block.view("<u8").T).reshape(5, 5, count)
+    block[:, _RATE_BYTES - 1] ^= 0x80
+    lanes = list(np.ascontiguousarray(block.view("<u8").T))
     for constant in _IOTA:
-        parity = np.bitwise_xor.reduce(state, axis=0)
-        state ^= parity[[4, 0, 1, 2, 3]] ^ _rotate(parity[[1, 2, 3, 4, 0]], 1)
-        state = _rotate(state.reshape(25, count)[_SOURCES], _ROTATIONS).reshape(5, 5, count)
-        wrapped = np.concatenate([state, state[:, :2]], axis=1)
-        state ^= ~wrapped[:, 1:6] & wrapped[:, 2:7]
-        state[0, 0] ^= constant
-    return np.ascontiguousarray(state[0, :4].T).view(np.uint8)
+        parity = [lanes[x] ^ lanes[x + 5] ^ lanes[x + 10] ^ lanes[x + 15] ^ lanes[x + 20] for x in range(5)]
+        mixed = [parity[x - 1] ^ _rotate(parity[(x + 1) % 5], 1) for x in range(5)]
+        moved = [_rotate(lanes[source] ^ mixed[source % 5], bits) for source, bits in _MOVES]
+        rows = (moved[start : start + 5] for start in range(0, 25, 5))
+        lanes = [row[x] ^ (~row[(x + 1) % 5] & row[(x + 2) % 5]) for row in rows for x in range(5)]
+        lanes[0] ^= constant
+    return np.stack(lanes[:4], axis=1).view(np.uint8)
 
 
 def checksum_spelling(addresses: pa.Array) -> pa.Array:
     """Spell valid lower-case addresses; nulls stay null. Each distinct address is hashed once."""
     encoded = addresses.dictionary_encode()
     text = encoded.dictionary.to_numpy(zero_copy_only=False).astype(f"S{_ADDRESS_LENGTH}")
-    characters = text.view(np.uint8).reshape(-1, _ADDRESS_LENGTH)
-    for start in range(0, len(text), _SLAB):
-        digits = characters[start : start + _SLAB, 2:]
-        is_high_nibble = np.unpackbits(keccak256(digits)[:, :20], axis=1)[:, ::4]
-        digits -= is_high_nibble * (digits >= ord("a")) * np.uint8(ord("a") - ord("A"))
+    digits = text.view(np.uint8).reshape(-1, _ADDRESS_LENGTH)[:, 2:]
+    is_high_nibble = np.unpackbits(keccak256(digits)[:, :20], axis=1)[:, ::4]
+    digits -= is_high_nibble * (digits >= ord("a")) * np.uint8(ord("a") - ord("A"))
     return pa.array(text).cast(pa.string()).take(encoded.indices)
 
 
-checksummed = F.arrow_udf(checksum_spelling, StringType())
+def checksummed(*addresses: str) -> Column:
+    """A struct with the spellings of the named columns. An address that several of them share is hashed once."""
+
+    def spell(*columns: pa.Array) -> pa.Array:
+        spelled, count = checksum_spelling(pa.concat_arrays(columns)), len(columns[0])
+        return pa.StructArray.from_arrays([spelled.slice(i * count, count) for i in range(len(columns))], addresses)
+
+    return F.arrow_udf(spell, ", ".join(f"{name} STRING" for name in addresses))(*addresses)

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainlake.operators.headers import current_headers, in_blocks
+from chainlake.operators.headers import current_hashes, in_blocks
 from chainlake.operators.indexer import last_processed
 from chainlake.operators.journal import ARGUMENTS
 from chainlake.operators.logs import transfer_logs
 from chainlake.operators.mutations import MAX_HASH_LENGTH
-from chainlake.primitives.keyed import first_by
+from chainlake.primitives.keyed import first_by, splittable
 from chainlake.primitives.running import Running, with_running
 from chainlake.sources.schemas import BLOCK_KEY, HEIGHT_KEY, TRANSFER_ADDRESSES, TRANSFER_HEIGHT, TRANSFER_KEY
-from chainlake.sources.scratch import materialize
+from chainlake.sources.scratch import materialize, pin
 
 
 def height_gaps(blocks: DataFrame) -> DataFrame:
@@ -20,7 +20,9 @@ def height_gaps(blocks: DataFrame) -> DataFrame:
     return (
         with_running(heights, ["chain_id"], ["number"], below=Running("max", "number", include_current=False))
         .where("below < number - 1")
-        .selectExpr("chain_id", "below + 1 AS gap_start", "number - 1 AS gap_end", "number - below - 1 AS missing_count")
+        .selectExpr(
+            "chain_id", "below + 1 AS gap_start", "number - 1 AS gap_end", "number - below - 1 AS missing_count"
+        )
     )
 
 
@@ -43,7 +45,11 @@ def block_integrity(blocks: DataFrame) -> DataFrame:
     def report(rows: DataFrame, problem: str) -> DataFrame:
         return rows.selectExpr("id", f"{problem} AS problem", "chain_id", "number").where("problem IS NOT NULL")
 
-    return report(rivals, "'rival_canonical'").union(report(unlinked, "'broken_link'")).union(report(blocks, flag_problems))
+    return (
+        report(rivals, "'rival_canonical'")
+        .union(report(unlinked, "'broken_link'"))
+        .union(report(blocks, flag_problems))
+    )
 
 
 def half_done_blocks(blocks: DataFrame, transfers: DataFrame) -> DataFrame:
@@ -52,7 +58,7 @@ def half_done_blocks(blocks: DataFrame, transfers: DataFrame) -> DataFrame:
     saved = transfers.where("is_canonical").groupBy(F.col("block_number").alias("number"), "chain_id").count()
     return (
         unfinished.join(saved, HEIGHT_KEY, "left")
-        .join(last_processed(blocks), "chain_id", "left")
+        .join(pin(last_processed(blocks)), "chain_id", "left")
         .selectExpr(
             "id",
             "chain_id",
@@ -71,7 +77,7 @@ def orphan_transfers(transfers: DataFrame, blocks: DataFrame) -> DataFrame:
     )
     return (
         transfers.where("is_canonical")
-        .join(heights, TRANSFER_HEIGHT, "left")
+        .join(splittable(heights), TRANSFER_HEIGHT, "left")
         .where("has_canonical IS NOT TRUE")
         .selectExpr(
             "chain_id",
@@ -126,7 +132,7 @@ def store_against_node(blocks: DataFrame, transfers: DataFrame, headers: DataFra
     """Transfers on which store and node disagree, in processed canonical blocks that the node still holds."""
     place = [*TRANSFER_KEY, "block_number"]
     finished = blocks.where("is_canonical AND processed_at IS NOT NULL").selectExpr(*HEIGHT_KEY, "lower(hash) AS hash")
-    checked = materialize(current_headers(headers).select(*BLOCK_KEY).join(finished, BLOCK_KEY, "left_semi"))
+    checked = materialize(current_hashes(headers).join(finished, BLOCK_KEY, "left_semi"))
     at_node = first_by(in_blocks(decoded, checked).drop("block_hash", "received_at"), place, "seq")
     in_store = (
         transfers.where("is_canonical")

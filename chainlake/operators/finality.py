@@ -4,13 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.functions.times import epoch_micros, seconds_between
-from chainlake.operators.settings import with_settings
+from chainlake.operators.settings import IS_LAGGING, with_settings
 from chainlake.primitives.quadrant import UNBOUNDED, Points, cheapest_in_quadrant
 from chainlake.primitives.running import TIME_SPAN_BITS, Running, join_as_of, with_running
 from chainlake.sources.scratch import materialize
 
-IS_LAGGING = "lag > 2 * safe_depth"
-
 _RUN = ["run_id", "chain_id"]
 
 
@@ -41,7 +39,13 @@ def lag_checks(polls: DataFrame, blocks: DataFrame, settings: DataFrame) -> Data
         indexed_height=F.col("number"),
     )
     checks = indexed.where("indexed_height IS NOT NULL").selectExpr(
-        "poll_id", "chain_id", "run_id", "tip", "indexed_height", "tip - indexed_height AS lag", f"{IS_LAGGING} AS is_alert"
+        "poll_id",
+        "chain_id",
+        "run_id",
+        "tip",
+        "indexed_height",
+        "tip - indexed_height AS lag",
+        f"{IS_LAGGING} AS is_alert",
     )
     return with_running(materialize(checks), _RUN, ["poll_id"], lag_events_total=Running("sum", "int(is_alert)"))
 
@@ -75,7 +79,13 @@ def lag_episodes(polls: DataFrame, events: DataFrame, settings: DataFrame) -> Da
             F.expr("max(lag) AS max_lag"),
         )
         .selectExpr(
-            "first_poll_id", "chain_id", "started_at", "last_seen_at", "poll_count", "max_lag", "recovery.polled_at AS recovered_at"
+            "first_poll_id",
+            "chain_id",
+            "started_at",
+            "last_seen_at",
+            "poll_count",
+            "max_lag",
+            "recovery.polled_at AS recovered_at",
         )
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chainlake.operators.headers import competing_blocks, distinct_blocks
 from chainlake.primitives.contraction import mark_ancestors, with_tree_roots
-from chainlake.sources.scratch import materialize_lookup
+from chainlake.sources.scratch import pin
 
 _CHAIN_ORDER = ["chain_id", "number"]
 _LINKS = (
@@ -19,14 +19,21 @@ def chain_from_links(headers: DataFrame) -> DataFrame:
 
     Blocks on the walk are 'canonical', others at those heights 'orphaned', and those below its end 'unreached'.
     """
-    heads = materialize_lookup(headers.groupBy("chain_id").agg(F.expr("max(struct(number, seq)) AS head")))
+    heads = pin(headers.groupBy("chain_id").agg(F.expr("max(struct(number, seq)) AS head")))
     nodes = (
         distinct_blocks(headers)
         .join(heads, "chain_id")
-        .selectExpr(*_CHAIN_ORDER, "hash", "parent_hash", *_LINKS, "head.number - number AS depth", "last_seq = head.seq AS is_marked")
+        .selectExpr(
+            *_CHAIN_ORDER,
+            "hash",
+            "parent_hash",
+            *_LINKS,
+            "head.number - number AS depth",
+            "last_seq = head.seq AS is_marked",
+        )
     )
     walked = mark_ancestors(nodes, _CHAIN_ORDER)
-    ends = materialize_lookup(walked.where("is_marked").groupBy("chain_id").agg(F.expr("min(number) AS walk_end")))
+    ends = pin(walked.where("is_marked").groupBy("chain_id").agg(F.expr("min(number) AS walk_end")))
     return walked.join(ends, "chain_id").selectExpr(
         *_CHAIN_ORDER,
         "hash",

@@ -9,10 +9,10 @@ from chainlake.functions.hexes import ZERO_ADDRESS
 from chainlake.operators.settings import watched
 from chainlake.operators.tokens import canonical_transfers, legs
 from chainlake.primitives.contraction import connected_components
-from chainlake.sources.scratch import materialize
+from chainlake.sources.scratch import materialize, materialize_lookup
 
-# The outgoing links of a hub are dealt over as many tasks as it takes to give each about this many.
-LINKS_PER_SALT = 100_000
+# The outgoing links of a hub are dealt over as many lists, and so tasks, as it takes to give each about this many.
+LINKS_PER_SALT = 2048
 
 _ITERATIONS_PER_CHECKPOINT = 5
 # The vertex that holds what every account gets alike: the random jumps, and the score of accounts that never send.
@@ -30,7 +30,7 @@ def account_components(transfers: DataFrame) -> DataFrame:
     edges = _between_accounts(transfers).selectExpr("from_address AS a", "to_address AS b")
     labelled = materialize(connected_components(edges).selectExpr("node AS account", "root AS component"))
     sizes = labelled.groupBy("component").agg(F.expr("count(*) AS component_size"))
-    return labelled.join(sizes, "component").select("account", "component", "component_size")
+    return labelled.join(materialize_lookup(sizes), "component").select("account", "component", "component_size")
 
 
 def account_pagerank(transfers: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -62,6 +62,7 @@ def account_pagerank(transfers: DataFrame, iterations: int = 20, damping: float
         scores = (
             scores.selectExpr("vertex AS source", "explode(sequence(0, salts - 1)) AS salt", "score")
             .join(links, ["source", "salt"])
+            .selectExpr("score", "inline(targets)")
             .groupBy("vertex", "salts")
             .agg(F.expr("sum(score * weight) AS score"))
         )
@@ -71,12 +72,11 @@ def account_pagerank(transfers: DataFrame, iterations: int = 20, damping: float
 
 
 def _links(pairs: DataFrame, accounts: DataFrame, size: int, pool_salts: int, damping: float) -> DataFrame:
-    """The matrix of one iteration: the `weight` with which the score of `source` passes to `vertex`.
+    """The matrix of one iteration: per `source` and `salt`, the `targets` and the share of its score that each gets.
 
     The pool is always one iteration ahead: it is paid as a dead end receives, not as the dead end passes on.
     """
-    spread = f"{damping / size}D"
-    transfers = (
+    from_accounts = (
         pairs.join(accounts.alias("sender"), F.expr("from_address = sender.account"))
         .join(accounts.alias("receiver"), F.expr("to_address = receiver.account"))
         .selectExpr(
@@ -88,13 +88,13 @@ def _links(pairs: DataFrame, accounts: DataFrame, size: int, pool_salts: int, da
             "receiver.sent_count = 0 AS is_dead_end",
         )
     )
-    from_pool = accounts.selectExpr(f"{_POOL}", f"pmod(hash(vertex), {pool_salts})", "vertex", "salts", "1D", "sent_count = 0")
-    to_accounts = materialize(transfers.union(from_pool))
-    to_pool = to_accounts.groupBy("source").agg(
-        F.expr(f"sum(weight * ({(1 - damping) / size}D + IF(is_dead_end, {spread}, 0))) AS weight")
+    from_pool = accounts.selectExpr(
+        f"{_POOL}", f"pmod(hash(vertex), {pool_salts})", "vertex", "salts", "1D", "sent_count = 0"
     )
-    to_pool = to_pool.selectExpr("source", "0", f"{_POOL}", f"{pool_salts}", "weight")
-    return materialize(to_accounts.drop("is_dead_end").union(to_pool))
+    pool_weight = f"sum(weight * IF(is_dead_end, 1, {1 - damping}D)) / {size}"
+    to_pool = f"struct({_POOL}L AS vertex, {pool_salts} AS salts, {pool_weight} AS weight)"
+    targets = F.expr(f"array_append(collect_list(struct(vertex, salts, weight)), {to_pool}) AS targets")
+    return materialize(from_accounts.union(from_pool).groupBy("source", "salt").agg(targets))
 
 
 def flagged_trails(transfers: DataFrame, watch_list: DataFrame, max_hops: int = 4) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainlake.primitives.running import Running, with_running
+from chainlake.primitives.keyed import splittable
+from chainlake.primitives.running import Running, find_hot_keys, with_running
 from chainlake.sources.schemas import BLOCK_KEY, HEIGHT_KEY, TRANSFER_HEIGHT
 
 
@@ -27,6 +28,11 @@ def current_headers(headers: DataFrame) -> DataFrame:
     return lower_cased(headers.groupBy(*HEIGHT_KEY).agg(F.max("seq").alias("seq"), *latest))
 
 
+def current_hashes(headers: DataFrame) -> DataFrame:
+    """Only the hashes of the `current_headers`, ready for joins with logs."""
+    return splittable(headers.groupBy(*HEIGHT_KEY).agg(F.expr("lower(max_by(hash, seq)) AS hash")))
+
+
 def in_blocks(logs: DataFrame, blocks: DataFrame) -> DataFrame:
     """The logs that belong to one of the blocks. The hash keeps out logs of rivals at the same height."""
     wanted = blocks.selectExpr("number AS block_number", "chain_id", "hash AS block_hash")
@@ -36,7 +42,9 @@ def in_blocks(logs: DataFrame, blocks: DataFrame) -> DataFrame:
 def with_is_winning(logs: DataFrame, current: DataFrame) -> DataFrame:
     """Add `is_winning`: whether a log's block is the current one at its height. Null without a header."""
     hashes = current.selectExpr("number AS block_number", "chain_id", "hash AS current_hash")
-    return logs.join(hashes, TRANSFER_HEIGHT, "left").selectExpr(*logs.columns, "block_hash = current_hash AS is_winning")
+    return logs.join(hashes, TRANSFER_HEIGHT, "left").selectExpr(
+        *logs.columns, "block_hash = current_hash AS is_winning"
+    )
 
 
 def distinct_blocks(headers: DataFrame) -> DataFrame:
@@ -65,12 +73,13 @@ def competing_blocks(headers: DataFrame) -> DataFrame:
     )
 
 
-def with_previous_fetch(fetched: DataFrame) -> DataFrame:
-    """Add `previous_hash` and `previous_seq`: the fetch before each one at the same height, if any."""
+def with_previous_fetch(headers: DataFrame) -> DataFrame:
+    """The `fetches` with `previous_hash` and `previous_seq`: the fetch before each at its height, if any."""
     return with_running(
-        fetched,
+        fetches(headers),
         HEIGHT_KEY,
         ["seq"],
+        hot_keys=find_hot_keys(headers, HEIGHT_KEY),
         previous_hash=Running("last", "hash", include_current=False),
         previous_seq=Running("max", "seq", include_current=False),
     )

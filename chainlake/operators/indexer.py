@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from chainlake.operators import mutations
 from chainlake.operators.headers import chain_tips, current_headers
-from chainlake.operators.settings import with_settings
+from chainlake.operators.settings import IS_LAGGING, with_settings
 from chainlake.primitives.ranges import within_ranges
 from chainlake.sources.schemas import BLOCK_KEY, HEIGHT_KEY, TRANSFER_KEY
-from chainlake.sources.scratch import materialize_lookup
+from chainlake.sources.scratch import pin
 
 # The search for a common ancestor gives up when more heights than this mismatch.
 MAX_REORG_DEPTH = 1000
@@ -41,14 +41,15 @@ def resume_ranges(settings: DataFrame, blocks: DataFrame, headers: DataFrame) ->
         "IF(last_processed != 0, last_processed + 1, start_block) AS range_start",
         "tip - ingestion_depth AS range_end",
         "greatest(range_end - range_start + 1, 0) AS block_count",
-        "CASE WHEN range_start IS NULL THEN 'no_start_block' WHEN block_count = 0 THEN 'idle' ELSE 'behind' END AS state",
+        """CASE WHEN range_start IS NULL THEN 'no_start_block' WHEN block_count = 0 THEN 'idle'
+            ELSE 'behind' END AS state""",
         "safe_depth",
     )
 
 
 def common_ancestors(blocks: DataFrame, headers: DataFrame) -> DataFrame:
     """For each chain, the highest height at which store and node agree, or the `outcome` that prevents it."""
-    tops = materialize_lookup(blocks.where("is_canonical").groupBy("chain_id").agg(F.max("number").alias("top")))
+    tops = pin(blocks.where("is_canonical").groupBy("chain_id").agg(F.max("number").alias("top")))
     reach = tops.selectExpr("chain_id", f"top - {MAX_REORG_DEPTH} AS low", "top AS high")
     blocks, headers = (within_ranges(rows, reach, "chain_id", "number") for rows in (blocks, headers))
     agreed_hash = F.expr("max_by(agreed_hash, IF(header_is_stored, number, NULL)) AS agreed_hash")
@@ -62,6 +63,14 @@ def common_ancestors(blocks: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
+def contradicted_heights(blocks: DataFrame, current: DataFrame) -> DataFrame:
+    """The heights at which the current header, the link of the header above and the stored block do not agree."""
+    is_contradicted = """
+        has_header AND has_child AND NOT child_on_header OR has_header AND has_block AND NOT header_is_stored
+        OR has_child AND has_block AND NOT child_on_block"""
+    return _compare(blocks, current).where(is_contradicted).select(*HEIGHT_KEY)
+
+
 def run_reach(ranges: DataFrame) -> DataFrame:
     """The heights, `low` through `high`, that the runs over `resume_ranges` can look at."""
     behind = ranges.where("state = 'behind'")
@@ -110,19 +119,13 @@ def plan_runs(ranges: DataFrame, blocks: DataFrame, current: DataFrame) -> DataF
         f"{outcome} AS outcome",
         "tip - safe_depth AS final_up_to",
         "tip - IF(blocks_indexed > 0 OR ancestor IS NOT NULL, last_good_height, last_processed) AS lag",
-        "(lag > 2 * safe_depth) IS TRUE AS is_lagging",
+        f"({IS_LAGGING}) IS TRUE AS is_lagging",
     )
 
 
-def planned_headers(current: DataFrame, plans: DataFrame) -> DataFrame:
-    """The current headers that the plans index."""
-    return current.join(plans, "chain_id").where("number BETWEEN first_height AND last_good_height").select(*current.columns)
-
-
-def surviving_transfers(decoded: DataFrame, plans: DataFrame) -> DataFrame:
-    """The decoded transfers at heights that the plans do not roll back."""
-    planned = decoded.join(plans.select("chain_id", "ancestor"), "chain_id")
-    return planned.where("(block_number > ancestor) IS NOT TRUE").drop("ancestor")
+def indexed_ranges(plans: DataFrame) -> DataFrame:
+    """The heights, `low` through `high`, that the plans index."""
+    return plans.selectExpr("chain_id", "first_height AS low", "last_good_height AS high")
 
 
 def affected_blocks(blocks: DataFrame, plans: DataFrame) -> DataFrame:
@@ -139,7 +142,7 @@ def affected_transfers(transfers: DataFrame, plans: DataFrame, decoded: DataFram
 
 
 def index_blocks(blocks: DataFrame, plans: DataFrame, headers: DataFrame, last_id: Column, now: Column) -> DataFrame:
-    """Carry out the plans on blocks: roll back, save the `planned_headers`, mark them processed, finalize."""
+    """Carry out the plans on blocks: roll back, save the planned headers, mark them processed, finalize."""
     saved = mutations.upsert_blocks(_roll_back(blocks, "number", plans, now), headers, last_id, now)
     planned = saved.join(plans, "chain_id", "left")
     processed = mutations.mark_processed(planned, "number BETWEEN first_height AND last_good_height", now)
@@ -159,6 +162,21 @@ def unprocessed_ranges(blocks: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
+def judge_half_done(blocks: DataFrame, raw_logs: DataFrame) -> DataFrame:
+    """Decide what can be done about each canonical block without a processed mark.
+
+    One above the last processed block is left alone, since marking it would move the point of resumption.
+    """
+    landed = raw_logs.selectExpr("block_number AS number", "chain_id", "lower(block_hash) AS hash", "true AS has_logs")
+    outcome = "IF(number <= last_processed, IF(has_logs, 'finished', 'logs_missing'), 'left_to_restart')"
+    return (
+        blocks.where("is_canonical AND processed_at IS NULL")
+        .join(pin(last_processed(blocks)), "chain_id", "left")
+        .join(landed.distinct(), BLOCK_KEY, "left")
+        .selectExpr("id", "chain_id", "number", "hash", f"{outcome} AS outcome")
+    )
+
+
 def save_as_processed(blocks: DataFrame, headers: DataFrame, last_id: Column, now: Column) -> DataFrame:
     """Save one header per height, and mark the saved blocks processed."""
     saved = mutations.upsert_blocks(blocks, headers, last_id, now)

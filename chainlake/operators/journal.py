@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chainlake.primitives.contraction import with_tree_roots
 from chainlake.primitives.keyed import first_by
 from chainlake.primitives.quadrant import Points, cheapest_in_quadrant
-from chainlake.primitives.running import Running, join_as_of, with_running
+from chainlake.primitives.running import Running, find_hot_keys, join_as_of, with_running
 from chainlake.sources.schemas import TRANSFER_ADDRESSES, TRANSFER_KEY
 from chainlake.sources.scratch import materialize
 
@@ -50,12 +50,9 @@ def incomplete_calls(calls: DataFrame) -> DataFrame:
 def replay_blocks(calls: DataFrame) -> DataFrame:
     """The block table that applying each chain's calls in `seq` order leaves behind."""
     saves = usable_calls(calls, "save_block")
-    live = materialize(
-        _with_last_cuts(saves.select(*_BLOCK, "seq", "called_at", "parent_hash", "block_time"), _last_cuts(saves, calls))
-        .where("survives")
-        .distinct()
-    )
-    blocks = materialize(
+    once = saves.select(*_BLOCK, "seq", "called_at", "parent_hash", "block_time").distinct()
+    live = _with_last_cuts(once, _last_cuts(saves, calls)).where("survives")
+    blocks = (
         _with_reaches_finality(live, calls)
         .groupBy(*_BLOCK, "rollback")
         .agg(
@@ -66,7 +63,8 @@ def replay_blocks(calls: DataFrame) -> DataFrame:
         )
     )
     marks = usable_calls(calls, "mark_processed").selectExpr(*_HEIGHT, "seq", "called_at AS processed_at").distinct()
-    return join_as_of(blocks, marks, _HEIGHT, "seq", "processed_at", forward=True).selectExpr(
+    busy = find_hot_keys(usable_calls(calls, "save_block", "mark_processed"), _HEIGHT)
+    return join_as_of(blocks, marks, _HEIGHT, "seq", "processed_at", forward=True, hot_keys=busy).selectExpr(
         "chain_id",
         "hash",
         "height AS number",
@@ -113,7 +111,9 @@ def canonical_periods(calls: DataFrame) -> DataFrame:
 
 def height_summary(blocks: DataFrame, transfers: DataFrame) -> DataFrame:
     """Per chain and height, how many blocks and transfers there are, and how many in each state."""
-    rows = blocks.selectExpr("chain_id", "number AS height", "true AS is_block", "is_canonical", "processed_at", "status")
+    rows = blocks.selectExpr(
+        "chain_id", "number AS height", "true AS is_block", "is_canonical", "processed_at", "status"
+    )
     rows = rows.unionByName(
         transfers.selectExpr("chain_id", "block_number AS height", "false AS is_block", "is_canonical"),
         allowMissingColumns=True,
@@ -153,7 +153,9 @@ def _last_cuts(saves: DataFrame, calls: DataFrame) -> DataFrame:
 
 def _with_last_cuts(saves: DataFrame, cuts: DataFrame) -> DataFrame:
     """Add `rollback`, and whether a row inserted by the save `survives` every later delete."""
-    return saves.join(cuts, _HEIGHT, "left").selectExpr(*saves.columns, "rollback", "(last_delete > seq) IS NOT TRUE AS survives")
+    return saves.join(cuts, _HEIGHT, "left").selectExpr(
+        *saves.columns, "rollback", "(last_delete > seq) IS NOT TRUE AS survives"
+    )
 
 
 def _with_next_cut(saves: DataFrame, cuts: DataFrame, **answers: Column) -> DataFrame:
@@ -172,9 +174,13 @@ def _with_reaches_finality(saves: DataFrame, calls: DataFrame) -> DataFrame:
         seq,
         F.expr("IF(op = 'mark_reorged', height, ~height + 1)"),
     )
-    marks = Points(usable_calls(calls, "mark_reorged", "mark_finalized"), seq, F.expr("IF(op = 'mark_reorged', height, ~height)"))
+    marks = Points(
+        usable_calls(calls, "mark_reorged", "mark_finalized"), seq, F.expr("IF(op = 'mark_reorged', height, ~height)")
+    )
     answered = cheapest_in_quadrant(asked, marks, ["chain_id", "op"], seq, next_seq=seq)
-    return answered.groupBy(*saves.columns).agg(F.expr("min_by(op = 'mark_finalized', next_seq) IS TRUE AS reaches_finality"))
+    return answered.groupBy(*saves.columns).agg(
+        F.expr("min_by(op = 'mark_finalized', next_seq) IS TRUE AS reaches_finality")
+    )
 
 
 def _final_inserts(saves: DataFrame, calls: DataFrame) -> DataFrame:
@@ -185,7 +191,8 @@ def _final_inserts(saves: DataFrame, calls: DataFrame) -> DataFrame:
     """
     doomed = materialize(_with_next_cut(saves.distinct(), usable_calls(calls, "delete_above"), deleted_at=F.col("seq")))
     follow_ups = doomed.selectExpr(*TRANSFER_KEY, "seq AS deleted_at", "seq AS next_seq")
-    linked = join_as_of(doomed.where("deleted_at IS NOT NULL"), follow_ups, TRANSFER_KEY, "deleted_at", "next_seq", forward=True)
+    deleted, busy = doomed.where("deleted_at IS NOT NULL"), find_hot_keys(doomed, TRANSFER_KEY)
+    linked = join_as_of(deleted, follow_ups, TRANSFER_KEY, "deleted_at", "next_seq", forward=True, hot_keys=busy)
     nodes = linked.unionByName(doomed.where("deleted_at IS NULL"), allowMissingColumns=True).selectExpr(
         *TRANSFER_KEY, "seq", "string(seq) AS node", "coalesce(string(next_seq), concat('after ', seq)) AS parent"
     )

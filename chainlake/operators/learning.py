@@ -12,7 +12,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.functions.hexes import ZERO_ADDRESS
@@ -21,8 +21,9 @@ from chainlake.operators.headers import competing_blocks
 from chainlake.operators.monitoring import HAS_DURATION
 from chainlake.operators.reads import canonical_by_height
 from chainlake.operators.tokens import IS_REAL_ACCOUNT, account_usage, canonical_transfers
+from chainlake.primitives.keyed import splittable
 from chainlake.sources.schemas import TRANSFER_COLUMNS, TRANSFER_HEIGHT
-from chainlake.sources.scratch import materialize
+from chainlake.sources.scratch import materialize, materialize_lookup, pin
 
 # Every fifth height is kept out of training, so that the predictions for it show how good a model is.
 HOLDOUT_EVERY = 5
@@ -53,14 +54,17 @@ def predict_durations(events: DataFrame, transfers: DataFrame) -> DataFrame:
         events.where(f"kind = 'processed' AND height IS NOT NULL AND {HAS_DURATION}")
         .select("event_id", "chain_id", "height", "duration_s")
         .distinct()
-        .join(loads, ["height", "chain_id"], "left")
-        .join(transfers.select("chain_id").distinct(), "chain_id", "left_semi")
+        .join(splittable(loads), ["height", "chain_id"], "left")
+        .join(pin(transfers.select("chain_id").distinct()), "chain_id", "left_semi")
         .selectExpr("event_id", "chain_id", "height", "coalesce(count, 0) AS transfer_count", "duration_s")
     )
     medians = (
         examples.where(f"height % {HOLDOUT_EVERY} != 0")
         .groupBy("transfer_count")
-        .agg(F.expr("percentile_approx(duration_s, 0.5) AS label"), F.expr("count(*) / pow(1 + transfer_count, 2) AS weight"))
+        .agg(
+            F.expr("percentile_approx(duration_s, 0.5) AS label"),
+            F.expr("count(*) / pow(1 + transfer_count, 2) AS weight"),
+        )
     )
     model = _fit(LinearRegression(weightCol="weight", solver="normal", regParam=1e-9), medians, ["transfer_count"])
     held_out = examples.where(f"height % {HOLDOUT_EVERY} = 0")
@@ -89,7 +93,11 @@ def predict_replacements(headers: DataFrame) -> DataFrame:
             "lateness * lateness AS lateness_squared",
         )
     )
-    points = examples.where(f"number % {HOLDOUT_EVERY} != 0").groupBy(*features, F.expr("double(was_replaced) AS label")).count()
+    points = (
+        examples.where(f"number % {HOLDOUT_EVERY} != 0")
+        .groupBy(*features, F.expr("double(was_replaced) AS label"))
+        .count()
+    )
     model = _fit(LogisticRegression(weightCol="count", family="binomial", regParam=1e-4, maxIter=15), points, features)
     held_out = examples.where(f"number % {HOLDOUT_EVERY} = 0")
     scored = model.transform(held_out) if model else held_out
@@ -116,7 +124,7 @@ def score_anomalies(transfers: DataFrame, blocks: DataFrame, min_history: int =
     what stands out, if anything, for tokens with at least `min_history` transfers.
     """
     digits = "trim(LEADING '0' FROM value)"
-    scored = materialize(
+    measured = materialize(
         canonical_transfers(transfers.where(r"token_address != '' AND value RLIKE r'\A[0-9]+\z'"))
         .join(canonical_by_height(blocks, "block_time"), TRANSFER_HEIGHT, "left")
         .select(
@@ -126,23 +134,33 @@ def score_anomalies(transfers: DataFrame, blocks: DataFrame, min_history: int =
         )
     )
     burst = ["from_address", "token_address", "hour"]
-    bursts = scored.where("hour IS NOT NULL").groupBy(*burst).agg(F.expr("count(*) AS burst_size"))
-    bursts = _with_score(bursts.withColumn("pace", F.log2("burst_size")), "pace", "burst_score", min_spread=1.0)
+    bursts = materialize(measured.where("hour IS NOT NULL").groupBy(*burst).agg(F.expr("count(*) AS burst_size")))
+    usual_amounts = measured.groupBy("token_address").agg(
+        _quartiles("magnitude", "amounts"), F.expr("count(*) AS history")
+    )
+    usual_bursts = bursts.groupBy("token_address").agg(_quartiles("log2(burst_size)", "bursts"))
     anomaly = f"""CASE
         WHEN history < {min_history} THEN NULL
         WHEN amount_score > {ANOMALY_THRESHOLD} THEN IF(from_address = '{ZERO_ADDRESS}', 'huge_mint', 'huge_transfer')
         WHEN burst_score > {ANOMALY_THRESHOLD} THEN 'burst' END"""
     return (
-        _with_score(scored, "magnitude", "amount_score", min_spread=0.5)
-        .join(bursts.select(*burst, "burst_size", "burst_score"), burst, "left")
-        .selectExpr(*TRANSFER_COLUMNS, "amount_score", "burst_size", "burst_score", f"{anomaly} AS anomaly")
+        measured.join(bursts.where("burst_size > 1"), burst, "left")
+        .withColumn("burst_size", F.expr("IF(hour IS NULL, NULL, coalesce(burst_size, 1))"))
+        .join(materialize_lookup(usual_amounts.join(usual_bursts, "token_address", "left")), "token_address")
+        .selectExpr(
+            *TRANSFER_COLUMNS,
+            f"{_robust_score('magnitude', 'amounts', min_spread=0.5)} AS amount_score",
+            "burst_size",
+            f"{_robust_score('log2(burst_size)', 'bursts', min_spread=1.0)} AS burst_score",
+            f"{anomaly} AS anomaly",
+        )
     )
 
 
-def _with_score(rows: DataFrame, measure: str, name: str, min_spread: float) -> DataFrame:
-    """Add a robust z-score of `measure` within each token, and the `history` of rows it is learned from."""
-    usual = rows.groupBy("token_address").agg(
-        F.expr(f"percentile_approx({measure}, array(0.25, 0.5, 0.75)) AS quartiles"), F.expr("count(*) AS history")
-    )
-    spread = f"greatest((quartiles[2] - quartiles[0]) / {_NORMAL_QUARTILE_RANGE}, {min_spread})"
-    return rows.join(usual, "token_address").selectExpr(*rows.columns, "history", f"({measure} - quartiles[1]) / {spread} AS {name}")
+def _quartiles(measure: str, name: str) -> Column:
+    return F.expr(f"percentile_approx({measure}, array(0.25, 0.5, 0.75)) AS {name}")
+
+
+def _robust_score(measure: str, quartiles: str, min_spread: float) -> str:
+    spread = f"greatest(({quartiles}[2] - {quartiles}[0]) / {_NORMAL_QUARTILE_RANGE}, {min_spread})"
+    return f"({measure} - {quartiles}[1]) / {spread}"

@@ -77,18 +77,23 @@ def transfer_logs(raw_logs: DataFrame) -> DataFrame:
 def decoded_transfers(raw_logs: DataFrame) -> DataFrame:
     """One row per fetch of a transfer. `value_decimal` repeats the value where it has at most 38 digits."""
     fetched = transfer_logs(raw_logs).drop("block_hash", "received_at").distinct()
-    return fetched.selectExpr("*", "IF(octet_length(value) <= 38, CAST(value AS DECIMAL(38, 0)), NULL) AS value_decimal")
+    return fetched.selectExpr(
+        "*", "IF(octet_length(value) <= 38, CAST(value AS DECIMAL(38, 0)), NULL) AS value_decimal"
+    )
 
 
 def with_checksums(transfers: DataFrame) -> DataFrame:
     """Give the three addresses of decoded transfers the mixed-case spelling in which they are stored."""
-    return transfers.withColumns({name: checksummed(name) for name in TRANSFER_ADDRESSES})
+    spelled = transfers.withColumn("spelled", checksummed(*TRANSFER_ADDRESSES))
+    return spelled.selectExpr(
+        *(f"spelled.{name}" if name in TRANSFER_ADDRESSES else name for name in transfers.columns)
+    )
 
 
 def address_spellings(transfers: DataFrame) -> DataFrame:
     """Every token, sender and receiver once, with its checksummed spelling."""
     addresses = transfers.select(F.explode(F.array(*TRANSFER_ADDRESSES)).alias("address")).distinct()
-    return addresses.withColumn("checksummed", checksummed("address"))
+    return addresses.withColumn("checksummed", checksummed("address")["address"])
 
 
 def shape_census(logs: DataFrame) -> DataFrame:
@@ -98,7 +103,9 @@ def shape_census(logs: DataFrame) -> DataFrame:
     return (
         first_by(shapes, LOG_KEY, "seq")
         .groupBy("address", "signature")
-        .agg(F.expr("count(*) AS logs"), F.expr("count_if(topics = 3) AS three"), F.expr("count_if(topics = 4) AS four"))
+        .agg(
+            F.expr("count(*) AS logs"), F.expr("count_if(topics = 3) AS three"), F.expr("count_if(topics = 4) AS four")
+        )
         .groupBy("address")
         .agg(
             F.expr("sum(logs) AS log_count"),

@@ -1,11 +1,15 @@
 """The service's metrics, computed from its event log and its polls. Repeated rows count once."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.functions.errors import MAX_TRIES, is_retryable_node_error, is_retryable_store_error
 from chainlake.functions.times import epoch_micros, hour_start, seconds_between
+from chainlake.primitives.keyed import last_by
 from chainlake.primitives.running import TIME_SPAN_BITS, Running, with_running
+from chainlake.sources.scratch import pin
 
 # Upper bounds of the histogram of processing times, in seconds: the usual Prometheus buckets.
 DURATION_BOUNDS = ("0.005", "0.01", "0.025", "0.05", "0.1", "0.25", "0.5", "1", "2.5", "5", "10", "+Inf")
@@ -20,18 +24,18 @@ _RUN = ["chain_id", "run_id"]
 def run_metrics(events: DataFrame, polls: DataFrame) -> DataFrame:
     """The counters and gauges at the end of each run. A gauge holds its last value, or 0 if it was never set."""
     counters = {"blocks_processed_total": "processed", "reorg_detected_total": "reorg", "rpc_errors_total": "rpc_error"}
+    sets_height = "kind = 'processed' AND height IS NOT NULL"
+    sets_tip = "poller IN ('startup', 'indexer') AND tip IS NOT NULL"
     counted = (
         events.select(*_RUN, "event_id", "kind", "height")
         .distinct()
         .groupBy(*_RUN)
         .agg(
             *(F.expr(f"count_if(kind = '{kind}') AS {name}") for name, kind in counters.items()),
-            F.expr("max_by(height, event_id) FILTER (WHERE kind = 'processed' AND height IS NOT NULL) AS current_block_height"),
+            F.expr(f"max_by(height, event_id) FILTER (WHERE {sets_height}) AS current_block_height"),
         )
     )
-    polled = polls.groupBy(*_RUN).agg(
-        F.expr("max_by(tip, poll_id) FILTER (WHERE poller IN ('startup', 'indexer') AND tip IS NOT NULL) AS chain_tip_height")
-    )
+    polled = polls.groupBy(*_RUN).agg(F.expr(f"max_by(tip, poll_id) FILTER (WHERE {sets_tip}) AS chain_tip_height"))
     return counted.join(polled, _RUN, "full").fillna(0)
 
 
@@ -56,11 +60,47 @@ def duration_histogram(events: DataFrame) -> DataFrame:
         .select("event_id", "chain_id", "duration_s")
         .distinct()
         .groupBy("chain_id")
-        .agg(F.expr(f"map({buckets}) AS buckets"), F.expr("count(*) AS total_count"), F.expr("sum(duration_s) AS total_seconds"))
+        .agg(
+            F.expr(f"map({buckets}) AS buckets"),
+            F.expr("count(*) AS total_count"),
+            F.expr("sum(duration_s) AS total_seconds"),
+        )
         .selectExpr("chain_id", "explode(buckets) AS (upper_bound, bucket_count)", "total_count", "total_seconds")
     )
 
 
+def exposition(events: DataFrame, polls: DataFrame, lag_checks: DataFrame) -> DataFrame:
+    """What a Prometheus scrape of each chain's latest run shows: one row per `series`, with its `value`."""
+    latest = pin(last_by(run_metrics(events, polls), ["chain_id"], "run_id"))
+    events = events.join(latest, _RUN, "left_semi")
+    errors = (
+        errors_by_class(events)
+        .where("kind = 'rpc_error'")
+        .groupBy("chain_id", "error_class")
+        .agg(F.expr("sum(error_count) AS errors"))
+    )
+    alerts = latest.join(lag_checks.where("is_alert").groupBy(*_RUN).count(), _RUN, "left")
+    histogram, duration = pin(duration_histogram(events)), "block_processing_duration_seconds"
+
+    def samples(rows: DataFrame, metric: str, value: str, **labels: str) -> DataFrame:
+        labels = {"chain_id": "chain_id"} | labels
+        pattern = metric + "{" + ",".join(f'{label}="%s"' for label in labels) + "}"
+        return rows.select(
+            F.format_string(pattern, *labels.values()).alias("series"), F.expr(f"double({value}) AS value")
+        )
+
+    plain = "blocks_processed_total", "reorg_detected_total", "current_block_height", "chain_tip_height"
+    families = [
+        *(samples(latest, metric, metric) for metric in plain),
+        samples(errors, "rpc_errors_total", "errors", type="error_class"),
+        samples(alerts, "lag_events_total", "coalesce(count, 0)"),
+        samples(histogram, f"{duration}_bucket", "bucket_count", le="upper_bound"),
+        samples(histogram.where("upper_bound = '+Inf'"), f"{duration}_sum", "total_seconds"),
+        samples(histogram.where("upper_bound = '+Inf'"), f"{duration}_count", "total_count"),
+    ]
+    return reduce(DataFrame.union, families)
+
+
 def hourly_throughput(events: DataFrame) -> DataFrame:
     """Processed blocks per chain and hour, idle hours included. The window holds one row per active hour."""
     by_hour = "OVER (PARTITION BY chain_id ORDER BY hour)"
@@ -69,7 +109,9 @@ def hourly_throughput(events: DataFrame) -> DataFrame:
         .select("event_id", "chain_id", "height", hour_start("event_time").alias("hour"))
         .distinct()
         .groupBy("chain_id", "hour")
-        .agg(F.expr("count(*) AS blocks"), F.expr("count(DISTINCT height) AS heights"), F.expr("max(height) AS highest"))
+        .agg(
+            F.expr("count(*) AS blocks"), F.expr("count(DISTINCT height) AS heights"), F.expr("max(height) AS highest")
+        )
         .selectExpr(
             "*",
             f"max(highest) {by_hour} AS highest_so_far",
@@ -111,13 +153,17 @@ def retry_outcomes(events: DataFrame) -> DataFrame:
             F.expr("sum(seconds) AS seconds"),
         )
         .groupBy("chain_id", F.expr("last_try.operation AS operation"), F.expr(f"{outcome} AS outcome"))
-        .agg(F.expr("count(*) AS call_count"), F.expr("sum(tries) AS try_count"), F.expr("sum(seconds) AS total_seconds"))
+        .agg(
+            F.expr("count(*) AS call_count"), F.expr("sum(tries) AS try_count"), F.expr("sum(seconds) AS total_seconds")
+        )
     )
 
 
 def failure_streaks(events: DataFrame, min_errors: int = MAX_TRIES) -> DataFrame:
     """Runs of consecutive node errors. The errors that the same success ends make one streak."""
-    tries = events.where(IS_NODE_CALL).selectExpr("event_id", "chain_id", "event_time", "call_id", "kind = 'rpc_ok' AS is_ok")
+    tries = events.where(IS_NODE_CALL).selectExpr(
+        "event_id", "chain_id", "event_time", "call_id", "kind = 'rpc_ok' AS is_ok"
+    )
     next_success = Running("last", "IF(is_ok, struct(event_id, event_time), NULL)")
     return (
         with_running(tries.distinct(), ["chain_id"], ["event_id"], descending=True, recovery=next_success)
@@ -149,7 +195,11 @@ def downtime(events: DataFrame, polls: DataFrame) -> DataFrame:
         events.selectExpr(*_RUN, "event_time AS alive_at", "kind = 'stop' AS is_stop")
         .union(polls.selectExpr(*_RUN, "polled_at", "false"))
         .groupBy(*_RUN)
-        .agg(F.expr("min(alive_at) AS started_at"), F.expr("max(alive_at) AS last_alive_at"), F.expr("bool_or(is_stop) AS stopped"))
+        .agg(
+            F.expr("min(alive_at) AS started_at"),
+            F.expr("max(alive_at) AS last_alive_at"),
+            F.expr("bool_or(is_stop) AS stopped"),
+        )
         .withColumn("start", epoch_micros("started_at"))
     )
     followed = with_running(

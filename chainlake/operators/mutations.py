@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chainlake.functions.checksum import checksummed
 from chainlake.functions.times import from_unix_seconds
 from chainlake.operators.logs import with_checksums
+from chainlake.primitives.keyed import fresh_ids, splittable
 from chainlake.primitives.running import Running, with_running
 from chainlake.sources.schemas import BLOCK_KEY, TRANSFER_COLUMNS, TRANSFER_KEY
 
@@ -18,22 +19,14 @@ MAX_HASH_LENGTH = 66
 # The columns that the second version of the schema added, with the values that older rows get.
 ADDED_COLUMNS = {"blocks": ("status", "PENDING"), "transfers": ("token_address", "")}
 
-_ID_LANES = 4096
 _CORRECTED_COLUMNS = ("hash", "number", "parent_hash", "block_time")
 
 
-def greatest_id(blocks: DataFrame) -> Column:
-    return blocks.agg(F.expr("coalesce(max(id), 0)")).scalar()
-
-
 def upsert_blocks(blocks: DataFrame, headers: DataFrame, last_id: Column, now: Column) -> DataFrame:
     """Save lower-case headers, one per key. New blocks get ids above `last_id`. See `_upsert` for the rules."""
-    # Each lane numbers its share of the headers on its own, so ids are dense without a global sort.
-    lane = f"pmod(xxhash64(chain_id, number, hash), {_ID_LANES})"
-    place = f"row_number() OVER (PARTITION BY {lane} ORDER BY number, chain_id, hash) - 1L"
     fresh = headers.select(
         *BLOCK_KEY,
-        (last_id + F.expr(f"1 + ({place}) * {_ID_LANES} + {lane}")).alias("id"),
+        fresh_ids(BLOCK_KEY, last_id).alias("id"),
         "parent_hash",
         from_unix_seconds("unix_time").alias("block_time"),
         now.alias("created_at"),
@@ -83,6 +76,12 @@ def mark_processed(blocks: DataFrame, condition: str, now: Column) -> DataFrame:
     return blocks.withColumn("processed_at", F.coalesce("processed_at", F.when(F.expr(condition), now)))
 
 
+def mark_listed_processed(blocks: DataFrame, listed: DataFrame, now: Column) -> DataFrame:
+    """Stamp the blocks whose keys are listed, once each."""
+    flagged = blocks.join(listed.selectExpr(*BLOCK_KEY, "true AS is_listed"), BLOCK_KEY, "left")
+    return mark_processed(flagged, "is_listed", now).select(*blocks.columns)
+
+
 def awaits_finality(bound: str) -> Column:
     """Whether finalizing up to `bound` changes a block. A bound below 1 and a null status never do."""
     return F.expr(f"{bound} > 0 AND number <= {bound} AND is_canonical AND status != 'FINALIZED'")
@@ -98,7 +97,9 @@ def rollback_times(blocks: DataFrame, transfers: DataFrame, edits: DataFrame) ->
     heights = (
         blocks.selectExpr("chain_id", "number AS height")
         .unionByName(transfers.selectExpr("chain_id", "block_number AS height"))
-        .unionByName(cuts.selectExpr("chain_id", "number AS height", "edit_id", "requested_at"), allowMissingColumns=True)
+        .unionByName(
+            cuts.selectExpr("chain_id", "number AS height", "edit_id", "requested_at"), allowMissingColumns=True
+        )
         .groupBy("height", "chain_id")
         .agg(F.expr("max(edit_id) AS edit_id"), F.expr("max_by(requested_at, edit_id) AS requested_at"))
     )
@@ -169,7 +170,9 @@ def judge_corrections(blocks: DataFrame, edits: DataFrame) -> DataFrame:
     verdict = """CASE
         WHEN NOT is_valid THEN 'invalid' WHEN counting_edit IS NULL THEN 'unmatched'
         WHEN counting_edit != edit_id THEN 'superseded' WHEN is_refused THEN 'refused' ELSE 'updated' END"""
-    return updates.join(decided, target, "left").selectExpr("edit_id", *target, *_CORRECTED_COLUMNS, f"{verdict} AS verdict")
+    return updates.join(splittable(decided), target, "left").selectExpr(
+        "edit_id", *target, *_CORRECTED_COLUMNS, f"{verdict} AS verdict"
+    )
 
 
 def correct_blocks(blocks: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -192,20 +195,27 @@ def find_missing_tokens(transfers: DataFrame, decoded: DataFrame) -> DataFrame:
         .groupBy(*place)
         .agg(F.expr("min(token_address) AS lowest"), F.expr("max(token_address) AS highest"))
     )
-    return blank.join(found, place, "left").select(
-        "chain_id",
-        "tx_hash",
-        "log_index",
-        "block_number",
-        F.coalesce(checksummed(F.expr("IF(lowest = highest, lowest, NULL)")), F.lit("")).alias("token_address"),
-        F.expr("CASE WHEN lowest IS NULL THEN 'not_found' WHEN lowest = highest THEN 'repaired' ELSE 'ambiguous' END AS outcome"),
+    outcome = "CASE WHEN lowest IS NULL THEN 'not_found' WHEN lowest = highest THEN 'repaired' ELSE 'ambiguous' END"
+    return (
+        blank.join(found, place, "left")
+        .withColumn("spelled", checksummed("lowest"))
+        .selectExpr(
+            "chain_id",
+            "tx_hash",
+            "log_index",
+            "block_number",
+            "IF(lowest = highest, spelled.lowest, '') AS token_address",
+            f"{outcome} AS outcome",
+        )
     )
 
 
 def fill_tokens(transfers: DataFrame, findings: DataFrame) -> DataFrame:
     """Apply `find_missing_tokens`."""
     repaired = findings.where("outcome = 'repaired'").selectExpr(*TRANSFER_KEY, "token_address AS found")
-    filled = transfers.join(repaired, TRANSFER_KEY, "left").withColumn("token_address", F.coalesce("found", "token_address"))
+    filled = transfers.join(repaired, TRANSFER_KEY, "left").withColumn(
+        "token_address", F.coalesce("found", "token_address")
+    )
     return filled.select(*transfers.columns)
 
 

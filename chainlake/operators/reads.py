@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.operators.headers import current_headers, in_blocks
-from chainlake.primitives.keyed import first_by, last_by
+from chainlake.primitives.keyed import first_by, last_by, splittable
 from chainlake.primitives.ranges import bucket_of, covered_buckets, fan_out_join, paginate
 from chainlake.primitives.running import Running, with_running
 from chainlake.sources.schemas import HEIGHT_KEY, TRANSFER_COLUMNS, TRANSFER_HEIGHT
@@ -18,12 +18,8 @@ _BUCKET = ["bucket", "chain_id"]
 def canonical_by_height(blocks: DataFrame, *columns: str) -> DataFrame:
     """The canonical block at each `block_number`, with the given columns. Of rivals, the newest id stands."""
     canonical = blocks.where("is_canonical").withColumnRenamed("number", "block_number")
-    return canonical.groupBy(*TRANSFER_HEIGHT).agg(*(F.expr(f"max_by({name}, id) AS {name}") for name in columns))
-
-
-def with_block_time(transfers: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Add the time of the canonical block at each transfer's height. Transfers without one are left out."""
-    return transfers.join(canonical_by_height(blocks, "block_time"), TRANSFER_HEIGHT)
+    newest = (F.expr(f"max_by({name}, id) AS {name}") for name in columns)
+    return splittable(canonical.groupBy(*TRANSFER_HEIGHT).agg(*newest))
 
 
 def blocks_by_id_or_hash(requests: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -41,17 +37,21 @@ def _find_blocks(requests: DataFrame, blocks: DataFrame, column: str) -> DataFra
     key = ["wanted", "chain_id"]
     asked = requests.selectExpr("request_id", "op", "chain_id", f"{column} AS wanted")
     candidates = blocks.selectExpr("chain_id", f"{column} AS wanted", *BLOCK_COLUMNS)
-    newest = last_by(candidates.join(asked.select(*key).distinct(), key, "left_semi"), key, "id")
-    return asked.join(newest, key, "left").selectExpr("request_id", "op", "chain_id", "id IS NOT NULL AS found", *BLOCK_COLUMNS)
+    newest = splittable(last_by(candidates.join(asked.select(*key).distinct(), key, "left_semi"), key, "id"))
+    return asked.join(newest, key, "left").selectExpr(
+        "request_id", "op", "chain_id", "id IS NOT NULL AS found", *BLOCK_COLUMNS
+    )
 
 
 def transfers_by_key(requests: DataFrame, transfers: DataFrame) -> DataFrame:
     """One answer per request. Transfers count whether canonical or not, and hashes must match exactly."""
     key = ["hash", "wanted_index", "chain_id"]
-    asked = requests.where("op = 'transfer_by_key'").selectExpr("request_id", "chain_id", "hash", "log_index AS wanted_index")
+    asked = requests.where("op = 'transfer_by_key'").selectExpr(
+        "request_id", "chain_id", "hash", "log_index AS wanted_index"
+    )
     candidates = transfers.selectExpr("tx_hash AS hash", "log_index AS wanted_index", *TRANSFER_COLUMNS)
     # An outer join cannot broadcast its requests. This one can, and then the large table is never shuffled.
-    matches = candidates.join(asked.select(*key).distinct(), key, "left_semi")
+    matches = splittable(candidates.join(asked.select(*key).distinct(), key, "left_semi"))
     return asked.join(matches, key, "left").selectExpr("request_id", "tx_hash IS NOT NULL AS found", *TRANSFER_COLUMNS)
 
 
@@ -85,15 +85,19 @@ def logs_in_ranges(requests: DataFrame, logs: DataFrame, headers: DataFrame) ->
 def headers_in_ranges(requests: DataFrame, headers: DataFrame) -> DataFrame:
     """For each range request, the node's current headers in that range."""
     wanted, current = _resolve_ranges(requests, headers)
-    return _serve_ranges(wanted, current, "number").select("request_id", *HEIGHT_KEY, "hash", "parent_hash", "unix_time")
+    return _serve_ranges(wanted, current, "number").select(
+        "request_id", *HEIGHT_KEY, "hash", "parent_hash", "unix_time"
+    )
 
 
 def _resolve_ranges(requests: DataFrame, headers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The buckets of heights that each request covers, and the current headers in any of them."""
-    ranges = requests.where("op = 'logs_in_range'").selectExpr("request_id", "chain_id", "number AS low", "to_number AS high")
+    ranges = requests.where("op = 'logs_in_range'").selectExpr(
+        "request_id", "chain_id", "number AS low", "to_number AS high"
+    )
     wanted = materialize(covered_buckets(ranges, headers, ["chain_id"], "number"))
     covered = headers.select("*", bucket_of("number")).join(wanted.select(*_BUCKET).distinct(), _BUCKET, "left_semi")
-    return wanted, current_headers(covered)
+    return wanted, splittable(current_headers(covered))
 
 
 def _serve_ranges(wanted: DataFrame, rows: DataFrame, height: str) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.functions import amounts
-from chainlake.operators.headers import current_headers, fetches, with_is_winning, with_previous_fetch
+from chainlake.operators.headers import current_hashes, fetches, with_is_winning, with_previous_fetch
 from chainlake.operators.indexer import DEEP_REORG_DEPTH, MAX_REORG_DEPTH
 from chainlake.operators.tokens import with_amount
 from chainlake.primitives.keyed import cogroup
-from chainlake.primitives.running import Running, join_as_of, with_running
+from chainlake.primitives.running import Running, find_hot_keys, join_as_of, with_running
 from chainlake.sources.schemas import TRANSFER_KEY
 from chainlake.sources.scratch import materialize
 
@@ -27,10 +27,14 @@ def parent_mismatches(headers: DataFrame) -> DataFrame:
     fetched = fetches(headers)
     children = fetched.selectExpr("*", "number - 1 AS height")
     parents = fetched.selectExpr("chain_id", "number AS height", "seq", "struct(hash, seq) AS known")
+    key = ["height", "chain_id"]
+    busy = find_hot_keys(headers.selectExpr("explode(array(number - 1, number)) AS height", "chain_id"), key)
     return (
-        join_as_of(children, parents, ["height", "chain_id"], "seq", "known")
+        join_as_of(children, parents, key, "seq", "known", hot_keys=busy)
         .where("known.hash != parent_hash")
-        .selectExpr("seq", "chain_id", "number", "hash", "parent_hash", "known.hash AS known_hash", "known.seq AS known_seq")
+        .selectExpr(
+            "seq", "chain_id", "number", "hash", "parent_hash", "known.hash AS known_hash", "known.seq AS known_seq"
+        )
     )
 
 
@@ -53,9 +57,16 @@ def reorg_depths(headers: DataFrame) -> DataFrame:
     )
     first_reader, last_reader = (f"shiftright(number + {n}, {_HEIGHT_TILE_BITS})" for n in (1, MAX_REORG_DEPTH + 1))
     history = (
-        with_previous_fetch(fetches(headers))
+        with_previous_fetch(headers)
         .where("NOT hash <=> previous_hash")
-        .selectExpr("seq", "chain_id", "number", "hash", "parent_hash", f"explode(sequence({first_reader}, {last_reader})) AS height_tile")
+        .selectExpr(
+            "seq",
+            "chain_id",
+            "number",
+            "hash",
+            "parent_hash",
+            f"explode(sequence({first_reader}, {last_reader})) AS height_tile",
+        )
         .join(mismatches.select(*tile).distinct(), ["height_tile", "chain_id"])
     )
     traced = cogroup(mismatches, history, tile)
@@ -74,14 +85,18 @@ def _trace_branches(mismatches: pa.Table, history: pa.Table) -> pa.Table:
 
     # A height and a small index are packed into one integer, so that pairs are found by binary search.
     stride, base = len(history) + 1, history["number"][0].as_py()
-    floors, hash_codes, parent_codes = (history["number"].to_numpy() - base) * stride, code(history["hash"]), code(history["parent_hash"])
+    floors, hash_codes, parent_codes = (
+        history["number"].to_numpy() - base
+    ) * stride, code(history["hash"]), code(history["parent_hash"])
     seqs = np.sort(history["seq"].to_numpy())
     by_moment = floors + np.searchsorted(seqs, history["seq"].to_numpy())
     by_hash, first_fetch = np.unique(floors + hash_codes, return_index=True)
 
     depths = np.zeros(len(mismatches), np.int64)
     walking = np.arange(len(mismatches))
-    starts, moments = (mismatches["number"].to_numpy() - base) * stride, np.searchsorted(seqs, mismatches["seq"].to_numpy())
+    starts, moments = (mismatches["number"].to_numpy() - base) * stride, np.searchsorted(
+        seqs, mismatches["seq"].to_numpy()
+    )
     linked = code(mismatches["parent_hash"])
     for depth in range(1, MAX_REORG_DEPTH + 2):
         floor = starts[walking] - depth * stride
@@ -99,9 +114,8 @@ def _trace_branches(mismatches: pa.Table, history: pa.Table) -> pa.Table:
 
 def replacement_risk(headers: DataFrame, depths: tuple[int, ...] = CANDIDATE_DEPTHS) -> DataFrame:
     """Per chain and candidate depth, how many blocks were replaced with at least that many confirmations."""
-    fetched = fetches(headers)
-    replacing = with_previous_fetch(fetched).where("hash != previous_hash").select("seq")
-    tips = with_running(fetched, ["chain_id"], ["seq"], tip=Running("max", "number", include_current=False))
+    replacing = with_previous_fetch(headers).where("hash != previous_hash").select("seq")
+    tips = with_running(fetches(headers), ["chain_id"], ["seq"], tip=Running("max", "number", include_current=False))
     counts = ", ".join(f"{depth}, count_if(tip - number >= {depth})" for depth in depths)
     replaced = tips.join(replacing, "seq", "left_semi").groupBy("chain_id").agg(F.expr(f"map({counts}) AS by_depth"))
     return (
@@ -126,7 +140,7 @@ def transfer_fates(decoded: DataFrame, headers: DataFrame) -> DataFrame:
     else 'dropped'.
     """
     transaction, place = ["tx_hash", "chain_id"], [*TRANSFER_KEY, "block_number"]
-    judged = with_is_winning(decoded.select(*place, "block_hash"), current_headers(headers))
+    judged = with_is_winning(decoded.select(*place, "block_hash"), current_hashes(headers))
     losing = materialize(judged.where("NOT is_winning").drop("is_winning").distinct())
     winning = judged.where("is_winning").join(losing.select(*transaction).distinct(), transaction, "left_semi")
     winning = materialize(winning.select(*place).distinct())

@@ -19,14 +19,14 @@ from chainlake.sources.scratch import materialize
 SPAN_BITS = 16
 
 
-def replacing_fetches(fetched: DataFrame) -> DataFrame:
-    """The distinct fetches that contradict the view, with `old_hash` and `new_hash`.
+def replacing_fetches(headers: DataFrame) -> DataFrame:
+    """The fetches that contradict the view, with `old_hash` and `new_hash`.
 
     A contender may have lost its rival to an alert in an earlier span. Such news is passed on and the spans
     are settled again, until nothing changes. Every pass makes at least the next span exact; two are usual.
     """
     contenders = materialize(
-        with_previous_fetch(fetched)
+        with_previous_fetch(headers)
         .where("hash != previous_hash")
         .selectExpr(
             "seq",
@@ -46,7 +46,9 @@ def replacing_fetches(fetched: DataFrame) -> DataFrame:
         if straddling.isEmpty():
             break
         dropped = _with_undone_by(Points(straddling, F.col("previous_seq"), F.col("number")), alerts)
-        assumed, cleared = cleared, materialize(dropped.where(f"shiftright(undone_by, {SPAN_BITS}) < span").select("seq"))
+        assumed, cleared = cleared, materialize(
+            dropped.where(f"shiftright(undone_by, {SPAN_BITS}) < span").select("seq")
+        )
         if cleared.union(assumed).groupBy("seq").count().where("count = 1").isEmpty():
             break
     return alerts.drop("previous_seq", "span")
@@ -77,7 +79,9 @@ def _settle_span(contenders: pa.Table) -> pa.Table:
     # Per chain, the alerts that no later one undercuts. Their seqs and their heights both rise.
     staircases: dict[int, list[tuple[int, int]]] = {}
     is_alert = []
-    for chain, seq, number, previous in zip(*(contenders[name].to_pylist() for name in ("chain_id", "seq", "number", "previous_seq"))):
+    for chain, seq, number, previous in zip(
+        *(contenders[name].to_pylist() for name in ("chain_id", "seq", "number", "previous_seq"))
+    ):
         stairs = staircases.setdefault(chain, [])
         lowest_since = bisect_right(stairs, previous, key=lambda step: step[0])
         is_alert.append(lowest_since == len(stairs) or stairs[lowest_since][1] >= number)

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from chainlake.functions import hexes
 from chainlake.functions.errors import is_retryable_node_error
 from chainlake.functions.times import from_unix_seconds
+from chainlake.sources.node import GET_BLOCK, GET_LOGS, GET_TIP
 
-GET_TIP = "eth_blockNumber"
-GET_BLOCK = "eth_getBlockByNumber"
-GET_LOGS = "eth_getLogs"
+# The columns that say what a node was asked.
+CALL = ["chain_id", "rpc_method", "asked_number"]
+IS_WORTH_RETRYING = "outcome IN ('retryable', 'no_answer', 'malformed')"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 _ERROR = "code BIGINT, message STRING"
@@ -28,11 +29,25 @@ def triage(responses: DataFrame) -> DataFrame:
     return _open(responses).select(*columns).distinct()
 
 
+def unanswered_calls(responses: DataFrame) -> DataFrame:
+    """The calls for a height of which no try was wholly usable, with the reason why the last one was not."""
+    asked = responses.where("asked_number IS NOT NULL")
+    tries = asked.groupBy(*CALL).agg(F.expr("count(DISTINCT response_id) AS try_count"))
+    of_headers, of_logs = (parse(asked).select(*CALL, "response_id", "reason") for parse in (parse_headers, parse_logs))
+    return (
+        of_headers.union(of_logs)
+        .where("reason IS NOT NULL")
+        .groupBy(*CALL)
+        .agg(F.expr("count(DISTINCT response_id) AS try_count"), F.expr("max_by(reason, response_id) AS last_reason"))
+        .join(tries, [*CALL, "try_count"], "left_semi")
+    )
+
+
 def parse_tips(responses: DataFrame) -> DataFrame:
     """One row per answer to a request for the tip, with `reason` if it is unusable."""
     answers = _open(responses.where(f"rpc_method = '{GET_TIP}'"))
     parsed = answers.withColumn("tip", hexes.quantity("result", _HEIGHT_DIGITS))
-    return _with_verdict(parsed, F.expr("IF(tip IS NULL, 'bad_result', NULL)"), "tip", "received_at")
+    return _with_verdict(parsed, F.expr("IF(tip IS NULL, 'bad_result', NULL)"), "tip")
 
 
 def parse_headers(responses: DataFrame) -> DataFrame:
@@ -41,13 +56,16 @@ def parse_headers(responses: DataFrame) -> DataFrame:
     parsed = _unpack(answers, F.from_json("result", _HEADER)).withColumns(
         {"number": hexes.quantity("number", _HEIGHT_DIGITS), "unix_time": hexes.quantity("timestamp", _TIME_DIGITS)}
     )
-    is_whole = F.expr("number IS NOT NULL AND unix_time IS NOT NULL") & hexes.is_word("hash") & hexes.is_word("parentHash")
+    is_whole = F.expr(
+        "number IS NOT NULL AND unix_time IS NOT NULL"
+    ) & hexes.is_word("hash") & hexes.is_word("parentHash")
     return _with_verdict(
         parsed,
         F.when(~is_whole, "bad_result"),
         "number",
         F.lower("hash").alias("hash"),
         F.lower("parentHash").alias("parent_hash"),
+        "unix_time",
         from_unix_seconds("unix_time").alias("block_time"),
     )
 
@@ -60,7 +78,9 @@ def parse_logs(responses: DataFrame) -> DataFrame:
     entries = (
         _open(responses.where(f"rpc_method = '{GET_LOGS}'"))
         .where("outcome != 'ok' OR NOT result RLIKE r'^\\[\\s*\\]$'")
-        .selectExpr("*", "posexplode_outer(IF(outcome = 'ok', from_json(result, 'ARRAY<STRING>'), NULL)) AS (position, entry)")
+        .selectExpr(
+            "*", "posexplode_outer(IF(outcome = 'ok', from_json(result, 'ARRAY<STRING>'), NULL)) AS (position, entry)"
+        )
         .withColumn("body", F.expr("IF(position IS NULL, body, entry)"))
     )
     parsed = _unpack(entries, F.from_json("entry", _LOG)).withColumns(
@@ -91,6 +111,22 @@ def parse_logs(responses: DataFrame) -> DataFrame:
     )
 
 
+def complete_blocks(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The headers whose logs were delivered too, and all usable logs.
+
+    Header and logs come from two calls. If the logs name another block, a fork came in between, and the header
+    is held back to be fetched again.
+    """
+    height = ["asked_number", "chain_id"]
+    entries = parse_logs(responses)
+    logs = entries.where("reason IS NULL")
+    delivered = triage(responses).where(f"rpc_method = '{GET_LOGS}' AND outcome = 'ok'")
+    delivered = delivered.join(entries.where("position IS NULL"), "response_id", "left_anti")
+    headers = parse_headers(responses).where("reason IS NULL").join(delivered, height, "left_semi")
+    forked = headers.join(logs.select(*height, "block_hash").distinct(), height).where("block_hash != hash")
+    return headers.join(forked, height, "left_anti"), logs
+
+
 def _open(responses: DataFrame) -> DataFrame:
     """Add `outcome`, `error_code` and the JSON text of `result`."""
     # The parser stops after the first value. Inside a wrapper, whatever trails that value breaks the parse.
@@ -124,4 +160,4 @@ def _with_verdict(parsed: DataFrame, flaw: Column, *columns: Column | str) -> Da
     """Each row once, with its `reason` and, only if there is one, the offending `body`."""
     judged = parsed.withColumn("reason", F.coalesce(F.expr("IF(outcome = 'ok', NULL, outcome)"), flaw))
     evidence = F.expr("IF(reason IS NULL, NULL, body) AS body")
-    return judged.select("response_id", "chain_id", "rpc_method", "asked_number", *columns, "reason", evidence).distinct()
+    return judged.select("response_id", *CALL, "received_at", *columns, "reason", evidence).distinct()

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame
 
 DEFAULT_DEPTH = 12
 
+# When the distance to the tip, in a column `lag`, raises an alert.
+IS_LAGGING = "lag > 2 * safe_depth"
+
 
 def with_settings(rows: DataFrame, settings: DataFrame) -> DataFrame:
     """Add `start_block`, `ingestion_depth` and `safe_depth`. Depths that are not set take the default."""

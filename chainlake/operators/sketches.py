@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from chainlake.operators.monitoring import HAS_DURATION
 from chainlake.operators.tokens import IS_REAL_ACCOUNT, canonical_transfers, legs, with_day
+from chainlake.primitives.keyed import splittable
 from chainlake.primitives.ranges import fan_out_join
 from chainlake.sources.scratch import materialize
 
@@ -86,8 +87,9 @@ def token_overlap(transfers: DataFrame, min_users: int = 10, min_similarity: flo
         .selectExpr("token", "shiftrightunsigned(xxhash64(account), 1) AS user")
     )
     sizes = users.groupBy("token").agg(F.expr("count(*) AS users")).where(f"users >= {min_users}")
+    levels = sizes.selectExpr("*", f"int(greatest(ceil(log(4, users / {SAMPLE_USERS})), 0)) AS level")
     samples = materialize(
-        users.join(sizes.selectExpr("*", f"int(greatest(ceil(log(4, users / {SAMPLE_USERS})), 0)) AS level"), "token")
+        users.join(splittable(levels), "token")
         .where(_is_sampled("user", "level"))
         .groupBy("token", "users", "level")
         .agg(F.expr("collect_list(user) AS sample"))
@@ -145,5 +147,7 @@ def _band_keys(samples: pa.Array) -> pa.Array:
     for sample in samples:
         ranks = multipliers * sample.values.to_numpy().view(np.uint64)
         is_large_enough = len(sample) >= BAND_USERS
-        keys.append(np.partition(ranks, BAND_USERS - 1)[:, :BAND_USERS].sum(axis=1).view(np.int64) if is_large_enough else [])
+        keys.append(
+            np.partition(ranks, BAND_USERS - 1)[:, :BAND_USERS].sum(axis=1).view(np.int64) if is_large_enough else []
+        )
     return pa.array(keys, pa.list_(pa.int64()))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from chainlake.functions import amounts
 from chainlake.functions.hexes import ZERO_ADDRESS
-from chainlake.operators.reads import with_block_time
+from chainlake.operators.reads import canonical_by_height
 from chainlake.operators.settings import watched
-from chainlake.primitives.running import Running, with_running
+from chainlake.primitives.keyed import splittable
+from chainlake.primitives.running import Running, find_hot_keys, with_running
 from chainlake.sources.schemas import TRANSFER_ADDRESSES, TRANSFER_HEIGHT
 
 IS_REAL_ACCOUNT = f"account != '{ZERO_ADDRESS}'"
@@ -40,7 +41,9 @@ def payments(transfers: DataFrame) -> DataFrame:
 
 def with_day(transfers: DataFrame, blocks: DataFrame) -> DataFrame:
     """Add the UTC `day` of each transfer's canonical block. Transfers without one are left out."""
-    return with_block_time(transfers, blocks).withColumn("day", F.expr("date(block_time)"))
+    return transfers.join(canonical_by_height(blocks, "block_time"), TRANSFER_HEIGHT).withColumn(
+        "day", F.expr("date(block_time)")
+    )
 
 
 def legs(transfers: DataFrame) -> DataFrame:
@@ -64,7 +67,10 @@ def balances(transfers: DataFrame) -> DataFrame:
         legs(payments(transfers))
         .where(IS_REAL_ACCOUNT)
         .groupBy(*_HOLDING)
-        .agg(amounts.total("amount", "is_credit").alias("received"), amounts.total("amount", "NOT is_credit").alias("sent"))
+        .agg(
+            amounts.total("amount", "is_credit").alias("received"),
+            amounts.total("amount", "NOT is_credit").alias("sent"),
+        )
         .withColumn("balance", amounts.minus("received", "sent"))
     )
     return _as_text(totals, "received", "sent", "balance")
@@ -79,8 +85,11 @@ def balance_history(transfers: DataFrame) -> DataFrame:
         .agg(amounts.total("amount").alias("net_change"))
     )
     sums = {limb: Running("sum", f"net_change.{limb}") for limb in amounts.LIMBS}
-    history = with_running(changes, _HOLDING[::-1], ["block_number"], **sums)
-    return _as_text(history.select(*changes.columns, F.struct(*amounts.LIMBS).alias("balance")), "net_change", "balance")
+    busy = find_hot_keys(legs(canonical_transfers(transfers)), _HOLDING)
+    history = with_running(changes, _HOLDING[::-1], ["block_number"], hot_keys=busy, **sums)
+    return _as_text(
+        history.select(*changes.columns, F.struct(*amounts.LIMBS).alias("balance")), "net_change", "balance"
+    )
 
 
 def daily_volume(transfers: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -88,7 +97,9 @@ def daily_volume(transfers: DataFrame, blocks: DataFrame) -> DataFrame:
     day = ["token_address", "day"]
     dated = with_day(payments(transfers), blocks)
     volumes = dated.groupBy(*day).agg(
-        F.expr("count(*) AS transfer_count"), amounts.total("amount").alias("volume"), F.expr("max(amount) AS largest_value")
+        F.expr("count(*) AS transfer_count"), amounts.total("amount").alias("volume"), F.expr(
+            "max(amount) AS largest_value"
+        )
     )
     accounts = (
         legs(dated)
@@ -104,7 +115,9 @@ def supply_changes(transfers: DataFrame, blocks: DataFrame) -> DataFrame:
     """Per token and day over all chains: what was minted and burned, and the net change up to that day."""
     is_mint, is_burn = f"from_address = '{ZERO_ADDRESS}'", f"to_address = '{ZERO_ADDRESS}'"
     # This window holds one row per day, however busy the token is.
-    so_far = (F.expr(f"sum(net.{limb}) OVER (PARTITION BY token_address ORDER BY day) AS {limb}") for limb in amounts.LIMBS)
+    so_far = (
+        F.expr(f"sum(net.{limb}) OVER (PARTITION BY token_address ORDER BY day) AS {limb}") for limb in amounts.LIMBS
+    )
     days = (
         with_day(payments(transfers).where(f"{is_mint} OR {is_burn}"), blocks)
         .groupBy("token_address", "day")
@@ -128,7 +141,9 @@ def top_holders(transfers: DataFrame, count: int = 10) -> DataFrame:
         .withColumn("balance", amounts.settled("balance"))
         .where(F.col("balance") > amounts.zero())
     )
-    totals = holders.groupBy("token_address").agg(amounts.total("balance").alias("held"), F.expr("count(*) AS holder_count"))
+    totals = holders.groupBy("token_address").agg(
+        amounts.total("balance").alias("held"), F.expr("count(*) AS holder_count")
+    )
     rank = F.expr("row_number() OVER (PARTITION BY token_address ORDER BY balance DESC, account)")
     return (
         holders.withColumn("holder_rank", rank)
@@ -166,7 +181,7 @@ def deposit_credits(transfers: DataFrame, blocks: DataFrame, watch_list: DataFra
     return (
         payments(transfers)
         .join(watched(watch_list, "deposit", "to_address"), "to_address", "left_semi")
-        .join(final_heights, TRANSFER_HEIGHT, "left")
+        .join(splittable(final_heights), TRANSFER_HEIGHT, "left")
         .groupBy("chain_id", F.col("to_address").alias("deposit_address"), "token_address")
         .agg(
             F.expr("count(is_final) AS final_count"),
@@ -200,7 +215,9 @@ def account_activity(transfers: DataFrame) -> DataFrame:
         .groupBy("account", F.expr("IF(is_credit, from_address, to_address) AS partner"))
         .count()
         .groupBy("account")
-        .agg(F.expr("count(*) AS counterparty_count"), F.expr("min(struct(-count, partner)).partner AS top_counterparty"))
+        .agg(
+            F.expr("count(*) AS counterparty_count"), F.expr("min(struct(-count, partner)).partner AS top_counterparty")
+        )
     )
     return (
         account_usage(transfers)

@@ -39,7 +39,9 @@ def audit_write_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_store_against_node(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile stored transfers with the node's logs, to find lost, surplus and stale ones."""
-    blocks, transfers, headers, logs = read_tables(spark, data_dir, "stored_blocks", "stored_transfers", "raw_blocks", "raw_logs")
+    blocks, transfers, headers, logs = read_tables(
+        spark, data_dir, "stored_blocks", "stored_transfers", "raw_blocks", "raw_logs"
+    )
     return audits.store_against_node(blocks, transfers, headers, transfer_logs(logs))
 
 

@@ -1,5 +1,8 @@
 """Index runs: from headers and logs to the block and transfer tables."""
 
+import logging
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,20 +11,32 @@ from chainlake.operators import indexer, mutations
 from chainlake.operators.headers import current_headers, in_blocks
 from chainlake.operators.logs import defect, inspect_logs, transfer_logs
 from chainlake.plans.ingestion import QUARANTINED_LOGS
-from chainlake.primitives.keyed import exact_sums, first_by
+from chainlake.primitives.concurrency import concurrently
+from chainlake.primitives.keyed import exact_sums, first_by, greatest_id
 from chainlake.primitives.ranges import within_ranges
 from chainlake.sources.schemas import BLOCK_KEY, HEIGHT_KEY, TRANSFER_COLUMNS, TRANSFER_KEY
-from chainlake.sources.scratch import materialize, materialize_lookup
+from chainlake.sources.scratch import MAX_PINNED_ROWS, materialize, materialize_lookup, pin
 from chainlake.sources.store import BLOCKS, TRANSFERS, Snapshot, Store, Table, Transaction
-from chainlake.sources.tables import read_tables
+from chainlake.sources.tables import read_table, read_tables, seeded_store
+
+log = logging.getLogger(__name__)
 
 RUN_REPORTS = Table(
     "run_reports",
-    """run BIGINT, run_at TIMESTAMP_NTZ, chain_id BIGINT, tip BIGINT, range_start BIGINT, range_end BIGINT,
-    outcome STRING, first_height BIGINT, last_good_height BIGINT, blocks_indexed BIGINT, ancestor_search STRING,
-    ancestor BIGINT, reorg_depth BIGINT, is_deep_reorg BOOLEAN, final_up_to BIGINT, lag BIGINT, is_lagging BOOLEAN""",
+    """run BIGINT, run_at TIMESTAMP_NTZ, duration_s DOUBLE, chain_id BIGINT, tip BIGINT, range_start BIGINT,
+    range_end BIGINT, outcome STRING, first_height BIGINT, last_good_height BIGINT, blocks_indexed BIGINT,
+    ancestor_search STRING, ancestor BIGINT, reorg_depth BIGINT, is_deep_reorg BOOLEAN, final_up_to BIGINT,
+    lag BIGINT, is_lagging BOOLEAN""",
 )
 
+# What in a run's report is worth waking someone for, and the message that is logged for it.
+_ALERTS = {
+    "is_deep_reorg": "'deep reorganization of depth ' || reorg_depth",
+    "outcome = 'ancestor_not_found'": "'no common ancestor: ' || ancestor_search",
+    "outcome = 'stopped_early'": "'indexing stopped after height ' || last_good_height",
+    "is_lagging": "'lag of ' || lag || ' blocks'",
+}
+
 
 def resume_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out where each chain's next index run starts and ends, from the store, the tip and the settings."""
@@ -54,58 +69,77 @@ def index_backfill_transfers(spark: SparkSession, data_dir: str, store_dir: str
 
 def index_resume_blocks(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Continue an index of headers alone from the stored blocks: undo a fork, catch up and finalize."""
-    store = Store.starting_from(spark, store_dir, data_dir, BLOCKS)
+    store = seeded_store(spark, store_dir, data_dir, BLOCKS)
     blocks = _index(store, *read_tables(spark, data_dir, "chain_settings", "raw_blocks"), None).read(BLOCKS)
-    return blocks.selectExpr(
-        "chain_id", "number", "hash", "parent_hash", "is_canonical", "processed_at IS NOT NULL AS is_processed", "status"
-    )
+    state = "is_canonical", "processed_at IS NOT NULL AS is_processed", "status"
+    return blocks.selectExpr("chain_id", "number", "hash", "parent_hash", *state)
 
 
 def index_resume_transfers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Continue from both stored tables: retract a lost branch, finish half-done blocks, add new transfers."""
-    store = Store.starting_from(spark, store_dir, data_dir, BLOCKS, TRANSFERS)
+    store = seeded_store(spark, store_dir, data_dir, BLOCKS, TRANSFERS)
     inputs = read_tables(spark, data_dir, "chain_settings", "raw_blocks", "raw_logs")
     return _index(store, *inputs).read(TRANSFERS).select(*TRANSFER_COLUMNS, "is_canonical")
 
 
+def finish_half_done_blocks(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Complete the half-done blocks that a restart would skip, if their logs have landed.
+
+    Returns every half-done block as 'finished', 'logs_missing' or 'left_to_restart'.
+    """
+    logs = read_table(spark, data_dir, "raw_logs")
+    with seeded_store(spark, store_dir, data_dir, BLOCKS, TRANSFERS).transaction() as transaction:
+        before = transaction.before
+        judged = materialize_lookup(indexer.judge_half_done(before.read(BLOCKS), logs))
+        finished = judged.where("outcome = 'finished'")
+        _add_transfers(transaction, in_blocks(transfer_logs(logs), finished))
+        transaction.update(
+            BLOCKS,
+            lambda rows: mutations.mark_listed_processed(rows, finished, utc_now()),
+            affected=lambda: before.read_matching(BLOCKS, finished, BLOCK_KEY),
+        )
+    return judged
+
+
 def run_index(
     transaction: Transaction,
     settings: DataFrame,
     headers: DataFrame,
     logs: DataFrame | None,
-    late_transfers: DataFrame | None = None,
+    new_logs: DataFrame | None = None,
 ) -> DataFrame:
     """Make one index run over all configured chains, and return its report, which is also kept in RUN_REPORTS.
 
     Progress is read from the store alone. Rollback, blocks, transfers and processed marks share the
-    transaction, so no reader ever sees a processed block without its transfers. Without `logs`, only headers
-    are indexed. `late_transfers` are decoded logs of blocks that earlier runs processed.
+    transaction, so no reader ever sees a processed block without its transfers. Malformed logs of the indexed
+    heights are quarantined. Without `logs`, only headers are indexed. `new_logs` are those that arrived since
+    the last run; if some belong to blocks that are processed already, their transfers are saved too.
     """
-    now = utc_now()
-    blocks = transaction.before.read(BLOCKS)
-    ranges = materialize_lookup(indexer.resume_ranges(settings, blocks, headers).join(settings, "chain_id", "left_semi"))
+    before, now, started = transaction.before, utc_now(), time.monotonic()
+    blocks = before.read(BLOCKS)
+    ranges = pin(indexer.resume_ranges(settings, blocks, headers).join(settings, "chain_id", "left_semi"))
     reach = indexer.run_reach(ranges)
     current = materialize(current_headers(within_ranges(headers, reach, "chain_id", "number")))
-    plans = materialize_lookup(indexer.plan_runs(ranges, transaction.before.read_ranges(BLOCKS, reach), current))
-    planned = indexer.planned_headers(current, plans)
+    plans = pin(indexer.plan_runs(ranges, before.read_ranges(BLOCKS, reach), current))
+    indexed = indexer.indexed_ranges(plans)
+    planned = within_ranges(current, indexed, "chain_id", "number")
 
+    writes = [
+        lambda: transaction.update(
+            BLOCKS,
+            lambda rows: indexer.index_blocks(rows, plans, planned, greatest_id(blocks), now),
+            affected=lambda: indexer.affected_blocks(blocks, plans),
+        )
+    ]
     if logs is not None:
-        decoded = in_blocks(transfer_logs(within_ranges(logs, reach, "chain_id", "block_number")), planned)
-        if late_transfers is not None:
-            decoded = decoded.unionByName(indexer.surviving_transfers(late_transfers, plans))
-        _save_transfers(transaction, plans, decoded, now)
-    transaction.update(
-        BLOCKS,
-        lambda rows: indexer.index_blocks(rows, plans, planned, mutations.greatest_id(blocks), now),
-        affected=lambda: indexer.affected_blocks(blocks, plans),
-    )
-    return transaction.add(RUN_REPORTS, plans.withColumns({"run": F.lit(transaction.version).cast("long"), "run_at": now}))
-
-
-def set_malformed_logs_aside(transaction: Transaction, logs: DataFrame) -> None:
-    """Quarantine the logs that cannot be decoded, unless they are there already."""
-    unknown = logs.where(defect().isNotNull()).join(transaction.before.read(QUARANTINED_LOGS), "seq", "left_anti")
-    transaction.add(QUARANTINED_LOGS, inspect_logs(unknown))
+        logs, parents = within_ranges(logs, indexed, "chain_id", "block_number"), planned.select(*BLOCK_KEY)
+        if new_logs is not None:
+            late, their_blocks = _late_logs(before, new_logs, plans)
+            logs, parents = logs.unionByName(late), parents.unionByName(their_blocks)
+        writes.append(lambda: _index_transfers(transaction, plans, in_blocks(transfer_logs(logs), parents), now))
+        writes.append(lambda: _set_malformed_logs_aside(transaction, logs))
+    concurrently(headers.sparkSession, *writes)
+    return _report(transaction, plans.withColumns({"run_at": now, "duration_s": F.lit(time.monotonic() - started)}))
 
 
 def recover(store: Store, headers: DataFrame, logs: DataFrame) -> DataFrame:
@@ -114,22 +148,20 @@ def recover(store: Store, headers: DataFrame, logs: DataFrame) -> DataFrame:
     Every current header above the last processed height is indexed with its transfers, without depths or link
     checks. Saving is idempotent, so whatever the half-done block already has is kept and not doubled.
     """
-    now = utc_now()
     with store.transaction() as transaction:
         before = transaction.before
         blocks = before.read(BLOCKS)
-        ranges = materialize_lookup(indexer.unprocessed_ranges(blocks, headers))
+        ranges = pin(indexer.unprocessed_ranges(blocks, headers))
         current = materialize(current_headers(within_ranges(headers, ranges, "chain_id", "number")))
-        decoded = first_writes(in_blocks(transfer_logs(within_ranges(logs, ranges, "chain_id", "block_number")), current))
-        transaction.update(
-            TRANSFERS,
-            lambda rows: mutations.upsert_transfers(rows, decoded).drop("action"),
-            affected=lambda: before.read_matching(TRANSFERS, decoded, TRANSFER_KEY),
-        )
-        transaction.update(
-            BLOCKS,
-            lambda rows: indexer.save_as_processed(rows, current, mutations.greatest_id(blocks), now),
-            affected=lambda: before.read_matching(BLOCKS, current, HEIGHT_KEY),
+        decoded = in_blocks(transfer_logs(within_ranges(logs, ranges, "chain_id", "block_number")), current)
+        concurrently(
+            store.spark,
+            lambda: _add_transfers(transaction, decoded),
+            lambda: transaction.update(
+                BLOCKS,
+                lambda rows: indexer.save_as_processed(rows, current, greatest_id(blocks), utc_now()),
+                affected=lambda: before.read_ranges(BLOCKS, ranges),
+            ),
         )
     return ranges.selectExpr("chain_id", "low AS resumed_from").join(control_totals(store.snapshot()), "chain_id")
 
@@ -155,14 +187,43 @@ def first_writes(decoded: DataFrame) -> DataFrame:
 def _index(store: Store, settings: DataFrame, headers: DataFrame, logs: DataFrame | None) -> Snapshot:
     with store.transaction() as transaction:
         run_index(transaction, settings, headers, logs)
-        if logs is not None:
-            set_malformed_logs_aside(transaction, logs)
     return store.snapshot()
 
 
-def _save_transfers(transaction: Transaction, plans: DataFrame, decoded: DataFrame, now: Column) -> None:
+def _add_transfers(transaction: Transaction, decoded: DataFrame) -> None:
+    transaction.update(
+        TRANSFERS,
+        lambda rows: mutations.upsert_transfers(rows, first_writes(decoded)).drop("action"),
+        affected=lambda: transaction.before.read_matching(TRANSFERS, decoded, TRANSFER_KEY),
+    )
+
+
+def _index_transfers(transaction: Transaction, plans: DataFrame, decoded: DataFrame, now: Column) -> None:
     transaction.update(
         TRANSFERS,
         lambda rows: indexer.index_transfers(rows, plans, first_writes(decoded), now),
         affected=lambda: indexer.affected_transfers(transaction.before.read(TRANSFERS), plans, decoded),
     )
+
+
+def _late_logs(before: Snapshot, new_logs: DataFrame, plans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The new logs below the planned heights, and the processed canonical blocks at their heights."""
+    late = materialize(new_logs.join(plans, "chain_id").where("block_number < first_height").select(*new_logs.columns))
+    blocks = before.read_matching(BLOCKS, late.selectExpr("block_number AS number", "chain_id"), HEIGHT_KEY)
+    return late, blocks.where("is_canonical AND processed_at IS NOT NULL").select(*BLOCK_KEY)
+
+
+def _set_malformed_logs_aside(transaction: Transaction, logs: DataFrame) -> None:
+    unknown = logs.where(defect().isNotNull()).join(transaction.before.read(QUARANTINED_LOGS), "seq", "left_anti")
+    transaction.add(QUARANTINED_LOGS, inspect_logs(unknown))
+
+
+def _report(transaction: Transaction, plans: DataFrame) -> DataFrame:
+    """Keep the report of a run, and log its alerts."""
+    messages = ", ".join(f"IF({condition}, {message}, NULL)" for condition, message in _ALERTS.items())
+    alerts = plans.selectExpr("chain_id", f"concat_ws('; ', {messages}) AS message").where("message != ''")
+    for chain_id, message in alerts.take(MAX_PINNED_ROWS):
+        log.warning("ALERT on chain %d: %s", chain_id, message)
+    return transaction.add(
+        RUN_REPORTS, plans.withColumn("run", F.lit(transaction.version).cast("long")).hint("rebalance")
+    )

@@ -22,10 +22,11 @@ NODE_LOGS = Table(
 )
 QUARANTINED_RESPONSES = Table(
     "quarantined_responses",
-    "response_id BIGINT, position INT, chain_id BIGINT, rpc_method STRING, asked_number BIGINT, reason STRING, body STRING",
+    """response_id BIGINT, position INT, chain_id BIGINT, rpc_method STRING, asked_number BIGINT, reason STRING,
+    body STRING""",
 )
 VALID_LOGS = Table("valid_logs", SCHEMAS["raw_logs"])
-QUARANTINED_LOGS = Table("quarantined_logs", f"{SCHEMAS['raw_logs']}, deliveries BIGINT, reason STRING")
+QUARANTINED_LOGS = Table("quarantined_logs", f"{SCHEMAS['raw_logs']}, deliveries BIGINT, reason STRING", ["seq"])
 
 
 def rpc_response_triage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +34,11 @@ def rpc_response_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     return rpc.triage(read_table(spark, data_dir, "rpc_responses"))
 
 
+def rpc_refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the headers and logs that were asked for but never delivered in usable form."""
+    return rpc.unanswered_calls(read_table(spark, data_dir, "rpc_responses"))
+
+
 def ingest_rpc_tips(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Land the tips in the node's JSON answers as a typed table, and quarantine unusable answers."""
     return _land_responses(Store(spark, store_dir), data_dir, rpc.parse_tips, NODE_TIPS)
@@ -51,7 +57,12 @@ def ingest_rpc_logs(spark: SparkSession, data_dir: str, store_dir: str | None =
 def quarantine_raw_logs(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Split landed logs into valid and quarantined ones, each once. Returns the quarantined with their reasons."""
     store = Store(spark, store_dir)
-    _land(store, read_table(spark, data_dir, "raw_logs"), "seq", logs.inspect_logs, VALID_LOGS, QUARANTINED_LOGS)
+    with store.transaction() as transaction:
+        # Quarantined logs are looked at again, so that their count of deliveries keeps up.
+        unaccepted = read_table(spark, data_dir, "raw_logs").join(
+            transaction.before.read(VALID_LOGS), "seq", "left_anti"
+        )
+        transaction.add_either(logs.inspect_logs(unaccepted), F.expr("reason IS NULL"), VALID_LOGS, QUARANTINED_LOGS)
     return store.read(QUARANTINED_LOGS).select("seq", "chain_id", "reason", "deliveries")
 
 
@@ -71,15 +82,10 @@ def address_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _land_responses(store: Store, data_dir: str, parse: Callable[[DataFrame], DataFrame], table: Table) -> DataFrame:
-    _land(store, read_table(store.spark, data_dir, "rpc_responses"), "response_id", parse, table, QUARANTINED_RESPONSES)
-    return store.read(table)
-
-
-def _land(
-    store: Store, rows: DataFrame, row_id: str, inspect: Callable[[DataFrame], DataFrame], table: Table, quarantine: Table
-) -> None:
-    """Inspect the rows that neither table has yet. Those that get a `reason` go to the quarantine."""
+    """Parse the responses that are neither landed nor quarantined yet, and return the whole table."""
+    responses = read_table(store.spark, data_dir, "rpc_responses")
     with store.transaction() as transaction:
-        known = transaction.before.read(table).select(row_id).union(transaction.before.read(quarantine).select(row_id))
-        inspected = inspect(rows.join(known, row_id, "left_anti"))
-        transaction.add_either(inspected, F.expr("reason IS NULL"), table, quarantine)
+        landed, quarantined = (transaction.before.read(t).select("response_id") for t in (table, QUARANTINED_RESPONSES))
+        parsed = parse(responses.join(landed.union(quarantined).distinct(), "response_id", "left_anti"))
+        transaction.add_either(parsed, F.expr("reason IS NULL"), table, QUARANTINED_RESPONSES)
+    return store.read(table)

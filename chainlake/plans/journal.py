@@ -39,5 +39,5 @@ def journal_canonical_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def _rebuild(store: Store, data_dir: str, replay: Callable[[DataFrame], DataFrame], table: Table) -> DataFrame:
     calls = read_table(store.spark, data_dir, "store_calls")
     with store.transaction() as transaction:
-        transaction.replace(INCOMPLETE_CALLS, journal.incomplete_calls(calls))
-        return transaction.replace(table, replay(calls))
+        rebuilt, _ = transaction.replace_all({table: replay(calls), INCOMPLETE_CALLS: journal.incomplete_calls(calls)})
+    return rebuilt

@@ -8,19 +8,25 @@ from pyspark.sql import functions as F
 
 from chainlake.functions.times import utc_now
 from chainlake.operators import mutations
-from chainlake.operators.headers import distinct_blocks
+from chainlake.operators.headers import chain_tips, distinct_blocks
 from chainlake.operators.logs import transfer_logs
+from chainlake.operators.settings import with_settings
 from chainlake.primitives.keyed import first_by
 from chainlake.sources.schemas import TRANSFER_COLUMNS, TRANSFER_KEY
-from chainlake.sources.scratch import materialize, materialize_lookup
-from chainlake.sources.store import BLOCKS, TRANSFERS, Snapshot, Store, Table
-from chainlake.sources.tables import read_table
+from chainlake.sources.scratch import materialize, materialize_lookup, pin
+from chainlake.sources.store import BLOCKS, TRANSFERS, Snapshot, Store, Table, Transaction
+from chainlake.sources.tables import read_table, read_tables, seeded_store
 
 HEIGHTS_PER_BUCKET = 10_000
 
 STORED_TABLES = {"blocks": BLOCKS, "transfers": TRANSFERS}
 PUBLISHED_TABLES = {
-    name: Table(f"published_{name}", f"{table.schema}, bucket BIGINT", position=table.position, partition_by=("chain_id", "bucket"))
+    name: Table(
+        f"published_{name}",
+        f"{table.schema}, bucket BIGINT",
+        position=table.position,
+        partition_by=("chain_id", "bucket"),
+    )
     for name, table in STORED_TABLES.items()
 }
 PUBLISHED_MANIFEST = Table(
@@ -34,9 +40,11 @@ CORRECTION_VERDICTS = Table("correction_verdicts", "edit_id BIGINT, chain_id BIG
 def upsert_blocks(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge all fetched headers into the block table. Returns it with the `action` taken on each row."""
     headers = distinct_blocks(read_table(spark, data_dir, "raw_blocks"))
-    with Store.starting_from(spark, store_dir, data_dir, BLOCKS).transaction() as transaction:
+    with seeded_store(spark, store_dir, data_dir, BLOCKS).transaction() as transaction:
         blocks = transaction.before.read(BLOCKS)
-        merged = transaction.replace(BLOCKS, mutations.upsert_blocks(blocks, headers, mutations.greatest_id(blocks), utc_now()))
+        merged = transaction.replace(
+            BLOCKS, mutations.upsert_blocks(blocks, headers, mutations.greatest_id(blocks), utc_now())
+        )
     state = "processed_at", "is_canonical", "reorg_detected_at", "status", "action"
     return merged.select("chain_id", "hash", "number", "id", "parent_hash", "block_time", *state)
 
@@ -44,7 +52,7 @@ def upsert_blocks(spark: SparkSession, data_dir: str, store_dir: str | None = No
 def upsert_transfers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge all fetched transfers into the transfer table. Returns it with the `action` taken on each row."""
     decoded = transfer_logs(read_table(spark, data_dir, "raw_logs")).select(*TRANSFER_COLUMNS, "seq")
-    with Store.starting_from(spark, store_dir, data_dir, TRANSFERS).transaction() as transaction:
+    with seeded_store(spark, store_dir, data_dir, TRANSFERS).transaction() as transaction:
         merged = mutations.upsert_transfers(transaction.before.read(TRANSFERS), first_by(decoded, TRANSFER_KEY, "seq"))
         return transaction.replace(TRANSFERS, merged)
 
@@ -52,7 +60,7 @@ def upsert_transfers(spark: SparkSession, data_dir: str, store_dir: str | None =
 def apply_block_corrections(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply queued updates that keep the block table's constraints. CORRECTION_VERDICTS says why others failed."""
     edits = read_table(spark, data_dir, "block_edits")
-    with Store.starting_from(spark, store_dir, data_dir, BLOCKS).transaction() as transaction:
+    with seeded_store(spark, store_dir, data_dir, BLOCKS).transaction() as transaction:
         blocks = transaction.before.read(BLOCKS)
         verdicts = transaction.replace(CORRECTION_VERDICTS, mutations.judge_corrections(blocks, edits))
         corrected = transaction.replace(BLOCKS, mutations.correct_blocks(blocks, verdicts))
@@ -62,40 +70,53 @@ def apply_block_corrections(spark: SparkSession, data_dir: str, store_dir: str |
 def delete_blocks_by_key(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Remove the blocks that queued deletes name by id or hash. Returns the remaining blocks."""
     edits = read_table(spark, data_dir, "block_edits")
-    with Store.starting_from(spark, store_dir, data_dir, BLOCKS).transaction() as transaction:
+    with seeded_store(spark, store_dir, data_dir, BLOCKS).transaction() as transaction:
         return transaction.replace(BLOCKS, mutations.delete_blocks(transaction.before.read(BLOCKS), edits))
 
 
 def truncate_above_height(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Hard rollback: delete everything above the queued heights from both tables at once. Lists what remains."""
-    ceilings = materialize_lookup(mutations.truncation_heights(read_table(spark, data_dir, "block_edits")))
-    store = Store.starting_from(spark, store_dir, data_dir, BLOCKS, TRANSFERS)
+    ceilings = pin(mutations.truncation_heights(read_table(spark, data_dir, "block_edits")))
+    store = seeded_store(spark, store_dir, data_dir, BLOCKS, TRANSFERS)
     with store.transaction() as transaction:
-        for table in (BLOCKS, TRANSFERS):
-            transaction.replace(table, mutations.truncate(transaction.before.read(table), table.position, ceilings))
+        stored = {table: transaction.before.read(table) for table in (BLOCKS, TRANSFERS)}
+        transaction.replace_all(
+            {table: mutations.truncate(rows, table.position, ceilings) for table, rows in stored.items()}
+        )
     return _list_rows(store.snapshot()).drop("reorg_detected_at", "status")
 
 
 def rollback_above_height(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Soft rollback: retract everything above the queued heights in both tables at once. Lists all rows."""
     edits = read_table(spark, data_dir, "block_edits")
-    store = Store.starting_from(spark, store_dir, data_dir, BLOCKS, TRANSFERS)
+    store = seeded_store(spark, store_dir, data_dir, BLOCKS, TRANSFERS)
     with store.transaction() as transaction:
         stored = {table: transaction.before.read(table) for table in (BLOCKS, TRANSFERS)}
         times = materialize_lookup(mutations.rollback_times(*stored.values(), edits))
-        for table, rows in stored.items():
-            transaction.replace(table, mutations.roll_back(rows, table.position, times))
+        transaction.replace_all(
+            {table: mutations.roll_back(rows, table.position, times) for table, rows in stored.items()}
+        )
     return _list_rows(store.snapshot())
 
 
+def finalize_blocks(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Finalize the stored blocks that lie at the safe depth below the fetched tips. Returns those blocks."""
+    settings, headers = read_tables(spark, data_dir, "chain_settings", "raw_blocks")
+    bounds = pin(with_settings(chain_tips(headers), settings).selectExpr("chain_id", "tip - safe_depth AS bound"))
+    with seeded_store(spark, store_dir, data_dir, BLOCKS).transaction() as transaction:
+        return finalize_up_to(transaction, bounds).select("id", "chain_id", "number", "hash")
+
+
 def repair_token_addresses(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Fill in the token of transfers stored without one, from the logs. Returns the outcome for each of them."""
     decoded = transfer_logs(read_table(spark, data_dir, "raw_logs"))
-    with Store.starting_from(spark, store_dir, data_dir, TRANSFERS).transaction() as transaction:
+    with seeded_store(spark, store_dir, data_dir, TRANSFERS).transaction() as transaction:
         transfers = transaction.before.read(TRANSFERS)
         findings = materialize(mutations.find_missing_tokens(transfers, decoded))
         transaction.update(
-            TRANSFERS, lambda rows: mutations.fill_tokens(rows, findings), affected=lambda: transfers.where("token_address = ''")
+            TRANSFERS, lambda rows: mutations.fill_tokens(rows, findings), affected=lambda: transfers.where(
+                "token_address = ''"
+            )
         )
     return findings
 
@@ -105,14 +126,16 @@ def publish_height_buckets(spark: SparkSession, data_dir: str, store_dir: str |
 
     Returns the manifest, which is counted from the written files.
     """
-    with Store.starting_from(spark, store_dir, data_dir, BLOCKS, TRANSFERS).transaction() as transaction:
-        parts = []
-        for name, table in STORED_TABLES.items():
-            height = table.position
-            bucket = F.expr(f"({height} - pmod({height}, {HEIGHTS_PER_BUCKET})) div {HEIGHTS_PER_BUCKET}")
-            rows = transaction.before.read(table).withColumn("bucket", bucket).hint("rebalance", "chain_id", "bucket")
-            written = transaction.replace(PUBLISHED_TABLES[name], rows)
-            parts.append(written.selectExpr(f"'{name}' AS table_name", "chain_id", "bucket", "is_canonical", f"{height} AS height"))
+    with seeded_store(spark, store_dir, data_dir, BLOCKS, TRANSFERS).transaction() as transaction:
+        edition = {
+            PUBLISHED_TABLES[name]: _in_buckets(transaction.before, table) for name, table in STORED_TABLES.items()
+        }
+        parts = (
+            written.selectExpr(
+                f"'{name}' AS table_name", "chain_id", "bucket", "is_canonical", f"{table.position} AS height"
+            )
+            for (name, table), written in zip(STORED_TABLES.items(), transaction.replace_all(edition))
+        )
         manifest = (
             reduce(DataFrame.union, parts)
             .groupBy("table_name", "chain_id", "bucket")
@@ -126,18 +149,35 @@ def publish_height_buckets(spark: SparkSession, data_dir: str, store_dir: str |
         return transaction.replace(PUBLISHED_MANIFEST, manifest)
 
 
+def finalize_up_to(transaction: Transaction, bounds: DataFrame) -> DataFrame:
+    """Finalize each chain's blocks up to its `bound`. Returns the blocks that this changes, as they were."""
+    bounded = transaction.before.read(BLOCKS).join(bounds, "chain_id")
+    maturing = bounded.where(mutations.awaits_finality("bound")).drop("bound")
+    transaction.update(
+        BLOCKS,
+        lambda rows: mutations.finalize(rows.join(bounds, "chain_id", "left"), "bound").drop("bound"),
+        affected=lambda: maturing,
+    )
+    return maturing
+
+
 def migrate(store: Store, sources: Mapping[str, Sequence[DataFrame]]) -> DataFrame:
     """Unite the 'blocks' and the 'transfers' of either schema version as the store's tables.
 
     Returns, per chain and value of the added column, how many rows have it and how many got it by default.
     """
-    parts = []
+    upgraded = {
+        STORED_TABLES[name]: reduce(DataFrame.unionByName, (mutations.upgrade_schema(rows, name) for rows in versions))
+        for name, versions in sources.items()
+    }
     with store.transaction() as transaction:
-        for name, generations in sources.items():
-            upgraded = reduce(DataFrame.unionByName, (mutations.upgrade_schema(rows, name) for rows in generations))
-            column, _ = mutations.ADDED_COLUMNS[name]
-            written = transaction.replace(STORED_TABLES[name], upgraded)
-            parts.append(written.selectExpr(f"'{name}' AS table_name", "chain_id", f"{column} AS column_value", "is_defaulted"))
+        migrated = transaction.replace_all(upgraded)
+    parts = (
+        rows.selectExpr(
+            f"'{name}' AS table_name", "chain_id", f"{mutations.ADDED_COLUMNS[name][0]} AS column_value", "is_defaulted"
+        )
+        for name, rows in zip(sources, migrated)
+    )
     return (
         reduce(DataFrame.union, parts)
         .groupBy("table_name", "chain_id", "column_value")
@@ -145,6 +185,12 @@ def migrate(store: Store, sources: Mapping[str, Sequence[DataFrame]]) -> DataFra
     )
 
 
+def _in_buckets(snapshot: Snapshot, table: Table) -> DataFrame:
+    """A table with its `bucket`, spread so that a bucket makes one file unless it is too large for a task."""
+    bucket = F.expr(f"({table.position} - pmod({table.position}, {HEIGHTS_PER_BUCKET})) div {HEIGHTS_PER_BUCKET}")
+    return snapshot.read(table).withColumn("bucket", bucket).hint("rebalance", "chain_id", "bucket")
+
+
 def _list_rows(snapshot: Snapshot) -> DataFrame:
     """The rows of both tables, each named by a `row_key`, with their height and state."""
     state = "is_canonical", "reorg_detected_at"

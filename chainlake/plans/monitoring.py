@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainlake.operators import finality, monitoring, sketches
+from chainlake.operators import finality, indexer, monitoring, sketches
+from chainlake.operators.settings import IS_LAGGING
 from chainlake.sources.tables import read_table, read_tables
 
 
@@ -11,6 +12,12 @@ def metrics_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.run_metrics(*read_tables(spark, data_dir, "run_events", "tip_polls"))
 
 
+def metrics_exposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render the metrics of each chain's latest run as Prometheus series, ready to be exported as text."""
+    events, polls = read_tables(spark, data_dir, "run_events", "tip_polls")
+    return monitoring.exposition(events, polls, lag_alerts(spark, data_dir))
+
+
 def errors_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count retryable and fatal errors of node and database per chain and day."""
     return monitoring.errors_by_class(read_table(spark, data_dir, "run_events"))
@@ -52,6 +59,13 @@ def finality_advances(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticks.select("poll_id", "chain_id", "run_id", "polled_at", "finalized_up_to", "advanced_by")
 
 
+def lag_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how far each chain's store is behind the fetched tip right now, and whether that calls for an alert."""
+    ranges = indexer.resume_ranges(*read_tables(spark, data_dir, "chain_settings", "stored_blocks", "raw_blocks"))
+    lag = "tip - last_processed AS lag", f"({IS_LAGGING}) IS TRUE AS is_alert"
+    return ranges.selectExpr("chain_id", "tip", "last_processed", *lag)
+
+
 def lag_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the lag check of every advancing tick. A lag above twice the safe depth raises an alert."""
     return finality.lag_checks(*read_tables(spark, data_dir, "tip_polls", "stored_blocks", "chain_settings"))

@@ -41,7 +41,9 @@ def logs_in_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def transfer_logs_in_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return only the logs with the Transfer signature, of tokens and collectibles alike, in each queued range."""
     requests, logs, headers = read_tables(spark, data_dir, "read_requests", "raw_logs", "raw_blocks")
-    return reads.logs_in_ranges(requests, well_formed_logs(logs).where(f"get(topics, 0) = '{TRANSFER_SIGNATURE}'"), headers)
+    return reads.logs_in_ranges(
+        requests, well_formed_logs(logs).where(f"get(topics, 0) = '{TRANSFER_SIGNATURE}'"), headers
+    )
 
 
 def headers_in_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

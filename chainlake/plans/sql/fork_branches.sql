@@ -4,7 +4,8 @@ WITH RECURSIVE losing AS (
 members AS (
     SELECT chain_id, number AS root_number, hash AS root_hash, number, hash
     FROM losing b
-    WHERE NOT EXISTS (FROM losing p WHERE p.chain_id = b.chain_id AND p.number = b.number - 1 AND p.hash = b.parent_hash)
+    WHERE NOT EXISTS (
+        FROM losing p WHERE p.chain_id = b.chain_id AND p.number = b.number - 1 AND p.hash = b.parent_hash)
     UNION ALL
     SELECT m.chain_id, root_number, root_hash, c.number, c.hash
     FROM members m JOIN losing c ON c.chain_id = m.chain_id AND c.number = m.number + 1 AND c.parent_hash = m.hash

@@ -38,7 +38,9 @@ def transaction_net_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deposit_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split what each deposit address received into final money to credit and pending money that must wait."""
-    return tokens.deposit_credits(*read_tables(spark, data_dir, "stored_transfers", "stored_blocks", "watched_addresses"))
+    return tokens.deposit_credits(
+        *read_tables(spark, data_dir, "stored_transfers", "stored_blocks", "watched_addresses")
+    )
 
 
 def address_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ def _resolve_marks(nodes: DataFrame, order: Sequence[str], count: int | None) ->
         return local
     entered = _resolve_marks(gates, order, gate_count).selectExpr("node", "is_marked AS is_entered")
     seeded = local.join(entered, "node", "left").withColumn("is_marked", F.coalesce("is_entered", "is_marked"))
-    return seeded.groupBy("chunk").applyInArrow(_spread_marks, seeded.schema).drop("is_entered")
+    return materialize(seeded.groupBy("chunk").applyInArrow(_spread_marks, seeded.schema).drop("is_entered"))
 
 
 def _resolve_components(edges: DataFrame, count: int | None) -> DataFrame:

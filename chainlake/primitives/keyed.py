@@ -10,6 +10,8 @@ from chainlake.functions import amounts
 # In a set of changes, the column that marks a key as removed.
 DELETED = "_deleted"
 
+_ID_LANES = 4096
+
 
 def first_by(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
     """The row of each key that comes first in `order`."""
@@ -27,6 +29,31 @@ def _pick(rows: DataFrame, key: Sequence[str], order: Sequence[str], choose: Cal
     return rows.groupBy(*key).agg(choose(F.expr(f"struct({others})"), rank).alias("_row")).selectExpr(*key, "_row.*")
 
 
+def greatest_id(rows: DataFrame, column: str = "id") -> Column:
+    """A subquery for the last id given out, or 0."""
+    return rows.agg(F.expr(f"coalesce(max({column}), 0)")).scalar()
+
+
+def fresh_ids(key: Sequence[str], last_id: Column) -> Column:
+    """Unique ids above `last_id` for rows with a unique key. A retried task gives out the same ones again.
+
+    Each lane numbers its share of the rows on its own, so the ids have few gaps and need no global sort.
+    """
+    columns = ", ".join(key)
+    lane = f"pmod(xxhash64({columns}), {_ID_LANES})"
+    place = f"row_number() OVER (PARTITION BY {lane} ORDER BY {columns}) - 1L"
+    return last_id + F.expr(f"1 + ({place}) * {_ID_LANES} + {lane}")
+
+
+def splittable(summary: DataFrame) -> DataFrame:
+    """Prepare a per-key summary for a join with rows that may have a hot key.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and an aggregate
+    is joined in place. Passing its rows through a generator makes Spark forget how they are partitioned.
+    """
+    return summary.selectExpr("inline(array(struct(*)))")
+
+
 def overlay(rows: DataFrame, patches: DataFrame, key: Sequence[str]) -> DataFrame:
     """`rows` with `patches` added, or put in place of the rows of the same key."""
     kept = rows.join(patches.select(*key), list(key), "left_anti")

@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from chainlake.primitives.keyed import splittable
 from chainlake.sources.scratch import materialize
 
 MAX_PUSHED_RANGES = 1024
 REQUESTS_PER_SALT = 1024
 
+_PIECE = 4096
 _BUCKET_BITS = 4
 _LEVEL_BITS = 6
 _PAGE_CHUNK_BITS = 8
@@ -37,6 +39,13 @@ def _range_filter(ranges: list[Row], key: str, position: str) -> str:
     return f"({key} < {value} AND {lower} OR {key} >= {value} AND {upper})"
 
 
+def expand_ranges(ranges: DataFrame, position: str) -> DataFrame:
+    """One row per position from `low` through `high`. Wide ranges are cut and spread before they are expanded."""
+    pieces = ranges.where("low <= high").withColumn("low", F.expr(f"explode(sequence(low, high, {_PIECE}))"))
+    positions = F.expr(f"explode(sequence(low, least(high, low + {_PIECE - 1})))")
+    return pieces.repartition("low").withColumn(position, positions).drop("low", "high")
+
+
 def fan_out_join(requests: DataFrame, rows: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
     """An inner join for keys that very many requests ask for.
 
@@ -44,7 +53,7 @@ def fan_out_join(requests: DataFrame, rows: DataFrame, on: Sequence[str], spread
     So the requests of a popular key are dealt, by the column `spread_by`, over as many copies of its rows as
     their number calls for. Other keys are not copied.
     """
-    demand = requests.groupBy(*on).agg(F.expr(f"ceil(count(*) / {REQUESTS_PER_SALT}) AS _salts"))
+    demand = splittable(requests.groupBy(*on).agg(F.expr(f"ceil(count(*) / {REQUESTS_PER_SALT}) AS _salts")))
     dealt = requests.join(demand, list(on)).withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), _salts)"))
     copied = rows.join(demand, list(on)).withColumn("_salt", F.expr("explode(sequence(0L, _salts - 1))"))
     return dealt.drop("_salts").join(copied.drop("_salts"), [*on, "_salt"]).drop("_salt")
@@ -86,7 +95,7 @@ def paginate(requests: DataFrame, ranked: DataFrame, sizes: DataFrame, key: Sequ
     first, last = f"shiftright(skipped + 1, {_PAGE_CHUNK_BITS})", f"shiftright(last_rank, {_PAGE_CHUNK_BITS})"
     wanted = materialize(
         requests.selectExpr("request_id", *key, "bigint(page_offset) AS skipped", "page_limit")
-        .join(sizes, list(key))
+        .join(splittable(sizes), list(key))
         .where("page_limit > 0 AND skipped >= 0 AND skipped < count")
         .selectExpr("request_id", *key, "skipped", "least(skipped + page_limit, count) AS last_rank")
         .withColumn("_chunk", F.expr(f"explode(sequence({first}, {last}))"))

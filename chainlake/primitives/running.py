@@ -12,10 +12,16 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainlake.sources.scratch import pin
+
 # A span covers 2^bits positions: 16,384 ids or heights, or 18 minutes counted in microseconds.
 ID_SPAN_BITS = 14
 TIME_SPAN_BITS = 30
 
+# A key counts as hot from about this many rows.
+HOT_KEY_ROWS = 8192
+_SAMPLED_ROWS_PER_HOT_KEY = 8
+
 
 @dataclass(frozen=True)
 class Running:
@@ -35,6 +41,12 @@ _CONTINUE = {
 }
 
 
+def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys with many rows, judged from a sample. They decide how work is split, and never a result."""
+    sample = rows.select(*key).sample(_SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS, seed=0)
+    return pin(sample.groupBy(*key).count().where(f"count >= {_SAMPLED_ROWS_PER_HOT_KEY}").drop("count"))
+
+
 def with_running(
     rows: DataFrame,
     key: Sequence[str],
@@ -42,9 +54,13 @@ def with_running(
     *,
     descending: bool = False,
     span_bits: int = ID_SPAN_BITS,
+    hot_keys: DataFrame | None = None,
     **aggregates: Running,
 ) -> DataFrame:
-    """Add running aggregates per key. The first `order` column must be an integer, and no key null."""
+    """Add running aggregates per key. The first `order` column must be an integer, and no key null.
+
+    Where most keys have few rows, name the `hot_keys`. Only those are then cut into spans.
+    """
     span_key = [*key, "_span"]
     direction = " DESC" if descending else ""
 
@@ -67,9 +83,13 @@ def with_running(
         carries.append(f"{scan(aggregate.function, carried, key, ['_span'], False)} AS {carried}")
         results.append(f"{_CONTINUE[aggregate.function].format(carried=carried, local=local)} AS {name}")
 
-    spans = rows.withColumn("_span", F.shiftright(order[0], span_bits))
+    spans = to_split = rows.withColumn("_span", F.shiftright(order[0], span_bits))
+    if hot_keys is not None:
+        to_split = spans.join(hot_keys, list(key), "left_semi")
+        flagged = spans.join(hot_keys.selectExpr("*", "true AS _is_hot"), list(key), "left")
+        spans = flagged.withColumn("_span", F.expr("IF(_is_hot, _span, 0)"))
     carried_in = (
-        spans.groupBy(*span_key)
+        to_split.groupBy(*span_key)
         .agg(*totals)
         .selectExpr(*span_key, *carries)
         .where(" OR ".join(f"_carried_{name} IS NOT NULL" for name in aggregates))
@@ -86,6 +106,7 @@ def join_as_of(
     *,
     forward: bool = False,
     span_bits: int = ID_SPAN_BITS,
+    hot_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Give each probe the `value` of its key's nearest fact strictly before it, or after it if `forward`.
 
@@ -96,6 +117,8 @@ def join_as_of(
         facts.select(*key, at, value, F.lit(not forward).alias("_tie")), allowMissingColumns=True
     )
     scanned = with_running(
-        timeline, key, [at, "_tie"], descending=forward, span_bits=span_bits, _nearest=Running("last", value)
+        timeline, key, [at, "_tie"], descending=forward, span_bits=span_bits, hot_keys=hot_keys, _nearest=Running(
+            "last", value
+        )
     )
     return scanned.where(F.col("_tie") == forward).selectExpr(*probes.columns, f"_nearest AS {value}")

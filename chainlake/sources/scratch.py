@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from chainlake.sources import files
 
 BROADCAST_LIMIT_BYTES = 8 << 20
+MAX_PINNED_ROWS = 4096
 
 _scoped_folder: ContextVar[files.ScratchFolder | None] = ContextVar("scoped_folder", default=None)
 _application_folders: dict[str, files.ScratchFolder] = {}
@@ -47,11 +48,27 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_lookup(rows: DataFrame) -> DataFrame:
-    """Materialize the side of a join that is expected to be small, and broadcast it if it really is."""
+    """Materialize the smaller side of a join, and broadcast it if it really is small.
+
+    If it is not, the join can still split a hot key of its other side, which Spark refuses to do while a side
+    comes straight from an aggregation.
+    """
     path = _new_path(rows.sparkSession)
     return broadcast_if_small(_write_and_read(rows, path), path)
 
 
+def pin(rows: DataFrame) -> DataFrame:
+    """Compute a summary once, such as one row per chain, for use in several joins.
+
+    Up to a limit the rows become part of the plan, which needs no files and lets Spark drop every join with an
+    empty summary. A longer summary is materialized.
+    """
+    few = rows.limit(MAX_PINNED_ROWS + 1).toArrow()
+    if len(few) > MAX_PINNED_ROWS:
+        return materialize_lookup(rows)
+    return F.broadcast(rows.sparkSession.createDataFrame(few, rows.schema) if len(few) else rows.limit(0))
+
+
 def broadcast_if_small(rows: DataFrame, path: str) -> DataFrame:
     """Mark rows read from `path` for broadcast. Above the limit, their joins shuffle like any other."""
     is_small = files.size_in_bytes(rows.sparkSession, path) <= BROADCAST_LIMIT_BYTES

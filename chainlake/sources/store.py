@@ -10,18 +10,18 @@ import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlake.primitives.keyed import DELETED, last_by, overlay
+from chainlake.primitives.concurrency import concurrently
+from chainlake.primitives.keyed import DELETED, last_by, overlay, splittable
 from chainlake.primitives.ranges import within_ranges
 from chainlake.sources import files
 from chainlake.sources.schemas import BLOCK_KEY, SCHEMAS, TRANSFER_KEY
 from chainlake.sources.scratch import shared_dir
-from chainlake.sources.tables import read_table
 
 MAX_FOLDERS_PER_TABLE = 8
 
@@ -30,8 +30,8 @@ MAX_FOLDERS_PER_TABLE = 8
 class Table:
     """A table of a store.
 
-    A table with a `key` takes upserts, and one without takes appends. Files are sorted by chain and
-    `position`, usually a height, so that reads of a range of positions skip most of them.
+    A table with a `key` takes upserts, and one without takes appends. Files are sorted by `position`, usually a
+    height, so that a read of some range of positions skips most pages.
     """
 
     name: str
@@ -56,11 +56,6 @@ class Store:
         self.seeds = seeds or {}
         self._known_version = 0
 
-    @classmethod
-    def starting_from(cls, spark: SparkSession, root: str | None, data_dir: str, *tables: Table) -> "Store":
-        """A store whose `tables` begin as the input tables of the same names."""
-        return cls(spark, root, {table: read_table(spark, data_dir, table.name) for table in tables})
-
     def snapshot(self, version: int | None = None) -> "Snapshot":
         """All tables as of one commit, by default the newest. Version 0 is the store before any commit."""
         version = self._newest_version() if version is None else version
@@ -113,7 +108,7 @@ class Snapshot:
             return _combine(self.store, table, self.folders[table.name]).where(f"NOT {DELETED}").drop(DELETED)
         if table in self.store.seeds:
             return self.store.seeds[table]
-        return self.store.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{table.schema}>>)) LIMIT 0")
+        return empty_frame(self.store.spark, table.schema)
 
     def read_ranges(self, table: Table, ranges: DataFrame) -> DataFrame:
         """The rows whose position lies from `low` through `high`. `ranges` has one row per chain."""
@@ -128,7 +123,7 @@ class Snapshot:
             rows = self.read_ranges(table, probes.groupBy("chain_id").agg(*extent))
         else:
             rows = self.read(table)
-        return rows.join(probes.select(*on), list(on), "left_semi")
+        return rows.join(splittable(probes.select(*on).distinct()), list(on), "left_semi")
 
 
 class Transaction:
@@ -149,21 +144,25 @@ class Transaction:
         self.folders[table.name] = []
         return self.add(table, rows)
 
+    def replace_all(self, tables: Mapping[Table, DataFrame]) -> list[DataFrame]:
+        """Replace several tables side by side."""
+        return concurrently(self._store.spark, *(partial(self.replace, table, rows) for table, rows in tables.items()))
+
     def add(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append `rows`, or upsert them if the table has a key. A row with a true DELETED removes its key."""
-        folder = self._write(table, rows)
-        self._extend(table, folder)
-        return self._store.spark.read.schema(rows.schema).parquet(f"{self._store.root}/{folder}")
+        return self._include(table, self._write(table, rows), rows)
 
-    def add_either(self, rows: DataFrame, accepted: Column, table: Table, otherwise: Table) -> None:
+    def add_either(self, rows: DataFrame, accepted: Column, table: Table, otherwise: Table) -> list[DataFrame]:
         """Add the accepted rows to one table and the rest to another, in a single pass."""
-        folder = f"{table.name}/{uuid4().hex}"
+        spark, folder = self._store.spark, f"{table.name}/{uuid4().hex}"
         routed = rows.withColumn("destination", F.when(accepted, table.name).otherwise(otherwise.name))
         routed.write.partitionBy("destination").parquet(f"{self._store.root}/{folder}")
+        written = []
         for destination in (table, otherwise):
             part = f"{folder}/destination={destination.name}"
-            if files.exists(self._store.spark, f"{self._store.root}/{part}"):
-                self._extend(destination, part)
+            has_rows = files.exists(spark, f"{self._store.root}/{part}")
+            written.append(self._include(destination, part, rows) if has_rows else rows.limit(0))
+        return written
 
     def update(
         self, table: Table, change: Callable[[DataFrame], DataFrame], affected: Callable[[], DataFrame]
@@ -179,15 +178,16 @@ class Transaction:
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{table.name}/{uuid4().hex}"
         if table.position:
-            rows = rows.sortWithinPartitions(*(table.partition_by or ["chain_id"]), table.position)
+            rows = rows.sortWithinPartitions(*table.partition_by, table.position)
         rows.write.partitionBy(*table.partition_by).parquet(f"{self._store.root}/{folder}")
         return folder
 
-    def _extend(self, table: Table, folder: str) -> None:
+    def _include(self, table: Table, folder: str, rows: DataFrame) -> DataFrame:
         if table.name not in self.folders and table in self._store.seeds:
             raise ValueError(f"the first write of the seeded table {table.name} must be replace or update")
         folders = [*self.folders.get(table.name, []), folder]
         self.folders[table.name] = self._compact(table, folders) if len(folders) > MAX_FOLDERS_PER_TABLE else folders
+        return self._store.spark.read.schema(rows.schema).parquet(f"{self._store.root}/{folder}")
 
     def _compact(self, table: Table, folders: list[str]) -> list[str]:
         """Merge the newest folders. An old one joins in only once those after it are half its size."""
@@ -200,6 +200,11 @@ class Transaction:
         return [*folders[:keep], self._write(table, rows)]
 
 
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows, in a form that the optimizer knows to be empty, so that it drops the joins with them."""
+    return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
+
+
 def _combine(store: Store, table: Table, folders: list[str]) -> DataFrame:
     """The rows of `folders`, the newest per key. The oldest folder is the large one, and is only filtered."""
 

@@ -1,9 +1,13 @@
-"""Input tables. Each is a Parquet file, or a folder of such files, named `<table>.parquet`."""
+"""Input tables. Each is a Parquet file, or a folder of such files, named `<table>.parquet`.
+
+The data folder can itself be a store. Jobs then read the block and transfer tables as last committed there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chainlake.sources.schemas import SCHEMAS
 from chainlake.sources.scratch import broadcast_if_small
+from chainlake.sources.store import BLOCKS, TRANSFERS, Store, Table, empty_frame
 
 HAND_KEPT_TABLES = ("chain_settings", "watched_addresses")
 
@@ -11,14 +15,16 @@ HAND_KEPT_TABLES = ("chain_settings", "watched_addresses")
 MAX_BYTES_PER_BATCH = 256 << 30
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    path = f"{data_dir}/{name}.parquet"
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return broadcast_if_small(rows, path) if name in HAND_KEPT_TABLES else rows
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several tables. Those that come from a store come from the same commit."""
+    snapshot = Store(spark, data_dir).snapshot()
+    committed = {table.name: table for table in (BLOCKS, TRANSFERS) if snapshot.holds(table)}
+    return [snapshot.read(committed[name]) if name in committed else _scan(spark, data_dir, name) for name in names]
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in names]
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    (rows,) = read_tables(spark, data_dir, name)
+    return rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,3 +32,26 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     # The file source refuses the path of a single file, but takes a pattern that matches one.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def create_missing_tables(spark: SparkSession, data_dir: str) -> None:
+    """Give the data folder an empty table of each kind that it lacks."""
+    for name, schema in SCHEMAS.items():
+        empty_frame(spark, schema).write.mode("ignore").parquet(f"{data_dir}/{name}.parquet")
+
+
+def append_to_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Land rows in a table that is a folder. Only the declared columns are written."""
+    declared = empty_frame(rows.sparkSession, SCHEMAS[name]).schema
+    rows.to(declared).write.mode("append").parquet(f"{data_dir}/{name}.parquet")
+
+
+def seeded_store(spark: SparkSession, store_dir: str | None, data_dir: str, *tables: Table) -> Store:
+    """A store whose `tables` begin as the input tables of the same names."""
+    return Store(spark, store_dir, dict(zip(tables, read_tables(spark, data_dir, *(table.name for table in tables)))))
+
+
+def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    path = f"{data_dir}/{name}.parquet"
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return broadcast_if_small(rows, path) if name in HAND_KEPT_TABLES else rows

@@ -1,8 +1,10 @@
 """Plain SQL statements of what the jobs return, in DuckDB's dialect, over views named like the input tables.
 
-They are written for clarity and not for scale. The tests hold each job to its statement.
+They are written for clarity and not for scale. The tests hold each job to its statement. A statement
+can build on another by naming it in braces.
 """
 
+import re
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
@@ -11,6 +13,10 @@ _SHARED_TERMS = _PACKAGE / "plans" / "sql" / "_shared_terms.sql"
 
 def load_specs(root: Path = _PACKAGE) -> dict[str, str]:
     """The statement of each job that has a `sql/<job>.sql` under `root`, with the shared terms put in front."""
-    terms = _SHARED_TERMS.read_text()
-    paths = sorted(root.glob("**/sql/[!_]*.sql"))
-    return {path.stem: f"{terms}SELECT * FROM (\n{path.read_text()})" for path in paths}
+    statements = {path.stem: path.read_text() for path in sorted(root.glob("**/sql/[!_]*.sql"))}
+
+    def complete(statement: str) -> str:
+        expanded = re.sub(r"\{([a-z_]+)\}", lambda name: statements[name[1]], statement)
+        return f"{_SHARED_TERMS.read_text()}SELECT * FROM (\n{expanded})"
+
+    return {name: complete(statement) for name, statement in statements.items()}

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.functions.times import from_unix_seconds
-from chainlake.operators import mutations, replacements
+from chainlake.operators import replacements
 from chainlake.operators.finality import finalizer_ticks
 from chainlake.operators.headers import fetches, lower_cased
 from chainlake.operators.settings import DEFAULT_DEPTH
+from chainlake.plans.maintenance import finalize_up_to
 from chainlake.primitives.keyed import difference
 from chainlake.primitives.quadrant import UNBOUNDED
 from chainlake.sources.schemas import BLOCK_KEY, HEIGHT_KEY
-from chainlake.sources.scratch import materialize, materialize_lookup
+from chainlake.sources.scratch import materialize, pin
 from chainlake.sources.store import BLOCKS, Store, Table, Transaction
-from chainlake.sources.tables import read_table, stream_table
+from chainlake.sources.tables import read_table, seeded_store, stream_table
 from chainlake.streaming.chain_state import advance_tips
 from chainlake.streaming.runner import Polling, follow
 
@@ -28,11 +29,15 @@ LIVE_BLOCKS = Table(
 )
 FINALITY_BOUNDS = Table("finality_bounds", "chain_id BIGINT, bound BIGINT", ["chain_id"])
 VIEWED_HEADERS = Table(
-    "viewed_headers", "seq BIGINT, number BIGINT, chain_id BIGINT, hash STRING, undone_by BIGINT", ["seq", *HEIGHT_KEY], "number"
+    "viewed_headers", "seq BIGINT, number BIGINT, chain_id BIGINT, hash STRING, parent_hash STRING, undone_by BIGINT", [
+        "seq",
+        *HEIGHT_KEY,
+    ], "number"
 )
 REORG_ALERTS = Table(
     "reorg_alerts",
-    "seq BIGINT, chain_id BIGINT, number BIGINT, old_hash STRING, new_hash STRING, undone_heights BIGINT, is_deep BOOLEAN",
+    """seq BIGINT, chain_id BIGINT, number BIGINT, old_hash STRING, new_hash STRING, undone_heights BIGINT,
+    is_deep BOOLEAN""",
     ["seq", "chain_id"],
     "seq",
 )
@@ -50,7 +55,7 @@ def stream_finalizer(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, polling: Polling | None = None
 ) -> DataFrame:
     """Follow the tip polls, and mark stored canonical blocks final once they lie at the safe depth."""
-    store = Store.starting_from(spark, store_dir, data_dir, BLOCKS)
+    store = seeded_store(spark, store_dir, data_dir, BLOCKS)
     merge = partial(merge_polls, settings=read_table(spark, data_dir, "chain_settings"))
     blocks = follow(stream_table(spark, data_dir, "tip_polls"), store, merge, polling).read(BLOCKS)
     were_pending = store.seeds[BLOCKS].where("status != 'FINALIZED'").selectExpr("id", "true AS was_pending")
@@ -63,7 +68,9 @@ def stream_reorg_alerts(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, polling: Polling | None = None
 ) -> DataFrame:
     """Watch the header feed, and report each block that replaces another with how many heights it undoes."""
-    return follow(stream_table(spark, data_dir, "raw_blocks"), Store(spark, store_dir), merge_alerts, polling).read(REORG_ALERTS)
+    return follow(
+        stream_table(spark, data_dir, "raw_blocks"), Store(spark, store_dir), merge_alerts, polling
+    ).read(REORG_ALERTS)
 
 
 def merge_blocks(transaction: Transaction, headers: DataFrame, safe_depth: int = DEFAULT_DEPTH) -> None:
@@ -75,9 +82,13 @@ def merge_blocks(transaction: Transaction, headers: DataFrame, safe_depth: int =
         f"IF(previous_tip > {safe_depth}, previous_tip - {safe_depth} + 1, {-UNBOUNDED}) AS low",
         f"tip - {safe_depth} AS high",
     )
-    stored = before.read_matching(LIVE_BLOCKS, headers, HEIGHT_KEY).unionByName(before.read_ranges(LIVE_BLOCKS, maturing))
+    stored = before.read_matching(LIVE_BLOCKS, headers, HEIGHT_KEY).unionByName(
+        before.read_ranges(LIVE_BLOCKS, maturing)
+    )
     arrived = lower_cased(headers).select(
-        *BLOCK_KEY, "parent_hash", from_unix_seconds("unix_time").alias("block_time"), F.expr("seq AS first_seq"), F.expr("seq AS last_seq")
+        *BLOCK_KEY, "parent_hash", from_unix_seconds("unix_time").alias("block_time"), F.expr(
+            "seq AS first_seq"
+        ), F.expr("seq AS last_seq")
     )
     seen = arrived.unionByName(stored.select(*arrived.columns))
     winners = seen.groupBy(*HEIGHT_KEY).agg(F.expr("max(last_seq) AS winning_seq"))
@@ -105,13 +116,7 @@ def merge_polls(transaction: Transaction, polls: DataFrame, settings: DataFrame)
     reached = transaction.before.read(FINALITY_BOUNDS).withColumnRenamed("bound", "reached")
     highest = finalizer_ticks(polls, settings).groupBy("chain_id").agg(F.expr("max(finalized_up_to) AS bound"))
     advancing = highest.join(reached, "chain_id", "left").where("bound > coalesce(reached, 0)").drop("reached")
-    bounds = transaction.add(FINALITY_BOUNDS, advancing)
-    blocks = transaction.before.read(BLOCKS)
-    transaction.update(
-        BLOCKS,
-        lambda rows: mutations.finalize(rows.join(bounds, "chain_id", "left"), "bound").drop("bound"),
-        affected=lambda: blocks.join(bounds, "chain_id").where(mutations.awaits_finality("bound")).drop("bound"),
-    )
+    finalize_up_to(transaction, transaction.add(FINALITY_BOUNDS, advancing))
 
 
 def merge_alerts(transaction: Transaction, headers: DataFrame) -> None:
@@ -120,16 +125,22 @@ def merge_alerts(transaction: Transaction, headers: DataFrame) -> None:
     A batch that arrives in order goes back nowhere. Heights below all those followed again play no part.
     """
     before = transaction.before
-    fetched = fetches(headers).drop("parent_hash")
+    fetched = materialize(fetches(headers))
     stale_alerts = before.read(REORG_ALERTS)
     if before.holds(VIEWED_HEADERS):
-        rewinds = materialize_lookup(headers.groupBy("chain_id").agg(F.expr("min(seq) AS since")))
+        rewinds = pin(headers.groupBy("chain_id").agg(F.expr("min(seq) AS since")))
         viewed = before.read(VIEWED_HEADERS).join(rewinds, "chain_id")
         fetched = materialize(fetched.unionByName(viewed.where("seq >= since").select(*fetched.columns)).distinct())
         heights = fetched.groupBy("chain_id").agg(F.expr("min(number) AS low"), F.lit(UNBOUNDED).alias("high"))
         view = before.read_ranges(VIEWED_HEADERS, heights).join(rewinds, "chain_id")
-        fetched = fetched.unionByName(view.where("seq < since AND (undone_by < since) IS NOT TRUE").select(*fetched.columns))
-        stale_alerts = before.read_ranges(REORG_ALERTS, rewinds.selectExpr("chain_id", "since AS low", f"{UNBOUNDED} AS high"))
+        fetched = fetched.unionByName(
+            view.where("seq < since AND (undone_by < since) IS NOT TRUE").select(*fetched.columns)
+        )
+        stale_alerts = before.read_ranges(
+            REORG_ALERTS, rewinds.selectExpr("chain_id", "since AS low", f"{UNBOUNDED} AS high")
+        )
     alerts = replacements.replacing_fetches(fetched)
     undone = transaction.add(VIEWED_HEADERS, replacements.with_undone_by(fetched, alerts))
-    transaction.add(REORG_ALERTS, difference(stale_alerts, replacements.with_undone_heights(alerts, undone), REORG_ALERTS.key))
+    transaction.add(
+        REORG_ALERTS, difference(stale_alerts, replacements.with_undone_heights(alerts, undone), REORG_ALERTS.key)
+    )

@@ -1,24 +1,27 @@
-"""What the streams remember of the chains: tips, current headers and decoded transfer logs."""
+"""What the streams remember of the chains: their tips, and every header and transfer log that arrived."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chainlake.operators.headers import chain_tips, current_headers
-from chainlake.primitives.keyed import overlay
+from chainlake.operators.headers import chain_tips
 from chainlake.sources.schemas import HEIGHT_KEY, TRANSFER_COLUMNS, TRANSFER_HEIGHT, TRANSFER_KEY
 from chainlake.sources.scratch import materialize
 from chainlake.sources.store import Snapshot, Table, Transaction
 
 TIPS = Table("tips", "chain_id BIGINT, tip BIGINT", ["chain_id"])
-CURRENT_HEADERS = Table("current_headers", "chain_id BIGINT, number BIGINT, hash STRING, seq BIGINT", HEIGHT_KEY, "number")
-TRANSFER_LOGS = Table(
-    "transfer_logs",
+SEEN_HEADERS = Table("seen_headers", "seq BIGINT, chain_id BIGINT, number BIGINT, hash STRING", position="number")
+SEEN_LOGS = Table(
+    "seen_logs",
     """chain_id BIGINT, tx_hash STRING, log_index INT, block_number BIGINT, token_address STRING,
     from_address STRING, to_address STRING, value STRING, block_hash STRING, seq BIGINT""",
     position="block_number",
 )
 
+_HEADER_COLUMNS = ["seq", "chain_id", "number", "hash"]
+_LOG_COLUMNS = [*TRANSFER_COLUMNS, "block_hash", "seq"]
+
 
 def advance_tips(transaction: Transaction, headers: DataFrame) -> DataFrame:
     """Take in a batch of headers. Returns every chain's `tip`, and its `previous_tip` if it had one."""
@@ -27,43 +30,46 @@ def advance_tips(transaction: Transaction, headers: DataFrame) -> DataFrame:
     return transaction.replace(TIPS, tips.selectExpr("chain_id", "greatest(tip, previous_tip) AS tip", "previous_tip"))
 
 
+def chain_feed(headers: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Streams of headers and of decoded logs as one, so that a batch of both is merged in one transaction."""
+    return headers.select(*_HEADER_COLUMNS).unionByName(decoded.select(*_LOG_COLUMNS), allowMissingColumns=True)
+
+
 @dataclass(frozen=True)
 class ChainUpdate:
-    """What one batch brought: `new_headers` that are current now, and `new_logs`."""
+    """One batch of a `chain_feed`, and the store as it was before."""
 
     before: Snapshot
     new_headers: DataFrame
     new_logs: DataFrame
 
     @classmethod
-    def record(cls, transaction: Transaction, headers: DataFrame, decoded: DataFrame) -> "ChainUpdate":
-        """Take in a batch. A header that arrives after a later fetch of its height changes nothing."""
-        arrived = current_headers(headers).select(*HEIGHT_KEY, "hash", "seq")
-        known = transaction.before.read_matching(CURRENT_HEADERS, arrived, HEIGHT_KEY).selectExpr(*HEIGHT_KEY, "seq AS known_seq")
-        newer = arrived.join(known, HEIGHT_KEY, "left").where("(known_seq >= seq) IS NOT TRUE").drop("known_seq")
-        new_headers = transaction.add(CURRENT_HEADERS, newer)
-        new_logs = transaction.add(TRANSFER_LOGS, decoded.select(*TRANSFER_COLUMNS, "block_hash", "seq"))
-        return cls(transaction.before, new_headers, new_logs)
+    def record(cls, transaction: Transaction, batch: DataFrame) -> "ChainUpdate":
+        headers, logs = transaction.add_either(batch, F.expr("number IS NOT NULL"), SEEN_HEADERS, SEEN_LOGS)
+        return cls(transaction.before, headers.select(*_HEADER_COLUMNS), logs.select(*_LOG_COLUMNS))
 
     @property
-    def changed_heights(self) -> DataFrame:
-        """The heights, as `block_number`, whose current header is new."""
+    def fetched_heights(self) -> DataFrame:
+        """The heights of the new headers, as `block_number`."""
         return self.new_headers.selectExpr("number AS block_number", "chain_id")
 
     def old_headers_at(self, heights: DataFrame) -> DataFrame:
-        """The headers that were current before the batch at the given `block_number`s."""
-        return self.before.read_matching(CURRENT_HEADERS, heights.selectExpr("block_number AS number", "chain_id"), HEIGHT_KEY)
+        """The headers of earlier batches at the given `block_number`s."""
+        return self.before.read_matching(
+            SEEN_HEADERS, heights.selectExpr("block_number AS number", "chain_id"), HEIGHT_KEY
+        )
 
     def headers_for(self, heights: DataFrame) -> DataFrame:
-        """Headers that are current after the batch, including all at the given `block_number`s."""
-        return overlay(self.old_headers_at(heights), self.new_headers, HEIGHT_KEY)
+        """The new headers, and the old ones at the given `block_number`s."""
+        return self.new_headers.unionByName(self.old_headers_at(heights))
 
     def logs_of_affected_keys(self, also_affected: DataFrame | None = None) -> DataFrame:
-        """All logs, old and new, of the keys that have a new log or a log at a changed height."""
-        if not self.before.holds(TRANSFER_LOGS):
+        """All logs, old and new, of the keys that have a new log or a log at a height with a new header."""
+        if not self.before.holds(SEEN_LOGS):
             return self.new_logs
-        affected = self.new_logs.unionByName(self.before.read_matching(TRANSFER_LOGS, self.changed_heights, TRANSFER_HEIGHT))
+        affected = self.new_logs.unionByName(
+            self.before.read_matching(SEEN_LOGS, self.fetched_heights, TRANSFER_HEIGHT)
+        )
         if also_affected is not None:
             affected = affected.unionByName(also_affected)
-        old_logs = self.before.read_matching(TRANSFER_LOGS, affected, TRANSFER_KEY)
-        return materialize(old_logs).unionByName(self.new_logs)
+        return materialize(self.before.read_matching(SEEN_LOGS, affected, TRANSFER_KEY)).unionByName(self.new_logs)

@@ -22,7 +22,11 @@ CLEAN_LOGS = Table(
     "block_number",
 )
 # A row without a log index stands for the block's header.
-ARRIVALS = Table("arrivals", "number BIGINT, chain_id BIGINT, hash STRING, log_index INT, received_at TIMESTAMP_NTZ", position="number")
+ARRIVALS = Table(
+    "arrivals",
+    "number BIGINT, chain_id BIGINT, hash STRING, log_index INT, received_at TIMESTAMP_NTZ",
+    position="number",
+)
 BLOCK_DELIVERY = Table(
     "block_delivery",
     """chain_id BIGINT, number BIGINT, hash STRING, header_at TIMESTAMP_NTZ, log_count BIGINT,
@@ -42,7 +46,10 @@ TOKEN_WINDOWS = Table(
 )
 COUNTED_TRIES = Table("counted_tries", "event_id BIGINT, chain_id BIGINT", position="event_id")
 ERROR_WINDOWS = Table(
-    "error_windows", "chain_id BIGINT, window_start TIMESTAMP_NTZ, try_count BIGINT, error_count BIGINT", ["window_start", "chain_id"]
+    "error_windows", "chain_id BIGINT, window_start TIMESTAMP_NTZ, try_count BIGINT, error_count BIGINT", [
+        "window_start",
+        "chain_id",
+    ]
 )
 
 
@@ -51,7 +58,9 @@ def stream_dedup_logs(
 ) -> DataFrame:
     """Turn the at-least-once log feed into a table that holds each well-formed log of each block once."""
     logs = well_formed_logs(stream_table(spark, data_dir, "raw_logs")).drop("received_at")
-    return follow(logs.withColumnRenamed("seq", "first_seq"), Store(spark, store_dir), merge_logs, polling).read(CLEAN_LOGS)
+    return follow(
+        logs.withColumnRenamed("seq", "first_seq"), Store(spark, store_dir), merge_logs, polling
+    ).read(CLEAN_LOGS)
 
 
 def stream_block_log_join(
@@ -70,7 +79,9 @@ def stream_token_windows(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, polling: Polling | None = None
 ) -> DataFrame:
     """Count each token's transfers and transactions by the hour in which they first arrived."""
-    feed = transfer_logs(stream_table(spark, data_dir, "raw_logs")).select(*TRANSFER_KEY, "token_address", "received_at", "seq")
+    feed = transfer_logs(stream_table(spark, data_dir, "raw_logs")).select(
+        *TRANSFER_KEY, "token_address", "received_at", "seq"
+    )
     return follow(feed, Store(spark, store_dir), merge_sightings, polling).read(TOKEN_WINDOWS)
 
 
@@ -78,7 +89,11 @@ def stream_rpc_error_rates(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, polling: Polling | None = None
 ) -> DataFrame:
     """Watch the share of failing node calls over an hour that slides by quarters, to notice a node going down."""
-    feed = stream_table(spark, data_dir, "run_events").where(IS_NODE_CALL).select("event_id", "chain_id", "event_time", "kind")
+    feed = (
+        stream_table(spark, data_dir, "run_events")
+        .where(IS_NODE_CALL)
+        .select("event_id", "chain_id", "event_time", "kind")
+    )
     windows = follow(feed, Store(spark, store_dir), merge_tries, polling).read(ERROR_WINDOWS)
     return windows.selectExpr("*", "error_count / try_count AS error_rate")
 

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from chainlake.operators import journal
 from chainlake.plans.journal import REPLAYED_BLOCKS, REPLAYED_TRANSFERS
+from chainlake.primitives.concurrency import concurrently
 from chainlake.primitives.keyed import difference
 from chainlake.primitives.quadrant import UNBOUNDED
 from chainlake.primitives.ranges import within_ranges
 from chainlake.sources.schemas import BLOCK_KEY, HEIGHT_KEY, SCHEMAS, TRANSFER_KEY
-from chainlake.sources.scratch import materialize, materialize_lookup
+from chainlake.sources.scratch import materialize, pin
 from chainlake.sources.store import Snapshot, Store, Table, Transaction
 from chainlake.sources.tables import stream_table
 from chainlake.streaming.runner import Polling, follow
@@ -40,13 +41,18 @@ def merge_calls(transaction: Transaction, calls: DataFrame) -> None:
     heights = calls.where("op = 'save_block'").selectExpr("height AS number", "chain_id")
     old_blocks = before.read_matching(REPLAYED_BLOCKS, heights, HEIGHT_KEY)
     old_transfers = before.read_matching(REPLAYED_TRANSFERS, calls.where("op = 'save_transfer'"), TRANSFER_KEY)
-    transaction.add(REPLAYED_BLOCKS, difference(old_blocks, journal.replay_blocks(calls), BLOCK_KEY))
-    transaction.add(REPLAYED_TRANSFERS, difference(old_transfers, journal.replay_transfers(calls), TRANSFER_KEY))
+    concurrently(
+        calls.sparkSession,
+        lambda: transaction.add(REPLAYED_BLOCKS, difference(old_blocks, journal.replay_blocks(calls), BLOCK_KEY)),
+        lambda: transaction.add(
+            REPLAYED_TRANSFERS, difference(old_transfers, journal.replay_transfers(calls), TRANSFER_KEY)
+        ),
+    )
 
 
 def _with_related_calls(before: Snapshot, calls: DataFrame) -> DataFrame:
     """The new calls, all saves of the rows that they can reach, and the range calls since those saves."""
-    reach = materialize_lookup(
+    reach = pin(
         calls.groupBy("chain_id").agg(
             F.expr(f"min(IF(op IN {journal.CUTS}, height, NULL)) + 1 AS low"),
             F.lit(UNBOUNDED).alias("high"),

@@ -4,14 +4,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainlake.operators.headers import in_blocks
-from chainlake.operators.logs import transfer_logs
 from chainlake.operators.monitoring import service_status
-from chainlake.plans.indexing import RUN_REPORTS, run_index, set_malformed_logs_aside
-from chainlake.sources.schemas import HEIGHT_KEY
-from chainlake.sources.store import BLOCKS, TRANSFERS, Store, Transaction
-from chainlake.sources.tables import read_tables
-from chainlake.streaming.runner import ChainFeed, Polling
+from chainlake.plans.indexing import RUN_REPORTS, run_index
+from chainlake.sources.store import BLOCKS, TRANSFERS, Transaction
+from chainlake.sources.tables import read_tables, seeded_store, stream_table
+from chainlake.streaming.runner import Polling, follow
 
 
 def continuous_service(
@@ -21,19 +18,19 @@ def continuous_service(
 
     Returns each chain's counters and gauges. The store's RUN_REPORTS has the details of every cycle.
     """
-    store = Store.starting_from(spark, store_dir, data_dir, BLOCKS, TRANSFERS)
-    snapshot = ChainFeed(spark, data_dir, lambda logs: logs).follow(store, partial(run_cycle, data_dir=data_dir), polling)
+    store = seeded_store(spark, store_dir, data_dir, BLOCKS, TRANSFERS)
+    # New headers only have to start a cycle. Their rows join the feed without any column of a log but the seq.
+    wake_ups = stream_table(spark, data_dir, "raw_blocks").select("seq")
+    feed = stream_table(spark, data_dir, "raw_logs").unionByName(wake_ups, allowMissingColumns=True)
+    snapshot = follow(feed, store, partial(run_cycle, data_dir=data_dir), polling)
     return service_status(snapshot.read(RUN_REPORTS))
 
 
-def run_cycle(transaction: Transaction, new_headers: DataFrame, new_logs: DataFrame, data_dir: str) -> None:
+def run_cycle(transaction: Transaction, new_logs: DataFrame, data_dir: str) -> None:
     """Make one index run. Settings are read afresh, so that a change takes effect without a restart.
 
     Headers wait below the ingestion depth long after their batch, so the run takes its range of heights from
     the landed tables. The batch adds only logs that come after their block was processed.
     """
-    settings, headers, logs = read_tables(new_headers.sparkSession, data_dir, "chain_settings", "raw_blocks", "raw_logs")
-    heights = new_logs.selectExpr("block_number AS number", "chain_id")
-    processed = transaction.before.read_matching(BLOCKS, heights, HEIGHT_KEY).where("is_canonical AND processed_at IS NOT NULL")
-    run_index(transaction, settings, headers, logs, late_transfers=in_blocks(transfer_logs(new_logs), processed))
-    set_malformed_logs_aside(transaction, new_logs)
+    settings, headers, logs = read_tables(new_logs.sparkSession, data_dir, "chain_settings", "raw_blocks", "raw_logs")
+    run_index(transaction, settings, headers, logs, new_logs)

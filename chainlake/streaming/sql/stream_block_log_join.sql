@@ -3,7 +3,9 @@ WITH announced AS (
 ),
 delivered AS (
     SELECT chain_id, block_number AS number, block_hash AS hash, count(*) AS logs, max(arrived_at) AS complete_at
-    FROM (SELECT chain_id, block_number, block_hash, log_index, min(received_at) AS arrived_at FROM good_logs GROUP BY ALL)
+    FROM (
+        SELECT chain_id, block_number, block_hash, log_index, min(received_at) AS arrived_at FROM good_logs GROUP BY ALL
+    )
     GROUP BY ALL
 )
 SELECT chain_id, number, hash, header_at, coalesce(logs, 0) AS log_count, complete_at,

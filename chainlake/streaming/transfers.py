@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlake.operators.headers import in_blocks, with_is_winning
+from chainlake.operators.headers import current_hashes, in_blocks, with_is_winning
 from chainlake.operators.logs import transfer_logs, with_checksums
 from chainlake.operators.settings import DEFAULT_DEPTH, watched
 from chainlake.operators.tokens import IS_REAL_ACCOUNT, legs
 from chainlake.primitives.keyed import DELETED, difference, exact_sums, first_by
 from chainlake.sources.schemas import TRANSFER_ADDRESSES, TRANSFER_HEIGHT, TRANSFER_KEY
 from chainlake.sources.store import Store, Table, Transaction
-from chainlake.sources.tables import read_table
-from chainlake.streaming.chain_state import TRANSFER_LOGS, ChainUpdate, advance_tips
-from chainlake.streaming.runner import ChainFeed, Polling
+from chainlake.sources.tables import read_table, stream_table
+from chainlake.streaming.chain_state import SEEN_LOGS, ChainUpdate, advance_tips, chain_feed
+from chainlake.streaming.runner import Polling, follow
 
 LIVE_TRANSFERS = Table(
     "live_transfers",
@@ -22,7 +22,11 @@ LIVE_TRANSFERS = Table(
     "block_number",
 )
 LIVE_BALANCES = Table(
-    "live_balances", "chain_id BIGINT, token_address STRING, account STRING, balance STRING", ["account", "token_address", "chain_id"]
+    "live_balances", "chain_id BIGINT, token_address STRING, account STRING, balance STRING", [
+        "account",
+        "token_address",
+        "chain_id",
+    ]
 )
 CREDITS = Table(
     "credits",
@@ -37,16 +41,16 @@ def stream_index_transfers(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, polling: Polling | None = None
 ) -> DataFrame:
     """Decode arriving logs, store each transfer once, and keep its canonical flag in step with forks."""
-    feed = ChainFeed(spark, data_dir, transfer_logs)
-    return feed.follow(Store(spark, store_dir), merge_transfers, polling).read(LIVE_TRANSFERS)
+    feed = chain_feed(*_streams(spark, data_dir))
+    return follow(feed, Store(spark, store_dir), merge_transfers, polling).read(LIVE_TRANSFERS)
 
 
 def stream_token_balances(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, polling: Polling | None = None
 ) -> DataFrame:
     """Keep live balances that take back the transfers of replaced blocks and count re-mined ones once."""
-    feed = ChainFeed(spark, data_dir, transfer_logs)
-    return feed.follow(Store(spark, store_dir), merge_balances, polling).read(LIVE_BALANCES)
+    feed = chain_feed(*_streams(spark, data_dir))
+    return follow(feed, Store(spark, store_dir), merge_balances, polling).read(LIVE_BALANCES)
 
 
 def stream_confirmed_deposits(
@@ -54,16 +58,17 @@ def stream_confirmed_deposits(
 ) -> DataFrame:
     """Credit deposits to watched addresses once they lie twelve deep, and withdraw those a deeper fork undoes."""
     addresses = watched(read_table(spark, data_dir, "watched_addresses"), "deposit", "to_address")
-    feed = ChainFeed(spark, data_dir, lambda logs: transfer_logs(logs).join(addresses, "to_address", "left_semi"))
-    return feed.follow(Store(spark, store_dir), merge_deposits, polling).read(CREDITS)
+    headers, decoded = _streams(spark, data_dir)
+    feed = chain_feed(headers, decoded.join(addresses, "to_address", "left_semi"))
+    return follow(feed, Store(spark, store_dir), merge_deposits, polling).read(CREDITS)
 
 
-def merge_transfers(transaction: Transaction, headers: DataFrame, decoded: DataFrame) -> None:
+def merge_transfers(transaction: Transaction, batch: DataFrame) -> None:
     """A key keeps the values of its first fetch, and is canonical while any of its logs is in a current block."""
-    update = ChainUpdate.record(transaction, headers, decoded)
+    update = ChainUpdate.record(transaction, batch)
     logs = update.logs_of_affected_keys()
     transfers = (
-        with_is_winning(logs, update.headers_for(logs))
+        with_is_winning(logs, current_hashes(update.headers_for(logs)))
         .groupBy(*TRANSFER_KEY)
         .agg(
             F.min_by(F.struct("block_number", *TRANSFER_ADDRESSES, "value"), "seq").alias("first_fetch"),
@@ -74,26 +79,28 @@ def merge_transfers(transaction: Transaction, headers: DataFrame, decoded: DataF
     transaction.add(LIVE_TRANSFERS, with_checksums(transfers))
 
 
-def merge_balances(transaction: Transaction, headers: DataFrame, decoded: DataFrame) -> None:
+def merge_balances(transaction: Transaction, batch: DataFrame) -> None:
     """At each height that the batch touches, take back what counted before and add what counts now."""
-    update = ChainUpdate.record(transaction, headers, decoded)
-    heights = update.changed_heights.unionByName(update.new_logs.select(*TRANSFER_HEIGHT))
-    old_logs = update.before.read_matching(TRANSFER_LOGS, heights, TRANSFER_HEIGHT)
-    taken_back = _postings(old_logs, update.old_headers_at(heights), reverse=True)
-    postings = _postings(old_logs.unionByName(update.new_logs), update.headers_for(heights)).unionByName(taken_back)
+    update = ChainUpdate.record(transaction, batch)
+    heights = update.fetched_heights.unionByName(update.new_logs.select(*TRANSFER_HEIGHT))
+    old_logs = update.before.read_matching(SEEN_LOGS, heights, TRANSFER_HEIGHT)
+    taken_back = _postings(old_logs, current_hashes(update.old_headers_at(heights)), reverse=True)
+    postings = _postings(
+        old_logs.unionByName(update.new_logs), current_hashes(update.headers_for(heights))
+    ).unionByName(taken_back)
     old_balances = update.before.read_matching(LIVE_BALANCES, postings, LIVE_BALANCES.key)
     balances = exact_sums(postings.unionByName(old_balances), LIVE_BALANCES.key, "balance")
     transaction.add(LIVE_BALANCES, balances.withColumn(DELETED, F.expr("balance = '0'")))
 
 
-def merge_deposits(transaction: Transaction, headers: DataFrame, deposits: DataFrame, depth: int = DEFAULT_DEPTH) -> None:
-    """Judge again the deposits that are new, lie at a changed height, or have just become deep enough."""
-    update = ChainUpdate.record(transaction, headers, deposits)
+def merge_deposits(transaction: Transaction, batch: DataFrame, depth: int = DEFAULT_DEPTH) -> None:
+    """Judge again the deposits that are new, lie at a height with a new header, or have just become deep enough."""
+    update = ChainUpdate.record(transaction, batch)
     tips = advance_tips(transaction, update.new_headers)
     maturing = tips.selectExpr("chain_id", f"previous_tip - {depth} + 1 AS low", f"tip - {depth} AS high")
-    logs = update.logs_of_affected_keys(update.before.read_ranges(TRANSFER_LOGS, maturing))
+    logs = update.logs_of_affected_keys(update.before.read_ranges(SEEN_LOGS, maturing))
     confirmed = (
-        in_blocks(logs, update.headers_for(logs))
+        in_blocks(logs, current_hashes(update.headers_for(logs)))
         .join(tips, "chain_id")
         .where(f"block_number <= tip - {depth}")
         .selectExpr(*TRANSFER_KEY, "block_number", "token_address", "to_address AS deposit_address", "value", "seq")
@@ -102,6 +109,10 @@ def merge_deposits(transaction: Transaction, headers: DataFrame, deposits: DataF
     transaction.add(CREDITS, difference(credited, first_by(confirmed, TRANSFER_KEY, "seq").drop("seq"), TRANSFER_KEY))
 
 
+def _streams(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return stream_table(spark, data_dir, "raw_blocks"), transfer_logs(stream_table(spark, data_dir, "raw_logs"))
+
+
 def _postings(logs: DataFrame, current: DataFrame, reverse: bool = False) -> DataFrame:
     """The signed changes to balances made by the logs of current blocks, each place in a block counted once."""
     place = ["block_number", "log_index", "chain_id"]

@@ -39,7 +39,8 @@ def header(seq: int, number: int, branch="a", parent_branch=None, chain_id: int
 def stored_block(block_id: int, number: int, branch="a", parent_branch=None, chain_id: int = 1) -> dict:
     """A canonical, processed and pending block."""
     times = dict.fromkeys(("block_time", "processed_at", "created_at"), START)
-    return header(0, number, branch, parent_branch, chain_id) | times | {"id": block_id, "is_canonical": True, "status": "PENDING"}
+    state = {"id": block_id, "is_canonical": True, "reorg_detected_at": None, "status": "PENDING"}
+    return header(0, number, branch, parent_branch, chain_id) | times | state
 
 
 def transfer_log(seq: int, block: dict, tx, log_index: int = 0, sender="x", receiver="y", value: int = 1) -> dict:
@@ -80,7 +81,21 @@ class _Generator:
     HEIGHTS = 20
     ACCOUNTS = [ZERO_ADDRESS, *(address("account", i) for i in range(9))]
     TOKENS = [address("token", i) for i in range(2)]
-    VALUES = [0, 1, 7, 2**64, 10**26 - 1, 10**26, 10**38 - 1, 10**38, 10**52 - 1, 10**52, 2**256 - 1, 10**78 - 1, 2**700]
+    VALUES = [
+        0,
+        1,
+        7,
+        2**64,
+        10**26 - 1,
+        10**26,
+        10**38 - 1,
+        10**38,
+        10**52 - 1,
+        10**52,
+        2**256 - 1,
+        10**78 - 1,
+        2**700,
+    ]
     MESSAGES = [None, "", "i/o timeout", "Timeout", "code 14290", "no  response", "header not found\nagain", "größer"]
 
     def __init__(self, seed: int, chains: int):
@@ -104,7 +119,9 @@ class _Generator:
             "store_calls": self.with_copies(self.many(2500, self.call, "seq")),
             "tip_polls": self.with_copies(self.many(900, self.poll, "poll_id")),
             "run_events": self.with_copies(self.many(2500, self.event, "event_id")),
-            "read_requests": self.many(700, lambda _: self.request(self.pick(blocks), self.pick(transfers)), "request_id"),
+            "read_requests": self.many(
+                700, lambda _: self.request(self.pick(blocks), self.pick(transfers)), "request_id"
+            ),
             "block_edits": self.many(500, lambda _: self.edit(self.pick(blocks[::3])), "edit_id"),
         }
 
@@ -122,7 +139,9 @@ class _Generator:
 
     def time(self) -> datetime:
         days = self.mostly(0, 1, 3, 9)
-        return START + timedelta(days=days, minutes=self.random.randrange(0, 300, 5), microseconds=self.mostly(0, 1, 60_000_000))
+        return START + timedelta(
+            days=days, minutes=self.random.randrange(0, 300, 5), microseconds=self.mostly(0, 1, 60_000_000)
+        )
 
     def numbered(self, sequences: list[list[dict]], name: str) -> list[dict]:
         """Interleave the sequences, each in its order, under rising ids with small and large gaps."""
@@ -153,7 +172,10 @@ class _Generator:
 
     def watch_list(self) -> list[dict]:
         reasons = ["deposit", "deposit", "deposit", "flagged", "Deposit", None]
-        return [{"address": self.any_case(account), "reason": reason} for account, reason in [*zip(self.ACCOUNTS[1:], reasons)] * 2]
+        return [
+            {"address": self.any_case(account), "reason": reason}
+            for account, reason in [*zip(self.ACCOUNTS[1:], reasons)] * 2
+        ]
 
     def headers(self, chain: int) -> list[dict]:
         base, branches, rows = self.bases[chain], {}, []
@@ -192,7 +214,9 @@ class _Generator:
             }
         blocks = list(stored.values())
         for block in blocks[len(blocks) - self.pick([0, 0, 1, 4]) :]:
-            block |= self.pick([{"hash": word("lost", block["hash"])}, {"hash": word("lost", block["hash"])}, {"processed_at": None}])
+            block |= self.pick(
+                [{"hash": word("lost", block["hash"])}, {"hash": word("lost", block["hash"])}, {"processed_at": None}]
+            )
         return blocks
 
     def logs(self, block: dict) -> list[dict]:
@@ -264,7 +288,12 @@ class _Generator:
             "transactionHash": self.any_case(word("tx")),
             "logIndex": self.pick(["0x0", "0xA", "0xfffffff"]),
         }
-        block = {"number": hex(self.height(chain)), "hash": self.any_case(word(1)), "parentHash": word(0), "timestamp": "0x65ED1aF0"}
+        block = {
+            "number": hex(self.height(chain)),
+            "hash": self.any_case(word(1)),
+            "parentHash": word(0),
+            "timestamp": "0x65ED1aF0",
+        }
         results = {
             "eth_blockNumber": self.mostly(hex(self.height(chain)), "0x", "12", 12, {}),
             "eth_getBlockByNumber": spoiled(block),
@@ -272,22 +301,65 @@ class _Generator:
         }
         method = self.pick(list(results))
         error = {"code": self.mostly(-32005, None, "7", 1.5), "message": self.pick(self.MESSAGES)}
-        answers = [{"error": error}, {"error": self.pick([error, "down", {}, None]), "result": results[method]}, {"result": None}, {}]
+        answers = [
+            {"error": error},
+            {"error": self.pick([error, "down", {}, None]), "result": results[method]},
+            {"result": None},
+            {},
+        ]
         answer = {"jsonrpc": "2.0"} | (self.pick(answers) if self.chance(0.3) else {"result": results[method]})
         body = json.dumps(answer, indent=self.pick([None, 1]), sort_keys=self.chance(0.5))
         if self.chance(0.2):
-            body = self.pick([None, "", "null", "<html>504</html>", body[:-1], body[:30], body + "}", body + body, f"[{body}]", f" {body}\n", body.replace('"', "'")])
-        return {"rpc_method": method, "asked_number": self.mostly(self.height(chain), None), "body": body, "received_at": self.time()}
+            body = self.pick(
+                [
+                    None,
+                    "",
+                    "null",
+                    "<html>504</html>",
+                    body[:-1],
+                    body[:30],
+                    body + "}",
+                    body + body,
+                    f"[{body}]",
+                    f" {body}\n",
+                    body.replace('"', "'"),
+                ]
+            )
+        return {
+            "rpc_method": method,
+            "asked_number": self.mostly(self.height(chain), None),
+            "body": body,
+            "received_at": self.time(),
+        }
 
     def call(self, chain: int) -> dict:
-        ops = {"save_block": 6, "save_transfer": 7, "mark_processed": 3, "mark_reorged": 2, "mark_finalized": 2, "delete_above": 1.5, "vacuum": 0.2}
+        ops = {
+            "save_block": 6,
+            "save_transfer": 7,
+            "mark_processed": 3,
+            "mark_reorged": 2,
+            "mark_finalized": 2,
+            "delete_above": 1.5,
+            "vacuum": 0.2,
+        }
         op = self.random.choices(list(ops), list(ops.values()))[0]
         arguments = {"height": self.height(chain, spread=8) + (op == "delete_above")}
         if op == "save_block":
-            arguments |= {"hash": self.mostly(word(self.pick("ab")), "", word(1) + "0"), "parent_hash": word(self.pick("pq")), "block_time": self.time()}
+            arguments |= {
+                "hash": self.mostly(word(self.pick("ab")), "", word(1) + "0"),
+                "parent_hash": word(self.pick("pq")),
+                "block_time": self.time(),
+            }
         elif op == "save_transfer":
-            transfer = stored_transfer(self.random.randrange(3), self.pick("uv"), self.pick("uv"), self.mostly(self.pick(self.VALUES), "", "1\n"))
-            arguments |= {name: transfer[name] for name in ("tx_hash", "token_address", "from_address", "to_address", "value")}
+            transfer = stored_transfer(
+                self.random.randrange(3),
+                self.pick("uv"),
+                self.pick("uv"),
+                self.mostly(self.pick(self.VALUES), "", "1\n"),
+            )
+            arguments |= {
+                name: transfer[name] for name in ("tx_hash", "token_address", "from_address", "to_address", "value")
+            }
             arguments["log_index"] = self.pick([0, 1])
         arguments |= self.mostly({}, {self.pick(list(arguments)): None})
         return {"op": op, "called_at": self.time()} | arguments
@@ -306,15 +378,28 @@ class _Generator:
             "height": self.mostly(self.height(chain), None),
             "operation": self.mostly(self.pick(["get_block", "get_logs"]), None),
             "call_id": self.mostly(self.random.randrange(8), None),
-            "duration_s": self.mostly(self.pick([0.005, 0.25, 10.0, self.random.expovariate(1)]), None, float("nan"), float("inf"), -1.0),
+            "duration_s": self.mostly(
+                self.pick([0.005, 0.25, 10.0, self.random.expovariate(1)]), None, float("nan"), float("inf"), -1.0
+            ),
             "message": self.pick(self.MESSAGES),
             "sql_state": self.pick([None, "23505", "40001", "2", ""]),
         }
 
     def request(self, block: dict, transfer: dict) -> dict:
-        ops = ["block_by_id", "block_by_hash", "block_by_number", "list_blocks", "transfer_by_key", "list_transfers", "logs_in_range"]
+        ops = [
+            "block_by_id",
+            "block_by_hash",
+            "block_by_number",
+            "list_blocks",
+            "transfer_by_key",
+            "list_transfers",
+            "logs_in_range",
+        ]
         op = self.pick(ops)
-        chain, asked_hash = (transfer["chain_id"], transfer["tx_hash"]) if "transfer" in op else (block["chain_id"], block["hash"])
+        chain, asked_hash = (transfer["chain_id"], transfer["tx_hash"]) if "transfer" in op else (
+            block["chain_id"],
+            block["hash"],
+        )
         return {
             "chain_id": self.mostly(chain, 1, 999),
             "requested_at": self.time(),
@@ -335,7 +420,9 @@ class _Generator:
             "requested_at": self.time(),
             "op": self.random.choices(list(ops), list(ops.values()))[0],
             "block_id": self.mostly(block["id"], None, -1),
-            "hash": self.mostly(self.pick([block["hash"], word("free"), word(self.bases[block["chain_id"]], "a")]), None, word(1) + "0"),
+            "hash": self.mostly(
+                self.pick([block["hash"], word("free"), word(self.bases[block["chain_id"]], "a")]), None, word(1) + "0"
+            ),
             "number": self.mostly(self.pick([block["number"], self.bases[block["chain_id"]]]), None, 2**63 - 1),
             "parent_hash": self.mostly(word("parent"), None, word(1) + "0"),
             "block_time": self.mostly(self.time(), None),

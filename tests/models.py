@@ -99,11 +99,15 @@ class Database:
         return {row["hash"] for row in self.blocks_of(chain) if row["number"] == number and row["is_canonical"]}
 
     def save_block(self, block: dict, at: datetime = NOW) -> None:
-        row = self.blocks.setdefault(block_key(block), block | {"created_at": at, "processed_at": None, "status": "PENDING"})
+        row = self.blocks.setdefault(
+            block_key(block), block | {"created_at": at, "processed_at": None, "status": "PENDING"}
+        )
         row.update(is_canonical=True, reorg_detected_at=None)
 
     def save_transfer(self, transfer: dict) -> None:
-        self.transfers.setdefault(transfer_key(transfer), dict(transfer)).update(is_canonical=True, reorg_detected_at=None)
+        self.transfers.setdefault(transfer_key(transfer), dict(transfer)).update(
+            is_canonical=True, reorg_detected_at=None
+        )
 
     def mark_processed(self, chain: int, height: int, at: datetime = NOW) -> None:
         for row in self.blocks_of(chain):
@@ -125,7 +129,12 @@ class Database:
 
     def _above(self, chain: int, height: int) -> list[tuple[dict, tuple]]:
         tables = (self.blocks, "number"), (self.transfers, "block_number")
-        return [(table, key) for table, column in tables for key, row in table.items() if key[0] == chain and row[column] > height]
+        return [
+            (table, key)
+            for table, column in tables
+            for key, row in table.items()
+            if key[0] == chain and row[column] > height
+        ]
 
 
 def replay(store_calls: Iterable[dict]) -> Database:
@@ -138,7 +147,9 @@ def replay(store_calls: Iterable[dict]) -> Database:
             if None not in (call["hash"], call["parent_hash"], call["block_time"]):
                 database.save_block(call | {"number": height}, call["called_at"])
         elif op == "save_transfer":
-            if None not in itemgetter("tx_hash", "log_index", "token_address", "from_address", "to_address", "value")(call):
+            if None not in itemgetter(
+                "tx_hash", "log_index", "token_address", "from_address", "to_address", "value"
+            )(call):
                 database.save_transfer(call | {"block_number": height})
         elif op in ("mark_processed", "mark_finalized", "mark_reorged", "delete_above"):
             getattr(database, op)(call["chain_id"], height, call["called_at"])
@@ -155,11 +166,15 @@ def height_summary(database: Database) -> list[Counter]:
             finalized_blocks=int(row["status"] == "FINALIZED"),
         )
     for row in database.transfers.values():
-        heights[row["chain_id"], row["block_number"]].update(transfer_count=1, canonical_transfers=int(row["is_canonical"]))
+        heights[row["chain_id"], row["block_number"]].update(
+            transfer_count=1, canonical_transfers=int(row["is_canonical"])
+        )
     return [Counter(counts, chain_id=chain, height=height) for (chain, height), counts in heights.items()]
 
 
-def index(database: Database, chain_settings: Iterable[dict], raw_blocks: Iterable[dict], raw_logs: Iterable[dict]) -> Database:
+def index(
+    database: Database, chain_settings: Iterable[dict], raw_blocks: Iterable[dict], raw_logs: Iterable[dict]
+) -> Database:
     """One index run of every configured chain."""
     nodes, logs = defaultdict(dict), defaultdict(list)
     for row in fetched_headers(raw_blocks):
@@ -170,8 +185,14 @@ def index(database: Database, chain_settings: Iterable[dict], raw_blocks: Iterab
         chain = settings["chain_id"]
         if chain not in nodes:
             continue
-        end, bound = (max(nodes[chain]) - (12 if settings[name] is None else settings[name]) for name in ("ingestion_depth", "safe_depth"))
-        done = max((row["number"] for row in database.blocks_of(chain) if row["is_canonical"] and row["processed_at"]), default=0)
+        end, bound = (
+            max(nodes[chain]) - (12 if settings[name] is None else settings[name])
+            for name in ("ingestion_depth", "safe_depth")
+        )
+        done = max(
+            (row["number"] for row in database.blocks_of(chain) if row["is_canonical"] and row["processed_at"]),
+            default=0,
+        )
         start = done + 1 if done else settings["start_block"]
         if start is not None and start <= end:
             _index_chain(database, chain, nodes[chain], logs, start, end)
@@ -211,13 +232,22 @@ def replacement_alerts(raw_blocks: Iterable[dict]) -> list[dict]:
         view = views[row["chain_id"]]
         if (old_hash := view.get(row["number"], row["hash"])) != row["hash"]:
             undone = [view.pop(number) for number in list(view) if number >= row["number"]]
-            alerts.append(row | {"old_hash": old_hash, "new_hash": row["hash"], "undone_heights": len(undone), "is_deep": len(undone) > 3})
+            alerts.append(
+                row | {
+                    "old_hash": old_hash,
+                    "new_hash": row["hash"],
+                    "undone_heights": len(undone),
+                    "is_deep": len(undone) > 3,
+                }
+            )
         view[row["number"]] = row["hash"]
     return alerts
 
 
 def account_links(stored_transfers: Iterable[dict]) -> list[tuple[str, str]]:
-    pairs = ((row["from_address"].lower(), row["to_address"].lower()) for row in stored_transfers if row["is_canonical"])
+    pairs = (
+        (row["from_address"].lower(), row["to_address"].lower()) for row in stored_transfers if row["is_canonical"]
+    )
     return [pair for pair in pairs if pair[0] != pair[1] and ZERO not in pair]
 
 

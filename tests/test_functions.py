@@ -75,8 +75,12 @@ def test_limbs_that_hold_the_carries_of_a_trillion_rows(spark):
 
 def test_sums_of_any_length_are_exact(spark):
     groups = signed_groups(200)
-    rows = spark.createDataFrame([(group, str(v)) for group, values in groups.items() for v in values], "id INT, value STRING")
-    assert dict(exact_sums(rows, ["id"], "value").collect()) == {group: str(sum(values)) for group, values in groups.items()}
+    rows = spark.createDataFrame(
+        [(group, str(v)) for group, values in groups.items() for v in values], "id INT, value STRING"
+    )
+    assert dict(exact_sums(rows, ["id"], "value").collect()) == {
+        group: str(sum(values)) for group, values in groups.items()
+    }
 
 
 def test_data_of_any_length_becomes_decimal(spark):

@@ -2,10 +2,10 @@
 
 import pytest
 
-from chainlake.plans import indexing, reorgs
+from chainlake.plans import audits, indexing, reads, reorgs
 from chainlake.plans.ingestion import QUARANTINED_LOGS
 from chainlake.sources.store import BLOCKS, TRANSFERS, Store
-from chainlake.sources.tables import read_tables
+from chainlake.sources.tables import read_tables, seeded_store
 from chainlake.sql_specs import load_specs
 from tests import models
 from tests.dirty_data import header, stored_block, stored_transfer, transfer_log, word
@@ -25,15 +25,23 @@ def block_states(database: models.Database) -> list[dict]:
 
 
 def settings(chain_id: int = 1, **values) -> dict:
-    return {"chain_id": chain_id, "chain_name": "test", "start_block": 1, "ingestion_depth": 0, "safe_depth": 2} | values
+    return {
+        "chain_id": chain_id,
+        "chain_name": "test",
+        "start_block": 1,
+        "ingestion_depth": 0,
+        "safe_depth": 2,
+    } | values
 
 
 def test_backfill(spark, dataset):
     store = Store(spark)
     transfers = indexing.index_backfill_transfers(spark, dataset.path, store.root)
     assert_rows(transfers, index_model(dataset, models.Database()).transfers.values())
-    quarantined = store.read(QUARANTINED_LOGS).select("seq", "chain_id", "reason", "deliveries")
-    assert_rows(quarantined, dataset.query(load_specs()["quarantine_raw_logs"]))
+    heights = set(store.read(BLOCKS).select("chain_id", "number").collect())
+    indexed = {log["seq"] for log in dataset.rows("raw_logs") if (log["chain_id"], log["block_number"]) in heights}
+    malformed = [row for row in dataset.query(load_specs()["quarantine_raw_logs"]) if row["seq"] in indexed]
+    assert_rows(store.read(QUARANTINED_LOGS).select("seq", "chain_id", "reason", "deliveries"), malformed)
 
 
 def test_resume_of_blocks_alone(spark, dataset):
@@ -55,7 +63,9 @@ def test_runs_that_follow_a_growing_feed(spark, dirty, tmp_path):
         index_model(growing, expected)
         assert_rows(indexing.index_resume_transfers(spark, growing.path, store.root), expected.transfers.values())
     blocks = store.read(BLOCKS)
-    states = blocks.selectExpr("chain_id", "number", "hash", "is_canonical", "processed_at IS NOT NULL AS is_processed", "status")
+    states = blocks.selectExpr(
+        "chain_id", "number", "hash", "is_canonical", "processed_at IS NOT NULL AS is_processed", "status"
+    )
     assert_rows(states, block_states(expected))
     assert blocks.select("id").distinct().count() == len(expected.blocks)
 
@@ -90,7 +100,12 @@ def test_a_fork_is_rolled_back_stamped_and_reported(spark, tmp_path):
     transfers = {row.tx_hash: row for row in store.read(TRANSFERS).collect()}
     assert transfers[word("tx", "lost")].reorg_detected_at == lost.first().reorg_detected_at
     revived = transfers[word("tx", "mined again")]
-    assert (revived.is_canonical, revived.reorg_detected_at, revived.block_number, revived.value) == (True, None, 4, "1")
+    assert (
+        revived.is_canonical,
+        revived.reorg_detected_at,
+        revived.block_number,
+        revived.value,
+    ) == (True, None, 4, "1")
 
 
 def test_the_ancestor_search_allows_exactly_a_thousand_mismatches(spark, tmp_path):
@@ -99,7 +114,9 @@ def test_the_ancestor_search_allows_exactly_a_thousand_mismatches(spark, tmp_pat
         for n in range(1, mismatches + 3):
             headers.append(header(len(headers), n, "b" if n > 1 else "a", "b" if n > 2 else "a", chain_id=mismatches))
         blocks += [stored_block(mismatches * 10_000 + n, n, chain_id=mismatches) for n in range(1, mismatches + 2)]
-    data = Dataset.create(tmp_path, chain_settings=[settings(1000), settings(1001)], raw_blocks=headers, stored_blocks=blocks)
+    data = Dataset.create(
+        tmp_path, chain_settings=[settings(1000), settings(1001)], raw_blocks=headers, stored_blocks=blocks
+    )
     store = Store(spark)
     result = indexing.index_resume_blocks(spark, data.path, store.root)
 
@@ -141,6 +158,19 @@ def test_recovery_completes_a_half_done_block(spark, tmp_path):
         stored_blocks=[stored_block(1, 1), stored_block(2, 2) | {"processed_at": None}],
         stored_transfers=[stored_transfer(0, "x", "y", 2**255, block_number=2)],
     )
-    store = Store.starting_from(spark, None, data.path, BLOCKS, TRANSFERS)
+    store = seeded_store(spark, None, data.path, BLOCKS, TRANSFERS)
     totals = indexing.recover(store, *read_tables(spark, data.path, "raw_blocks", "raw_logs"))
     assert totals.collect() == [(1, 2, 3, 3, 3, str(3 * 2**255))]
+
+
+def test_a_skipped_block_is_finished_and_reports_read_the_result(spark, tmp_path):
+    data = Dataset.create(
+        tmp_path,
+        raw_logs=[transfer_log(i, header(1, 1), i) for i in range(2)],
+        stored_blocks=[*(stored_block(n, n) | {"processed_at": None} for n in (1, 2)), stored_block(3, 3)],
+        stored_transfers=[stored_transfer(0, "x", "y")],
+    )
+    assert [row.id for row in indexing.finish_half_done_blocks(spark, data.path, store_dir=data.path).collect()] == [1]
+    assert [row.id for row in audits.redo_list(spark, data.path).collect()] == [2]
+    assert indexing.finish_half_done_blocks(spark, data.path, store_dir=data.path).isEmpty()
+    assert reads.store_status(spark, data.path).first().transfer_count == 2

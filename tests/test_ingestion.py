@@ -29,9 +29,19 @@ def responses(*bodies: str | None) -> list[dict]:
 def test_bad_answers_and_bad_entries_are_quarantined_with_a_reason(spark, tmp_path):
     # The broken answers are made up for the test.
     whole = json.dumps({"result": [None, ENTRY, ENTRY | {"topics": "0x"}]})
-    bodies = [whole, whole[:-1], None, '{"result": null}', '{"result": [ ]}', '{"result": {}}', r'{"error": {"message": "timeout"}}']
+    bodies = [
+        whole,
+        whole[:-1],
+        None,
+        '{"result": null}',
+        '{"result": [ ]}',
+        '{"result": {}}',
+        r'{"error": {"message": "timeout"}}',
+    ]
     store = Store(spark)
-    landed = ingestion.ingest_rpc_logs(spark, Dataset.create(tmp_path, rpc_responses=responses(*bodies) * 2).path, store.root)
+    landed = ingestion.ingest_rpc_logs(
+        spark, Dataset.create(tmp_path, rpc_responses=responses(*bodies) * 2).path, store.root
+    )
     assert landed.select("response_id", "position", "block_number").collect() == [(0, 1, 26)]
     quarantined = store.read(ingestion.QUARANTINED_RESPONSES)
     assert sorted(quarantined.select("response_id", "position", "reason").collect()) == [
@@ -53,7 +63,7 @@ def test_later_runs_add_only_what_is_new(spark, dirty, tmp_path, job):
     job(spark, data.path, store.root)
     data.land(**tables)
     at_once = Store(spark)
-    expected = rows_of(job(spark, dirty.path, at_once.root))
+    expected = rows_of(job(spark, data.path, at_once.root))
     for _ in range(2):
         assert_rows(job(spark, data.path, store.root), expected)
     assert_rows(store.read(ingestion.QUARANTINED_RESPONSES), rows_of(at_once.read(ingestion.QUARANTINED_RESPONSES)))

@@ -40,11 +40,14 @@ def test_active_accounts(spark, large_sample):
 
 def test_latency_quantiles(spark, dataset):
     exact = dataset.query("""
-        SELECT chain_id, if(kind = 'processed', kind, operation) AS stage, list(duration_s ORDER BY duration_s) AS durations
+        SELECT chain_id, if(kind = 'processed', kind, operation) AS stage,
+            list(duration_s ORDER BY duration_s) AS durations
         FROM (SELECT DISTINCT * FROM run_events)
         WHERE isfinite(duration_s) AND kind IN ('processed', 'rpc_ok') AND stage IS NOT NULL
         GROUP BY ALL ORDER BY chain_id, stage""")
-    for row, group in zip(sorted(monitoring.approx_latency_quantiles(spark, dataset.path).collect()), exact, strict=True):
+    for row, group in zip(
+        sorted(monitoring.approx_latency_quantiles(spark, dataset.path).collect()), exact, strict=True
+    ):
         durations, count = group["durations"], len(group["durations"])
         assert row[:4] == (group["chain_id"], group["stage"], count, durations[-1])
         for share, estimate in zip((0.5, 0.95, 0.99), row[4:]):
@@ -59,7 +62,10 @@ def test_token_overlap(spark, large_sample):
             FROM (SELECT DISTINCT token, account FROM ({USES}) WHERE account != '{ZERO_ADDRESS}') QUALIFY size >= 10)
         SELECT a.token AS a, b.token AS b, a.size AS size_a, b.size AS size_b, count(*) AS shared
         FROM users a JOIN users b ON a.account = b.account AND a.token < b.token GROUP BY ALL""")
-    exact = {(a, b, size_a, size_b): shared / (size_a + size_b - shared) for a, b, size_a, size_b, shared in map(dict.values, pairs)}
+    exact = {
+        (a, b, size_a, size_b): shared / (size_a + size_b - shared)
+        for a, b, size_a, size_b, shared in map(dict.values, pairs)
+    }
     found = {row[:4]: row.similarity for row in insights.approx_token_overlap(spark, large_sample.path).collect()}
     similar = {pair for pair, similarity in exact.items() if similarity >= 0.3}
     assert len(similar) > 50 and len(similar & found.keys()) >= 0.97 * len(similar)
@@ -69,13 +75,19 @@ def test_token_overlap(spark, large_sample):
 def test_overlap_of_tokens_that_are_sampled_at_different_rates(spark, tmp_path):
     transfers = uses("large", range(18_000)) + uses("part", range(5_600)) + uses("other", range(16_500, 24_000))
     (pair,) = insights.approx_token_overlap(spark, Dataset.create(tmp_path, stored_transfers=transfers).path).collect()
-    assert {pair.token_a: pair.users_a, pair.token_b: pair.users_b} == {address("large"): 18_000, address("part"): 5_600}
+    assert {pair.token_a: pair.users_a, pair.token_b: pair.users_b} == {
+        address("large"): 18_000,
+        address("part"): 5_600,
+    }
     assert pair.similarity == pytest.approx(5_600 / 18_000, abs=0.05)
 
 
 def expected_components(transfers: list[dict]) -> list[dict]:
     members = models.components(models.account_links(transfers))
-    return [{"account": account, "component": min(group), "component_size": len(group)} for account, group in members.items()]
+    return [
+        {"account": account, "component": min(group), "component_size": len(group)}
+        for account, group in members.items()
+    ]
 
 
 def test_components(spark, dataset):
@@ -83,7 +95,9 @@ def test_components(spark, dataset):
 
 
 def test_components_of_a_long_path_a_hub_and_islands(spark, tmp_path, small_tasks):
-    links = [(i, i + 1) for i in range(300)] + [("hub", -i) for i in range(1, 100)] + [((i, "a"), (i, "b")) for i in range(30)]
+    links = [(i, i + 1) for i in range(300)] + [("hub", -i) for i in range(1, 100)] + [
+        ((i, "a"), (i, "b")) for i in range(30)
+    ]
     transfers = [stored_transfer(link, *link) for link in links]
     result = insights.address_components(spark, Dataset.create(tmp_path, stored_transfers=transfers).path)
     assert_rows(result, expected_components(transfers))
@@ -97,7 +111,8 @@ def test_pagerank(spark, dataset):
 def test_block_duration_beats_the_median(spark, sample):
     examples = sample.query("""
         SELECT DISTINCT event_id, chain_id, height, duration_s,
-            (SELECT count(*) FROM stored_transfers t WHERE t.chain_id = e.chain_id AND block_number = height) AS transfer_count
+            (SELECT count(*) FROM stored_transfers t WHERE t.chain_id = e.chain_id AND block_number = height)
+                AS transfer_count
         FROM run_events e
         WHERE kind = 'processed' AND height IS NOT NULL AND isfinite(duration_s)
             AND chain_id IN (SELECT chain_id FROM stored_transfers)""")
@@ -105,7 +120,9 @@ def test_block_duration_beats_the_median(spark, sample):
     assert_rows(result.drop("predicted_s"), [row for row in examples if row["height"] % 5 == 0])
     rows, usual = result.collect(), median(row["duration_s"] for row in examples if row["height"] % 5)
     assert all(0 <= row.predicted_s < float("inf") for row in rows)
-    assert median(abs(row.predicted_s - row.duration_s) for row in rows) <= 0.7 * median(abs(usual - row.duration_s) for row in rows)
+    assert median(abs(row.predicted_s - row.duration_s) for row in rows) <= 0.7 * median(
+        abs(usual - row.duration_s) for row in rows
+    )
 
 
 def test_held_out_durations_do_not_reach_the_model(spark, sample, tmp_path):
@@ -121,7 +138,10 @@ def test_held_out_durations_do_not_reach_the_model(spark, sample, tmp_path):
 def test_reorg_risk_ranks_replaced_blocks_higher(spark, large_sample):
     headers = models.fetched_headers(large_sample.rows("raw_blocks"))
     current = {(row["chain_id"], row["number"]): row["hash"] for row in headers}
-    labels = {models.block_key(row): row | {"was_replaced": current[row["chain_id"], row["number"]] != row["hash"]} for row in headers}
+    labels = {
+        models.block_key(row): row | {"was_replaced": current[row["chain_id"], row["number"]] != row["hash"]}
+        for row in headers
+    }
     result = insights.learn_reorg_risk(spark, large_sample.path)
     assert_rows(result.drop("risk"), [row for row in labels.values() if row["number"] % 5 == 0])
     table = result.toPandas()

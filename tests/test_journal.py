@@ -22,11 +22,19 @@ def test_a_key_that_is_deleted_and_saved_hundreds_of_times(spark, tmp_path, smal
     cycle = [("save_transfer", 9), ("save_transfer", 3), ("delete_above", 5)]
     steps = cycle * 200 + [("save_transfer", 4), *cycle, ("mark_reorged", 3)]
     calls = [
-        stored_transfer("same", "a", "b", value=seq) | {"seq": seq * 100, "called_at": START, "op": op, "height": height}
+        stored_transfer("same", "a", "b", value=seq) | {
+            "seq": seq * 100,
+            "called_at": START,
+            "op": op,
+            "height": height,
+        }
         for seq, (op, height) in enumerate(steps)
     ]
     result = journal.journal_replay_transfers(spark, Dataset.create(tmp_path, store_calls=calls).path)
-    assert_rows(result.select("block_number", "value", "is_canonical"), [{"block_number": 4, "value": "600", "is_canonical": False}])
+    assert_rows(
+        result.select("block_number", "value", "is_canonical"),
+        [{"block_number": 4, "value": "600", "is_canonical": False}],
+    )
 
 
 def test_calls_without_an_argument_are_set_aside(spark, tmp_path):

@@ -15,12 +15,16 @@ from tests.support import Dataset, assert_rows, rows_of
 
 
 def with_actions(after: dict, stored: set, saved: set) -> list[dict]:
-    actions = dict.fromkeys(stored, "untouched") | dict.fromkeys(saved, "inserted") | dict.fromkeys(stored & saved, "matched")
+    actions = dict.fromkeys(stored, "untouched") | dict.fromkeys(saved, "inserted") | dict.fromkeys(
+        stored & saved, "matched"
+    )
     return [row | {"action": actions[key]} for key, row in after.items()]
 
 
 def test_upsert_blocks(spark, dataset):
-    database, headers = models.Database(dataset.rows("stored_blocks")), models.fetched_headers(dataset.rows("raw_blocks"))
+    database, headers = models.Database(dataset.rows("stored_blocks")), models.fetched_headers(
+        dataset.rows("raw_blocks")
+    )
     stored = set(database.blocks)
     for header in headers:
         database.save_block(header)
@@ -31,7 +35,9 @@ def test_upsert_blocks(spark, dataset):
 
 
 def test_upsert_transfers(spark, dataset):
-    database, logs = models.Database((), dataset.rows("stored_transfers")), models.decoded_logs(dataset.rows("raw_logs"))
+    database, logs = models.Database((), dataset.rows("stored_transfers")), models.decoded_logs(
+        dataset.rows("raw_logs")
+    )
     stored = set(database.transfers)
     for log in logs:
         database.save_transfer(log)
@@ -92,10 +98,17 @@ def test_every_correction_gets_a_verdict(spark, tmp_path):
         ("refused", {"block_id": 2} | free),
         ("refused", {"block_id": 3}),
     ]
-    edits = [blocks[0] | {"edit_id": i, "op": "update", "requested_at": START} | values for i, (_, values) in enumerate(cases)]
+    edits = [
+        blocks[0] | {"edit_id": i, "op": "update", "requested_at": START} | values
+        for i, (_, values) in enumerate(cases)
+    ]
     store = Store(spark)
-    maintenance.apply_block_corrections(spark, Dataset.create(tmp_path, stored_blocks=blocks, block_edits=edits).path, store.root)
-    assert [row.verdict for row in sorted(store.read(maintenance.CORRECTION_VERDICTS).collect())] == [verdict for verdict, _ in cases]
+    maintenance.apply_block_corrections(
+        spark, Dataset.create(tmp_path, stored_blocks=blocks, block_edits=edits).path, store.root
+    )
+    assert [row.verdict for row in sorted(store.read(maintenance.CORRECTION_VERDICTS).collect())] == [
+        verdict for verdict, _ in cases
+    ]
     assert_rows(store.read(BLOCKS), [blocks[0] | free, *blocks[1:]])
 
 
@@ -114,7 +127,9 @@ def test_migration_defaults_absent_columns_and_keeps_nulls(spark, tmp_path):
     rows = [stored_block(1, 1) | {"status": "FINALIZED"}, stored_block(2, 2) | {"status": None}]
     blocks = read_table(spark, Dataset.create(tmp_path, stored_blocks=rows).path, "stored_blocks")
     store, expected = Store(spark), [rows[0] | {"status": "PENDING"}, rows[1]]
-    report = maintenance.migrate(store, {"blocks": [downgrade_schema(blocks.where("id = 1"), "blocks"), blocks.where("id = 2")]})
+    report = maintenance.migrate(
+        store, {"blocks": [downgrade_schema(blocks.where("id = 1"), "blocks"), blocks.where("id = 2")]}
+    )
     assert set(report.collect()) == {("blocks", 1, "PENDING", 1, 1), ("blocks", 1, None, 1, 0)}
     assert_rows(store.read(BLOCKS), expected)
     assert maintenance.migrate(store, {"blocks": [store.read(BLOCKS)]}).where("defaulted_count > 0").isEmpty()

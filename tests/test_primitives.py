@@ -88,7 +88,9 @@ def test_the_search_over_a_grid_with_hot_coordinates(spark, small_tasks):
 
 def test_roots_and_ancestors_in_a_deep_forest(spark, small_tasks):
     generator = random.Random(0)
-    parents = {node: -1 if generator.random() < 0.01 else node - generator.choice([1, 1, 1, 2, 5]) for node in range(400)}
+    parents = {
+        node: -1 if generator.random() < 0.01 else node - generator.choice([1, 1, 1, 2, 5]) for node in range(400)
+    }
 
     def path(node: int) -> list[int]:
         return [node, *path(parents[node])] if node in parents else []
@@ -105,14 +107,18 @@ def test_roots_and_ancestors_in_a_deep_forest(spark, small_tasks):
 @pytest.mark.parametrize("limit", [1, 1024])
 def test_ranges_as_a_filter_and_as_a_join(spark, scattered, monkeypatch, limit):
     monkeypatch.setattr(ranges, "MAX_PUSHED_RANGES", limit)
-    bounds = spark.createDataFrame([(0, -20, 35), (1, None, 5), (2, 100, 2**62), (9, 0, 9)], "key BIGINT, low BIGINT, high BIGINT")
+    bounds = spark.createDataFrame(
+        [(0, -20, 35), (1, None, 5), (2, 100, 2**62), (9, 0, 9)], "key BIGINT, low BIGINT, high BIGINT"
+    )
     expected = scattered.where("key = 0 AND position BETWEEN -20 AND 35 OR key = 2 AND position >= 100")
     assert_rows(ranges.within_ranges(scattered, bounds, "key", "position"), rows_of(expected))
 
 
 def test_pages_that_cross_chunks_of_ranks(spark, small_tasks):
     pages = [(0, 0, 3), (1, 250, 10), (2, 255, 1), (3, 100, 2**31 - 1), (4, 999, 5), (5, 1000, 5)]
-    requests = spark.createDataFrame(pages, "request_id INT, page_offset INT, page_limit INT").withColumn("key", F.lit(1))
+    requests = spark.createDataFrame(
+        pages, "request_id INT, page_offset INT, page_limit INT"
+    ).withColumn("key", F.lit(1))
     ranked = spark.range(1, 1001).selectExpr("1 AS key", "id AS rank", "id")
     expected = [
         {"request_id": request, "position": position, "key": 1, "id": row}

@@ -31,7 +31,9 @@ def test_random_upserts_deletes_and_appends_through_compactions(spark, monkeypat
     reopened = Store(spark, store.root)
     assert sorted(reopened.read(DIARY).collect()) == sorted(diary)
     assert [sorted(reopened.snapshot(i + 1).read(NOTES).collect()) for i in range(len(versions))] == versions
-    assert reopened.snapshot(6).folders["notes"][0] == reopened.snapshot(1).folders["notes"][0], "small changes spare the base"
+    assert reopened.snapshot(6).folders["notes"][0] == reopened.snapshot(1).folders["notes"][
+        0
+    ], "small changes spare the base"
 
 
 def test_a_failed_transaction_changes_no_table(spark):
