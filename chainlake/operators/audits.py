@@ -8,7 +8,7 @@ from chainlake.operators.indexer import last_processed
 from chainlake.operators.journal import ARGUMENTS
 from chainlake.operators.logs import transfer_logs
 from chainlake.operators.mutations import MAX_HASH_LENGTH
-from chainlake.primitives.keyed import first_by, splittable
+from chainlake.primitives.keyed import first_by, matching, splittable
 from chainlake.primitives.running import Running, with_running
 from chainlake.sources.schemas import BLOCK_KEY, HEIGHT_KEY, TRANSFER_ADDRESSES, TRANSFER_HEIGHT, TRANSFER_KEY
 from chainlake.sources.scratch import materialize, pin
@@ -30,7 +30,7 @@ def block_integrity(blocks: DataFrame) -> DataFrame:
     """One row per block and `problem`: a canonical rival, a broken link, or flags that make no sense."""
     canonical = blocks.where("is_canonical")
     heights = canonical.groupBy(*HEIGHT_KEY).count()
-    rivals = canonical.join(heights.where("count > 1"), HEIGHT_KEY, "left_semi")
+    rivals = matching(canonical, heights.where("count > 1"), HEIGHT_KEY)
     parents = canonical.selectExpr("number + 1 AS number", "chain_id", "lower(hash) AS link")
     unlinked = (
         canonical.withColumn("link", F.lower("parent_hash"))
@@ -94,8 +94,7 @@ def duplicate_keys(raw_logs: DataFrame) -> DataFrame:
     # A first pass over the key columns alone spares most logs the distinct counts.
     keys = raw_logs.groupBy(F.lower("tx_hash").alias("tx_hash"), "log_index", "chain_id").count().where("count > 1")
     return (
-        transfer_logs(raw_logs)
-        .join(materialize(keys.drop("count")), TRANSFER_KEY, "left_semi")
+        matching(transfer_logs(raw_logs), materialize(keys.drop("count")), TRANSFER_KEY)
         .groupBy("chain_id", "tx_hash", "log_index")
         .agg(
             F.expr("count(*) AS row_count"),

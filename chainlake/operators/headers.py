@@ -42,9 +42,8 @@ def in_blocks(logs: DataFrame, blocks: DataFrame) -> DataFrame:
 def with_is_winning(logs: DataFrame, current: DataFrame) -> DataFrame:
     """Add `is_winning`: whether a log's block is the current one at its height. Null without a header."""
     hashes = current.selectExpr("number AS block_number", "chain_id", "hash AS current_hash")
-    return logs.join(hashes, TRANSFER_HEIGHT, "left").selectExpr(
-        *logs.columns, "block_hash = current_hash AS is_winning"
-    )
+    joined = splittable(logs.join(hashes, TRANSFER_HEIGHT, "left"))
+    return joined.selectExpr(*logs.columns, "block_hash = current_hash AS is_winning")
 
 
 def distinct_blocks(headers: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from chainlake.operators import mutations
 from chainlake.operators.headers import chain_tips, current_headers
 from chainlake.operators.settings import IS_LAGGING, with_settings
+from chainlake.primitives.keyed import matching
 from chainlake.primitives.ranges import within_ranges
 from chainlake.sources.schemas import BLOCK_KEY, HEIGHT_KEY, TRANSFER_KEY
 from chainlake.sources.scratch import pin
@@ -138,7 +139,7 @@ def affected_blocks(blocks: DataFrame, plans: DataFrame) -> DataFrame:
 def affected_transfers(transfers: DataFrame, plans: DataFrame, decoded: DataFrame) -> DataFrame:
     """The stored transfers that the plans roll back, or that are saved again at whatever height."""
     lost = within_ranges(transfers, _from_first_height(plans.where("ancestor IS NOT NULL")), "chain_id", "block_number")
-    return lost.unionByName(transfers.join(decoded, TRANSFER_KEY, "left_semi")).distinct()
+    return lost.unionByName(matching(transfers, decoded, TRANSFER_KEY)).distinct()
 
 
 def index_blocks(blocks: DataFrame, plans: DataFrame, headers: DataFrame, last_id: Column, now: Column) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.primitives.contraction import with_tree_roots
-from chainlake.primitives.keyed import first_by
+from chainlake.primitives.keyed import first_by, splittable
 from chainlake.primitives.quadrant import Points, cheapest_in_quadrant
 from chainlake.primitives.running import Running, find_hot_keys, join_as_of, with_running
 from chainlake.sources.schemas import TRANSFER_ADDRESSES, TRANSFER_KEY
@@ -86,7 +86,8 @@ def replay_transfers(calls: DataFrame) -> DataFrame:
         F.expr("min(seq) AS seq"), F.expr("min_by(height, seq) AS height"), F.expr("max(seq) AS last_save")
     )
     deleted_keys = _with_last_cuts(outlines, cuts).where("NOT survives AND last_save > seq")
-    later_inserts = _final_inserts(saves.join(deleted_keys.select(*TRANSFER_KEY, "last_save"), TRANSFER_KEY), calls)
+    their_saves = splittable(saves.join(splittable(deleted_keys.select(*TRANSFER_KEY, "last_save")), TRANSFER_KEY))
+    later_inserts = _final_inserts(their_saves, calls)
 
     inserts = firsts.select(*TRANSFER_KEY, "first_write.*", "last_save").unionByName(later_inserts)
     return (

@@ -31,6 +31,7 @@ HOLDOUT_EVERY = 5
 ANOMALY_THRESHOLD = 3.5
 
 _SEED = 7
+_SEEDING_COPIES = 4096
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _NORMAL_QUARTILE_RANGE = 1.349
 
@@ -110,8 +111,12 @@ def segment_accounts(transfers: DataFrame, segments: int = 8) -> DataFrame:
     usage = materialize(account_usage(transfers).where(IS_REAL_ACCOUNT))
     features = {f"log_{name}": F.log1p(name) for name in ("sent_count", "received_count", "token_count")}
     located = usage.withColumns(features)
-    clustering = KMeans(k=segments, weightCol="count", predictionCol="segment", seed=_SEED, maxIter=15, tol=0.01)
-    model = _fit(clustering, located.groupBy(*features).count(), list(features))
+    clustering = KMeans(k=segments, weightCol="weight", predictionCol="segment", seed=_SEED, maxIter=15, tol=0.01)
+    # Spark picks the first centres without regard to weights, so a heavy point is split into lighter copies.
+    copies = F.ceil(F.col("count") * _SEEDING_COPIES / usage.groupBy().count().scalar()).cast("int")
+    points = located.groupBy(*features).count().withColumn("copies", copies)
+    weights = F.expr("explode(array_repeat(count / copies, copies))")
+    model = _fit(clustering, points.withColumn("weight", weights), list(features))
     segmented = model.transform(located) if model else located.withColumn("segment", F.lit(0))
     return segmented.select(*usage.columns, "segment")
 

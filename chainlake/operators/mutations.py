@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chainlake.functions.checksum import checksummed
 from chainlake.functions.times import from_unix_seconds
 from chainlake.operators.logs import with_checksums
-from chainlake.primitives.keyed import fresh_ids, splittable
+from chainlake.primitives.keyed import fresh_ids, matching, splittable
 from chainlake.primitives.running import Running, with_running
 from chainlake.sources.schemas import BLOCK_KEY, TRANSFER_COLUMNS, TRANSFER_KEY
 
@@ -163,8 +163,7 @@ def judge_corrections(blocks: DataFrame, edits: DataFrame) -> DataFrame:
     )
     is_refused = "coalesce(first_owner != block_id OR last_owner != block_id, first_claim != edit_id)"
     decided = (
-        counting.join(claims, BLOCK_KEY)
-        .join(owners, BLOCK_KEY, "left")
+        counting.join(splittable(claims.join(owners, BLOCK_KEY, "left")), BLOCK_KEY)
         .selectExpr(*target, "edit_id AS counting_edit", f"{is_refused} AS is_refused")
     )
     verdict = """CASE
@@ -191,7 +190,7 @@ def find_missing_tokens(transfers: DataFrame, decoded: DataFrame) -> DataFrame:
     place = [*TRANSFER_KEY, "block_number"]
     blank = transfers.where("token_address = ''").select(*place)
     found = (
-        decoded.join(blank, place, "left_semi")
+        matching(decoded, blank, place)
         .groupBy(*place)
         .agg(F.expr("min(token_address) AS lowest"), F.expr("max(token_address) AS highest"))
     )

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.operators.headers import current_headers, in_blocks
-from chainlake.primitives.keyed import first_by, last_by, splittable
+from chainlake.primitives.keyed import first_by, last_by, matching, splittable
 from chainlake.primitives.ranges import bucket_of, covered_buckets, fan_out_join, paginate
-from chainlake.primitives.running import Running, with_running
+from chainlake.primitives.running import Running, find_hot_keys, with_running
 from chainlake.sources.schemas import HEIGHT_KEY, TRANSFER_COLUMNS, TRANSFER_HEIGHT
 from chainlake.sources.scratch import materialize
 
@@ -37,7 +37,7 @@ def _find_blocks(requests: DataFrame, blocks: DataFrame, column: str) -> DataFra
     key = ["wanted", "chain_id"]
     asked = requests.selectExpr("request_id", "op", "chain_id", f"{column} AS wanted")
     candidates = blocks.selectExpr("chain_id", f"{column} AS wanted", *BLOCK_COLUMNS)
-    newest = splittable(last_by(candidates.join(asked.select(*key).distinct(), key, "left_semi"), key, "id"))
+    newest = splittable(last_by(matching(candidates, asked, key), key, "id"))
     return asked.join(newest, key, "left").selectExpr(
         "request_id", "op", "chain_id", "id IS NOT NULL AS found", *BLOCK_COLUMNS
     )
@@ -51,7 +51,7 @@ def transfers_by_key(requests: DataFrame, transfers: DataFrame) -> DataFrame:
     )
     candidates = transfers.selectExpr("tx_hash AS hash", "log_index AS wanted_index", *TRANSFER_COLUMNS)
     # An outer join cannot broadcast its requests. This one can, and then the large table is never shuffled.
-    matches = splittable(candidates.join(asked.select(*key).distinct(), key, "left_semi"))
+    matches = matching(candidates, asked, key)
     return asked.join(matches, key, "left").selectExpr("request_id", "tx_hash IS NOT NULL AS found", *TRANSFER_COLUMNS)
 
 
@@ -65,12 +65,14 @@ def transfer_pages(requests: DataFrame, transfers: DataFrame) -> DataFrame:
     """Pages of a transaction's transfers, canonical or not, by rising log index."""
     key = ["tx_hash", "chain_id"]
     asked = requests.where("op = 'list_transfers'").withColumnRenamed("hash", "tx_hash")
-    listed = materialize(transfers.join(asked.select(*key).distinct(), key, "left_semi").select(*TRANSFER_COLUMNS))
-    return _pages(asked, listed, key, ["log_index"])
+    listed = materialize(matching(transfers, asked, key).select(*TRANSFER_COLUMNS))
+    return _pages(asked, listed, key, ["log_index"], find_hot_keys(listed, key))
 
 
-def _pages(requests: DataFrame, rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
-    ranked = with_running(rows, key, order, rank=Running("sum", "1"))
+def _pages(
+    requests: DataFrame, rows: DataFrame, key: list[str], order: list[str], hot_keys: DataFrame | None = None
+) -> DataFrame:
+    ranked = with_running(rows, key, order, hot_keys=hot_keys, rank=Running("sum", "1"))
     return paginate(requests, ranked, rows.groupBy(*key).count(), key)
 
 
@@ -96,7 +98,7 @@ def _resolve_ranges(requests: DataFrame, headers: DataFrame) -> tuple[DataFrame,
         "request_id", "chain_id", "number AS low", "to_number AS high"
     )
     wanted = materialize(covered_buckets(ranges, headers, ["chain_id"], "number"))
-    covered = headers.select("*", bucket_of("number")).join(wanted.select(*_BUCKET).distinct(), _BUCKET, "left_semi")
+    covered = matching(headers.select("*", bucket_of("number")), wanted, _BUCKET)
     return wanted, splittable(current_headers(covered))
 
 

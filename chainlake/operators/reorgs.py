@@ -7,19 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.functions import amounts
-from chainlake.operators.headers import current_hashes, fetches, with_is_winning, with_previous_fetch
+from chainlake.operators.headers import current_hashes, fetches, lower_cased, with_is_winning, with_previous_fetch
 from chainlake.operators.indexer import DEEP_REORG_DEPTH, MAX_REORG_DEPTH
 from chainlake.operators.tokens import with_amount
-from chainlake.primitives.keyed import cogroup
+from chainlake.primitives.keyed import cogroup, matching, splittable
 from chainlake.primitives.running import Running, find_hot_keys, join_as_of, with_running
-from chainlake.sources.schemas import TRANSFER_KEY
-from chainlake.sources.scratch import materialize
+from chainlake.sources.schemas import BLOCK_KEY, TRANSFER_KEY
+from chainlake.sources.scratch import materialize, materialize_lookup, pin
 
 CANDIDATE_DEPTHS = (0, 1, 2, 3, 6, 12, 64)
 
 # One task traces the mismatches among 8,192 heights and a million consecutive fetches.
 _HEIGHT_TILE_BITS = 13
-_SEQ_TILE_BITS = 20
+SEQ_TILE_BITS = 20
 
 
 def parent_mismatches(headers: DataFrame) -> DataFrame:
@@ -41,8 +41,8 @@ def parent_mismatches(headers: DataFrame) -> DataFrame:
 def reorg_depths(headers: DataFrame) -> DataFrame:
     """For each parent mismatch, the height at which its branch leaves the chain known at that moment.
 
-    The walk has a depth limit, so a tile of heights needs only its own history and a margin below. Fetches
-    that repeat what was known change nothing, and are left out of that history.
+    The walk has a depth limit, so a tile of heights needs only its own history and a margin below. Of
+    the fetches outside its own range of seqs, it needs only the first and the last of each block.
     """
     tile = ["chain_id", "height_tile", "seq_tile"]
     mismatches = materialize(
@@ -52,22 +52,17 @@ def reorg_depths(headers: DataFrame) -> DataFrame:
             "number",
             "parent_hash",
             f"shiftright(number, {_HEIGHT_TILE_BITS}) AS height_tile",
-            f"shiftright(seq, {_SEQ_TILE_BITS}) AS seq_tile",
+            f"shiftright(seq, {SEQ_TILE_BITS}) AS seq_tile",
         )
     )
     first_reader, last_reader = (f"shiftright(number + {n}, {_HEIGHT_TILE_BITS})" for n in (1, MAX_REORG_DEPTH + 1))
     history = (
-        with_previous_fetch(headers)
-        .where("NOT hash <=> previous_hash")
-        .selectExpr(
-            "seq",
-            "chain_id",
-            "number",
-            "hash",
-            "parent_hash",
-            f"explode(sequence({first_reader}, {last_reader})) AS height_tile",
-        )
-        .join(mismatches.select(*tile).distinct(), ["height_tile", "chain_id"])
+        fetches(headers)
+        .selectExpr("*", "false AS is_summary")
+        .unionByName(_first_and_last_fetches(headers).selectExpr("*", "true AS is_summary"))
+        .withColumn("height_tile", F.expr(f"explode(sequence({first_reader}, {last_reader}))"))
+        .join(pin(mismatches.select(*tile).distinct()), ["height_tile", "chain_id"])
+        .where(f"is_summary = (shiftright(seq, {SEQ_TILE_BITS}) != seq_tile)")
     )
     traced = cogroup(mismatches, history, tile)
     return traced.applyInArrow(_trace_branches, "seq BIGINT, chain_id BIGINT, number BIGINT, depth BIGINT").selectExpr(
@@ -75,6 +70,19 @@ def reorg_depths(headers: DataFrame) -> DataFrame:
     )
 
 
+def _first_and_last_fetches(headers: DataFrame) -> DataFrame:
+    """Per block and range of seqs, the fetch that defines its parent and the one that may leave it known."""
+    return (
+        lower_cased(headers)
+        .groupBy(*BLOCK_KEY, F.shiftright("seq", SEQ_TILE_BITS))
+        .agg(
+            F.expr("array_distinct(array(min(seq), max(seq))) AS seqs"),
+            F.expr("min_by(parent_hash, seq) AS parent_hash"),
+        )
+        .selectExpr(*BLOCK_KEY, "parent_hash", "explode(seqs) AS seq")
+    )
+
+
 def _trace_branches(mismatches: pa.Table, history: pa.Table) -> pa.Table:
     """Walk all branches of a tile down together, one height per step."""
     history = history.sort_by([("number", "ascending"), ("seq", "ascending")])
@@ -140,12 +148,12 @@ def transfer_fates(decoded: DataFrame, headers: DataFrame) -> DataFrame:
     else 'dropped'.
     """
     transaction, place = ["tx_hash", "chain_id"], [*TRANSFER_KEY, "block_number"]
-    judged = with_is_winning(decoded.select(*place, "block_hash"), current_hashes(headers))
-    losing = materialize(judged.where("NOT is_winning").drop("is_winning").distinct())
-    winning = judged.where("is_winning").join(losing.select(*transaction).distinct(), transaction, "left_semi")
-    winning = materialize(winning.select(*place).distinct())
+    logs, current = decoded.select(*place, "block_hash"), materialize_lookup(current_hashes(headers))
+    losing = materialize(with_is_winning(logs, current).where("NOT is_winning").drop("is_winning").distinct())
+    counterparts = with_is_winning(matching(logs, losing, transaction), current)
+    winning = materialize(counterparts.where("is_winning").select(*place).distinct())
     for fate, key in (("kept", place), ("moved", TRANSFER_KEY), ("renumbered", transaction)):
-        losing = losing.join(winning.groupBy(*key).agg(F.min("block_number").alias(fate)), key, "left")
+        losing = losing.join(splittable(winning.groupBy(*key).agg(F.min("block_number").alias(fate))), key, "left")
     return losing.selectExpr(
         "chain_id",
         "block_number",
@@ -162,11 +170,8 @@ def credit_exposure(transfers: DataFrame) -> DataFrame:
     """Per receiver and token, the rolled-back transfers whose transaction never became canonical again."""
     transaction = ["tx_hash", "chain_id"]
     rolled_back = transfers.where("NOT is_canonical")
-    mined_again = (
-        transfers.where("is_canonical")
-        .select(*transaction)
-        .join(rolled_back.select(*transaction).distinct(), transaction, "left_semi")
-        .distinct()
+    mined_again = splittable(
+        matching(transfers.where("is_canonical").select(*transaction), rolled_back, transaction).distinct()
     )
     return (
         with_amount(rolled_back.join(mined_again, transaction, "left_anti"))

@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from chainlake.operators.monitoring import HAS_DURATION
 from chainlake.operators.tokens import IS_REAL_ACCOUNT, canonical_transfers, legs, with_day
-from chainlake.primitives.keyed import splittable
+from chainlake.primitives.keyed import matching, splittable
 from chainlake.primitives.ranges import fan_out_join
 from chainlake.sources.scratch import materialize
 
@@ -89,7 +89,7 @@ def token_overlap(transfers: DataFrame, min_users: int = 10, min_similarity: flo
     sizes = users.groupBy("token").agg(F.expr("count(*) AS users")).where(f"users >= {min_users}")
     levels = sizes.selectExpr("*", f"int(greatest(ceil(log(4, users / {SAMPLE_USERS})), 0)) AS level")
     samples = materialize(
-        users.join(splittable(levels), "token")
+        splittable(users.join(splittable(levels), "token"))
         .where(_is_sampled("user", "level"))
         .groupBy("token", "users", "level")
         .agg(F.expr("collect_list(user) AS sample"))
@@ -127,7 +127,7 @@ def _candidate_pairs(samples: DataFrame) -> DataFrame:
             "token", "users", F.explode(band_keys(F.expr(_thinned("sample", "level")))).alias("band")
         )
     )
-    shared = materialize(bands.join(bands.groupBy("band").count().where("count > 1"), "band", "left_semi"))
+    shared = materialize(matching(bands, bands.groupBy("band").count().where("count > 1"), ["band"]))
     left, right = (shared.selectExpr("band", f"token AS token_{side}", f"users AS users_{side}") for side in "ab")
     return (
         fan_out_join(left, right, ["band"], "token_a")

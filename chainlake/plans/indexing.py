@@ -224,6 +224,5 @@ def _report(transaction: Transaction, plans: DataFrame) -> DataFrame:
     alerts = plans.selectExpr("chain_id", f"concat_ws('; ', {messages}) AS message").where("message != ''")
     for chain_id, message in alerts.take(MAX_PINNED_ROWS):
         log.warning("ALERT on chain %d: %s", chain_id, message)
-    return transaction.add(
-        RUN_REPORTS, plans.withColumn("run", F.lit(transaction.version).cast("long")).hint("rebalance")
-    )
+    report = plans.selectExpr(f"{transaction.version}L AS run", "*")
+    return transaction.add(RUN_REPORTS, report.hint("rebalance"))

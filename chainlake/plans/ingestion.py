@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.operators import logs, rpc
+from chainlake.primitives.keyed import splittable
 from chainlake.sources.schemas import SCHEMAS
 from chainlake.sources.store import Store, Table
 from chainlake.sources.tables import read_table
@@ -62,7 +63,9 @@ def quarantine_raw_logs(spark: SparkSession, data_dir: str, store_dir: str | Non
         unaccepted = read_table(spark, data_dir, "raw_logs").join(
             transaction.before.read(VALID_LOGS), "seq", "left_anti"
         )
-        transaction.add_either(logs.inspect_logs(unaccepted), F.expr("reason IS NULL"), VALID_LOGS, QUARANTINED_LOGS)
+        transaction.add_either(
+            logs.inspect_logs(splittable(unaccepted)), F.expr("reason IS NULL"), VALID_LOGS, QUARANTINED_LOGS
+        )
     return store.read(QUARANTINED_LOGS).select("seq", "chain_id", "reason", "deliveries")
 
 
@@ -86,6 +89,6 @@ def _land_responses(store: Store, data_dir: str, parse: Callable[[DataFrame], Da
     responses = read_table(store.spark, data_dir, "rpc_responses")
     with store.transaction() as transaction:
         landed, quarantined = (transaction.before.read(t).select("response_id") for t in (table, QUARANTINED_RESPONSES))
-        parsed = parse(responses.join(landed.union(quarantined).distinct(), "response_id", "left_anti"))
+        parsed = parse(splittable(responses.join(landed.union(quarantined), "response_id", "left_anti")))
         transaction.add_either(parsed, F.expr("reason IS NULL"), table, QUARANTINED_RESPONSES)
     return store.read(table)

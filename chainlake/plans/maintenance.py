@@ -11,7 +11,7 @@ from chainlake.operators import mutations
 from chainlake.operators.headers import chain_tips, distinct_blocks
 from chainlake.operators.logs import transfer_logs
 from chainlake.operators.settings import with_settings
-from chainlake.primitives.keyed import first_by
+from chainlake.primitives.keyed import first_by, greatest_id
 from chainlake.sources.schemas import TRANSFER_COLUMNS, TRANSFER_KEY
 from chainlake.sources.scratch import materialize, materialize_lookup, pin
 from chainlake.sources.store import BLOCKS, TRANSFERS, Snapshot, Store, Table, Transaction
@@ -43,7 +43,7 @@ def upsert_blocks(spark: SparkSession, data_dir: str, store_dir: str | None = No
     with seeded_store(spark, store_dir, data_dir, BLOCKS).transaction() as transaction:
         blocks = transaction.before.read(BLOCKS)
         merged = transaction.replace(
-            BLOCKS, mutations.upsert_blocks(blocks, headers, mutations.greatest_id(blocks), utc_now())
+            BLOCKS, mutations.upsert_blocks(blocks, headers, greatest_id(blocks), utc_now())
         )
     state = "processed_at", "is_canonical", "reorg_detected_at", "status", "action"
     return merged.select("chain_id", "hash", "number", "id", "parent_hash", "block_time", *state)

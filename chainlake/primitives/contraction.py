@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainlake.primitives.keyed import splittable
 from chainlake.sources.scratch import materialize
 
 CHUNK_ROWS = 250_000
@@ -43,7 +44,11 @@ def _resolve_roots(nodes: DataFrame, order: Sequence[str], count: int | None) ->
     if not (gate_count := gates.count()):
         return local
     beyond = _resolve_roots(gates, order, gate_count).selectExpr("node AS exit", "root AS far_root")
-    return local.join(beyond, "exit", "left").withColumn("root", F.coalesce("far_root", "root")).drop("far_root")
+    return (
+        local.join(splittable(beyond), "exit", "left")
+        .withColumn("root", F.coalesce("far_root", "root"))
+        .drop("far_root")
+    )
 
 
 def _resolve_marks(nodes: DataFrame, order: Sequence[str], count: int | None) -> DataFrame:
@@ -71,7 +76,7 @@ def _resolve_components(edges: DataFrame, count: int | None) -> DataFrame:
     if not (link_count := links.count()):
         return lowest.selectExpr("node", "b AS root")
     beyond = _resolve_components(links, link_count).selectExpr("node AS b", "root")
-    return lowest.join(beyond, "b", "left").selectExpr("node", "coalesce(root, b) AS root")
+    return lowest.join(splittable(beyond), "b", "left").selectExpr("node", "coalesce(root, b) AS root")
 
 
 def _contract_forest(nodes: DataFrame, order: Sequence[str], count: int | None) -> DataFrame:

@@ -45,13 +45,21 @@ def fresh_ids(key: Sequence[str], last_id: Column) -> Column:
     return last_id + F.expr(f"1 + ({place}) * {_ID_LANES} + {lane}")
 
 
-def splittable(summary: DataFrame) -> DataFrame:
-    """Prepare a per-key summary for a join with rows that may have a hot key.
+def splittable(rows: DataFrame) -> DataFrame:
+    """Make Spark forget that the result of a grouping or a join is partitioned by its leading key.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and an aggregate
-    is joined in place. Passing its rows through a generator makes Spark forget how they are partitioned.
+    Adaptive execution splits the hot keys of a join only if both sides come straight from a shuffle, and the
+    next step does not rely on the join's partitioning. Where a key can be hot, that matters more than the
+    shuffle that Spark would save.
     """
-    return summary.selectExpr("inline(array(struct(*)))")
+    key = rows.columns[0]
+    return rows.withColumn(key, F.expr(f"explode(array({key}))"))
+
+
+def matching(rows: DataFrame, probes: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows that agree with some probe in the columns `on`. Either side may have hot keys."""
+    matched = rows.join(splittable(probes.select(*on).distinct()), list(on), "left_semi")
+    return splittable(matched).selectExpr(*rows.columns)
 
 
 def overlay(rows: DataFrame, patches: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from chainlake.primitives.keyed import splittable
-from chainlake.sources.scratch import materialize
+from chainlake.sources.files import count_input_files
+from chainlake.sources.scratch import materialize, pin
 
+ALWAYS_PUSHED_RANGES = 32
 MAX_PUSHED_RANGES = 1024
 REQUESTS_PER_SALT = 1024
 
@@ -20,13 +22,14 @@ _PAGE_CHUNK_BITS = 8
 def within_ranges(rows: DataFrame, ranges: DataFrame, key: str, position: str) -> DataFrame:
     """The rows whose position lies from `low` through `high` of their integer key's one row in `ranges`.
 
-    A few ranges become a filter, which the scan uses to skip files and pages. Many are joined instead.
+    The ranges become a filter, with which the scan skips files and pages. A long filter takes seconds to plan,
+    so if there are too many ranges, or fewer files than ranges, they are joined instead.
     """
     ranges = ranges.where("low <= high").select(key, "low", "high")
-    few = ranges.take(MAX_PUSHED_RANGES + 1)
-    if len(few) > MAX_PUSHED_RANGES:
-        return rows.join(ranges, key).where(f"{position} BETWEEN low AND high").select(*rows.columns)
-    return rows.where(_range_filter(sorted(few), key, position) if few else "false")
+    listed = ranges.take(MAX_PUSHED_RANGES + 1)
+    if len(listed) <= ALWAYS_PUSHED_RANGES or len(listed) <= min(MAX_PUSHED_RANGES, count_input_files(rows)):
+        return rows.where(_range_filter(sorted(listed), key, position) if listed else "false")
+    return rows.join(pin(ranges), key).where(f"{position} BETWEEN low AND high").select(*rows.columns)
 
 
 def _range_filter(ranges: list[Row], key: str, position: str) -> str:

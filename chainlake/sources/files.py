@@ -2,7 +2,7 @@
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -21,6 +21,11 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def count_input_files(rows: DataFrame) -> int:
+    """Like the length of `inputFiles`, without fetching every name."""
+    return len(rows._jdf.inputFiles())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.primitives.concurrency import concurrently
-from chainlake.primitives.keyed import DELETED, last_by, overlay, splittable
+from chainlake.primitives.keyed import DELETED, last_by, matching, overlay
 from chainlake.primitives.ranges import within_ranges
 from chainlake.sources import files
 from chainlake.sources.schemas import BLOCK_KEY, SCHEMAS, TRANSFER_KEY
@@ -123,7 +123,7 @@ class Snapshot:
             rows = self.read_ranges(table, probes.groupBy("chain_id").agg(*extent))
         else:
             rows = self.read(table)
-        return rows.join(splittable(probes.select(*on).distinct()), list(on), "left_semi")
+        return matching(rows, probes, on)
 
 
 class Transaction:

@@ -116,7 +116,7 @@ def merge_polls(transaction: Transaction, polls: DataFrame, settings: DataFrame)
     reached = transaction.before.read(FINALITY_BOUNDS).withColumnRenamed("bound", "reached")
     highest = finalizer_ticks(polls, settings).groupBy("chain_id").agg(F.expr("max(finalized_up_to) AS bound"))
     advancing = highest.join(reached, "chain_id", "left").where("bound > coalesce(reached, 0)").drop("reached")
-    finalize_up_to(transaction, transaction.add(FINALITY_BOUNDS, advancing))
+    finalize_up_to(transaction, pin(transaction.add(FINALITY_BOUNDS, advancing)))
 
 
 def merge_alerts(transaction: Transaction, headers: DataFrame) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chainlake.operators.headers import chain_tips
 from chainlake.sources.schemas import HEIGHT_KEY, TRANSFER_COLUMNS, TRANSFER_HEIGHT, TRANSFER_KEY
-from chainlake.sources.scratch import materialize
+from chainlake.sources.scratch import materialize, pin
 from chainlake.sources.store import Snapshot, Table, Transaction
 
 TIPS = Table("tips", "chain_id BIGINT, tip BIGINT", ["chain_id"])
@@ -27,7 +27,9 @@ def advance_tips(transaction: Transaction, headers: DataFrame) -> DataFrame:
     """Take in a batch of headers. Returns every chain's `tip`, and its `previous_tip` if it had one."""
     previous = transaction.before.read(TIPS).withColumnRenamed("tip", "previous_tip")
     tips = chain_tips(headers).join(previous, "chain_id", "full")
-    return transaction.replace(TIPS, tips.selectExpr("chain_id", "greatest(tip, previous_tip) AS tip", "previous_tip"))
+    tips = pin(tips.selectExpr("chain_id", "greatest(tip, previous_tip) AS tip", "previous_tip"))
+    transaction.replace(TIPS, tips.hint("rebalance"))
+    return tips
 
 
 def chain_feed(headers: DataFrame, decoded: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from chainlake.operators import graph
+from chainlake.operators import graph, reorgs
 from chainlake.primitives import contraction, quadrant, ranges, running
 from chainlake.session import session_builder
 from tests.dirty_data import dirty_tables
@@ -52,6 +52,7 @@ def small_tasks(monkeypatch) -> None:
     monkeypatch.setattr(contraction, "CHUNK_ROWS", 12)
     monkeypatch.setattr(running, "HOT_KEY_ROWS", 8)
     monkeypatch.setattr(ranges, "REQUESTS_PER_SALT", 2)
+    monkeypatch.setattr(reorgs, "SEQ_TILE_BITS", 15)
     monkeypatch.setattr(graph, "LINKS_PER_SALT", 3)
 
 

@@ -170,7 +170,8 @@ def test_a_skipped_block_is_finished_and_reports_read_the_result(spark, tmp_path
         stored_blocks=[*(stored_block(n, n) | {"processed_at": None} for n in (1, 2)), stored_block(3, 3)],
         stored_transfers=[stored_transfer(0, "x", "y")],
     )
-    assert [row.id for row in indexing.finish_half_done_blocks(spark, data.path, store_dir=data.path).collect()] == [1]
+    for expected in ({1: "finished", 2: "logs_missing"}, {2: "logs_missing"}):
+        outcomes = indexing.finish_half_done_blocks(spark, data.path, store_dir=data.path)
+        assert dict(outcomes.select("id", "outcome").collect()) == expected
     assert [row.id for row in audits.redo_list(spark, data.path).collect()] == [2]
-    assert indexing.finish_half_done_blocks(spark, data.path, store_dir=data.path).isEmpty()
     assert reads.store_status(spark, data.path).first().transfer_count == 2

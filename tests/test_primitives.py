@@ -104,9 +104,9 @@ def test_roots_and_ancestors_in_a_deep_forest(spark, small_tasks):
     assert {row.height for row in marked.collect()} == {node for start in starts for node in path(start)}
 
 
-@pytest.mark.parametrize("limit", [1, 1024])
+@pytest.mark.parametrize("limit", [1, 32])
 def test_ranges_as_a_filter_and_as_a_join(spark, scattered, monkeypatch, limit):
-    monkeypatch.setattr(ranges, "MAX_PUSHED_RANGES", limit)
+    monkeypatch.setattr(ranges, "ALWAYS_PUSHED_RANGES", limit)
     bounds = spark.createDataFrame(
         [(0, -20, 35), (1, None, 5), (2, 100, 2**62), (9, 0, 9)], "key BIGINT, low BIGINT, high BIGINT"
     )
