@@ -33,25 +33,6 @@ def _remainder(limb: str) -> str:
     return f"({limb} - floor({limb}, -{LIMB_DIGITS}))"
 
 
-def _padded(limb: str) -> str:
-    return f"lpad(CAST({limb} AS STRING), {LIMB_DIGITS}, '0')"
-
-
-def _without_leading_zeros(digits: str) -> str:
-    return f"regexp_replace({digits}, '^0+(?=.)', '')"
-
-
-def _settle(limbs: list[str]) -> list[str]:
-    high, middle, low = limbs
-    middle = f"({middle} + {_carry(low)})"
-    return [f"({high} + {_carry(middle)})", _remainder(middle), _remainder(low)]
-
-
-def _digits(limbs: list[str]) -> str:
-    high, middle, low = _settle(limbs)
-    return _without_leading_zeros(f"concat(CAST({high} AS STRING), {_padded(middle)}, {_padded(low)})")
-
-
 def is_amount(text: str) -> Column:
     """Whether `parse` takes the text: 1 to 78 ASCII digits."""
     return F.expr(rf"{text} RLIKE r'\A[0-9]{{1,{MAX_DIGITS}}}\z'")
@@ -81,7 +62,9 @@ def signed(amount: str, is_positive: str) -> Column:
 
 def settled(amount: str) -> Column:
     """The same amount in the one form that compares and sorts like the number."""
-    return _pack(_settle(_unpack(amount)))
+    high, middle, low = _unpack(amount)
+    middle = f"({middle} + {_carry(low)})"
+    return _pack([f"{high} + {_carry(middle)}", _remainder(middle), _remainder(low)])
 
 
 def zero() -> Column:
@@ -95,11 +78,8 @@ def as_double(amount: str) -> Column:
 
 def as_text(amount: str) -> Column:
     """Decimal digits without leading zeros, after a '-' if the amount is negative."""
-    high, middle, low = limbs = _unpack(amount)
-    return F.expr(f"""CASE
-        WHEN {high} = 0 AND {middle} = 0 THEN CAST({low} AS STRING)
-        WHEN {_settle(limbs)[0]} >= 0 THEN {_digits(limbs)}
-        ELSE concat('-', {_digits([f"(0 - {limb})" for limb in limbs])}) END""")
+    high, middle, low = _unpack(amount)
+    return F.expr(f"IF({high} = 0 AND {middle} = 0, string({low}), {_text(f'array({low}, {middle}, {high})')})")
 
 
 def split_limbs(digits: str) -> Column:
@@ -111,14 +91,20 @@ def split_limbs(digits: str) -> Column:
 
 def join_limbs(limbs: str) -> Column:
     """For numbers of any length: like `as_text`, from an array of limb sums that begins with the lowest."""
+    return F.expr(f"IF(size({limbs}) = 1, string({limbs}[0]), {_text(limbs)})")
+
 
-    def settle(sign: str, result: str) -> str:
+def _text(limbs: str) -> str:
+    """Carry upwards through an array of limbs. If a debt is left at the top, do the same for the negated limbs.
+
+    Spelled out limb by limb, this would generate a method too long for the JVM to compile.
+    """
+
+    def carry_through(sign: str, result: str) -> str:
         limb = f"(state.carry {sign} limb)"
-        digits = f"concat({_padded(_remainder(limb))}, state.digits)"
-        step = f"struct({_carry(limb)} AS carry, {digits} AS digits)"
-        return f"aggregate({limbs}, struct(0L AS carry, '' AS digits), (state, limb) -> {step}, state -> {result})"
-
-    text = _without_leading_zeros("concat(CAST(state.carry AS STRING), state.digits)")
-    unless_negative = f"IF(state.carry >= 0, {text}, NULL)"
-    return F.expr(f"""IF(size({limbs}) = 1, CAST({limbs}[0] AS STRING),
-        coalesce({settle("+", unless_negative)}, concat('-', {settle("-", text)})))""")
+        digits = f"lpad(string({_remainder(limb)}), {LIMB_DIGITS}, '0') || state.digits"
+        step = f"(state, limb) -> struct({_carry(limb)} AS carry, {digits} AS digits)"
+        return f"aggregate({limbs}, struct(0L AS carry, '' AS digits), {step}, state -> {result})"
+
+    text = "regexp_replace(string(state.carry) || state.digits, '^0+(?=.)', '')"
+    return f"coalesce({carry_through('+', f'IF(state.carry >= 0, {text}, NULL)')}, '-' || {carry_through('-', text)})"
