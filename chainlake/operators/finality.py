@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from chainlake.functions.times import epoch_micros, seconds_between
 from chainlake.operators.settings import IS_LAGGING, with_settings
-from chainlake.primitives.quadrant import UNBOUNDED, Points, cheapest_in_quadrant
+from chainlake.primitives.quadrant import Points, cheapest_in_quadrant
+from chainlake.primitives.ranges import MAX_POSITION
 from chainlake.primitives.running import TIME_SPAN_BITS, Running, join_as_of, with_running
 from chainlake.sources.scratch import materialize
 
@@ -29,7 +30,7 @@ def lag_checks(polls: DataFrame, blocks: DataFrame, settings: DataFrame) -> Data
     """At each advancing tick, how far the highest block that was then processed and canonical lay behind."""
     ticks = advancing_ticks(polls, settings).select("poll_id", *_RUN, "polled_at", "tip", "safe_depth")
     moment = epoch_micros("polled_at")
-    counted_until = F.when(F.col("is_canonical"), UNBOUNDED).otherwise(epoch_micros("reorg_detected_at"))
+    counted_until = F.when(F.col("is_canonical"), MAX_POSITION).otherwise(epoch_micros("reorg_detected_at"))
     counted = blocks.where("processed_at IS NOT NULL AND (is_canonical OR reorg_detected_at > processed_at)")
     indexed = cheapest_in_quadrant(
         Points(ticks, moment, moment + 1),
@@ -95,7 +96,7 @@ def time_to_finality(blocks: DataFrame, polls: DataFrame, settings: DataFrame) -
     canonical = blocks.where("is_canonical").select("id", "chain_id", "number", "block_time", "created_at")
     moment = epoch_micros("polled_at")
     finalized = cheapest_in_quadrant(
-        Points(canonical, F.coalesce(epoch_micros("created_at") - 1, F.lit(-UNBOUNDED)), F.expr("1 - number")),
+        Points(canonical, F.coalesce(epoch_micros("created_at") - 1, F.lit(-MAX_POSITION)), F.expr("1 - number")),
         Points(finalizer_ticks(polls, settings), moment, F.expr("-finalized_up_to")),
         ["chain_id"],
         cost=moment,

@@ -13,7 +13,7 @@ from chainlake.operators import mutations
 from chainlake.operators.headers import chain_tips, current_headers
 from chainlake.operators.settings import IS_LAGGING, with_settings
 from chainlake.primitives.keyed import matching
-from chainlake.primitives.ranges import within_ranges
+from chainlake.primitives.ranges import MAX_POSITION, within_ranges
 from chainlake.sources.schemas import BLOCK_KEY, HEIGHT_KEY, TRANSFER_KEY
 from chainlake.sources.scratch import pin
 
@@ -185,7 +185,7 @@ def save_as_processed(blocks: DataFrame, headers: DataFrame, last_id: Column, no
 
 
 def _from_first_height(plans: DataFrame) -> DataFrame:
-    return plans.selectExpr("chain_id", "first_height AS low", f"{2**63 - 1} AS high")
+    return plans.selectExpr("chain_id", "first_height AS low", f"{MAX_POSITION} AS high")
 
 
 def _roll_back(rows: DataFrame, height: str, plans: DataFrame, now: Column) -> DataFrame:

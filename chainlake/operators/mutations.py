@@ -11,6 +11,7 @@ from chainlake.functions.checksum import checksummed
 from chainlake.functions.times import from_unix_seconds
 from chainlake.operators.logs import with_checksums
 from chainlake.primitives.keyed import fresh_ids, matching, splittable
+from chainlake.primitives.ranges import MAX_POSITION
 from chainlake.primitives.running import Running, with_running
 from chainlake.sources.schemas import BLOCK_KEY, TRANSFER_COLUMNS, TRANSFER_KEY
 
@@ -114,23 +115,22 @@ def roll_back(rows: DataFrame, height: str, times: DataFrame) -> DataFrame:
     return retract(timed, "rolled_back_at IS NOT NULL", F.col("rolled_back_at")).select(*rows.columns)
 
 
-def truncation_heights(edits: DataFrame) -> DataFrame:
-    """For each chain with queued hard rollbacks, the greatest height that survives them all: `ceiling`."""
-    return edits.where("op = 'delete_above'").groupBy("chain_id").agg(F.min("number").alias("ceiling"))
+def truncated_ranges(edits: DataFrame) -> DataFrame:
+    """For each chain with queued hard rollbacks, the heights from `low` through `high` that any of them deletes."""
+    cuts = edits.where(f"op = 'delete_above' AND number < {MAX_POSITION}")
+    return cuts.groupBy("chain_id").agg(F.expr("min(number) + 1 AS low"), F.lit(MAX_POSITION).alias("high"))
 
 
-def truncate(rows: DataFrame, height: str, ceilings: DataFrame) -> DataFrame:
-    """Apply `truncation_heights` to a table whose height is in the column `height`."""
-    return rows.join(ceilings, "chain_id", "left").where(f"({height} > ceiling) IS NOT TRUE").select(*rows.columns)
+def truncate(rows: DataFrame, height: str, ranges: DataFrame) -> DataFrame:
+    """Apply `truncated_ranges` to a table whose height is in the column `height`."""
+    return rows.join(ranges, "chain_id", "left").where(f"({height} >= low) IS NOT TRUE").select(*rows.columns)
 
 
-def delete_blocks(blocks: DataFrame, edits: DataFrame) -> DataFrame:
-    """Remove the blocks that queued deletes name by id or by exact hash."""
-    by_id = edits.where("op = 'delete_by_id'").selectExpr("block_id AS id", "chain_id")
-    by_hash = edits.where("op = 'delete_by_hash'").select("hash", "chain_id")
-    for doomed in (by_id, by_hash):
-        blocks = blocks.join(doomed.distinct(), doomed.columns, "left_anti").select(*blocks.columns)
-    return blocks
+def blocks_to_delete(blocks: DataFrame, edits: DataFrame) -> DataFrame:
+    """The blocks that queued deletes name by id or by exact hash. One that is named both ways comes twice."""
+    by_id = edits.where("op = 'delete_by_id'").withColumnRenamed("block_id", "id")
+    by_hash = edits.where("op = 'delete_by_hash'")
+    return matching(blocks, by_id, ["id", "chain_id"]).union(matching(blocks, by_hash, ["hash", "chain_id"]))
 
 
 def judge_corrections(blocks: DataFrame, edits: DataFrame) -> DataFrame:

@@ -93,18 +93,16 @@ def _trace_branches(mismatches: pa.Table, history: pa.Table) -> pa.Table:
 
     # A height and a small index are packed into one integer, so that pairs are found by binary search.
     stride, base = len(history) + 1, history["number"][0].as_py()
-    floors, hash_codes, parent_codes = (
-        history["number"].to_numpy() - base
-    ) * stride, code(history["hash"]), code(history["parent_hash"])
+    floors = (history["number"].to_numpy() - base) * stride
+    hash_codes, parent_codes = code(history["hash"]), code(history["parent_hash"])
     seqs = np.sort(history["seq"].to_numpy())
     by_moment = floors + np.searchsorted(seqs, history["seq"].to_numpy())
     by_hash, first_fetch = np.unique(floors + hash_codes, return_index=True)
 
     depths = np.zeros(len(mismatches), np.int64)
     walking = np.arange(len(mismatches))
-    starts, moments = (mismatches["number"].to_numpy() - base) * stride, np.searchsorted(
-        seqs, mismatches["seq"].to_numpy()
-    )
+    starts = (mismatches["number"].to_numpy() - base) * stride
+    moments = np.searchsorted(seqs, mismatches["seq"].to_numpy())
     linked = code(mismatches["parent_hash"])
     for depth in range(1, MAX_REORG_DEPTH + 2):
         floor = starts[walking] - depth * stride

@@ -46,9 +46,8 @@ def replacing_fetches(headers: DataFrame) -> DataFrame:
         if straddling.isEmpty():
             break
         dropped = _with_undone_by(Points(straddling, F.col("previous_seq"), F.col("number")), alerts)
-        assumed, cleared = cleared, materialize(
-            dropped.where(f"shiftright(undone_by, {SPAN_BITS}) < span").select("seq")
-        )
+        dropped_earlier = dropped.where(f"shiftright(undone_by, {SPAN_BITS}) < span")
+        assumed, cleared = cleared, materialize(dropped_earlier.select("seq"))
         if cleared.union(assumed).groupBy("seq").count().where("count = 1").isEmpty():
             break
     return alerts.drop("previous_seq", "span")

@@ -56,9 +56,8 @@ def parse_headers(responses: DataFrame) -> DataFrame:
     parsed = _unpack(answers, F.from_json("result", _HEADER)).withColumns(
         {"number": hexes.quantity("number", _HEIGHT_DIGITS), "unix_time": hexes.quantity("timestamp", _TIME_DIGITS)}
     )
-    is_whole = F.expr(
-        "number IS NOT NULL AND unix_time IS NOT NULL"
-    ) & hexes.is_word("hash") & hexes.is_word("parentHash")
+    has_numbers = F.expr("number IS NOT NULL AND unix_time IS NOT NULL")
+    is_whole = has_numbers & hexes.is_word("hash") & hexes.is_word("parentHash")
     return _with_verdict(
         parsed,
         F.when(~is_whole, "bad_result"),

@@ -41,16 +41,14 @@ def payments(transfers: DataFrame) -> DataFrame:
 
 def with_day(transfers: DataFrame, blocks: DataFrame) -> DataFrame:
     """Add the UTC `day` of each transfer's canonical block. Transfers without one are left out."""
-    return transfers.join(canonical_by_height(blocks, "block_time"), TRANSFER_HEIGHT).withColumn(
-        "day", F.expr("date(block_time)")
-    )
+    timed = transfers.join(canonical_by_height(blocks, "block_time"), TRANSFER_HEIGHT)
+    return timed.withColumn("day", F.expr("date(block_time)"))
 
 
 def legs(transfers: DataFrame) -> DataFrame:
     """Each transfer twice, once per `account`. `is_credit` is true for the receiver."""
-    return transfers.selectExpr("*", "explode(array(false, true)) AS is_credit").selectExpr(
-        "*", "IF(is_credit, to_address, from_address) AS account"
-    )
+    both_sides = transfers.selectExpr("*", "explode(array(false, true)) AS is_credit")
+    return both_sides.selectExpr("*", "IF(is_credit, to_address, from_address) AS account")
 
 
 def _signed_legs(transfers: DataFrame) -> DataFrame:
@@ -97,9 +95,9 @@ def daily_volume(transfers: DataFrame, blocks: DataFrame) -> DataFrame:
     day = ["token_address", "day"]
     dated = with_day(payments(transfers), blocks)
     volumes = dated.groupBy(*day).agg(
-        F.expr("count(*) AS transfer_count"), amounts.total("amount").alias("volume"), F.expr(
-            "max(amount) AS largest_value"
-        )
+        F.expr("count(*) AS transfer_count"),
+        amounts.total("amount").alias("volume"),
+        F.expr("max(amount) AS largest_value"),
     )
     accounts = (
         legs(dated)

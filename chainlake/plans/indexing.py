@@ -116,6 +116,8 @@ def run_index(
     the last run; if some belong to blocks that are processed already, their transfers are saved too.
     """
     before, now, started = transaction.before, utc_now(), time.monotonic()
+    if logs is None and before.holds(TRANSFERS):
+        raise ValueError("this store has transfers, which a run without logs would leave behind")
     blocks = before.read(BLOCKS)
     ranges = pin(indexer.resume_ranges(settings, blocks, headers).join(settings, "chain_id", "left_semi"))
     reach = indexer.run_reach(ranges)

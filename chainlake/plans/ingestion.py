@@ -57,12 +57,10 @@ def ingest_rpc_logs(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 def quarantine_raw_logs(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Split landed logs into valid and quarantined ones, each once. Returns the quarantined with their reasons."""
-    store = Store(spark, store_dir)
+    raw_logs, store = read_table(spark, data_dir, "raw_logs"), Store(spark, store_dir)
     with store.transaction() as transaction:
         # Quarantined logs are looked at again, so that their count of deliveries keeps up.
-        unaccepted = read_table(spark, data_dir, "raw_logs").join(
-            transaction.before.read(VALID_LOGS), "seq", "left_anti"
-        )
+        unaccepted = raw_logs.join(transaction.before.read(VALID_LOGS), "seq", "left_anti")
         transaction.add_either(
             logs.inspect_logs(splittable(unaccepted)), F.expr("reason IS NULL"), VALID_LOGS, QUARANTINED_LOGS
         )

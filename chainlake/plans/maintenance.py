@@ -1,6 +1,6 @@
 """Changes to the stored tables outside an index run: merges, operators' edits, repairs, migration, publishing."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,8 @@ from chainlake.operators import mutations
 from chainlake.operators.headers import chain_tips, distinct_blocks
 from chainlake.operators.logs import transfer_logs
 from chainlake.operators.settings import with_settings
-from chainlake.primitives.keyed import first_by, greatest_id
+from chainlake.primitives.concurrency import concurrently
+from chainlake.primitives.keyed import first_by, greatest_id, matching, overlay
 from chainlake.sources.schemas import TRANSFER_COLUMNS, TRANSFER_KEY
 from chainlake.sources.scratch import materialize, materialize_lookup, pin
 from chainlake.sources.store import BLOCKS, TRANSFERS, Snapshot, Store, Table, Transaction
@@ -41,10 +42,8 @@ def upsert_blocks(spark: SparkSession, data_dir: str, store_dir: str | None = No
     """Merge all fetched headers into the block table. Returns it with the `action` taken on each row."""
     headers = distinct_blocks(read_table(spark, data_dir, "raw_blocks"))
     with seeded_store(spark, store_dir, data_dir, BLOCKS).transaction() as transaction:
-        blocks = transaction.before.read(BLOCKS)
-        merged = transaction.replace(
-            BLOCKS, mutations.upsert_blocks(blocks, headers, greatest_id(blocks), utc_now())
-        )
+        last_id, now = greatest_id(transaction.before.read(BLOCKS)), utc_now()
+        merged = _merge(transaction, BLOCKS, headers, lambda rows: mutations.upsert_blocks(rows, headers, last_id, now))
     state = "processed_at", "is_canonical", "reorg_detected_at", "status", "action"
     return merged.select("chain_id", "hash", "number", "id", "parent_hash", "block_time", *state)
 
@@ -52,9 +51,9 @@ def upsert_blocks(spark: SparkSession, data_dir: str, store_dir: str | None = No
 def upsert_transfers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge all fetched transfers into the transfer table. Returns it with the `action` taken on each row."""
     decoded = transfer_logs(read_table(spark, data_dir, "raw_logs")).select(*TRANSFER_COLUMNS, "seq")
+    first_fetches = first_by(decoded, TRANSFER_KEY, "seq")
     with seeded_store(spark, store_dir, data_dir, TRANSFERS).transaction() as transaction:
-        merged = mutations.upsert_transfers(transaction.before.read(TRANSFERS), first_by(decoded, TRANSFER_KEY, "seq"))
-        return transaction.replace(TRANSFERS, merged)
+        return _merge(transaction, TRANSFERS, decoded, lambda rows: mutations.upsert_transfers(rows, first_fetches))
 
 
 def apply_block_corrections(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -63,26 +62,43 @@ def apply_block_corrections(spark: SparkSession, data_dir: str, store_dir: str |
     with seeded_store(spark, store_dir, data_dir, BLOCKS).transaction() as transaction:
         blocks = transaction.before.read(BLOCKS)
         verdicts = transaction.replace(CORRECTION_VERDICTS, mutations.judge_corrections(blocks, edits))
-        corrected = transaction.replace(BLOCKS, mutations.correct_blocks(blocks, verdicts))
+        transaction.update(
+            BLOCKS,
+            lambda rows: mutations.correct_blocks(rows, verdicts),
+            affected=lambda: matching(blocks, verdicts.selectExpr("block_id AS id"), ["id"]),
+            removes_keys=True,
+        )
+    corrected = mutations.correct_blocks(blocks, verdicts)
     return corrected.select("id", "chain_id", "hash", "number", "parent_hash", "block_time", "outcome", "edit_id")
 
 
 def delete_blocks_by_key(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Remove the blocks that queued deletes name by id or hash. Returns the remaining blocks."""
     edits = read_table(spark, data_dir, "block_edits")
-    with seeded_store(spark, store_dir, data_dir, BLOCKS).transaction() as transaction:
-        return transaction.replace(BLOCKS, mutations.delete_blocks(transaction.before.read(BLOCKS), edits))
+    store = seeded_store(spark, store_dir, data_dir, BLOCKS)
+    with store.transaction() as transaction:
+        doomed = mutations.blocks_to_delete(transaction.before.read(BLOCKS), edits)
+        transaction.update(
+            BLOCKS, lambda rows: rows.join(doomed, "id", "left_anti"), affected=doomed.distinct, removes_keys=True
+        )
+    return store.read(BLOCKS)
 
 
 def truncate_above_height(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Hard rollback: delete everything above the queued heights from both tables at once. Lists what remains."""
-    ceilings = pin(mutations.truncation_heights(read_table(spark, data_dir, "block_edits")))
+    cuts = pin(mutations.truncated_ranges(read_table(spark, data_dir, "block_edits")))
     store = seeded_store(spark, store_dir, data_dir, BLOCKS, TRANSFERS)
     with store.transaction() as transaction:
-        stored = {table: transaction.before.read(table) for table in (BLOCKS, TRANSFERS)}
-        transaction.replace_all(
-            {table: mutations.truncate(rows, table.position, ceilings) for table, rows in stored.items()}
-        )
+
+        def truncate(table: Table) -> None:
+            transaction.update(
+                table,
+                lambda rows: mutations.truncate(rows, table.position, cuts),
+                affected=lambda: transaction.before.read_ranges(table, cuts),
+                removes_keys=True,
+            )
+
+        concurrently(spark, lambda: truncate(BLOCKS), lambda: truncate(TRANSFERS))
     return _list_rows(store.snapshot()).drop("reorg_detected_at", "status")
 
 
@@ -91,11 +107,18 @@ def rollback_above_height(spark: SparkSession, data_dir: str, store_dir: str | N
     edits = read_table(spark, data_dir, "block_edits")
     store = seeded_store(spark, store_dir, data_dir, BLOCKS, TRANSFERS)
     with store.transaction() as transaction:
-        stored = {table: transaction.before.read(table) for table in (BLOCKS, TRANSFERS)}
-        times = materialize_lookup(mutations.rollback_times(*stored.values(), edits))
-        transaction.replace_all(
-            {table: mutations.roll_back(rows, table.position, times) for table, rows in stored.items()}
-        )
+        before = transaction.before
+        times = materialize_lookup(mutations.rollback_times(before.read(BLOCKS), before.read(TRANSFERS), edits))
+
+        def roll_back(table: Table) -> None:
+            reached = times.withColumnRenamed("height", table.position)
+            transaction.update(
+                table,
+                lambda rows: mutations.roll_back(rows, table.position, times),
+                affected=lambda: before.read_matching(table, reached, [table.position, "chain_id"]),
+            )
+
+        concurrently(spark, lambda: roll_back(BLOCKS), lambda: roll_back(TRANSFERS))
     return _list_rows(store.snapshot())
 
 
@@ -114,9 +137,9 @@ def repair_token_addresses(spark: SparkSession, data_dir: str, store_dir: str |
         transfers = transaction.before.read(TRANSFERS)
         findings = materialize(mutations.find_missing_tokens(transfers, decoded))
         transaction.update(
-            TRANSFERS, lambda rows: mutations.fill_tokens(rows, findings), affected=lambda: transfers.where(
-                "token_address = ''"
-            )
+            TRANSFERS,
+            lambda rows: mutations.fill_tokens(rows, findings),
+            affected=lambda: transfers.where("token_address = ''"),
         )
     return findings
 
@@ -185,6 +208,17 @@ def migrate(store: Store, sources: Mapping[str, Sequence[DataFrame]]) -> DataFra
     )
 
 
+def _merge(
+    transaction: Transaction, table: Table, batch: DataFrame, upsert: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Upsert a batch, and return the whole table with the `action` on each row."""
+    before = transaction.before
+    written = transaction.update(table, upsert, affected=lambda: before.read_matching(table, batch, table.key))
+    if before.holds(table):
+        return overlay(before.read(table).withColumn("action", F.lit("untouched")), written, table.key)
+    return written
+
+
 def _in_buckets(snapshot: Snapshot, table: Table) -> DataFrame:
     """A table with its `bucket`, spread so that a bucket makes one file unless it is too large for a task."""
     bucket = F.expr(f"({table.position} - pmod({table.position}, {HEIGHTS_PER_BUCKET})) div {HEIGHTS_PER_BUCKET}")

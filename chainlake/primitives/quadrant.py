@@ -20,9 +20,6 @@ from pyspark.sql.types import StructType
 from chainlake.primitives.keyed import cogroup, first_by
 from chainlake.sources.scratch import materialize
 
-# Stands for an open end. It lies beyond every height, id and time.
-UNBOUNDED = 2**62
-
 POINTS_PER_STRIP = 100_000
 MAX_STRIPS = 4096
 

@@ -9,6 +9,9 @@ from chainlake.primitives.keyed import splittable
 from chainlake.sources.files import count_input_files
 from chainlake.sources.scratch import materialize, pin
 
+# Stands for the open end of a range of heights, ids or times.
+MAX_POSITION = 2**63 - 1
+
 ALWAYS_PUSHED_RANGES = 32
 MAX_PUSHED_RANGES = 1024
 REQUESTS_PER_SALT = 1024

@@ -21,10 +21,9 @@ TIMEOUT_SECONDS = 60
 
 def post(url: str, request: str) -> str | None:
     """The body of the answer, or None if there was none. An HTTP error is passed on as a JSON-RPC error."""
+    headers = {"Content-Type": "application/json"}
     try:
-        with urlopen(
-            Request(url, request.encode(), {"Content-Type": "application/json"}), timeout=TIMEOUT_SECONDS
-        ) as answer:
+        with urlopen(Request(url, request.encode(), headers), timeout=TIMEOUT_SECONDS) as answer:
             return answer.read().decode(errors="replace")
     except HTTPError as error:
         return json.dumps({"error": {"message": f"{error.code} {error.reason}"}})

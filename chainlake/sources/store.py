@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.primitives.concurrency import concurrently
-from chainlake.primitives.keyed import DELETED, last_by, matching, overlay
+from chainlake.primitives.keyed import DELETED, difference, last_by, matching, overlay
 from chainlake.primitives.ranges import within_ranges
 from chainlake.sources import files
 from chainlake.sources.schemas import BLOCK_KEY, SCHEMAS, TRANSFER_KEY
-from chainlake.sources.scratch import shared_dir
+from chainlake.sources.scratch import materialize, shared_dir
 
 MAX_FOLDERS_PER_TABLE = 8
 
@@ -67,12 +67,12 @@ class Store:
         return self.snapshot().read(table)
 
     @contextmanager
-    def transaction(self, batch_id: int | None = None) -> Iterator["Transaction"]:
-        """Publish all writes of the block at once, or none if it raises. A stream records its `batch_id`."""
+    def transaction(self, batch: str | None = None) -> Iterator["Transaction"]:
+        """Publish all writes of the block at once, or none if it raises. A stream names its `batch`."""
         before = self.snapshot()
         transaction = Transaction(before)
         yield transaction
-        commit = {"folders": transaction.folders, "batch_id": before.batch_id if batch_id is None else batch_id}
+        commit = {"folders": transaction.folders, "last_batch": batch or before.last_batch}
         files.publish_text(self.spark, self._commit_path(transaction.version), json.dumps(commit))
         self._known_version = transaction.version
 
@@ -98,7 +98,7 @@ class Snapshot:
     store: Store
     version: int
     folders: dict[str, list[str]]
-    batch_id: int | None
+    last_batch: str | None
 
     def holds(self, table: Table) -> bool:
         return table.name in self.folders
@@ -165,15 +165,22 @@ class Transaction:
         return written
 
     def update(
-        self, table: Table, change: Callable[[DataFrame], DataFrame], affected: Callable[[], DataFrame]
+        self,
+        table: Table,
+        change: Callable[[DataFrame], DataFrame],
+        affected: Callable[[], DataFrame],
+        removes_keys: bool = False,
     ) -> DataFrame:
-        """Rewrite the rows that `affected` selects. `change` must pass any other row on as it is.
+        """Rewrite only the rows that `affected` selects. `change` must pass any other row on as it is.
 
-        The first write of a table takes in its whole seed, so that the store stands on its own.
+        The first write of a table takes in its whole seed instead, so that the store stands on its own.
         """
-        if self.before.holds(table):
+        if not self.before.holds(table):
+            return self.replace(table, change(self.before.read(table)))
+        if not removes_keys:
             return self.add(table, change(affected()))
-        return self.replace(table, change(self.before.read(table)))
+        old = materialize(affected())
+        return self.add(table, difference(old, change(old).select(*old.columns), table.key))
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{table.name}/{uuid4().hex}"

@@ -29,7 +29,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow a table as files land in it."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+    # By default Spark would ignore a file that is moved in with a date more than a week old.
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge="36500d")
     # The file source refuses the path of a single file, but takes a pattern that matches one.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

@@ -12,7 +12,7 @@ from chainlake.operators.headers import fetches, lower_cased
 from chainlake.operators.settings import DEFAULT_DEPTH
 from chainlake.plans.maintenance import finalize_up_to
 from chainlake.primitives.keyed import difference
-from chainlake.primitives.quadrant import UNBOUNDED
+from chainlake.primitives.ranges import MAX_POSITION
 from chainlake.sources.schemas import BLOCK_KEY, HEIGHT_KEY
 from chainlake.sources.scratch import materialize, pin
 from chainlake.sources.store import BLOCKS, Store, Table, Transaction
@@ -47,8 +47,8 @@ def stream_index_blocks(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, polling: Polling | None = None
 ) -> DataFrame:
     """Follow the header feed at the tip: retract replaced blocks without deleting them, and finalize deep ones."""
-    snapshot = follow(stream_table(spark, data_dir, "raw_blocks"), Store(spark, store_dir), merge_blocks, polling)
-    return snapshot.read(LIVE_BLOCKS).drop("first_seq", "last_seq")
+    feed = stream_table(spark, data_dir, "raw_blocks")
+    return follow(feed, Store(spark, store_dir), merge_blocks, LIVE_BLOCKS, polling).drop("first_seq", "last_seq")
 
 
 def stream_finalizer(
@@ -57,7 +57,7 @@ def stream_finalizer(
     """Follow the tip polls, and mark stored canonical blocks final once they lie at the safe depth."""
     store = seeded_store(spark, store_dir, data_dir, BLOCKS)
     merge = partial(merge_polls, settings=read_table(spark, data_dir, "chain_settings"))
-    blocks = follow(stream_table(spark, data_dir, "tip_polls"), store, merge, polling).read(BLOCKS)
+    blocks = follow(stream_table(spark, data_dir, "tip_polls"), store, merge, BLOCKS, polling)
     were_pending = store.seeds[BLOCKS].where("status != 'FINALIZED'").selectExpr("id", "true AS was_pending")
     return blocks.join(were_pending, "id", "left").selectExpr(
         "id", "chain_id", "number", "status", "(was_pending AND status = 'FINALIZED') IS TRUE AS newly_finalized"
@@ -68,9 +68,8 @@ def stream_reorg_alerts(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, polling: Polling | None = None
 ) -> DataFrame:
     """Watch the header feed, and report each block that replaces another with how many heights it undoes."""
-    return follow(
-        stream_table(spark, data_dir, "raw_blocks"), Store(spark, store_dir), merge_alerts, polling
-    ).read(REORG_ALERTS)
+    feed = stream_table(spark, data_dir, "raw_blocks")
+    return follow(feed, Store(spark, store_dir), merge_alerts, REORG_ALERTS, polling)
 
 
 def merge_blocks(transaction: Transaction, headers: DataFrame, safe_depth: int = DEFAULT_DEPTH) -> None:
@@ -79,16 +78,17 @@ def merge_blocks(transaction: Transaction, headers: DataFrame, safe_depth: int =
     tips = advance_tips(transaction, headers)
     maturing = tips.where(f"tip > greatest(previous_tip, {safe_depth})").selectExpr(
         "chain_id",
-        f"IF(previous_tip > {safe_depth}, previous_tip - {safe_depth} + 1, {-UNBOUNDED}) AS low",
+        f"IF(previous_tip > {safe_depth}, previous_tip - {safe_depth} + 1, {-MAX_POSITION}) AS low",
         f"tip - {safe_depth} AS high",
     )
-    stored = before.read_matching(LIVE_BLOCKS, headers, HEIGHT_KEY).unionByName(
-        before.read_ranges(LIVE_BLOCKS, maturing)
-    )
+    rivals = before.read_matching(LIVE_BLOCKS, headers, HEIGHT_KEY)
+    stored = rivals.unionByName(before.read_ranges(LIVE_BLOCKS, maturing))
     arrived = lower_cased(headers).select(
-        *BLOCK_KEY, "parent_hash", from_unix_seconds("unix_time").alias("block_time"), F.expr(
-            "seq AS first_seq"
-        ), F.expr("seq AS last_seq")
+        *BLOCK_KEY,
+        "parent_hash",
+        from_unix_seconds("unix_time").alias("block_time"),
+        F.expr("seq AS first_seq"),
+        F.expr("seq AS last_seq"),
     )
     seen = arrived.unionByName(stored.select(*arrived.columns))
     winners = seen.groupBy(*HEIGHT_KEY).agg(F.expr("max(last_seq) AS winning_seq"))
@@ -131,13 +131,13 @@ def merge_alerts(transaction: Transaction, headers: DataFrame) -> None:
         rewinds = pin(headers.groupBy("chain_id").agg(F.expr("min(seq) AS since")))
         viewed = before.read(VIEWED_HEADERS).join(rewinds, "chain_id")
         fetched = materialize(fetched.unionByName(viewed.where("seq >= since").select(*fetched.columns)).distinct())
-        heights = fetched.groupBy("chain_id").agg(F.expr("min(number) AS low"), F.lit(UNBOUNDED).alias("high"))
+        heights = fetched.groupBy("chain_id").agg(F.expr("min(number) AS low"), F.lit(MAX_POSITION).alias("high"))
         view = before.read_ranges(VIEWED_HEADERS, heights).join(rewinds, "chain_id")
         fetched = fetched.unionByName(
             view.where("seq < since AND (undone_by < since) IS NOT TRUE").select(*fetched.columns)
         )
         stale_alerts = before.read_ranges(
-            REORG_ALERTS, rewinds.selectExpr("chain_id", "since AS low", f"{UNBOUNDED} AS high")
+            REORG_ALERTS, rewinds.selectExpr("chain_id", "since AS low", f"{MAX_POSITION} AS high")
         )
     alerts = replacements.replacing_fetches(fetched)
     undone = transaction.add(VIEWED_HEADERS, replacements.with_undone_by(fetched, alerts))

@@ -58,9 +58,8 @@ def stream_dedup_logs(
 ) -> DataFrame:
     """Turn the at-least-once log feed into a table that holds each well-formed log of each block once."""
     logs = well_formed_logs(stream_table(spark, data_dir, "raw_logs")).drop("received_at")
-    return follow(
-        logs.withColumnRenamed("seq", "first_seq"), Store(spark, store_dir), merge_logs, polling
-    ).read(CLEAN_LOGS)
+    feed = logs.withColumnRenamed("seq", "first_seq")
+    return follow(feed, Store(spark, store_dir), merge_logs, CLEAN_LOGS, polling)
 
 
 def stream_block_log_join(
@@ -72,7 +71,7 @@ def stream_block_log_join(
     )
     logs = well_formed_logs(stream_table(spark, data_dir, "raw_logs"))
     feed = headers.union(logs.select("block_number", "chain_id", "block_hash", "log_index", "received_at"))
-    return follow(feed, Store(spark, store_dir), merge_arrivals, polling).read(BLOCK_DELIVERY)
+    return follow(feed, Store(spark, store_dir), merge_arrivals, BLOCK_DELIVERY, polling)
 
 
 def stream_token_windows(
@@ -82,7 +81,7 @@ def stream_token_windows(
     feed = transfer_logs(stream_table(spark, data_dir, "raw_logs")).select(
         *TRANSFER_KEY, "token_address", "received_at", "seq"
     )
-    return follow(feed, Store(spark, store_dir), merge_sightings, polling).read(TOKEN_WINDOWS)
+    return follow(feed, Store(spark, store_dir), merge_sightings, TOKEN_WINDOWS, polling)
 
 
 def stream_rpc_error_rates(
@@ -94,7 +93,7 @@ def stream_rpc_error_rates(
         .where(IS_NODE_CALL)
         .select("event_id", "chain_id", "event_time", "kind")
     )
-    windows = follow(feed, Store(spark, store_dir), merge_tries, polling).read(ERROR_WINDOWS)
+    windows = follow(feed, Store(spark, store_dir), merge_tries, ERROR_WINDOWS, polling)
     return windows.selectExpr("*", "error_count / try_count AS error_rate")
 
 

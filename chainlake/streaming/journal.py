@@ -7,8 +7,7 @@ from chainlake.operators import journal
 from chainlake.plans.journal import REPLAYED_BLOCKS, REPLAYED_TRANSFERS
 from chainlake.primitives.concurrency import concurrently
 from chainlake.primitives.keyed import difference
-from chainlake.primitives.quadrant import UNBOUNDED
-from chainlake.primitives.ranges import within_ranges
+from chainlake.primitives.ranges import MAX_POSITION, within_ranges
 from chainlake.sources.schemas import BLOCK_KEY, HEIGHT_KEY, SCHEMAS, TRANSFER_KEY
 from chainlake.sources.scratch import materialize, pin
 from chainlake.sources.store import Snapshot, Store, Table, Transaction
@@ -25,8 +24,9 @@ def stream_journal_snapshot(
 ) -> DataFrame:
     """Apply new journal calls to the last snapshot of both tables at once. Returns their counts per height."""
     calls = journal.usable_calls(stream_table(spark, data_dir, "store_calls"), *journal.ARGUMENTS)
-    snapshot = follow(calls, Store(spark, store_dir), merge_calls, polling)
-    return journal.height_summary(snapshot.read(REPLAYED_BLOCKS), snapshot.read(REPLAYED_TRANSFERS))
+    store = Store(spark, store_dir)
+    blocks = follow(calls, store, merge_calls, REPLAYED_BLOCKS, polling)
+    return journal.height_summary(blocks, store.read(REPLAYED_TRANSFERS))
 
 
 def merge_calls(transaction: Transaction, calls: DataFrame) -> None:
@@ -55,7 +55,7 @@ def _with_related_calls(before: Snapshot, calls: DataFrame) -> DataFrame:
     reach = pin(
         calls.groupBy("chain_id").agg(
             F.expr(f"min(IF(op IN {journal.CUTS}, height, NULL)) + 1 AS low"),
-            F.lit(UNBOUNDED).alias("high"),
+            F.lit(MAX_POSITION).alias("high"),
             F.expr("max(IF(op = 'mark_finalized', height, NULL)) AS final_up_to"),
         )
     )
@@ -67,6 +67,6 @@ def _with_related_calls(before: Snapshot, calls: DataFrame) -> DataFrame:
     of_transfers = before.read_matching(APPLIED_CALLS, reached.where("op = 'save_transfer'"), TRANSFER_KEY)
     related = materialize(calls.unionByName(of_blocks).unionByName(of_transfers.where("op = 'save_transfer'")))
 
-    since = related.groupBy("chain_id").agg(F.expr("min(seq) AS low"), F.lit(UNBOUNDED).alias("high"))
+    since = related.groupBy("chain_id").agg(F.expr("min(seq) AS low"), F.lit(MAX_POSITION).alias("high"))
     range_calls = journal.usable_calls(before.read(APPLIED_CALLS), "mark_finalized", *journal.CUTS)
     return related.unionByName(materialize(within_ranges(range_calls, since, "chain_id", "seq")))

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from chainlake.functions.errors import MAX_TRIES
 from chainlake.sources.scratch import scratch_scope
-from chainlake.sources.store import Snapshot, Store, Transaction
+from chainlake.sources.store import Store, Table, Transaction
 
 log = logging.getLogger(__name__)
 
@@ -32,26 +32,29 @@ class Polling:
         self.seconds = max(self.seconds, MIN_POLL_SECONDS)
 
 
-def follow(feed: DataFrame, store: Store, merge: Merge, polling: Polling | None = None) -> Snapshot:
-    """Merge each batch of the feed into the store, and return the store as it is at the end.
+def follow(feed: DataFrame, store: Store, merge: Merge, table: Table, polling: Polling | None = None) -> DataFrame:
+    """Merge each batch of the feed into the store, and return `table`, the stream's main output, at the end.
 
     The stream's progress is kept in the store's folder, so a store belongs to one stream.
     """
-    writer = feed.writeStream.option("checkpointLocation", f"{store.root}/_progress").foreachBatch(
-        lambda batch, batch_id: merge_once(store, merge, batch, batch_id)
-    )
+    last_batch = store.snapshot().last_batch
+    if last_batch and not last_batch.startswith(f"{table.name}/"):
+        raise ValueError(f"{store.root} belongs to another stream, whose last batch was {last_batch}")
+
+    def merge_once(rows: DataFrame, batch_id: int) -> None:
+        # Spark replays a batch if it stopped between the merge and its own bookkeeping. The commit knows it.
+        batch = f"{table.name}/{store.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{batch_id}"
+        if store.snapshot().last_batch != batch:
+            with scratch_scope(store.spark), store.transaction(batch) as transaction:
+                merge(transaction, rows)
+            log.info("committed batch %d of %s as version %d", batch_id, table.name, transaction.version)
+
+    writer = feed.writeStream.option("checkpointLocation", f"{store.root}/_progress").foreachBatch(merge_once)
     if polling:
         _poll(writer.trigger(processingTime=f"{polling.seconds} seconds"), store, polling)
     else:
         writer.trigger(availableNow=True).start().awaitTermination()
-    return store.snapshot()
-
-
-def merge_once(store: Store, merge: Merge, batch: DataFrame, batch_id: int) -> None:
-    """Spark replays a batch if it stopped between the merge and its own bookkeeping. The commit knows it."""
-    if store.snapshot().batch_id != batch_id:
-        with scratch_scope(store.spark), store.transaction(batch_id) as transaction:
-            merge(transaction, batch)
+    return store.read(table)
 
 
 def _poll(writer: DataStreamWriter, store: Store, polling: Polling) -> None:

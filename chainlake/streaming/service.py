@@ -22,8 +22,7 @@ def continuous_service(
     # New headers only have to start a cycle. Their rows join the feed without any column of a log but the seq.
     wake_ups = stream_table(spark, data_dir, "raw_blocks").select("seq")
     feed = stream_table(spark, data_dir, "raw_logs").unionByName(wake_ups, allowMissingColumns=True)
-    snapshot = follow(feed, store, partial(run_cycle, data_dir=data_dir), polling)
-    return service_status(snapshot.read(RUN_REPORTS))
+    return service_status(follow(feed, store, partial(run_cycle, data_dir=data_dir), RUN_REPORTS, polling))
 
 
 def run_cycle(transaction: Transaction, new_logs: DataFrame, data_dir: str) -> None:

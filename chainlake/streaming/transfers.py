@@ -42,7 +42,7 @@ def stream_index_transfers(
 ) -> DataFrame:
     """Decode arriving logs, store each transfer once, and keep its canonical flag in step with forks."""
     feed = chain_feed(*_streams(spark, data_dir))
-    return follow(feed, Store(spark, store_dir), merge_transfers, polling).read(LIVE_TRANSFERS)
+    return follow(feed, Store(spark, store_dir), merge_transfers, LIVE_TRANSFERS, polling)
 
 
 def stream_token_balances(
@@ -50,7 +50,7 @@ def stream_token_balances(
 ) -> DataFrame:
     """Keep live balances that take back the transfers of replaced blocks and count re-mined ones once."""
     feed = chain_feed(*_streams(spark, data_dir))
-    return follow(feed, Store(spark, store_dir), merge_balances, polling).read(LIVE_BALANCES)
+    return follow(feed, Store(spark, store_dir), merge_balances, LIVE_BALANCES, polling)
 
 
 def stream_confirmed_deposits(
@@ -60,7 +60,7 @@ def stream_confirmed_deposits(
     addresses = watched(read_table(spark, data_dir, "watched_addresses"), "deposit", "to_address")
     headers, decoded = _streams(spark, data_dir)
     feed = chain_feed(headers, decoded.join(addresses, "to_address", "left_semi"))
-    return follow(feed, Store(spark, store_dir), merge_deposits, polling).read(CREDITS)
+    return follow(feed, Store(spark, store_dir), merge_deposits, CREDITS, polling)
 
 
 def merge_transfers(transaction: Transaction, batch: DataFrame) -> None:
@@ -85,9 +85,8 @@ def merge_balances(transaction: Transaction, batch: DataFrame) -> None:
     heights = update.fetched_heights.unionByName(update.new_logs.select(*TRANSFER_HEIGHT))
     old_logs = update.before.read_matching(SEEN_LOGS, heights, TRANSFER_HEIGHT)
     taken_back = _postings(old_logs, current_hashes(update.old_headers_at(heights)), reverse=True)
-    postings = _postings(
-        old_logs.unionByName(update.new_logs), current_hashes(update.headers_for(heights))
-    ).unionByName(taken_back)
+    counted = _postings(old_logs.unionByName(update.new_logs), current_hashes(update.headers_for(heights)))
+    postings = counted.unionByName(taken_back)
     old_balances = update.before.read_matching(LIVE_BALANCES, postings, LIVE_BALANCES.key)
     balances = exact_sums(postings.unionByName(old_balances), LIVE_BALANCES.key, "balance")
     transaction.add(LIVE_BALANCES, balances.withColumn(DELETED, F.expr("balance = '0'")))

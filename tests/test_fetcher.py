@@ -49,9 +49,8 @@ def test_a_fork_deeper_than_one_look_back_is_fetched_and_indexed(spark, tmp_path
     first = [header(0, n) for n in range(1, 25)]
     second = first[:3] + [header(0, n, "b", "a" if n == 4 else "b") for n in range(4, 27)]
     for chain in (first, second):
-        assert fetch_from_nodes(
-            spark, data.path, fake_nodes(chain, fail_once_in=tmp_path)
-        ).collect() == [(1, len(chain))]
+        tips = fetch_from_nodes(spark, data.path, fake_nodes(chain, fail_once_in=tmp_path))
+        assert tips.collect() == [(1, len(chain))]
         transfers = indexing.index_resume_transfers(spark, data.path, store_dir=data.path)
     expected = [{"tx_hash": word("tx", block["hash"]), "is_canonical": block in second} for block in first + second[3:]]
     assert_rows(transfers.select("tx_hash", "is_canonical"), expected)

@@ -108,6 +108,14 @@ def test_a_fork_is_rolled_back_stamped_and_reported(spark, tmp_path):
     ) == (True, None, 4, "1")
 
 
+def test_a_run_without_logs_refuses_a_store_with_transfers(spark, dirty):
+    store = seeded_store(spark, None, dirty.path, TRANSFERS)
+    with store.transaction() as transaction:
+        transaction.replace_all(store.seeds)
+    with pytest.raises(ValueError, match="has transfers"):
+        indexing.index_resume_blocks(spark, dirty.path, store.root)
+
+
 def test_the_ancestor_search_allows_exactly_a_thousand_mismatches(spark, tmp_path):
     headers, blocks = [], []
     for mismatches in (1000, 1001):

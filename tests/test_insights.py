@@ -120,9 +120,8 @@ def test_block_duration_beats_the_median(spark, sample):
     assert_rows(result.drop("predicted_s"), [row for row in examples if row["height"] % 5 == 0])
     rows, usual = result.collect(), median(row["duration_s"] for row in examples if row["height"] % 5)
     assert all(0 <= row.predicted_s < float("inf") for row in rows)
-    assert median(abs(row.predicted_s - row.duration_s) for row in rows) <= 0.7 * median(
-        abs(usual - row.duration_s) for row in rows
-    )
+    naive_error = median(abs(usual - row.duration_s) for row in rows)
+    assert median(abs(row.predicted_s - row.duration_s) for row in rows) <= 0.7 * naive_error
 
 
 def test_held_out_durations_do_not_reach_the_model(spark, sample, tmp_path):

@@ -1,6 +1,7 @@
 """Merges, edits, repairs and publishing: what they return, what they write, and that repeating them is harmless."""
 
 from collections import defaultdict
+from functools import cache
 from pathlib import Path
 
 import pytest
@@ -8,17 +9,17 @@ import pytest
 from chainlake.operators.mutations import downgrade_schema
 from chainlake.plans import maintenance
 from chainlake.sources.store import BLOCKS, TRANSFERS, Store
-from chainlake.sources.tables import read_table
+from chainlake.sources.tables import read_table, seeded_store
 from tests import models
 from tests.dirty_data import START, stored_block, word
 from tests.support import Dataset, assert_rows, rows_of
 
 
 def with_actions(after: dict, stored: set, saved: set) -> list[dict]:
-    actions = dict.fromkeys(stored, "untouched") | dict.fromkeys(saved, "inserted") | dict.fromkeys(
-        stored & saved, "matched"
-    )
-    return [row | {"action": actions[key]} for key, row in after.items()]
+    def action(key: tuple) -> str:
+        return "untouched" if key not in saved else "matched" if key in stored else "inserted"
+
+    return [row | {"action": action(key)} for key, row in after.items()]
 
 
 def test_upsert_blocks(spark, dataset):
@@ -60,17 +61,30 @@ def test_repair_token_addresses(spark, dataset):
     assert_rows(store.read(TRANSFERS), table)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        maintenance.upsert_blocks,
-        maintenance.upsert_transfers,
-        maintenance.delete_blocks_by_key,
-        maintenance.truncate_above_height,
-        maintenance.rollback_above_height,
-        maintenance.repair_token_addresses,
-    ],
-)
+REPEATABLE_JOBS = [
+    maintenance.upsert_blocks,
+    maintenance.upsert_transfers,
+    maintenance.delete_blocks_by_key,
+    maintenance.truncate_above_height,
+    maintenance.rollback_above_height,
+    maintenance.finalize_blocks,
+    maintenance.repair_token_addresses,
+]
+
+
+@pytest.mark.parametrize("job", [*REPEATABLE_JOBS, maintenance.apply_block_corrections])
+def test_patching_a_written_store_equals_rewriting_its_seed(spark, dirty, monkeypatch, job):
+    monkeypatch.setattr(maintenance, "utc_now", cache(maintenance.utc_now))
+    rewritten, patched = (seeded_store(spark, None, dirty.path, BLOCKS, TRANSFERS) for _ in range(2))
+    with patched.transaction() as transaction:
+        transaction.replace_all(patched.seeds)
+    assert_rows(job(spark, dirty.path, patched.root), rows_of(job(spark, dirty.path, rewritten.root)))
+    for table in (BLOCKS, TRANSFERS):
+        assert_rows(patched.read(table), rows_of(rewritten.read(table)))
+        assert patched.snapshot().folders[table.name][0] == transaction.folders[table.name][0]
+
+
+@pytest.mark.parametrize("job", REPEATABLE_JOBS)
 def test_a_second_run_changes_nothing(spark, dirty, job):
     store = Store(spark)
     for _ in range(2):
