@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.primitives.contraction import with_tree_roots
-from chainlake.primitives.keyed import first_by, splittable
+from chainlake.primitives.keyed import first_by, matching, splittable
 from chainlake.primitives.quadrant import Points, cheapest_in_quadrant
+from chainlake.primitives.ranges import MAX_POSITION
 from chainlake.primitives.running import Running, find_hot_keys, join_as_of, with_running
 from chainlake.sources.schemas import TRANSFER_ADDRESSES, TRANSFER_KEY
 from chainlake.sources.scratch import materialize
@@ -191,12 +192,27 @@ def _final_inserts(saves: DataFrame, calls: DataFrame) -> DataFrame:
     each save leads to the first save after its own delete, and the last insert ends the path from the first.
     """
     doomed = materialize(_with_next_cut(saves.distinct(), usable_calls(calls, "delete_above"), deleted_at=F.col("seq")))
-    follow_ups = doomed.selectExpr(*TRANSFER_KEY, "seq AS deleted_at", "seq AS next_seq")
-    deleted, busy = doomed.where("deleted_at IS NOT NULL"), find_hot_keys(doomed, TRANSFER_KEY)
-    linked = join_as_of(deleted, follow_ups, TRANSFER_KEY, "deleted_at", "next_seq", forward=True, hot_keys=busy)
-    nodes = linked.unionByName(doomed.where("deleted_at IS NULL"), allowMissingColumns=True).selectExpr(
+    hot_keys = find_hot_keys(doomed, TRANSFER_KEY)
+    walk = "aggregate(saves, saves[0], (held, save) -> IF(save.seq > held.deleted_at, save, held)).seq AS seq"
+    ends = (
+        doomed.join(hot_keys, TRANSFER_KEY, "left_anti")
+        .groupBy(*TRANSFER_KEY)
+        .agg(F.expr("sort_array(collect_list(struct(seq, deleted_at))) AS saves"))
+        .selectExpr(walk)
+    )
+    if not hot_keys.isEmpty():
+        ends = ends.union(_ends_of_long_paths(matching(doomed, hot_keys, TRANSFER_KEY)))
+    return doomed.join(ends, "seq", "left_semi").select(*saves.columns)
+
+
+def _ends_of_long_paths(saves: DataFrame) -> DataFrame:
+    """The same walk for keys with too many saves for one task."""
+    follow_ups = saves.selectExpr(*TRANSFER_KEY, "seq AS deleted_at", "seq AS next_seq")
+    linked = join_as_of(
+        saves.fillna(MAX_POSITION, "deleted_at"), follow_ups, TRANSFER_KEY, "deleted_at", "next_seq", forward=True
+    )
+    nodes = linked.selectExpr(
         *TRANSFER_KEY, "seq", "string(seq) AS node", "coalesce(string(next_seq), concat('after ', seq)) AS parent"
     )
     paths = with_tree_roots(nodes, [*TRANSFER_KEY, "seq"]).selectExpr(*TRANSFER_KEY, "seq", "bigint(root) AS last_seq")
-    ends = first_by(paths, TRANSFER_KEY, "seq").selectExpr("last_seq AS seq")
-    return doomed.join(ends, "seq", "left_semi").select(*saves.columns)
+    return first_by(paths, TRANSFER_KEY, "seq").selectExpr("last_seq AS seq")

@@ -112,8 +112,8 @@ def run_index(
 
     Progress is read from the store alone. Rollback, blocks, transfers and processed marks share the
     transaction, so no reader ever sees a processed block without its transfers. Malformed logs of the indexed
-    heights are quarantined. Without `logs`, only headers are indexed. `new_logs` are those that arrived since
-    the last run; if some belong to blocks that are processed already, their transfers are saved too.
+    heights, or of none, are quarantined. Without `logs`, only headers are indexed. `new_logs` are those that
+    arrived since the last run; if some belong to blocks that are processed already, their transfers are saved too.
     """
     before, now, started = transaction.before, utc_now(), time.monotonic()
     if logs is None and before.holds(TRANSFERS):
@@ -134,12 +134,13 @@ def run_index(
         )
     ]
     if logs is not None:
+        pending = logs.where("block_number IS NULL")
         logs, parents = within_ranges(logs, indexed, "chain_id", "block_number"), planned.select(*BLOCK_KEY)
         if new_logs is not None:
             late, their_blocks = _late_logs(before, new_logs, plans)
             logs, parents = logs.unionByName(late), parents.unionByName(their_blocks)
         writes.append(lambda: _index_transfers(transaction, plans, in_blocks(transfer_logs(logs), parents), now))
-        writes.append(lambda: _set_malformed_logs_aside(transaction, logs))
+        writes.append(lambda: _set_malformed_logs_aside(transaction, logs.unionByName(pending)))
     concurrently(headers.sparkSession, *writes)
     return _report(transaction, plans.withColumns({"run_at": now, "duration_s": F.lit(time.monotonic() - started)}))
 

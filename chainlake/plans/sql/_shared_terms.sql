@@ -84,5 +84,4 @@ current_logs AS (
     SELECT l.*
     FROM good_logs l
     JOIN current_headers h ON (h.chain_id, h.number, h.hash) = (l.chain_id, l.block_number, l.block_hash)
-    QUALIFY row_number() OVER (PARTITION BY l.chain_id, block_number, log_index ORDER BY l.seq) = 1
 )

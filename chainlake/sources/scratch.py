@@ -66,13 +66,19 @@ def pin(rows: DataFrame) -> DataFrame:
     few = rows.limit(MAX_PINNED_ROWS + 1).toArrow()
     if len(few) > MAX_PINNED_ROWS:
         return materialize_lookup(rows)
-    return F.broadcast(rows.sparkSession.createDataFrame(few, rows.schema) if len(few) else rows.limit(0))
+    return _broadcast(rows.sparkSession.createDataFrame(few, rows.schema) if len(few) else rows.limit(0))
 
 
 def broadcast_if_small(rows: DataFrame, path: str) -> DataFrame:
     """Mark rows read from `path` for broadcast. Above the limit, their joins shuffle like any other."""
     is_small = files.size_in_bytes(rows.sparkSession, path) <= BROADCAST_LIMIT_BYTES
-    return F.broadcast(rows) if is_small else rows
+    return _broadcast(rows) if is_small else rows
+
+
+def _broadcast(small: DataFrame) -> DataFrame:
+    """By default Spark broadcasts rows of this known size anyway, and a hint would only fill the log with warnings."""
+    has_own_threshold = small.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is not None
+    return F.broadcast(small) if has_own_threshold else small
 
 
 def _new_path(spark: SparkSession) -> str:

@@ -39,6 +39,7 @@ def test_backfill(spark, dataset):
     transfers = indexing.index_backfill_transfers(spark, dataset.path, store.root)
     assert_rows(transfers, index_model(dataset, models.Database()).transfers.values())
     heights = set(store.read(BLOCKS).select("chain_id", "number").collect())
+    heights |= {(log["chain_id"], None) for log in dataset.rows("raw_logs")}
     indexed = {log["seq"] for log in dataset.rows("raw_logs") if (log["chain_id"], log["block_number"]) in heights}
     malformed = [row for row in dataset.query(load_specs()["quarantine_raw_logs"]) if row["seq"] in indexed]
     assert_rows(store.read(QUARANTINED_LOGS).select("seq", "chain_id", "reason", "deliveries"), malformed)
