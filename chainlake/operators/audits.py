@@ -9,6 +9,7 @@ from chainlake.operators.journal import ARGUMENTS
 from chainlake.operators.logs import transfer_logs
 from chainlake.operators.mutations import MAX_HASH_LENGTH
 from chainlake.primitives.keyed import first_by, matching, splittable
+from chainlake.primitives.ranges import extent, within_ranges
 from chainlake.primitives.running import Running, with_running
 from chainlake.sources.schemas import BLOCK_KEY, HEIGHT_KEY, TRANSFER_ADDRESSES, TRANSFER_HEIGHT, TRANSFER_KEY
 from chainlake.sources.scratch import materialize, pin
@@ -127,12 +128,14 @@ def constraint_violations(calls: DataFrame) -> DataFrame:
     return violations.select("seq", "column_name", "chain_id", "op", "violation").distinct()
 
 
-def store_against_node(blocks: DataFrame, transfers: DataFrame, headers: DataFrame, decoded: DataFrame) -> DataFrame:
+def store_against_node(blocks: DataFrame, transfers: DataFrame, headers: DataFrame, raw_logs: DataFrame) -> DataFrame:
     """Transfers on which store and node disagree, in processed canonical blocks that the node still holds."""
     place = [*TRANSFER_KEY, "block_number"]
     finished = blocks.where("is_canonical AND processed_at IS NOT NULL").selectExpr(*HEIGHT_KEY, "lower(hash) AS hash")
     checked = materialize(current_hashes(headers).join(finished, BLOCK_KEY, "left_semi"))
-    at_node = first_by(in_blocks(decoded, checked).drop("block_hash", "received_at"), place, "seq")
+    reach = pin(extent(checked, "chain_id", "number"))
+    raw_logs, transfers = (within_ranges(rows, reach, "chain_id", "block_number") for rows in (raw_logs, transfers))
+    at_node = first_by(in_blocks(transfer_logs(raw_logs), checked).drop("block_hash", "received_at"), place, "seq")
     in_store = (
         transfers.where("is_canonical")
         .join(checked.selectExpr("number AS block_number", "chain_id"), TRANSFER_HEIGHT, "left_semi")

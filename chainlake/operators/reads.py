@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainlake.operators.headers import current_headers, in_blocks
+from chainlake.operators.headers import current_hashes, current_headers, in_blocks
 from chainlake.primitives.keyed import first_by, last_by, matching, splittable
-from chainlake.primitives.ranges import bucket_of, covered_buckets, fan_out_join, paginate
-from chainlake.primitives.running import Running, find_hot_keys, with_running
+from chainlake.primitives.ranges import bucket_of, covered_buckets, fan_out_join, paginate, within_ranges
 from chainlake.sources.schemas import HEIGHT_KEY, TRANSFER_COLUMNS, TRANSFER_HEIGHT
-from chainlake.sources.scratch import materialize
+from chainlake.sources.scratch import materialize, pin
 
 BLOCK_COLUMNS = ["id", "hash", "number", "parent_hash", "block_time"]
 
@@ -58,7 +57,7 @@ def transfers_by_key(requests: DataFrame, transfers: DataFrame) -> DataFrame:
 def block_pages(requests: DataFrame, blocks: DataFrame) -> DataFrame:
     """Pages of each chain's canonical blocks, by falling number and then rising id."""
     canonical = blocks.where("is_canonical").selectExpr("chain_id", *BLOCK_COLUMNS, "~number AS age")
-    return _pages(requests.where("op = 'list_blocks'"), canonical, ["chain_id"], ["age", "id"]).drop("age")
+    return paginate(requests.where("op = 'list_blocks'"), canonical, ["chain_id"], ["age", "id"]).drop("age")
 
 
 def transfer_pages(requests: DataFrame, transfers: DataFrame) -> DataFrame:
@@ -66,45 +65,43 @@ def transfer_pages(requests: DataFrame, transfers: DataFrame) -> DataFrame:
     key = ["tx_hash", "chain_id"]
     asked = requests.where("op = 'list_transfers'").withColumnRenamed("hash", "tx_hash")
     listed = materialize(matching(transfers, asked, key).select(*TRANSFER_COLUMNS))
-    return _pages(asked, listed, key, ["log_index"], find_hot_keys(listed, key))
-
-
-def _pages(
-    requests: DataFrame, rows: DataFrame, key: list[str], order: list[str], hot_keys: DataFrame | None = None
-) -> DataFrame:
-    ranked = with_running(rows, key, order, hot_keys=hot_keys, rank=Running("sum", "1"))
-    return paginate(requests, ranked, rows.groupBy(*key).count(), key)
+    return paginate(asked, listed, key, ["log_index"])
 
 
 def logs_in_ranges(requests: DataFrame, logs: DataFrame, headers: DataFrame) -> DataFrame:
     """For each range request, the given well-formed logs that lie in the node's current blocks of that range."""
-    wanted, current = _resolve_ranges(requests, headers)
+    ranges = _RangeRequests(requests, headers)
+    current = in_blocks(ranges.narrow(logs, "block_number"), current_hashes(ranges.covered_headers))
     columns = ["block_number", "log_index", "chain_id", "tx_hash", "address", "topics", "data"]
-    once = first_by(in_blocks(logs, current).select(*columns, "seq"), ["block_number", "log_index", "chain_id"], "seq")
-    return _serve_ranges(wanted, once, "block_number").select("request_id", *columns)
+    once = first_by(current.select(*columns, "seq"), ["block_number", "log_index", "chain_id"], "seq")
+    return ranges.serve(once, "block_number").select("request_id", *columns)
 
 
 def headers_in_ranges(requests: DataFrame, headers: DataFrame) -> DataFrame:
     """For each range request, the node's current headers in that range."""
-    wanted, current = _resolve_ranges(requests, headers)
-    return _serve_ranges(wanted, current, "number").select(
-        "request_id", *HEIGHT_KEY, "hash", "parent_hash", "unix_time"
-    )
+    ranges = _RangeRequests(requests, headers)
+    served = ranges.serve(current_headers(ranges.covered_headers), "number")
+    return served.select("request_id", *HEIGHT_KEY, "hash", "parent_hash", "unix_time")
 
 
-def _resolve_ranges(requests: DataFrame, headers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The buckets of heights that each request covers, and the current headers in any of them."""
-    ranges = requests.where("op = 'logs_in_range'").selectExpr(
-        "request_id", "chain_id", "number AS low", "to_number AS high"
-    )
-    wanted = materialize(covered_buckets(ranges, headers, ["chain_id"], "number"))
-    covered = matching(headers.select("*", bucket_of("number")), wanted, _BUCKET)
-    return wanted, splittable(current_headers(covered))
+class _RangeRequests:
+    """The queued ranges of heights, resolved to the buckets in which the node has headers."""
+
+    def __init__(self, requests: DataFrame, headers: DataFrame):
+        asked = requests.where("op = 'logs_in_range'")
+        ranges = asked.selectExpr("request_id", "chain_id", "number AS low", "to_number AS high")
+        self._wanted = materialize(covered_buckets(ranges, headers, ["chain_id"], "number"))
+        self._hulls = pin(self._wanted.groupBy("chain_id").agg(F.expr("min(low) AS low"), F.expr("max(high) AS high")))
+        nearby = self.narrow(headers, "number").select("*", bucket_of("number"))
+        self.covered_headers = matching(nearby, self._wanted, _BUCKET)
 
+    def narrow(self, rows: DataFrame, height: str) -> DataFrame:
+        """Keep a scan away from the heights below and above all ranges of a chain."""
+        return within_ranges(rows, self._hulls, "chain_id", height)
 
-def _serve_ranges(wanted: DataFrame, rows: DataFrame, height: str) -> DataFrame:
-    joined = fan_out_join(wanted, rows.select("*", bucket_of(height)), _BUCKET, "request_id")
-    return joined.where(f"{height} BETWEEN low AND high")
+    def serve(self, rows: DataFrame, height: str) -> DataFrame:
+        joined = fan_out_join(self._wanted, rows.select("*", bucket_of(height)), _BUCKET, "request_id")
+        return joined.where(f"{height} BETWEEN low AND high")
 
 
 def store_status(blocks: DataFrame, transfers: DataFrame) -> DataFrame:

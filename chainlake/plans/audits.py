@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chainlake.operators import audits
-from chainlake.operators.logs import transfer_logs, well_formed_logs
+from chainlake.operators.logs import well_formed_logs
 from chainlake.sources.tables import read_table, read_tables
 
 
@@ -39,10 +39,8 @@ def audit_write_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_store_against_node(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile stored transfers with the node's logs, to find lost, surplus and stale ones."""
-    blocks, transfers, headers, logs = read_tables(
-        spark, data_dir, "stored_blocks", "stored_transfers", "raw_blocks", "raw_logs"
-    )
-    return audits.store_against_node(blocks, transfers, headers, transfer_logs(logs))
+    tables = read_tables(spark, data_dir, "stored_blocks", "stored_transfers", "raw_blocks", "raw_logs")
+    return audits.store_against_node(*tables)
 
 
 def audit_partial_logs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from chainlake.primitives.keyed import splittable
+from chainlake.primitives.keyed import matching, splittable
+from chainlake.primitives.running import ID_SPAN_BITS
 from chainlake.sources.files import count_input_files
 from chainlake.sources.scratch import materialize, pin
 
@@ -35,6 +36,11 @@ def within_ranges(rows: DataFrame, ranges: DataFrame, key: str, position: str) -
     return rows.join(pin(ranges), key).where(f"{position} BETWEEN low AND high").select(*rows.columns)
 
 
+def extent(rows: DataFrame, key: str, position: str) -> DataFrame:
+    """The range from each key's lowest position through its highest, for `within_ranges`."""
+    return rows.groupBy(key).agg(F.expr(f"min({position}) AS low"), F.expr(f"max({position}) AS high"))
+
+
 def _range_filter(ranges: list[Row], key: str, position: str) -> str:
     """Nested like a binary search over the keys, so that a row meets few comparisons."""
     middle = len(ranges) // 2
@@ -92,23 +98,36 @@ def covered_buckets(ranges: DataFrame, points: DataFrame, key: Sequence[str], po
     return matched.drop("_cell", "_shift")
 
 
-def paginate(requests: DataFrame, ranked: DataFrame, sizes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Serve a page of its key's rows to each request, with each row's `position` on the page, from 1.
+def paginate(requests: DataFrame, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Serve each request (`request_id`, `page_offset`, `page_limit`) a page of its key's rows in `order`.
 
-    `requests` have `request_id`, `page_offset` and `page_limit`. `ranked` numbers each key's rows from 1 in
-    `rank`, and `sizes` has their `count`. A request visits only the ranks on its page, however deep it lies.
+    `position` is a row's place on the page, from 1. The first `order` column must be an integer. Counting the
+    rows in each span of it shows where every page lies, so only the spans that hold a page are sorted.
     """
-    first, last = f"shiftright(skipped + 1, {_PAGE_CHUNK_BITS})", f"shiftright(last_rank, {_PAGE_CHUNK_BITS})"
-    wanted = materialize(
-        requests.selectExpr("request_id", *key, "bigint(page_offset) AS skipped", "page_limit")
-        .join(splittable(sizes), list(key))
-        .where("page_limit > 0 AND skipped >= 0 AND skipped < count")
-        .selectExpr("request_id", *key, "skipped", "least(skipped + page_limit, count) AS last_rank")
-        .withColumn("_chunk", F.expr(f"explode(sequence({first}, {last}))"))
+    span_key, same_key = [*key, "_span"], f"PARTITION BY {', '.join(key)}"
+    spanned = rows.withColumn("_span", F.shiftright(order[0], ID_SPAN_BITS))
+    before = F.expr(f"sum(count) OVER ({same_key} ORDER BY _span) - count")
+    spans = materialize(spanned.groupBy(*span_key).count().withColumn("_before", before))
+
+    def with_chunks(frame: DataFrame, first_rank: str, last_rank: str) -> DataFrame:
+        chunks = f"sequence(shiftright({first_rank}, {_PAGE_CHUNK_BITS}), shiftright({last_rank}, {_PAGE_CHUNK_BITS}))"
+        return frame.withColumn("_chunk", F.expr(f"explode({chunks})"))
+
+    pages = (
+        requests.selectExpr("request_id", *key, "bigint(page_offset) AS _skipped", "page_limit")
+        .join(splittable(spans.groupBy(*key).agg(F.expr("sum(count) AS size"))), list(key))
+        .where("page_limit > 0 AND _skipped >= 0 AND _skipped < size")
+        .selectExpr("request_id", *key, "_skipped", "least(_skipped + page_limit, size) AS _last")
+    )
+    wanted = materialize(with_chunks(pages, "_skipped + 1", "_last"))
+    needed = matching(with_chunks(spans, "_before + 1", "_before + count"), wanted, [*key, "_chunk"])
+    ranked = (
+        spanned.join(needed.select(*span_key, "_before").distinct(), span_key)
+        .withColumn("_rank", F.expr(f"_before + row_number() OVER ({same_key}, _span ORDER BY {', '.join(order)})"))
+        .withColumn("_chunk", F.shiftright("_rank", _PAGE_CHUNK_BITS))
     )
-    chunks = ranked.withColumn("_chunk", F.shiftright("rank", _PAGE_CHUNK_BITS))
     return (
-        fan_out_join(wanted, chunks, [*key, "_chunk"], "request_id")
-        .where("rank > skipped AND rank <= last_rank")
-        .selectExpr("request_id", "int(rank - skipped) AS position", *ranked.drop("rank").columns)
+        fan_out_join(wanted, ranked, [*key, "_chunk"], "request_id")
+        .where("_rank > _skipped AND _rank <= _last")
+        .selectExpr("request_id", "int(_rank - _skipped) AS position", *rows.columns)
     )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from chainlake.primitives.concurrency import concurrently
 from chainlake.primitives.keyed import DELETED, difference, last_by, matching, overlay
-from chainlake.primitives.ranges import within_ranges
+from chainlake.primitives.ranges import extent, within_ranges
 from chainlake.sources import files
 from chainlake.sources.schemas import BLOCK_KEY, SCHEMAS, TRANSFER_KEY
 from chainlake.sources.scratch import materialize, shared_dir
@@ -119,8 +119,7 @@ class Snapshot:
     def read_matching(self, table: Table, probes: DataFrame, on: Sequence[str]) -> DataFrame:
         """The rows that agree with some probe in the columns `on`."""
         if self.holds(table) and table.position in on:
-            extent = F.min(table.position).alias("low"), F.max(table.position).alias("high")
-            rows = self.read_ranges(table, probes.groupBy("chain_id").agg(*extent))
+            rows = self.read_ranges(table, extent(probes, "chain_id", table.position))
         else:
             rows = self.read(table)
         return matching(rows, probes, on)

@@ -114,15 +114,15 @@ def test_ranges_as_a_filter_and_as_a_join(spark, scattered, monkeypatch, limit):
     assert_rows(ranges.within_ranges(scattered, bounds, "key", "position"), rows_of(expected))
 
 
-def test_pages_that_cross_chunks_of_ranks(spark, small_tasks):
+def test_pages_that_cross_spans_and_chunks(spark, small_tasks):
     pages = [(0, 0, 3), (1, 250, 10), (2, 255, 1), (3, 100, 2**31 - 1), (4, 999, 5), (5, 1000, 5)]
     requests = spark.createDataFrame(
         pages, "request_id INT, page_offset INT, page_limit INT"
     ).withColumn("key", F.lit(1))
-    ranked = spark.range(1, 1001).selectExpr("1 AS key", "id AS rank", "id")
+    rows = spark.range(-50_000, 50_000, 100).selectExpr("1 AS key", "id")
     expected = [
         {"request_id": request, "position": position, "key": 1, "id": row}
         for request, offset, limit in pages
-        for position, row in enumerate(range(1, 1001)[offset : offset + limit], start=1)
+        for position, row in enumerate(range(-50_000, 50_000, 100)[offset : offset + limit], start=1)
     ]
-    assert_rows(ranges.paginate(requests, ranked, ranked.groupBy("key").count(), ["key"]), expected)
+    assert_rows(ranges.paginate(requests, rows, ["key"], ["id"]), expected)
