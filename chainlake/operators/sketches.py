@@ -92,10 +92,13 @@ def token_overlap(transfers: DataFrame, min_users: int = 10, min_similarity: flo
         splittable(users.join(splittable(levels), "token"))
         .where(_is_sampled("user", "level"))
         .groupBy("token", "users", "level")
-        .agg(F.expr("collect_list(user) AS sample"))
+        .agg(
+            F.expr("collect_list(user) AS sample"), F.expr(f"count_if({_is_sampled('user', '(level + 1)')}) AS thinned")
+        )
     )
-    level = "greatest(a.level, b.level)"
-    sample_a, sample_b = _thinned("a.sample", level), _thinned("b.sample", level)
+    # Shared users are in both samples, and so already at the rate of the coarser one.
+    size_a = "IF(a.level < b.level, a.thinned, size(a.sample))"
+    size_b = "IF(b.level < a.level, b.thinned, size(b.sample))"
     return (
         _candidate_pairs(samples)
         .join(samples.alias("a"), F.expr("token_a = a.token"))
@@ -105,8 +108,10 @@ def token_overlap(transfers: DataFrame, min_users: int = 10, min_similarity: flo
             "token_b",
             "a.users AS users_a",
             "b.users AS users_b",
-            f"size(array_intersect({sample_a}, {sample_b})) / size(array_union({sample_a}, {sample_b})) AS similarity",
+            "size(array_intersect(a.sample, b.sample)) AS shared",
+            f"shared / ({size_a} + {size_b} - shared) AS similarity",
         )
+        .drop("shared")
         .where(f"similarity >= {min_similarity}")
     )
 
@@ -115,18 +120,11 @@ def _is_sampled(user: str, level: str) -> str:
     return f"shiftright({user}, 63 - 2 * {level}) = 0"
 
 
-def _thinned(sample: str, level: str) -> str:
-    return f"filter({sample}, member -> {_is_sampled('member', level)})"
-
-
 def _candidate_pairs(samples: DataFrame) -> DataFrame:
     levels = f"explode(sequence(level, IF(users > {SAMPLE_USERS // 4}, level + 1, level))) AS level"
-    band_keys = F.arrow_udf(_band_keys, ArrayType(LongType()))
-    bands = materialize(
-        samples.selectExpr("token", "users", "sample", levels).select(
-            "token", "users", F.explode(band_keys(F.expr(_thinned("sample", "level")))).alias("band")
-        )
-    )
+    members = F.expr(f"filter(sample, member -> {_is_sampled('member', 'level')})")
+    band = F.explode(F.arrow_udf(_band_keys, ArrayType(LongType()))(members)).alias("band")
+    bands = materialize(samples.selectExpr("token", "users", "sample", levels).select("token", "users", band))
     shared = materialize(matching(bands, bands.groupBy("band").count().where("count > 1"), ["band"]))
     left, right = (shared.selectExpr("band", f"token AS token_{side}", f"users AS users_{side}") for side in "ab")
     return (

@@ -5,11 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from chainlake.operators import graph, reorgs
-from chainlake.primitives import contraction, quadrant, ranges, running
 from chainlake.session import session_builder
 from tests.dirty_data import dirty_tables
-from tests.support import Dataset
+from tests.support import Dataset, shrink_tasks
 
 
 @pytest.fixture(scope="session")
@@ -47,13 +45,7 @@ def dirty(tmp_path_factory) -> Dataset:
 
 @pytest.fixture
 def small_tasks(monkeypatch) -> None:
-    """Make small inputs take the paths of large ones: hot keys, and many grid cells, chunks and salts."""
-    monkeypatch.setattr(quadrant, "POINTS_PER_STRIP", 150)
-    monkeypatch.setattr(contraction, "CHUNK_ROWS", 12)
-    monkeypatch.setattr(running, "HOT_KEY_ROWS", 8)
-    monkeypatch.setattr(ranges, "REQUESTS_PER_SALT", 2)
-    monkeypatch.setattr(reorgs, "SEQ_TILE_BITS", 15)
-    monkeypatch.setattr(graph, "LINKS_PER_SALT", 3)
+    shrink_tasks(monkeypatch)
 
 
 @pytest.fixture(params=["sample", "dirty"])

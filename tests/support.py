@@ -1,6 +1,7 @@
-"""Writing input tables and comparing results."""
+"""Writing input tables, running jobs and comparing results."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from pathlib import Path
 from uuid import uuid4
@@ -11,6 +12,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from chainlake.operators import graph, reorgs
+from chainlake.primitives import contraction, quadrant, ranges, running
 from chainlake.sources.schemas import SCHEMAS
 
 _ARROW_TYPES = {
@@ -64,6 +67,23 @@ class Dataset:
             return [dict(zip(names, row)) for row in cursor.fetchall()]
 
 
+def shrink_tasks(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make small inputs take the paths of large ones: hot keys, and many grid cells, chunks and salts."""
+    monkeypatch.setattr(quadrant, "POINTS_PER_STRIP", 150)
+    monkeypatch.setattr(contraction, "CHUNK_ROWS", 12)
+    monkeypatch.setattr(running, "HOT_KEY_ROWS", 8)
+    monkeypatch.setattr(ranges, "REQUESTS_PER_SALT", 2)
+    monkeypatch.setattr(reorgs, "SEQ_TILE_BITS", 15)
+    monkeypatch.setattr(graph, "LINKS_PER_SALT", 3)
+
+
+def run_selected(request: pytest.FixtureRequest, action: Callable[[str], object]) -> dict[str, Future]:
+    """In a fixture, run `action` for the `name` of each selected test that uses it. Small jobs overlap well."""
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(action, name) for name in sorted({item.callspec.params["name"] for item in users})}
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 

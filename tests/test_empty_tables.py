@@ -3,16 +3,17 @@
 import pytest
 
 from chainlake.jobs import find_jobs
-from tests.support import Dataset
+from tests.support import Dataset, run_selected
 
 JOBS = find_jobs()
 
 
 @pytest.fixture(scope="module")
-def empty(tmp_path_factory) -> Dataset:
-    return Dataset.create(tmp_path_factory.mktemp("empty"))
+def results_without_input(request, spark, tmp_path_factory):
+    empty = Dataset.create(tmp_path_factory.mktemp("empty"))
+    return run_selected(request, lambda name: JOBS[name](spark, empty.path).collect())
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_no_rows_in_no_rows_out(spark, empty, name):
-    assert JOBS[name](spark, empty.path).collect() == []
+def test_no_rows_in_no_rows_out(results_without_input, name):
+    assert results_without_input[name].result() == []
