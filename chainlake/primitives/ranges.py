@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from chainlake.primitives.keyed import matching, splittable
-from chainlake.primitives.running import ID_SPAN_BITS
-from chainlake.sources.files import count_input_files
+from chainlake.primitives.running import span_bits_for
+from chainlake.sources.files import input_bytes
 from chainlake.sources.scratch import materialize, pin
 
 # Stands for the open end of a range of heights, ids or times.
@@ -17,6 +17,7 @@ ALWAYS_PUSHED_RANGES = 32
 MAX_PUSHED_RANGES = 1024
 REQUESTS_PER_SALT = 1024
 
+_BYTES_PER_PUSHED_RANGE = 128 << 20
 _PIECE = 4096
 _BUCKET_BITS = 4
 _LEVEL_BITS = 6
@@ -27,11 +28,12 @@ def within_ranges(rows: DataFrame, ranges: DataFrame, key: str, position: str) -
     """The rows whose position lies from `low` through `high` of their integer key's one row in `ranges`.
 
     The ranges become a filter, with which the scan skips files and pages. A long filter takes seconds to plan,
-    so if there are too many ranges, or fewer files than ranges, they are joined instead.
+    so ranges that are too many for the size of the table are joined instead.
     """
     ranges = ranges.where("low <= high").select(key, "low", "high")
-    listed = ranges.take(MAX_PUSHED_RANGES + 1)
-    if len(listed) <= ALWAYS_PUSHED_RANGES or len(listed) <= min(MAX_PUSHED_RANGES, count_input_files(rows)):
+    limit = min(ALWAYS_PUSHED_RANGES + input_bytes(rows) // _BYTES_PER_PUSHED_RANGE, MAX_PUSHED_RANGES)
+    listed = ranges.take(limit + 1)
+    if len(listed) <= limit:
         return rows.where(_range_filter(sorted(listed), key, position) if listed else "false")
     return rows.join(pin(ranges), key).where(f"{position} BETWEEN low AND high").select(*rows.columns)
 
@@ -105,7 +107,7 @@ def paginate(requests: DataFrame, rows: DataFrame, key: Sequence[str], order: Se
     rows in each span of it shows where every page lies, so only the spans that hold a page are sorted.
     """
     span_key, same_key = [*key, "_span"], f"PARTITION BY {', '.join(key)}"
-    spanned = rows.withColumn("_span", F.shiftright(order[0], ID_SPAN_BITS))
+    spanned = rows.withColumn("_span", F.shiftright(order[0], span_bits_for(rows)))
     before = F.expr(f"sum(count) OVER ({same_key} ORDER BY _span) - count")
     spans = materialize(spanned.groupBy(*span_key).count().withColumn("_before", before))
 

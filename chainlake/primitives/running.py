@@ -12,11 +12,13 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainlake.sources.files import input_bytes
 from chainlake.sources.scratch import pin
 
-# A span covers 2^bits positions: 16,384 ids or heights, or 18 minutes counted in microseconds.
-ID_SPAN_BITS = 14
+# A span covers 2^bits positions. For times in microseconds, that is 18 minutes.
 TIME_SPAN_BITS = 30
+_MIN_SPAN_BITS, _MAX_SPAN_BITS = 8, 21
+_BYTES_PER_ROW = 32
 
 # A key counts as hot from about this many rows.
 HOT_KEY_ROWS = 8192
@@ -41,6 +43,12 @@ _CONTINUE = {
 }
 
 
+def span_bits_for(rows: DataFrame) -> int:
+    """For ids and heights: spans of about the square root of the input's rows, so that there are as many spans."""
+    estimated_rows = input_bytes(rows) // _BYTES_PER_ROW
+    return min(max(estimated_rows.bit_length() // 2 + 1, _MIN_SPAN_BITS), _MAX_SPAN_BITS)
+
+
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys with many rows, judged from a sample. They decide how work is split, and never a result."""
     sample = rows.select(*key).sample(_SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS, seed=0)
@@ -53,7 +61,7 @@ def with_running(
     order: Sequence[str],
     *,
     descending: bool = False,
-    span_bits: int = ID_SPAN_BITS,
+    span_bits: int | None = None,
     hot_keys: DataFrame | None = None,
     **aggregates: Running,
 ) -> DataFrame:
@@ -83,7 +91,7 @@ def with_running(
         carries.append(f"{scan(aggregate.function, carried, key, ['_span'], False)} AS {carried}")
         results.append(f"{_CONTINUE[aggregate.function].format(carried=carried, local=local)} AS {name}")
 
-    spans = to_split = rows.withColumn("_span", F.shiftright(order[0], span_bits))
+    spans = to_split = rows.withColumn("_span", F.shiftright(order[0], span_bits or span_bits_for(rows)))
     if hot_keys is not None:
         to_split = spans.join(hot_keys, list(key), "left_semi")
         flagged = spans.join(hot_keys.selectExpr("*", "true AS _is_hot"), list(key), "left")
@@ -105,7 +113,7 @@ def join_as_of(
     value: str,
     *,
     forward: bool = False,
-    span_bits: int = ID_SPAN_BITS,
+    span_bits: int | None = None,
     hot_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Give each probe the `value` of its key's nearest fact strictly before it, or after it if `forward`.
@@ -116,9 +124,8 @@ def join_as_of(
     timeline = probes.withColumn("_tie", F.lit(forward)).unionByName(
         facts.select(*key, at, value, F.lit(not forward).alias("_tie")), allowMissingColumns=True
     )
+    nearest = Running("last", value)
     scanned = with_running(
-        timeline, key, [at, "_tie"], descending=forward, span_bits=span_bits, hot_keys=hot_keys, _nearest=Running(
-            "last", value
-        )
+        timeline, key, [at, "_tie"], descending=forward, span_bits=span_bits, hot_keys=hot_keys, _nearest=nearest
     )
     return scanned.where(F.col("_tie") == forward).selectExpr(*probes.columns, f"_nearest AS {value}")

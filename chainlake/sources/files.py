@@ -21,9 +21,10 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def count_input_files(rows: DataFrame) -> int:
-    """Like the length of `inputFiles`, without fetching every name."""
-    return len(rows._jdf.inputFiles())
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the largest source that the rows are computed from, as far as Spark knows without reading it."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(sources.apply(i).computeStats().sizeInBytes()) for i in range(sources.size()))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

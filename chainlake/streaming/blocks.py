@@ -12,10 +12,10 @@ from chainlake.operators.headers import fetches, lower_cased
 from chainlake.operators.settings import DEFAULT_DEPTH
 from chainlake.plans.maintenance import finalize_up_to
 from chainlake.primitives.keyed import difference
-from chainlake.primitives.ranges import MAX_POSITION
+from chainlake.primitives.ranges import MAX_POSITION, extent, within_ranges
 from chainlake.sources.schemas import BLOCK_KEY, HEIGHT_KEY
 from chainlake.sources.scratch import materialize, pin
-from chainlake.sources.store import BLOCKS, Store, Table, Transaction
+from chainlake.sources.store import BLOCKS, Snapshot, Store, Table, Transaction
 from chainlake.sources.tables import read_table, seeded_store, stream_table
 from chainlake.streaming.chain_state import advance_tips
 from chainlake.streaming.runner import Polling, follow
@@ -122,25 +122,27 @@ def merge_polls(transaction: Transaction, polls: DataFrame, settings: DataFrame)
 def merge_alerts(transaction: Transaction, headers: DataFrame) -> None:
     """Go back to the view that each chain had just before its lowest new seq, and follow it from there.
 
-    A batch that arrives in order goes back nowhere. Heights below all those followed again play no part.
+    A batch that arrives in order goes back nowhere. A late header can change or withdraw earlier alerts.
     """
     before = transaction.before
-    fetched = materialize(fetches(headers))
-    stale_alerts = before.read(REORG_ALERTS)
+    fetched, stale_alerts = materialize(fetches(headers)), before.read(REORG_ALERTS)
     if before.holds(VIEWED_HEADERS):
-        rewinds = pin(headers.groupBy("chain_id").agg(F.expr("min(seq) AS since")))
-        viewed = before.read(VIEWED_HEADERS).join(rewinds, "chain_id")
-        fetched = materialize(fetched.unionByName(viewed.where("seq >= since").select(*fetched.columns)).distinct())
-        heights = fetched.groupBy("chain_id").agg(F.expr("min(number) AS low"), F.lit(MAX_POSITION).alias("high"))
-        view = before.read_ranges(VIEWED_HEADERS, heights).join(rewinds, "chain_id")
-        fetched = fetched.unionByName(
-            view.where("seq < since AND (undone_by < since) IS NOT TRUE").select(*fetched.columns)
-        )
-        stale_alerts = before.read_ranges(
-            REORG_ALERTS, rewinds.selectExpr("chain_id", "since AS low", f"{MAX_POSITION} AS high")
-        )
-    alerts = replacements.replacing_fetches(fetched)
-    undone = transaction.add(VIEWED_HEADERS, replacements.with_undone_by(fetched, alerts))
-    transaction.add(
-        REORG_ALERTS, difference(stale_alerts, replacements.with_undone_heights(alerts, undone), REORG_ALERTS.key)
-    )
+        redone = pin(extent(fetched, "chain_id", "seq").withColumn("high", F.lit(MAX_POSITION)))
+        fetched, stale_alerts = _with_earlier_view(before, fetched, redone), before.read_ranges(REORG_ALERTS, redone)
+    replacing = replacements.replacing_fetches(fetched)
+    undone = transaction.add(VIEWED_HEADERS, replacements.with_undone_by(fetched, replacing))
+    alerts = replacements.with_undone_heights(replacing, undone)
+    transaction.add(REORG_ALERTS, difference(stale_alerts, alerts, REORG_ALERTS.key))
+
+
+def _with_earlier_view(before: Snapshot, fetched: DataFrame, redone: DataFrame) -> DataFrame:
+    """All fetches in the `redone` range of seqs, and those that were in the view at its start.
+
+    Heights below all fetches in that range play no part.
+    """
+    known = within_ranges(before.read(VIEWED_HEADERS), redone, "chain_id", "seq").drop("undone_by")
+    followed = materialize(fetched.unionByName(known).distinct())
+    heights = extent(followed, "chain_id", "number").withColumn("high", F.lit(MAX_POSITION))
+    nearby = before.read_ranges(VIEWED_HEADERS, heights).join(redone, "chain_id")
+    view = nearby.where("seq < low AND (undone_by < low) IS NOT TRUE")
+    return followed.unionByName(view.select(*followed.columns))

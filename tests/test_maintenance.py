@@ -23,9 +23,8 @@ def with_actions(after: dict, stored: set, saved: set) -> list[dict]:
 
 
 def test_upsert_blocks(spark, dataset):
-    database, headers = models.Database(dataset.rows("stored_blocks")), models.fetched_headers(
-        dataset.rows("raw_blocks")
-    )
+    database = models.Database(dataset.rows("stored_blocks"))
+    headers = models.fetched_headers(dataset.rows("raw_blocks"))
     stored = set(database.blocks)
     for header in headers:
         database.save_block(header)
@@ -36,9 +35,8 @@ def test_upsert_blocks(spark, dataset):
 
 
 def test_upsert_transfers(spark, dataset):
-    database, logs = models.Database((), dataset.rows("stored_transfers")), models.decoded_logs(
-        dataset.rows("raw_logs")
-    )
+    database = models.Database((), dataset.rows("stored_transfers"))
+    logs = models.decoded_logs(dataset.rows("raw_logs"))
     stored = set(database.transfers)
     for log in logs:
         database.save_transfer(log)

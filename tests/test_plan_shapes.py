@@ -11,7 +11,7 @@ from chainlake.operators.logs import transfer_logs
 from chainlake.plans import ingestion, monitoring, reads, tokens
 from chainlake.primitives.keyed import matching
 from chainlake.primitives.ranges import within_ranges
-from chainlake.primitives.running import find_hot_keys
+from chainlake.primitives.running import find_hot_keys, span_bits_for
 from chainlake.sources import scratch
 from chainlake.sources.tables import read_table
 
@@ -75,6 +75,11 @@ def test_a_hot_key_of_a_join_is_split_even_before_a_grouping_by_it(skewed):
     assert "skew=true" in plan_of(sums)
 
 
+def test_spans_widen_with_the_input(spark):
+    widths = [2 ** span_bits_for(spark.range(rows).where("id > 0")) for rows in (10**3, 10**8, 10**12)]
+    assert widths == [256, 8192, 2**20]
+
+
 def test_only_hot_keys_are_found(skewed):
     assert find_hot_keys(skewed, ["key"]).collect() == [(1,)]
 
