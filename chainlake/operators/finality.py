@@ -62,14 +62,14 @@ def lag_episodes(polls: DataFrame, events: DataFrame, settings: DataFrame) -> Da
     answered = polls.where("tip IS NOT NULL").select("poll_id", "chain_id", "polled_at", "tip").distinct()
     probes = answered.withColumn("moment", epoch_micros("polled_at") + 1)
     measured = join_as_of(probes, progress, ["chain_id"], "moment", "height", span_bits=TIME_SPAN_BITS)
-    judged = materialize(
+    assessed = materialize(
         with_settings(measured.where("height IS NOT NULL"), settings).selectExpr(
             "poll_id", "chain_id", "polled_at", "tip - height AS lag", f"{IS_LAGGING} AS is_lagging"
         )
     )
     next_healthy = Running("last", "IF(is_lagging, NULL, struct(poll_id, polled_at))")
     return (
-        with_running(judged, ["chain_id"], ["poll_id"], descending=True, recovery=next_healthy)
+        with_running(assessed, ["chain_id"], ["poll_id"], descending=True, recovery=next_healthy)
         .where("is_lagging")
         .groupBy("chain_id", "recovery")
         .agg(

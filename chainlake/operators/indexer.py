@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from chainlake.operators import mutations
 from chainlake.operators.headers import chain_tips, current_headers
 from chainlake.operators.settings import IS_LAGGING, with_settings
-from chainlake.primitives.keyed import matching
 from chainlake.primitives.ranges import MAX_POSITION, within_ranges
-from chainlake.sources.schemas import BLOCK_KEY, HEIGHT_KEY, TRANSFER_KEY
+from chainlake.sources.schemas import BLOCK_KEY, HEIGHT_KEY
 from chainlake.sources.scratch import pin
 
 # The search for a common ancestor gives up when more heights than this mismatch.
@@ -136,10 +135,9 @@ def affected_blocks(blocks: DataFrame, plans: DataFrame) -> DataFrame:
     return rewritten.unionByName(maturing.where("(number >= first_height) IS NOT TRUE").select(*blocks.columns))
 
 
-def affected_transfers(transfers: DataFrame, plans: DataFrame, decoded: DataFrame) -> DataFrame:
-    """The stored transfers that the plans roll back, or that are saved again at whatever height."""
-    lost = within_ranges(transfers, _from_first_height(plans.where("ancestor IS NOT NULL")), "chain_id", "block_number")
-    return lost.unionByName(matching(transfers, decoded, TRANSFER_KEY)).distinct()
+def rolled_back_ranges(plans: DataFrame) -> DataFrame:
+    """The heights, `low` through `high`, that the plans roll back."""
+    return _from_first_height(plans.where("ancestor IS NOT NULL"))
 
 
 def index_blocks(blocks: DataFrame, plans: DataFrame, headers: DataFrame, last_id: Column, now: Column) -> DataFrame:
@@ -163,7 +161,7 @@ def unprocessed_ranges(blocks: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def judge_half_done(blocks: DataFrame, raw_logs: DataFrame) -> DataFrame:
+def assess_half_done(blocks: DataFrame, raw_logs: DataFrame) -> DataFrame:
     """Decide what can be done about each canonical block without a processed mark.
 
     One above the last processed block is left alone, since marking it would move the point of resumption.

@@ -76,7 +76,7 @@ def predict_durations(events: DataFrame, transfers: DataFrame) -> DataFrame:
 def predict_replacements(headers: DataFrame) -> DataFrame:
     """Give held-out blocks their `risk` of being replaced, from what was known when each was first seen.
 
-    A block that opens its height is judged by how late it came. A challenger is late by nature, so it gets a
+    A block that opens its height is rated by how late it came. A challenger is late by nature, so it gets a
     rate of its own.
     """
     delay = F.greatest(epoch_micros("received_at") / 1e6 - F.col("unix_time"), F.lit(0))

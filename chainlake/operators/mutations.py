@@ -133,7 +133,7 @@ def blocks_to_delete(blocks: DataFrame, edits: DataFrame) -> DataFrame:
     return matching(blocks, by_id, ["id", "chain_id"]).union(matching(blocks, by_hash, ["hash", "chain_id"]))
 
 
-def judge_corrections(blocks: DataFrame, edits: DataFrame) -> DataFrame:
+def assess_corrections(blocks: DataFrame, edits: DataFrame) -> DataFrame:
     """Give each queued update its `verdict`.
 
     'invalid' ones lack a value or have a hash that is too long, 'unmatched' ones name no block, and all but
@@ -175,7 +175,7 @@ def judge_corrections(blocks: DataFrame, edits: DataFrame) -> DataFrame:
 
 
 def correct_blocks(blocks: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Apply `judge_corrections`. Adds `outcome` and the `edit_id` that decided it."""
+    """Apply `assess_corrections`. Adds `outcome` and the `edit_id` that decided it."""
     deciding = verdicts.where("verdict IN ('updated', 'refused')").selectExpr(
         "block_id AS id", "edit_id", "verdict", f"struct({', '.join(_CORRECTED_COLUMNS)}) AS fix"
     )

@@ -17,9 +17,9 @@ from chainlake.sources.scratch import materialize, materialize_lookup, pin
 
 CANDIDATE_DEPTHS = (0, 1, 2, 3, 6, 12, 64)
 
-# One task traces the mismatches among 8,192 heights and a million consecutive fetches.
+# One task traces the mismatches among 8,192 heights and 262,144 consecutive fetches.
 _HEIGHT_TILE_BITS = 13
-SEQ_TILE_BITS = 20
+SEQ_TILE_BITS = 18
 
 
 def parent_mismatches(headers: DataFrame) -> DataFrame:
@@ -56,12 +56,14 @@ def reorg_depths(headers: DataFrame) -> DataFrame:
         )
     )
     first_reader, last_reader = (f"shiftright(number + {n}, {_HEIGHT_TILE_BITS})" for n in (1, MAX_REORG_DEPTH + 1))
+    tiles = pin(mismatches.groupBy(*tile).agg(F.expr("min(number) AS lowest"), F.expr("max(number) AS highest")))
     history = (
         fetches(headers)
         .selectExpr("*", "false AS is_summary")
         .unionByName(_first_and_last_fetches(headers).selectExpr("*", "true AS is_summary"))
         .withColumn("height_tile", F.expr(f"explode(sequence({first_reader}, {last_reader}))"))
-        .join(pin(mismatches.select(*tile).distinct()), ["height_tile", "chain_id"])
+        .join(tiles, ["height_tile", "chain_id"])
+        .where(f"number BETWEEN lowest - {MAX_REORG_DEPTH + 1} AND highest")
         .where(f"is_summary = (shiftright(seq, {SEQ_TILE_BITS}) != seq_tile)")
     )
     traced = cogroup(mismatches, history, tile)

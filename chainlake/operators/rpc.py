@@ -157,6 +157,6 @@ def _unpack(rows: DataFrame, parsed: Column) -> DataFrame:
 
 def _with_verdict(parsed: DataFrame, flaw: Column, *columns: Column | str) -> DataFrame:
     """Each row once, with its `reason` and, only if there is one, the offending `body`."""
-    judged = parsed.withColumn("reason", F.coalesce(F.expr("IF(outcome = 'ok', NULL, outcome)"), flaw))
+    assessed = parsed.withColumn("reason", F.coalesce(F.expr("IF(outcome = 'ok', NULL, outcome)"), flaw))
     evidence = F.expr("IF(reason IS NULL, NULL, body) AS body")
-    return judged.select("response_id", *CALL, "received_at", *columns, "reason", evidence).distinct()
+    return assessed.select("response_id", *CALL, "received_at", *columns, "reason", evidence).distinct()

@@ -90,15 +90,15 @@ def finish_half_done_blocks(spark: SparkSession, data_dir: str, store_dir: str |
     logs = read_table(spark, data_dir, "raw_logs")
     with seeded_store(spark, store_dir, data_dir, BLOCKS, TRANSFERS).transaction() as transaction:
         before = transaction.before
-        judged = materialize_lookup(indexer.judge_half_done(before.read(BLOCKS), logs))
-        finished = judged.where("outcome = 'finished'")
+        assessed = materialize_lookup(indexer.assess_half_done(before.read(BLOCKS), logs))
+        finished = assessed.where("outcome = 'finished'")
         _add_transfers(transaction, in_blocks(transfer_logs(logs), finished))
         transaction.update(
             BLOCKS,
             lambda rows: mutations.mark_listed_processed(rows, finished, utc_now()),
             affected=lambda: before.read_matching(BLOCKS, finished, BLOCK_KEY),
         )
-    return judged
+    return assessed
 
 
 def run_index(
@@ -202,11 +202,13 @@ def _add_transfers(transaction: Transaction, decoded: DataFrame) -> None:
 
 
 def _index_transfers(transaction: Transaction, plans: DataFrame, decoded: DataFrame, now: Column) -> None:
-    transaction.update(
-        TRANSFERS,
-        lambda rows: indexer.index_transfers(rows, plans, first_writes(decoded), now),
-        affected=lambda: indexer.affected_transfers(transaction.before.read(TRANSFERS), plans, decoded),
-    )
+    def affected() -> DataFrame:
+        """The stored transfers that are rolled back, or saved again at whatever height."""
+        lost = transaction.before.read_ranges(TRANSFERS, indexer.rolled_back_ranges(plans))
+        return lost.unionByName(transaction.before.read_matching(TRANSFERS, decoded, TRANSFER_KEY)).distinct()
+
+    saved = first_writes(decoded)
+    transaction.update(TRANSFERS, lambda rows: indexer.index_transfers(rows, plans, saved, now), affected)
 
 
 def _late_logs(before: Snapshot, new_logs: DataFrame, plans: DataFrame) -> tuple[DataFrame, DataFrame]:

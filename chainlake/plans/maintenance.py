@@ -61,7 +61,7 @@ def apply_block_corrections(spark: SparkSession, data_dir: str, store_dir: str |
     edits = read_table(spark, data_dir, "block_edits")
     with seeded_store(spark, store_dir, data_dir, BLOCKS).transaction() as transaction:
         blocks = transaction.before.read(BLOCKS)
-        verdicts = transaction.replace(CORRECTION_VERDICTS, mutations.judge_corrections(blocks, edits))
+        verdicts = transaction.replace(CORRECTION_VERDICTS, mutations.assess_corrections(blocks, edits))
         transaction.update(
             BLOCKS,
             lambda rows: mutations.correct_blocks(rows, verdicts),

@@ -5,7 +5,7 @@ WITH counting AS (
         AND length(e.hash) <= 66 AND length(e.parent_hash) <= 66
     QUALIFY edit_id = max(edit_id) OVER (PARTITION BY block_id)
 ),
-judged AS (
+assessed AS (
     SELECT *, coalesce(
         (SELECT bool_or(b.id != e.block_id) FROM stored_blocks b
             WHERE b.chain_id = e.chain_id AND b.hash = e.hash AND b.number = e.number),
@@ -17,4 +17,4 @@ SELECT id, b.chain_id,
     if(NOT is_refused, e.parent_hash, b.parent_hash) AS parent_hash,
     if(NOT is_refused, e.block_time, b.block_time) AS block_time,
     CASE WHEN is_refused THEN 'refused' WHEN NOT is_refused THEN 'updated' ELSE 'untouched' END AS outcome, edit_id
-FROM stored_blocks b LEFT JOIN judged e ON e.block_id = b.id
+FROM stored_blocks b LEFT JOIN assessed e ON e.block_id = b.id

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH assessed AS (
     SELECT t.*, CASE
         WHEN outcome != 'ok' THEN outcome
         WHEN t.rpc_method = 'eth_getBlockByNumber'
@@ -10,7 +10,7 @@ WITH judged AS (
     LEFT JOIN (SELECT response_id, count(*) AS landed FROM ({ingest_rpc_logs}) GROUP BY ALL) USING (response_id)
 )
 SELECT chain_id, rpc_method, asked_number, count(*) AS try_count, arg_max(reason, response_id) AS last_reason
-FROM judged
+FROM assessed
 WHERE asked_number IS NOT NULL AND rpc_method IN ('eth_getBlockByNumber', 'eth_getLogs')
 GROUP BY ALL
 HAVING count(reason) = count(*)

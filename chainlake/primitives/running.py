@@ -50,7 +50,7 @@ def span_bits_for(rows: DataFrame) -> int:
 
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys with many rows, judged from a sample. They decide how work is split, and never a result."""
+    """The keys with many rows, estimated from a sample. They decide how work is split, and never a result."""
     sample = rows.select(*key).sample(_SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS, seed=0)
     return pin(sample.groupBy(*key).count().where(f"count >= {_SAMPLED_ROWS_PER_HOT_KEY}").drop("count"))
 

@@ -74,21 +74,20 @@ class Store:
         yield transaction
         commit = {"folders": transaction.folders, "last_batch": batch or before.last_batch}
         files.publish_text(self.spark, self._commit_path(transaction.version), json.dumps(commit))
-        self._known_version = transaction.version
 
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:012d}.json"
 
     def _newest_version(self) -> int:
         """Versions are consecutive, so growing and shrinking steps find the last without listing them all."""
-        step = 1
+        version, step = self._known_version, 1
         while step:
-            if files.exists(self.spark, self._commit_path(self._known_version + step)):
-                self._known_version += step
-                step *= 2
+            if files.exists(self.spark, self._commit_path(version + step)):
+                version, step = version + step, step * 2
             else:
                 step //= 2
-        return self._known_version
+        self._known_version = version
+        return version
 
 
 @dataclass(frozen=True)
@@ -117,11 +116,14 @@ class Snapshot:
         return within_ranges(self.read(table), ranges, "chain_id", table.position)
 
     def read_matching(self, table: Table, probes: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The rows that agree with some probe in the columns `on`."""
-        if self.holds(table) and table.position in on:
-            rows = self.read_ranges(table, extent(probes, "chain_id", table.position))
-        else:
-            rows = self.read(table)
+        """The rows that agree with some probe in the columns `on`.
+
+        Whole rows are read only near the probes' positions. If those are not known, a scan of the key finds them.
+        """
+        rows = self.read(table)
+        if self.holds(table) and table.position:
+            located = probes if table.position in on else matching(rows, probes, on)
+            rows = self.read_ranges(table, extent(located, "chain_id", table.position))
         return matching(rows, probes, on)
 
 

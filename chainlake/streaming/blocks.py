@@ -73,7 +73,7 @@ def stream_reorg_alerts(
 
 
 def merge_blocks(transaction: Transaction, headers: DataFrame, safe_depth: int = DEFAULT_DEPTH) -> None:
-    """Judge again the heights that the batch touches, and those that its new tips make final."""
+    """Reassess the heights that the batch touches, and those that its new tips make final."""
     before = transaction.before
     tips = advance_tips(transaction, headers)
     maturing = tips.where(f"tip > greatest(previous_tip, {safe_depth})").selectExpr(

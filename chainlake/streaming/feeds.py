@@ -105,7 +105,7 @@ def merge_logs(transaction: Transaction, logs: DataFrame) -> None:
 
 
 def merge_arrivals(transaction: Transaction, arrivals: DataFrame) -> None:
-    """Judge again each block of which a header or a log arrived."""
+    """Reassess each block of which a header or a log arrived."""
 
     def earliest(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*BLOCK_KEY, "log_index").agg(F.expr("min(received_at) AS received_at"))

@@ -1,13 +1,14 @@
 """Running a feed into a store, exactly once."""
 
 import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from threading import Event
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chainlake.functions.errors import MAX_TRIES
 from chainlake.sources.scratch import scratch_scope
@@ -17,6 +18,8 @@ log = logging.getLogger(__name__)
 
 DEFAULT_POLL_SECONDS = 12
 MIN_POLL_SECONDS = 1
+# How long a batch that is under way may take to finish after the signal to stop.
+GRACE_SECONDS = 60
 
 Merge = Callable[[Transaction, DataFrame], None]
 
@@ -63,8 +66,7 @@ def _poll(writer: DataStreamWriter, store: Store, polling: Polling) -> None:
     while not polling.stop.is_set():
         query = writer.start()
         try:
-            while not query.awaitTermination(MIN_POLL_SECONDS) and not polling.stop.is_set():
-                pass
+            _run_until_stopped(query, store, polling.stop)
             return
         except StreamingQueryException:
             version = store.snapshot().version
@@ -75,3 +77,13 @@ def _poll(writer: DataStreamWriter, store: Store, polling: Polling) -> None:
             polling.stop.wait(polling.seconds * 2 ** (failures - 1))
         finally:
             query.stop()
+
+
+def _run_until_stopped(query: StreamingQuery, store: Store, stop: Event) -> None:
+    while query.isActive and not stop.is_set():
+        query.awaitTermination(MIN_POLL_SECONDS)
+    if failure := query.exception():
+        raise failure
+    version, deadline = store.snapshot().version, time.monotonic() + GRACE_SECONDS
+    while query.status["isTriggerActive"] and store.snapshot().version == version and time.monotonic() < deadline:
+        query.awaitTermination(0.1)

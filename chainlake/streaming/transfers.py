@@ -93,7 +93,7 @@ def merge_balances(transaction: Transaction, batch: DataFrame) -> None:
 
 
 def merge_deposits(transaction: Transaction, batch: DataFrame, depth: int = DEFAULT_DEPTH) -> None:
-    """Judge again the deposits that are new, lie at a height with a new header, or have just become deep enough."""
+    """Reassess the deposits that are new, lie at a height with a new header, or have just become deep enough."""
     update = ChainUpdate.record(transaction, batch)
     tips = advance_tips(transaction, update.new_headers)
     maturing = tips.selectExpr("chain_id", f"previous_tip - {depth} + 1 AS low", f"tip - {depth} AS high")
