@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.primitives.keyed import splittable
-from chainlake.primitives.running import Running, find_hot_keys, with_running
+from chainlake.primitives.running import Running, with_running
 from chainlake.sources.schemas import BLOCK_KEY, HEIGHT_KEY, TRANSFER_HEIGHT
 
 
@@ -72,13 +72,13 @@ def competing_blocks(headers: DataFrame) -> DataFrame:
     )
 
 
-def with_previous_fetch(headers: DataFrame) -> DataFrame:
-    """The `fetches` with `previous_hash` and `previous_seq`: the fetch before each at its height, if any."""
+def with_previous_fetch(fetched: DataFrame, hot_heights: DataFrame) -> DataFrame:
+    """Add `previous_hash` and `previous_seq` to `fetches`: the fetch before each at its height, if any."""
     return with_running(
-        fetches(headers),
+        fetched,
         HEIGHT_KEY,
         ["seq"],
-        hot_keys=find_hot_keys(headers, HEIGHT_KEY),
+        hot_keys=hot_heights,
         previous_hash=Running("last", "hash", include_current=False),
         previous_seq=Running("max", "seq", include_current=False),
     )

@@ -83,6 +83,7 @@ def replay_transfers(calls: DataFrame) -> DataFrame:
     first_write = F.min_by(F.struct("seq", "height", *TRANSFER_ADDRESSES, "value"), "seq").alias("first_write")
     firsts = saves.groupBy(*TRANSFER_KEY).agg(first_write, F.expr("max(seq) AS last_save"))
 
+    # Most rows stem from their key's first save. A narrow pass finds the keys that were deleted and saved again.
     outlines = saves.groupBy(*TRANSFER_KEY).agg(
         F.expr("min(seq) AS seq"), F.expr("min_by(height, seq) AS height"), F.expr("max(seq) AS last_save")
     )
@@ -190,6 +191,7 @@ def _final_inserts(saves: DataFrame, calls: DataFrame) -> DataFrame:
 
     A row keeps the height of the save that inserted it, and that height decides which delete removes it. So
     each save leads to the first save after its own delete, and the last insert ends the path from the first.
+    Keys with few saves are walked as a list, and hot keys by contraction.
     """
     doomed = materialize(_with_next_cut(saves.distinct(), usable_calls(calls, "delete_above"), deleted_at=F.col("seq")))
     hot_keys = find_hot_keys(doomed, TRANSFER_KEY)
@@ -208,9 +210,8 @@ def _final_inserts(saves: DataFrame, calls: DataFrame) -> DataFrame:
 def _ends_of_long_paths(saves: DataFrame) -> DataFrame:
     """The same walk for keys with too many saves for one task."""
     follow_ups = saves.selectExpr(*TRANSFER_KEY, "seq AS deleted_at", "seq AS next_seq")
-    linked = join_as_of(
-        saves.fillna(MAX_POSITION, "deleted_at"), follow_ups, TRANSFER_KEY, "deleted_at", "next_seq", forward=True
-    )
+    deletions = saves.withColumn("deleted_at", F.coalesce("deleted_at", F.lit(MAX_POSITION)))
+    linked = join_as_of(deletions, follow_ups, TRANSFER_KEY, "deleted_at", "next_seq", forward=True)
     nodes = linked.selectExpr(
         *TRANSFER_KEY, "seq", "string(seq) AS node", "coalesce(string(next_seq), concat('after ', seq)) AS parent"
     )

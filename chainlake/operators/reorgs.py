@@ -12,7 +12,7 @@ from chainlake.operators.indexer import DEEP_REORG_DEPTH, MAX_REORG_DEPTH
 from chainlake.operators.tokens import with_amount
 from chainlake.primitives.keyed import cogroup, matching, splittable
 from chainlake.primitives.running import Running, find_hot_keys, join_as_of, with_running
-from chainlake.sources.schemas import BLOCK_KEY, TRANSFER_KEY
+from chainlake.sources.schemas import BLOCK_KEY, HEIGHT_KEY, TRANSFER_KEY
 from chainlake.sources.scratch import materialize, materialize_lookup, pin
 
 CANDIDATE_DEPTHS = (0, 1, 2, 3, 6, 12, 64)
@@ -122,8 +122,9 @@ def _trace_branches(mismatches: pa.Table, history: pa.Table) -> pa.Table:
 
 def replacement_risk(headers: DataFrame, depths: tuple[int, ...] = CANDIDATE_DEPTHS) -> DataFrame:
     """Per chain and candidate depth, how many blocks were replaced with at least that many confirmations."""
-    replacing = with_previous_fetch(headers).where("hash != previous_hash").select("seq")
-    tips = with_running(fetches(headers), ["chain_id"], ["seq"], tip=Running("max", "number", include_current=False))
+    fetched, busy = fetches(headers), find_hot_keys(headers, HEIGHT_KEY)
+    replacing = with_previous_fetch(fetched, busy).where("hash != previous_hash").select("seq")
+    tips = with_running(fetched, ["chain_id"], ["seq"], tip=Running("max", "number", include_current=False))
     counts = ", ".join(f"{depth}, count_if(tip - number >= {depth})" for depth in depths)
     replaced = tips.join(replacing, "seq", "left_semi").groupBy("chain_id").agg(F.expr(f"map({counts}) AS by_depth"))
     return (

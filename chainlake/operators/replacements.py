@@ -14,19 +14,21 @@ from pyspark.sql import functions as F
 from chainlake.operators.headers import with_previous_fetch
 from chainlake.operators.indexer import DEEP_REORG_DEPTH
 from chainlake.primitives.quadrant import Points, cheapest_in_quadrant
+from chainlake.primitives.running import find_hot_keys
+from chainlake.sources.schemas import HEIGHT_KEY
 from chainlake.sources.scratch import materialize
 
 SPAN_BITS = 16
 
 
-def replacing_fetches(headers: DataFrame) -> DataFrame:
-    """The fetches that contradict the view, with `old_hash` and `new_hash`.
+def replacing_fetches(fetched: DataFrame) -> DataFrame:
+    """The distinct fetches that contradict the view, with `old_hash` and `new_hash`.
 
     A contender may have lost its rival to an alert in an earlier span. Such news is passed on and the spans
     are settled again, until nothing changes. Every pass makes at least the next span exact; two are usual.
     """
     contenders = materialize(
-        with_previous_fetch(headers)
+        with_previous_fetch(fetched, find_hot_keys(fetched, HEIGHT_KEY))
         .where("hash != previous_hash")
         .selectExpr(
             "seq",

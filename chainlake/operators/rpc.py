@@ -13,11 +13,10 @@ CALL = ["chain_id", "rpc_method", "asked_number"]
 IS_WORTH_RETRYING = "outcome IN ('retryable', 'no_answer', 'malformed')"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
-_ERROR = "code BIGINT, message STRING"
-_HEADER = "number STRING, hash STRING, parentHash STRING, timestamp STRING"
-_LOG = """
+_HEADER = "STRUCT<number STRING, hash STRING, parentHash STRING, timestamp STRING>"
+_LOGS = """ARRAY<STRUCT<
     blockNumber STRING, blockHash STRING, transactionHash STRING, logIndex STRING, address STRING,
-    topics ARRAY<STRING>, data STRING"""
+    topics ARRAY<STRING>, data STRING>>"""
 
 # The most hex digits that a height, a block time and a log index may have, so that they fit their types.
 _HEIGHT_DIGITS, _TIME_DIGITS, _INDEX_DIGITS = 15, 9, 7
@@ -52,8 +51,8 @@ def parse_tips(responses: DataFrame) -> DataFrame:
 
 def parse_headers(responses: DataFrame) -> DataFrame:
     """One row per answer to a request for a block, with `reason` if it is unusable."""
-    answers = _open(responses.where(f"rpc_method = '{GET_BLOCK}'"))
-    parsed = _unpack(answers, F.from_json("result", _HEADER)).withColumns(
+    answers = _open(responses.where(f"rpc_method = '{GET_BLOCK}'"), _HEADER)
+    parsed = answers.select("*", "result.*").withColumns(
         {"number": hexes.quantity("number", _HEIGHT_DIGITS), "unix_time": hexes.quantity("timestamp", _TIME_DIGITS)}
     )
     has_numbers = F.expr("number IS NOT NULL AND unix_time IS NOT NULL")
@@ -75,14 +74,13 @@ def parse_logs(responses: DataFrame) -> DataFrame:
     An answer that is unusable as a whole gives one row with a reason and no `position`.
     """
     entries = (
-        _open(responses.where(f"rpc_method = '{GET_LOGS}'"))
-        .where("outcome != 'ok' OR NOT result RLIKE r'^\\[\\s*\\]$'")
-        .selectExpr(
-            "*", "posexplode_outer(IF(outcome = 'ok', from_json(result, 'ARRAY<STRING>'), NULL)) AS (position, entry)"
-        )
-        .withColumn("body", F.expr("IF(position IS NULL, body, entry)"))
+        _open(responses.where(f"rpc_method = '{GET_LOGS}'"), _LOGS)
+        .where("outcome != 'ok' OR NOT array_size(result) <=> 0")
+        .withColumn("body", F.expr("IF(result IS NULL, body, NULL)"))
+        .selectExpr("*", "posexplode_outer(result) AS (position, entry)")
+        .withColumn("body", F.expr("coalesce(body, string(entry))"))
     )
-    parsed = _unpack(entries, F.from_json("entry", _LOG)).withColumns(
+    parsed = entries.select("*", "entry.*").withColumns(
         {
             "block_number": hexes.quantity("blockNumber", _HEIGHT_DIGITS),
             "log_index": hexes.quantity("logIndex", _INDEX_DIGITS).cast("int"),
@@ -126,33 +124,43 @@ def complete_blocks(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     return headers.join(forked, height, "left_anti"), logs
 
 
-def _open(responses: DataFrame) -> DataFrame:
-    """Add `outcome`, `error_code` and the JSON text of `result`."""
-    # The parser stops after the first value. Inside a wrapper, whatever trails that value breaks the parse.
-    wrapped = F.concat(F.lit('{"answers":['), "body", F.lit('],"complete":true}'))
-    envelope = "answers ARRAY<STRUCT<result STRING, error STRING>>, complete BOOLEAN, broken STRING"
-    opened = _unpack(responses, F.from_json(wrapped, envelope, _STRICT_JSON)).selectExpr(
-        *responses.columns,
-        "complete AND broken IS NULL AND array_size(answers) = 1 AND get(answers, 0) IS NOT NULL AS is_object",
-        "get(answers, 0).result AS result",
-        "get(answers, 0).error AS error",
+def _open(responses: DataFrame, result_type: str = "STRING") -> DataFrame:
+    """Add `outcome`, `error_code` and, if the outcome is 'ok', the `result`, null wherever it has another type.
+
+    One member of the wrong type fails the typed parse of a whole body. Only such bodies are parsed again untyped.
+    """
+    typed = _with_answer(responses, "typed", "body", result_type)
+    opened = _with_answer(typed, "untyped", "IF(typed IS NULL, body, NULL)", "VARIANT").selectExpr(
+        "*",
+        "coalesce(typed.error, untyped.error) AS error",
+        "try_variant_get(error, '$.code') AS code",
+        "try_variant_get(error, '$.message', 'STRING') AS message",
     )
     outcome = (
         F.when(F.expr("body IS NULL"), "no_answer")
-        .when(F.expr("is_object IS NOT TRUE"), "malformed")
+        .when(F.expr("typed IS NULL AND untyped IS NULL"), "malformed")
         .when(is_retryable_node_error("message"), "retryable")
-        .when(F.expr("error IS NOT NULL"), "fatal")
-        .when(F.expr("result IS NULL"), "empty")
+        .when(F.expr("error IS NOT NULL AND NOT is_variant_null(error)"), "fatal")
+        .when(F.expr("typed.result IS NULL AND untyped IS NULL"), "empty")
         .otherwise("ok")
     )
-    return _unpack(opened, F.from_json("error", _ERROR)).select(
-        *responses.columns, "result", outcome.alias("outcome"), F.expr("IF(is_object, code, NULL) AS error_code")
+    return opened.withColumn("outcome", outcome).selectExpr(
+        *responses.columns,
+        "outcome",
+        "IF(schema_of_variant(code) = 'BIGINT', bigint(code), NULL) AS error_code",
+        f"IF(outcome = 'ok', coalesce(typed.result, try_cast(untyped.result AS {result_type})), NULL) AS result",
     )
 
 
-def _unpack(rows: DataFrame, parsed: Column) -> DataFrame:
-    """Add the fields of a parsed struct. Unlike a projection, a generator keeps Spark from parsing per use."""
-    return rows.select("*", F.inline(F.array(parsed)))
+def _with_answer(rows: DataFrame, name: str, body: str, result_type: str) -> DataFrame:
+    """Add a struct of `result` and `error`, or null unless the body is one complete JSON object of that shape."""
+    # The parser stops after the first value. Inside a wrapper, whatever trails that value breaks the parse.
+    wrapped = F.concat(F.lit('{"answers":['), F.expr(body), F.lit('],"complete":true}'))
+    envelope = f"answers ARRAY<STRUCT<result {result_type}, error VARIANT>>, complete BOOLEAN, broken STRING"
+    # Unlike a projection, a generator keeps Spark from parsing again for each use.
+    parsed = rows.select("*", F.inline(F.array(F.from_json(wrapped, envelope, _STRICT_JSON))))
+    is_whole = "complete AND broken IS NULL AND array_size(answers) = 1"
+    return parsed.selectExpr(*rows.columns, f"IF({is_whole}, get(answers, 0), NULL) AS {name}")
 
 
 def _with_verdict(parsed: DataFrame, flaw: Column, *columns: Column | str) -> DataFrame:

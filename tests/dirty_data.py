@@ -277,7 +277,8 @@ class _Generator:
             name = self.pick(list(members))
             without = {key: value for key, value in members.items() if key != name}
             wrong = self.pick([self.broken(str(members[name])), 5, [None], {}, "0x" + "1" * 16])
-            return self.pick([members | {name: wrong}, without, None, 7, []]) if self.chance(0.3) else members
+            variants = [members | {name: wrong}, without, None, 7, [], json.dumps(members)]
+            return self.pick(variants) if self.chance(0.3) else members
 
         entry = {
             "address": self.any_case(self.TOKENS[0]),
@@ -303,7 +304,7 @@ class _Generator:
         error = {"code": self.mostly(-32005, None, "7", 1.5), "message": self.pick(self.MESSAGES)}
         answers = [
             {"error": error},
-            {"error": self.pick([error, "down", {}, None]), "result": results[method]},
+            {"error": self.pick([error, json.dumps(error), {}, None]), "result": results[method]},
             {"result": None},
             {},
         ]

@@ -56,6 +56,12 @@ def test_bad_answers_and_bad_entries_are_quarantined_with_a_reason(spark, tmp_pa
     assert quarantined.where("response_id = 1").first().body == whole[:-1]
 
 
+def test_json_inside_a_string_is_no_object(spark, tmp_path):
+    results = [json.dumps([ENTRY]), [json.dumps(ENTRY), [ENTRY], ENTRY]]
+    data = Dataset.create(tmp_path, rpc_responses=responses(*(json.dumps({"result": result}) for result in results)))
+    assert ingestion.ingest_rpc_logs(spark, data.path).select("response_id", "position").collect() == [(1, 2)]
+
+
 @pytest.mark.parametrize("job", [ingestion.ingest_rpc_blocks, ingestion.ingest_rpc_logs, ingestion.quarantine_raw_logs])
 def test_later_runs_add_only_what_is_new(spark, dirty, tmp_path, job):
     tables = {name: dirty.rows(name) for name in ("rpc_responses", "raw_logs")}
