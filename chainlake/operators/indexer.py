@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.operators import mutations
-from chainlake.operators.headers import chain_tips, current_headers
+from chainlake.operators.headers import chain_tips, current_headers, lower_cased
 from chainlake.operators.settings import IS_LAGGING, with_settings
 from chainlake.primitives.ranges import MAX_POSITION, within_ranges
 from chainlake.sources.schemas import BLOCK_KEY, HEIGHT_KEY
@@ -50,10 +50,11 @@ def resume_ranges(settings: DataFrame, blocks: DataFrame, headers: DataFrame) ->
 def common_ancestors(blocks: DataFrame, headers: DataFrame) -> DataFrame:
     """For each chain, the highest height at which store and node agree, or the `outcome` that prevents it."""
     tops = pin(blocks.where("is_canonical").groupBy("chain_id").agg(F.max("number").alias("top")))
-    reach = tops.selectExpr("chain_id", f"top - {MAX_REORG_DEPTH} AS low", "top AS high")
+    reach = tops.selectExpr("chain_id", f"greatest(top - {MAX_REORG_DEPTH}, 0) AS low", "top AS high")
     blocks, headers = (within_ranges(rows, reach, "chain_id", "number") for rows in (blocks, headers))
     agreed_hash = F.expr("max_by(agreed_hash, IF(header_is_stored, number, NULL)) AS agreed_hash")
-    return _search_ancestors(tops, _compare(blocks, current_headers(headers)), agreed_hash).selectExpr(
+    compared = _compare(lower_cased(blocks), current_headers(headers))
+    return _search_ancestors(tops, compared, agreed_hash).selectExpr(
         "chain_id",
         "top AS stored_top",
         "search AS outcome",
@@ -221,7 +222,7 @@ def _search_ancestors(tops: DataFrame, compared: DataFrame, *also: Column) -> Da
     is_mismatch = "is_searched AND has_header AND has_block AND NOT header_is_stored"
     summary = (
         compared.join(tops.select("chain_id", "top"), "chain_id")
-        .withColumn("is_searched", F.expr(f"number BETWEEN greatest(top - {MAX_REORG_DEPTH}, 0) AND top"))
+        .withColumn("is_searched", F.expr(f"number BETWEEN top - {MAX_REORG_DEPTH} AND top"))
         .groupBy("chain_id")
         .agg(
             F.expr(f"collect_list(IF({is_mismatch}, number, NULL)) AS mismatches"),
@@ -234,8 +235,10 @@ def _search_ancestors(tops: DataFrame, compared: DataFrame, *also: Column) -> Da
         "*",
         "coalesce(array_max(array_except(sequence(top - array_size(mismatches), top), mismatches)), top) AS walk_end",
         f"""CASE
-            WHEN walk_end < 0 THEN 'no_ancestor' WHEN top - walk_end > {MAX_REORG_DEPTH} THEN 'too_deep'
-            WHEN walk_end = agreed THEN 'found' WHEN walk_end = unstored THEN 'block_missing'
+            WHEN walk_end = agreed THEN 'found'
+            WHEN walk_end < 0 THEN 'no_ancestor'
+            WHEN top - walk_end > {MAX_REORG_DEPTH} THEN 'too_deep'
+            WHEN walk_end = unstored THEN 'block_missing'
             ELSE 'header_missing' END AS search""",
         "IF(search = 'found', walk_end, NULL) AS ancestor",
     )

@@ -136,6 +136,12 @@ def test_the_ancestor_search_allows_exactly_a_thousand_mismatches(spark, tmp_pat
     assert sorted(searches.collect()) == [(1000, "found", 1000), (1001, "too_deep", None)]
 
 
+def test_the_common_ancestor_is_found_in_any_case(spark, tmp_path):
+    shouting = stored_block(1, 1) | {"hash": word(1, "a").upper()}
+    data = Dataset.create(tmp_path, stored_blocks=[shouting], raw_blocks=[header(1, 1)])
+    assert reorgs.reorg_common_ancestor(spark, data.path).collect() == [(1, 1, "found", 1, word(1, "a"), 0)]
+
+
 def test_a_chain_that_stops_early_reports_its_last_good_height(spark, tmp_path):
     gapped = [header(n, n) for n in (1, 2, 3, 5, 20)]
     unlinked = [header(100 + n, n, parent_branch="b" if n == 3 else "a", chain_id=2) for n in range(1, 5)]
