@@ -70,7 +70,8 @@ def _resolve_components(edges: DataFrame, count: int | None) -> DataFrame:
             yield from _label_components(chunk).to_batches()
 
     # Sorted by their higher end, a node's edges meet in one chunk, where it joins its lowest neighbour.
-    local = materialize(_in_order(edges, ["a", "b"], count).mapInArrow(contract, "node STRING, root STRING"))
+    schema = edges.selectExpr("a AS node", "b AS root").schema
+    local = materialize(_in_order(edges, ["a", "b"], count).mapInArrow(contract, schema))
     lowest = local.groupBy("node").agg(F.min("root").alias("b"))
     links = materialize(local.join(lowest, "node").where("root != b").selectExpr("root AS a", "b").distinct())
     if not (link_count := links.count()):

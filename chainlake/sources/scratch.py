@@ -31,12 +31,12 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free what is materialized inside the block when the block ends, not when the application does."""
+def scratch_scope(spark: SparkSession) -> Iterator[str]:
+    """Free what is materialized inside the block, or written to the yielded folder, when the block ends."""
     folder = files.ScratchFolder(spark, shared_dir(spark))
     token = _scoped_folder.set(folder)
     try:
-        yield
+        yield folder.path
     finally:
         _scoped_folder.reset(token)
         folder.remove()
@@ -76,9 +76,12 @@ def broadcast_if_small(rows: DataFrame, path: str) -> DataFrame:
 
 
 def _broadcast(small: DataFrame) -> DataFrame:
-    """By default Spark broadcasts rows of this known size anyway, and a hint would only fill the log with warnings."""
-    has_own_threshold = small.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is not None
-    return F.broadcast(small) if has_own_threshold else small
+    """By default Spark broadcasts rows of this known size anyway, and a hint would only fill the log with warnings.
+
+    A negative threshold says that the user wants no broadcasts at all.
+    """
+    threshold = small.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", None)
+    return small if threshold is None or threshold.startswith("-") else F.broadcast(small)
 
 
 def _new_path(spark: SparkSession) -> str:
