@@ -32,9 +32,13 @@ def mark_ancestors(nodes: DataFrame, order: Sequence[str]) -> DataFrame:
     return _resolve_marks(nodes.withColumn("root", F.lit("")), order, None).select(*nodes.columns)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each `node` of the undirected edges (`a`, `b`) with the lowest node of its component, as `root`."""
-    return _resolve_components(edges.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct(), None)
+def connected_components(edges: DataFrame, count: int | None = None) -> DataFrame:
+    """Label each `node` of the undirected edges (`a`, `b`) with the lowest node of its component, as `root`.
+
+    A caller whose edges are distinct can give their `count`, which saves shuffles.
+    """
+    ordered = edges.selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
+    return _resolve_components(ordered.distinct() if count is None else ordered, count)
 
 
 def _resolve_roots(nodes: DataFrame, order: Sequence[str], count: int | None) -> DataFrame:
@@ -69,8 +73,10 @@ def _resolve_components(edges: DataFrame, count: int | None) -> DataFrame:
         for chunk in _chunks(batches, chunk_rows):
             yield from _label_components(chunk).to_batches()
 
-    # Sorted by their higher end, a node's edges meet in one chunk, where it joins its lowest neighbour.
     schema = edges.selectExpr("a AS node", "b AS root").schema
+    if count is not None and count <= chunk_rows:
+        return edges.coalesce(1).mapInArrow(contract, schema)
+    # Sorted by their higher end, a node's edges meet in one chunk, where it joins its lowest neighbour.
     local = materialize(_in_order(edges, ["a", "b"], count).mapInArrow(contract, schema))
     lowest = local.groupBy("node").agg(F.min("root").alias("b"))
     links = materialize(local.join(lowest, "node").where("root != b").selectExpr("root AS a", "b").distinct())
