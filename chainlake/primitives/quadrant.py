@@ -1,33 +1,34 @@
 """Best-match joins on two inequalities, such as "the first later rollback below this height".
 
-Written as a join, such a question pairs every probe with every event of its key. Here the plane is cut into
-a grid at the quantiles of both coordinates. For a probe, the events of other cells fall in three regions: its
-own column, its own row, and the cells beyond both. In each region at least one coordinate can be replaced by
-its grid index, which makes the search small. The winners of these searches are copied into the probe's cell,
-where they meet the cell's own events. The result is exact, and no pairs are formed.
+Written as a join, such a question pairs every probe with every event of its key. Here a key with few points is
+searched by one task, and a larger one is cut into a grid at the quantiles of both coordinates. For a probe, the
+events then fall in four regions: its own cell, its column, its row, and the cells beyond both. Each region is the
+same question on fewer points, with grid indexes in place of some coordinates, and is cut again while it is too
+large. The result is exact, no pairs are formed, and no task holds more than a fixed number of points.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chainlake.primitives.keyed import cogroup, first_by
-from chainlake.sources.scratch import materialize
+from chainlake.primitives.keyed import cogroup, first_by, splittable
+from chainlake.sources.scratch import materialize, materialize_lookup
 
-POINTS_PER_STRIP = 100_000
-MAX_STRIPS = 4096
+POINTS_PER_TASK = 250_000
 
-# For each region: the task that searches it, and the coordinates that decide there.
+# For each region: the part of the key that it searches, and the coordinates that decide there. An odd grid index
+# stands for a single value, within which nothing is greater or smaller.
 _REGIONS = """inline(array(
-    struct(0 AS region, grid_x AS tile, x AS coarse_x, grid_y AS coarse_y),
-    struct(1 AS region, grid_y AS tile, grid_x AS coarse_x, y AS coarse_y),
-    struct(2 AS region, 0L AS tile, grid_x AS coarse_x, grid_y AS coarse_y)))"""
+    struct(array(0, grid_x, grid_y) AS region, x AS region_x, y AS region_y, grid_x % 2 + grid_y % 2 AS flat_axes),
+    struct(array(1, grid_x, 0) AS region, x AS region_x, grid_y AS region_y, grid_x % 2 AS flat_axes),
+    struct(array(2, 0, grid_y) AS region, grid_x AS region_x, y AS region_y, grid_y % 2 AS flat_axes),
+    struct(array(3, 0, 0) AS region, grid_x AS region_x, grid_y AS region_y, 0 AS flat_axes)))"""
 
 
 @dataclass(frozen=True)
@@ -50,51 +51,65 @@ def cheapest_in_quadrant(
     offered = first_by(events.placed(*key, cost.alias("cost"), answer), ["x", "y", *key], "cost")
     asked = probes.placed(*key, F.expr("struct(*) AS probe"))
     points = materialize(asked.unionByName(offered, allowMissingColumns=True))
-
-    strips = min(points.count() // POINTS_PER_STRIP + 1, MAX_STRIPS)
-    points, cell = _on_grid(points, strips), [*key, "grid_x", "grid_y"]
-    asked = points.where("probe IS NOT NULL").selectExpr(*cell, "x", "y", "probe")
-    offered = points.where("cost IS NOT NULL").selectExpr(*cell, "x", "y", "cost", "answer")
-    if strips > 1:
-        offered = offered.unionByName(_winners_of_other_cells(asked, offered, key))
+    if points.count() <= POINTS_PER_TASK or (grids := _grids_of_large_keys(points, key)).isEmpty():
+        return _match_by_key(points, key).select("probe.*", "answer.*")
+    small, large = points.join(grids, list(key), "left_anti"), points.join(grids, list(key))
+    return _match_by_key(splittable(small), key).union(_match_by_region(large, key)).select("probe.*", "answer.*")
+
+
+def _grids_of_large_keys(points: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The borders of the grids. There are so few that one probe and one event per cell still fit in a task."""
+    strips = max(math.isqrt(POINTS_PER_TASK // 2) // 2, 2)
+    shares = [border / strips for border in range(1, strips)]
+    borders = (F.percentile_approx(axis, shares, 8 * strips).alias(f"{axis}_borders") for axis in "xy")
+    large = materialize_lookup(points.groupBy(*key).count().where(F.col("count") > POINTS_PER_TASK))
+    if large.isEmpty():
+        return large
+    return materialize_lookup(splittable(points.join(large, list(key), "left_semi")).groupBy(*key).agg(*borders))
+
+
+def _match_by_region(points: DataFrame, key: Sequence[str]) -> DataFrame:
+    part = f"{key[0]}_part"
+    place, in_region = ["x", "y", *key], ["region_x", "region_y", part]
+    gridded = materialize(points.selectExpr(*place, "probe", "cost", "answer", *map(_grid_index, "xy")))
+
+    def by_region(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", _REGIONS).where("flat_axes = 0").withColumn(part, F.struct(*key, "region"))
+
+    asked = gridded.where("probe IS NOT NULL").drop("answer")
+    questions = by_region(asked.select(*place, "grid_x", "grid_y").distinct())
+    sides = questions.select(*in_region).distinct(), by_region(gridded.where("cost IS NOT NULL"))
+    solved = cheapest_in_quadrant(
+        *(Points(rows, F.col("region_x"), F.col("region_y")) for rows in sides),
+        [part],
+        F.col("cost"),
+        price=F.col("cost"),
+        winner=F.col("answer"),
+    )
+    winners = questions.join(splittable(solved.where("price IS NOT NULL")), in_region)
+    best = winners.groupBy(*place).agg(F.min_by("winner", "price").alias("answer"))
+    return asked.join(splittable(best), place, "left").select("probe", "answer")
+
+
+def _grid_index(axis: str) -> str:
+    """Twice the number of borders below the coordinate, found by binary search, plus 1 if it lies on a border."""
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(math.isqrt(POINTS_PER_TASK).bit_length())))
+    advance = f"(below, step) -> IF(get({axis}_borders, below + step - 1) < {axis}, below + step, below)"
+    finish = f"below -> 2 * below + IF(get({axis}_borders, below) = {axis}, 1, 0)"
+    return f"aggregate(array({steps}), 0, {advance}, {finish}) AS grid_{axis}"
+
+
+def _match_by_key(points: DataFrame, key: Sequence[str]) -> DataFrame:
+    asked = points.where("probe IS NOT NULL").select(*key, "x", "y", "probe")
+    offered = points.where("cost IS NOT NULL").select(*key, "x", "y", "cost", "answer")
     schema = StructType([points.schema["probe"], points.schema["answer"]])
-    matched = cogroup(asked, offered, cell).applyInArrow(_match_in_cell, schema)
-    return matched.select("probe.*", "answer.*")
-
-
-def _on_grid(points: DataFrame, strips: int) -> DataFrame:
-    if strips == 1:
-        return points.selectExpr("*", "0L AS grid_x", "0L AS grid_y")
-    quantiles = points.approxQuantile(["x", "y"], [i / strips for i in range(1, strips)], 0.25 / strips)
-    borders = [[-np.inf, *sorted(set(values)), np.inf] for values in quantiles]
-    grid = Bucketizer(splitsArray=borders, inputCols=["x", "y"], outputCols=["grid_x", "grid_y"])
-    return grid.transform(points).withColumns({name: F.col(name).cast("long") for name in ("grid_x", "grid_y")})
-
-
-def _winners_of_other_cells(asked: DataFrame, offered: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The events that win a region for some probe, each labelled with that probe's cell."""
-    tile = [*key, "region", "tile"]
-    coarse_probes = asked.selectExpr(*key, "grid_x", "grid_y", _REGIONS).distinct()
-    coarse_events = first_by(offered.selectExpr("*", _REGIONS), ["coarse_x", "coarse_y", *tile], "cost")
-    columns = offered.columns
-
-    def match_in_tile(probes: pa.Table, events: pa.Table) -> pa.Table:
-        found = probes.select(["grid_x", "grid_y"]).append_column("row", _search(probes, events, "coarse_"))
-        found = found.drop_null().group_by(found.column_names, use_threads=False).aggregate([])
-        winners = events.take(found["row"])
-        return pa.table({name: (found if name.startswith("grid_") else winners)[name] for name in columns})
-
-    return cogroup(coarse_probes, coarse_events, tile).applyInArrow(match_in_tile, offered.schema)
-
-
-def _match_in_cell(probes: pa.Table, events: pa.Table) -> pa.Table:
-    return pa.table({"probe": probes["probe"], "answer": events["answer"].take(_search(probes, events))})
+    return cogroup(asked, offered, key).applyInArrow(_match_in_task, schema)
 
 
-def _search(probes: pa.Table, events: pa.Table, prefix: str = "") -> pa.Array:
-    coordinates = [side[prefix + axis].to_numpy() for side in (probes, events) for axis in "xy"]
+def _match_in_task(probes: pa.Table, events: pa.Table) -> pa.Table:
+    coordinates = [side[axis].to_numpy() for side in (probes, events) for axis in "xy"]
     found = cheapest_positions(*coordinates, events["cost"].to_numpy())
-    return pa.array(found, mask=found < 0)
+    return pa.table({"probe": probes["probe"], "answer": events["answer"].take(pa.array(found, mask=found < 0))})
 
 
 def cheapest_positions(

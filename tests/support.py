@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from chainlake.operators import graph, reorgs
 from chainlake.primitives import contraction, quadrant, ranges, running
+from chainlake.sources import store
 from chainlake.sources.schemas import SCHEMAS
 
 _ARROW_TYPES = {
@@ -69,7 +70,7 @@ class Dataset:
 
 def shrink_tasks(monkeypatch: pytest.MonkeyPatch) -> None:
     """Make small inputs take the paths of large ones: hot keys, and many grid cells, chunks and salts."""
-    monkeypatch.setattr(quadrant, "POINTS_PER_STRIP", 150)
+    monkeypatch.setattr(quadrant, "POINTS_PER_TASK", 150)
     monkeypatch.setattr(contraction, "CHUNK_ROWS", 12)
     monkeypatch.setattr(running, "HOT_KEY_ROWS", 8)
     monkeypatch.setattr(ranges, "REQUESTS_PER_SALT", 2)
@@ -77,6 +78,13 @@ def shrink_tasks(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(graph, "LINKS_PER_SALT", 3)
 
 
+def shrink_buckets(monkeypatch: pytest.MonkeyPatch, positions: int, hash_bytes: int) -> None:
+    """Make a store split small tables as it does large ones."""
+    monkeypatch.setattr(store, "UNSPLIT_BYTES", 0)
+    monkeypatch.setattr(store, "POSITIONS_PER_BUCKET", positions)
+    monkeypatch.setattr(store, "HASH_BUCKET_BYTES", hash_bytes)
+
+
 def run_selected(request: pytest.FixtureRequest, action: Callable[[str], object]) -> dict[str, Future]:
     """In a fixture, run `action` for the `name` of each selected test that uses it. Small jobs overlap well."""
     users = (item for item in request.session.items if request.fixturename in item.fixturenames)

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from chainlake.primitives import ranges
+from chainlake.primitives import quadrant, ranges
 from chainlake.primitives.contraction import mark_ancestors, with_tree_roots
 from chainlake.primitives.quadrant import Points, cheapest_in_quadrant, cheapest_positions
 from chainlake.primitives.running import Running, join_as_of, with_running
@@ -71,10 +71,19 @@ def test_the_search_within_a_cell(probes, events):
         assert costs[position] == min(costs.values()) if costs else position == -1
 
 
-def test_the_search_over_a_grid_with_hot_coordinates(spark, small_tasks):
-    points = spark.range(1500).selectExpr(
-        "id", "id % 2 AS key", "IF(id % 3 = 0, 7, hash(id) % 40) AS a", "IF(id % 5 = 0, 0, hash(id, 1) % 40) AS b"
-    )
+@pytest.mark.parametrize(
+    ("a", "b"),
+    [("IF(id % 3 = 0, 7, hash(id) % 40)", "IF(id % 5 = 0, 0, hash(id, 1) % 40)"), ("id", "id + hash(id) % 9")],
+    ids=["hot", "diagonal"],
+)
+def test_the_search_over_a_grid_is_exact_and_bounds_every_task(spark, small_tasks, monkeypatch, a, b):
+    def bounded_search(*coordinates):
+        assert len(coordinates[0]) + len(coordinates[2]) <= limit
+        return cheapest_positions(*coordinates)
+
+    limit = quadrant.POINTS_PER_TASK
+    monkeypatch.setattr(quadrant, "cheapest_positions", bounded_search)
+    points = spark.range(1500).selectExpr("id", "IF(id < 30, 2, id % 2) AS key", f"{a} AS a", f"{b} AS b")
     plane = Points(points, F.col("a"), F.col("b"))
     result = cheapest_in_quadrant(plane, plane, ["key"], F.col("id"), best=F.col("id"))
     rows = rows_of(points)
