@@ -30,6 +30,8 @@ HOLDOUT_EVERY = 5
 # The usual cut-off for scores in robust standard deviations, after Iglewicz and Hoaglin.
 ANOMALY_THRESHOLD = 3.5
 
+# What is usual for all tokens weighs as much as this many bursts of a token's own.
+_PRIOR_BURSTS = 10
 _SEED = 7
 _SEEDING_COPIES = 4096
 # The distance between the quartiles of a normal distribution, in standard deviations.
@@ -125,8 +127,9 @@ def score_anomalies(transfers: DataFrame, blocks: DataFrame, min_history: int =
     """Score each canonical transfer of a known token against what is usual for that token.
 
     `amount_score` is how far its order of magnitude lies above the token's median, and `burst_score` how far
-    its sender's transfers of the token in that hour do, both in robust standard deviations. `anomaly` names
-    what stands out, if anything, for tokens with at least `min_history` transfers.
+    its sender's transfers of the token in that hour do, both in robust standard deviations. The fewer bursts a
+    token has, the more those of all tokens stand in for its own, so a spam drop of a new token stands out too.
+    `anomaly` names what stands out, if anything. Amounts are judged only from `min_history` transfers on.
     """
     digits = "trim(LEADING '0' FROM value)"
     measured = materialize(
@@ -143,10 +146,16 @@ def score_anomalies(transfers: DataFrame, blocks: DataFrame, min_history: int =
     usual_amounts = measured.groupBy("token_address").agg(
         _quartiles("magnitude", "amounts"), F.expr("count(*) AS history")
     )
-    usual_bursts = bursts.groupBy("token_address").agg(_quartiles("log2(burst_size)", "bursts"))
+    shrunk = f"(own, overall) -> (seen * own + {_PRIOR_BURSTS} * overall) / (seen + {_PRIOR_BURSTS})"
+    usual_bursts = (
+        bursts.groupBy("token_address")
+        .agg(_quartiles("log2(burst_size)", "of_token"), F.expr("count(*) AS seen"))
+        .withColumn("of_all", bursts.agg(_quartiles("log2(burst_size)", "of_all")).scalar())
+        .selectExpr("token_address", f"zip_with(of_token, of_all, {shrunk}) AS bursts")
+    )
     anomaly = f"""CASE
-        WHEN history < {min_history} THEN NULL
-        WHEN amount_score > {ANOMALY_THRESHOLD} THEN IF(from_address = '{ZERO_ADDRESS}', 'huge_mint', 'huge_transfer')
+        WHEN amount_score > {ANOMALY_THRESHOLD} AND history >= {min_history}
+            THEN IF(from_address = '{ZERO_ADDRESS}', 'huge_mint', 'huge_transfer')
         WHEN burst_score > {ANOMALY_THRESHOLD} THEN 'burst' END"""
     return (
         measured.join(bursts.where("burst_size > 1"), burst, "left")

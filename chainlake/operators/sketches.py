@@ -1,10 +1,7 @@
 """Estimates from summaries of bounded size, for questions whose exact answer would move too much data."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
 
 from chainlake.operators.monitoring import HAS_DURATION
 from chainlake.operators.tokens import IS_REAL_ACCOUNT, canonical_transfers, legs, with_day
@@ -17,8 +14,8 @@ HLL_BITS = 13
 # A quantile's rank is off by at most one in this many rows.
 QUANTILE_ACCURACY = 10_000
 
-# A token with more users than this is represented by a sample of a quarter to all of this number.
-SAMPLE_USERS = 4096
+# A MinHash signature has this many slots, which gives similarities a standard error below 0.01.
+SIGNATURE_SLOTS = 4096
 # Two sets of similarity s agree in a band with a chance of about s^3: at 0.3, 99% of pairs agree in some band.
 BANDS = 256
 BAND_USERS = 3
@@ -75,56 +72,50 @@ def heavy_emitters(raw_logs: DataFrame, min_share: float = 0.005) -> DataFrame:
 def token_overlap(transfers: DataFrame, min_users: int = 10, min_similarity: float = 0.225) -> DataFrame:
     """Pairs of tokens whose sets of users have a high Jaccard similarity. Pairs from 0.3 up are rarely missed.
 
-    Users are sampled by their hash at a rate of 4^-level, so all tokens of a level keep the same users. Tokens
-    that can be similar are within a factor of four in size, and share one of the two levels at which each is
-    offered. There they are banded by their lowest hashes, and only pairs that share a band are compared.
+    Each user's hash falls in one slot of a signature, which keeps the lowest (one-permutation MinHash). The share
+    of two tokens' filled slots on which they agree estimates their similarity. Only pairs that share a band are
+    compared. Signatures and bands are minima over all users, combined on the map side, at every size.
     """
-    users = (
+    users = materialize(
         legs(canonical_transfers(transfers.where("token_address != ''")))
         .where(IS_REAL_ACCOUNT)
         .selectExpr("token_address AS token", "account")
         .distinct()
-        .selectExpr("token", "shiftrightunsigned(xxhash64(account), 1) AS user")
+        .selectExpr("token", "xxhash64(account) AS user")
+        .sortWithinPartitions("token")
     )
-    sizes = users.groupBy("token").agg(F.expr("count(*) AS users")).where(f"users >= {min_users}")
-    levels = sizes.selectExpr("*", f"int(greatest(ceil(log(4, users / {SAMPLE_USERS})), 0)) AS level")
-    samples = materialize(
-        splittable(users.join(splittable(levels), "token"))
-        .where(_is_sampled("user", "level"))
-        .groupBy("token", "users", "level")
-        .agg(
-            F.expr("collect_list(user) AS sample"), F.expr(f"count_if({_is_sampled('user', '(level + 1)')}) AS thinned")
-        )
+    signatures = materialize(
+        users.groupBy("token", F.pmod("user", F.lit(SIGNATURE_SLOTS)).alias("slot"))
+        .agg(F.expr("min(user) AS lowest"), F.expr("count(*) AS users"))
+        .groupBy("token")
+        .agg(F.expr("sum(users) AS users"), F.expr("collect_list(slot) slots"), F.expr("collect_list(lowest) lowest"))
+        .where(f"users >= {min_users}")
     )
-    # Shared users are in both samples, and so already at the rate of the coarser one.
-    size_a = "IF(a.level < b.level, a.thinned, size(a.sample))"
-    size_b = "IF(b.level < a.level, b.thinned, size(b.sample))"
-    return (
-        _candidate_pairs(samples)
-        .join(samples.alias("a"), F.expr("token_a = a.token"))
-        .join(samples.alias("b"), F.expr("token_b = b.token"))
-        .selectExpr(
-            "token_a",
-            "token_b",
-            "a.users AS users_a",
-            "b.users AS users_b",
-            "size(array_intersect(a.sample, b.sample)) AS shared",
-            f"shared / ({size_a} + {size_b} - shared) AS similarity",
-        )
-        .drop("shared")
-        .where(f"similarity >= {min_similarity}")
+    similarity = "size(array_intersect(a.lowest, b.lowest)) / size(array_union(a.slots, b.slots))"
+    scored = (
+        _candidate_pairs(users.join(signatures.select("token", "users"), "token"))
+        .join(signatures.alias("a"), F.expr("token_a = a.token"))
+        .join(signatures.alias("b"), F.expr("token_b = b.token"))
+        .selectExpr("token_a", "token_b", "a.users AS users_a", "b.users AS users_b", f"{similarity} AS similarity")
     )
+    return scored.where(f"similarity >= {min_similarity}")
 
 
-def _is_sampled(user: str, level: str) -> str:
-    return f"shiftright({user}, 63 - 2 * {level}) = 0"
-
+def _candidate_pairs(users: DataFrame) -> DataFrame:
+    """A band deals the users into a few hands by its own hash, and is named by the lowest of each hand.
 
-def _candidate_pairs(samples: DataFrame) -> DataFrame:
-    levels = f"explode(sequence(level, IF(users > {SAMPLE_USERS // 4}, level + 1, level))) AS level"
-    members = F.expr(f"filter(sample, member -> {_is_sampled('member', 'level')})")
-    band = F.explode(F.arrow_udf(_band_keys, ArrayType(LongType()))(members)).alias("band")
-    bands = materialize(samples.selectExpr("token", "users", "sample", levels).select("token", "users", band))
+    Tokens agree in it only if they share that many different users, so one wallet that uses every token pairs none.
+    """
+    hands = (F.expr(f"min(IF(pmod(rank, {BAND_USERS}) = {hand}, rank, NULL))") for hand in range(BAND_USERS))
+    bands = materialize(
+        splittable(users)
+        .selectExpr("token", "users", "user", f"explode(sequence(1, {BANDS})) AS number")
+        .withColumn("rank", F.xxhash64("number", "user"))
+        .groupBy("token", "users", "number")
+        .agg(F.array(*hands).alias("lowest"))
+        .where("forall(lowest, rank -> rank IS NOT NULL)")
+        .selectExpr("token", "users", "xxhash64(lowest) AS band")
+    )
     shared = materialize(matching(bands, bands.groupBy("band").count().where("count > 1"), ["band"]))
     left, right = (shared.selectExpr("band", f"token AS token_{side}", f"users AS users_{side}") for side in "ab")
     return (
@@ -133,19 +124,3 @@ def _candidate_pairs(samples: DataFrame) -> DataFrame:
         .select("token_a", "token_b")
         .distinct()
     )
-
-
-def _band_keys(samples: pa.Array) -> pa.Array:
-    """For each set and band, a fingerprint of the users that come first in the band's own random order.
-
-    Sets agree only if they share that many different users, so one wallet that uses every token pairs none.
-    """
-    multipliers = np.random.default_rng(0).integers(0, 2**64, (BANDS, 1), np.uint64) | np.uint64(1)
-    keys = []
-    for sample in samples:
-        ranks = multipliers * sample.values.to_numpy().view(np.uint64)
-        is_large_enough = len(sample) >= BAND_USERS
-        keys.append(
-            np.partition(ranks, BAND_USERS - 1)[:, :BAND_USERS].sum(axis=1).view(np.int64) if is_large_enough else []
-        )
-    return pa.array(keys, pa.list_(pa.int64()))

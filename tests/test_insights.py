@@ -72,7 +72,7 @@ def test_token_overlap(spark, large_sample):
     assert all(exact[pair] >= 0.15 and abs(exact[pair] - estimate) <= 0.1 for pair, estimate in found.items())
 
 
-def test_overlap_of_tokens_that_are_sampled_at_different_rates(spark, tmp_path):
+def test_overlap_of_tokens_with_more_users_than_slots(spark, tmp_path):
     transfers = uses("large", range(18_000)) + uses("part", range(5_600)) + uses("other", range(16_500, 24_000))
     (pair,) = insights.approx_token_overlap(spark, Dataset.create(tmp_path, stored_transfers=transfers).path).collect()
     assert {pair.token_a: pair.users_a, pair.token_b: pair.users_b} == {
@@ -149,6 +149,15 @@ def test_reorg_risk_ranks_replaced_blocks_higher(spark, large_sample):
     assert (np.sign(replaced[:, None] - kept).mean() + 1) / 2 >= 0.85
 
 
+def test_held_out_replacements_do_not_reach_the_model(spark, sample, tmp_path):
+    headers = sample.rows("raw_blocks")
+    held_out = [row for row in headers if row["number"] % 5 == 0]
+    rivals = [row | {"seq": 10**12 + place, "hash": word("late rival")} for place, row in enumerate(held_out)]
+    altered = insights.learn_reorg_risk(spark, Dataset.create(tmp_path, raw_blocks=headers + rivals).path)
+    expected = [row | {"was_replaced": True} for row in rows_of(insights.learn_reorg_risk(spark, sample.path))]
+    assert_rows(altered.where(altered.hash != word("late rival")), expected)
+
+
 def test_segments_explain_most_of_the_variance(spark, sample):
     table = insights.learn_address_segments(spark, sample.path).toPandas()
     counts = ["sent_count", "received_count", "token_count"]
@@ -170,3 +179,11 @@ def test_a_huge_mint_and_a_spam_drop_stand_out(spark, tmp_path):
     expected = [{"tx_hash": word("tx", "mint"), "anomaly": "huge_mint"}, *(row | {"anomaly": "burst"} for row in drop)]
     assert_rows(result.where("anomaly IS NOT NULL").select("tx_hash", "anomaly"), expected)
     assert result.count() == 242
+
+
+def test_a_spam_drop_of_a_token_without_any_past_stands_out(spark, tmp_path):
+    usual = [stored_transfer(i, i, i + 1) for i in range(50)]
+    drop = [stored_transfer(("drop", i), "spammer", i, token="new") for i in range(500)]
+    data = Dataset.create(tmp_path, stored_transfers=usual + drop, stored_blocks=[stored_block(1, 1)])
+    flagged = insights.learn_transfer_anomalies(spark, data.path).where("anomaly IS NOT NULL")
+    assert_rows(flagged.select("tx_hash", "anomaly"), [row | {"anomaly": "burst"} for row in drop])
