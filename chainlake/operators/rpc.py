@@ -1,5 +1,7 @@
 """Parsing the node's JSON-RPC answers against declared schemas."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +15,15 @@ CALL = ["chain_id", "rpc_method", "asked_number"]
 IS_WORTH_RETRYING = "outcome IN ('retryable', 'no_answer', 'malformed')"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+_ERROR = "STRUCT<code VARIANT, message STRING>"
 _HEADER = "STRUCT<number STRING, hash STRING, parentHash STRING, timestamp STRING>"
 _LOGS = """ARRAY<STRUCT<
     blockNumber STRING, blockHash STRING, transactionHash STRING, logIndex STRING, address STRING,
     topics ARRAY<STRING>, data STRING>>"""
 
+# A member name that no body can know.
+_SEAL = f"seal_{uuid4().hex}"
+
 # The most hex digits that a height, a block time and a log index may have, so that they fit their types.
 _HEIGHT_DIGITS, _TIME_DIGITS, _INDEX_DIGITS = 15, 9, 7
 
@@ -28,6 +34,26 @@ def triage(responses: DataFrame) -> DataFrame:
     return _open(responses).select(*columns).distinct()
 
 
+def call_outcomes(responses: DataFrame) -> DataFrame:
+    """Each delivery's `outcome`, the `message` of its failure, and the `tip` if it names one. Works on streams too."""
+    is_lost = "outcome IN ('no_answer', 'malformed')"
+    return _open(responses).select(
+        "response_id",
+        "chain_id",
+        "rpc_method",
+        "received_at",
+        "outcome",
+        F.expr(f"IF({is_lost}, 'no response that could be read', message) AS message"),
+        F.when(F.col("rpc_method") == GET_TIP, hexes.quantity("result", _HEIGHT_DIGITS)).alias("tip"),
+    )
+
+
+def polled_tips(responses: DataFrame) -> DataFrame:
+    """The tip that each chain's node reported last, as `number`."""
+    polls = call_outcomes(responses.where(f"rpc_method = '{GET_TIP}'")).where("tip IS NOT NULL")
+    return polls.groupBy("chain_id").agg(F.max_by("tip", "response_id").alias("number"))
+
+
 def unanswered_calls(responses: DataFrame) -> DataFrame:
     """The calls for a height of which no try was wholly usable, with the reason why the last one was not."""
     asked = responses.where("asked_number IS NOT NULL")
@@ -44,14 +70,14 @@ def unanswered_calls(responses: DataFrame) -> DataFrame:
 
 def parse_tips(responses: DataFrame) -> DataFrame:
     """One row per answer to a request for the tip, with `reason` if it is unusable."""
-    answers = _open(responses.where(f"rpc_method = '{GET_TIP}'"))
+    answers = _open(_answers_to(responses, GET_TIP))
     parsed = answers.withColumn("tip", hexes.quantity("result", _HEIGHT_DIGITS))
     return _with_verdict(parsed, F.expr("IF(tip IS NULL, 'bad_result', NULL)"), "tip")
 
 
 def parse_headers(responses: DataFrame) -> DataFrame:
     """One row per answer to a request for a block, with `reason` if it is unusable."""
-    answers = _open(responses.where(f"rpc_method = '{GET_BLOCK}'"), _HEADER)
+    answers = _open(_answers_to(responses, GET_BLOCK), _HEADER)
     parsed = answers.select("*", "result.*").withColumns(
         {"number": hexes.quantity("number", _HEIGHT_DIGITS), "unix_time": hexes.quantity("timestamp", _TIME_DIGITS)}
     )
@@ -74,7 +100,7 @@ def parse_logs(responses: DataFrame) -> DataFrame:
     An answer that is unusable as a whole gives one row with a reason and no `position`.
     """
     entries = (
-        _open(responses.where(f"rpc_method = '{GET_LOGS}'"), _LOGS)
+        _open(_answers_to(responses, GET_LOGS), _LOGS)
         .where("outcome != 'ok' OR NOT array_size(result) <=> 0")
         .withColumn("body", F.expr("IF(result IS NULL, body, NULL)"))
         .selectExpr("*", "posexplode_outer(result) AS (position, entry)")
@@ -124,47 +150,55 @@ def complete_blocks(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     return headers.join(forked, height, "left_anti"), logs
 
 
+def _answers_to(responses: DataFrame, method: str) -> DataFrame:
+    """Each response to the method once. Repeats go before they are parsed and their entries multiply."""
+    return responses.where(F.col("rpc_method") == method).distinct()
+
+
 def _open(responses: DataFrame, result_type: str = "STRING") -> DataFrame:
-    """Add `outcome`, `error_code` and, if the outcome is 'ok', the `result`, null wherever it has another type.
+    """Add `outcome`, `error_code`, `message` and, if the outcome is 'ok', the `result`, null where it is mistyped.
 
-    One member of the wrong type fails the typed parse of a whole body. Only such bodies are parsed again untyped.
+    One member of the wrong type fails the typed parse of a whole body. Only such bodies are parsed again: with
+    their members as plain text to see what is there, and member by member to save what can be saved.
     """
-    typed = _with_answer(responses, "typed", "body", result_type)
-    opened = _with_answer(typed, "untyped", "IF(typed IS NULL, body, NULL)", "VARIANT").selectExpr(
-        "*",
-        "coalesce(typed.error, untyped.error) AS error",
-        "try_variant_get(error, '$.code') AS code",
-        "try_variant_get(error, '$.message', 'STRING') AS message",
-    )
+    typed = _with_answer(responses, "typed", "body", f"result {result_type}, error {_ERROR}")
+    untyped = _with_answer(typed, "untyped", "IF(typed IS NULL, body, NULL)", "result STRING, error STRING")
+    odd_body = "IF(untyped IS NULL, NULL, body)"
+    opened = untyped.selectExpr("*", f"coalesce(typed.error, from_json({odd_body}, 'error {_ERROR}').error) AS error")
     outcome = (
         F.when(F.expr("body IS NULL"), "no_answer")
         .when(F.expr("typed IS NULL AND untyped IS NULL"), "malformed")
-        .when(is_retryable_node_error("message"), "retryable")
-        .when(F.expr("error IS NOT NULL AND NOT is_variant_null(error)"), "fatal")
-        .when(F.expr("typed.result IS NULL AND untyped IS NULL"), "empty")
+        .when(is_retryable_node_error("error.message"), "retryable")
+        .when(F.expr("typed.error IS NOT NULL OR untyped.error IS NOT NULL"), "fatal")
+        .when(F.expr("typed.result IS NULL AND untyped.result IS NULL"), "empty")
         .otherwise("ok")
     )
+    saved_result = f"try_cast(from_json({odd_body}, 'result VARIANT').result AS {result_type})"
     return opened.withColumn("outcome", outcome).selectExpr(
         *responses.columns,
         "outcome",
-        "IF(schema_of_variant(code) = 'BIGINT', bigint(code), NULL) AS error_code",
-        f"IF(outcome = 'ok', coalesce(typed.result, try_cast(untyped.result AS {result_type})), NULL) AS result",
+        "IF(schema_of_variant(error.code) = 'BIGINT', bigint(error.code), NULL) AS error_code",
+        "error.message AS message",
+        f"IF(outcome = 'ok', coalesce(typed.result, {saved_result}), NULL) AS result",
     )
 
 
-def _with_answer(rows: DataFrame, name: str, body: str, result_type: str) -> DataFrame:
-    """Add a struct of `result` and `error`, or null unless the body is one complete JSON object of that shape."""
-    # The parser stops after the first value. Inside a wrapper, whatever trails that value breaks the parse.
-    wrapped = F.concat(F.lit('{"answers":['), F.expr(body), F.lit('],"complete":true}'))
-    envelope = f"answers ARRAY<STRUCT<result {result_type}, error VARIANT>>, complete BOOLEAN, broken STRING"
+def _with_answer(rows: DataFrame, name: str, body: str, members: str) -> DataFrame:
+    """Add a struct of the `members`, or null unless the body is one complete JSON object of that shape.
+
+    The parser stops after the first value, so the body goes into an array, where whatever trails it breaks the
+    parse. A body could close that array, but could not forge the seal that must follow it there.
+    """
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), F.expr(body), F.lit(f',{{"{_SEAL}":true}}]}}'))
+    envelope = f"{_SEAL} ARRAY<STRUCT<{members}, {_SEAL} BOOLEAN>>, broken STRING"
     # Unlike a projection, a generator keeps Spark from parsing again for each use.
     parsed = rows.select("*", F.inline(F.array(F.from_json(wrapped, envelope, _STRICT_JSON))))
-    is_whole = "complete AND broken IS NULL AND array_size(answers) = 1"
-    return parsed.selectExpr(*rows.columns, f"IF({is_whole}, get(answers, 0), NULL) AS {name}")
+    is_whole = f"broken IS NULL AND array_size({_SEAL}) = 2 AND get({_SEAL}, 1).{_SEAL}"
+    return parsed.selectExpr(*rows.columns, f"IF({is_whole}, get({_SEAL}, 0), NULL) AS {name}")
 
 
 def _with_verdict(parsed: DataFrame, flaw: Column, *columns: Column | str) -> DataFrame:
-    """Each row once, with its `reason` and, only if there is one, the offending `body`."""
+    """Each row with its `reason` and, only if there is one, the offending `body`."""
     assessed = parsed.withColumn("reason", F.coalesce(F.expr("IF(outcome = 'ok', NULL, outcome)"), flaw))
     evidence = F.expr("IF(reason IS NULL, NULL, body) AS body")
-    return assessed.select("response_id", *CALL, "received_at", *columns, "reason", evidence).distinct()
+    return assessed.select("response_id", *CALL, "received_at", *columns, "reason", evidence)

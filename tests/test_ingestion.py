@@ -56,6 +56,26 @@ def test_bad_answers_and_bad_entries_are_quarantined_with_a_reason(spark, tmp_pa
     assert quarantined.where("response_id = 1").first().body == whole[:-1]
 
 
+def test_a_body_cannot_break_out_of_its_parse_and_may_repeat_members(spark, tmp_path):
+    # The broken answers are made up for the test.
+    whole = json.dumps({"result": [ENTRY]})
+    outcomes = {
+        whole + '],"x":[{}': "malformed",
+        whole + ',{}]} "': "malformed",
+        whole + "," + whole: "malformed",
+        '{"error": {"code": 1, "code": 1, "message": "timeout", "data": {"a": 1, "a": 2}}}': "retryable",
+        '{"error": {"message": "timeout"}, "result": {"a": 1, "a": 2}}': "retryable",
+        json.dumps({"error": json.dumps({"message": "timeout"})}): "fatal",
+        '{"error": ""}': "fatal",
+    }
+    data, store = Dataset.create(tmp_path, rpc_responses=responses(*outcomes)), Store(spark)
+    triaged = sorted(ingestion.rpc_response_triage(spark, data.path).collect())
+    assert [row.outcome for row in triaged] == list(outcomes.values())
+    assert ingestion.ingest_rpc_logs(spark, data.path, store.root).isEmpty()
+    quarantined = sorted(store.read(ingestion.QUARANTINED_RESPONSES).collect())
+    assert [row.reason for row in quarantined] == list(outcomes.values())
+
+
 def test_json_inside_a_string_is_no_object(spark, tmp_path):
     results = [json.dumps([ENTRY]), [json.dumps(ENTRY), [ENTRY], ENTRY]]
     data = Dataset.create(tmp_path, rpc_responses=responses(*(json.dumps({"result": result}) for result in results)))
