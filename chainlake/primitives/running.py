@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.sources.files import input_bytes
-from chainlake.sources.scratch import pin
+from chainlake.sources.scratch import materialize, pin
 
 # A span covers 2^bits positions. For times in microseconds, that is 18 minutes.
 TIME_SPAN_BITS = 30
@@ -105,6 +105,20 @@ def with_running(
     return spans.join(carried_in, span_key, "left").selectExpr(*rows.columns, *results)
 
 
+def with_dense_ids(rows: DataFrame, column: str, order: Sequence[str], last_id: Column) -> DataFrame:
+    """Number the rows in `order` from just above `last_id`, without gaps. Sorting may compute them twice."""
+    places = {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialize(rows.orderBy(*order).withColumns(places))
+    # This is one row per partition.
+    shifts = (
+        placed.groupBy("_part")
+        .agg(F.count("*").alias("size"), F.max("_place").alias("last"))
+        .selectExpr("_part", "sum(size) OVER (ORDER BY _part) - last AS _shift")
+    )
+    numbered = placed.join(F.broadcast(shifts), "_part").withColumn(column, last_id + F.expr("_place + _shift"))
+    return numbered.drop(*places, "_shift")
+
+
 def join_as_of(
     probes: DataFrame,
     facts: DataFrame,

@@ -4,14 +4,17 @@ import logging
 import time
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.functions.errors import MAX_TRIES
 from chainlake.operators import indexer, rpc
 from chainlake.operators.headers import chain_tips, current_headers
-from chainlake.primitives.keyed import fresh_ids, greatest_id
+from chainlake.primitives.keyed import greatest_id
 from chainlake.primitives.ranges import expand_ranges, within_ranges
+from chainlake.primitives.running import with_dense_ids
 from chainlake.sources.node import GET_BLOCK, GET_LOGS, GET_TIP, Nodes
 from chainlake.sources.schemas import HEIGHT_KEY
 from chainlake.sources.scratch import materialize, pin, scratch_scope
@@ -29,10 +32,17 @@ def fetch_from_nodes(
 ) -> DataFrame:
     """Fetch the headers and logs that the next index run needs, and land them. Returns each chain's landed tip."""
     create_missing_tables(spark, data_dir)
+    failures = 0
     while True:
-        with scratch_scope(spark):
-            _catch_up(spark, data_dir, nodes)
-        if polling is None or polling.stop.wait(polling.seconds):
+        try:
+            with scratch_scope(spark):
+                _catch_up(spark, data_dir, nodes)
+            failures = 0
+        except (OSError, Py4JJavaError, PySparkException):
+            if polling is None:
+                raise
+            log.exception("fetching failed, %d times in a row now", failures := failures + 1)
+        if polling is None or polling.stop.wait(polling.pause_after(failures)):
             return chain_tips(read_table(spark, data_dir, "raw_blocks"))
 
 
@@ -72,8 +82,8 @@ def _land_heights(nodes: Nodes, heights: DataFrame, data_dir: str) -> None:
     methods = f"explode(array('{GET_BLOCK}', '{GET_LOGS}')) AS rpc_method"
     answers = _ask(nodes, heights.selectExpr("chain_id", methods, "number AS asked_number"), data_dir)
     headers, logs = rpc.complete_blocks(answers)
-    _land(logs, data_dir, "raw_logs", "seq", ["response_id", "position"])
-    _land(headers, data_dir, "raw_blocks", "seq", ["response_id"])
+    _land(logs, data_dir, "raw_logs", "seq", ["chain_id", "block_number", "response_id", "position"])
+    _land(headers, data_dir, "raw_blocks", "seq", ["chain_id", "number", "response_id"])
 
 
 def _ask(nodes: Nodes, calls: DataFrame, data_dir: str) -> DataFrame:
@@ -82,7 +92,7 @@ def _ask(nodes: Nodes, calls: DataFrame, data_dir: str) -> DataFrame:
     while len(tries) < MAX_TRIES:
         if tries:
             time.sleep(nodes.first_pause_seconds * 2 ** (len(tries) - 1))
-        tries.append(_land(nodes.call(calls), data_dir, "rpc_responses", "response_id", rpc.CALL))
+        tries.append(_land(materialize(nodes.call(calls)), data_dir, "rpc_responses", "response_id", rpc.CALL))
         calls = rpc.triage(tries[-1]).where(rpc.IS_WORTH_RETRYING)
         if calls.isEmpty():
             break
@@ -91,9 +101,9 @@ def _ask(nodes: Nodes, calls: DataFrame, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, tries)
 
 
-def _land(rows: DataFrame, data_dir: str, table: str, id_column: str, key: list[str]) -> DataFrame:
-    """Append rows under ids above all that the table has."""
+def _land(rows: DataFrame, data_dir: str, table: str, id_column: str, order: list[str]) -> DataFrame:
+    """Append rows under the table's next ids, given out in `order`."""
     last_id = greatest_id(read_table(rows.sparkSession, data_dir, table), id_column)
-    numbered = materialize(rows.withColumn(id_column, fresh_ids(key, last_id)))
+    numbered = materialize(with_dense_ids(rows, id_column, order, last_id))
     append_to_table(numbered, data_dir, table)
     return numbered

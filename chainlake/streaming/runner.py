@@ -10,7 +10,6 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from chainlake.functions.errors import MAX_TRIES
 from chainlake.sources.scratch import scratch_scope
 from chainlake.sources.store import Store, Table, Transaction
 
@@ -18,6 +17,8 @@ log = logging.getLogger(__name__)
 
 DEFAULT_POLL_SECONDS = 12
 MIN_POLL_SECONDS = 1
+# The pause after a failure doubles up to this many poll intervals. Nothing ever gives up.
+MAX_PAUSE_INTERVALS = 16
 # How long a batch that is under way may take to finish after the signal to stop.
 GRACE_SECONDS = 60
 
@@ -34,6 +35,9 @@ class Polling:
     def __post_init__(self) -> None:
         self.seconds = max(self.seconds, MIN_POLL_SECONDS)
 
+    def pause_after(self, failures: int) -> float:
+        return self.seconds * min(2 ** max(failures - 1, 0), MAX_PAUSE_INTERVALS)
+
 
 def follow(feed: DataFrame, store: Store, merge: Merge, table: Table, polling: Polling | None = None) -> DataFrame:
     """Merge each batch of the feed into the store, and return `table`, the stream's main output, at the end.
@@ -50,7 +54,7 @@ def follow(feed: DataFrame, store: Store, merge: Merge, table: Table, polling: P
         if store.snapshot().last_batch != batch:
             with scratch_scope(store.spark), store.transaction(batch) as transaction:
                 merge(transaction, rows)
-            log.info("committed batch %d of %s as version %d", batch_id, table.name, transaction.version)
+            log.info("committed batch %d of %s as version %d", batch_id, table.name, transaction.after.version)
 
     writer = feed.writeStream.option("checkpointLocation", f"{store.root}/_progress").foreachBatch(merge_once)
     if polling:
@@ -61,7 +65,7 @@ def follow(feed: DataFrame, store: Store, merge: Merge, table: Table, polling: P
 
 
 def _poll(writer: DataStreamWriter, store: Store, polling: Polling) -> None:
-    """Keep the query alive. A failed batch leaves no trace, so it is tried again, with growing pauses."""
+    """Keep the query alive. A failed batch leaves no trace, so it is tried again until it succeeds."""
     failures, failed_version = 0, None
     while not polling.stop.is_set():
         query = writer.start()
@@ -71,10 +75,8 @@ def _poll(writer: DataStreamWriter, store: Store, polling: Polling) -> None:
         except StreamingQueryException:
             version = store.snapshot().version
             failures, failed_version = (failures + 1 if version == failed_version else 1), version
-            if failures == MAX_TRIES:
-                raise
-            log.exception("batch failed, try %d of %d", failures, MAX_TRIES)
-            polling.stop.wait(polling.seconds * 2 ** (failures - 1))
+            log.exception("a batch failed, %d times in a row now", failures)
+            polling.stop.wait(polling.pause_after(failures))
         finally:
             query.stop()
 

@@ -9,6 +9,7 @@ from chainlake.plans import indexing, ingestion
 from chainlake.sources import node
 from chainlake.sources.node import Nodes
 from chainlake.streaming.fetcher import fetch_from_nodes
+from tests import models
 from tests.dirty_data import header, transfer_log, word
 from tests.support import Dataset, assert_rows
 
@@ -56,6 +57,17 @@ def test_a_fork_deeper_than_one_look_back_is_fetched_and_indexed(spark, tmp_path
     assert_rows(transfers.select("tx_hash", "is_canonical"), expected)
 
 
+def test_seqs_are_dense_and_rise_with_height_so_that_one_fork_is_one_alert(spark, tmp_path):
+    data = Dataset.create(tmp_path, chain_settings=[SETTINGS])
+    first = [header(0, n) for n in range(1, 13)]
+    for chain in (first, first[:3] + [header(0, n, "b", "a" if n == 4 else "b") for n in range(4, 14)]):
+        fetch_from_nodes(spark, data.path, fake_nodes(chain))
+    landed = models.in_order(data.rows("raw_blocks"))
+    assert [row["seq"] for row in landed] == list(range(1, len(landed) + 1))
+    assert [row["number"] for row in landed[:12]] == list(range(1, 13))
+    assert [alert["number"] for alert in models.replacement_alerts(landed)] == [4]
+
+
 def test_a_header_lands_only_with_its_own_logs(spark, tmp_path):
     data = Dataset.create(tmp_path, chain_settings=[SETTINGS])
     chain = [header(0, n) for n in (1, 2, 3)] + [header(0, 4) | {"logs_of": word("rival")}]
