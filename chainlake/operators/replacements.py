@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chainlake.operators.headers import with_previous_fetch
 from chainlake.operators.indexer import DEEP_REORG_DEPTH
+from chainlake.primitives.keyed import matching
 from chainlake.primitives.quadrant import Points, cheapest_in_quadrant
 from chainlake.primitives.running import find_hot_keys
 from chainlake.sources.schemas import HEIGHT_KEY
@@ -24,8 +25,8 @@ SPAN_BITS = 16
 def replacing_fetches(fetched: DataFrame) -> DataFrame:
     """The distinct fetches that contradict the view, with `old_hash` and `new_hash`.
 
-    A contender may have lost its rival to an alert in an earlier span. Such news is passed on and the spans
-    are settled again, until nothing changes. Every pass makes at least the next span exact; two are usual.
+    A contender may have lost its rival to an alert in an earlier span. Such news is passed on and the spans that
+    it reaches are settled again, until nothing changes. Every pass makes at least the next span exact.
     """
     contenders = materialize(
         with_previous_fetch(fetched, find_hot_keys(fetched, HEIGHT_KEY))
@@ -41,17 +42,16 @@ def replacing_fetches(fetched: DataFrame) -> DataFrame:
         )
     )
     straddling = contenders.where(f"shiftright(previous_seq, {SPAN_BITS}) < span")
-    cleared = contenders.select("seq").limit(0)
-    while True:
-        standing = contenders.join(cleared, "seq", "left_anti")
-        alerts = materialize(standing.groupBy("span").applyInArrow(_settle_span, standing.schema))
-        if straddling.isEmpty():
-            break
+    alerts, cleared = _settle(contenders), contenders.select("seq", "span").limit(0)
+    while not straddling.isEmpty():
         dropped = _with_undone_by(Points(straddling, F.col("previous_seq"), F.col("number")), alerts)
         dropped_earlier = dropped.where(f"shiftright(undone_by, {SPAN_BITS}) < span")
-        assumed, cleared = cleared, materialize(dropped_earlier.select("seq"))
-        if cleared.union(assumed).groupBy("seq").count().where("count = 1").isEmpty():
+        assumed, cleared = cleared, materialize(dropped_earlier.select("seq", "span"))
+        news = materialize(cleared.union(assumed).groupBy("seq", "span").count().where("count = 1"))
+        if news.isEmpty():
             break
+        settled_again = _settle(matching(contenders, news, ["span"]).join(cleared, "seq", "left_anti"))
+        alerts = materialize(settled_again.unionByName(alerts.join(news, "span", "left_anti")))
     return alerts.drop("previous_seq", "span")
 
 
@@ -75,6 +75,10 @@ def _with_undone_by(probes: Points, alerts: DataFrame) -> DataFrame:
     return cheapest_in_quadrant(probes, Points(alerts, seq, F.col("number")), ["chain_id"], seq, undone_by=seq)
 
 
+def _settle(contenders: DataFrame) -> DataFrame:
+    return materialize(contenders.groupBy("span").applyInArrow(_settle_span, contenders.schema))
+
+
 def _settle_span(contenders: pa.Table) -> pa.Table:
     contenders = contenders.sort_by("seq")
     # Per chain, the alerts that no later one undercuts. Their seqs and their heights both rise.

@@ -27,7 +27,9 @@ QUARANTINED_RESPONSES = Table(
     body STRING""",
 )
 VALID_LOGS = Table("valid_logs", SCHEMAS["raw_logs"])
-QUARANTINED_LOGS = Table("quarantined_logs", f"{SCHEMAS['raw_logs']}, deliveries BIGINT, reason STRING", ["seq"])
+QUARANTINED_LOGS = Table(
+    "quarantined_logs", f"{SCHEMAS['raw_logs']}, deliveries BIGINT, reason STRING", ["seq"], lookup="seq"
+)
 
 
 def rpc_response_triage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,56 +1,88 @@
 """A folder of Parquet tables that change together.
 
-Every write goes to a new subfolder, and a numbered commit file lists the subfolders that make up each table.
-Readers go by the newest commit, so they see all of a transaction or none of it, and a crash leaves only
-files that no commit names. An upsert writes just the rows it is given; they hide older rows of their keys.
-Nothing is ever overwritten or deleted. A store has one writer at a time.
+A table is split into buckets, by chain and range of heights or by a hash. Every write goes to a new subfolder, and
+a numbered commit file says which buckets of which subfolders make up each table. Readers go by the newest commit,
+so they see all of a transaction or none of it, and read plain files with nothing to merge. An upsert rewrites only
+the buckets that hold older rows of its keys. Nothing is ever overwritten or deleted. There is one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import math
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
+from statistics import median
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.primitives.concurrency import concurrently
-from chainlake.primitives.keyed import DELETED, difference, last_by, matching, overlay
-from chainlake.primitives.ranges import extent, within_ranges
+from chainlake.primitives.keyed import DELETED, difference, matching
+from chainlake.primitives.ranges import within_ranges
 from chainlake.sources import files
 from chainlake.sources.schemas import BLOCK_KEY, SCHEMAS, TRANSFER_KEY
-from chainlake.sources.scratch import materialize, shared_dir
+from chainlake.sources.scratch import materialize, pin, shared_dir
 
-MAX_FOLDERS_PER_TABLE = 8
+POSITIONS_PER_BUCKET = 10_000
+HASH_BUCKET_BYTES = 8 << 20
+# A table up to this size is a single bucket.
+UNSPLIT_BYTES = 512 << 10
+MAX_FOLDERS_PER_BUCKET = 8
+
+_BUCKET = "store_bucket"
+_WHOLE = "all"
+
+# Subfolders, oldest first, each with some of the buckets that were written to it.
+Parts = dict[str, list[str]]
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table of a store.
+    """A table of a store. One with a `key` takes upserts, and one without takes appends.
 
-    A table with a `key` takes upserts, and one without takes appends. Files are sorted by `position`, usually a
-    height, so that a read of some range of positions skips most pages.
+    Its buckets are ranges of `position`, usually a height, within a chain. Without a position they are ranges of
+    the hash of the column `lookup`. With both, a narrow side table tells at which positions each lookup value lies.
     """
 
     name: str
     schema: str
     key: Sequence[str] = ()
     position: str | None = None
-    partition_by: Sequence[str] = ()
+    lookup: str | None = None
+
+    @property
+    def places(self) -> "Table | None":
+        schema = f"digest BIGINT, chain_id BIGINT, {self.position} BIGINT"
+        return Table(f"{self.name}_places", schema, lookup="digest") if self.position and self.lookup else None
+
+    def level_for(self, size: float) -> int:
+        """How finely so many bytes are split: 0 is not at all, and a hash gives one hex digit per level."""
+        if self.position:
+            return int(size > UNSPLIT_BYTES)
+        return math.ceil(math.log(max(size / HASH_BUCKET_BYTES, 1), 16)) if self.lookup else 0
+
+    def bucket(self, level: int) -> Column:
+        if not level:
+            return F.lit(_WHOLE)
+        if self.position:
+            return F.expr(f"ifnull(chain_id, 0) || '_' || ifnull({self.position} DIV {POSITIONS_PER_BUCKET}, 0)")
+        return F.expr(f"left(lpad(hex(xxhash64({self.lookup})), 16, '0'), {level})")
 
 
 BLOCKS = Table("stored_blocks", SCHEMAS["stored_blocks"], BLOCK_KEY, "number")
-TRANSFERS = Table("stored_transfers", SCHEMAS["stored_transfers"], TRANSFER_KEY, "block_number")
+TRANSFERS = Table("stored_transfers", SCHEMAS["stored_transfers"], TRANSFER_KEY, "block_number", "tx_hash")
+RUN_EVENTS = Table("run_events", SCHEMAS["run_events"])
+TIP_POLLS = Table("tip_polls", SCHEMAS["tip_polls"])
 
 
 class Store:
     """The store in `root`, or a new one in the shared folder. `seeds` stand in for tables not written yet."""
 
-    def __init__(
-        self, spark: SparkSession, root: str | None = None, seeds: Mapping[Table, DataFrame] | None = None
-    ):
+    def __init__(self, spark: SparkSession, root: str | None = None, seeds: Mapping[Table, DataFrame] | None = None):
         self.spark = spark
         self.root = root or f"{shared_dir(spark)}/chainlake-store-{uuid4().hex}"
         self.seeds = seeds or {}
@@ -72,8 +104,8 @@ class Store:
         before = self.snapshot()
         transaction = Transaction(before)
         yield transaction
-        commit = {"folders": transaction.folders, "last_batch": batch or before.last_batch}
-        files.publish_text(self.spark, self._commit_path(transaction.version), json.dumps(commit))
+        commit = {"folders": transaction.after.folders, "last_batch": batch or before.last_batch}
+        files.publish_text(self.spark, self._commit_path(transaction.after.version), json.dumps(commit))
 
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:012d}.json"
@@ -92,57 +124,86 @@ class Store:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A consistent view of a store. `folders` lists each table's subfolders, oldest first."""
+    """A consistent view of a store."""
 
     store: Store
     version: int
-    folders: dict[str, list[str]]
+    folders: dict[str, Parts]
     last_batch: str | None
 
     def holds(self, table: Table) -> bool:
         return table.name in self.folders
 
-    def read(self, table: Table) -> DataFrame:
-        if self.holds(table):
-            return _combine(self.store, table, self.folders[table.name]).where(f"NOT {DELETED}").drop(DELETED)
-        if table in self.store.seeds:
+    def read(self, table: Table, buckets: Collection[str] | None = None) -> DataFrame:
+        if not self.holds(table) and table in self.store.seeds:
             return self.store.seeds[table]
-        return empty_frame(self.store.spark, table.schema)
+        return _scan(self.store, table, self.parts(table, buckets))
+
+    def read_near(self, table: Table, ranges: DataFrame) -> DataFrame:
+        """The buckets that overlap any of the ranges, each from `low` through `high` of a chain."""
+        if not self.level(table):
+            return self.read(table)
+        held, near = sorted(tuple(map(int, bucket.split("_"))) for bucket in self.buckets(table)), set()
+        ends = (f"{end} DIV {POSITIONS_PER_BUCKET}" for end in ("low", "high"))
+        for chain, first, last in ranges.where("low <= high").selectExpr("chain_id", *ends).toLocalIterator():
+            near.update(held[bisect_left(held, (chain, first)) : bisect_right(held, (chain, last))])
+        return self.read(table, {f"{chain}_{number}" for chain, number in near})
 
     def read_ranges(self, table: Table, ranges: DataFrame) -> DataFrame:
         """The rows whose position lies from `low` through `high`. `ranges` has one row per chain."""
         if not self.holds(table) and table not in self.store.seeds:
             return self.read(table)
-        return within_ranges(self.read(table), ranges, "chain_id", table.position)
+        ranges = pin(ranges).coalesce(1) if self.level(table) else ranges
+        return within_ranges(self.read_near(table, ranges), ranges, "chain_id", table.position)
 
     def read_matching(self, table: Table, probes: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The rows that agree with some probe in the columns `on`.
-
-        Whole rows are read only near the probes' positions. If those are not known, a scan of the key finds them.
-        """
-        rows = self.read(table)
-        if self.holds(table) and table.position:
-            located = probes if table.position in on else matching(rows, probes, on)
-            rows = self.read_ranges(table, extent(located, "chain_id", table.position))
-        return matching(rows, probes, on)
+        """The rows that agree with some probe in the columns `on`. Only the buckets that can hold them are read."""
+        buckets = None
+        if self.level(table) and (table.position or table.lookup) in on:
+            buckets = self.buckets_of(table, probes)
+        elif self.level(table) and table.lookup in on:
+            digests = probes.select(F.xxhash64(table.lookup).alias("digest"))
+            buckets = self.buckets_of(table, self.read_matching(table.places, digests, ["digest"]))
+        return matching(self.read(table, buckets), probes, on)
+
+    def parts(self, table: Table, buckets: Collection[str] | None = None) -> Parts:
+        return {
+            folder: [bucket for bucket in held if buckets is None or bucket in buckets]
+            for folder, held in self.folders.get(table.name, {}).items()
+        }
+
+    def buckets(self, table: Table) -> dict[str, list[str]]:
+        """The table's buckets, each with its subfolders, oldest first."""
+        buckets = defaultdict(list)
+        for folder, held in self.parts(table).items():
+            for bucket in held:
+                buckets[bucket].append(folder)
+        return buckets
+
+    def buckets_of(self, table: Table, rows: DataFrame) -> set[str]:
+        return {row[0] for row in rows.select(table.bucket(self.level(table))).distinct().collect()}
+
+    def level(self, table: Table) -> int:
+        bucket = next((held[0] for held in self.folders.get(table.name, {}).values()), _WHOLE)
+        return 0 if bucket == _WHOLE else 1 if table.position else len(bucket)
 
 
 class Transaction:
-    """Writes that become visible together.
+    """Writes that become visible together. `before` is the store without them, and `after` with those so far.
 
-    Each write returns its rows as read back from the new files, extra columns included, so that later steps
-    do not compute them again.
+    Each write returns its rows as read back from files, extra columns included, so that later steps do not compute
+    them again.
     """
 
     def __init__(self, before: Snapshot):
         self.before = before
-        self.version = before.version + 1
-        self.folders = dict(before.folders)
+        self.after = Snapshot(before.store, before.version + 1, dict(before.folders), before.last_batch)
         self._store = before.store
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table."""
-        self.folders[table.name] = []
+        for emptied in filter(None, (table, table.places)):
+            self.after.folders[emptied.name] = {}
         return self.add(table, rows)
 
     def replace_all(self, tables: Mapping[Table, DataFrame]) -> list[DataFrame]:
@@ -151,18 +212,25 @@ class Transaction:
 
     def add(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append `rows`, or upsert them if the table has a key. A row with a true DELETED removes its key."""
-        return self._include(table, self._write(table, rows), rows)
+        if DELETED not in rows.columns:
+            folder = self._write(table, rows)
+            return self._include(table, folder, self._read_back(folder, rows))
+        changes = materialize(rows)
+        return self._include(table, self._write(table, changes.where(f"NOT {DELETED}")), changes)
 
     def add_either(self, rows: DataFrame, accepted: Column, table: Table, otherwise: Table) -> list[DataFrame]:
         """Add the accepted rows to one table and the rest to another, in a single pass."""
-        spark, folder = self._store.spark, f"{table.name}/{uuid4().hex}"
-        routed = rows.withColumn("destination", F.when(accepted, table.name).otherwise(otherwise.name))
-        routed.write.partitionBy("destination").parquet(f"{self._store.root}/{folder}")
-        written = []
-        for destination in (table, otherwise):
-            part = f"{folder}/destination={destination.name}"
-            has_rows = files.exists(spark, f"{self._store.root}/{part}")
-            written.append(self._include(destination, part, rows) if has_rows else rows.limit(0))
+        folder, written = f"{table.name}/{uuid4().hex}", []
+        levels = self._level(table, rows), self._level(otherwise, rows)
+        destination = F.when(accepted, table.name).otherwise(otherwise.name)
+        bucket = F.when(accepted, table.bucket(levels[0])).otherwise(otherwise.bucket(levels[1]))
+        routed = rows.withColumns({"destination": destination, _BUCKET: bucket})
+        routed = routed.hint("rebalance", "destination", _BUCKET) if any(levels) else routed
+        routed.write.partitionBy("destination", _BUCKET).parquet(f"{self._store.root}/{folder}")
+        for receiver in (table, otherwise):
+            part = f"{folder}/destination={receiver.name}"
+            has_rows = files.exists(self._store.spark, f"{self._store.root}/{part}")
+            written.append(self._include(receiver, part, self._read_back(part, rows)) if has_rows else rows.limit(0))
         return written
 
     def update(
@@ -183,29 +251,63 @@ class Transaction:
         old = materialize(affected())
         return self.add(table, difference(old, change(old).select(*old.columns), table.key))
 
+    def _level(self, table: Table, rows: DataFrame) -> int:
+        return self.after.level(table) if self.after.parts(table) else table.level_for(files.known_bytes(rows))
+
     def _write(self, table: Table, rows: DataFrame) -> str:
-        folder = f"{table.name}/{uuid4().hex}"
-        if table.position:
-            rows = rows.sortWithinPartitions(*table.partition_by, table.position)
-        rows.write.partitionBy(*table.partition_by).parquet(f"{self._store.root}/{folder}")
+        folder, level = f"{table.name}/{uuid4().hex}", self._level(table, rows)
+        rows = rows.withColumn(_BUCKET, table.bucket(level))
+        if level:
+            rows = rows.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, table.position or table.lookup)
+        rows.write.partitionBy(_BUCKET).parquet(f"{self._store.root}/{folder}")
         return folder
 
-    def _include(self, table: Table, folder: str, rows: DataFrame) -> DataFrame:
-        if table.name not in self.folders and table in self._store.seeds:
-            raise ValueError(f"the first write of the seeded table {table.name} must be replace or update")
-        folders = [*self.folders.get(table.name, []), folder]
-        self.folders[table.name] = self._compact(table, folders) if len(folders) > MAX_FOLDERS_PER_TABLE else folders
-        return self._store.spark.read.schema(rows.schema).parquet(f"{self._store.root}/{folder}")
+    def _read_back(self, folder: str, rows: DataFrame) -> DataFrame:
+        reader = self._store.spark.read.schema(rows.schema).option("recursiveFileLookup", True)
+        return reader.parquet(f"{self._store.root}/{folder}")
 
-    def _compact(self, table: Table, folders: list[str]) -> list[str]:
-        """Merge the newest folders. An old one joins in only once those after it are half its size."""
-        sizes = [files.size_in_bytes(self._store.spark, f"{self._store.root}/{folder}") for folder in folders]
-        keep = next((i for i, size in enumerate(sizes) if size <= 2 * sum(sizes[i + 1 :])), len(sizes) - 2)
-        rows = _combine(self._store, table, folders[keep:])
-        if keep == 0:
-            rows = rows.where(f"NOT {DELETED}")
-        rows = rows.repartitionByRange("chain_id", table.position) if table.position else rows.hint("rebalance")
-        return [*folders[:keep], self._write(table, rows)]
+    def _include(self, table: Table, folder: str, changes: DataFrame) -> DataFrame:
+        after = self.after
+        if not after.holds(table) and table in self._store.seeds:
+            raise ValueError(f"the first write of the seeded table {table.name} must be replace or update")
+        if table.key and after.parts(table):
+            if outdated := after.buckets_of(table, after.read_matching(table, changes, table.key)):
+                kept = after.read(table, outdated).join(changes, list(table.key), "left_anti")
+                self._swap(table, after.parts(table, outdated), self._write(table, kept))
+        self._swap(table, {}, folder)
+        if table.places and after.level(table):
+            digest = F.xxhash64(table.lookup).alias("digest")
+            places = changes.dropna(subset=table.lookup).select(digest, "chain_id", table.position)
+            self.add(table.places, places.distinct())
+        self._tidy(table)
+        return changes
+
+    def _swap(self, table: Table, old: Parts, folder: str) -> None:
+        """Put the buckets of a new subfolder in place of the `old` parts."""
+        parts = {name: sorted({*held} - {*old.get(name, ())}) for name, held in self.after.parts(table).items()}
+        parts[folder] = files.partition_values(self._store.spark, f"{self._store.root}/{folder}")
+        self.after.folders[table.name] = {name: held for name, held in parts.items() if held}
+
+    def _tidy(self, table: Table) -> None:
+        """Split a table that has outgrown its buckets. Else merge the newest subfolders of crowded buckets."""
+
+        def sizes(bucket: str) -> list[int]:
+            paths = _paths(self._store, dict.fromkeys(buckets[bucket], [bucket]))
+            return [files.size_in_bytes(self._store.spark, path) for path in paths]
+
+        buckets, crowded = self.after.buckets(table), defaultdict(list)
+        usual_size = median([sum(sizes(bucket)) for bucket in list(buckets)[:3]] or [0])
+        if table.level_for(usual_size * len(buckets) / 2) > self.after.level(table):
+            self.replace(table, self.after.read(table))
+            return
+        for bucket in (bucket for bucket, folders in buckets.items() if len(folders) > MAX_FOLDERS_PER_BUCKET):
+            # An old subfolder joins in only once those after it are half its size.
+            own = sizes(bucket)
+            keep = next((age for age, size in enumerate(own) if size <= 2 * sum(own[age + 1 :])), len(own) - 2)
+            for folder in buckets[bucket][keep:]:
+                crowded[folder].append(bucket)
+        if crowded:
+            self._swap(table, crowded, self._write(table, _scan(self._store, table, crowded).hint("rebalance")))
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
@@ -213,15 +315,11 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
 
 
-def _combine(store: Store, table: Table, folders: list[str]) -> DataFrame:
-    """The rows of `folders`, the newest per key. The oldest folder is the large one, and is only filtered."""
+def _paths(store: Store, parts: Parts) -> list[str]:
+    return [f"{store.root}/{folder}/{_BUCKET}={bucket}" for folder, buckets in parts.items() for bucket in buckets]
 
-    def scan(age: int) -> DataFrame:
-        reader = store.spark.read.schema(f"{table.schema}, {DELETED} BOOLEAN")
-        return reader.parquet(f"{store.root}/{folders[age]}").fillna(False, DELETED)
 
-    if len(folders) == 1 or not table.key:
-        return reduce(DataFrame.unionByName, map(scan, range(len(folders))))
-    patches = (scan(age).withColumn("_age", F.lit(age)) for age in range(1, len(folders)))
-    newest = last_by(reduce(DataFrame.unionByName, patches), table.key, "_age").drop("_age")
-    return overlay(scan(0), newest, table.key)
+def _scan(store: Store, table: Table, parts: Parts) -> DataFrame:
+    if paths := _paths(store, parts):
+        return store.spark.read.schema(table.schema).option("recursiveFileLookup", True).parquet(*paths)
+    return empty_frame(store.spark, table.schema)

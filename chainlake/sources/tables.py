@@ -1,13 +1,18 @@
 """Input tables. Each is a Parquet file, or a folder of such files, named `<table>.parquet`.
 
-The data folder can itself be a store. Jobs then read the block and transfer tables as last committed there.
+The data folder can itself be a store. Jobs then read the block and transfer tables as last committed there, and
+the events and polls that the service has committed there together with the landed ones.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chainlake.sources import files
 from chainlake.sources.schemas import SCHEMAS
 from chainlake.sources.scratch import broadcast_if_small
-from chainlake.sources.store import BLOCKS, TRANSFERS, Store, Table, empty_frame
+from chainlake.sources.store import BLOCKS, RUN_EVENTS, TIP_POLLS, TRANSFERS, Snapshot, Store, Table, empty_frame
 
 HAND_KEPT_TABLES = ("chain_settings", "watched_addresses")
 
@@ -18,8 +23,7 @@ MAX_BYTES_PER_BATCH = 256 << 30
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables. Those that come from a store come from the same commit."""
     snapshot = Store(spark, data_dir).snapshot()
-    committed = {table.name: table for table in (BLOCKS, TRANSFERS) if snapshot.holds(table)}
-    return [snapshot.read(committed[name]) if name in committed else _scan(spark, data_dir, name) for name in names]
+    return [_read(snapshot, name) for name in names]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,6 +31,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows
 
 
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A landed table, or no rows if the data folder lacks it."""
+    is_there = files.exists(spark, f"{data_dir}/{name}.parquet")
+    return _scan(spark, data_dir, name) if is_there else empty_frame(spark, SCHEMAS[name])
+
+
+def read_with_default(spark: SparkSession, data_dir: str, name: str, column: str, default: str) -> DataFrame:
+    """A landed table of which some files may lack a text column. Their rows get `default`, and `is_defaulted`."""
+    schema, absent = empty_frame(spark, SCHEMAS[name]).schema, uuid4().hex
+    # The Parquet reader fills in this value, and not null, for a file that has no such column.
+    schema[column].metadata = {"EXISTS_DEFAULT": f"'{absent}'"}
+    rows = spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    is_absent = F.col(column).eqNullSafe(absent)
+    return rows.withColumns({column: F.when(is_absent, default).otherwise(F.col(column)), "is_defaulted": is_absent})
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow a table as files land in it."""
     # By default Spark would ignore a file that is moved in with a date more than a week old.
@@ -49,7 +69,19 @@ def append_to_table(rows: DataFrame, data_dir: str, name: str) -> None:
 
 def seeded_store(spark: SparkSession, store_dir: str | None, data_dir: str, *tables: Table) -> Store:
     """A store whose `tables` begin as the input tables of the same names."""
-    return Store(spark, store_dir, dict(zip(tables, read_tables(spark, data_dir, *(table.name for table in tables)))))
+    snapshot = Store(spark, store_dir).snapshot()
+    unwritten = [table for table in tables if not snapshot.holds(table)]
+    seeds = read_tables(spark, data_dir, *(table.name for table in unwritten))
+    return Store(spark, snapshot.store.root, dict(zip(unwritten, seeds)))
+
+
+def _read(snapshot: Snapshot, name: str) -> DataFrame:
+    spark, data_dir = snapshot.store.spark, snapshot.store.root
+    for table in (BLOCKS, TRANSFERS, RUN_EVENTS, TIP_POLLS):
+        if table.name == name and snapshot.holds(table):
+            committed = snapshot.read(table)
+            return committed if table.key else committed.unionByName(read_optional_table(spark, data_dir, name))
+    return _scan(spark, data_dir, name)
 
 
 def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -10,7 +10,8 @@ from chainlake.operators import replacements
 from chainlake.operators.finality import finalizer_ticks
 from chainlake.operators.headers import fetches, lower_cased
 from chainlake.operators.settings import DEFAULT_DEPTH
-from chainlake.plans.maintenance import finalize_up_to
+from chainlake.plans.maintenance import finalize_up_to, maturing_blocks
+from chainlake.primitives.concurrency import concurrently
 from chainlake.primitives.keyed import difference
 from chainlake.primitives.ranges import MAX_POSITION, extent, within_ranges
 from chainlake.sources.schemas import BLOCK_KEY, HEIGHT_KEY
@@ -28,18 +29,19 @@ LIVE_BLOCKS = Table(
     "number",
 )
 FINALITY_BOUNDS = Table("finality_bounds", "chain_id BIGINT, bound BIGINT", ["chain_id"])
+FINALIZED_IDS = Table("finalized_ids", "id BIGINT")
 VIEWED_HEADERS = Table(
-    "viewed_headers", "seq BIGINT, number BIGINT, chain_id BIGINT, hash STRING, parent_hash STRING, undone_by BIGINT", [
-        "seq",
-        *HEIGHT_KEY,
-    ], "number"
+    "viewed_headers",
+    "seq BIGINT, number BIGINT, chain_id BIGINT, hash STRING, parent_hash STRING, undone_by BIGINT",
+    ["seq", *HEIGHT_KEY],
+    "number",
 )
 REORG_ALERTS = Table(
     "reorg_alerts",
     """seq BIGINT, chain_id BIGINT, number BIGINT, old_hash STRING, new_hash STRING, undone_heights BIGINT,
     is_deep BOOLEAN""",
     ["seq", "chain_id"],
-    "seq",
+    lookup="seq",
 )
 
 
@@ -58,9 +60,9 @@ def stream_finalizer(
     store = seeded_store(spark, store_dir, data_dir, BLOCKS)
     merge = partial(merge_polls, settings=read_table(spark, data_dir, "chain_settings"))
     blocks = follow(stream_table(spark, data_dir, "tip_polls"), store, merge, BLOCKS, polling)
-    were_pending = store.seeds[BLOCKS].where("status != 'FINALIZED'").selectExpr("id", "true AS was_pending")
-    return blocks.join(were_pending, "id", "left").selectExpr(
-        "id", "chain_id", "number", "status", "(was_pending AND status = 'FINALIZED') IS TRUE AS newly_finalized"
+    changed = store.read(FINALIZED_IDS).selectExpr("id", "true AS is_changed")
+    return blocks.join(changed, "id", "left").selectExpr(
+        "id", "chain_id", "number", "status", "is_changed IS TRUE AS newly_finalized"
     )
 
 
@@ -116,7 +118,13 @@ def merge_polls(transaction: Transaction, polls: DataFrame, settings: DataFrame)
     reached = transaction.before.read(FINALITY_BOUNDS).withColumnRenamed("bound", "reached")
     highest = finalizer_ticks(polls, settings).groupBy("chain_id").agg(F.expr("max(finalized_up_to) AS bound"))
     advancing = highest.join(reached, "chain_id", "left").where("bound > coalesce(reached, 0)").drop("reached")
-    finalize_up_to(transaction, pin(transaction.add(FINALITY_BOUNDS, advancing)))
+    bounds = pin(advancing)
+    concurrently(
+        polls.sparkSession,
+        lambda: finalize_up_to(transaction, bounds),
+        lambda: transaction.add(FINALITY_BOUNDS, bounds.coalesce(1)),
+        lambda: transaction.add(FINALIZED_IDS, maturing_blocks(transaction.before, bounds).select("id")),
+    )
 
 
 def merge_alerts(transaction: Transaction, headers: DataFrame) -> None:
@@ -128,7 +136,8 @@ def merge_alerts(transaction: Transaction, headers: DataFrame) -> None:
     fetched, stale_alerts = materialize(fetches(headers)), before.read(REORG_ALERTS)
     if before.holds(VIEWED_HEADERS):
         redone = pin(extent(fetched, "chain_id", "seq").withColumn("high", F.lit(MAX_POSITION)))
-        fetched, stale_alerts = _with_earlier_view(before, fetched, redone), before.read_ranges(REORG_ALERTS, redone)
+        fetched = _with_earlier_view(before, fetched, redone)
+        stale_alerts = within_ranges(stale_alerts, redone, "chain_id", "seq")
     replacing = replacements.replacing_fetches(fetched)
     undone = transaction.add(VIEWED_HEADERS, replacements.with_undone_by(fetched, replacing))
     alerts = replacements.with_undone_heights(replacing, undone)

@@ -17,6 +17,7 @@ SEEN_LOGS = Table(
     """chain_id BIGINT, tx_hash STRING, log_index INT, block_number BIGINT, token_address STRING,
     from_address STRING, to_address STRING, value STRING, block_hash STRING, seq BIGINT""",
     position="block_number",
+    lookup="tx_hash",
 )
 
 _HEADER_COLUMNS = ["seq", "chain_id", "number", "hash"]
@@ -74,4 +75,5 @@ class ChainUpdate:
         )
         if also_affected is not None:
             affected = affected.unionByName(also_affected)
-        return materialize(self.before.read_matching(SEEN_LOGS, affected, TRANSFER_KEY)).unionByName(self.new_logs)
+        keys = materialize(affected.select(*TRANSFER_KEY))
+        return materialize(self.before.read_matching(SEEN_LOGS, keys, TRANSFER_KEY)).unionByName(self.new_logs)

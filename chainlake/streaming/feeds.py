@@ -20,6 +20,7 @@ CLEAN_LOGS = Table(
     address STRING, topics ARRAY<STRING>, data STRING""",
     LOG_KEY,
     "block_number",
+    "block_hash",
 )
 # A row without a log index stands for the block's header.
 ARRIVALS = Table(
@@ -38,18 +39,20 @@ FIRST_SIGHTINGS = Table(
     "first_sightings",
     "tx_hash STRING, log_index INT, chain_id BIGINT, token_address STRING, received_at TIMESTAMP_NTZ, seq BIGINT",
     TRANSFER_KEY,
+    lookup="tx_hash",
 )
 TOKEN_WINDOWS = Table(
     "token_windows",
     "token_address STRING, window_start TIMESTAMP_NTZ, transfer_count BIGINT, transaction_count BIGINT",
     ["token_address", "window_start"],
+    lookup="window_start",
 )
 COUNTED_TRIES = Table("counted_tries", "event_id BIGINT, chain_id BIGINT", position="event_id")
 ERROR_WINDOWS = Table(
-    "error_windows", "chain_id BIGINT, window_start TIMESTAMP_NTZ, try_count BIGINT, error_count BIGINT", [
-        "window_start",
-        "chain_id",
-    ]
+    "error_windows",
+    "chain_id BIGINT, window_start TIMESTAMP_NTZ, try_count BIGINT, error_count BIGINT",
+    ["window_start", "chain_id"],
+    lookup="window_start",
 )
 
 

@@ -7,15 +7,20 @@ from chainlake.operators import journal
 from chainlake.plans.journal import REPLAYED_BLOCKS, REPLAYED_TRANSFERS
 from chainlake.primitives.concurrency import concurrently
 from chainlake.primitives.keyed import difference
-from chainlake.primitives.ranges import MAX_POSITION, within_ranges
-from chainlake.sources.schemas import BLOCK_KEY, HEIGHT_KEY, SCHEMAS, TRANSFER_KEY
-from chainlake.sources.scratch import materialize, pin
+from chainlake.primitives.ranges import MAX_POSITION
+from chainlake.sources.schemas import HEIGHT_KEY, SCHEMAS, TRANSFER_KEY
+from chainlake.sources.scratch import materialize
 from chainlake.sources.store import Snapshot, Store, Table, Transaction
 from chainlake.sources.tables import stream_table
 from chainlake.streaming.runner import Polling, follow
 
-APPLIED_CALLS = Table("applied_calls", SCHEMAS["store_calls"], position="height")
+# The calls so far: those that name one row or height, and those that reach a range of heights.
+ROW_CALLS = Table("row_calls", SCHEMAS["store_calls"], position="height", lookup="tx_hash")
+RANGE_CALLS = Table("range_calls", SCHEMAS["store_calls"], position="seq")
+# The heights with a canonical block that is not final yet.
+OPEN_HEIGHTS = Table("open_heights", "number BIGINT, chain_id BIGINT", HEIGHT_KEY, "number")
 
+_IS_RANGE_CALL = f"op IN {('mark_finalized', *journal.CUTS)}"
 _HEIGHT = ["height", "chain_id"]
 
 
@@ -35,38 +40,46 @@ def merge_calls(transaction: Transaction, calls: DataFrame) -> None:
     Those rows are derived from their own past calls, not their last state, so a late call takes its true place.
     """
     before = transaction.before
-    calls = transaction.add(APPLIED_CALLS, calls)
-    if before.holds(APPLIED_CALLS):
+    if before.version:
+        calls = calls.join(before.read_matching(RANGE_CALLS, calls, ["seq", "chain_id"]), "seq", "left_anti")
+    range_calls, row_calls = transaction.add_either(calls, F.expr(_IS_RANGE_CALL), RANGE_CALLS, ROW_CALLS)
+    calls = row_calls.unionByName(range_calls)
+    if before.version:
         calls = _with_related_calls(before, calls)
-    heights = calls.where("op = 'save_block'").selectExpr("height AS number", "chain_id")
-    old_blocks = before.read_matching(REPLAYED_BLOCKS, heights, HEIGHT_KEY)
-    old_transfers = before.read_matching(REPLAYED_TRANSFERS, calls.where("op = 'save_transfer'"), TRANSFER_KEY)
-    concurrently(
-        calls.sparkSession,
-        lambda: transaction.add(REPLAYED_BLOCKS, difference(old_blocks, journal.replay_blocks(calls), BLOCK_KEY)),
-        lambda: transaction.add(
-            REPLAYED_TRANSFERS, difference(old_transfers, journal.replay_transfers(calls), TRANSFER_KEY)
-        ),
-    )
+
+    def merge_blocks() -> None:
+        heights = calls.where("op = 'save_block'").selectExpr("height AS number", "chain_id")
+        blocks = materialize(journal.replay_blocks(calls))
+        still_open = blocks.where("is_canonical AND status = 'PENDING'").select(*HEIGHT_KEY).distinct()
+        for table, rows in ((REPLAYED_BLOCKS, blocks), (OPEN_HEIGHTS, still_open)):
+            transaction.add(table, difference(before.read_matching(table, heights, HEIGHT_KEY), rows, table.key))
+
+    def merge_transfers() -> None:
+        old = before.read_matching(REPLAYED_TRANSFERS, calls.where("op = 'save_transfer'"), TRANSFER_KEY)
+        transaction.add(REPLAYED_TRANSFERS, difference(old, journal.replay_transfers(calls), TRANSFER_KEY))
+
+    concurrently(calls.sparkSession, merge_blocks, merge_transfers)
 
 
 def _with_related_calls(before: Snapshot, calls: DataFrame) -> DataFrame:
-    """The new calls, all saves of the rows that they can reach, and the range calls since those saves."""
-    reach = pin(
-        calls.groupBy("chain_id").agg(
-            F.expr(f"min(IF(op IN {journal.CUTS}, height, NULL)) + 1 AS low"),
-            F.lit(MAX_POSITION).alias("high"),
-            F.expr("max(IF(op = 'mark_finalized', height, NULL)) AS final_up_to"),
-        )
-    )
-    reached = calls.unionByName(before.read_ranges(APPLIED_CALLS, reach))
-    pending = before.read(REPLAYED_BLOCKS).join(reach, "chain_id").where("status = 'PENDING' AND number <= final_up_to")
+    """The new calls, all saves of the rows that they can reach, and the range calls since those saves.
+
+    A finalization reaches only the open heights. If it comes late, it also reaches what later rollbacks have hit.
+    """
+    finalizations = calls.where("op = 'mark_finalized'")
+    cuts = calls.unionByName(_range_calls_since(before, finalizations)).where(f"op IN {journal.CUTS}")
+    above_cuts = cuts.groupBy("chain_id").agg(F.expr("min(height) + 1 AS low"), F.lit(MAX_POSITION).alias("high"))
+    below_bounds = finalizations.groupBy("chain_id").agg(F.lit(-MAX_POSITION).alias("low"), F.expr("max(height) high"))
+
+    reached = materialize(calls.unionByName(before.read_ranges(ROW_CALLS, above_cuts)))
     is_about_block = "op IN ('save_block', 'mark_processed')"
-    heights = reached.where(is_about_block).select(*_HEIGHT).union(pending.select(*HEIGHT_KEY))
-    of_blocks = before.read_matching(APPLIED_CALLS, heights, _HEIGHT).where(is_about_block)
-    of_transfers = before.read_matching(APPLIED_CALLS, reached.where("op = 'save_transfer'"), TRANSFER_KEY)
+    heights = reached.where(is_about_block).select(*_HEIGHT).union(before.read_ranges(OPEN_HEIGHTS, below_bounds))
+    of_blocks = before.read_matching(ROW_CALLS, heights, _HEIGHT).where(is_about_block)
+    of_transfers = before.read_matching(ROW_CALLS, reached.where("op = 'save_transfer'"), TRANSFER_KEY)
     related = materialize(calls.unionByName(of_blocks).unionByName(of_transfers.where("op = 'save_transfer'")))
+    return related.unionByName(materialize(_range_calls_since(before, related)))
+
 
-    since = related.groupBy("chain_id").agg(F.expr("min(seq) AS low"), F.lit(MAX_POSITION).alias("high"))
-    range_calls = journal.usable_calls(before.read(APPLIED_CALLS), "mark_finalized", *journal.CUTS)
-    return related.unionByName(materialize(within_ranges(range_calls, since, "chain_id", "seq")))
+def _range_calls_since(before: Snapshot, calls: DataFrame) -> DataFrame:
+    since = calls.groupBy("chain_id").agg(F.expr("min(seq) AS low"), F.lit(MAX_POSITION).alias("high"))
+    return before.read_ranges(RANGE_CALLS, since)

@@ -20,13 +20,13 @@ LIVE_TRANSFERS = Table(
     from_address STRING, to_address STRING, value STRING, is_canonical BOOLEAN""",
     TRANSFER_KEY,
     "block_number",
+    "tx_hash",
 )
 LIVE_BALANCES = Table(
-    "live_balances", "chain_id BIGINT, token_address STRING, account STRING, balance STRING", [
-        "account",
-        "token_address",
-        "chain_id",
-    ]
+    "live_balances",
+    "chain_id BIGINT, token_address STRING, account STRING, balance STRING",
+    ["account", "token_address", "chain_id"],
+    lookup="account",
 )
 CREDITS = Table(
     "credits",
@@ -34,6 +34,7 @@ CREDITS = Table(
     deposit_address STRING, value STRING""",
     TRANSFER_KEY,
     "block_number",
+    "tx_hash",
 )
 
 

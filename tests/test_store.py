@@ -1,4 +1,4 @@
-"""The store's promises: atomic commits, upserts and deletes, bounded folder counts, and old versions."""
+"""The store's promises: atomic commits, upserts and deletes, reads of single buckets, and old versions."""
 
 import random
 from pathlib import Path
@@ -9,31 +9,51 @@ from chainlake.primitives.keyed import DELETED
 from chainlake.sources import scratch
 from chainlake.sources import store as store_module
 from chainlake.sources.store import Store, Table
+from tests.support import shrink_buckets
 
 SCHEMA = "chain_id BIGINT, number BIGINT, note STRING"
-NOTES = Table("notes", SCHEMA, ["number", "chain_id"], "number")
+NOTES = Table("notes", SCHEMA, ["note"], "number", "note")
 DIARY = Table("diary", SCHEMA)
 
 
-def test_random_upserts_deletes_and_appends_through_compactions(spark, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_TABLE", 3)
+def test_upserts_that_move_and_delete_rows_through_splits_and_compactions(spark, monkeypatch):
+    shrink_buckets(monkeypatch, positions=100, hash_bytes=4000)
+    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_BUCKET", 2)
     generator, store, notes, diary, versions = random.Random(0), Store(spark), {}, [], []
-    for size in (3000, 5, 5, 5, 5, 5, 3000, 5, 5, 5):
-        numbers = generator.sample(range(2 * size), size)
-        changes = [(1, number, str(generator.random()), generator.random() < 0.3) for number in numbers]
+    for size in (5, 1500, 5, 5, 5):
+        names = generator.sample(range(2 * size), size)
+        changes = [(1, generator.randrange(-150, 150), str(name), generator.random() < 0.3) for name in names]
         with store.transaction() as transaction:
             written = transaction.add(NOTES, spark.createDataFrame(changes, f"{SCHEMA}, {DELETED} BOOLEAN").coalesce(1))
             transaction.add(DIARY, written.drop(DELETED))
-        notes |= {change[1]: change for change in changes}
+        notes |= {change[2]: change for change in changes}
         diary += [change[:3] for change in changes]
         versions.append(sorted(change[:3] for change in notes.values() if not change[3]))
-        assert all(len(folders) <= 3 for folders in store.snapshot().folders.values())
-    reopened = Store(spark, store.root)
-    assert sorted(reopened.read(DIARY).collect()) == sorted(diary)
-    assert [sorted(reopened.snapshot(i + 1).read(NOTES).collect()) for i in range(len(versions))] == versions
-    assert reopened.snapshot(6).folders["notes"][0] == reopened.snapshot(1).folders["notes"][
-        0
-    ], "small changes spare the base"
+    snapshot = Store(spark, store.root).snapshot()
+    assert sorted(snapshot.read(DIARY).collect()) == sorted(diary)
+    assert [sorted(store.snapshot(i + 1).read(NOTES).collect()) for i in range(len(versions))] == versions
+    assert [len(snapshot.buckets(table)) for table in (NOTES, NOTES.places, DIARY)] == [3, 16, 1]
+    assert all(len(folders) <= 2 for table in (NOTES, DIARY) for folders in snapshot.buckets(table).values())
+
+
+def test_reads_and_upserts_open_only_their_own_buckets(spark, monkeypatch):
+    shrink_buckets(monkeypatch, positions=100, hash_bytes=1000)
+    store = Store(spark)
+    for ids in ((0, 1000), (410, 420), (995, 1010)):
+        with store.transaction() as transaction:
+            transaction.add(NOTES, spark.range(*ids).selectExpr("id % 2 AS chain_id", "id number", "string(id) note"))
+    snapshot = store.snapshot()
+
+    def buckets_in(files) -> set[str]:
+        return {Path(file).parent.name.partition("=")[2] for file in files}
+
+    by_height = snapshot.read_ranges(NOTES, spark.sql("SELECT 1L AS chain_id, 411L AS low, 413L AS high"))
+    by_key = snapshot.read_matching(NOTES, spark.sql("SELECT '411' AS note"), ["note"])
+    assert buckets_in(by_height.inputFiles()) == buckets_in(by_key.inputFiles()) == {"1_4"}
+    assert "Exchange" not in by_height._jdf.queryExecution().executedPlan().toString()
+    assert sorted(by_height.collect()) == [*by_key.collect(), (1, 413, "413")] == [(1, 411, "411"), (1, 413, "413")]
+    replaced = set(store.snapshot(1).read(NOTES).inputFiles()) - set(snapshot.read(NOTES).inputFiles())
+    assert buckets_in(replaced) == {"0_4", "1_4", "0_9", "1_9"}
 
 
 def test_a_failed_transaction_changes_no_table(spark):
