@@ -39,6 +39,13 @@ def in_blocks(logs: DataFrame, blocks: DataFrame) -> DataFrame:
     return logs.join(wanted, [*TRANSFER_HEIGHT, "block_hash"], "left_semi")
 
 
+def raw_logs_in_blocks(raw_logs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """`in_blocks` for logs as they landed, so that those of other blocks are never validated or decoded."""
+    # The prefix keeps its case, because "0X" makes a log malformed.
+    folded = "concat(left(block_hash, 2), lower(substr(block_hash, 3)))"
+    return in_blocks(raw_logs.withColumn("block_hash", F.expr(folded)), blocks).select(*raw_logs.columns)
+
+
 def with_is_winning(logs: DataFrame, current: DataFrame) -> DataFrame:
     """Add `is_winning`: whether a log's block is the current one at its height. Null without a header."""
     hashes = current.selectExpr("number AS block_number", "chain_id", "hash AS current_hash")

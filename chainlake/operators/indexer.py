@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.operators import mutations
-from chainlake.operators.headers import chain_tips, current_headers, lower_cased
+from chainlake.operators.headers import chain_tips, current_headers, lower_cased, raw_logs_in_blocks
+from chainlake.operators.logs import log_completeness
 from chainlake.operators.settings import IS_LAGGING, with_settings
 from chainlake.primitives.ranges import MAX_POSITION, within_ranges
 from chainlake.sources.schemas import BLOCK_KEY, HEIGHT_KEY
-from chainlake.sources.scratch import pin
+from chainlake.sources.scratch import materialize_lookup, pin
 
 # The search for a common ancestor gives up when more heights than this mismatch.
 MAX_REORG_DEPTH = 1000
@@ -82,8 +83,9 @@ def plan_runs(ranges: DataFrame, blocks: DataFrame, current: DataFrame) -> DataF
     """Turn `resume_ranges` into each chain's plan, given the stored blocks and the node's current headers.
 
     Everything above `ancestor` is rolled back, if there is one. Then `first_height` through `last_good_height`
-    are indexed, and blocks up to `final_up_to` become final. `outcome` is 'caught_up', 'stopped_early' at a
-    header that is missing or does not link, 'ancestor_not_found', 'idle' or 'no_start_block'.
+    are indexed. If a header that does not link ends that early, everything from its height `clash_at` up is rolled
+    back too. Last, blocks up to `final_up_to` become final. `outcome` is 'caught_up', 'stopped_early' at a header
+    that is missing or does not link, 'ancestor_not_found', 'idle' or 'no_start_block'.
     """
     links_after_rollback = "child_on_header OR header_is_stored AND child_on_block"
     searched = _search_ancestors(
@@ -93,6 +95,7 @@ def plan_runs(ranges: DataFrame, blocks: DataFrame, current: DataFrame) -> DataF
         F.expr("bool_or(number = top AND has_child AND has_block AND NOT child_on_block) AS is_forked"),
         F.expr("min(IF(number > top AND NOT (child_on_header OR child_on_block), number, NULL)) AS dead_end"),
         F.expr("min(IF(number > top AND NOT child_on_header, number, NULL)) AS broken_link"),
+        F.expr("min(IF(number >= top AND NOT has_child, number, NULL)) AS childless"),
         F.expr(f"collect_list(IF(is_searched AND NOT ({links_after_rollback}), number, NULL)) AS broken_below"),
     )
     last_good_height = """CASE
@@ -105,6 +108,7 @@ def plan_runs(ranges: DataFrame, blocks: DataFrame, current: DataFrame) -> DataF
         WHEN is_forked AND ancestor IS NULL THEN 'ancestor_not_found'
         WHEN last_good_height < range_end THEN 'stopped_early'
         ELSE 'caught_up' END"""
+    is_clash = "outcome = 'stopped_early' AND can_start AND last_good_height < childless"
     return searched.withColumn("ancestor", F.expr("IF(is_forked, ancestor, NULL)")).selectExpr(
         "chain_id",
         "tip",
@@ -118,6 +122,7 @@ def plan_runs(ranges: DataFrame, blocks: DataFrame, current: DataFrame) -> DataF
         f"{last_good_height} AS last_good_height",
         "coalesce(last_good_height - first_height + 1, 0) AS blocks_indexed",
         f"{outcome} AS outcome",
+        f"IF({is_clash}, last_good_height + 1, NULL) AS clash_at",
         "tip - safe_depth AS final_up_to",
         "tip - IF(blocks_indexed > 0 OR ancestor IS NOT NULL, last_good_height, last_processed) AS lag",
         f"({IS_LAGGING}) IS TRUE AS is_lagging",
@@ -129,29 +134,34 @@ def indexed_ranges(plans: DataFrame) -> DataFrame:
     return plans.selectExpr("chain_id", "first_height AS low", "last_good_height AS high")
 
 
-def affected_blocks(blocks: DataFrame, plans: DataFrame) -> DataFrame:
-    """The stored blocks that the plans can change. Both parts are filtered in the scan."""
-    rewritten = within_ranges(blocks, _from_first_height(plans), "chain_id", "number")
-    maturing = blocks.join(plans, "chain_id").where(mutations.awaits_finality("final_up_to"))
-    return rewritten.unionByName(maturing.where("(number >= first_height) IS NOT TRUE").select(*blocks.columns))
+def rewritten_ranges(plans: DataFrame) -> DataFrame:
+    """The heights, `low` through `high`, at which the plans can change more than a block's status."""
+    return plans.selectExpr("chain_id", "first_height AS low", f"{MAX_POSITION} AS high")
 
 
 def rolled_back_ranges(plans: DataFrame) -> DataFrame:
     """The heights, `low` through `high`, that the plans roll back."""
-    return _from_first_height(plans.where("ancestor IS NOT NULL"))
+    return plans.selectExpr("chain_id", "coalesce(ancestor + 1, clash_at) AS low", f"{MAX_POSITION} AS high")
+
+
+def maturing_blocks(blocks: DataFrame, plans: DataFrame) -> DataFrame:
+    """The blocks below the `rewritten_ranges` that the plans finalize."""
+    maturing = blocks.join(plans, "chain_id").where(mutations.awaits_finality("final_up_to"))
+    return maturing.where("(number >= first_height) IS NOT TRUE").select(*blocks.columns)
 
 
 def index_blocks(blocks: DataFrame, plans: DataFrame, headers: DataFrame, last_id: Column, now: Column) -> DataFrame:
     """Carry out the plans on blocks: roll back, save the planned headers, mark them processed, finalize."""
-    saved = mutations.upsert_blocks(_roll_back(blocks, "number", plans, now), headers, last_id, now)
-    planned = saved.join(plans, "chain_id", "left")
+    saved = mutations.upsert_blocks(blocks, headers, last_id, now)
+    planned = _roll_back(saved, "number", plans, now)
     processed = mutations.mark_processed(planned, "number BETWEEN first_height AND last_good_height", now)
     return mutations.finalize(processed, "final_up_to").select(*blocks.columns)
 
 
 def index_transfers(transfers: DataFrame, plans: DataFrame, decoded: DataFrame, now: Column) -> DataFrame:
-    """Carry out the plans on transfers: roll back, then save the decoded transfers, one per key."""
-    return mutations.upsert_transfers(_roll_back(transfers, "block_number", plans, now), decoded).drop("action")
+    """Carry out the plans on transfers: roll back, and save the decoded transfers, one per key."""
+    saved = mutations.upsert_transfers(transfers, decoded)
+    return _roll_back(saved, "block_number", plans, now).select(*transfers.columns)
 
 
 def unprocessed_ranges(blocks: DataFrame, headers: DataFrame) -> DataFrame:
@@ -165,14 +175,16 @@ def unprocessed_ranges(blocks: DataFrame, headers: DataFrame) -> DataFrame:
 def assess_half_done(blocks: DataFrame, raw_logs: DataFrame) -> DataFrame:
     """Decide what can be done about each canonical block without a processed mark.
 
-    One above the last processed block is left alone, since marking it would move the point of resumption.
+    One above the last processed block is left alone, since marking it would move the point of resumption. So is
+    one whose logs are not all there and well-formed, since the mark would hide that transfers may be missing.
     """
-    landed = raw_logs.selectExpr("block_number AS number", "chain_id", "lower(block_hash) AS hash", "true AS has_logs")
-    outcome = "IF(number <= last_processed, IF(has_logs, 'finished', 'logs_missing'), 'left_to_restart')"
+    half_done = materialize_lookup(blocks.where("is_canonical AND processed_at IS NULL").select("id", *BLOCK_KEY))
+    outcome = """CASE
+        WHEN (number <= last_processed) IS NOT TRUE THEN 'left_to_restart' WHEN has_all_logs THEN 'finished'
+        WHEN NOT has_all_logs THEN 'logs_incomplete' ELSE 'logs_missing' END"""
     return (
-        blocks.where("is_canonical AND processed_at IS NULL")
-        .join(pin(last_processed(blocks)), "chain_id", "left")
-        .join(landed.distinct(), BLOCK_KEY, "left")
+        half_done.join(pin(last_processed(blocks)), "chain_id", "left")
+        .join(log_completeness(raw_logs_in_blocks(raw_logs, half_done)), BLOCK_KEY, "left")
         .selectExpr("id", "chain_id", "number", "hash", f"{outcome} AS outcome")
     )
 
@@ -183,14 +195,13 @@ def save_as_processed(blocks: DataFrame, headers: DataFrame, last_id: Column, no
     return mutations.mark_processed(saved, "action != 'untouched'", now).drop("action")
 
 
-def _from_first_height(plans: DataFrame) -> DataFrame:
-    return plans.selectExpr("chain_id", "first_height AS low", f"{MAX_POSITION} AS high")
+def _roll_back(saved: DataFrame, height: str, plans: DataFrame, now: Column) -> DataFrame:
+    """Retract what lies above the ancestor and was not saved again, and all from a clash up. Adds the plan's columns.
 
-
-def _roll_back(rows: DataFrame, height: str, plans: DataFrame, now: Column) -> DataFrame:
-    # Rows that are rolled back already keep their stamp, so that repeating a run changes nothing.
-    planned = rows.join(plans.select("chain_id", "ancestor"), "chain_id", "left")
-    return mutations.retract(planned, f"{height} > ancestor AND is_canonical IS NOT FALSE", now).select(*rows.columns)
+    Rows that are rolled back already keep their stamp, so that repeating a run changes nothing.
+    """
+    is_lost = f"{height} > ancestor AND action = 'untouched' OR {height} >= clash_at"
+    return mutations.retract(saved.join(plans, "chain_id", "left"), f"({is_lost}) AND is_canonical IS NOT FALSE", now)
 
 
 def _compare(blocks: DataFrame, current: DataFrame) -> DataFrame:

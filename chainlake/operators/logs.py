@@ -32,6 +32,14 @@ def inspect_logs(raw_logs: DataFrame) -> DataFrame:
     return once.withColumn("reason", defect())
 
 
+def log_completeness(raw_logs: DataFrame) -> DataFrame:
+    """Per block (`number`, `hash`), whether it `has_all_logs`: a well-formed one at each index through the last."""
+    usable = F.count_distinct(F.when(defect().isNull() & (F.col("log_index") >= 0), F.col("log_index")))
+    has_all_logs = ((usable > 0) & (usable - 1 == F.max("log_index"))).alias("has_all_logs")
+    block = F.col("block_number").alias("number"), "chain_id", F.col("block_hash").alias("hash")
+    return raw_logs.groupBy(*block).agg(has_all_logs)
+
+
 def well_formed_logs(raw_logs: DataFrame) -> DataFrame:
     """The deliveries of well-formed logs of any event, in lower case."""
     return raw_logs.where(defect().isNull()).selectExpr(

@@ -2,22 +2,23 @@
 
 import logging
 import time
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.functions.times import utc_now
-from chainlake.operators import indexer, mutations
-from chainlake.operators.headers import current_headers, in_blocks
-from chainlake.operators.logs import defect, inspect_logs, transfer_logs
+from chainlake.operators import indexer, mutations, resync
+from chainlake.operators.headers import current_headers, raw_logs_in_blocks
+from chainlake.operators.logs import defect, inspect_logs, log_completeness, transfer_logs
 from chainlake.plans.ingestion import QUARANTINED_LOGS
 from chainlake.primitives.concurrency import concurrently
-from chainlake.primitives.keyed import exact_sums, first_by, greatest_id
-from chainlake.primitives.ranges import within_ranges
-from chainlake.sources.schemas import BLOCK_KEY, HEIGHT_KEY, TRANSFER_COLUMNS, TRANSFER_KEY
-from chainlake.sources.scratch import MAX_PINNED_ROWS, materialize, materialize_lookup, pin
+from chainlake.primitives.keyed import exact_sums, first_by, greatest_id, overlay
+from chainlake.primitives.ranges import extent, within_ranges
+from chainlake.sources.schemas import BLOCK_KEY, HEIGHT_KEY, TRANSFER_COLUMNS, TRANSFER_HEIGHT, TRANSFER_KEY
+from chainlake.sources.scratch import materialize, materialize_lookup, pin
 from chainlake.sources.store import BLOCKS, TRANSFERS, Snapshot, Store, Table, Transaction
-from chainlake.sources.tables import read_table, read_tables, seeded_store
+from chainlake.sources.tables import read_optional_table, read_table, read_tables, seeded_store
 
 log = logging.getLogger(__name__)
 
@@ -25,9 +26,13 @@ RUN_REPORTS = Table(
     "run_reports",
     """run BIGINT, run_at TIMESTAMP_NTZ, duration_s DOUBLE, chain_id BIGINT, tip BIGINT, range_start BIGINT,
     range_end BIGINT, outcome STRING, first_height BIGINT, last_good_height BIGINT, blocks_indexed BIGINT,
-    ancestor_search STRING, ancestor BIGINT, reorg_depth BIGINT, is_deep_reorg BOOLEAN, final_up_to BIGINT,
-    lag BIGINT, is_lagging BOOLEAN""",
+    ancestor_search STRING, ancestor BIGINT, reorg_depth BIGINT, is_deep_reorg BOOLEAN, clash_at BIGINT,
+    final_up_to BIGINT, lag BIGINT, is_lagging BOOLEAN""",
 )
+TRANSFER_COUNTS = Table(
+    "transfer_counts", "number BIGINT, chain_id BIGINT, hash STRING, transfer_count BIGINT", BLOCK_KEY, "number"
+)
+UNSYNCED_RANGES = Table("unsynced_ranges", "chain_id BIGINT, gap_start BIGINT, gap_end BIGINT, missing_count BIGINT")
 
 # What in a run's report is worth waking someone for, and the message that is logged for it.
 _ALERTS = {
@@ -38,6 +43,19 @@ _ALERTS = {
 }
 
 
+@dataclass(frozen=True)
+class RunStart:
+    """What a run must know at the outset. A caller that keeps track of it spares the run some scans of whole tables.
+
+    Each chain's tip is its greatest `number` in `tips`. `open_blocks` has at least its last processed block and
+    those that await finality. No block has an id above `last_id`.
+    """
+
+    tips: DataFrame
+    open_blocks: DataFrame
+    last_id: Column
+
+
 def resume_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out where each chain's next index run starts and ends, from the store, the tip and the settings."""
     tables = read_tables(spark, data_dir, "chain_settings", "stored_blocks", "raw_blocks")
@@ -47,18 +65,16 @@ def resume_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_backfill_blocks(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Fill a new store from each start block to the confirmed tip. Returns the blocks and their transfer counts."""
     settings, headers, logs = read_tables(spark, data_dir, "chain_settings", "raw_blocks", "raw_logs")
-    blocks = _index(Store(spark, store_dir), settings, headers, logs).read(BLOCKS)
-    # A key that is mined in two blocks is stored once but counts in both, so the logs are counted.
-    counts = (
-        transfer_logs(logs)
-        .selectExpr("block_number AS number", "block_hash AS hash", *TRANSFER_KEY)
-        .distinct()
-        .groupBy(*BLOCK_KEY)
-        .count()
-    )
-    return blocks.join(counts, BLOCK_KEY, "left").selectExpr(
-        "chain_id", "number", "hash", "parent_hash", "block_time", "status", "coalesce(count, 0) AS transfer_count"
-    )
+    with Store(spark, store_dir).transaction() as transaction:
+        run_index(transaction, settings, headers, logs, count_transfers=True)
+        if transaction.before.holds(BLOCKS):
+            # Blocks that another job indexed have no count yet.
+            counted = transaction.after.read(TRANSFER_COUNTS)
+            uncounted = materialize(transaction.before.read(BLOCKS).join(counted, BLOCK_KEY, "left_anti"))
+            nearby = within_ranges(logs, extent(uncounted, "chain_id", "number"), "chain_id", "block_number")
+            _count_transfers(transaction, uncounted, transfer_logs(raw_logs_in_blocks(nearby, uncounted)))
+    blocks = transaction.after.read(BLOCKS).join(transaction.after.read(TRANSFER_COUNTS), BLOCK_KEY)
+    return blocks.select("chain_id", "number", "hash", "parent_hash", "block_time", "status", "transfer_count")
 
 
 def index_backfill_transfers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -83,16 +99,16 @@ def index_resume_transfers(spark: SparkSession, data_dir: str, store_dir: str |
 
 
 def finish_half_done_blocks(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Complete the half-done blocks that a restart would skip, if their logs have landed.
+    """Complete the half-done blocks that a restart would skip, if all their logs have landed.
 
-    Returns every half-done block as 'finished', 'logs_missing' or 'left_to_restart'.
+    Returns every half-done block as 'finished', 'logs_missing', 'logs_incomplete' or 'left_to_restart'.
     """
     logs = read_table(spark, data_dir, "raw_logs")
     with seeded_store(spark, store_dir, data_dir, BLOCKS, TRANSFERS).transaction() as transaction:
         before = transaction.before
         assessed = materialize_lookup(indexer.assess_half_done(before.read(BLOCKS), logs))
         finished = assessed.where("outcome = 'finished'")
-        _add_transfers(transaction, in_blocks(transfer_logs(logs), finished))
+        _add_transfers(transaction, raw_logs_in_blocks(logs, finished))
         transaction.update(
             BLOCKS,
             lambda rows: mutations.mark_listed_processed(rows, finished, utc_now()),
@@ -101,12 +117,73 @@ def finish_half_done_blocks(spark: SparkSession, data_dir: str, store_dir: str |
     return assessed
 
 
+def recover_index(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Finish the work of a writer that stopped inside a block, and return each chain's control totals.
+
+    Every current header above the last processed height is indexed with its transfers, without depths or link
+    checks. Saving is idempotent, so whatever the half-done block already has is kept and not doubled.
+    """
+    headers, logs = read_tables(spark, data_dir, "raw_blocks", "raw_logs")
+    with seeded_store(spark, store_dir, data_dir, BLOCKS, TRANSFERS).transaction() as transaction:
+        before = transaction.before
+        blocks = before.read(BLOCKS)
+        ranges = pin(indexer.unprocessed_ranges(blocks, headers))
+        current = materialize(current_headers(within_ranges(headers, ranges, "chain_id", "number")))
+        own_logs = raw_logs_in_blocks(within_ranges(logs, ranges, "chain_id", "block_number"), current)
+        concurrently(
+            spark,
+            lambda: _add_transfers(transaction, own_logs),
+            lambda: transaction.update(
+                BLOCKS,
+                lambda rows: indexer.save_as_processed(rows, current, greatest_id(blocks), utc_now()),
+                affected=lambda: before.read_ranges(BLOCKS, ranges),
+            ),
+        )
+    return ranges.selectExpr("chain_id", "low AS resumed_from").join(control_totals(transaction.after), "chain_id")
+
+
+def resync_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Repair the stored heights from the node: fill gaps, replace lost blocks at any depth, and mend transfers.
+
+    A height is synced if the header above confirms its header. Its block is marked processed unless its logs have a
+    hole. Returns the changed transfers with their `action`. The store's UNSYNCED_RANGES lists the heights left out.
+    """
+    headers, logs = read_tables(spark, data_dir, "raw_blocks", "raw_logs")
+    with seeded_store(spark, store_dir, data_dir, BLOCKS, TRANSFERS).transaction() as transaction:
+        before, now = transaction.before, utc_now()
+        stored = pin(extent(before.read(BLOCKS), "chain_id", "number"))
+        nearby = within_ranges(headers, stored.withColumn("high", F.expr("high + 1")), "chain_id", "number")
+        confirmed = materialize(resync.confirmed_headers(current_headers(nearby)))
+        reach = extent(confirmed, "chain_id", "number")
+        own_logs = materialize(raw_logs_in_blocks(within_ranges(logs, reach, "chain_id", "block_number"), confirmed))
+        synced = materialize(confirmed.join(log_completeness(own_logs), BLOCK_KEY, "left").fillna(True))
+        old_blocks = before.read_matching(BLOCKS, synced, HEIGHT_KEY)
+
+        at_node = materialize(first_writes(transfer_logs(own_logs)))
+        same_keys = before.read_matching(TRANSFERS, at_node, TRANSFER_KEY)
+        at_lost_heights = before.read_matching(TRANSFERS, resync.lost_heights(old_blocks, synced), TRANSFER_HEIGHT)
+        changes = materialize(resync.transfer_changes(at_node, same_keys, at_lost_heights, now))
+        mended, last_id = changes.drop("action"), greatest_id(before.read(BLOCKS))
+        concurrently(
+            spark,
+            lambda: transaction.update(TRANSFERS, lambda rows: overlay(rows, mended, TRANSFER_KEY), lambda: mended),
+            lambda: transaction.update(
+                BLOCKS, lambda rows: resync.sync_blocks(rows, synced, last_id, now), lambda: old_blocks
+            ),
+            lambda: transaction.replace(UNSYNCED_RANGES, resync.unsynced_ranges(stored, synced)),
+        )
+    return changes.drop("reorg_detected_at")
+
+
 def run_index(
     transaction: Transaction,
     settings: DataFrame,
     headers: DataFrame,
     logs: DataFrame | None,
+    *,
+    start: RunStart | None = None,
     new_logs: DataFrame | None = None,
+    count_transfers: bool = False,
 ) -> DataFrame:
     """Make one index run over all configured chains, and return its report, which is also kept in RUN_REPORTS.
 
@@ -116,59 +193,29 @@ def run_index(
     arrived since the last run; if some belong to blocks that are processed already, their transfers are saved too.
     """
     before, now, started = transaction.before, utc_now(), time.monotonic()
-    if logs is None and before.holds(TRANSFERS):
+    if logs is None and _has_transfers(before):
         raise ValueError("this store has transfers, which a run without logs would leave behind")
-    blocks = before.read(BLOCKS)
-    ranges = pin(indexer.resume_ranges(settings, blocks, headers).join(settings, "chain_id", "left_semi"))
+    start = start or RunStart(headers, before.read(BLOCKS), greatest_id(before.read(BLOCKS)))
+    ranges = pin(indexer.resume_ranges(settings, start.open_blocks, start.tips).join(settings, "chain_id", "left_semi"))
     reach = indexer.run_reach(ranges)
     current = materialize(current_headers(within_ranges(headers, reach, "chain_id", "number")))
     plans = pin(indexer.plan_runs(ranges, before.read_ranges(BLOCKS, reach), current))
-    indexed = indexer.indexed_ranges(plans)
-    planned = within_ranges(current, indexed, "chain_id", "number")
+    planned = within_ranges(current, indexer.indexed_ranges(plans), "chain_id", "number")
 
-    writes = [
-        lambda: transaction.update(
-            BLOCKS,
-            lambda rows: indexer.index_blocks(rows, plans, planned, greatest_id(blocks), now),
-            affected=lambda: indexer.affected_blocks(blocks, plans),
-        )
-    ]
+    def affected_blocks() -> DataFrame:
+        rewritten = before.read_ranges(BLOCKS, indexer.rewritten_ranges(plans))
+        return rewritten.unionByName(indexer.maturing_blocks(start.open_blocks, plans))
+
+    def index_blocks(rows: DataFrame) -> DataFrame:
+        return indexer.index_blocks(rows, plans, planned, start.last_id, now)
+
+    writes = [lambda: transaction.update(BLOCKS, index_blocks, affected_blocks)]
     if logs is not None:
-        pending = logs.where("block_number IS NULL")
-        logs, parents = within_ranges(logs, indexed, "chain_id", "block_number"), planned.select(*BLOCK_KEY)
-        if new_logs is not None:
-            late, their_blocks = _late_logs(before, new_logs, plans)
-            logs, parents = logs.unionByName(late), parents.unionByName(their_blocks)
-        writes.append(lambda: _index_transfers(transaction, plans, in_blocks(transfer_logs(logs), parents), now))
-        writes.append(lambda: _set_malformed_logs_aside(transaction, logs.unionByName(pending)))
+        writes.append(lambda: _index_logs(transaction, plans, planned, logs, new_logs, now, count_transfers))
     concurrently(headers.sparkSession, *writes)
     return _report(transaction, plans.withColumns({"run_at": now, "duration_s": F.lit(time.monotonic() - started)}))
 
 
-def recover(store: Store, headers: DataFrame, logs: DataFrame) -> DataFrame:
-    """Finish the work of a writer that stopped inside a block, and return each chain's control totals.
-
-    Every current header above the last processed height is indexed with its transfers, without depths or link
-    checks. Saving is idempotent, so whatever the half-done block already has is kept and not doubled.
-    """
-    with store.transaction() as transaction:
-        before = transaction.before
-        blocks = before.read(BLOCKS)
-        ranges = pin(indexer.unprocessed_ranges(blocks, headers))
-        current = materialize(current_headers(within_ranges(headers, ranges, "chain_id", "number")))
-        decoded = in_blocks(transfer_logs(within_ranges(logs, ranges, "chain_id", "block_number")), current)
-        concurrently(
-            store.spark,
-            lambda: _add_transfers(transaction, decoded),
-            lambda: transaction.update(
-                BLOCKS,
-                lambda rows: indexer.save_as_processed(rows, current, greatest_id(blocks), utc_now()),
-                affected=lambda: before.read_ranges(BLOCKS, ranges),
-            ),
-        )
-    return ranges.selectExpr("chain_id", "low AS resumed_from").join(control_totals(store.snapshot()), "chain_id")
-
-
 def control_totals(snapshot: Snapshot) -> DataFrame:
     """Per chain, the counts and the exact sum of values by which two stores can be compared."""
     transfers = snapshot.read(TRANSFERS)
@@ -193,22 +240,68 @@ def _index(store: Store, settings: DataFrame, headers: DataFrame, logs: DataFram
     return store.snapshot()
 
 
-def _add_transfers(transaction: Transaction, decoded: DataFrame) -> None:
+def _has_transfers(snapshot: Snapshot) -> bool:
+    """Readers of a store's folder also see a transfer table that was landed there and never committed."""
+    landed = read_optional_table(snapshot.store.spark, snapshot.store.root, TRANSFERS.name)
+    return snapshot.holds(TRANSFERS) or not landed.isEmpty()
+
+
+def _add_transfers(transaction: Transaction, raw_logs: DataFrame) -> None:
+    saved = materialize(first_writes(transfer_logs(raw_logs)))
     transaction.update(
         TRANSFERS,
-        lambda rows: mutations.upsert_transfers(rows, first_writes(decoded)).drop("action"),
-        affected=lambda: transaction.before.read_matching(TRANSFERS, decoded, TRANSFER_KEY),
+        lambda rows: mutations.upsert_transfers(rows, saved).drop("action"),
+        affected=lambda: transaction.before.read_matching(TRANSFERS, saved, TRANSFER_KEY),
     )
 
 
-def _index_transfers(transaction: Transaction, plans: DataFrame, decoded: DataFrame, now: Column) -> None:
-    def affected() -> DataFrame:
-        """The stored transfers that are rolled back, or saved again at whatever height."""
-        lost = transaction.before.read_ranges(TRANSFERS, indexer.rolled_back_ranges(plans))
-        return lost.unionByName(transaction.before.read_matching(TRANSFERS, decoded, TRANSFER_KEY)).distinct()
-
-    saved = first_writes(decoded)
-    transaction.update(TRANSFERS, lambda rows: indexer.index_transfers(rows, plans, saved, now), affected)
+def _index_logs(
+    transaction: Transaction,
+    plans: DataFrame,
+    planned: DataFrame,
+    logs: DataFrame,
+    new_logs: DataFrame | None,
+    now: Column,
+    count_transfers: bool,
+) -> None:
+    """Save the transfers of the planned blocks and of late logs, and quarantine the malformed logs."""
+    before, parents = transaction.before, planned.select(*BLOCK_KEY)
+    pending = (logs if new_logs is None else new_logs).where("block_number IS NULL")
+    logs = within_ranges(logs, indexer.indexed_ranges(plans), "chain_id", "block_number")
+    if new_logs is not None:
+        late, their_blocks = _late_logs(before, new_logs, plans)
+        logs, parents = logs.unionByName(late), parents.unionByName(their_blocks)
+
+    def save_transfers() -> None:
+        decoded = transfer_logs(raw_logs_in_blocks(logs, parents))
+        if count_transfers or before.holds(TRANSFERS):
+            decoded = materialize(decoded)
+        if count_transfers:
+            _count_transfers(transaction, planned, decoded)
+
+        def affected() -> DataFrame:
+            """The stored transfers that are rolled back, or saved again at whatever height."""
+            lost = before.read_ranges(TRANSFERS, indexer.rolled_back_ranges(plans))
+            return lost.unionByName(before.read_matching(TRANSFERS, decoded, TRANSFER_KEY)).distinct()
+
+        saved = first_writes(decoded)
+        transaction.update(TRANSFERS, lambda rows: indexer.index_transfers(rows, plans, saved, now), affected)
+
+    def set_malformed_logs_aside() -> None:
+        malformed = logs.unionByName(pending).where(defect().isNotNull())
+        if before.parts(QUARANTINED_LOGS):
+            malformed = materialize(malformed)
+            malformed = malformed.join(before.read_matching(QUARANTINED_LOGS, malformed, ["seq"]), "seq", "left_anti")
+        transaction.add(QUARANTINED_LOGS, inspect_logs(malformed))
+
+    concurrently(logs.sparkSession, save_transfers, set_malformed_logs_aside)
+
+
+def _count_transfers(transaction: Transaction, blocks: DataFrame, decoded: DataFrame) -> None:
+    """A key that is mined in two blocks is stored once but counts in both, so the decoded logs are counted."""
+    keys = decoded.selectExpr("block_number AS number", "block_hash AS hash", *TRANSFER_KEY).distinct()
+    counts = keys.groupBy(*BLOCK_KEY).agg(F.count("*").alias("transfer_count"))
+    transaction.add(TRANSFER_COUNTS, blocks.select(*BLOCK_KEY).join(counts, BLOCK_KEY, "left").fillna(0))
 
 
 def _late_logs(before: Snapshot, new_logs: DataFrame, plans: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -218,16 +311,11 @@ def _late_logs(before: Snapshot, new_logs: DataFrame, plans: DataFrame) -> tuple
     return late, blocks.where("is_canonical AND processed_at IS NOT NULL").select(*BLOCK_KEY)
 
 
-def _set_malformed_logs_aside(transaction: Transaction, logs: DataFrame) -> None:
-    unknown = logs.where(defect().isNotNull()).join(transaction.before.read(QUARANTINED_LOGS), "seq", "left_anti")
-    transaction.add(QUARANTINED_LOGS, inspect_logs(unknown))
-
-
 def _report(transaction: Transaction, plans: DataFrame) -> DataFrame:
-    """Keep the report of a run, and log its alerts."""
+    """Keep the report of a run, and log every one of its alerts."""
     messages = ", ".join(f"IF({condition}, {message}, NULL)" for condition, message in _ALERTS.items())
     alerts = plans.selectExpr("chain_id", f"concat_ws('; ', {messages}) AS message").where("message != ''")
-    for chain_id, message in alerts.take(MAX_PINNED_ROWS):
+    for chain_id, message in alerts.coalesce(1).toLocalIterator():
         log.warning("ALERT on chain %d: %s", chain_id, message)
-    report = plans.selectExpr(f"{transaction.version}L AS run", "*")
+    report = plans.selectExpr(f"{transaction.after.version}L AS run", "*")
     return transaction.add(RUN_REPORTS, report.hint("rebalance"))

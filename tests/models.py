@@ -218,7 +218,10 @@ def _index_chain(database: Database, chain: int, node: dict, logs: dict, start:
         database.mark_reorged(chain, height)
         start = height + 1
     for number in range(start, end + 1):
-        if number not in node or clashes(number):
+        if number not in node:
+            return
+        if clashes(number):
+            database.mark_reorged(chain, number - 1)
             return
         database.save_block(node[number])
         for log in logs[block_key(node[number])]:
@@ -226,6 +229,41 @@ def _index_chain(database: Database, chain: int, node: dict, logs: dict, start:
         database.mark_processed(chain, number)
 
 
+def resync(database: Database, raw_blocks: Iterable[dict], raw_logs: Iterable[dict]) -> list[dict]:
+    """Repair the database height by height, and return the changed transfers with their action."""
+    node = {(row["chain_id"], row["number"]): row for row in fetched_headers(raw_blocks)}
+    stored, synced, lost = defaultdict(list), {}, set()
+    for row in database.blocks.values():
+        stored[row["chain_id"]].append(row["number"])
+    for (chain, number), row in node.items():
+        is_confirmed = node.get((chain, number + 1), {}).get("parent_hash") == row["hash"]
+        if is_confirmed and stored[chain] and min(stored[chain]) <= number <= max(stored[chain]):
+            synced[chain, number] = row["hash"]
+            database.save_block(row)
+    for row in database.blocks.values():
+        if row["is_canonical"] and synced.get((row["chain_id"], row["number"]), row["hash"]) != row["hash"]:
+            row["is_canonical"] = False
+            lost.add((row["chain_id"], row["number"]))
+
+    def values(row: dict) -> list:
+        addresses = (row[name].lower() for name in ("token_address", "from_address", "to_address"))
+        return [row["is_canonical"], row["block_number"], row["value"], *addresses]
+
+    at_node, changes = {}, {}
+    for log in sorted(decoded_logs(raw_logs), key=lambda log: log["block_number"]):
+        if synced.get((log["chain_id"], log["block_number"])) == log["block_hash"]:
+            at_node.setdefault(transfer_key(log), log | {"is_canonical": True})
+    for key, row in (database.transfers | at_node).items():
+        if key not in database.transfers:
+            changes[key] = row | {"action": "inserted"}
+        elif values(row) != values(database.transfers[key]):
+            changes[key] = row | {"action": "corrected"}
+        elif key not in at_node and row["is_canonical"] and (row["chain_id"], row["block_number"]) in lost:
+            changes[key] = row | {"is_canonical": False, "action": "retracted"}
+    database.transfers |= changes
+    return list(changes.values())
+
+
 def replacement_alerts(raw_blocks: Iterable[dict]) -> list[dict]:
     views, alerts = defaultdict(dict), []
     for row in fetched_headers(raw_blocks):

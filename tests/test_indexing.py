@@ -5,12 +5,14 @@ import pytest
 from chainlake.plans import audits, indexing, reads, reorgs
 from chainlake.plans.ingestion import QUARANTINED_LOGS
 from chainlake.sources.store import BLOCKS, TRANSFERS, Store
-from chainlake.sources.tables import read_tables, seeded_store
+from chainlake.sources.tables import seeded_store
 from chainlake.sql_specs import load_specs
 from tests import models
 from tests.dirty_data import header, stored_block, stored_transfer, transfer_log, word
 from tests.support import Dataset, assert_rows, rows_of
 
+INDEX_JOBS = [indexing.index_backfill_blocks, indexing.index_resume_blocks, indexing.index_resume_transfers]
+
 
 def index_model(dataset: Dataset, database: models.Database) -> models.Database:
     return models.index(database, *(dataset.rows(name) for name in ("chain_settings", "raw_blocks", "raw_logs")))
@@ -71,7 +73,7 @@ def test_runs_that_follow_a_growing_feed(spark, dirty, tmp_path):
     assert blocks.select("id").distinct().count() == len(expected.blocks)
 
 
-@pytest.mark.parametrize("job", [indexing.index_backfill_blocks, indexing.index_resume_transfers])
+@pytest.mark.parametrize("job", INDEX_JOBS)
 def test_a_second_run_changes_nothing(spark, sample, job):
     store = Store(spark)
     for _ in range(2):
@@ -117,6 +119,79 @@ def test_a_run_without_logs_refuses_a_store_with_transfers(spark, dirty):
         indexing.index_resume_blocks(spark, dirty.path, store.root)
 
 
+def test_a_run_without_logs_refuses_a_folder_in_which_transfers_were_landed(spark, tmp_path):
+    data = Dataset.create(
+        tmp_path,
+        chain_settings=[settings()],
+        stored_blocks=[stored_block(n, n) for n in (1, 2)],
+        stored_transfers=[stored_transfer("lost", "x", "y", block_number=2)],
+        raw_blocks=[header(n, n, "b" if n > 1 else "a", "b" if n > 2 else "a") for n in range(1, 9)],
+    )
+    with pytest.raises(ValueError, match="has transfers"):
+        indexing.index_resume_blocks(spark, data.path, store_dir=data.path)
+    assert reads.final_transfers(spark, data.path).isEmpty()
+
+
+def test_a_clash_that_stops_a_run_retracts_what_lies_above_at_once(spark, tmp_path):
+    data = Dataset.create(
+        tmp_path,
+        chain_settings=[settings()],
+        stored_blocks=[stored_block(1, 1), stored_block(3, 3) | {"processed_at": None}],
+        stored_transfers=[stored_transfer("half done", "x", "y", block_number=3)],
+        raw_blocks=[header(1, 1), header(2, 2), header(3, 3, "b"), header(4, 9)],
+    )
+    store = Store(spark)
+    for _ in range(2):
+        assert indexing.index_resume_transfers(spark, data.path, store.root).first().is_canonical is False
+    states = store.snapshot(1).read(BLOCKS).select("number", "is_canonical", "status")
+    assert sorted(states.collect()) == [(1, True, "FINALIZED"), (2, True, "FINALIZED"), (3, False, "PENDING")]
+    for table in (BLOCKS, TRANSFERS):
+        assert_rows(store.snapshot(2).read(table), rows_of(store.snapshot(1).read(table)))
+
+
+def test_every_alert_is_logged_however_many_chains_raise_one(spark, tmp_path, caplog):
+    chains = range(4200)
+    gapped = [header(2 * chain + n, n, chain_id=chain) for chain in chains for n in (1, 4)]
+    data = Dataset.create(tmp_path, chain_settings=list(map(settings, chains)), raw_blocks=gapped)
+    indexing.index_resume_blocks(spark, data.path)
+    assert sum("indexing stopped after height 1" in message for message in caplog.messages) == len(chains)
+
+
+def test_blocks_that_another_job_indexed_get_their_counts(spark, tmp_path):
+    chain = [header(n, n) for n in (1, 2)]
+    logs = [transfer_log(i, chain[0], i, i) for i in range(3)]
+    data = Dataset.create(tmp_path, chain_settings=[settings()], raw_blocks=chain, raw_logs=logs)
+    indexing.index_backfill_transfers(spark, data.path, data.path)
+    counts = indexing.index_backfill_blocks(spark, data.path, data.path).select("number", "transfer_count")
+    assert dict(counts.collect()) == {1: 3, 2: 0}
+
+
+def test_a_resync_equals_a_repair_height_by_height_and_is_done_once(spark, dataset):
+    database, store = stored_model(dataset), Store(spark)
+    changes = models.resync(database, dataset.rows("raw_blocks"), dataset.rows("raw_logs"))
+    assert {"corrected", "retracted"} <= {row["action"] for row in changes}, "the data should need repairs"
+    assert_rows(indexing.resync_store(spark, dataset.path, store.root), changes)
+    assert_rows(store.read(TRANSFERS).drop("reorg_detected_at"), database.transfers.values())
+    assert_rows(store.read(BLOCKS).select("chain_id", "number", "hash", "is_canonical"), database.blocks.values())
+    assert indexing.resync_store(spark, dataset.path, store.root).isEmpty()
+    assert_rows(store.snapshot(2).read(BLOCKS), rows_of(store.snapshot(1).read(BLOCKS)))
+
+
+def test_a_resync_reports_what_it_leaves_out_and_marks_no_block_with_a_hole(spark, tmp_path):
+    chain = {n: header(n, n) for n in (1, 2, 3, 4, 6, 7)}
+    data = Dataset.create(
+        tmp_path,
+        stored_blocks=[stored_block(1, 1, "lost") | {"status": "FINALIZED"}, stored_block(2, 9)],
+        raw_blocks=list(chain.values()),
+        raw_logs=[transfer_log(1, chain[2], "whole"), transfer_log(2, chain[3], "after a hole", log_index=1)],
+    )
+    store = Store(spark)
+    assert [row.action for row in indexing.resync_store(spark, data.path, store.root).collect()] == ["inserted"] * 2
+    assert sorted(store.read(indexing.UNSYNCED_RANGES).collect()) == [(1, 4, 5, 2), (1, 7, 9, 3)]
+    assert [row.number for row in store.read(BLOCKS).where("processed_at IS NULL").collect()] == [3]
+    assert [row.id for row in store.read(BLOCKS).where("reorg_detected_at IS NOT NULL").collect()] == [1]
+
+
 def test_the_ancestor_search_allows_exactly_a_thousand_mismatches(spark, tmp_path):
     headers, blocks = [], []
     for mismatches in (1000, 1001):
@@ -173,20 +248,23 @@ def test_recovery_completes_a_half_done_block(spark, tmp_path):
         stored_blocks=[stored_block(1, 1), stored_block(2, 2) | {"processed_at": None}],
         stored_transfers=[stored_transfer(0, "x", "y", 2**255, block_number=2)],
     )
-    store = seeded_store(spark, None, data.path, BLOCKS, TRANSFERS)
-    totals = indexing.recover(store, *read_tables(spark, data.path, "raw_blocks", "raw_logs"))
-    assert totals.collect() == [(1, 2, 3, 3, 3, str(3 * 2**255))]
+    assert indexing.recover_index(spark, data.path).collect() == [(1, 2, 3, 3, 3, str(3 * 2**255))]
 
 
 def test_a_skipped_block_is_finished_and_reports_read_the_result(spark, tmp_path):
     data = Dataset.create(
         tmp_path,
-        raw_logs=[transfer_log(i, header(1, 1), i) for i in range(2)],
-        stored_blocks=[*(stored_block(n, n) | {"processed_at": None} for n in (1, 2)), stored_block(3, 3)],
+        raw_logs=[
+            *(transfer_log(i, header(1, 1), i, log_index=i) for i in range(2)),
+            transfer_log(3, header(3, 3), 3) | {"data": "corrupted for the test"},
+            transfer_log(4, header(4, 4), 4, log_index=7),
+        ],
+        stored_blocks=[*(stored_block(n, n) | {"processed_at": None} for n in range(1, 5)), stored_block(5, 5)],
         stored_transfers=[stored_transfer(0, "x", "y")],
     )
-    for expected in ({1: "finished", 2: "logs_missing"}, {2: "logs_missing"}):
+    unfinished = {2: "logs_missing", 3: "logs_incomplete", 4: "logs_incomplete"}
+    for expected in ({1: "finished"} | unfinished, unfinished):
         outcomes = indexing.finish_half_done_blocks(spark, data.path, store_dir=data.path)
         assert dict(outcomes.select("id", "outcome").collect()) == expected
-    assert [row.id for row in audits.redo_list(spark, data.path).collect()] == [2]
+    assert {row.id for row in audits.redo_list(spark, data.path).collect()} == unfinished.keys()
     assert reads.store_status(spark, data.path).first().transfer_count == 2
