@@ -70,8 +70,9 @@ def duration_histogram(events: DataFrame) -> DataFrame:
 
 
 def exposition(events: DataFrame, polls: DataFrame, lag_checks: DataFrame) -> DataFrame:
-    """What a Prometheus scrape of each chain's latest run shows: one row per `series`, with its `value`."""
-    latest = pin(last_by(run_metrics(events, polls), ["chain_id"], "run_id"))
+    """What a Prometheus scrape of each chain's last started run shows: one row per `series`, with its `value`."""
+    runs = run_metrics(events, polls).join(_lifetimes(events, polls), _RUN)
+    latest = pin(last_by(runs, ["chain_id"], "started_at", "run_id"))
     events = events.join(latest, _RUN, "left_semi")
     errors = (
         errors_by_class(events)
@@ -191,19 +192,8 @@ def failure_streaks(events: DataFrame, min_errors: int = MAX_TRIES) -> DataFrame
 
 def downtime(events: DataFrame, polls: DataFrame) -> DataFrame:
     """Each run's lifetime, whether it 'stopped', 'crashed' or is still 'open', and the gap until the next."""
-    runs = (
-        events.selectExpr(*_RUN, "event_time AS alive_at", "kind = 'stop' AS is_stop")
-        .union(polls.selectExpr(*_RUN, "polled_at", "false"))
-        .groupBy(*_RUN)
-        .agg(
-            F.expr("min(alive_at) AS started_at"),
-            F.expr("max(alive_at) AS last_alive_at"),
-            F.expr("bool_or(is_stop) AS stopped"),
-        )
-        .withColumn("start", epoch_micros("started_at"))
-    )
     followed = with_running(
-        runs,
+        _lifetimes(events, polls).withColumn("start", epoch_micros("started_at")),
         ["chain_id"],
         ["start", "run_id"],
         descending=True,
@@ -219,9 +209,15 @@ def downtime(events: DataFrame, polls: DataFrame) -> DataFrame:
     )
 
 
-def service_status(reports: DataFrame) -> DataFrame:
-    """Each chain's counters over the reports of all index runs, and its gauges after the last."""
-    return reports.groupBy("chain_id").agg(
+def service_status(reports: DataFrame, events: DataFrame) -> DataFrame:
+    """Each chain's counters over the reports and events of all index runs, and its gauges after the last."""
+    is_error, is_retryable = F.expr("kind = 'rpc_error'"), is_retryable_node_error("message")
+    logged = events.groupBy("chain_id").agg(
+        F.count_if(is_error & is_retryable).alias("retryable_rpc_errors_total"),
+        F.count_if(is_error & ~is_retryable).alias("fatal_rpc_errors_total"),
+        F.expr("sum(IF(kind = 'processed', duration_s, 0)) AS processing_seconds_total"),
+    )
+    reported = reports.groupBy("chain_id").agg(
         F.expr("count(*) AS runs_total"),
         F.expr("sum(blocks_indexed) AS blocks_processed_total"),
         F.expr("count(ancestor_search) AS reorg_detected_total"),
@@ -233,3 +229,17 @@ def service_status(reports: DataFrame) -> DataFrame:
         F.expr("max_by(lag, run) AS lag"),
         F.expr("max_by(outcome, run) AS last_outcome"),
     )
+    return reported.join(logged, "chain_id", "left").fillna(0, logged.columns)
+
+
+def _lifetimes(events: DataFrame, polls: DataFrame) -> DataFrame:
+    return (
+        events.selectExpr(*_RUN, "event_time AS alive_at", "kind = 'stop' AS is_stop")
+        .union(polls.selectExpr(*_RUN, "polled_at", "false"))
+        .groupBy(*_RUN)
+        .agg(
+            F.expr("min(alive_at) AS started_at"),
+            F.expr("max(alive_at) AS last_alive_at"),
+            F.expr("bool_or(is_stop) AS stopped"),
+        )
+    )

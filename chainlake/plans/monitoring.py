@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainlake.operators import finality, indexer, monitoring, sketches
+from chainlake.operators import finality, indexer, monitoring, rpc, sketches
 from chainlake.operators.settings import IS_LAGGING
-from chainlake.sources.tables import read_table, read_tables
+from chainlake.sources.tables import read_optional_table, read_table, read_tables
 
 
 def metrics_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +60,13 @@ def finality_advances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lag_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how far each chain's store is behind the fetched tip right now, and whether that calls for an alert."""
-    ranges = indexer.resume_ranges(*read_tables(spark, data_dir, "chain_settings", "stored_blocks", "raw_blocks"))
+    """Tell how far each chain's store is behind the tip right now, and whether that calls for an alert.
+
+    The tip is the one that the node last reported, or the highest landed header if that is higher.
+    """
+    settings, blocks, headers = read_tables(spark, data_dir, "chain_settings", "stored_blocks", "raw_blocks")
+    polled = rpc.polled_tips(read_optional_table(spark, data_dir, "rpc_responses"))
+    ranges = indexer.resume_ranges(settings, blocks, polled.unionByName(headers.select(*polled.columns)))
     lag = "tip - last_processed AS lag", f"({IS_LAGGING}) IS TRUE AS is_alert"
     return ranges.selectExpr("chain_id", "tip", "last_processed", *lag)
 

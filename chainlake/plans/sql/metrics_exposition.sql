@@ -1,5 +1,6 @@
 WITH latest AS (
-    FROM ({metrics_snapshot}) QUALIFY run_id = max(run_id) OVER (PARTITION BY chain_id)
+    FROM ({metrics_snapshot}) JOIN ({service_downtime}) USING (chain_id, run_id)
+    QUALIFY row_number() OVER (PARTITION BY chain_id ORDER BY started_at DESC, run_id DESC) = 1
 ),
 logged_events AS (
     FROM logged_events SEMI JOIN latest USING (chain_id, run_id)

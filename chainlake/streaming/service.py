@@ -1,35 +1,140 @@
-"""The whole service: indexer, finalizer and lag watch, driven by the arrival of headers and logs."""
+"""The whole service: indexer, finalizer and lag watch. New headers, logs or node answers start a cycle."""
 
+import hashlib
+import json
+import time
+from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chainlake.functions.times import utc_now
+from chainlake.operators import rpc, service_log
 from chainlake.operators.monitoring import service_status
-from chainlake.plans.indexing import RUN_REPORTS, run_index
-from chainlake.sources.store import BLOCKS, TRANSFERS, Transaction
+from chainlake.plans.indexing import RUN_REPORTS, RunStart, run_index
+from chainlake.primitives.concurrency import concurrently
+from chainlake.primitives.keyed import greatest_id
+from chainlake.primitives.ranges import MAX_POSITION
+from chainlake.primitives.running import with_dense_ids
+from chainlake.sources.scratch import pin, scratch_scope
+from chainlake.sources.store import BLOCKS, RUN_EVENTS, TIP_POLLS, TRANSFERS, Snapshot, Table, Transaction
 from chainlake.sources.tables import read_tables, seeded_store, stream_table
 from chainlake.streaming.runner import Polling, follow
 
+# What spares a cycle the reading of whole tables. A chain's last processed block and all that await finality lie
+# at `open_from` or above. That and `last_block_id` hold only for the block table that `blocks_state` names.
+PROGRESS = Table(
+    "service_progress",
+    """chain_id BIGINT, landed_tip BIGINT, poll STRUCT<response_id: BIGINT, tip: BIGINT>, open_from BIGINT,
+    last_block_id BIGINT, blocks_state STRING""",
+)
+
+# Each commit has its own range of ids for events and polls.
+_ID_BITS = 36
+
 
 def continuous_service(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, polling: Polling | None = None
 ) -> DataFrame:
     """Catch up from the stored tables, then index, roll back, finalize and check the lag as data lands.
 
-    Returns each chain's counters and gauges. The store's RUN_REPORTS has the details of every cycle.
+    Finality and lag go by the tip that the node last reported, so they go on while no header arrives. Each cycle
+    commits its events and polls as the store's `run_events` and `tip_polls`, on which the monitoring jobs run, and
+    its details as RUN_REPORTS. Returns each chain's counters and gauges.
     """
-    store = seeded_store(spark, store_dir, data_dir, BLOCKS, TRANSFERS)
-    # New headers only have to start a cycle. Their rows join the feed without any column of a log but the seq.
-    wake_ups = stream_table(spark, data_dir, "raw_blocks").select("seq")
-    feed = stream_table(spark, data_dir, "raw_logs").unionByName(wake_ups, allowMissingColumns=True)
-    return service_status(follow(feed, store, partial(run_cycle, data_dir=data_dir), RUN_REPORTS, polling))
+    store, started_at = seeded_store(spark, store_dir, data_dir, BLOCKS, TRANSFERS), datetime.now(UTC)
+    headers = stream_table(spark, data_dir, "raw_blocks").select("chain_id", "number")
+    answers = rpc.call_outcomes(stream_table(spark, data_dir, "rpc_responses"))
+    feed = stream_table(spark, data_dir, "raw_logs").select(F.struct("*").alias("log"))
+    for name, rows in (("header", headers), ("answer", answers)):
+        feed = feed.unionByName(rows.select(F.struct("*").alias(name)), allowMissingColumns=True)
 
+    version = store.snapshot().version
+    reports = follow(feed, store, partial(run_cycle, data_dir=data_dir, started_at=started_at), RUN_REPORTS, polling)
+    if store.snapshot().version > version:
+        with scratch_scope(spark), store.transaction() as transaction:
+            chains = reports.where(f"run > {version}").select("chain_id").distinct()
+            _record(transaction, service_log.stop_records(chains, utc_now()), started_at)
+    return service_status(reports, store.read(RUN_EVENTS))
 
-def run_cycle(transaction: Transaction, new_logs: DataFrame, data_dir: str) -> None:
+
+def run_cycle(transaction: Transaction, batch: DataFrame, data_dir: str, started_at: datetime) -> None:
     """Make one index run. Settings are read afresh, so that a change takes effect without a restart.
 
     Headers wait below the ingestion depth long after their batch, so the run takes its range of heights from
-    the landed tables. The batch adds only logs that come after their block was processed.
+    the landed tables. The batch moves the tips, and adds the logs that come after their block was processed.
     """
-    settings, headers, logs = read_tables(new_logs.sparkSession, data_dir, "chain_settings", "raw_blocks", "raw_logs")
-    run_index(transaction, settings, headers, logs, new_logs)
+    spark, before, began = batch.sparkSession, transaction.before, time.monotonic()
+    settings, headers, logs = read_tables(spark, data_dir, "chain_settings", "raw_blocks", "raw_logs")
+    new_logs, new_headers, answers = (batch.where(f"{kind} IS NOT NULL").select(f"{kind}.*") for kind in batch.columns)
+    progress = pin(_advanced(before, new_headers, answers))
+    is_known = not progress.where("last_block_id IS NOT NULL").isEmpty()
+    start = RunStart(
+        tips=progress.selectExpr("chain_id", "greatest(landed_tip, poll.tip) AS number"),
+        open_blocks=before.read_ranges(BLOCKS, _upwards(progress, "open_from")),
+        last_id=greatest_id(progress, "last_block_id") if is_known else greatest_id(before.read(BLOCKS)),
+    )
+    report = pin(run_index(transaction, settings, headers, logs, start=start, new_logs=new_logs))
+    records = service_log.cycle_records(report, answers, started_at, utc_now(), time.monotonic() - began)
+    concurrently(
+        spark,
+        lambda: _record(transaction, records, started_at),
+        lambda: _keep_progress(transaction, progress, report, start.last_id),
+    )
+
+
+def _advanced(before: Snapshot, new_headers: DataFrame, answers: DataFrame) -> DataFrame:
+    """Each chain's progress with the batch's tips. What it says of the blocks is void if another job changed them."""
+    of_blocks = (
+        F.expr(f"max(IF(blocks_state = '{_blocks_state(before)}', {name}, NULL)) AS {name}")
+        for name in ("open_from", "last_block_id")
+    )
+    polls = answers.where("tip IS NOT NULL").selectExpr("chain_id", "struct(response_id, tip) AS poll")
+    return (
+        before.read(PROGRESS)
+        .unionByName(new_headers.withColumnRenamed("number", "landed_tip"), allowMissingColumns=True)
+        .unionByName(polls, allowMissingColumns=True)
+        .groupBy("chain_id")
+        .agg(F.max("landed_tip").alias("landed_tip"), F.max("poll").alias("poll"), *of_blocks)
+    )
+
+
+def _keep_progress(transaction: Transaction, progress: DataFrame, report: DataFrame, last_id: Column) -> None:
+    """Work out `open_from` and `last_block_id` again from the blocks that were open or have been rolled back."""
+    reopened = progress.join(report.select("chain_id", "ancestor"), "chain_id", "left")
+    ranges = _upwards(reopened, "IF(ancestor < open_from, ancestor, open_from)")
+    last_processed = "max(IF(is_canonical AND processed_at IS NOT NULL, number, NULL))"
+    first_unfinal = "min(IF(is_canonical AND status != 'FINALIZED', number, NULL))"
+    seen = (
+        transaction.after.read_ranges(BLOCKS, ranges)
+        .groupBy("chain_id")
+        .agg(
+            F.expr(f"IF({last_processed} > 0, least({last_processed}, {first_unfinal}), NULL) AS next_open_from"),
+            F.max("id").alias("id"),
+        )
+    )
+    kept = progress.join(seen, "chain_id", "left").selectExpr(
+        "chain_id",
+        "landed_tip",
+        "poll",
+        "next_open_from AS open_from",
+        "id",
+        f"'{_blocks_state(transaction.after)}' AS blocks_state",
+    )
+    transaction.replace(PROGRESS, kept.withColumn("last_block_id", F.greatest("id", last_id)).hint("rebalance"))
+
+
+def _record(transaction: Transaction, records: DataFrame, started_at: datetime) -> None:
+    last_id = F.lit(transaction.after.version << _ID_BITS)
+    numbered = with_dense_ids(records, "event_id", service_log.RECORD_ORDER, last_id)
+    numbered = numbered.withColumns({"poll_id": F.col("event_id"), "run_id": F.lit(service_log.run_id(started_at))})
+    transaction.add_either(numbered, F.expr("poller IS NULL"), RUN_EVENTS, TIP_POLLS)
+
+
+def _upwards(chains: DataFrame, low: str) -> DataFrame:
+    return chains.selectExpr("chain_id", f"coalesce({low}, {-MAX_POSITION}) AS low", f"{MAX_POSITION} AS high")
+
+
+def _blocks_state(snapshot: Snapshot) -> str:
+    return hashlib.sha256(json.dumps(snapshot.parts(BLOCKS)).encode()).hexdigest()
