@@ -216,19 +216,3 @@ def fill_tokens(transfers: DataFrame, findings: DataFrame) -> DataFrame:
         "token_address", F.coalesce("found", "token_address")
     )
     return filled.select(*transfers.columns)
-
-
-def upgrade_schema(rows: DataFrame, table_name: str) -> DataFrame:
-    """Bring rows of either schema version to the current one. Adds `is_defaulted`.
-
-    Only a column that is absent gets its default. A null in a column that is present stays null.
-    """
-    column, default = ADDED_COLUMNS[table_name]
-    is_old = column not in rows.columns
-    return (rows.withColumn(column, F.lit(default)) if is_old else rows).withColumn("is_defaulted", F.lit(is_old))
-
-
-def downgrade_schema(rows: DataFrame, table_name: str) -> DataFrame:
-    """The rows as the first version of the schema held them."""
-    column, _ = ADDED_COLUMNS[table_name]
-    return rows.drop(column)

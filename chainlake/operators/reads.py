@@ -84,13 +84,23 @@ def headers_in_ranges(requests: DataFrame, headers: DataFrame) -> DataFrame:
     return served.select("request_id", *HEIGHT_KEY, "hash", "parent_hash", "unix_time")
 
 
+def transfers_in_ranges(requests: DataFrame, transfers: DataFrame) -> DataFrame:
+    """For each range request, the stored transfers in that range, canonical or not."""
+    heights = transfers.selectExpr("chain_id", "block_number AS number")
+    return _RangeRequests(requests, heights).serve(transfers, "block_number")
+
+
+def asked_ranges(requests: DataFrame) -> DataFrame:
+    """The heights, `low` through `high`, that each range request asks for."""
+    asked = requests.where("op = 'logs_in_range'")
+    return asked.selectExpr("request_id", "chain_id", "number AS low", "to_number AS high")
+
+
 class _RangeRequests:
-    """The queued ranges of heights, resolved to the buckets in which the node has headers."""
+    """The queued ranges of heights, resolved to the buckets in which there are headers."""
 
     def __init__(self, requests: DataFrame, headers: DataFrame):
-        asked = requests.where("op = 'logs_in_range'")
-        ranges = asked.selectExpr("request_id", "chain_id", "number AS low", "to_number AS high")
-        self._wanted = materialize(covered_buckets(ranges, headers, ["chain_id"], "number"))
+        self._wanted = materialize(covered_buckets(asked_ranges(requests), headers, ["chain_id"], "number"))
         self._hulls = pin(self._wanted.groupBy("chain_id").agg(F.expr("min(low) AS low"), F.expr("max(high) AS high")))
         nearby = self.narrow(headers, "number").select("*", bucket_of("number"))
         self.covered_headers = matching(nearby, self._wanted, _BUCKET)

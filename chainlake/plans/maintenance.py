@@ -1,7 +1,7 @@
-"""Changes to the stored tables outside an index run: merges, operators' edits, repairs, migration, publishing."""
+"""Changes to the stored tables outside an index run: merges, operators' edits, repairs and migration."""
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,25 +16,9 @@ from chainlake.primitives.keyed import first_by, greatest_id, matching, overlay
 from chainlake.sources.schemas import TRANSFER_COLUMNS, TRANSFER_KEY
 from chainlake.sources.scratch import materialize, materialize_lookup, pin
 from chainlake.sources.store import BLOCKS, TRANSFERS, Snapshot, Store, Table, Transaction
-from chainlake.sources.tables import read_table, read_tables, seeded_store
-
-HEIGHTS_PER_BUCKET = 10_000
+from chainlake.sources.tables import read_table, read_tables, read_with_default, seeded_store
 
 STORED_TABLES = {"blocks": BLOCKS, "transfers": TRANSFERS}
-PUBLISHED_TABLES = {
-    name: Table(
-        f"published_{name}",
-        f"{table.schema}, bucket BIGINT",
-        position=table.position,
-        partition_by=("chain_id", "bucket"),
-    )
-    for name, table in STORED_TABLES.items()
-}
-PUBLISHED_MANIFEST = Table(
-    "published_manifest",
-    """table_name STRING, chain_id BIGINT, bucket BIGINT, row_count BIGINT, canonical_count BIGINT, min_height BIGINT,
-    max_height BIGINT""",
-)
 CORRECTION_VERDICTS = Table("correction_verdicts", "edit_id BIGINT, chain_id BIGINT, block_id BIGINT, verdict STRING")
 
 
@@ -53,7 +37,8 @@ def upsert_transfers(spark: SparkSession, data_dir: str, store_dir: str | None =
     decoded = transfer_logs(read_table(spark, data_dir, "raw_logs")).select(*TRANSFER_COLUMNS, "seq")
     first_fetches = first_by(decoded, TRANSFER_KEY, "seq")
     with seeded_store(spark, store_dir, data_dir, TRANSFERS).transaction() as transaction:
-        return _merge(transaction, TRANSFERS, decoded, lambda rows: mutations.upsert_transfers(rows, first_fetches))
+        fresh = materialize(first_fetches) if transaction.before.holds(TRANSFERS) else first_fetches
+        return _merge(transaction, TRANSFERS, fresh, lambda rows: mutations.upsert_transfers(rows, fresh))
 
 
 def apply_block_corrections(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -127,7 +112,8 @@ def finalize_blocks(spark: SparkSession, data_dir: str, store_dir: str | None =
     settings, headers = read_tables(spark, data_dir, "chain_settings", "raw_blocks")
     bounds = pin(with_settings(chain_tips(headers), settings).selectExpr("chain_id", "tip - safe_depth AS bound"))
     with seeded_store(spark, store_dir, data_dir, BLOCKS).transaction() as transaction:
-        return finalize_up_to(transaction, bounds).select("id", "chain_id", "number", "hash")
+        finalize_up_to(transaction, bounds)
+    return maturing_blocks(transaction.before, bounds).select("id", "chain_id", "number", "hash")
 
 
 def repair_token_addresses(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -144,63 +130,24 @@ def repair_token_addresses(spark: SparkSession, data_dir: str, store_dir: str |
     return findings
 
 
-def publish_height_buckets(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Write both tables to one folder per chain and 10,000 heights, in place of the last edition.
+def migrate_tables(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Bring block and transfer files of either schema version, in any mix, into a store in the current schema.
 
-    Returns the manifest, which is counted from the written files.
+    Rows from files without `status` or `token_address` get that column's default; a null in a file that has the
+    column stays null. A table that the store already holds is left alone. Returns, per table, chain and value of
+    the added column, how many rows have it and how many got it by default just now.
     """
-    with seeded_store(spark, store_dir, data_dir, BLOCKS, TRANSFERS).transaction() as transaction:
-        edition = {
-            PUBLISHED_TABLES[name]: _in_buckets(transaction.before, table) for name, table in STORED_TABLES.items()
-        }
-        parts = (
-            written.selectExpr(
-                f"'{name}' AS table_name", "chain_id", "bucket", "is_canonical", f"{table.position} AS height"
-            )
-            for (name, table), written in zip(STORED_TABLES.items(), transaction.replace_all(edition))
-        )
-        manifest = (
-            reduce(DataFrame.union, parts)
-            .groupBy("table_name", "chain_id", "bucket")
-            .agg(
-                F.expr("count(*) AS row_count"),
-                F.expr("count_if(is_canonical) AS canonical_count"),
-                F.expr("min(height) AS min_height"),
-                F.expr("max(height) AS max_height"),
-            )
-        )
-        return transaction.replace(PUBLISHED_MANIFEST, manifest)
-
 
-def finalize_up_to(transaction: Transaction, bounds: DataFrame) -> DataFrame:
-    """Finalize each chain's blocks up to its `bound`. Returns the blocks that this changes, as they were."""
-    bounded = transaction.before.read(BLOCKS).join(bounds, "chain_id")
-    maturing = bounded.where(mutations.awaits_finality("bound")).drop("bound")
-    transaction.update(
-        BLOCKS,
-        lambda rows: mutations.finalize(rows.join(bounds, "chain_id", "left"), "bound").drop("bound"),
-        affected=lambda: maturing,
-    )
-    return maturing
+    def migrate(name: str, table: Table) -> DataFrame:
+        column, default = mutations.ADDED_COLUMNS[name]
+        if transaction.before.holds(table):
+            rows = transaction.before.read(table).withColumn("is_defaulted", F.lit(False))
+        else:
+            rows = transaction.replace(table, read_with_default(spark, data_dir, table.name, column, default))
+        return rows.selectExpr(f"'{name}' AS table_name", "chain_id", f"{column} AS column_value", "is_defaulted")
 
-
-def migrate(store: Store, sources: Mapping[str, Sequence[DataFrame]]) -> DataFrame:
-    """Unite the 'blocks' and the 'transfers' of either schema version as the store's tables.
-
-    Returns, per chain and value of the added column, how many rows have it and how many got it by default.
-    """
-    upgraded = {
-        STORED_TABLES[name]: reduce(DataFrame.unionByName, (mutations.upgrade_schema(rows, name) for rows in versions))
-        for name, versions in sources.items()
-    }
-    with store.transaction() as transaction:
-        migrated = transaction.replace_all(upgraded)
-    parts = (
-        rows.selectExpr(
-            f"'{name}' AS table_name", "chain_id", f"{mutations.ADDED_COLUMNS[name][0]} AS column_value", "is_defaulted"
-        )
-        for name, rows in zip(sources, migrated)
-    )
+    with Store(spark, store_dir).transaction() as transaction:
+        parts = concurrently(spark, *(partial(migrate, name, table) for name, table in STORED_TABLES.items()))
     return (
         reduce(DataFrame.union, parts)
         .groupBy("table_name", "chain_id", "column_value")
@@ -208,6 +155,20 @@ def migrate(store: Store, sources: Mapping[str, Sequence[DataFrame]]) -> DataFra
     )
 
 
+def maturing_blocks(snapshot: Snapshot, bounds: DataFrame) -> DataFrame:
+    """The blocks that finalizing up to each chain's `bound` changes."""
+    return snapshot.read(BLOCKS).join(bounds, "chain_id").where(mutations.awaits_finality("bound")).drop("bound")
+
+
+def finalize_up_to(transaction: Transaction, bounds: DataFrame) -> None:
+    """Finalize each chain's blocks up to its `bound`."""
+    transaction.update(
+        BLOCKS,
+        lambda rows: mutations.finalize(rows.join(bounds, "chain_id", "left"), "bound").drop("bound"),
+        affected=lambda: maturing_blocks(transaction.before, bounds),
+    )
+
+
 def _merge(
     transaction: Transaction, table: Table, batch: DataFrame, upsert: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
@@ -219,12 +180,6 @@ def _merge(
     return written
 
 
-def _in_buckets(snapshot: Snapshot, table: Table) -> DataFrame:
-    """A table with its `bucket`, spread so that a bucket makes one file unless it is too large for a task."""
-    bucket = F.expr(f"({table.position} - pmod({table.position}, {HEIGHTS_PER_BUCKET})) div {HEIGHTS_PER_BUCKET}")
-    return snapshot.read(table).withColumn("bucket", bucket).hint("rebalance", "chain_id", "bucket")
-
-
 def _list_rows(snapshot: Snapshot) -> DataFrame:
     """The rows of both tables, each named by a `row_key`, with their height and state."""
     state = "is_canonical", "reorg_detected_at"

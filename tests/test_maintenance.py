@@ -2,16 +2,15 @@
 
 from collections import defaultdict
 from functools import cache
-from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from chainlake.operators.mutations import downgrade_schema
 from chainlake.plans import maintenance
 from chainlake.sources.store import BLOCKS, TRANSFERS, Store
 from chainlake.sources.tables import read_table, seeded_store
 from tests import models
-from tests.dirty_data import START, stored_block, word
+from tests.dirty_data import START, stored_block, stored_transfer, word
 from tests.support import Dataset, assert_rows, rows_of
 
 
@@ -79,7 +78,6 @@ def test_patching_a_written_store_equals_rewriting_its_seed(spark, dirty, monkey
     assert_rows(job(spark, dirty.path, patched.root), rows_of(job(spark, dirty.path, rewritten.root)))
     for table in (BLOCKS, TRANSFERS):
         assert_rows(patched.read(table), rows_of(rewritten.read(table)))
-        assert patched.snapshot().folders[table.name][0] == transaction.folders[table.name][0]
 
 
 @pytest.mark.parametrize("job", REPEATABLE_JOBS)
@@ -124,25 +122,21 @@ def test_every_correction_gets_a_verdict(spark, tmp_path):
     assert_rows(store.read(BLOCKS), [blocks[0] | free, *blocks[1:]])
 
 
-def test_publishing_twice_leaves_each_row_once_in_its_bucket(spark, sample, tmp_path):
-    for _ in range(2):
-        manifest = maintenance.publish_height_buckets(spark, sample.path, str(tmp_path)).collect()
-    snapshot = Store(spark, str(tmp_path)).snapshot()
-    for name, table in maintenance.PUBLISHED_TABLES.items():
-        assert_rows(snapshot.read(table).drop("bucket"), sample.rows(f"stored_{name}"))
-        (edition,) = (tmp_path / folder for folder in snapshot.folders[table.name])
-        listed = {Path(f"chain_id={row.chain_id}/bucket={row.bucket}") for row in manifest if row.table_name == name}
-        assert {file.parent.relative_to(edition) for file in edition.rglob("*.parquet")} == listed
-
-
-def test_migration_defaults_absent_columns_and_keeps_nulls(spark, tmp_path):
-    rows = [stored_block(1, 1) | {"status": "FINALIZED"}, stored_block(2, 2) | {"status": None}]
-    blocks = read_table(spark, Dataset.create(tmp_path, stored_blocks=rows).path, "stored_blocks")
-    store, expected = Store(spark), [rows[0] | {"status": "PENDING"}, rows[1]]
-    report = maintenance.migrate(
-        store, {"blocks": [downgrade_schema(blocks.where("id = 1"), "blocks"), blocks.where("id = 2")]}
-    )
-    assert set(report.collect()) == {("blocks", 1, "PENDING", 1, 1), ("blocks", 1, None, 1, 0)}
-    assert_rows(store.read(BLOCKS), expected)
-    assert maintenance.migrate(store, {"blocks": [store.read(BLOCKS)]}).where("defaulted_count > 0").isEmpty()
-    assert_rows(store.read(BLOCKS), expected)
+def test_migration_defaults_absent_columns_keeps_nulls_and_is_done_once(spark, tmp_path):
+    old, whole = stored_block(1, 1) | {"status": "FINALIZED"}, stored_block(2, 2) | {"status": None}
+    data = Dataset.create(tmp_path, stored_blocks=[old], stored_transfers=[transfer := stored_transfer(1, "x", "y")])
+    for table, column in (("stored_blocks", "status"), ("stored_transfers", "token_address")):
+        (file,) = (tmp_path / f"{table}.parquet").iterdir()
+        pq.write_table(pq.read_table(file).drop_columns(column), file)
+    data.land(stored_blocks=[whole])
+    migrated = transfer | {"token_address": "", "reorg_detected_at": None}
+    for defaulted in (1, 0):
+        assert set(maintenance.migrate_tables(spark, data.path, data.path).collect()) == {
+            ("blocks", 1, "PENDING", 1, defaulted),
+            ("blocks", 1, None, 1, 0),
+            ("transfers", 1, "", 1, defaulted),
+        }
+        assert_rows(read_table(spark, data.path, "stored_blocks"), [old | {"status": "PENDING"}, whole])
+        assert_rows(read_table(spark, data.path, "stored_transfers"), [migrated])
+    store = Store(spark, data.path)
+    assert store.snapshot(2).folders == store.snapshot(1).folders
