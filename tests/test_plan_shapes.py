@@ -87,6 +87,8 @@ def test_only_hot_keys_are_found(skewed):
 @pytest.mark.parametrize("prepare", [scratch.pin, scratch.materialize_lookup])
 def test_a_lookup_is_broadcast_only_while_it_is_small(large, skewed, monkeypatch, prepare):
     lookup = large.range(100).selectExpr("id AS key")
+    assert "Broadcast" not in plan_of(skewed.join(prepare(lookup), "key")), "the session wants no broadcasts at all"
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
     assert "BroadcastHashJoin" in plan_of(skewed.join(prepare(lookup), "key"))
     monkeypatch.setattr(scratch, "MAX_PINNED_ROWS", 10)
     monkeypatch.setattr(scratch, "BROADCAST_LIMIT_BYTES", 10)
