@@ -96,21 +96,24 @@ class PrefixJoin:
         """The `root` of each `node` that has a link.
 
         Pairs within a component need no test, so a group of near copies never has all its pairs formed. Each list
-        is first held against one of its members, for as long as that pays, which unites such groups in linear time.
+        is first held against some of its members, for as long as that pays, which unites such groups in linear time.
         Then every pair that is still apart is joined, so no link between components can be missed.
         """
         postings = self._postings.selectExpr("*", "node AS component", "true AS is_stray")
-        links, last_work = None, None
+        links, last_work = self.verified, None
+        # A few blocks per core are joined faster than another set of pivots could be tried.
+        little_work = 4 * BLOCK_POSTINGS**2 * postings.sparkSession.sparkContext.defaultParallelism
         for attempt in count():
-            found = self.verify(self._pivot_pairs(postings, attempt))
-            links = found if links is None else links.unionByName(found)
-            postings, lists = self.open_lists(materialize_lookup(connected_components(links)))
-            work, length = lists.selectExpr("sum(1D * strays * members)", "sum(members)").first()
-            if work is None or work <= 16 * length or (last_work and work > last_work / 2):
+            links = links.union(self.verify(self._pivot_pairs(postings, attempt)).select("a", "b"))
+            postings, lists = self.open_lists(roots := materialize_lookup(connected_components(links, links.count())))
+            work, full_work = lists.selectExpr("sum(1D * strays * members)", "sum(1D * members * members)").first()
+            if work is None or work <= little_work or work > (last_work or full_work) / 2:
                 break
             last_work = work
-        links = links.unionByName(self.verify(self.remaining_pairs(postings)))
-        return materialize_lookup(connected_components(links))
+        if (bridges := self.verify(self.remaining_pairs(postings))).isEmpty():
+            return roots
+        links = links.union(bridges.select("a", "b"))
+        return materialize_lookup(connected_components(links, links.count()))
 
     def open_lists(self, roots: DataFrame | None) -> tuple[DataFrame, DataFrame]:
         """The postings and sizes of the lists that span components. *Strays* are outside their list's largest one."""
@@ -161,19 +164,25 @@ class PrefixJoin:
         return materialize(counted).where(self._is_enough("intersection", "sizes"))
 
     def _pivot_pairs(self, postings: DataFrame, seed: int) -> DataFrame:
-        """Hold each list against a random stray. Of the pivots that pass the filters, a node tries two."""
+        """Hold each list against two strays. Of the pivots that pass the filters, a node tries at most two.
+
+        One is the most central: it has the fewest rarer shingles, as the original of a group of edited copies does.
+        The other is random, in case the same outsider is central in all lists of a group.
+        """
+        lot, eccentricity = f"xxhash64({seed}, shingle, y.node)", "struct(y.position / y.size, y.node)"
         pivots = (
             postings.where("is_stray")
             .selectExpr("shingle", _posting_as("y"))
             .groupBy("shingle")
-            .agg(F.expr(f"min_by(y, xxhash64({seed}, shingle, y.node)) AS y"))
+            .agg(F.expr(f"array_distinct(array(min_by(y, {eccentricity}), min_by(y, {lot}))) AS pivots"))
+            .selectExpr("shingle", "explode(pivots) AS y")
         )
         return (
             postings.selectExpr("shingle", _posting_as("x"))
             .join(splittable(pivots), "shingle")
             .where(F.expr("x.component != y.component") & self._passes_filters())
             .groupBy(F.col("x.node").alias("a"))
-            .agg(F.expr("array(min(y.node), max(y.node)) AS chosen"))
+            .agg(F.expr(f"array(min_by(y.node, {eccentricity}), min(y.node)) AS chosen"))
             .selectExpr("a", "explode(chosen) AS b")
         )
 
