@@ -6,16 +6,16 @@ import logging
 import signal
 from collections.abc import Sequence
 
-from chainlake.jobs import find_jobs
+from chainlake.jobs import Jobs, find_jobs
 from chainlake.session import session_builder
 from chainlake.sources.node import Nodes
 from chainlake.streaming.runner import DEFAULT_POLL_SECONDS, Polling
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="chainlake", description="Index EVM chains with Spark.")
+def build_parser(jobs: Jobs) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="chainlake", description="Run a job over a folder of tables with Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job, store=None, node=None, follow=False)
@@ -33,8 +33,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    options = build_parser(jobs or find_jobs()).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("chainlake").setLevel(logging.INFO)
     spark = session_builder(f"chainlake {options.job.__name__}").getOrCreate()

@@ -73,9 +73,15 @@ def reorg_depths(headers: DataFrame) -> DataFrame:
 
 
 def _first_and_last_fetches(headers: DataFrame) -> DataFrame:
-    """Per block and range of seqs, the fetch that defines its parent and the one that may leave it known."""
+    """Per block and range of seqs, the fetch that defines its parent and the one that may leave it known.
+
+    No walk can reach a block that no header links to, so all such rivals at a height count as one.
+    """
+    headers = lower_cased(headers)
+    links = headers.selectExpr("number - 1 AS number", "chain_id", "parent_hash AS hash", "true AS is_linked")
     return (
-        lower_cased(headers)
+        splittable(headers.join(splittable(links.distinct()), BLOCK_KEY, "left"))
+        .withColumn("hash", F.expr("IF(is_linked, hash, 'unlinked')"))
         .groupBy(*BLOCK_KEY, F.shiftright("seq", SEQ_TILE_BITS))
         .agg(
             F.expr("array_distinct(array(min(seq), max(seq))) AS seqs"),
