@@ -1,8 +1,9 @@
 """A toxicity classifier on a learned lexicon that tolerates misspellings and discounts quotations.
 
 Spark mines the lexicon from labelled documents: the words that mark toxic ones, and for each the number of edits
-that still sets them apart from the clean ones. A logistic curve over the context-weighted hits then gives the
-score. Scoring is one pass over the whole texts, with no shuffle.
+that still sets them apart from the clean ones. Toxic documents that these terms leave unexplained, such as those
+of a rare language, are mined once more on their own. A logistic curve over the context-weighted hits then gives
+the score. Scoring is one pass over the whole texts, with no shuffle.
 """
 
 import math
@@ -20,16 +21,20 @@ from chainlake.llm.documents import boxed, unboxed
 from chainlake.llm.factorization import sigmoid
 from chainlake.llm.fuzzy_lexicon import MAX_EDITS, MAX_TERM_CHARACTERS, LexiconTrie
 from chainlake.llm.labels import training_sample
+from chainlake.sources.scratch import materialize
 
-# A term is in at least two toxic examples and this share of them, and nearly only in toxic ones.
+# A term is in at least two toxic examples, and in this share of them.
 MIN_TOXIC_SHARE = 0.004
+# So many of the examples that have it are toxic: as it is spelled, and together with its misspellings.
 MIN_PRECISION = 0.9
+MIN_FUZZY_PRECISION = 0.7
 # Its spread over the labels must be this unlikely by chance, as a log-likelihood ratio.
 MIN_SURPRISE = 7.0
 
 # The bias and the weights of `_signals` before any labels are seen, and how far labels may pull them.
 _PRIOR_WEIGHTS = (-4.0, 2.5, 1.0, 1.5)
 _PRIOR_VARIANCE = 1.0
+_PER_HUNDRED_WORDS = "100 * evidence.total / greatest(evidence.n_words, 25)"
 
 
 @dataclass(frozen=True)
@@ -75,8 +80,13 @@ def fit_toxicity_model(
     toxic, total = examples.selectExpr("count_if(label = 1)", "count(*)").first()
     if not 0 < toxic < total:
         return ToxicityModel(seed_terms, rules)
-    mined = _validated_terms(examples, _marker_words(examples, toxic, total, max_terms), toxic, total)
-    lexicon = list({term.word: term for term in (*mined, *seed_terms)}.values())
+    lexicon, min_toxic = list(seed_terms), max(2, math.ceil(MIN_TOXIC_SHARE * toxic))
+    in_clean = materialize(_word_counts(examples.where("label = 0")))
+    for _ in range(2):
+        scanned = ToxicityModel(lexicon, rules).apply(examples.where("label = 1"))
+        in_toxic = materialize(_word_counts(scanned.where(f"{_PER_HUNDRED_WORDS} < 1")))
+        mined = _mine_terms(in_toxic, in_clean, min_toxic, max_terms + len(seed_terms) - len(lexicon))
+        lexicon = list({term.word: term for term in (*mined, *lexicon)}.values())
     evidence = ToxicityModel(lexicon, rules).apply(examples)
     sample = evidence.select("doc_id", "label", F.array(*_signals()).alias("signals")).toArrow().sort_by("doc_id")
     signals = ragged.from_lists(sample["signals"])[0].reshape(total, -1)
@@ -90,73 +100,73 @@ def edits_for(word: str) -> int:
 
 def _signals() -> list[Column]:
     """A constant, and the logarithms of the evidence in all, in the worst window, and per hundred words."""
-    density = "100 * evidence.total / greatest(evidence.n_words, 25)"
-    return [F.lit(1.0), *(F.log1p(F.expr(value)) for value in ("evidence.total", "evidence.peak", density))]
+    return [F.lit(1.0), *(F.log1p(F.expr(value)) for value in ("evidence.total", "evidence.peak", _PER_HUNDRED_WORDS))]
 
 
-def _surprise(toxic: int, total: int) -> Column:
-    """The log-likelihood ratio of `toxic` among `found` examples against the share of toxic ones in all."""
-    share = toxic / total
-    terms = (
-        f"{count} * coalesce(ln({count} / (found * {expected}D)), 0)"
-        for count, expected in (("toxic", share), ("(found - toxic)", 1 - share))
-    )
-    return F.expr(f"IF(toxic > found * {share}D, {' + '.join(terms)}, 0)")
-
-
-def _marker_words(examples: DataFrame, toxic: int, total: int, max_terms: int) -> list[str]:
-    """The words that are most surprisingly tied to toxic examples, as they are spelled."""
+def _word_counts(examples: DataFrame) -> DataFrame:
+    """In how many of the examples each `word` is `found`."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for split, labels in _split_examples(batches):
-            words, _, bounds = ragged.distinct_per_row(split.words, split.bounds)
-            found = np.bincount(words, minlength=len(split.dictionary))
-            in_toxic = np.bincount(words[np.repeat(labels, np.diff(bounds)) == 1], minlength=len(found))
-            yield pa.record_batch({"word": split.dictionary, "toxic": in_toxic, "found": found})
-
-    markers = (
-        examples.mapInArrow(tally, "word STRING, toxic BIGINT, found BIGINT")
-        .where(F.length("word").between(2, MAX_TERM_CHARACTERS))
-        .groupBy("word")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("found").alias("found"))
-        .where(f"toxic >= {max(2, math.ceil(MIN_TOXIC_SHARE * toxic))} AND toxic >= {MIN_PRECISION} * found")
-    )
-    return [row.word for row in markers.orderBy(_surprise(toxic, total).desc(), "word").take(max_terms)]
+        for batch in batches:
+            for rows in ragged.text_slices(batch["text"]):
+                split = SplitTexts(batch["text"][rows])
+                found = np.bincount(ragged.distinct_per_row(split.words, split.bounds)[0])
+                yield pa.record_batch({"word": split.dictionary, "found": found})
 
+    tallies = examples.select("text").mapInArrow(tally, "word STRING, found BIGINT")
+    return tallies.groupBy("word").agg(F.sum("found").alias("found"))
 
-def _validated_terms(examples: DataFrame, markers: list[str], toxic: int, total: int) -> list[Term]:
-    """Give each marker the number of edits at which it tells the labels apart best, the largest of equals."""
-    limits = [edits_for(word) for word in markers]
-    trie = LexiconTrie(markers, limits)
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for split, labels in _split_examples(batches):
-            words, _, bounds = ragged.distinct_per_row(split.words.astype(np.int64), split.bounds)
-            matches = pa.table(list(trie.match(split.dictionary)), names=["word", "term", "edits"])
-            hits = pa.table({"word": words, "text": ragged.row_numbers(bounds)})
-            hits = hits.join(matches, "word", join_type="inner", use_threads=False)
-            closest = hits.group_by(["text", "term"], use_threads=False).aggregate([("edits", "min")])
-            columns = {"term": closest["term"], "closest": closest["edits_min"], "label": labels[closest["text"]]}
-            yield from pa.table(columns).to_batches()
-
-    best = (
-        examples.mapInArrow(tally, "term BIGINT, closest BIGINT, label INT")
-        .withColumn("edits", F.expr(f"explode(sequence(closest, {MAX_EDITS}))"))
+def _mine_terms(in_toxic: DataFrame, in_clean: DataFrame, min_toxic: int, max_terms: int) -> list[Term]:
+    """The words that are most surprisingly tied to the toxic examples, each with the edits that tie it best.
+
+    Where more edits would match innocent words, the variants that were seen in toxic examples alone are terms too.
+    """
+    sums = F.sum("toxic").alias("toxic"), F.sum("found").alias("found")
+    both = in_toxic.withColumn("toxic", F.col("found")).unionByName(in_clean.withColumn("toxic", F.lit(0)))
+    counts = materialize(both.where(F.length("word").between(2, MAX_TERM_CHARACTERS)).groupBy("word").agg(*sums))
+    if not 0 < (share := counts.selectExpr("try_divide(sum(toxic), sum(found))").first()[0] or 0) < 1:
+        return []
+    is_telling, weight = f"toxic >= {MIN_PRECISION} * found", "toxic / (found + 1) AS weight"
+    markers = counts.where(f"toxic >= {min_toxic} AND {is_telling}").orderBy(_surprise(share).desc(), "word")
+    variants = materialize(_variants_of([row.word for row in markers.take(max_terms)], counts))
+    terms = materialize(
+        variants.withColumn("edits", F.expr("explode(sequence(distance, max_edits))"))
         .groupBy("term", "edits")
-        .agg(F.sum("label").alias("toxic"), F.count("*").alias("found"))
-        .withColumn("surprise", _surprise(toxic, total))
-        .where(f"toxic >= {MIN_PRECISION} * found AND surprise >= {MIN_SURPRISE}")
+        .agg(*sums)
+        .withColumn("surprise", _surprise(share))
+        .where(f"toxic >= {MIN_FUZZY_PRECISION} * found AND surprise >= {MIN_SURPRISE}")
         .groupBy("term")
-        .agg(F.expr("max(struct(surprise, edits, toxic / (found + 1) AS weight)) AS best"))
+        .agg(F.expr(f"max(struct(surprise, edits, {weight})) AS best"))
+        .select("term", "best.edits", "best.weight")
     )
-    rows = sorted(best.select("term", "best.edits", "best.weight").collect())
-    return [Term(markers[term], min(edits, limits[term]), weight) for term, edits, weight in rows]
+    lexicon = [Term(*row) for row in sorted(terms.collect())]
+    beyond = variants.join(terms, "term").where(f"distance > edits AND {is_telling}").selectExpr("word", "0", weight)
+    further = beyond.distinct().orderBy(F.desc("weight"), "word").take(max_terms - len(lexicon))
+    return [*(Term(*row) for row in further), *lexicon]
+
+
+def _variants_of(terms: list[str], counts: DataFrame) -> DataFrame:
+    """The counted words that lie within the `max_edits` of each `term`, with their `distance`."""
+    limits = np.array([edits_for(term) for term in terms], np.int64)
+    trie, spellings = LexiconTrie(terms, limits.tolist()), pa.array(terms, pa.string())
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, numbers, distances = trie.match(batch["word"])
+            found = {"term": spellings.take(numbers), "max_edits": limits[numbers], "distance": distances}
+            yield pa.record_batch(found | {name: batch[name].take(rows) for name in ("word", "toxic", "found")})
+
+    return counts.mapInArrow(match, "term STRING, max_edits LONG, distance LONG, word STRING, toxic LONG, found LONG")
 
 
-def _split_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[SplitTexts, np.ndarray]]:
-    for batch in batches:
-        for rows in ragged.text_slices(batch["text"]):
-            yield SplitTexts(batch["text"][rows]), batch["label"][rows].to_numpy()
+def _surprise(share: float) -> Column:
+    """The log-likelihood ratio of `toxic` among `found`, against the `share` that chance would give."""
+    terms = (
+        f"{count} * coalesce(ln({count} / (found * {expected}D)), 0)"
+        for count, expected in (("toxic", share), ("(found - toxic)", 1 - share))
+    )
+    return F.expr(f"IF(toxic > found * {share}D, {' + '.join(terms)}, 0)")
 
 
 def _logistic_weights(signals: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
