@@ -27,7 +27,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 
 def count_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The bytes and tokens of each document, and whether it is over the limit of 512 tokens."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_table(spark, "documents", data_dir)
     return token_counts.with_token_counts(docs, _tokenizer_path(tokenizer_dir)).selectExpr(
         "doc_id",
         "CAST(coalesce(octet_length(text), 0) AS BIGINT) AS n_bytes",
@@ -38,33 +38,33 @@ def count_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 def pack_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
-    pieces = packed(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    pieces = packed(read_table(spark, "documents", data_dir), tokenizer_dir)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is of good quality, and whether its label was held out of the training."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_table(spark, "documents", data_dir)
     scored = docs.select("doc_id", quality_model(spark, docs, data_dir).score().alias("score"))
     return _classified(scored, MIN_QUALITY)
 
 
 def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where documents link if their 4-word shingles have a Jaccard similarity of 0.85."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_table(spark, "documents", data_dir)
     return jaccard_join.near_duplicate_groups(docs, width=4, threshold=0.85).drop("text_key")
 
 
 def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the windows of three lines that came before, and the spans that went."""
-    cleaned = line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    cleaned = line_dedup.remove_repeated_lines(read_table(spark, "documents", data_dir).select("doc_id", "text"))
     return cleaned.select("doc_id", "n_lines", "removed_lines", "removed_spans", "text")
 
 
 def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every embedding whose id is divisible by 20, the 20 others with the highest inner product at scale 64."""
-    vectors = impact_search.integer_vectors(read_table(spark, data_dir, "embeddings"), scale=64)
+    vectors = impact_search.integer_vectors(read_table(spark, "embeddings", data_dir), scale=64)
     queries = vectors.where("vec_id % 20 = 0")
     return impact_search.search(impact_search.build_index(vectors), queries, k=20, skip_own_id=True)
 
@@ -78,35 +78,30 @@ def dedup_documents(spark: SparkSession, data_dir: str, state_dir: str | None =
 
 def format_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversations that begin no longer one, rendered as ChatML with the assistant's spans."""
-    return chat.format_conversations(read_table(spark, data_dir, "conversations"))
+    return chat.format_conversations(read_table(spark, "conversations", data_dir))
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes in which the sources weigh 5, 2 and 1 in turn."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    docs = read_table(spark, "documents", data_dir).select("doc_id", "text", "source")
     return allocated(docs).select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, whether its label was held out of the training, and the terms found."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    scored = fit_toxicity_model(docs, training_labels(spark, data_dir, "toxic")).apply(docs)
+    docs = read_table(spark, "documents", data_dir).select("doc_id", "text")
+    scored = fit_toxicity_model(docs, _training_labels(spark, data_dir, "toxic")).apply(docs)
     found = ("evidence.n_hits", "evidence.n_quoted", "array_join(evidence.terms, ' ') AS terms")
     return _classified(scored.selectExpr("doc_id", "toxicity AS score", *found), MIN_TOXICITY)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
-    labels = read_table(spark, data_dir, "labels").where(~is_held_out(F.col("doc_id")))
-    return labels.select("doc_id", F.col(column).alias("label"))
-
-
 def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
     """The only metadata is the recorded length, in octaves, so that no source or language is judged as a whole."""
-    return fit_quality_model(docs, training_labels(spark, data_dir, "quality"), [F.floor(F.log2("n_chars"))])
+    return fit_quality_model(docs, _training_labels(spark, data_dir, "quality"), [F.floor(F.log2("n_chars"))])
 
 
 def allocated(docs: DataFrame) -> DataFrame:
@@ -118,6 +113,11 @@ def packed(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     return packing.pack_documents(docs, path, capacity=SEQUENCE_TOKENS, end_id=END_OF_DOCUMENT_ID)
 
 
+def _training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    labels = read_table(spark, "labels", data_dir).where(~is_held_out(F.col("doc_id")))
+    return labels.select("doc_id", F.col(column).alias("label"))
+
+
 def _tokenizer_path(folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 

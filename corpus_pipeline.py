@@ -51,7 +51,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Between stages, the documents are written as Parquet in the shared folder."""
-    docs = jobs.read_table(spark, sf_dir, "documents")
+    docs = jobs.read_table(spark, "documents", sf_dir)
     for _, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
