@@ -23,6 +23,8 @@ _STREAM_SETTINGS = {
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
     f"{_STATE_STORE}.rocksdb.maxMemoryUsageMB": "256",
+    # Otherwise every partition reserves megabytes of disk, however little it holds.
+    f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
 }
 _LOCATOR = "STRUCT<file: BIGINT, row: BIGINT>"
 _SIGHTINGS = f"doc_id BIGINT, digest BINARY, locator {_LOCATOR}, first_locator {_LOCATOR}, colliding_text STRING"
