@@ -70,8 +70,7 @@ class StreamingDeduplicator:
             F.unhex(F.sha2(self._content(), 256)).alias("digest"),
             "locator",
         )
-        # Both uses of the arrivals share this shuffle, so that the texts are read and hashed once.
-        arrivals = arrivals.repartition("locator").withColumn("key", F.substring("digest", 1, self._key_bytes))
+        arrivals = arrivals.withColumn("key", F.substring("digest", 1, self._key_bytes))
         state = arrivals.groupBy("key").agg(F.expr("min(struct(now() AS batch_time, doc_id, locator)) AS first"))
         (
             arrivals.unionByName(state, allowMissingColumns=True)
