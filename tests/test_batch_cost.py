@@ -47,7 +47,9 @@ def costs(request, spark, tmp_path_factory):
         return scan(store, table, parts)
 
     def cost(name: str, blocks: int) -> int:
-        data = Dataset.create(folder / f"{name}-{blocks}", **FIXED_TABLES, **feeds(range(1, blocks), 10))
+        data = Dataset.create(folder / f"{name}-{blocks}", **FIXED_TABLES, **feeds(range(1, blocks - 12), 10))
+        # A block confirms the deposits twelve below it. Like the block itself, that one has a single transfer.
+        data.land(**feeds(range(blocks - 12, blocks), 1))
         JOBS[name](spark, data.path, (store := Store(spark)).root)
         data.land(**feeds(range(blocks, blocks + 1), 1))
         watched[store.root] = store.snapshot().version
