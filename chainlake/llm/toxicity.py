@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainlake.llm import ragged
+from chainlake.llm import ragged, words
 from chainlake.llm.abuse_evidence import AbuseScanner, ContextRules, SplitTexts, Term
 from chainlake.llm.documents import boxed, unboxed
 from chainlake.llm.factorization import sigmoid
@@ -69,12 +69,13 @@ def fit_toxicity_model(
     rules: ContextRules = ContextRules(),
     *,
     max_examples: int = 20_000,
-    max_terms: int = 1000,
+    max_terms: int = 500,
 ) -> ToxicityModel:
     """Learn from at most `max_examples` of the documents that `labels` (`doc_id`, `label`) marks with 0 or 1.
 
-    The lexicon is the `seed_terms` and at most `max_terms` mined ones. Repeated and conflicting labels are treated
-    as `training_sample` says. Without examples of both labels nothing is mined, and only the seeds can match.
+    The lexicon is the `seed_terms` and at most `max_terms` from each of the two passes. Repeated and conflicting
+    labels are treated as `training_sample` says. Without examples of both labels nothing is mined, and only the
+    seeds can match.
     """
     examples = training_sample(docs.select("doc_id", F.make_valid_utf8("text").alias("text")), labels, max_examples)
     toxic, total = examples.selectExpr("count_if(label = 1)", "count(*)").first()
@@ -82,10 +83,11 @@ def fit_toxicity_model(
         return ToxicityModel(seed_terms, rules)
     lexicon, min_toxic = list(seed_terms), max(2, math.ceil(MIN_TOXIC_SHARE * toxic))
     in_clean = materialize(_word_counts(examples.where("label = 0")))
+    originals = materialize(_without_near_copies(examples.where("label = 1")))
     for _ in range(2):
-        scanned = ToxicityModel(lexicon, rules).apply(examples.where("label = 1"))
+        scanned = ToxicityModel(lexicon, rules).apply(originals)
         in_toxic = materialize(_word_counts(scanned.where(f"{_PER_HUNDRED_WORDS} < 1")))
-        mined = _mine_terms(in_toxic, in_clean, min_toxic, max_terms + len(seed_terms) - len(lexicon))
+        mined = _mine_terms(in_toxic, in_clean, min_toxic, max_terms)
         lexicon = list({term.word: term for term in (*mined, *lexicon)}.values())
     evidence = ToxicityModel(lexicon, rules).apply(examples)
     sample = evidence.select("doc_id", "label", F.array(*_signals()).alias("signals")).toArrow().sort_by("doc_id")
@@ -103,6 +105,21 @@ def _signals() -> list[Column]:
     return [F.lit(1.0), *(F.log1p(F.expr(value)) for value in ("evidence.total", "evidence.peak", _PER_HUNDRED_WORDS))]
 
 
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """One text of those that share their two lowest shingle hashes. Else all words of a much copied text are terms."""
+
+    def lowest_shingles(texts: pa.Array) -> pa.Array:
+        shingles, _, bounds = ragged.distinct_per_row(*words.ngram_hashes(*words.word_hashes(texts), 5))
+        counts = np.minimum(np.diff(bounds), 2)
+        return ragged.pack(shingles[ragged.spread(bounds[:-1], counts)], ragged.bounds_of(counts))
+
+    @F.arrow_udf("BINARY")
+    def fingerprint(texts: pa.Array) -> pa.Array:
+        return ragged.map_slices(lowest_shingles, texts)
+
+    return examples.groupBy(fingerprint("text")).agg(F.min("text").alias("text")).select("text")
+
+
 def _word_counts(examples: DataFrame) -> DataFrame:
     """In how many of the examples each `word` is `found`."""
 

@@ -73,12 +73,14 @@ def test_a_mined_lexicon_catches_misspellings_anywhere_in_odd_rows(spark):
     rows = [(n, " ".join(chance.sample(prose(chance, 60) + own, 60 + len(own)))) for n, own in enumerate(insults)]
     clean = " ".join(prose(chance, 50_000))
     odd = [(300, None), (301, ""), (None, "語"), (302, clean), (303, f"{clean} gr0bnick FLURGWITT, snarfhog grobnik")]
-    docs = documents(spark, [*rows, *odd, rows[8]])
-    model = fit_toxicity_model(docs, labels(spark, [*((n, int(n % 8 == 0)) for n in range(240)), (300, 0), (1, None)]))
+    near_copies = {n: f"harmless {rows[0][1]} {n}" for n in range(400, 420)}
+    docs = documents(spark, [*rows, *odd, rows[8], *near_copies.items()])
+    marks = [*((n, int(n % 8 == 0)) for n in range(240)), *((n, 1) for n in near_copies), (300, 0), (1, None)]
+    model = fit_toxicity_model(docs, labels(spark, marks))
     assert {term[:2] for term in model.lexicon} == {("grobnick", 2), ("flurgwit", 2), ("snarfhög", 2)}
     scored = model.apply(docs)
-    assert scored.columns == [*docs.columns, "toxicity"] and scored.where("toxicity BETWEEN 0 AND 1").count() == 246
-    assert {row.doc_id for row in scored.where("toxicity >= 0.5").collect()} == {*range(0, 240, 8), 303}
+    assert scored.columns == [*docs.columns, "toxicity"] and scored.where("toxicity BETWEEN 0 AND 1").count() == 266
+    assert {row.doc_id for row in scored.where("toxicity >= 0.5").collect()} == {*range(0, 240, 8), 303, *near_copies}
 
 
 def test_without_labels_only_the_seeds_match(spark):
