@@ -7,12 +7,11 @@ Each task packs its own partition as it tokenizes it, and nothing is shuffled.
 
 from collections import deque
 from collections.abc import Iterable, Iterator
-from itertools import batched
+from itertools import batched, chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,13 +66,15 @@ def pack_documents(
                     yield Piece(doc_id, len(own) + 1, 0, np.concatenate([own, end]))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = SumOfSquaresPacker(capacity, max_padding, max_open_windows).pack(tokenized(batches))
-        sequences = enumerate(windows, TaskContext.get().partitionId() << _SEQUENCE_BITS)
-        return map(_as_batch, batched(sequences, _TOKENS_PER_BATCH // capacity + 1))
+        if (first := next(batches, None)) is None:
+            return
+        windows = SumOfSquaresPacker(capacity, max_padding, max_open_windows).pack(tokenized(chain([first], batches)))
+        sequences = enumerate(windows, first["part"][0].as_py() << _SEQUENCE_BITS)
+        yield from map(_as_batch, batched(sequences, _TOKENS_PER_BATCH // capacity + 1))
 
     # The rule works best on arrivals in random order, and a task that is run again must meet them in the same one.
     arrivals = docs.selectExpr("CAST(doc_id AS BIGINT)", "text").sortWithinPartitions(F.xxhash64("doc_id", "text"))
-    return arrivals.mapInArrow(pack, _PIECES)
+    return arrivals.withColumn("part", F.spark_partition_id()).mapInArrow(pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, *, capacity: int, pad_id: int) -> DataFrame:

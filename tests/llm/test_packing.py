@@ -62,7 +62,7 @@ def test_odd_documents_come_back_from_their_sequences(spark, tokenizer_path):
     pieces = pack_documents(documents(spark, rows), tokenizer_path, capacity=48, end_id=7, max_padding=3)
     sequences = {row["sequence_id"]: row for row in rows_of(assemble_sequences(pieces, capacity=48, pad_id=9))}
     found = Counter()
-    for piece in (pieces := rows_of(pieces)):
+    for piece in (pieces := rows_of(pieces.coalesce(1))):
         ids = np.frombuffer(sequences[piece["sequence_id"]]["ids"], "<u4")[piece["offset"] :][: piece["length"]]
         found.update((piece["doc_id"], piece["doc_tokens"], *token) for token in enumerate(ids, piece["start"]))
     encoded = [(doc_id, [*library.encode(text or "").ids, 7]) for doc_id, text in rows]
