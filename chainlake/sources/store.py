@@ -14,7 +14,6 @@ from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from statistics import median
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -295,10 +294,14 @@ class Transaction:
             paths = _paths(self._store, dict.fromkeys(buckets[bucket], [bucket]))
             return [files.size_in_bytes(self._store.spark, path) for path in paths]
 
+        def is_outgrown(size: float) -> bool:
+            return table.level_for(size / 2) > self.after.level(table)
+
         buckets, crowded = self.after.buckets(table), defaultdict(list)
-        usual_size = median([sum(sizes(bucket)) for bucket in list(buckets)[:3]] or [0])
-        if table.level_for(usual_size * len(buckets) / 2) > self.after.level(table):
-            self.replace(table, self.after.read(table))
+        # One bucket gives an estimate, which usually spares the listing of all.
+        estimate = sum(sizes(next(iter(buckets)))) * len(buckets) if buckets else 0
+        if is_outgrown(estimate) and is_outgrown(files.known_bytes(rows := self.after.read(table))):
+            self.replace(table, rows)
             return
         for bucket in (bucket for bucket, folders in buckets.items() if len(folders) > MAX_FOLDERS_PER_BUCKET):
             # An old subfolder joins in only once those after it are half its size.

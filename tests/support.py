@@ -1,5 +1,7 @@
 """Writing input tables, running jobs and comparing results."""
 
+import contextlib
+import io
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
@@ -92,6 +94,12 @@ def run_selected(request: pytest.FixtureRequest, action: Callable[[str], object]
         return {name: pool.submit(action, name) for name in sorted({item.callspec.params["name"] for item in users})}
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 

@@ -1,11 +1,8 @@
 """Properties of the physical plans that small inputs do not reveal, but large ones depend on."""
 
-import contextlib
-import io
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 
 from chainlake.operators.logs import transfer_logs
 from chainlake.plans import ingestion, monitoring, reads, tokens
@@ -14,12 +11,7 @@ from chainlake.primitives.ranges import within_ranges
 from chainlake.primitives.running import find_hot_keys, span_bits_for
 from chainlake.sources import scratch
 from chainlake.sources.tables import read_table
-
-
-def plan_of(frame: DataFrame, mode: str = "simple") -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        frame.explain(mode)
-    return printed.getvalue()
+from tests.support import plan_of
 
 
 @pytest.fixture

@@ -9,7 +9,7 @@ from chainlake.primitives.keyed import DELETED
 from chainlake.sources import scratch
 from chainlake.sources import store as store_module
 from chainlake.sources.store import Store, Table
-from tests.support import shrink_buckets
+from tests.support import plan_of, shrink_buckets
 
 SCHEMA = "chain_id BIGINT, number BIGINT, note STRING"
 NOTES = Table("notes", SCHEMA, ["note"], "number", "note")
@@ -50,7 +50,7 @@ def test_reads_and_upserts_open_only_their_own_buckets(spark, monkeypatch):
     by_height = snapshot.read_ranges(NOTES, spark.sql("SELECT 1L AS chain_id, 411L AS low, 413L AS high"))
     by_key = snapshot.read_matching(NOTES, spark.sql("SELECT '411' AS note"), ["note"])
     assert buckets_in(by_height.inputFiles()) == buckets_in(by_key.inputFiles()) == {"1_4"}
-    assert "Exchange" not in by_height._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan_of(by_height)
     assert sorted(by_height.collect()) == [*by_key.collect(), (1, 413, "413")] == [(1, 411, "411"), (1, 413, "413")]
     replaced = set(store.snapshot(1).read(NOTES).inputFiles()) - set(snapshot.read(NOTES).inputFiles())
     assert buckets_in(replaced) == {"0_4", "1_4", "0_9", "1_9"}
