@@ -173,9 +173,13 @@ def height_summary(database: Database) -> list[Counter]:
 
 
 def index(
-    database: Database, chain_settings: Iterable[dict], raw_blocks: Iterable[dict], raw_logs: Iterable[dict]
+    database: Database,
+    chain_settings: Iterable[dict],
+    raw_blocks: Iterable[dict],
+    raw_logs: Iterable[dict],
+    tips: dict[int, int] | None = None,
 ) -> Database:
-    """One index run of every configured chain."""
+    """One index run of every configured chain. Without `tips`, a chain's tip is its highest header."""
     nodes, logs = defaultdict(dict), defaultdict(list)
     for row in fetched_headers(raw_blocks):
         nodes[row["chain_id"]][row["number"]] = row
@@ -185,9 +189,9 @@ def index(
         chain = settings["chain_id"]
         if chain not in nodes:
             continue
+        tip = tips[chain] if tips else max(nodes[chain])
         end, bound = (
-            max(nodes[chain]) - (12 if settings[name] is None else settings[name])
-            for name in ("ingestion_depth", "safe_depth")
+            tip - (12 if settings[name] is None else settings[name]) for name in ("ingestion_depth", "safe_depth")
         )
         done = max(
             (row["number"] for row in database.blocks_of(chain) if row["is_canonical"] and row["processed_at"]),
