@@ -47,15 +47,15 @@ def format_conversations(
     on in a further row, so that no task has to hold an endless one. A turn is never cut.
 
     A null text is empty, a null role is the template's `missing_role`, and the rows without a `conv_id` form one
-    conversation. Turns without a number come last. A repeated row counts once; different turns with one number all
-    stay, ordered by a hash. Other columns are ignored, and no rows give no rows.
+    conversation, the lowest. Turns without a number come last. A repeated row counts once; different turns with one
+    number all stay, ordered by a hash. Other columns are ignored, and no rows give no rows.
     """
     role, text = F.coalesce("role", F.lit(template.missing_role)), F.coalesce("text", F.lit(""))
     turns = log.select(
-        F.struct(F.isnull("conv_id").alias("lacks_id"), "conv_id").alias("conversation"),
+        F.struct("conv_id").alias("conversation"),
         F.isnull("turn").alias("lacks_number"),
         F.coalesce("turn", F.lit(0)).alias("turn"),
-        F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).alias("digest"),
+        F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256).substr(1, 32)).alias("digest"),
         role.alias("role"),
         text.alias("text"),
     )

@@ -1,11 +1,12 @@
 """All chat turns here are made up for the tests."""
 
 import random
+import re
 from collections import defaultdict
 
 from chainlake.llm import jobs
 from chainlake.llm.chat import ChatTemplate, format_conversations
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 def log_of(spark, rows: list[tuple]):
@@ -56,11 +57,14 @@ def test_an_empty_log_gives_no_conversations(spark):
     assert rows_of(format_conversations(log_of(spark, []))) == []
 
 
-def test_the_job_renders_the_sample_without_python(spark, sample):
+def test_the_job_renders_the_sample_without_python_and_shuffles_its_texts_once(spark, sample):
     conversations = defaultdict(list)
     for row in sorted(sample.rows("conversations"), key=lambda row: row["turn"]):
         conversations[row["conv_id"]].append((row["role"], row["text"]))
-    rendered = jobs.format_chats(spark, sample.path)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    rendered = jobs.format_chats(session, sample.path)
+    plan = plan_of(rendered, "formatted")
+    assert "Python" not in plan and not re.search(r"Exchange\nInput .*turns#", plan)
     found = {row["conv_id"]: (row["n_copies"], row["text"]) for row in rows_of(rendered)}
     assert found == maximal_by_definition(conversations)
-    assert "Python" not in rendered._jdf.queryExecution().executedPlan().toString()
