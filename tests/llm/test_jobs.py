@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from chainlake.jobs import jobs_in
 from chainlake.llm import job_sql, jobs
 from tests.support import assert_rows, rows_of
 
@@ -57,3 +58,7 @@ def test_held_out_labels_sources_and_languages_change_no_score(spark, sample, tm
     for name, rows in (("documents", docs), ("labels", flipped)):
         pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{name}.parquet")
     assert_rows(job(spark, str(tmp_path)), rows_of(job(spark, sample.path)))
+
+
+def test_the_command_line_offers_the_ten_jobs_and_none_of_their_helpers():
+    assert len(jobs_in(jobs)) == 10 and all(job.__doc__ for job in jobs_in(jobs).values())
