@@ -1,8 +1,14 @@
-"""Carrying documents through joins without their columns meeting an operator's own."""
+"""Carrying documents through joins without their columns meeting an operator's own, and summarising samples."""
 
+from collections.abc import Callable
+from typing import TypeVar
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Summary = TypeVar("Summary")
+
 
 def boxed(docs: DataFrame, **columns: Column) -> DataFrame:
     """Each document as the struct `doc`, beside working columns that are computed from its own."""
@@ -20,3 +26,10 @@ def unboxed(rows: DataFrame, **columns: Column) -> DataFrame:
 def identity() -> Column:
     """What tells documents apart, even if ids repeat or are null. It sorts by id, nulls last, and is never null."""
     return F.expr("named_struct('lacks_id', doc_id IS NULL, 'doc_id', doc_id, 'text_hash', xxhash64(text))")
+
+
+def summarize_locally(sample: DataFrame, summarize: Callable[[pa.Table], Summary]) -> Summary:
+    """Collect a sample of bounded size, make something small of it, and give its memory back to the system."""
+    summary = summarize(sample.toArrow())
+    pa.default_memory_pool().release_unused()
+    return summary

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.llm import ragged, words
+from chainlake.llm.documents import summarize_locally
 from chainlake.llm.factorization import FactorizationMachine, SparseRows
 from chainlake.llm.labels import training_sample
 
@@ -97,13 +98,16 @@ def fit_quality_model(
     def describe_texts(texts: pa.Array, slots: pa.Array) -> pa.Array:
         return ragged.map_slices(describe, texts, slots)
 
+    def fit(sample: pa.Table) -> QualityModel:
+        sample = sample.sort_by("doc_id")
+        examples = SparseRows(ragged.from_lists(sample["features"])[0], *ragged.from_lists(sample["values"]))
+        scaler, feature_count = _Scaler(examples), _FIRST_WORD + (1 << WORD_BITS)
+        machine = FactorizationMachine.fit(scaler.apply(examples), sample["label"].to_numpy(), feature_count, rank)
+        return QualityModel(metadata, scaler, machine)
+
     inputs = docs.select("doc_id", "text", _metadata_slots(metadata).alias("slots"))
     described = training_sample(inputs, labels, max_examples).withColumn("row", describe_texts("text", "slots"))
-    sample = described.select("doc_id", "label", "row.*").toArrow().sort_by("doc_id")
-    examples = SparseRows(ragged.from_lists(sample["features"])[0], *ragged.from_lists(sample["values"]))
-    scaler, feature_count = _Scaler(examples), _FIRST_WORD + (1 << WORD_BITS)
-    machine = FactorizationMachine.fit(scaler.apply(examples), sample["label"].to_numpy(), feature_count, rank)
-    return QualityModel(metadata, scaler, machine)
+    return summarize_locally(described.select("doc_id", "label", "row.*"), fit)
 
 
 def _metadata_slots(metadata: Sequence[Column]) -> Column:

@@ -7,7 +7,6 @@ and only what is new to both reaches the tokenizer library. No pre-token is ever
 
 import pickle
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.llm import ragged, words
+from chainlake.llm.documents import summarize_locally
 from chainlake.llm.vocabulary import TOKEN_ID, Vocabulary
 
 # Tier one takes 25 bytes an entry. What is frequent is judged from a sample, which affects speed and never a result.
@@ -27,7 +27,6 @@ _MAX_KEY_BYTES = 15
 
 CACHE_ENTRIES = 1 << 19
 _MAX_CACHED_BYTES = 48
-_PRETOKENS_PER_CALL = 2048
 
 
 def with_token_counts(docs: DataFrame, tokenizer_path: str, table_entries: int = TABLE_ENTRIES) -> DataFrame:
@@ -85,13 +84,14 @@ class PretokenTable:
 
 
 class TwoTierEncoder:
-    """Counts the tokens of texts. If made `with_ids`, it can also give their ids."""
+    """Counts the tokens of texts, given the `frequent` pre-tokens and their ids. `with_ids`, it can encode them too."""
 
-    def __init__(self, vocabulary: Vocabulary, frequent: pa.Array, with_ids: bool):
+    def __init__(self, vocabulary: Vocabulary, frequent: pa.Array, frequent_ids: pa.Array, with_ids: bool):
         self._vocabulary = vocabulary
         self._table = PretokenTable(frequent)
         self._cache: dict[bytes, bytes] = {}
-        ids, bounds = ragged.unpack(pa.array([b"", *self._ask_library(frequent.to_pylist())]), TOKEN_ID)
+        ids, bounds = ragged.unpack(frequent_ids, TOKEN_ID)
+        bounds = np.insert(bounds, 0, 0)
         self._lengths = np.diff(bounds).astype(np.uint8)
         self._ids, self._starts = (ids, bounds[:-1].astype(np.int32)) if with_ids else (None, None)
 
@@ -125,23 +125,20 @@ class TwoTierEncoder:
         unknown = [place for place, ids in enumerate(encoded) if ids is None]
         if len(self._cache) + len(unknown) > CACHE_ENTRIES:
             self._cache.clear()
-        for place, ids in zip(unknown, self._ask_library(pretokens[unknown].tolist())):
+        for place, ids in zip(unknown, self._vocabulary.encode_each(pretokens[unknown].tolist())):
             encoded[place] = ids
             if len(pretokens[place]) <= _MAX_CACHED_BYTES:
                 self._cache[pretokens[place]] = ids
         return encoded
 
-    def _ask_library(self, pretokens: list[bytes]) -> Iterator[bytes]:
-        for some in batched(pretokens, _PRETOKENS_PER_CALL):
-            yield from ragged.pack(*self._vocabulary.encode(some)).to_numpy(zero_copy_only=False)
-
 
 def broadcast_encoder(docs: DataFrame, tokenizer_path: str, table_entries: int, with_ids: bool) -> Broadcast:
     """Fill tier one with at most `table_entries` pre-tokens that are frequent in `docs`, and send it out."""
     vocabulary = Vocabulary.load(tokenizer_path)
 
     def most_frequent(tallies: pa.Table) -> pa.Table:
-        totals = tallies.group_by("values", use_threads=False).aggregate([("counts", "sum")])
+        pretokens = tallies.group_by(tallies.drop_columns("counts").column_names, use_threads=False)
+        totals = pretokens.aggregate([("counts", "sum")])
         return totals.rename_columns({"counts_sum": "counts"}).sort_by([("counts", "descending")])[:table_entries]
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,12 +149,17 @@ def broadcast_encoder(docs: DataFrame, tokenizer_path: str, table_entries: int,
                 cuts = vocabulary.pretoken_bounds(data, offsets)
                 counts = pc.value_counts(ragged.pack(data, cuts).filter(np.diff(cuts) <= _MAX_KEY_BYTES))
                 tallies = most_frequent(pa.concat_tables([tallies, pa.Table.from_struct_array(counts)]))
-        yield from tallies.to_batches()
+        ids = pa.array(vocabulary.encode_each(tallies["values"].to_pylist()), pa.binary())
+        yield from tallies.append_column("ids", ids).to_batches()
 
     sample = docs.select("text").sample(SAMPLE_DOCUMENTS / max(docs.count(), SAMPLE_DOCUMENTS), seed=0)
-    tallies = sample.repartition(_SAMPLE_TASKS).mapInArrow(tally, "values BINARY, counts BIGINT").toArrow()
-    encoder = TwoTierEncoder(vocabulary, most_frequent(tallies)["values"].combine_chunks(), with_ids)
-    return docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(encoder))
+    tallied = sample.repartition(_SAMPLE_TASKS).mapInArrow(tally, "values BINARY, counts BIGINT, ids BINARY")
+
+    def build(tallies: pa.Table) -> bytes:
+        frequent = most_frequent(tallies)
+        return cloudpickle.dumps(TwoTierEncoder(vocabulary, frequent["values"], frequent["ids"], with_ids))
+
+    return docs.sparkSession.sparkContext.broadcast(summarize_locally(tallied, build))
 
 
 def worker_encoder(shared: Broadcast) -> TwoTierEncoder:

@@ -2,9 +2,10 @@
 
 import json
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +19,7 @@ TOKEN_ID = np.dtype("<u4")
 # The first bytes of all white space beyond ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _VISIBLE, _ALPHANUMERIC, _PUNCTUATION = 1, 2, 4
+_PIECES_PER_CALL = 2048
 
 
 @dataclass
@@ -46,6 +48,11 @@ class Vocabulary:
         encoding = self._library.encode(texts, is_pretokenized=True, add_special_tokens=False)
         return np.array(encoding.ids, TOKEN_ID), np.searchsorted(encoding.word_ids, np.arange(len(texts) + 1))
 
+    def encode_each(self, pieces: list[bytes]) -> Iterator[bytes]:
+        """The ids of each piece as raw bytes."""
+        for some in batched(pieces, _PIECES_PER_CALL):
+            yield from ragged.pack(*self.encode(some)).to_numpy(zero_copy_only=False)
+
     def pretoken_bounds(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Cut texts into pre-tokens, each of which encodes on its own as it does in its text.
 

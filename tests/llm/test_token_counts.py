@@ -13,7 +13,7 @@ from chainlake.llm import jobs, token_counts
 from chainlake.llm.token_counts import TwoTierEncoder, with_token_counts
 from chainlake.llm.vocabulary import Vocabulary
 from tests.llm.support import documents, prose
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, plan_of, rows_of
 
 AWKWARD_BITS = [
     *" \n\t\r\x0b\x1c\x00\x85\xa0  　'<|>.,!é9ß語😀",
@@ -22,6 +22,10 @@ AWKWARD_BITS = [
 ODD_TEXTS = [None, "", " ", "a\n\n", "b", "it's  <|endoftext|>\n\n<|endoftext|>'ll", "語" * 3000, "y" * 20_000]
 
 
+def encoder_for(vocabulary: Vocabulary, frequent: list[bytes], with_ids: bool) -> TwoTierEncoder:
+    return TwoTierEncoder(vocabulary, pa.array(frequent), pa.array(vocabulary.encode_each(frequent)), with_ids)
+
+
 @pytest.fixture(scope="module")
 def library(tokenizer_path) -> Tokenizer:
     return Tokenizer.from_file(tokenizer_path)
@@ -29,8 +33,8 @@ def library(tokenizer_path) -> Tokenizer:
 
 @pytest.fixture(scope="module")
 def encoder(tokenizer_path) -> TwoTierEncoder:
-    frequent = pa.array([b" the", b"the", b",", b"\n", b"\x00", b"'s", b"x" * 15, " é".encode()])
-    return TwoTierEncoder(Vocabulary.load(tokenizer_path), frequent, with_ids=True)
+    frequent = [b" the", b"the", b",", b"\n", b"\x00", b"'s", b"x" * 15, " é".encode()]
+    return encoder_for(Vocabulary.load(tokenizer_path), frequent, with_ids=True)
 
 
 @settings(max_examples=600, deadline=None, database=None)
@@ -44,7 +48,7 @@ def test_both_tiers_give_the_ids_of_the_library(encoder, library, texts):
 
 def test_the_library_sees_only_what_both_tiers_miss(tokenizer_path, monkeypatch):
     vocabulary, asked = Vocabulary.load(tokenizer_path), []
-    encoder, encode = TwoTierEncoder(vocabulary, pa.array([b" the", b","]), with_ids=False), vocabulary.encode
+    encoder, encode = encoder_for(vocabulary, [b" the", b","], with_ids=False), vocabulary.encode
     monkeypatch.setattr(vocabulary, "encode", lambda pieces: asked.extend(pieces) or encode(pieces))
     encoder.count(pa.array([" the okapi, the okapi"]))
     encoder.count(pa.array([" okapi the zebu"]))
@@ -75,7 +79,7 @@ def test_no_documents_give_no_counts(spark, tokenizer_path):
 
 def test_the_job_counts_the_sample_without_a_shuffle(spark, sample, library):
     counted = jobs.count_tokens(spark, sample.path)
-    assert "Exchange" not in counted._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan_of(counted)
     wanted = [(row, len(library.encode(row["text"]))) for row in sample.rows("documents")]
     assert_rows(
         counted,
