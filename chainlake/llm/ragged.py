@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from numpy.typing import DTypeLike
 
 # Kernels take this much text at a time, or one longer text, which bounds their temporary arrays.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -74,7 +74,10 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Cut a column into stretches of about `SLICE_BYTES`."""
     starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     cuts = np.flatnonzero(np.diff(starts // SLICE_BYTES)) + 1
-    return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
+    for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield slice(start, end)
+    # Workers outlive their tasks, and an idle one would keep all that Arrow has pooled.
+    pa.default_memory_pool().release_unused()
 
 
 def map_slices(kernel: Callable[..., pa.Array | np.ndarray], texts: pa.Array, *others: pa.Array) -> pa.Array:

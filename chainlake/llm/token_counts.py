@@ -25,7 +25,7 @@ SAMPLE_DOCUMENTS = 8192
 _SAMPLE_TASKS = 4
 _MAX_KEY_BYTES = 15
 
-CACHE_ENTRIES = 1 << 19
+CACHE_ENTRIES = 1 << 18
 _MAX_CACHED_BYTES = 48
 
 
