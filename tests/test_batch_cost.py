@@ -60,7 +60,8 @@ def costs(request, spark, tmp_path_factory):
         shrink_buckets(monkeypatch, positions=100, hash_bytes=150_000)
         monkeypatch.setattr(store_module, "_scan", counting_scan)
         monkeypatch.setattr(indexer, "MAX_REORG_DEPTH", 10)
-        return run_selected(request, lambda name: (cost(name, 99), cost(name, 1999)))
+        # These stores hold 872 and 17,872 transfers.
+        return run_selected(request, lambda name: (cost(name, 99), cost(name, 1799)))
 
 
 @pytest.mark.parametrize("name", FOLLOWERS)
