@@ -112,8 +112,9 @@ def finalize_blocks(spark: SparkSession, data_dir: str, store_dir: str | None =
     settings, headers = read_tables(spark, data_dir, "chain_settings", "raw_blocks")
     bounds = pin(with_settings(chain_tips(headers), settings).selectExpr("chain_id", "tip - safe_depth AS bound"))
     with seeded_store(spark, store_dir, data_dir, BLOCKS).transaction() as transaction:
-        finalize_up_to(transaction, bounds)
-    return maturing_blocks(transaction.before, bounds).select("id", "chain_id", "number", "hash")
+        maturing = maturing_blocks(transaction.before.read(BLOCKS), bounds)
+        finalize_up_to(transaction, bounds, maturing)
+    return maturing.select("id", "chain_id", "number", "hash")
 
 
 def repair_token_addresses(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -155,17 +156,17 @@ def migrate_tables(spark: SparkSession, data_dir: str, store_dir: str | None = N
     )
 
 
-def maturing_blocks(snapshot: Snapshot, bounds: DataFrame) -> DataFrame:
+def maturing_blocks(blocks: DataFrame, bounds: DataFrame) -> DataFrame:
     """The blocks that finalizing up to each chain's `bound` changes."""
-    return snapshot.read(BLOCKS).join(bounds, "chain_id").where(mutations.awaits_finality("bound")).drop("bound")
+    return blocks.join(bounds, "chain_id").where(mutations.awaits_finality("bound")).drop("bound")
 
 
-def finalize_up_to(transaction: Transaction, bounds: DataFrame) -> None:
-    """Finalize each chain's blocks up to its `bound`."""
+def finalize_up_to(transaction: Transaction, bounds: DataFrame, maturing: DataFrame) -> None:
+    """Finalize each chain's blocks up to its `bound`. `maturing` are all the stored blocks that this changes."""
     transaction.update(
         BLOCKS,
         lambda rows: mutations.finalize(rows.join(bounds, "chain_id", "left"), "bound").drop("bound"),
-        affected=lambda: maturing_blocks(transaction.before, bounds),
+        affected=lambda: maturing,
     )
 
 

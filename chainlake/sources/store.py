@@ -165,6 +165,11 @@ class Snapshot:
             buckets = self.buckets_of(table, self.read_matching(table.places, digests, ["digest"]))
         return matching(self.read(table, buckets), probes, on)
 
+    def read_changed(self, table: Table, version: int) -> DataFrame:
+        """The buckets that have been written to since the commit `version`."""
+        earlier = self.store.snapshot(version).buckets(table)
+        return self.read(table, {bucket for bucket, held in self.buckets(table).items() if held != earlier[bucket]})
+
     def parts(self, table: Table, buckets: Collection[str] | None = None) -> Parts:
         return {
             folder: [bucket for bucket in held if buckets is None or bucket in buckets]

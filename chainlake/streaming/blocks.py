@@ -9,6 +9,7 @@ from chainlake.functions.times import from_unix_seconds
 from chainlake.operators import replacements
 from chainlake.operators.finality import finalizer_ticks
 from chainlake.operators.headers import fetches, lower_cased
+from chainlake.operators.mutations import awaits_finality
 from chainlake.operators.settings import DEFAULT_DEPTH
 from chainlake.plans.maintenance import finalize_up_to, maturing_blocks
 from chainlake.primitives.concurrency import concurrently
@@ -28,7 +29,8 @@ LIVE_BLOCKS = Table(
     BLOCK_KEY,
     "number",
 )
-FINALITY_BOUNDS = Table("finality_bounds", "chain_id BIGINT, bound BIGINT", ["chain_id"])
+# Each chain's highest bound so far. As of the commit `version`, no block below `open_from` awaits finality.
+FINALITY_BOUNDS = Table("finality_bounds", "chain_id BIGINT, bound BIGINT, open_from BIGINT, version BIGINT")
 FINALIZED_IDS = Table("finalized_ids", "id BIGINT")
 VIEWED_HEADERS = Table(
     "viewed_headers",
@@ -36,6 +38,9 @@ VIEWED_HEADERS = Table(
     ["seq", *HEIGHT_KEY],
     "number",
 )
+# The newest seq in each stretch of heights, which tells where the fetches since a given seq can lie.
+VIEWED_STRETCHES = Table("viewed_stretches", "chain_id BIGINT, first_height BIGINT, last_seq BIGINT")
+STRETCH_HEIGHTS = 10_000
 REORG_ALERTS = Table(
     "reorg_alerts",
     """seq BIGINT, chain_id BIGINT, number BIGINT, old_hash STRING, new_hash STRING, undone_heights BIGINT,
@@ -114,16 +119,33 @@ def merge_blocks(transaction: Transaction, headers: DataFrame, safe_depth: int =
 
 
 def merge_polls(transaction: Transaction, polls: DataFrame, settings: DataFrame) -> None:
-    """Finalize up to each chain's highest bound in the batch, unless an earlier batch reached as high."""
-    reached = transaction.before.read(FINALITY_BOUNDS).withColumnRenamed("bound", "reached")
-    highest = finalizer_ticks(polls, settings).groupBy("chain_id").agg(F.expr("max(finalized_up_to) AS bound"))
-    advancing = highest.join(reached, "chain_id", "left").where("bound > coalesce(reached, 0)").drop("reached")
-    bounds = pin(advancing)
+    """Finalize up to each chain's highest bound in the batch, unless an earlier batch reached as high.
+
+    Only the heights that can await finality are read, so a batch costs the same however long the chain is.
+    """
+    before = transaction.before
+    highest = finalizer_ticks(polls, settings).groupBy("chain_id").agg(F.expr("max(finalized_up_to) AS high"))
+    chains = highest.join(_finality_progress(before), "chain_id", "full").selectExpr(
+        "chain_id",
+        f"coalesce(open_from, {-MAX_POSITION}) AS low",
+        "high",
+        "greatest(high, bound) AS reached",
+        "high > coalesce(bound, 0) AS advances",
+    )
+    advancing = (chains := pin(chains).coalesce(1)).where("advances")
+    bounds = advancing.selectExpr("chain_id", "high AS bound")
+    maturing = maturing_blocks(before.read_near(BLOCKS, advancing), bounds)
+    progress = chains.selectExpr(
+        "chain_id",
+        "reached AS bound",
+        "IF(advances, high, low) AS open_from",
+        f"{transaction.after.version}L AS version",
+    )
     concurrently(
         polls.sparkSession,
-        lambda: finalize_up_to(transaction, bounds),
-        lambda: transaction.add(FINALITY_BOUNDS, bounds.coalesce(1)),
-        lambda: transaction.add(FINALIZED_IDS, maturing_blocks(transaction.before, bounds).select("id")),
+        lambda: finalize_up_to(transaction, bounds, maturing),
+        lambda: transaction.replace(FINALITY_BOUNDS, progress),
+        lambda: transaction.add(FINALIZED_IDS, maturing.select("id")),
     )
 
 
@@ -133,24 +155,59 @@ def merge_alerts(transaction: Transaction, headers: DataFrame) -> None:
     A batch that arrives in order goes back nowhere. A late header can change or withdraw earlier alerts.
     """
     before = transaction.before
-    fetched, stale_alerts = materialize(fetches(headers)), before.read(REORG_ALERTS)
+    fetched = followed = materialize(fetches(headers))
+    overtaken = fetched.limit(0)
     if before.holds(VIEWED_HEADERS):
         redone = pin(extent(fetched, "chain_id", "seq").withColumn("high", F.lit(MAX_POSITION)))
-        fetched = _with_earlier_view(before, fetched, redone)
-        stale_alerts = within_ranges(stale_alerts, redone, "chain_id", "seq")
-    replacing = replacements.replacing_fetches(fetched)
-    undone = transaction.add(VIEWED_HEADERS, replacements.with_undone_by(fetched, replacing))
+        overtaken = _viewed_within(before, redone)
+        followed = _with_earlier_view(before, materialize(fetched.unionByName(overtaken).distinct()), redone)
+    replacing = replacements.replacing_fetches(followed)
+    undone = transaction.add(VIEWED_HEADERS, replacements.with_undone_by(followed, replacing))
     alerts = replacements.with_undone_heights(replacing, undone)
-    transaction.add(REORG_ALERTS, difference(stale_alerts, alerts, REORG_ALERTS.key))
+    stale_alerts = before.read_matching(REORG_ALERTS, overtaken, REORG_ALERTS.key)
+    concurrently(
+        headers.sparkSession,
+        lambda: transaction.add(REORG_ALERTS, difference(stale_alerts, alerts, REORG_ALERTS.key)),
+        lambda: transaction.replace(VIEWED_STRETCHES, _stretches(before, fetched)),
+    )
+
+
+def _finality_progress(before: Snapshot) -> DataFrame:
+    """FINALITY_BOUNDS, with `open_from` lowered to any unfinalized block that another job has written since."""
+    progress = before.read(FINALITY_BOUNDS)
+    version = progress.agg(F.max("version")).first()[0] if before.holds(FINALITY_BOUNDS) else None
+    if version in (None, before.version):
+        return progress
+    reopened = before.read_changed(BLOCKS, version).where(awaits_finality(str(MAX_POSITION)))
+    return (
+        progress.unionByName(reopened.selectExpr("chain_id", "number AS open_from"), allowMissingColumns=True)
+        .groupBy("chain_id")
+        .agg(F.expr("max(bound) AS bound"), F.expr("min(open_from) AS open_from"))
+        .dropna(subset="bound")
+    )
+
+
+def _stretches(before: Snapshot, fetched: DataFrame | None = None) -> DataFrame:
+    """VIEWED_STRETCHES, with any newly `fetched` headers. A store that lacks the table gets it from its headers."""
+    columns = ("chain_id", f"number - pmod(number, {STRETCH_HEIGHTS}) AS first_height", "seq AS last_seq")
+    is_kept = before.holds(VIEWED_STRETCHES)
+    rows = before.read(VIEWED_STRETCHES) if is_kept else before.read(VIEWED_HEADERS).selectExpr(*columns)
+    rows = rows if fetched is None else fetched.selectExpr(*columns).union(rows)
+    return rows.groupBy("chain_id", "first_height").agg(F.expr("max(last_seq) AS last_seq"))
+
+
+def _viewed_within(before: Snapshot, redone: DataFrame) -> DataFrame:
+    """The stored fetches in the `redone` range of seqs. Heights below the lowest stretch with one are not read."""
+    reached = _stretches(before).join(redone, "chain_id").where("last_seq >= low")
+    heights = extent(reached, "chain_id", "first_height").withColumn("high", F.lit(MAX_POSITION))
+    return within_ranges(before.read_ranges(VIEWED_HEADERS, heights), redone, "chain_id", "seq").drop("undone_by")
 
 
-def _with_earlier_view(before: Snapshot, fetched: DataFrame, redone: DataFrame) -> DataFrame:
-    """All fetches in the `redone` range of seqs, and those that were in the view at its start.
+def _with_earlier_view(before: Snapshot, followed: DataFrame, redone: DataFrame) -> DataFrame:
+    """The fetches in the `redone` range of seqs, together with those that were in the view at its start.
 
     Heights below all fetches in that range play no part.
     """
-    known = within_ranges(before.read(VIEWED_HEADERS), redone, "chain_id", "seq").drop("undone_by")
-    followed = materialize(fetched.unionByName(known).distinct())
     heights = extent(followed, "chain_id", "number").withColumn("high", F.lit(MAX_POSITION))
     nearby = before.read_ranges(VIEWED_HEADERS, heights).join(redone, "chain_id")
     view = nearby.where("seq < low AND (undone_by < low) IS NOT TRUE")

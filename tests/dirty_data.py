@@ -43,6 +43,11 @@ def stored_block(block_id: int, number: int, branch="a", parent_branch=None, cha
     return header(0, number, branch, parent_branch, chain_id) | times | state
 
 
+def finalizer_poll(poll_id: int, tip: int, chain_id: int = 1) -> dict:
+    poller = {"run_id": 1, "polled_at": START, "poller": "finalizer"}
+    return poller | {"poll_id": poll_id, "chain_id": chain_id, "tip": tip}
+
+
 def transfer_log(seq: int, block: dict, tx, log_index: int = 0, sender="x", receiver="y", value: int = 1) -> dict:
     parties = ["0x" + address(party)[2:].zfill(64) for party in (sender, receiver)]
     return {

@@ -10,12 +10,13 @@ from chainlake.jobs import find_jobs
 from chainlake.operators import indexer
 from chainlake.sources import store as store_module
 from chainlake.sources.store import Store
-from tests.dirty_data import START, address, header, stored_block, stored_transfer, transfer_log
+from tests.dirty_data import START, address, finalizer_poll, header, stored_block, stored_transfer, transfer_log
 from tests.support import Dataset, run_selected, shrink_buckets
 
 JOBS = find_jobs()
 FOLLOWERS = """continuous_service stream_dedup_logs stream_token_windows stream_index_transfers
-    stream_confirmed_deposits stream_token_balances stream_journal_snapshot""".split()
+    stream_confirmed_deposits stream_token_balances stream_journal_snapshot stream_finalizer
+    stream_reorg_alerts""".split()
 FIXED_TABLES = {
     "chain_settings": [{"chain_id": 1, "chain_name": "test", "start_block": 1, "ingestion_depth": 0, "safe_depth": 3}],
     "watched_addresses": [{"address": address("customer"), "reason": "deposit"}],
@@ -32,7 +33,8 @@ def feeds(heights: range, transfers_per_block: int) -> dict[str, list[dict]]:
             saved = stored_transfer((n, i), "x", "y") | {"seq": 12 * n + 1 + i, "op": "save_transfer"}
             calls.append(calls[-1] | saved)
     calls.append(calls[-1] | {"seq": 12 * heights[-1] + 11, "op": "mark_finalized", "height": heights[-1] - 3})
-    return {"raw_blocks": [header(n, n) for n in heights], "raw_logs": logs, "store_calls": calls}
+    headers, polls = [header(n, n) for n in heights], [finalizer_poll(n, n) for n in heights]
+    return {"raw_blocks": headers, "raw_logs": logs, "store_calls": calls, "tip_polls": polls}
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +50,8 @@ def costs(request, spark, tmp_path_factory):
 
     def cost(name: str, blocks: int) -> int:
         data = Dataset.create(folder / f"{name}-{blocks}", **FIXED_TABLES, **feeds(range(1, blocks - 12), 10))
+        if name == "stream_finalizer":
+            data.land(stored_blocks=[stored_block(n, n) for n in range(1, blocks + 1)])
         # A block confirms the deposits twelve below it. Like the block itself, that one has a single transfer.
         data.land(**feeds(range(blocks - 12, blocks), 1))
         JOBS[name](spark, data.path, (store := Store(spark)).root)
