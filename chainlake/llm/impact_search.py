@@ -4,7 +4,11 @@ The index has shards of bounded size. A component's *impact* is its value divide
 and a *segment* lists the vectors with one impact in one dimension. A block of queries works through a shard's
 segments from the largest impacts down and sums their scores. What a vector has not yet contributed is bounded by
 Cauchy-Schwarz, so the sums prove which vectors can still be among the best. Once these are few, the query stops,
-and they are rescored exactly. Every block of queries meets every shard, and only the best k of each meeting leave.
+and they are rescored exactly.
+
+Every block of queries meets every shard, in waves of growing size. The k-th best score of the earlier waves is a
+query's *floor* in the next. It brings the proofs sooner, and only matches that reach it leave a shard, so the rows
+to rank grow with the number of waves instead of the number of shards.
 """
 
 from collections.abc import Iterator
@@ -19,11 +23,14 @@ from pyspark.sql import functions as F
 from chainlake.llm import ragged
 from chainlake.primitives.keyed import cogroup
 from chainlake.sources.scratch import materialize
+from chainlake.sources.store import empty_frame
 
 # A shard, and a block of queries, has about this many vectors or this many components, whichever is fewer.
 BLOCK_VECTORS = 8192
 BLOCK_COMPONENTS = 1 << 21
 MAX_IMPACT = 15
+# Each wave multiplies the number of shards that have been searched by this.
+WAVE_GROWTH = 8
 
 _QUERIES_AT_ONCE = 256
 # A query stops when no more than one in this many vectors is still possible.
@@ -32,6 +39,7 @@ _RESCORED_ONE_IN = 16
 _SAFETY = 1e-5
 _INDEX = """shard BIGINT, ids ARRAY<BIGINT>, vectors ARRAY<ARRAY<INT>>, step BIGINT,
     segments ARRAY<STRUCT<impact: INT, dimension: INT, postings: ARRAY<INT>>>"""
+_MATCHES = "query_id BIGINT, vec_id BIGINT, score BIGINT"
 
 
 def integer_vectors(embeddings: DataFrame, scale: float) -> DataFrame:
@@ -62,11 +70,7 @@ def search(index: DataFrame, queries: DataFrame, k: int, *, skip_own_id: bool =
     """
     if k < 1:
         raise ValueError("k must be positive")
-    last_shard, block_count = index.agg(F.max("shard")).first()[0] or 0, _block_count(queries)
-    shards = index.withColumn("block", F.explode(F.expr(f"sequence(0L, {block_count - 1}L)")))
-    blocks = queries.selectExpr(
-        f"explode(sequence(0L, {last_shard}L)) AS shard", f"pmod(xxhash64(vec_id), {block_count}) AS block", "*"
-    )
+    shard_count, block_count = (index.agg(F.max("shard")).first()[0] or 0) + 1, _block_count(queries)
 
     def meet(shard: pa.Table, block: pa.Table) -> pa.Table:
         found = [np.empty((3, 0), np.int64)]
@@ -74,9 +78,22 @@ def search(index: DataFrame, queries: DataFrame, k: int, *, skip_own_id: bool =
             found += Shard.load(shard).best_matches(block, k, skip_own_id)
         return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
 
-    matches = cogroup(shards, blocks, ["shard", "block"]).applyInArrow(meet, "query_id LONG, vec_id LONG, score LONG")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    def after_wave(best: DataFrame, wave: range) -> DataFrame:
+        shards = index.where(F.col("shard").between(wave[0], wave[-1]))
+        shards = shards.withColumn("block", F.explode(F.expr(f"sequence(0L, {block_count - 1}L)")))
+        floors = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+        blocks = queries.select("vec_id", "vector").join(floors, "vec_id", "left")
+        blocks = blocks.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(block_count)))
+        blocks = blocks.withColumn("shard", F.explode(F.expr(f"sequence({wave[0]}L, {wave[-1]}L)")))
+        matches = cogroup(shards, blocks, ["shard", "block"]).applyInArrow(meet, _MATCHES).union(best.drop("rank"))
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    best, wave = empty_frame(index.sparkSession, f"{_MATCHES}, rank INT"), range(1)
+    while wave.stop < shard_count:
+        best = materialize(after_wave(best, wave))
+        wave = range(wave.stop, min(wave.stop * WAVE_GROWTH, shard_count))
+    return after_wave(best, wave)
 
 
 def _block_count(vectors: DataFrame) -> int:
@@ -155,18 +172,22 @@ class Shard:
         return cls(row["ids"][0].values.to_numpy(), vectors, step, tiers)
 
     def best_matches(self, block: pa.Table, k: int, skip_own_id: bool) -> Iterator[np.ndarray]:
-        """Per query, its id, the ids of its `k` best vectors here and their scores, as three rows."""
+        """Per query, its id, the ids of its `k` best vectors here and their scores, as three rows.
+
+        Scores below the query's `floor`, if it has one, are left out. One that equals it may still win by its id.
+        """
         for batch in block.to_batches(_QUERIES_AT_ONCE):
             query_ids, queries = batch["vec_id"].to_numpy(), _as_matrix(batch["vector"], self.vectors.shape[1])
-            for query, possible in self._possible_members(queries, min(k + skip_own_id, len(self.ids))):
+            floors = batch["floor"].fill_null(np.iinfo(np.int64).min).to_numpy()
+            for query, possible in self._possible_members(queries, floors, min(k + skip_own_id, len(self.ids))):
                 if skip_own_id:
                     possible = possible[self.ids[possible] != query_ids[query]]
                 scores = self.vectors[possible] @ queries[query]
-                best = np.argsort(-scores, kind="stable")[:k]
+                best = np.argsort(-scores, kind="stable")[: min(k, np.count_nonzero(scores >= floors[query]))]
                 yield np.stack([np.full(len(best), query_ids[query]), self.ids[possible[best]], scores[best]])
 
-    def _possible_members(self, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray]]:
-        """For each query, vectors among which its best `k` are proven to be, ties included."""
+    def _possible_members(self, queries: np.ndarray, floors: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray]]:
+        """For each query, vectors among which its best `k` from its floor up are proven to be, ties included."""
         largest_sum = MAX_IMPACT * int(np.abs(queries).sum(axis=1).max())
         sums = np.zeros((len(self.ids), len(queries)), np.min_scalar_type(-largest_sum - 1))
         running = np.arange(len(queries))
@@ -174,7 +195,7 @@ class Shard:
             weights = np.ascontiguousarray(queries[running].T, sums.dtype)
             for impact, dimension, postings in tier.segments:
                 sums[postings] += impact * weights[dimension]
-            is_possible = self._prove(queries[running], sums, tier, k)
+            is_possible = self._prove(queries[running], floors[running], sums, tier, k)
             is_done = is_possible.sum(axis=1) <= max(k, len(self.ids) // _RESCORED_ONE_IN)
             is_done |= tier is self.tiers[-1]
             yield from zip(running[is_done], map(np.flatnonzero, is_possible[is_done]))
@@ -182,10 +203,10 @@ class Shard:
                 return
             running, sums = running[~is_done], sums.compress(~is_done, axis=1)
 
-    def _prove(self, queries: np.ndarray, sums: np.ndarray, tier: _Tier, k: int) -> np.ndarray:
-        """Which vectors could still reach the lowest exact score among each query's `k` leaders."""
+    def _prove(self, queries: np.ndarray, floors: np.ndarray, sums: np.ndarray, tier: _Tier, k: int) -> np.ndarray:
+        """Which vectors could still reach each query's floor, and the lowest exact score among its `k` leaders."""
         estimates = np.ascontiguousarray(sums.T, np.float32) * np.float32(self.step)
         leaders = np.argpartition(estimates, -k, axis=1)[:, -k:]
-        assured = np.einsum("qkd,qd->qk", self.vectors[leaders], queries).min(axis=1).astype(np.float32)
+        assured = np.einsum("qkd,qd->qk", self.vectors[leaders], queries).min(axis=1).clip(floors).astype(np.float32)
         query_norms = np.linalg.norm(queries, axis=1).astype(np.float32)
         return estimates + np.outer(query_norms, tier.unseen_norms) >= assured[:, None]

@@ -8,9 +8,9 @@ from chainlake.llm import impact_search
 from chainlake.llm.impact_search import build_index, integer_vectors, search
 
 
-def vector_table(vectors: np.ndarray) -> pa.Table:
-    lists = pa.array(vectors.tolist(), pa.list_(pa.int32()))
-    return pa.table({"vec_id": range(len(vectors)), "vector": lists, "shard": [0] * len(vectors)})
+def vector_table(vectors: np.ndarray, floor: int | None = None) -> pa.Table:
+    lists, floors = pa.array(vectors.tolist(), pa.list_(pa.int32())), pa.array([floor] * len(vectors), pa.int64())
+    return pa.table({"vec_id": range(len(vectors)), "vector": lists, "shard": [0] * len(vectors), "floor": floors})
 
 
 def brute_force(vectors: dict[int, list[int]], query_ids: list[int], k: int) -> list[tuple]:
@@ -42,7 +42,19 @@ def test_a_query_stops_once_the_large_impacts_prove_its_result():
     assert best[1].tolist() == [1, 2, 3, 4, 5]
 
 
+@pytest.mark.parametrize(("floor", "ids"), [(8 * 15 * 15, [0, 1]), (8 * 15 * 15 + 1, [])])
+def test_a_floor_proves_a_result_with_fewer_than_k_matches_and_lets_ties_pass(floor, ids):
+    vectors = np.random.default_rng(0).integers(-2, 3, (500, 8))
+    vectors[:2] = 15
+    shard = impact_search.Shard.load(impact_search.index_shard(vector_table(vectors)))
+    for tier in shard.tiers[1:]:
+        tier.segments.append("reading this would fail")
+    (best,) = shard.best_matches(vector_table(vectors[:1], floor), 5, skip_own_id=False)
+    assert best[1].tolist() == ids
+
+
 def test_odd_vectors_over_many_shards_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(impact_search, "WAVE_GROWTH", 3)
     monkeypatch.setattr(impact_search, "BLOCK_VECTORS", 25)
     embeddings = dict(enumerate(np.random.default_rng(1).normal(0, 0.3, (90, 6)).tolist()))
     embeddings |= {n: embeddings[3] for n in range(90, 120)}
