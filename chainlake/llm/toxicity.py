@@ -30,6 +30,8 @@ MIN_PRECISION = 0.9
 MIN_FUZZY_PRECISION = 0.7
 # Its spread over the labels must be this unlikely by chance, as a log-likelihood ratio.
 MIN_SURPRISE = 7.0
+# Each fingerprint leaves about a fifth of a group of near copies among the examples.
+_FINGERPRINTS = 6
 
 # The bias and the weights of `_signals` before any labels are seen, and how far labels may pull them.
 _PRIOR_WEIGHTS = (-4.0, 2.5, 1.0, 1.5)
@@ -106,18 +108,24 @@ def _signals() -> list[Column]:
 
 
 def _without_near_copies(examples: DataFrame) -> DataFrame:
-    """One text of those that share their two lowest shingle hashes. Else all words of a much copied text are terms."""
-
-    def lowest_shingles(texts: pa.Array) -> pa.Array:
-        shingles, _, bounds = ragged.distinct_per_row(*words.ngram_hashes(*words.word_hashes(texts), 5))
-        counts = np.minimum(np.diff(bounds), 2)
-        return ragged.pack(shingles[ragged.spread(bounds[:-1], counts)], ragged.bounds_of(counts))
-
-    @F.arrow_udf("BINARY")
-    def fingerprint(texts: pa.Array) -> pa.Array:
-        return ragged.map_slices(lowest_shingles, texts)
-
-    return examples.groupBy(fingerprint("text")).agg(F.min("text").alias("text")).select("text")
+    """Keep one of the texts that share a fingerprint of two min-hashes. Else all words of a copied text are terms."""
+
+    def sketch(texts: pa.Array) -> pa.Array:
+        shingles, bounds = words.ngram_hashes(*words.word_hashes(texts), 5)
+        owners, lowest = ragged.row_numbers(bounds), np.full((2 * _FINGERPRINTS, len(texts)), np.iinfo(np.int64).max)
+        for seed, own in enumerate(lowest):
+            np.minimum.at(own, owners, words.scramble(shingles + seed).view(np.int64))
+        return ragged.to_lists((lowest[::2] ^ lowest[1::2]).T.ravel(), _FINGERPRINTS * np.arange(len(texts) + 1))
+
+    @F.arrow_udf("ARRAY<BIGINT>")
+    def fingerprints(texts: pa.Array) -> pa.Array:
+        return ragged.map_slices(sketch, texts)
+
+    kept = examples.select("doc_id", fingerprints("text").alias("prints"))
+    for place in range(_FINGERPRINTS):
+        alike = kept.groupBy(F.col("prints")[place])
+        kept = alike.agg(F.expr("min(struct(doc_id, prints)) AS first")).select("first.*")
+    return examples.join(kept, "doc_id", "left_semi").select("text")
 
 
 def _word_counts(examples: DataFrame) -> DataFrame:

@@ -83,6 +83,17 @@ def test_a_mined_lexicon_catches_misspellings_anywhere_in_odd_rows(spark):
     assert {row.doc_id for row in scored.where("toxicity >= 0.5").collect()} == {*range(0, 240, 8), 303, *near_copies}
 
 
+def test_the_innocent_words_of_a_much_edited_toxic_text_become_no_terms(spark):
+    chance = random.Random(1)
+    rows = [(n, " ".join([*prose(chance, 60), *["grobnick"] * (n < 30)])) for n in range(900)]
+    original = [*prose(chance, 100), "harmless", "grobnick"]
+    for n in range(1000, 1060):
+        edited = chance.sample(range(100), 2)
+        rows.append((n, " ".join(f"{n}-{at}" if at in edited else word for at, word in enumerate(original))))
+    marks = labels(spark, [(n, int(n < 30 or n >= 1000)) for n, _ in rows])
+    assert [term.word for term in fit_toxicity_model(documents(spark, rows), marks).lexicon] == ["grobnick"]
+
+
 def test_without_labels_only_the_seeds_match(spark):
     model = fit_toxicity_model(documents(spark, []), labels(spark, []), LEXICON)
     assert model.lexicon == LEXICON and model.apply(documents(spark, [])).collect() == []
