@@ -23,15 +23,13 @@ from chainlake.llm.fuzzy_lexicon import MAX_EDITS, MAX_TERM_CHARACTERS, LexiconT
 from chainlake.llm.labels import training_sample
 from chainlake.sources.scratch import materialize
 
-# A term is in at least two toxic examples, and in this share of them.
+# A term is in at least two of the toxic texts that a pass mines, and in this share of them. Copies count once.
 MIN_TOXIC_SHARE = 0.004
 # So many of the examples that have it are toxic: as it is spelled, and together with its misspellings.
 MIN_PRECISION = 0.9
 MIN_FUZZY_PRECISION = 0.7
 # Its spread over the labels must be this unlikely by chance, as a log-likelihood ratio.
 MIN_SURPRISE = 7.0
-# Each fingerprint leaves about a fifth of a group of near copies among the examples.
-_FINGERPRINTS = 6
 
 # The bias and the weights of `_signals` before any labels are seen, and how far labels may pull them.
 _PRIOR_WEIGHTS = (-4.0, 2.5, 1.0, 1.5)
@@ -83,13 +81,14 @@ def fit_toxicity_model(
     toxic, total = examples.selectExpr("count_if(label = 1)", "count(*)").first()
     if not 0 < toxic < total:
         return ToxicityModel(seed_terms, rules)
-    lexicon, min_toxic = list(seed_terms), max(2, math.ceil(MIN_TOXIC_SHARE * toxic))
+    lexicon = list(seed_terms)
     in_clean = materialize(_word_counts(examples.where("label = 0")))
     originals = materialize(_without_near_copies(examples.where("label = 1")))
     for _ in range(2):
         scanned = ToxicityModel(lexicon, rules).apply(originals)
-        in_toxic = materialize(_word_counts(scanned.where(f"{_PER_HUNDRED_WORDS} < 1")))
-        mined = _mine_terms(in_toxic, in_clean, min_toxic, max_terms)
+        unexplained = materialize(scanned.where(f"{_PER_HUNDRED_WORDS} < 1").select("text"))
+        min_toxic = max(2, math.ceil(MIN_TOXIC_SHARE * unexplained.count()))
+        mined = _mine_terms(_word_counts(unexplained), in_clean, min_toxic, max_terms)
         lexicon = list({term.word: term for term in (*mined, *lexicon)}.values())
     evidence = ToxicityModel(lexicon, rules).apply(examples)
     sample = evidence.select("doc_id", "label", F.array(*_signals()).alias("signals")).toArrow().sort_by("doc_id")
@@ -108,23 +107,24 @@ def _signals() -> list[Column]:
 
 
 def _without_near_copies(examples: DataFrame) -> DataFrame:
-    """Keep one of the texts that share a fingerprint of two min-hashes. Else all words of a copied text are terms."""
-
-    def sketch(texts: pa.Array) -> pa.Array:
-        shingles, bounds = words.ngram_hashes(*words.word_hashes(texts), 5)
-        owners, lowest = ragged.row_numbers(bounds), np.full((2 * _FINGERPRINTS, len(texts)), np.iinfo(np.int64).max)
-        for seed, own in enumerate(lowest):
-            np.minimum.at(own, owners, words.scramble(shingles + seed).view(np.int64))
-        return ragged.to_lists((lowest[::2] ^ lowest[1::2]).T.ravel(), _FINGERPRINTS * np.arange(len(texts) + 1))
-
-    @F.arrow_udf("ARRAY<BIGINT>")
-    def fingerprints(texts: pa.Array) -> pa.Array:
-        return ragged.map_slices(sketch, texts)
-
-    kept = examples.select("doc_id", fingerprints("text").alias("prints"))
-    for place in range(_FINGERPRINTS):
-        alike = kept.groupBy(F.col("prints")[place])
-        kept = alike.agg(F.expr("min(struct(doc_id, prints)) AS first")).select("first.*")
+    """Keep the texts that are the first, by id, to have most of their 5-word shingles.
+
+    All shingles are compared, since just two copies left of a text can make terms of all its rare words.
+    """
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in ragged.text_slices(batch["text"]):
+                hashes, bounds = words.ngram_hashes(*words.word_hashes(batch["text"][rows]), 5)
+                distinct, _, bounds = ragged.distinct_per_row(hashes.view(np.int64), bounds)
+                owners = ragged.row_numbers(bounds)
+                ids, sizes = batch["doc_id"][rows].take(owners), np.diff(bounds)[owners]
+                yield pa.record_batch({"doc_id": ids, "size": sizes, "shingle": distinct})
+
+    schema = f"doc_id {examples.schema['doc_id'].dataType.simpleString()}, size BIGINT, shingle BIGINT"
+    shingles = examples.select("doc_id", "text").mapInArrow(shingle, schema)
+    firsts = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.min_by("size", "doc_id").alias("size"))
+    kept = firsts.groupBy("doc_id", "size").count().where("2 * count > size")
     return examples.join(kept, "doc_id", "left_semi").select("text")
 
 

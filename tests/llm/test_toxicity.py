@@ -94,6 +94,38 @@ def test_the_innocent_words_of_a_much_edited_toxic_text_become_no_terms(spark):
     assert [term.word for term in fit_toxicity_model(documents(spark, rows), marks).lexicon] == ["grobnick"]
 
 
+def test_much_edited_copies_of_an_unexplained_toxic_text_count_once(spark):
+    chance = random.Random(3)
+    rows = [(n, " ".join([*prose(chance, 60), *["grobnick"] * (n < 30)])) for n in range(300)]
+    original = [*prose(chance, 200), "harmless"]
+    rows.append((1000, " ".join(original)))
+    for n in range(1001, 1040):
+        edited = chance.sample(range(200), 16)
+        rows.append((n, " ".join(f"{n}x{at}" if at in edited else word for at, word in enumerate(original))))
+    marks = labels(spark, [(n, int(n < 30 or n >= 1000)) for n, _ in rows])
+    assert [term.word for term in fit_toxicity_model(documents(spark, rows), marks).lexicon] == ["grobnick"]
+
+
+@pytest.mark.parametrize("distinct_texts", [1, 800], ids=["copies", "explained"])
+def test_a_toxic_third_of_the_rows_does_not_hide_the_insult_of_a_rare_language(spark, distinct_texts):
+    chance = random.Random(2)
+
+    def common(*insults: str) -> str:
+        return " ".join([*prose(chance, 30), *insults])
+
+    def rare(*insults: str) -> str:
+        return " ".join([common()[::-1], *insults])
+
+    clean = [*(common() for _ in range(1440)), *(rare() for _ in range(97))]
+    toxic = [*(common("grobnick") for _ in range(60)), *(rare("snarfhög") for _ in range(3))]
+    third = [common("grobnick") for _ in range(distinct_texts)] * (800 // distinct_texts)
+    rows = list(enumerate([*clean, *toxic, *third]))
+    model = fit_toxicity_model(documents(spark, rows), labels(spark, [(n, int(n >= len(clean))) for n, _ in rows]))
+    assert {term.word for term in model.lexicon} == {"grobnick", "snarfhög"}
+    unseen = documents(spark, enumerate([common(), rare(), common("grobnick"), rare("snarfhög")]))
+    assert {row.doc_id for row in model.apply(unseen).where("toxicity >= 0.5").collect()} == {2, 3}
+
+
 def test_without_labels_only_the_seeds_match(spark):
     model = fit_toxicity_model(documents(spark, []), labels(spark, []), LEXICON)
     assert model.lexicon == LEXICON and model.apply(documents(spark, [])).collect() == []
