@@ -37,3 +37,21 @@ SELECT doc_id, max(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_s
 FROM (SELECT doc_id, {_FOLDED_TEXT} AS folded FROM documents)
 WINDOW equal AS (PARTITION BY folded)
 """
+
+LICENSE_NAME_PLACES = rf"""
+WITH
+names(phrase, label) AS (VALUES
+    (['mit', 'license'], 'mit'), (['apache', 'license'], 'apache'), (['general', 'public', 'license'], 'gpl')),
+texts AS (
+    SELECT doc_id, regexp_extract_all({_FOLDED_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM documents),
+words AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts),
+onwards AS (
+    SELECT doc_id, word, place, list(word) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING) AS next_words
+    FROM words),
+places AS (
+    SELECT doc_id, place, label FROM onwards JOIN names ON word = phrase[1] WHERE next_words[1:len(phrase)] = phrase)
+SELECT doc_id, len(words) AS n_words, count(place) AS n_base, min(place) AS first_word, max(place) AS last_word,
+    coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM texts LEFT JOIN places USING (doc_id) GROUP BY doc_id, n_words
+"""

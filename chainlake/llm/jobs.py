@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.llm import chat, impact_search, jaccard_join, line_dedup, mixing, packing, token_counts
+from chainlake.llm.conversation_repair import repair_conversations
 from chainlake.llm.exact_dedup import StreamingDeduplicator
 from chainlake.llm.labels import is_held_out
+from chainlake.llm.license_scan import scan_licenses
 from chainlake.llm.quality import QualityModel, fit_quality_model
+from chainlake.llm.spelling_variants import group_spellings, word_occurrences
 from chainlake.llm.toxicity import fit_toxicity_model
 from chainlake.llm.words import ascii_lower
 
@@ -23,6 +26,7 @@ END_OF_DOCUMENT_ID = 1
 MIN_QUALITY = 0.3
 MIN_TOXICITY = 0.5
 SOURCE_WEIGHTS = (5, 2, 1)
+MIN_WORD_LENGTH = 6
 
 
 def count_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -95,6 +99,36 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return _classified(scored.selectExpr("doc_id", "toxicity AS score", *found), MIN_TOXICITY)
 
 
+def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes, where it names them, and how strong the evidence is.
+
+    The `base` columns are about the names of licenses alone. `score` is that of the best match: its share of right
+    words, discounted for short wordings, so that a name of two words gives 0.5 and a whole notice nearly 1.
+    """
+    scanned = scan_licenses(read_table(spark, "documents", data_dir).select("doc_id", "text"))
+    return scanned.withColumn("names", F.expr("filter(licenses, match -> match.is_name)")).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(names)) AS n_base",
+        "array_min(names.first_word) AS first_word",
+        "array_max(names.first_word) AS last_word",
+        "array_join(array_sort(array_distinct(names.label)), ',') AS base_labels",
+        "array_join(array_sort(array_distinct(licenses.label)), ',') AS labels",
+        "coalesce(array_max(transform(licenses, m -> (m.length - m.edits) / (m.length + 2))), 0D) AS score",
+    )
+
+
+def repair_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations, made to alternate between user and assistant at the least cost, with an audit of the edits."""
+    return repair_conversations(read_table(spark, "conversations", data_dir))
+
+
+def group_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frequent long words, each with the far more frequent word that it is one edit from, if there is one."""
+    occurrences = word_occurrences(read_table(spark, "documents", data_dir), MIN_WORD_LENGTH)
+    return group_spellings(occurrences, min_length=MIN_WORD_LENGTH)
+
+
 def read_table(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 

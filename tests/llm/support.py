@@ -5,10 +5,14 @@ import re
 import string
 from collections.abc import Iterable
 
+import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.support import Dataset
+
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING_COLUMNS = (
     "doc document key size label lines spans chunk node locator digest range turn evidence slots row first odd.name"
@@ -42,3 +46,13 @@ def fold(text: str | None) -> str:
 
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+def query(data: Dataset, statement: str) -> list[dict]:
+    """Run a statement in DuckDB, with a view for each table of a corpus."""
+    with duckdb.connect() as connection:
+        for name in ("documents", "embeddings", "conversations"):
+            connection.register(name, pq.read_table(data.folder / f"{name}.parquet"))
+        cursor = connection.execute(statement)
+        names = [column[0] for column in cursor.description]
+        return [dict(zip(names, row)) for row in cursor.fetchall()]

@@ -2,13 +2,13 @@
 
 import zlib
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from chainlake.jobs import jobs_in
 from chainlake.llm import job_sql, jobs
+from tests.llm.support import query
 from tests.support import assert_rows, rows_of
 
 CLASSIFIERS = [(jobs.score_quality, "quality"), (jobs.score_toxicity, "toxic")]
@@ -28,17 +28,22 @@ def is_held_out(doc_id: int) -> bool:
     ids=["similar", "search", "equal"],
 )
 def test_a_job_matches_its_statement(spark, sample, job, statement):
-    with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
-            connection.register(name, pq.read_table(sample.folder / f"{name}.parquet"))
-        cursor = connection.execute(statement)
-        names = [column[0] for column in cursor.description]
-        expected = [dict(zip(names, row)) for row in cursor.fetchall()]
-    result = job(spark, sample.path)
-    assert result.columns == names
+    expected, result = query(sample, statement), job(spark, sample.path)
+    assert result.columns == list(expected[0])
     assert_rows(result, expected)
 
 
+def test_the_names_of_licenses_match_their_statement_and_notices_add_labels(spark, large_sample):
+    expected = query(large_sample, job_sql.LICENSE_NAME_PLACES)
+    result = jobs.find_licenses(spark, large_sample.path)
+    assert_rows(result.drop("labels", "score"), expected)
+    added = set()
+    for row in result.where("labels != '' OR score != 0 OR n_base > 0").collect():
+        assert 0.5 <= row.score < 1 and set(row.base_labels.split(",")) - {""} <= set(row.labels.split(","))
+        added |= set(row.labels.split(",")) - set(row.base_labels.split(","))
+    assert {"all-rights-reserved", "cc-by-nc"} <= added
+
+
 @pytest.mark.parametrize(("job", "column"), CLASSIFIERS)
 def test_a_classifier_is_right_on_held_out_documents_of_both_labels(spark, large_sample, job, column):
     scored = {row["doc_id"]: row for row in rows_of(job(spark, large_sample.path))}
@@ -60,5 +65,5 @@ def test_held_out_labels_sources_and_languages_change_no_score(spark, sample, tm
     assert_rows(job(spark, str(tmp_path)), rows_of(job(spark, sample.path)))
 
 
-def test_the_command_line_offers_the_ten_jobs_and_none_of_their_helpers():
-    assert len(jobs_in(jobs)) == 10 and all(job.__doc__ for job in jobs_in(jobs).values())
+def test_the_command_line_offers_the_thirteen_jobs_and_none_of_their_helpers():
+    assert len(jobs_in(jobs)) == 13 and all(job.__doc__ for job in jobs_in(jobs).values())
