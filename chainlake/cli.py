@@ -9,7 +9,9 @@ from collections.abc import Sequence
 from chainlake.jobs import Jobs, find_jobs
 from chainlake.session import session_builder
 from chainlake.sources.node import Nodes
-from chainlake.streaming.runner import DEFAULT_POLL_SECONDS, Polling
+from chainlake.streaming.runner import DEFAULT_DEADLINE_SECONDS, DEFAULT_POLL_SECONDS, Polling
+
+_CHAIN_SETTINGS = ("start_block", "ingestion_depth", "safe_depth")
 
 
 def build_parser(jobs: Jobs) -> argparse.ArgumentParser:
@@ -30,6 +32,12 @@ def build_parser(jobs: Jobs) -> argparse.ArgumentParser:
         if "polling" in parameters:
             command.add_argument("--follow", action="store_true", help="keep going until SIGINT or SIGTERM")
             command.add_argument("--poll-seconds", type=float, default=DEFAULT_POLL_SECONDS, help="at least 1")
+            command.add_argument(
+                "--deadline-seconds", type=float, default=DEFAULT_DEADLINE_SECONDS, help="for the first try of a batch"
+            )
+        if "defaults" in parameters:
+            for setting in _CHAIN_SETTINGS:
+                command.add_argument(f"--{setting.replace('_', '-')}", type=int, help="for chains that leave it unset")
     return parser
 
 
@@ -42,8 +50,10 @@ def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> No
     keywords = {"store_dir": options.store} if options.store else {}
     if options.node:
         keywords["nodes"] = Nodes(dict(options.node), options.connections)
+    if defaults := {name: value for name in _CHAIN_SETTINGS if (value := getattr(options, name, None)) is not None}:
+        keywords["defaults"] = defaults
     if options.follow:
-        polling = keywords["polling"] = Polling(options.poll_seconds)
+        polling = keywords["polling"] = Polling(options.poll_seconds, deadline_seconds=options.deadline_seconds)
         for number in (signal.SIGINT, signal.SIGTERM):
             signal.signal(number, lambda *_: polling.stop.set())
     result = options.job(spark, options.data_dir, **keywords)

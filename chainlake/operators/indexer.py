@@ -14,7 +14,7 @@ from chainlake.operators.headers import chain_tips, current_headers, lower_cased
 from chainlake.operators.logs import log_completeness
 from chainlake.operators.settings import IS_LAGGING, with_settings
 from chainlake.primitives.ranges import MAX_POSITION, within_ranges
-from chainlake.sources.schemas import BLOCK_KEY, HEIGHT_KEY
+from chainlake.sources.schemas import BLOCK_KEY, HEIGHT_KEY, TRANSFER_KEY
 from chainlake.sources.scratch import materialize_lookup, pin
 
 # The search for a common ancestor gives up when more heights than this mismatch.
@@ -129,6 +129,34 @@ def plan_runs(ranges: DataFrame, blocks: DataFrame, current: DataFrame) -> DataF
     )
 
 
+def below_replaced(blocks: DataFrame, replaced: DataFrame) -> DataFrame:
+    """The blocks that stay when each chain's blocks from `replaced_from` up are given up."""
+    staying = blocks.join(replaced, "chain_id", "left").where("(number >= replaced_from) IS NOT TRUE")
+    return staying.select(*blocks.columns)
+
+
+def with_rewinds(plans: DataFrame, replaced: DataFrame) -> DataFrame:
+    """Make plans that were drawn up for the blocks `below_replaced` roll back the others, up to `replaced_to`."""
+    ancestor = "coalesce(ancestor, replaced_from - 1)"
+    depth = f"coalesce(replaced_to + 1 - {ancestor}, reorg_depth)"
+    rewound = {
+        "ancestor_search": "coalesce(ancestor_search, IF(replaced_from IS NULL, NULL, 'found'))",
+        "ancestor": ancestor,
+        "reorg_depth": depth,
+        "is_deep_reorg": f"({depth} > {DEEP_REORG_DEPTH}) IS TRUE",
+    }
+    columns = (f"{rewound.get(name, name)} AS {name}" for name in plans.columns)
+    return plans.join(replaced, "chain_id", "left").selectExpr(*columns)
+
+
+def without_remined(transfers: DataFrame, plans: DataFrame, decoded: DataFrame, rewound: DataFrame) -> DataFrame:
+    """Forget the lost transfers from `rewound_from` up that are saved again, so that they take their new place."""
+    marks = rewound.join(plans.select("chain_id", "ancestor"), "chain_id")
+    is_lost = "block_number >= rewound_from AND (NOT is_canonical OR block_number > ancestor)"
+    remined = transfers.join(marks, "chain_id").where(is_lost).join(decoded, TRANSFER_KEY, "left_semi")
+    return transfers.join(remined, TRANSFER_KEY, "left_anti").select(*transfers.columns)
+
+
 def indexed_ranges(plans: DataFrame) -> DataFrame:
     """The heights, `low` through `high`, that the plans index."""
     return plans.selectExpr("chain_id", "first_height AS low", "last_good_height AS high")

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.primitives.contraction import with_tree_roots
-from chainlake.primitives.keyed import first_by, matching, splittable
+from chainlake.primitives.keyed import first_by, matching, splittable, stacked
 from chainlake.primitives.quadrant import Points, cheapest_in_quadrant
 from chainlake.primitives.ranges import MAX_POSITION
 from chainlake.primitives.running import Running, find_hot_keys, join_as_of, with_running
-from chainlake.sources.schemas import TRANSFER_ADDRESSES, TRANSFER_KEY
+from chainlake.sources.schemas import TRANSFER_ADDRESSES, TRANSFER_COLUMNS, TRANSFER_KEY
 from chainlake.sources.scratch import materialize
 
 # The arguments of each call. A call that lacks one does nothing.
@@ -32,6 +32,11 @@ _FLAGS = (
     "(rollback.seq > last_save) IS NOT TRUE AS is_canonical",
     "IF(rollback.seq > last_save, rollback.called_at, NULL) AS reorg_detected_at",
 )
+_CARRIED_FLAGS = (
+    "is_canonical AND rollback IS NULL AS is_canonical",
+    "IF(rollback IS NULL, reorg_detected_at, rollback.called_at) AS reorg_detected_at",
+)
+_FIRST_WRITE = ("parent_hash", "block_time", "created_at")
 
 
 def _has_arguments(op: str) -> str:
@@ -99,6 +104,46 @@ def replay_transfers(calls: DataFrame) -> DataFrame:
     )
 
 
+def advance_blocks(blocks: DataFrame, calls: DataFrame) -> DataFrame:
+    """What later calls make of replayed blocks: the rows of `replay_blocks` over the earlier calls and these."""
+    marks = usable_calls(calls, "mark_processed").groupBy(*_HEIGHT).agg(F.expr("min_by(called_at, seq) AS marked_at"))
+    reached = _with_reaching_calls(blocks.withColumnRenamed("number", "height"), calls).join(marks, _HEIGHT, "left")
+    is_finalized = "is_canonical AND finalized_at IS NOT NULL AND (rolled_back_at < finalized_at) IS NOT TRUE"
+    carried = reached.where("deleted_at IS NULL").selectExpr(
+        "chain_id",
+        "hash",
+        "height AS number",
+        *_FIRST_WRITE,
+        "coalesce(processed_at, marked_at) AS processed_at",
+        *_CARRIED_FLAGS,
+        f"IF({is_finalized}, 'FINALIZED', status) AS status",
+    )
+    # A carried block that is saved again keeps what it has, and takes its flags from the new save.
+    both = carried.selectExpr("*", "0 AS age").unionByName(replay_blocks(calls).selectExpr("*", "1 AS age"))
+    merged = both.groupBy("chain_id", "hash", "number").agg(
+        F.min_by(F.struct(*_FIRST_WRITE, "processed_at"), "age").alias("first"),
+        F.max_by(F.struct("is_canonical", "reorg_detected_at"), "age").alias("last"),
+        F.expr("IF(bool_or(status = 'FINALIZED'), 'FINALIZED', 'PENDING') AS status"),
+    )
+    return merged.select("chain_id", "hash", "number", "first.*", "last.*", "status")
+
+
+def advance_transfers(transfers: DataFrame, calls: DataFrame) -> DataFrame:
+    """What later calls make of replayed transfers, among which must be those of all keys that the calls save."""
+    saves = usable_calls(calls, "save_transfer")
+    reached = materialize(_with_reaching_calls(transfers.withColumn("height", F.col("block_number")), calls))
+    last_saves = saves.groupBy(*TRANSFER_KEY).agg(F.expr("max(seq) AS last_save"))
+    surviving = reached.where("deleted_at IS NULL").join(last_saves, TRANSFER_KEY, "left")
+    carried = surviving.where("last_save IS NULL").selectExpr(*TRANSFER_COLUMNS, *_CARRIED_FLAGS)
+    saved_again = surviving.where("last_save IS NOT NULL").selectExpr(*TRANSFER_COLUMNS, *_FLAGS)
+
+    # While a carried row is there, the saves of its key insert nothing.
+    held = reached.selectExpr(*TRANSFER_KEY, f"coalesce(deleted_at, {MAX_POSITION}) AS held_until")
+    inserting = saves.join(held, TRANSFER_KEY, "left").where("(seq <= held_until) IS NOT TRUE").drop("held_until")
+    inserted = replay_transfers(materialize(inserting.unionByName(usable_calls(calls, *CUTS))))
+    return carried.unionByName(saved_again).unionByName(inserted)
+
+
 def canonical_periods(calls: DataFrame) -> DataFrame:
     """The periods in which each block was canonical. Saves that the same call ends share a period."""
     saves = usable_calls(calls, "save_block").select(*_BLOCK, "seq", "called_at").distinct()
@@ -154,6 +199,36 @@ def _last_cuts(saves: DataFrame, calls: DataFrame) -> DataFrame:
     return scanned.where("last_delete IS NOT NULL OR rollback IS NOT NULL").select(*_HEIGHT, "last_delete", "rollback")
 
 
+def _with_reaching_calls(rows: DataFrame, calls: DataFrame) -> DataFrame:
+    """For rows that were there before the calls, add the last `rollback` to reach their `height`.
+
+    `deleted_at`, `rolled_back_at` and `finalized_at` are the seq of the first call of each kind to do so.
+    """
+    # Inverted, the first seq is the greatest.
+    kinds = {"deleted_at": "delete_above", "rolled_back_at": "mark_reorged", "finalized_at": "mark_finalized"}
+    range_calls = usable_calls(calls, *kinds.values()).select(*_HEIGHT, "op", "seq", "called_at")
+    heights = (
+        stacked(rows.select(*_HEIGHT), range_calls)
+        .groupBy(*_HEIGHT)
+        .agg(
+            *(F.expr(f"max(IF(op = '{op}', ~seq, NULL)) AS {op}") for op in kinds.values()),
+            F.expr("max(IF(op = 'mark_reorged', struct(seq, called_at), NULL)) AS own_rollback"),
+        )
+    )
+    from_below = with_running(
+        materialize(heights),
+        ["chain_id"],
+        ["height"],
+        deleted_at=Running("max", "delete_above", include_current=False),
+        rolled_back_at=Running("max", "mark_reorged", include_current=False),
+        rollback=Running("max", "own_rollback", include_current=False),
+    )
+    from_above = with_running(
+        from_below, ["chain_id"], ["height"], descending=True, finalized_at=Running("max", "mark_finalized")
+    )
+    return rows.join(from_above.selectExpr(*_HEIGHT, "rollback", *(f"~{name} AS {name}" for name in kinds)), _HEIGHT)
+
+
 def _with_last_cuts(saves: DataFrame, cuts: DataFrame) -> DataFrame:
     """Add `rollback`, and whether a row inserted by the save `survives` every later delete."""
     return saves.join(cuts, _HEIGHT, "left").selectExpr(

@@ -56,18 +56,24 @@ def well_formed_logs(raw_logs: DataFrame) -> DataFrame:
     )
 
 
+def with_signature(logs: DataFrame, signature: str = TRANSFER_SIGNATURE) -> DataFrame:
+    """The logs of one event. Where they have a flat `topic0`, Parquet skips the others."""
+    first_topic = F.col("topic0") if "topic0" in logs.columns else F.expr("lower(get(topics, 0))")
+    return logs.where(first_topic == signature.lower())
+
+
 def transfer_logs(raw_logs: DataFrame) -> DataFrame:
     """The deliveries of well-formed token transfers, decoded and in lower case.
 
     Filter `raw_logs` beforehand where possible: Spark pushes no filter past the decoding of the value.
     """
-    is_transfer = F.expr(f"""
+    is_transfer = F.expr("""
         block_number IS NOT NULL AND log_index IS NOT NULL AND array_size(topics) = 3
-        AND startswith(get(topics, 0), '0x') AND lower(get(topics, 0)) = '{TRANSFER_SIGNATURE}'""")
+        AND startswith(get(topics, 0), '0x')""")
     sender, receiver = "get(topics, 1)", "get(topics, 2)"
     for word in ("block_hash", "tx_hash", sender, receiver):
         is_transfer &= hexes.is_word(word)
-    return raw_logs.where(is_transfer & hexes.is_address("address") & hexes.is_data("data")).select(
+    return with_signature(raw_logs).where(is_transfer & hexes.is_address("address") & hexes.is_data("data")).select(
         "seq",
         "chain_id",
         F.lower("tx_hash").alias("tx_hash"),

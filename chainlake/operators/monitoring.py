@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chainlake.functions.errors import MAX_TRIES, is_retryable_node_error, is_retryable_store_error
 from chainlake.functions.times import epoch_micros, hour_start, seconds_between
+from chainlake.operators.settings import IS_LAGGING
 from chainlake.primitives.keyed import last_by
 from chainlake.primitives.running import TIME_SPAN_BITS, Running, with_running
 from chainlake.sources.scratch import pin
@@ -209,27 +210,33 @@ def downtime(events: DataFrame, polls: DataFrame) -> DataFrame:
     )
 
 
-def service_status(reports: DataFrame, events: DataFrame) -> DataFrame:
-    """Each chain's counters over the reports and events of all index runs, and its gauges after the last."""
-    is_error, is_retryable = F.expr("kind = 'rpc_error'"), is_retryable_node_error("message")
-    logged = events.groupBy("chain_id").agg(
-        F.count_if(is_error & is_retryable).alias("retryable_rpc_errors_total"),
-        F.count_if(is_error & ~is_retryable).alias("fatal_rpc_errors_total"),
-        F.expr("sum(IF(kind = 'processed', duration_s, 0)) AS processing_seconds_total"),
+def service_status(
+    chains: DataFrame, stored: DataFrame, answers: DataFrame, reports: DataFrame, lag_alerts: DataFrame
+) -> DataFrame:
+    """For each of the `chains` that has a `tip`: the state of its `stored` rows, its lag, and its counters so far."""
+    errors = answers.groupBy("chain_id").agg(
+        F.expr("count_if(outcome != 'ok') AS rpc_errors_total"),
+        F.expr("count_if(outcome = 'retryable') AS retryable_errors"),
     )
-    reported = reports.groupBy("chain_id").agg(
-        F.expr("count(*) AS runs_total"),
+    checks = reports.unionByName(lag_alerts.selectExpr("chain_id", "true AS is_lagging"), allowMissingColumns=True)
+    runs = checks.groupBy("chain_id").agg(
         F.expr("sum(blocks_indexed) AS blocks_processed_total"),
         F.expr("count(ancestor_search) AS reorg_detected_total"),
-        F.expr("count_if(is_deep_reorg) AS deep_reorgs_total"),
         F.expr("count_if(is_lagging) AS lag_events_total"),
-        F.expr("max_by(tip, run) AS chain_tip_height"),
-        F.expr("max_by(tip - lag, run) AS current_block_height"),
-        F.expr("max(IF(final_up_to > 0, final_up_to, NULL)) AS finalized_up_to"),
-        F.expr("max_by(lag, run) AS lag"),
-        F.expr("max_by(outcome, run) AS last_outcome"),
     )
-    return reported.join(logged, "chain_id", "left").fillna(0, logged.columns)
+    status = chains.where("tip IS NOT NULL").select("chain_id", "tip", "safe_depth")
+    for figures in (stored, errors, runs):
+        status = status.join(figures, "chain_id", "left")
+    return status.selectExpr(
+        "chain_id",
+        "tip",
+        *(f"ifnull({name}, 0) AS {name}" for name in ("canonical_blocks", "canonical_transfers")),
+        "latest_processed",
+        "latest_finalized",
+        "tip - latest_processed AS lag",
+        f"({IS_LAGGING}) IS TRUE AS is_lagging",
+        *(f"ifnull({name}, 0) AS {name}" for name in (*errors.columns[1:], *runs.columns[1:])),
+    )
 
 
 def _lifetimes(events: DataFrame, polls: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.operators.headers import current_hashes, current_headers, in_blocks
+from chainlake.operators.logs import well_formed_logs
 from chainlake.primitives.keyed import first_by, last_by, matching, splittable
 from chainlake.primitives.ranges import bucket_of, covered_buckets, fan_out_join, paginate, within_ranges
 from chainlake.sources.schemas import HEIGHT_KEY, TRANSFER_COLUMNS, TRANSFER_HEIGHT
@@ -21,10 +22,10 @@ def canonical_by_height(blocks: DataFrame, *columns: str) -> DataFrame:
     return splittable(canonical.groupBy(*TRANSFER_HEIGHT).agg(*newest))
 
 
-def blocks_by_id_or_hash(requests: DataFrame, blocks: DataFrame) -> DataFrame:
+def blocks_by_id_or_hash(requests: DataFrame, for_ids: DataFrame, for_hashes: DataFrame) -> DataFrame:
     """One answer per request. Blocks count whether canonical or not, and hashes must match exactly."""
-    by_id = _find_blocks(requests.where("op = 'block_by_id'").withColumnRenamed("block_id", "id"), blocks, "id")
-    return by_id.unionByName(_find_blocks(requests.where("op = 'block_by_hash'"), blocks, "hash"))
+    by_id = _find_blocks(requests.where("op = 'block_by_id'").withColumnRenamed("block_id", "id"), for_ids, "id")
+    return by_id.unionByName(_find_blocks(requests.where("op = 'block_by_hash'"), for_hashes, "hash"))
 
 
 def blocks_by_number(requests: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -68,10 +69,11 @@ def transfer_pages(requests: DataFrame, transfers: DataFrame) -> DataFrame:
     return paginate(asked, listed, key, ["log_index"])
 
 
-def logs_in_ranges(requests: DataFrame, logs: DataFrame, headers: DataFrame) -> DataFrame:
-    """For each range request, the given well-formed logs that lie in the node's current blocks of that range."""
+def logs_in_ranges(requests: DataFrame, raw_logs: DataFrame, headers: DataFrame) -> DataFrame:
+    """For each range request, the well-formed logs that lie in the node's current blocks of that range."""
     ranges = _RangeRequests(requests, headers)
-    current = in_blocks(ranges.narrow(logs, "block_number"), current_hashes(ranges.covered_headers))
+    logs = well_formed_logs(ranges.narrow(raw_logs, "block_number"))
+    current = in_blocks(logs, current_hashes(ranges.covered_headers))
     columns = ["block_number", "log_index", "chain_id", "tx_hash", "address", "topics", "data"]
     once = first_by(current.select(*columns, "seq"), ["block_number", "log_index", "chain_id"], "seq")
     return ranges.serve(once, "block_number").select("request_id", *columns)

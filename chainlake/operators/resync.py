@@ -15,6 +15,13 @@ def confirmed_headers(current: DataFrame) -> DataFrame:
     return current.join(links, BLOCK_KEY, "left_semi")
 
 
+def with_has_all_logs(confirmed: DataFrame, completeness: DataFrame, log_arrays: DataFrame) -> DataFrame:
+    """That no log has landed does not show a block to be empty. Only an empty array as the node's last word does."""
+    last_answers = log_arrays.groupBy(*HEIGHT_KEY).agg(F.max_by("is_empty", "response_id").alias("is_empty"))
+    joined = confirmed.join(completeness, BLOCK_KEY, "left").join(last_answers, HEIGHT_KEY, "left")
+    return joined.selectExpr(*confirmed.columns, "coalesce(has_all_logs, is_empty, false) AS has_all_logs")
+
+
 def unsynced_ranges(extents: DataFrame, confirmed: DataFrame) -> DataFrame:
     """The runs of heights without a confirmed header, within each chain's `low` through `high`."""
     fences = extents.selectExpr("explode(array(low - 1, high + 1)) AS number", "chain_id")

@@ -13,6 +13,7 @@ from chainlake.sources.node import GET_BLOCK, GET_LOGS, GET_TIP
 # The columns that say what a node was asked.
 CALL = ["chain_id", "rpc_method", "asked_number"]
 IS_WORTH_RETRYING = "outcome IN ('retryable', 'no_answer', 'malformed')"
+IS_ENTRY = "reason IS DISTINCT FROM 'no_logs'"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 _ERROR = "STRUCT<code VARIANT, message STRING>"
@@ -99,9 +100,14 @@ def parse_logs(responses: DataFrame) -> DataFrame:
 
     An answer that is unusable as a whole gives one row with a reason and no `position`.
     """
+    return log_entries(responses).where(IS_ENTRY)
+
+
+def log_entries(responses: DataFrame) -> DataFrame:
+    """`parse_logs`, and for each empty array a row with the reason 'no_logs'."""
     entries = (
         _open(_answers_to(responses, GET_LOGS), _LOGS)
-        .where("outcome != 'ok' OR NOT array_size(result) <=> 0")
+        .withColumn("outcome", F.expr("IF(array_size(result) = 0, 'no_logs', outcome)"))
         .withColumn("body", F.expr("IF(result IS NULL, body, NULL)"))
         .selectExpr("*", "posexplode_outer(result) AS (position, entry)")
         .withColumn("body", F.expr("coalesce(body, string(entry))"))
@@ -150,9 +156,29 @@ def complete_blocks(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     return headers.join(forked, height, "left_anti"), logs
 
 
+def extended_headers(raw_blocks: DataFrame, answered: DataFrame) -> DataFrame:
+    """Parsed headers as a continuation of the raw feed. `seq` becomes a struct that sorts them after all raw rows."""
+    return _extended(raw_blocks, answered.withColumn("position", F.lit(0)))
+
+
+def extended_logs(raw_logs: DataFrame, answered: DataFrame) -> DataFrame:
+    """Parsed logs as a continuation of the raw feed, in the order of their answers and their places in them."""
+    return _extended(raw_logs, answered)
+
+
+def _extended(raw: DataFrame, answered: DataFrame) -> DataFrame:
+    earlier = raw.withColumn("seq", F.expr("struct(false AS is_answer, seq AS id, 0 AS position)"))
+    later = answered.withColumn("seq", F.expr("struct(true AS is_answer, response_id AS id, position)"))
+    return earlier.unionByName(later, allowMissingColumns=True).select(*raw.columns)
+
+
 def _answers_to(responses: DataFrame, method: str) -> DataFrame:
-    """Each response to the method once. Repeats go before they are parsed and their entries multiply."""
-    return responses.where(F.col("rpc_method") == method).distinct()
+    """Each response to the method once. Repeats go before they are parsed and their entries multiply.
+
+    A stream keeps its repeats, since it would have to remember every body to tell them.
+    """
+    own = responses.where(F.col("rpc_method") == method)
+    return own if own.isStreaming else own.distinct()
 
 
 def _open(responses: DataFrame, result_type: str = "STRING") -> DataFrame:

@@ -1,13 +1,16 @@
 """What the service writes down about itself, as rows with the columns of both `run_events` and `tip_polls`."""
 
+from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.operators.indexer import indexed_ranges
-from chainlake.primitives.ranges import expand_ranges
+from chainlake.primitives.keyed import stacked
+from chainlake.primitives.ranges import expand_ranges, within_ranges
+from chainlake.sources.schemas import TRANSFER_HEIGHT
+from chainlake.sources.scratch import materialize_observed
 
 # Sorted by these, the records of one commit are in the order in which things happened.
 RECORD_ORDER = ["step", "call_id", "chain_id", "height"]
@@ -29,27 +32,46 @@ def run_id(started_at: datetime) -> int:
     return round(started_at.timestamp() * 1e6)
 
 
+def run_records(report: DataFrame, logs: DataFrame) -> list[DataFrame]:
+    """The forks of an index run, and its processed blocks.
+
+    All blocks of all chains are processed together. They share the run's measured time by their work, which is
+    one header and the logs at their height, so their durations add up to that time.
+    """
+    forks = _records(report.where("ancestor_search IS NOT NULL"), F.col("run_at"), kind="'reorg'", height="range_start")
+    if report.where("blocks_indexed > 0").isEmpty():
+        return [forks]
+    ranges = indexed_ranges(report)
+    loads = within_ranges(logs, ranges, "chain_id", "block_number").groupBy(*TRANSFER_HEIGHT).count()
+    blocks = expand_ranges(ranges, "block_number").join(loads, TRANSFER_HEIGHT, "left")
+    blocks, seen = materialize_observed(blocks.selectExpr("*", "1 + ifnull(count, 0) AS work"), work=F.sum("work"))
+    timed = blocks.join(report.select("chain_id", "run_at", "duration_s"), "chain_id")
+    share = f"duration_s * work / {seen['work']}"
+    return [forks, _records(timed, F.col("run_at"), kind="'processed'", height="block_number", duration_s=share)]
+
+
 def cycle_records(
-    report: DataFrame, answers: DataFrame, started_at: datetime, now: Column, seconds: float
+    answers: DataFrame,
+    runs: Sequence[list[DataFrame]],
+    report: DataFrame,
+    started_at: datetime,
+    now: Column,
+    seconds: float,
 ) -> DataFrame:
-    """The node's answers that a cycle took in, its forks, its processed blocks, and its look at the tip.
+    """The node's answers that a cycle took in, its `run_records`, its look at the tip, and the `seconds` it took.
 
-    The blocks of a chain are processed together, so each is given an equal share of the cycle's `seconds`. Answers
-    that waited for the service to start count as arriving then.
+    Answers that waited for the service to start count as arriving then.
     """
     arrival = F.expr(f"greatest(received_at, TIMESTAMP_NTZ '{started_at:%Y-%m-%d %H:%M:%S.%f}')")
     outcome = "IF(outcome IN ('ok', 'empty'), 'rpc_ok', 'rpc_error')"
-    blocks = expand_ranges(indexed_ranges(report).withColumn("blocks", F.expr("high - low + 1")), "number")
     parts = [
-        _records(
-            answers.distinct(), arrival, kind=outcome, operation="rpc_method", call_id="response_id", message="message"
-        ),
-        _records(report.where("ancestor_search IS NOT NULL"), now, kind="'reorg'", height="range_start"),
-        _records(blocks, now, kind="'processed'", height="number", duration_s=f"{seconds}D / blocks"),
+        _records(answers, arrival, kind=outcome, operation="rpc_method", call_id="response_id", message="message"),
+        *(part for run in runs for part in run),
         _records(report, now, poller="'indexer'", tip="tip"),
         _records(report, now, poller="'finalizer'", tip="tip"),
+        _records(report, now, kind="'cycle'", duration_s=f"{seconds}D"),
     ]
-    return reduce(DataFrame.union, (part.withColumn("step", F.lit(step)) for step, part in enumerate(parts)))
+    return stacked(*(part.withColumn("step", F.lit(step)) for step, part in enumerate(parts)))
 
 
 def stop_records(chains: DataFrame, now: Column) -> DataFrame:

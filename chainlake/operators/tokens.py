@@ -11,7 +11,7 @@ from chainlake.functions.hexes import ZERO_ADDRESS
 from chainlake.operators.reads import canonical_by_height
 from chainlake.operators.settings import watched
 from chainlake.primitives.keyed import splittable
-from chainlake.primitives.running import Running, find_hot_keys, with_running
+from chainlake.primitives.running import Running, find_hot_keys, with_running, with_running_by_range
 from chainlake.sources.schemas import TRANSFER_ADDRESSES, TRANSFER_HEIGHT
 
 IS_REAL_ACCOUNT = f"account != '{ZERO_ADDRESS}'"
@@ -45,6 +45,19 @@ def with_day(transfers: DataFrame, blocks: DataFrame) -> DataFrame:
     return timed.withColumn("day", F.expr("date(block_time)"))
 
 
+def history(transfers: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each token's canonical transfers with their `position` in chain order, from 1, their time and finality."""
+    token, order = ["token_address", "chain_id"], ["block_number", "log_index", "tx_hash"]
+    own = canonical_transfers(transfers).where("token_address != ''").drop("is_canonical", "reorg_detected_at")
+    heights = (
+        blocks.where("is_canonical")
+        .groupBy(F.col("number").alias("block_number"), "chain_id")
+        .agg(F.expr("max_by(block_time, id) AS block_time"), F.expr("bool_or(status = 'FINALIZED') AS is_final"))
+    )
+    numbered = with_running_by_range(own, token, order, find_hot_keys(own, token), position=Running("sum", "1"))
+    return numbered.join(splittable(heights), TRANSFER_HEIGHT, "left").fillna({"is_final": False})
+
+
 def legs(transfers: DataFrame) -> DataFrame:
     """Each transfer twice, once per `account`. `is_credit` is true for the receiver."""
     both_sides = transfers.selectExpr("*", "explode(array(false, true)) AS is_credit")

@@ -2,23 +2,25 @@
 
 import logging
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.functions.times import utc_now
-from chainlake.operators import indexer, mutations, resync
+from chainlake.operators import indexer, mutations, pairing, resync, rpc
 from chainlake.operators.headers import current_headers, raw_logs_in_blocks
-from chainlake.operators.logs import defect, inspect_logs, log_completeness, transfer_logs
-from chainlake.plans.ingestion import QUARANTINED_LOGS
+from chainlake.operators.logs import log_completeness, transfer_logs
+from chainlake.plans.ingestion import set_malformed_aside
 from chainlake.primitives.concurrency import concurrently
 from chainlake.primitives.keyed import exact_sums, first_by, greatest_id, overlay
 from chainlake.primitives.ranges import extent, within_ranges
+from chainlake.sources.layout import HEIGHT_PARTITIONS, by_time
 from chainlake.sources.schemas import BLOCK_KEY, HEIGHT_KEY, TRANSFER_COLUMNS, TRANSFER_HEIGHT, TRANSFER_KEY
 from chainlake.sources.scratch import materialize, materialize_lookup, pin
 from chainlake.sources.store import BLOCKS, TRANSFERS, Snapshot, Store, Table, Transaction
-from chainlake.sources.tables import read_optional_table, read_table, read_tables, seeded_store
+from chainlake.sources.tables import read_feed, read_optional_table, read_table, read_tables, seeded_store
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +30,7 @@ RUN_REPORTS = Table(
     range_end BIGINT, outcome STRING, first_height BIGINT, last_good_height BIGINT, blocks_indexed BIGINT,
     ancestor_search STRING, ancestor BIGINT, reorg_depth BIGINT, is_deep_reorg BOOLEAN, clash_at BIGINT,
     final_up_to BIGINT, lag BIGINT, is_lagging BOOLEAN""",
+    split=by_time("run_at", hours=1),
 )
 TRANSFER_COUNTS = Table(
     "transfer_counts", "number BIGINT, chain_id BIGINT, hash STRING, transfer_count BIGINT", BLOCK_KEY, "number"
@@ -48,12 +51,23 @@ class RunStart:
     """What a run must know at the outset. A caller that keeps track of it spares the run some scans of whole tables.
 
     Each chain's tip is its greatest `number` in `tips`. `open_blocks` has at least its last processed block and
-    those that await finality. No block has an id above `last_id`.
+    those that await finality. No block has an id above `last_id`. `heights_of` gives ranges of heights that hold
+    all stored transfers with the keys of some decoded ones.
+
+    A run finds only the forks that the next header reveals. A caller who has seen others names the `replaced` heights
+    of a chain, `replaced_from` through `replaced_to`, and the run begins below them. Transfers that were lost at or
+    above a chain's `rewound_from` in `rewound` take the values of the block in which they are mined again.
     """
 
     tips: DataFrame
     open_blocks: DataFrame
     last_id: Column
+    heights_of: Callable[[DataFrame], DataFrame] | None = None
+    replaced: DataFrame | None = None
+    rewound: DataFrame | None = None
+
+    def staying(self, blocks: DataFrame) -> DataFrame:
+        return blocks if self.replaced is None else indexer.below_replaced(blocks, self.replaced)
 
 
 def resume_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +78,7 @@ def resume_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_backfill_blocks(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Fill a new store from each start block to the confirmed tip. Returns the blocks and their transfer counts."""
-    settings, headers, logs = read_tables(spark, data_dir, "chain_settings", "raw_blocks", "raw_logs")
+    settings, headers, logs = _run_inputs(spark, data_dir)
     with Store(spark, store_dir).transaction() as transaction:
         run_index(transaction, settings, headers, logs, count_transfers=True)
         if transaction.before.holds(BLOCKS):
@@ -79,14 +93,15 @@ def index_backfill_blocks(spark: SparkSession, data_dir: str, store_dir: str | N
 
 def index_backfill_transfers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Fill a new store from each start block to the confirmed tip. Returns the transfers."""
-    inputs = read_tables(spark, data_dir, "chain_settings", "raw_blocks", "raw_logs")
+    inputs = _run_inputs(spark, data_dir)
     return _index(Store(spark, store_dir), *inputs).read(TRANSFERS).select(*TRANSFER_COLUMNS)
 
 
 def index_resume_blocks(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Continue an index of headers alone from the stored blocks: undo a fork, catch up and finalize."""
     store = seeded_store(spark, store_dir, data_dir, BLOCKS)
-    blocks = _index(store, *read_tables(spark, data_dir, "chain_settings", "raw_blocks"), None).read(BLOCKS)
+    settings, headers = read_table(spark, data_dir, "chain_settings"), read_feed(spark, data_dir, "raw_blocks")
+    blocks = _index(store, settings, headers, None).read(BLOCKS)
     state = "is_canonical", "processed_at IS NOT NULL AS is_processed", "status"
     return blocks.selectExpr("chain_id", "number", "hash", "parent_hash", *state)
 
@@ -94,7 +109,7 @@ def index_resume_blocks(spark: SparkSession, data_dir: str, store_dir: str | Non
 def index_resume_transfers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Continue from both stored tables: retract a lost branch, finish half-done blocks, add new transfers."""
     store = seeded_store(spark, store_dir, data_dir, BLOCKS, TRANSFERS)
-    inputs = read_tables(spark, data_dir, "chain_settings", "raw_blocks", "raw_logs")
+    inputs = _run_inputs(spark, data_dir)
     return _index(store, *inputs).read(TRANSFERS).select(*TRANSFER_COLUMNS, "is_canonical")
 
 
@@ -123,7 +138,7 @@ def recover_index(spark: SparkSession, data_dir: str, store_dir: str | None = No
     Every current header above the last processed height is indexed with its transfers, without depths or link
     checks. Saving is idempotent, so whatever the half-done block already has is kept and not doubled.
     """
-    headers, logs = read_tables(spark, data_dir, "raw_blocks", "raw_logs")
+    headers, logs = read_feed(spark, data_dir, "raw_blocks"), read_feed(spark, data_dir, "raw_logs")
     with seeded_store(spark, store_dir, data_dir, BLOCKS, TRANSFERS).transaction() as transaction:
         before = transaction.before
         blocks = before.read(BLOCKS)
@@ -145,10 +160,11 @@ def recover_index(spark: SparkSession, data_dir: str, store_dir: str | None = No
 def resync_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Repair the stored heights from the node: fill gaps, replace lost blocks at any depth, and mend transfers.
 
-    A height is synced if the header above confirms its header. Its block is marked processed unless its logs have a
-    hole. Returns the changed transfers with their `action`. The store's UNSYNCED_RANGES lists the heights left out.
+    A height is synced if the header above confirms its header. Its block is marked processed if its logs have no hole,
+    or if it has none and the node's last answer says so. Returns the changed transfers with their `action`. The
+    store's UNSYNCED_RANGES lists the heights left out.
     """
-    headers, logs = read_tables(spark, data_dir, "raw_blocks", "raw_logs")
+    headers, logs = read_feed(spark, data_dir, "raw_blocks"), read_feed(spark, data_dir, "raw_logs")
     with seeded_store(spark, store_dir, data_dir, BLOCKS, TRANSFERS).transaction() as transaction:
         before, now = transaction.before, utc_now()
         stored = pin(extent(before.read(BLOCKS), "chain_id", "number"))
@@ -156,7 +172,8 @@ def resync_store(spark: SparkSession, data_dir: str, store_dir: str | None = Non
         confirmed = materialize(resync.confirmed_headers(current_headers(nearby)))
         reach = extent(confirmed, "chain_id", "number")
         own_logs = materialize(raw_logs_in_blocks(within_ranges(logs, reach, "chain_id", "block_number"), confirmed))
-        synced = materialize(confirmed.join(log_completeness(own_logs), BLOCK_KEY, "left").fillna(True))
+        arrays = pairing.log_arrays(rpc.log_entries(read_optional_table(spark, data_dir, "rpc_responses")))
+        synced = materialize(resync.with_has_all_logs(confirmed, log_completeness(own_logs), arrays))
         old_blocks = before.read_matching(BLOCKS, synced, HEIGHT_KEY)
 
         at_node = materialize(first_writes(transfer_logs(own_logs)))
@@ -166,7 +183,12 @@ def resync_store(spark: SparkSession, data_dir: str, store_dir: str | None = Non
         mended, last_id = changes.drop("action"), greatest_id(before.read(BLOCKS))
         concurrently(
             spark,
-            lambda: transaction.update(TRANSFERS, lambda rows: overlay(rows, mended, TRANSFER_KEY), lambda: mended),
+            lambda: transaction.update(
+                TRANSFERS,
+                lambda rows: overlay(rows, mended, TRANSFER_KEY),
+                affected=lambda: same_keys.join(mended, TRANSFER_KEY, "left_semi"),
+                removes_keys=True,
+            ),
             lambda: transaction.update(
                 BLOCKS, lambda rows: resync.sync_blocks(rows, synced, last_id, now), lambda: old_blocks
             ),
@@ -184,22 +206,25 @@ def run_index(
     start: RunStart | None = None,
     new_logs: DataFrame | None = None,
     count_transfers: bool = False,
+    quarantines: bool = True,
 ) -> DataFrame:
     """Make one index run over all configured chains, and return its report, which is also kept in RUN_REPORTS.
 
     Progress is read from the store alone. Rollback, blocks, transfers and processed marks share the
-    transaction, so no reader ever sees a processed block without its transfers. Malformed logs of the indexed
-    heights, or of none, are quarantined. Without `logs`, only headers are indexed. `new_logs` are those that
-    arrived since the last run; if some belong to blocks that are processed already, their transfers are saved too.
+    transaction, so no reader ever sees a processed block without its transfers. A run that `quarantines` sets aside
+    the malformed logs of the indexed heights, or of none. Without `logs`, only headers are indexed. `new_logs` are
+    those that arrived since the last run; if some belong to processed blocks, their transfers are saved too.
     """
-    before, now, started = transaction.before, utc_now(), time.monotonic()
+    before, now, started = transaction.after, utc_now(), time.monotonic()
     if logs is None and _has_transfers(before):
         raise ValueError("this store has transfers, which a run without logs would leave behind")
     start = start or RunStart(headers, before.read(BLOCKS), greatest_id(before.read(BLOCKS)))
-    ranges = pin(indexer.resume_ranges(settings, start.open_blocks, start.tips).join(settings, "chain_id", "left_semi"))
+    ranges = indexer.resume_ranges(settings, start.staying(start.open_blocks), start.tips)
+    ranges = pin(ranges.join(settings, "chain_id", "left_semi"))
     reach = indexer.run_reach(ranges)
     current = materialize(current_headers(within_ranges(headers, reach, "chain_id", "number")))
-    plans = pin(indexer.plan_runs(ranges, before.read_ranges(BLOCKS, reach), current))
+    plans = indexer.plan_runs(ranges, start.staying(before.read_ranges(BLOCKS, reach)), current)
+    plans = pin(plans if start.replaced is None else indexer.with_rewinds(plans, start.replaced))
     planned = within_ranges(current, indexer.indexed_ranges(plans), "chain_id", "number")
 
     def affected_blocks() -> DataFrame:
@@ -209,9 +234,25 @@ def run_index(
     def index_blocks(rows: DataFrame) -> DataFrame:
         return indexer.index_blocks(rows, plans, planned, start.last_id, now)
 
+    def index_logs(due: DataFrame) -> None:
+        parents = planned.select(*BLOCK_KEY)
+        if new_logs is not None:
+            late, their_blocks = _late_logs(before, new_logs, plans)
+            due, parents = due.unionByName(late), parents.unionByName(their_blocks)
+        decoded = transfer_logs(raw_logs_in_blocks(due, parents))
+        if count_transfers or before.holds(TRANSFERS):
+            decoded = materialize(decoded)
+        if count_transfers:
+            _count_transfers(transaction, planned, decoded)
+        _save_transfers(transaction, start, plans, decoded, now)
+
     writes = [lambda: transaction.update(BLOCKS, index_blocks, affected_blocks)]
     if logs is not None:
-        writes.append(lambda: _index_logs(transaction, plans, planned, logs, new_logs, now, count_transfers))
+        due = within_ranges(logs, indexer.indexed_ranges(plans), "chain_id", "block_number")
+        writes.append(lambda: index_logs(due))
+        if quarantines:
+            pending = logs.where("block_number IS NULL").drop(*HEIGHT_PARTITIONS)
+            writes.append(lambda: set_malformed_aside(transaction, due.unionByName(pending)))
     concurrently(headers.sparkSession, *writes)
     return _report(transaction, plans.withColumns({"run_at": now, "duration_s": F.lit(time.monotonic() - started)}))
 
@@ -234,6 +275,11 @@ def first_writes(decoded: DataFrame) -> DataFrame:
     return first_by(decoded.select(*TRANSFER_COLUMNS, "seq"), TRANSFER_KEY, "block_number", "seq")
 
 
+def _run_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    feeds = (read_feed(spark, data_dir, name) for name in ("raw_blocks", "raw_logs"))
+    return read_table(spark, data_dir, "chain_settings"), *feeds
+
+
 def _index(store: Store, settings: DataFrame, headers: DataFrame, logs: DataFrame | None) -> Snapshot:
     with store.transaction() as transaction:
         run_index(transaction, settings, headers, logs)
@@ -255,46 +301,23 @@ def _add_transfers(transaction: Transaction, raw_logs: DataFrame) -> None:
     )
 
 
-def _index_logs(
-    transaction: Transaction,
-    plans: DataFrame,
-    planned: DataFrame,
-    logs: DataFrame,
-    new_logs: DataFrame | None,
-    now: Column,
-    count_transfers: bool,
+def _save_transfers(
+    transaction: Transaction, start: RunStart, plans: DataFrame, decoded: DataFrame, now: Column
 ) -> None:
-    """Save the transfers of the planned blocks and of late logs, and quarantine the malformed logs."""
-    before, parents = transaction.before, planned.select(*BLOCK_KEY)
-    pending = (logs if new_logs is None else new_logs).where("block_number IS NULL")
-    logs = within_ranges(logs, indexer.indexed_ranges(plans), "chain_id", "block_number")
-    if new_logs is not None:
-        late, their_blocks = _late_logs(before, new_logs, plans)
-        logs, parents = logs.unionByName(late), parents.unionByName(their_blocks)
-
-    def save_transfers() -> None:
-        decoded = transfer_logs(raw_logs_in_blocks(logs, parents))
-        if count_transfers or before.holds(TRANSFERS):
-            decoded = materialize(decoded)
-        if count_transfers:
-            _count_transfers(transaction, planned, decoded)
-
-        def affected() -> DataFrame:
-            """The stored transfers that are rolled back, or saved again at whatever height."""
-            lost = before.read_ranges(TRANSFERS, indexer.rolled_back_ranges(plans))
-            return lost.unionByName(before.read_matching(TRANSFERS, decoded, TRANSFER_KEY)).distinct()
+    stored, saved = transaction.after, first_writes(decoded)
+    may_move = start.rewound is not None and not start.rewound.dropna().isEmpty()
 
-        saved = first_writes(decoded)
-        transaction.update(TRANSFERS, lambda rows: indexer.index_transfers(rows, plans, saved, now), affected)
+    def affected() -> DataFrame:
+        """The stored transfers that are rolled back, or saved again at whatever height."""
+        lost = stored.read_ranges(TRANSFERS, indexer.rolled_back_ranges(plans))
+        heights = start.heights_of(decoded) if start.heights_of else None
+        return lost.unionByName(stored.read_matching(TRANSFERS, decoded, TRANSFER_KEY, heights)).distinct()
 
-    def set_malformed_logs_aside() -> None:
-        malformed = logs.unionByName(pending).where(defect().isNotNull())
-        if before.parts(QUARANTINED_LOGS):
-            malformed = materialize(malformed)
-            malformed = malformed.join(before.read_matching(QUARANTINED_LOGS, malformed, ["seq"]), "seq", "left_anti")
-        transaction.add(QUARANTINED_LOGS, inspect_logs(malformed))
+    def index_transfers(rows: DataFrame) -> DataFrame:
+        rows = indexer.without_remined(rows, plans, decoded, start.rewound) if may_move else rows
+        return indexer.index_transfers(rows, plans, saved, now)
 
-    concurrently(logs.sparkSession, save_transfers, set_malformed_logs_aside)
+    transaction.update(TRANSFERS, index_transfers, affected, removes_keys=may_move)
 
 
 def _count_transfers(transaction: Transaction, blocks: DataFrame, decoded: DataFrame) -> None:
@@ -318,4 +341,4 @@ def _report(transaction: Transaction, plans: DataFrame) -> DataFrame:
     for chain_id, message in alerts.coalesce(1).toLocalIterator():
         log.warning("ALERT on chain %d: %s", chain_id, message)
     report = plans.selectExpr(f"{transaction.after.version}L AS run", "*")
-    return transaction.add(RUN_REPORTS, report.hint("rebalance"))
+    return transaction.add(RUN_REPORTS, report)

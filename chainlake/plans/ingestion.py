@@ -1,37 +1,64 @@
 """From what the node sent to typed, validated tables."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.operators import logs, rpc
-from chainlake.primitives.keyed import splittable
+from chainlake.primitives.concurrency import concurrently
+from chainlake.primitives.keyed import splittable, stacked
+from chainlake.sources.layout import by_time, with_topic0
 from chainlake.sources.schemas import SCHEMAS
-from chainlake.sources.store import Store, Table
+from chainlake.sources.scratch import materialize
+from chainlake.sources.store import Store, Table, Transaction
 from chainlake.sources.tables import read_table
 
-NODE_TIPS = Table("node_tips", "response_id BIGINT, chain_id BIGINT, tip BIGINT, received_at TIMESTAMP_NTZ")
+_BY_DAY, _BY_WEEK = by_time("received_at", hours=24), by_time("received_at", hours=7 * 24)
+
+NODE_ANSWERS = Table(
+    "node_answers",
+    "response_id BIGINT, chain_id BIGINT, rpc_method STRING, received_at TIMESTAMP_NTZ, outcome STRING",
+    split=_BY_DAY,
+)
+NODE_TIPS = Table(
+    "node_tips", "response_id BIGINT, chain_id BIGINT, tip BIGINT, received_at TIMESTAMP_NTZ", split=_BY_WEEK
+)
 NODE_HEADERS = Table(
     "node_headers",
-    "response_id BIGINT, chain_id BIGINT, number BIGINT, hash STRING, parent_hash STRING, block_time TIMESTAMP_NTZ",
+    """response_id BIGINT, chain_id BIGINT, number BIGINT, hash STRING, parent_hash STRING, block_time TIMESTAMP_NTZ,
+    unix_time BIGINT""",
+    position="number",
 )
 NODE_LOGS = Table(
     "node_logs",
     """response_id BIGINT, position INT, chain_id BIGINT, block_number BIGINT, block_hash STRING, tx_hash STRING,
-    log_index INT, address STRING, topics ARRAY<STRING>, data STRING""",
+    log_index INT, address STRING, topics ARRAY<STRING>, data STRING, topic0 STRING""",
+    position="block_number",
+    order=["topic0"],
 )
 QUARANTINED_RESPONSES = Table(
     "quarantined_responses",
     """response_id BIGINT, position INT, chain_id BIGINT, rpc_method STRING, asked_number BIGINT, reason STRING,
-    body STRING""",
+    body STRING, received_at TIMESTAMP_NTZ""",
+    split=_BY_WEEK,
 )
-VALID_LOGS = Table("valid_logs", SCHEMAS["raw_logs"])
+VALID_LOGS = Table("valid_logs", SCHEMAS["raw_logs"], position="block_number")
 QUARANTINED_LOGS = Table(
-    "quarantined_logs", f"{SCHEMAS['raw_logs']}, deliveries BIGINT, reason STRING", ["seq"], lookup="seq"
+    "quarantined_logs", f"{SCHEMAS['raw_logs']}, deliveries BIGINT, reason STRING", ["seq"], split=_BY_WEEK
 )
 
 
+class Answered(NamedTuple):
+    """What was new among some responses: their outcomes, usable headers and logs, and all `rpc.log_entries`."""
+
+    outcomes: DataFrame
+    headers: DataFrame
+    logs: DataFrame
+    entries: DataFrame
+
+
 def rpc_response_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort node answers into usable, empty, malformed, retryable and fatal, to see what to fetch again."""
     return rpc.triage(read_table(spark, data_dir, "rpc_responses"))
@@ -49,12 +76,13 @@ def ingest_rpc_tips(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 def ingest_rpc_blocks(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Land the headers in the node's JSON answers as a typed table, and quarantine unusable answers."""
-    return _land_responses(Store(spark, store_dir), data_dir, rpc.parse_headers, NODE_HEADERS)
+    return _land_responses(Store(spark, store_dir), data_dir, rpc.parse_headers, NODE_HEADERS).drop("unix_time")
 
 
 def ingest_rpc_logs(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Land the logs in the node's JSON answers as a typed table, and quarantine bad answers and entries."""
-    return _land_responses(Store(spark, store_dir), data_dir, rpc.parse_logs, NODE_LOGS)
+    store = Store(spark, store_dir)
+    return _land_responses(store, data_dir, lambda rows: with_topic0(rpc.parse_logs(rows)), NODE_LOGS).drop("topic0")
 
 
 def quarantine_raw_logs(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -84,6 +112,42 @@ def address_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.address_spellings(logs.transfer_logs(read_table(spark, data_dir, "raw_logs")))
 
 
+def take_responses(transaction: Transaction, responses: DataFrame) -> Answered:
+    """Parse the responses that the store has not seen into its typed tables, and quarantine what is unusable."""
+    seen = transaction.before.read_matching(NODE_ANSWERS, responses, ["response_id", "received_at"])
+    new = materialize(responses.distinct().join(seen, "response_id", "left_anti"))
+    if new.isEmpty():
+        entries = with_topic0(rpc.log_entries(new)).limit(0)
+        return Answered(rpc.call_outcomes(new).limit(0), rpc.parse_headers(new).limit(0), entries, entries)
+    outcomes, headers, entries = concurrently(
+        new.sparkSession,
+        lambda: transaction.add(NODE_ANSWERS, rpc.call_outcomes(new)),
+        lambda: materialize(rpc.parse_headers(new)),
+        lambda: materialize(with_topic0(rpc.log_entries(new))),
+    )
+
+    def declared(table: Table, rows: DataFrame, condition: str) -> tuple[Table, DataFrame]:
+        return table, rows.where(condition).select(*transaction.before.read(table).columns)
+
+    parts = (
+        declared(NODE_HEADERS, headers, "reason IS NULL"),
+        declared(NODE_LOGS, entries, "reason IS NULL"),
+        declared(QUARANTINED_RESPONSES, stacked(headers, entries), f"reason IS NOT NULL AND {rpc.IS_ENTRY}"),
+    )
+    usable_headers, usable_logs, _ = transaction.add_all(dict(parts))
+    return Answered(outcomes, usable_headers, usable_logs, entries)
+
+
+def set_malformed_aside(transaction: Transaction, raw_logs: DataFrame) -> None:
+    """Quarantine the malformed ones among some logs, unless they are there already."""
+    malformed = raw_logs.where(logs.defect().isNotNull()).drop("topic0")
+    if transaction.before.has_rows(QUARANTINED_LOGS):
+        malformed = materialize(malformed)
+        known = transaction.before.read_matching(QUARANTINED_LOGS, malformed, ["seq", "received_at"])
+        malformed = malformed.join(known, "seq", "left_anti")
+    transaction.add(QUARANTINED_LOGS, logs.inspect_logs(malformed))
+
+
 def _land_responses(store: Store, data_dir: str, parse: Callable[[DataFrame], DataFrame], table: Table) -> DataFrame:
     """Parse the responses that are neither landed nor quarantined yet, and return the whole table."""
     responses = read_table(store.spark, data_dir, "rpc_responses")

@@ -17,7 +17,7 @@ REPLAYED_BLOCKS = Table(
     BLOCK_KEY,
     "number",
 )
-REPLAYED_TRANSFERS = Table("replayed_transfers", SCHEMAS["stored_transfers"], TRANSFER_KEY, "block_number", "tx_hash")
+REPLAYED_TRANSFERS = Table("replayed_transfers", SCHEMAS["stored_transfers"], TRANSFER_KEY, "block_number", ["tx_hash"])
 INCOMPLETE_CALLS = Table("incomplete_calls", SCHEMAS["store_calls"])
 
 

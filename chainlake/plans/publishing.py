@@ -1,42 +1,53 @@
 """Copies of the stored tables that are laid out for their readers."""
 
+from dataclasses import replace
 from functools import partial, reduce
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlake.operators import reads
+from chainlake.operators import reads, tokens
 from chainlake.primitives.concurrency import concurrently
 from chainlake.primitives.keyed import difference
-from chainlake.sources import files
-from chainlake.sources.schemas import SCHEMAS, TRANSFER_COLUMNS, TRANSFER_KEY
-from chainlake.sources.scratch import materialize
-from chainlake.sources.store import BLOCKS, TRANSFERS, Snapshot, Store, Table
+from chainlake.primitives.ranges import MAX_POSITION, pruned_to_ranges
+from chainlake.sources.layout import by_hash, height_bucket
+from chainlake.sources.schemas import TRANSFER_COLUMNS, TRANSFER_KEY
+from chainlake.sources.scratch import materialize, pin
+from chainlake.sources.store import BLOCKS, TRANSFERS, Snapshot, Store, Table, Transaction
 from chainlake.sources.tables import read_tables, seeded_store
 
-HEIGHTS_PER_BUCKET = 10_000
-
+PUBLISHED_BLOCKS = replace(BLOCKS, name="published_blocks")
+PUBLISHED_TRANSFERS = replace(TRANSFERS, name="published_transfers")
 PUBLISHED_MANIFEST = Table(
     "published_manifest",
     """table_name STRING, chain_id BIGINT, bucket BIGINT, row_count BIGINT, canonical_count BIGINT, min_height BIGINT,
-    max_height BIGINT, path STRING""",
+    max_height BIGINT, fingerprint DECIMAL(38, 0), path STRING""",
+)
+SERVED_TRANSFERS = replace(TRANSFERS, name="served_transfers")
+TOKEN_HISTORY = Table(
+    "token_history",
+    """chain_id BIGINT, token_address STRING, position BIGINT, block_number BIGINT, tx_hash STRING, log_index INT,
+    from_address STRING, to_address STRING, value STRING, block_time TIMESTAMP_NTZ, is_final BOOLEAN""",
+    split=by_hash("token_address", 16),
+    order=["token_address", "chain_id", "position"],
 )
-SERVED_TRANSFERS = Table("served_transfers", SCHEMAS["stored_transfers"], TRANSFER_KEY, "block_number", "tx_hash")
+TOKENLESS_TRANSFERS = replace(TRANSFERS, name="tokenless_transfers", lookups=())
+
+_BUCKET = ["chain_id", "bucket"]
 
 
 def publish_height_buckets(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish both tables as plain Parquet with one folder per chain and 10,000 heights.
 
-    They go to `published_blocks` and `published_transfers` in the store's folder, where any Parquet reader finds
-    each row once. Publishing again adds only the new rows. If a published row has changed or gone, the table moves
-    to a new folder instead, and the old one is left to its readers; the store's PUBLISHED_MANIFEST always has the
-    current `path`. Returns the manifest, which is counted from the written files.
+    The store's PUBLISHED_MANIFEST has the `path` of each bucket, and together those folders hold each row once.
+    Publishing again writes only the buckets that have changed, to new folders; the old ones are left to their
+    readers. Returns the manifest, which is counted from the written files.
     """
+    tables = {"blocks": (BLOCKS, PUBLISHED_BLOCKS), "transfers": (TRANSFERS, PUBLISHED_TRANSFERS)}
     with seeded_store(spark, store_dir, data_dir, BLOCKS, TRANSFERS).transaction() as transaction:
-        tables = {"blocks": BLOCKS, "transfers": TRANSFERS}
-        parts = concurrently(spark, *(partial(_publish, transaction.before, *named) for named in tables.items()))
-        return transaction.replace(PUBLISHED_MANIFEST, reduce(DataFrame.union, parts)).drop("path")
+        parts = concurrently(spark, *(partial(_publish, transaction, name, *pair) for name, pair in tables.items()))
+        transaction.replace(PUBLISHED_MANIFEST, reduce(DataFrame.unionByName, parts))
+    return transaction.after.read(PUBLISHED_MANIFEST).drop("fingerprint", "path")
 
 
 def transfer_serving_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -47,54 +58,75 @@ def transfer_serving_store(spark: SparkSession, data_dir: str, store_dir: str |
     return serve_transfers(store.snapshot(), requests)
 
 
+def token_transfer_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Write every token's canonical transfers in chain order, with time and finality, for `read_token_history`.
+
+    Transfers that were stored without their token go to the store's TOKENLESS_TRANSFERS. Returns the whole history.
+    """
+    transfers, blocks = read_tables(spark, data_dir, "stored_transfers", "stored_blocks")
+    tokenless = transfers.where("is_canonical AND ifnull(token_address, '') = ''")
+    with Store(spark, store_dir).transaction() as transaction:
+        transaction.replace_all({TOKEN_HISTORY: tokens.history(transfers, blocks), TOKENLESS_TRANSFERS: tokenless})
+    return transaction.after.read(TOKEN_HISTORY)
+
+
+def read_token_history(
+    snapshot: Snapshot, chain_id: int, token_address: str, first: int = 1, last: int = MAX_POSITION
+) -> DataFrame:
+    """One token's transfers from the position `first` through `last`. Its address may be spelled in any case."""
+    token = F.lower(F.lit(token_address))
+    own = snapshot.store.spark.range(1).select(token.alias("token_address"))
+    rows = snapshot.read_matching(TOKEN_HISTORY, own, ["token_address"]).where(F.col("token_address") == token)
+    return rows.where((F.col("chain_id") == chain_id) & F.col("position").between(first, last))
+
+
 def load_transfers(store: Store, transfers: DataFrame) -> None:
     """Load transfers as they are, one per key. Only buckets in which a row is new or differs are written."""
     with store.transaction() as transaction:
-        if transaction.before.holds(SERVED_TRANSFERS):
-            known = transaction.before.read_matching(SERVED_TRANSFERS, transfers, TRANSFER_KEY)
-            transfers = difference(known, transfers, TRANSFER_KEY)
-        transaction.add(SERVED_TRANSFERS, transfers)
+        if transaction.before.has_rows(SERVED_TRANSFERS):
+            known = materialize(transaction.before.read_matching(SERVED_TRANSFERS, transfers, TRANSFER_KEY))
+            transaction.add(SERVED_TRANSFERS, difference(known, transfers, TRANSFER_KEY), moved_from=known)
+        else:
+            transaction.add(SERVED_TRANSFERS, transfers)
 
 
 def serve_transfers(snapshot: Snapshot, requests: DataFrame) -> DataFrame:
-    """The transfers for each request by key or by range of heights. Only buckets that can hold some are opened."""
+    """The transfers for each request. Bloom filters skip row groups by key, and partitions skip folders by height."""
     keys = requests.where("op = 'transfer_by_key'").selectExpr("request_id", "hash AS tx_hash", "log_index", "chain_id")
     by_key = snapshot.read_matching(SERVED_TRANSFERS, keys, TRANSFER_KEY).join(keys, TRANSFER_KEY)
-    by_range = reads.transfers_in_ranges(requests, snapshot.read_near(SERVED_TRANSFERS, reads.asked_ranges(requests)))
+    asked_for = pruned_to_ranges(snapshot.scan(SERVED_TRANSFERS), reads.asked_ranges(requests), "block_number")
     answers = (
         rows.selectExpr("request_id", f"'{op}' AS op", *TRANSFER_COLUMNS, "is_canonical")
-        for op, rows in (("transfer_by_key", by_key), ("logs_in_range", by_range))
+        for op, rows in (("transfer_by_key", by_key), ("logs_in_range", reads.transfers_in_ranges(requests, asked_for)))
     )
     return reduce(DataFrame.union, answers)
 
 
-def _publish(snapshot: Snapshot, name: str, table: Table) -> DataFrame:
+def _publish(transaction: Transaction, name: str, source: Table, published: Table) -> DataFrame:
     """Bring one published table up to date, and return its part of the manifest."""
-    bucket = F.expr(f"({table.position} - pmod({table.position}, {HEIGHTS_PER_BUCKET})) div {HEIGHTS_PER_BUCKET}")
-    rows = snapshot.read(table).withColumn("bucket", bucket)
-
-    def read_published(folder: str) -> DataFrame:
-        return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
-
-    first_path = f"{snapshot.store.root}/published_{name}"
-    last = snapshot.read(PUBLISHED_MANIFEST).where(F.col("table_name") == name).first()
-    path, missing = last.path if last else first_path, rows
-    if files.exists(rows.sparkSession, path):
-        if read_published(path).exceptAll(rows).isEmpty():
-            missing = materialize(rows.exceptAll(read_published(path)))
-        else:
-            path = f"{first_path}_{uuid4().hex}"
-    # A bucket makes one file, unless it is too large for a task.
-    spread = missing.hint("rebalance", "chain_id", "bucket").sortWithinPartitions("chain_id", "bucket", table.position)
-    spread.write.mode("append").partitionBy("chain_id", "bucket").parquet(path)
-    return (
-        read_published(path)
-        .groupBy(F.lit(name).alias("table_name"), "chain_id", "bucket")
-        .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("count_if(is_canonical) AS canonical_count"),
-            F.expr(f"min({table.position}) AS min_height"),
-            F.expr(f"max({table.position}) AS max_height"),
-        )
-        .withColumn("path", F.lit(path))
+    before, rows = transaction.before, transaction.before.read(source)
+    unchanged = before.read(PUBLISHED_MANIFEST).where(F.col("table_name") == name)
+    if before.has_rows(published):
+        compared = _summary(rows, source.position).unionByName(unchanged.drop("table_name", "path"))
+        changed = compared.groupBy(*compared.columns).count().where("count = 1")
+        changed = pin(changed.selectExpr(*_BUCKET, f"min_height AS {source.position}"))
+        rewritten = rows.withColumn("bucket", height_bucket(source.position)).join(changed, _BUCKET, "left_semi")
+        transaction.replace_partitions(published, rewritten.select(*rows.columns), published.partitions_of(changed))
+        unchanged = unchanged.join(changed, _BUCKET, "left_anti")
+    else:
+        transaction.replace(published, rows)
+    written = transaction.after.read_located(published, since=before.version)
+    return unchanged.unionByName(_summary(written, source.position, "path").withColumn("table_name", F.lit(name)))
+
+
+def _summary(rows: DataFrame, height: str, *also_by: str) -> DataFrame:
+    """Per bucket, its counts and a fingerprint of its rows. A hash passes over nulls, so their places are added."""
+    values = [name for name in rows.columns if name not in also_by]
+    digest = F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(28, 0)")
+    return rows.groupBy("chain_id", height_bucket(height).alias("bucket"), *also_by).agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("count_if(is_canonical) AS canonical_count"),
+        F.expr(f"min({height}) AS min_height"),
+        F.expr(f"max({height}) AS max_height"),
+        F.sum(digest).alias("fingerprint"),
     )

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chainlake.operators import reads
-from chainlake.operators.logs import TRANSFER_SIGNATURE, well_formed_logs
-from chainlake.sources.tables import read_tables
+from chainlake.operators.logs import with_signature
+from chainlake.sources.store import BLOCKS, TRANSFERS
+from chainlake.sources.tables import read_feed, read_for_lookup, read_table, read_tables
 
 
 def blocks_by_id_or_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the queued block lookups by id and by hash."""
-    return reads.blocks_by_id_or_hash(*read_tables(spark, data_dir, "read_requests", "stored_blocks"))
+    requests = read_table(spark, data_dir, "read_requests")
+    wanted = _asked(requests, "block_by_id", "block_id AS id"), _asked(requests, "block_by_hash", "hash")
+    return reads.blocks_by_id_or_hash(requests, *read_for_lookup(spark, data_dir, BLOCKS, *wanted))
 
 
 def blocks_by_number(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +22,9 @@ def blocks_by_number(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfers_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the queued transfer lookups by transaction hash and log index."""
-    return reads.transfers_by_key(*read_tables(spark, data_dir, "read_requests", "stored_transfers"))
+    requests = read_table(spark, data_dir, "read_requests")
+    wanted = _asked(requests, "transfer_by_key", "hash AS tx_hash")
+    return reads.transfers_by_key(requests, *read_for_lookup(spark, data_dir, TRANSFERS, wanted))
 
 
 def block_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,26 +34,27 @@ def block_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfer_pages_by_tx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the queued pages of a transaction's transfers, in log order."""
-    return reads.transfer_pages(*read_tables(spark, data_dir, "read_requests", "stored_transfers"))
+    requests = read_table(spark, data_dir, "read_requests")
+    wanted = _asked(requests, "list_transfers", "hash AS tx_hash")
+    return reads.transfer_pages(requests, *read_for_lookup(spark, data_dir, TRANSFERS, wanted))
 
 
 def logs_in_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the logs of the node's current blocks in each queued range of heights, whatever their topics."""
-    requests, logs, headers = read_tables(spark, data_dir, "read_requests", "raw_logs", "raw_blocks")
-    return reads.logs_in_ranges(requests, well_formed_logs(logs), headers)
+    logs, headers = read_feed(spark, data_dir, "raw_logs"), read_feed(spark, data_dir, "raw_blocks")
+    return reads.logs_in_ranges(read_table(spark, data_dir, "read_requests"), logs, headers)
 
 
 def transfer_logs_in_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return only the logs with the Transfer signature, of tokens and collectibles alike, in each queued range."""
-    requests, logs, headers = read_tables(spark, data_dir, "read_requests", "raw_logs", "raw_blocks")
-    return reads.logs_in_ranges(
-        requests, well_formed_logs(logs).where(f"get(topics, 0) = '{TRANSFER_SIGNATURE}'"), headers
-    )
+    logs, headers = read_feed(spark, data_dir, "raw_logs"), read_feed(spark, data_dir, "raw_blocks")
+    return reads.logs_in_ranges(read_table(spark, data_dir, "read_requests"), with_signature(logs), headers)
 
 
 def headers_in_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the node's current headers in each queued range of heights."""
-    return reads.headers_in_ranges(*read_tables(spark, data_dir, "read_requests", "raw_blocks"))
+    requests = read_table(spark, data_dir, "read_requests")
+    return reads.headers_in_ranges(requests, read_feed(spark, data_dir, "raw_blocks"))
 
 
 def store_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +65,7 @@ def store_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def final_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the transfers that business systems may rely on: canonical, and in a finalized canonical block."""
     return reads.final_transfers(*read_tables(spark, data_dir, "stored_transfers", "stored_blocks"))
+
+
+def _asked(requests: DataFrame, op: str, value: str) -> DataFrame:
+    return requests.where(f"op = '{op}'").selectExpr(value)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainlake.operators import tokens
+from chainlake.operators import lots, tokens
 from chainlake.sources.tables import read_table, read_tables
 
 
@@ -46,3 +46,8 @@ def deposit_credits(spark: SparkSession, data_dir: str) -> DataFrame:
 def address_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every account: how often it sends and receives, in how many tokens, and with whom."""
     return tokens.account_activity(read_table(spark, data_dir, "stored_transfers"))
+
+
+def match_holding_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match every payment to the receipts that funded it, oldest first, with the time held and what is left."""
+    return lots.holding_lots(read_table(spark, data_dir, "stored_transfers"))

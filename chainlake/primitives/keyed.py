@@ -1,6 +1,7 @@
 """Picking, patching and summing rows by key. Every grouping combines on the map side before it shuffles."""
 
 from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from chainlake.functions import amounts
 # In a set of changes, the column that marks a key as removed.
 DELETED = "_deleted"
 
+MAX_PUSHED_VALUES = 4096
+
 _ID_LANES = 4096
 
 
@@ -62,6 +65,20 @@ def matching(rows: DataFrame, probes: DataFrame, on: Sequence[str]) -> DataFrame
     return splittable(matched).selectExpr(*rows.columns)
 
 
+def pruned_to_values(rows: DataFrame, probes: DataFrame, column: str) -> DataFrame:
+    """Ahead of a join with the probes, tell the scan their values of one column, unless these are too many.
+
+    Spark then leaves out partitions, and Parquet the row groups whose Bloom filter or dictionary has none of them.
+    """
+    values = [row[0] for row in probes.select(column).dropna().distinct().take(MAX_PUSHED_VALUES + 1)]
+    return rows.where(F.col(column).isin(values)) if len(values) <= MAX_PUSHED_VALUES else rows
+
+
+def stacked(*parts: DataFrame) -> DataFrame:
+    """The rows of all parts. A column that a part lacks is null."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
 def overlay(rows: DataFrame, patches: DataFrame, key: Sequence[str]) -> DataFrame:
     """`rows` with `patches` added, or put in place of the rows of the same key."""
     kept = rows.join(patches.select(*key), list(key), "left_anti")

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.primitives.keyed import matching, splittable
 from chainlake.primitives.running import span_bits_for
+from chainlake.sources import layout
 from chainlake.sources.files import input_bytes
 from chainlake.sources.scratch import materialize, pin
 
@@ -27,30 +28,61 @@ _PAGE_CHUNK_BITS = 8
 def within_ranges(rows: DataFrame, ranges: DataFrame, key: str, position: str) -> DataFrame:
     """The rows whose position lies from `low` through `high` of their integer key's one row in `ranges`.
 
-    The ranges become a filter, with which the scan skips files and pages. A long filter takes seconds to plan,
-    so ranges that are too many for the size of the table are joined instead.
+    The ranges become a filter, with which the scan skips files and pages. If the rows come with the partition
+    columns of their position, it also skips folders, and those columns are dropped. A long filter takes seconds to
+    plan, so ranges that are too many for the size of the table are joined instead.
     """
     ranges = ranges.where("low <= high").select(key, "low", "high")
-    limit = min(ALWAYS_PUSHED_RANGES + input_bytes(rows) // _BYTES_PER_PUSHED_RANGE, MAX_PUSHED_RANGES)
-    listed = ranges.take(limit + 1)
-    if len(listed) <= limit:
-        return rows.where(_range_filter(sorted(listed), key, position) if listed else "false")
+    if (filtered := _filtered(rows, ranges, key, position)) is not None:
+        return filtered
+    rows = rows.drop(*layout.HEIGHT_PARTITIONS)
     return rows.join(pin(ranges), key).where(f"{position} BETWEEN low AND high").select(*rows.columns)
 
 
+def pruned_to_ranges(rows: DataFrame, ranges: DataFrame, height: str) -> DataFrame:
+    """Ahead of a join, keep a scan to the surroundings of any number of ranges of heights per chain.
+
+    Ranges over the same buckets count as one. If they are still too many, so do all ranges of a chain.
+    """
+    ranges, hull = ranges.where("low <= high"), (F.expr("min(low) AS low"), F.expr("max(high) AS high"))
+    merged = ranges.groupBy("chain_id", *map(layout.height_bucket, ("low", "high"))).agg(*hull)
+    if (filtered := _filtered(rows, merged.select("chain_id", "low", "high"), "chain_id", height)) is not None:
+        return filtered
+    return within_ranges(rows, ranges.groupBy("chain_id").agg(*hull), "chain_id", height)
+
+
 def extent(rows: DataFrame, key: str, position: str) -> DataFrame:
     """The range from each key's lowest position through its highest, for `within_ranges`."""
     return rows.groupBy(key).agg(F.expr(f"min({position}) AS low"), F.expr(f"max({position}) AS high"))
 
 
-def _range_filter(ranges: list[Row], key: str, position: str) -> str:
-    """Nested like a binary search over the keys, so that a row meets few comparisons."""
+def points(rows: DataFrame, height: str) -> DataFrame:
+    """Each row's height as a range of its own, for `pruned_to_ranges`."""
+    return rows.selectExpr("chain_id", f"{height} AS low", f"{height} AS high")
+
+
+def _filtered(rows: DataFrame, ranges: DataFrame, key: str, position: str) -> DataFrame | None:
+    limit = min(ALWAYS_PUSHED_RANGES + input_bytes(rows) // _BYTES_PER_PUSHED_RANGE, MAX_PUSHED_RANGES)
+    listed = sorted(map(tuple, ranges.dropna().take(limit + 1)))
+    if len(listed) > limit:
+        return None
+    if layout.HEIGHT_BUCKET in rows.columns:
+        width = layout.HEIGHTS_PER_BUCKET
+        buckets = [(chain, low // width, high // width) for chain, low, high in listed]
+        rows = rows.where(_range_filter(buckets, *layout.HEIGHT_PARTITIONS)).drop(*layout.HEIGHT_PARTITIONS)
+    return rows.where(_range_filter(listed, key, position))
+
+
+def _range_filter(ranges: list[tuple[int, int, int]], key: str, position: str) -> str:
+    """Nested like a binary search over the sorted keys, so that a row meets few comparisons."""
+    if not ranges:
+        return "false"
     middle = len(ranges) // 2
     value, low, high = ranges[middle]
     if len(ranges) == 1:
         return f"{key} = {value} AND {position} >= {low} AND {position} <= {high}"
     lower, upper = (_range_filter(half, key, position) for half in (ranges[:middle], ranges[middle:]))
-    return f"({key} < {value} AND {lower} OR {key} >= {value} AND {upper})"
+    return f"({key} <= {ranges[middle - 1][0]} AND {lower} OR {key} >= {value} AND {upper})"
 
 
 def expand_ranges(ranges: DataFrame, position: str) -> DataFrame:

@@ -105,6 +105,18 @@ def with_running(
     return spans.join(carried_in, span_key, "left").selectExpr(*rows.columns, *results)
 
 
+def with_running_by_range(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], hot_keys: DataFrame, **aggregates: Running
+) -> DataFrame:
+    """`with_running` for an order of any types and any spread. A range sort cuts the hot keys into even spans."""
+    ranged = rows.join(hot_keys, list(key), "left_anti").withColumn("_range", F.lit(0))
+    if not hot_keys.isEmpty():
+        hot = rows.join(hot_keys, list(key), "left_semi").repartitionByRange(*key, *order)
+        # The ranges come from a sample, so they are written down.
+        ranged = ranged.unionByName(materialize(hot.withColumn("_range", 2 * F.spark_partition_id())))
+    return with_running(ranged, key, ["_range", *order], span_bits=1, hot_keys=hot_keys, **aggregates).drop("_range")
+
+
 def with_dense_ids(rows: DataFrame, column: str, order: Sequence[str], last_id: Column) -> DataFrame:
     """Number the rows in `order` from just above `last_id`, without gaps. Sorting may compute them twice."""
     places = {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}

@@ -4,9 +4,6 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Spark gives a source of unknown size the largest 64-bit integer, and a projection of it some share of that.
-_UNKNOWN_SIZE = 1 << 56
-
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -18,32 +15,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isDirectory()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
     system, location = _locate(spark, path)
     return system.getContentSummary(location).getLength()
 
 
-def partition_values(spark: SparkSession, path: str) -> list[str]:
-    """The values in the names of a folder's `column=value` subfolders."""
-    system, location = _locate(spark, path)
-    names = (entry.getPath().getName() for entry in system.listStatus(location))
-    return sorted(name.partition("=")[2] for name in names if "=" in name)
+def partitions(spark: SparkSession, path: str, depth: int) -> list[str]:
+    """The partitions of a folder with so many partition columns, such as `chain=1/height_bucket=7`."""
+    system, pattern = _locate(spark, path + "/*=*" * depth)
+    found = (entry.getPath().toString().split("/")[-depth:] for entry in system.globStatus(pattern))
+    return sorted(map("/".join, found))
 
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of the largest source that the rows are computed from. One of unknown size counts as endless."""
-    return max(_source_sizes(rows))
-
-
-def known_bytes(rows: DataFrame) -> int:
-    """The size of the largest source of the rows whose size Spark knows without reading it, or 0."""
-    return max((size for size in _source_sizes(rows) if size < _UNKNOWN_SIZE), default=0)
-
-
-def _source_sizes(rows: DataFrame) -> list[int]:
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return [int(sources.apply(i).computeStats().sizeInBytes()) for i in range(sources.size())]
+    return max(int(sources.apply(i).computeStats().sizeInBytes()) for i in range(sources.size()))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

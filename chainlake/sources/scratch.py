@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.sources import files
@@ -47,6 +47,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, _new_path(rows.sparkSession))
 
 
+def materialize_observed(
+    rows: DataFrame, spark: SparkSession | None = None, **aggregates: Column
+) -> tuple[DataFrame, dict[str, object]]:
+    """Materialize rows, and take some aggregates over them on the way. They are read back in the session `spark`."""
+    spark, observation = spark or rows.sparkSession, Observation()
+    path = _new_path(spark)
+    rows.observe(observation, *(column.alias(name) for name, column in aggregates.items())).write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), observation.get
+
+
 def materialize_lookup(rows: DataFrame) -> DataFrame:
     """Materialize the smaller side of a join, and broadcast it if it really is small.
 

@@ -1,81 +1,70 @@
-"""A folder of Parquet tables that change together.
+"""A folder of partitioned Parquet tables that change together.
 
-A table is split into buckets, by chain and range of heights or by a hash. Every write goes to a new subfolder, and
-a numbered commit file says which buckets of which subfolders make up each table. Readers go by the newest commit,
-so they see all of a transaction or none of it, and read plain files with nothing to merge. An upsert rewrites only
-the buckets that hold older rows of its keys. Nothing is ever overwritten or deleted. There is one writer at a time.
+Every write goes to new folders, one per partition, and a numbered commit file names the folders that make up each
+table. Readers go by the newest commit, so they see all of a transaction or none of it. They read plain files with
+nothing to merge, and it is Spark that prunes them. To change a row is to write its partition again and name the new
+folder instead. Nothing is ever overwritten or deleted. There is one writer at a time.
 """
 
 import json
-import math
-from bisect import bisect_left, bisect_right
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial, reduce
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.primitives.concurrency import concurrently
-from chainlake.primitives.keyed import DELETED, difference, matching
-from chainlake.primitives.ranges import within_ranges
+from chainlake.primitives.keyed import DELETED, difference, matching, pruned_to_values
+from chainlake.primitives.ranges import points, pruned_to_ranges, within_ranges
 from chainlake.sources import files
+from chainlake.sources.layout import Split, by_time, height_partitions, partitioned_writer
 from chainlake.sources.schemas import BLOCK_KEY, SCHEMAS, TRANSFER_KEY
-from chainlake.sources.scratch import materialize, pin, shared_dir
+from chainlake.sources.scratch import materialize, shared_dir
 
-POSITIONS_PER_BUCKET = 10_000
-HASH_BUCKET_BYTES = 8 << 20
-# A table up to this size is a single bucket.
-UNSPLIT_BYTES = 512 << 10
-MAX_FOLDERS_PER_BUCKET = 8
+# A partition that more writes than this have added to is written again as one.
+MAX_FOLDERS_PER_PARTITION = 8
 
-_BUCKET = "store_bucket"
-_WHOLE = "all"
-
-# Subfolders, oldest first, each with some of the buckets that were written to it.
-Parts = dict[str, list[str]]
+_WRITE, _PART = "write_id", "part"
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table of a store. One with a `key` takes upserts, and one without takes appends.
 
-    Its buckets are ranges of `position`, usually a height, within a chain. Without a position they are ranges of
-    the hash of the column `lookup`. With both, a narrow side table tells at which positions each lookup value lies.
+    It is partitioned by chain and bucket of the height in `position`, or else by its `split`, or not at all. Files
+    are sorted by `order` and then by height. The `lookups` columns have Bloom filters.
     """
 
     name: str
     schema: str
     key: Sequence[str] = ()
     position: str | None = None
-    lookup: str | None = None
+    lookups: Sequence[str] = ()
+    split: Split | None = None
+    order: Sequence[str] = ()
 
     @property
-    def places(self) -> "Table | None":
-        schema = f"digest BIGINT, chain_id BIGINT, {self.position} BIGINT"
-        return Table(f"{self.name}_places", schema, lookup="digest") if self.position and self.lookup else None
-
-    def level_for(self, size: float) -> int:
-        """How finely so many bytes are split: 0 is not at all, and a hash gives one hex digit per level."""
+    def partitioning(self) -> dict[str, Column]:
         if self.position:
-            return int(size > UNSPLIT_BYTES)
-        return math.ceil(math.log(max(size / HASH_BUCKET_BYTES, 1), 16)) if self.lookup else 0
+            return height_partitions(self.position)
+        return {_PART: F.expr(f"ifnull({self.split.expression}, 0)" if self.split else "0")}
 
-    def bucket(self, level: int) -> Column:
-        if not level:
-            return F.lit(_WHOLE)
-        if self.position:
-            return F.expr(f"ifnull(chain_id, 0) || '_' || ifnull({self.position} DIV {POSITIONS_PER_BUCKET}, 0)")
-        return F.expr(f"left(lpad(hex(xxhash64({self.lookup})), 16, '0'), {level})")
+    def partitions_of(self, *frames: DataFrame) -> set[str]:
+        """The names of the partitions that rows belong in, as a commit file lists them."""
+        name = F.concat_ws("/", *(F.concat(F.lit(f"{column}="), value) for column, value in self.partitioning.items()))
+        return {row[0] for row in reduce(DataFrame.union, (rows.select(name) for rows in frames)).distinct().collect()}
 
 
-BLOCKS = Table("stored_blocks", SCHEMAS["stored_blocks"], BLOCK_KEY, "number")
-TRANSFERS = Table("stored_transfers", SCHEMAS["stored_transfers"], TRANSFER_KEY, "block_number", "tx_hash")
-RUN_EVENTS = Table("run_events", SCHEMAS["run_events"])
-TIP_POLLS = Table("tip_polls", SCHEMAS["tip_polls"])
+BLOCKS = Table("stored_blocks", SCHEMAS["stored_blocks"], BLOCK_KEY, "number", ["hash"])
+TRANSFERS = Table(
+    "stored_transfers", SCHEMAS["stored_transfers"], TRANSFER_KEY, "block_number", ["tx_hash", "token_address"]
+)
+RUN_EVENTS = Table("run_events", SCHEMAS["run_events"], split=by_time("event_time", hours=1))
+TIP_POLLS = Table("tip_polls", SCHEMAS["tip_polls"], split=by_time("polled_at", hours=1))
 
 
 class Store:
@@ -85,6 +74,8 @@ class Store:
         self.spark = spark
         self.root = root or f"{shared_dir(spark)}/chainlake-store-{uuid4().hex}"
         self.seeds = seeds or {}
+        # Folders never change, so Spark need not list the same ones for every read.
+        self.scan = lru_cache(32)(partial(_scan, spark, self.root))
         self._known_version = 0
 
     def snapshot(self, version: int | None = None) -> "Snapshot":
@@ -123,73 +114,73 @@ class Store:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A consistent view of a store."""
+    """A consistent view of a store. `folders` lists, for each table, the folders that hold its rows."""
 
     store: Store
     version: int
-    folders: dict[str, Parts]
+    folders: dict[str, list[str]]
     last_batch: str | None
 
     def holds(self, table: Table) -> bool:
         return table.name in self.folders
 
-    def read(self, table: Table, buckets: Collection[str] | None = None) -> DataFrame:
+    def has_rows(self, table: Table) -> bool:
+        return bool(self.folders.get(table.name))
+
+    def written_at(self, table: Table) -> int:
+        """The version that wrote the table's newest rows, or 0."""
+        return max(map(_version_of, self.folders.get(table.name, ())), default=0)
+
+    def scan(self, table: Table) -> DataFrame:
+        """The table with its partition columns, for filters that are to leave out folders."""
         if not self.holds(table) and table in self.store.seeds:
             return self.store.seeds[table]
-        return _scan(self.store, table, self.parts(table, buckets))
+        return self._scan(table).drop(_WRITE)
 
-    def read_near(self, table: Table, ranges: DataFrame) -> DataFrame:
-        """The buckets that overlap any of the ranges, each from `low` through `high` of a chain."""
-        if not self.level(table):
-            return self.read(table)
-        held, near = sorted(tuple(map(int, bucket.split("_"))) for bucket in self.buckets(table)), set()
-        ends = (f"{end} DIV {POSITIONS_PER_BUCKET}" for end in ("low", "high"))
-        for chain, first, last in ranges.where("low <= high").selectExpr("chain_id", *ends).toLocalIterator():
-            near.update(held[bisect_left(held, (chain, first)) : bisect_right(held, (chain, last))])
-        return self.read(table, {f"{chain}_{number}" for chain, number in near})
+    def read(self, table: Table) -> DataFrame:
+        return self.scan(table).drop(*table.partitioning)
+
+    def read_located(self, table: Table, since: int) -> DataFrame:
+        """The rows that have been written since a commit, with the `path` of their folder."""
+        rows, levels = self._scan(table, lambda folder: _version_of(folder) > since), [_WRITE, *table.partitioning]
+        names = (F.concat(F.lit(f"{column}="), column) for column in levels)
+        return rows.withColumn("path", F.concat_ws("/", F.lit(f"{self.store.root}/{table.name}"), *names)).drop(*levels)
 
     def read_ranges(self, table: Table, ranges: DataFrame) -> DataFrame:
-        """The rows whose position lies from `low` through `high`. `ranges` has one row per chain."""
-        if not self.holds(table) and table not in self.store.seeds:
+        """The rows whose height lies from `low` through `high`. `ranges` has one row per chain."""
+        if not self.has_rows(table) and table not in self.store.seeds:
             return self.read(table)
-        ranges = pin(ranges).coalesce(1) if self.level(table) else ranges
-        return within_ranges(self.read_near(table, ranges), ranges, "chain_id", table.position)
-
-    def read_matching(self, table: Table, probes: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The rows that agree with some probe in the columns `on`. Only the buckets that can hold them are read."""
-        buckets = None
-        if self.level(table) and (table.position or table.lookup) in on:
-            buckets = self.buckets_of(table, probes)
-        elif self.level(table) and table.lookup in on:
-            digests = probes.select(F.xxhash64(table.lookup).alias("digest"))
-            buckets = self.buckets_of(table, self.read_matching(table.places, digests, ["digest"]))
-        return matching(self.read(table, buckets), probes, on)
+        return within_ranges(self.scan(table), ranges, "chain_id", table.position)
 
-    def read_changed(self, table: Table, version: int) -> DataFrame:
-        """The buckets that have been written to since the commit `version`."""
-        earlier = self.store.snapshot(version).buckets(table)
-        return self.read(table, {bucket for bucket, held in self.buckets(table).items() if held != earlier[bucket]})
+    def read_matching(
+        self, table: Table, probes: DataFrame, on: Sequence[str], within: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows that agree with some probe in the columns `on`.
 
-    def parts(self, table: Table, buckets: Collection[str] | None = None) -> Parts:
-        return {
-            folder: [bucket for bucket in held if buckets is None or bucket in buckets]
-            for folder, held in self.folders.get(table.name, {}).items()
-        }
+        Whatever those columns say about partitions or lookup values becomes a filter on the scan. A caller who knows
+        ranges of heights `within` which all such rows lie gives those instead.
+        """
+        rows = self.scan(table)
+        if self.has_rows(table):
+            if within is not None or table.position in on:
+                ranges = points(probes, table.position) if within is None else within
+                rows = pruned_to_ranges(rows, ranges, table.position)
+            elif table.split and table.split.source in on:
+                rows = pruned_to_values(rows, probes.withColumns(table.partitioning), _PART)
+            elif lookup := next((column for column in table.lookups if column in on), None):
+                rows = pruned_to_values(rows, probes, lookup)
+        return matching(rows.drop(*table.partitioning), probes, on)
 
-    def buckets(self, table: Table) -> dict[str, list[str]]:
-        """The table's buckets, each with its subfolders, oldest first."""
-        buckets = defaultdict(list)
-        for folder, held in self.parts(table).items():
-            for bucket in held:
-                buckets[bucket].append(folder)
-        return buckets
+    def read_changed(self, table: Table, version: int) -> DataFrame:
+        """The rows that have been written since the commit `version`."""
+        return self.read_located(table, version).drop("path")
 
-    def buckets_of(self, table: Table, rows: DataFrame) -> set[str]:
-        return {row[0] for row in rows.select(table.bucket(self.level(table))).distinct().collect()}
+    def read_partitions(self, table: Table, partitions: Collection[str]) -> DataFrame:
+        """The rows of the named partitions, for a write that replaces them."""
+        return self._scan(table, lambda folder: _partition_of(folder) in partitions).drop(_WRITE, *table.partitioning)
 
-    def level(self, table: Table) -> int:
-        bucket = next((held[0] for held in self.folders.get(table.name, {}).values()), _WHOLE)
-        return 0 if bucket == _WHOLE else 1 if table.position else len(bucket)
+    def _scan(self, table: Table, is_wanted: Callable[[str], bool] | None = None) -> DataFrame:
+        return self.store.scan(table, table.schema, tuple(filter(is_wanted, self.folders.get(table.name, ()))))
 
 
 class Transaction:
@@ -201,41 +192,57 @@ class Transaction:
 
     def __init__(self, before: Snapshot):
         self.before = before
-        self.after = Snapshot(before.store, before.version + 1, dict(before.folders), before.last_batch)
-        self._store = before.store
+        self._store, self._folders = before.store, dict(before.folders)
+
+    @property
+    def after(self) -> Snapshot:
+        return Snapshot(self._store, self.before.version + 1, dict(self._folders), self.before.last_batch)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table."""
-        for emptied in filter(None, (table, table.places)):
-            self.after.folders[emptied.name] = {}
-        return self.add(table, rows)
+        self._folders[table.name] = []
+        return self.replace_partitions(table, rows, ())
 
     def replace_all(self, tables: Mapping[Table, DataFrame]) -> list[DataFrame]:
         """Replace several tables side by side."""
         return concurrently(self._store.spark, *(partial(self.replace, table, rows) for table, rows in tables.items()))
 
-    def add(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Append `rows`, or upsert them if the table has a key. A row with a true DELETED removes its key."""
-        if DELETED not in rows.columns:
-            folder = self._write(table, rows)
-            return self._include(table, folder, self._read_back(folder, rows))
-        changes = materialize(rows)
-        return self._include(table, self._write(table, changes.where(f"NOT {DELETED}")), changes)
+    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
+        """Empty the named partitions, and write `rows` to wherever they belong."""
+        if not self.after.holds(table) and table in self._store.seeds:
+            raise ValueError(f"the first write of the seeded table {table.name} must be replace or update")
+        write = f"{_WRITE}={self.after.version}-{uuid4().hex}"
+        path, order = f"{self._store.root}/{table.name}/{write}", [*table.order, *filter(None, [table.position])]
+        is_clustered = bool(table.order and not table.position)
+        partitioned_writer(rows, table.partitioning, order, table.lookups, is_clustered).parquet(path)
+        written = [f"{write}/{name}" for name in files.partitions(self._store.spark, path, len(table.partitioning))]
+        kept = [folder for folder in self._folders.get(table.name, ()) if _partition_of(folder) not in partitions]
+        self._folders[table.name] = kept + written
+        return self._store.scan(table, rows.schema.toDDL(), tuple(written)).drop(_WRITE, *table.partitioning)
+
+    def add(self, table: Table, rows: DataFrame, moved_from: DataFrame | None = None) -> DataFrame:
+        """Append `rows`, or upsert them if the table has a key. A row with a true DELETED removes its key.
+
+        An older row of a key is looked for in the partitions of the new rows, and in those of `moved_from`.
+        """
+        if DELETED in rows.columns or (table.key and self.after.has_rows(table)):
+            rows = materialize(rows)
+            self._upsert(table, rows, table.partitions_of(rows, *([] if moved_from is None else [moved_from])))
+        else:
+            rows = self.replace_partitions(table, rows, ())
+        counts = Counter(map(_partition_of, self._folders[table.name]))
+        if crowded := {partition for partition, count in counts.items() if count > MAX_FOLDERS_PER_PARTITION}:
+            self.replace_partitions(table, self.after.read_partitions(table, crowded), crowded)
+        return rows
+
+    def add_all(self, tables: Mapping[Table, DataFrame]) -> list[DataFrame]:
+        """Add to several tables side by side."""
+        return concurrently(self._store.spark, *(partial(self.add, table, rows) for table, rows in tables.items()))
 
     def add_either(self, rows: DataFrame, accepted: Column, table: Table, otherwise: Table) -> list[DataFrame]:
-        """Add the accepted rows to one table and the rest to another, in a single pass."""
-        folder, written = f"{table.name}/{uuid4().hex}", []
-        levels = self._level(table, rows), self._level(otherwise, rows)
-        destination = F.when(accepted, table.name).otherwise(otherwise.name)
-        bucket = F.when(accepted, table.bucket(levels[0])).otherwise(otherwise.bucket(levels[1]))
-        routed = rows.withColumns({"destination": destination, _BUCKET: bucket})
-        routed = routed.hint("rebalance", "destination", _BUCKET) if any(levels) else routed
-        routed.write.partitionBy("destination", _BUCKET).parquet(f"{self._store.root}/{folder}")
-        for receiver in (table, otherwise):
-            part = f"{folder}/destination={receiver.name}"
-            has_rows = files.exists(self._store.spark, f"{self._store.root}/{part}")
-            written.append(self._include(receiver, part, self._read_back(part, rows)) if has_rows else rows.limit(0))
-        return written
+        """Add the accepted rows to one table and the rest to another. The rows are computed once."""
+        rows = materialize(rows)
+        return self.add_all({table: rows.where(accepted), otherwise: rows.where(~accepted.eqNullSafe(True))})
 
     def update(
         self,
@@ -246,76 +253,24 @@ class Transaction:
     ) -> DataFrame:
         """Rewrite only the rows that `affected` selects. `change` must pass any other row on as it is.
 
-        The first write of a table takes in its whole seed instead, so that the store stands on its own.
+        A change that `removes_keys` may also move rows to other heights. The first write of a table takes in its
+        whole seed instead, so that the store stands on its own.
         """
-        if not self.before.holds(table):
-            return self.replace(table, change(self.before.read(table)))
+        if not self.after.holds(table):
+            return self.replace(table, change(self.after.read(table)))
         if not removes_keys:
             return self.add(table, change(affected()))
         old = materialize(affected())
-        return self.add(table, difference(old, change(old).select(*old.columns), table.key))
-
-    def _level(self, table: Table, rows: DataFrame) -> int:
-        return self.after.level(table) if self.after.parts(table) else table.level_for(files.known_bytes(rows))
-
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        folder, level = f"{table.name}/{uuid4().hex}", self._level(table, rows)
-        rows = rows.withColumn(_BUCKET, table.bucket(level))
-        if level:
-            rows = rows.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, table.position or table.lookup)
-        rows.write.partitionBy(_BUCKET).parquet(f"{self._store.root}/{folder}")
-        return folder
-
-    def _read_back(self, folder: str, rows: DataFrame) -> DataFrame:
-        reader = self._store.spark.read.schema(rows.schema).option("recursiveFileLookup", True)
-        return reader.parquet(f"{self._store.root}/{folder}")
-
-    def _include(self, table: Table, folder: str, changes: DataFrame) -> DataFrame:
-        after = self.after
-        if not after.holds(table) and table in self._store.seeds:
-            raise ValueError(f"the first write of the seeded table {table.name} must be replace or update")
-        if table.key and after.parts(table):
-            if outdated := after.buckets_of(table, after.read_matching(table, changes, table.key)):
-                kept = after.read(table, outdated).join(changes, list(table.key), "left_anti")
-                self._swap(table, after.parts(table, outdated), self._write(table, kept))
-        self._swap(table, {}, folder)
-        if table.places and after.level(table):
-            digest = F.xxhash64(table.lookup).alias("digest")
-            places = changes.dropna(subset=table.lookup).select(digest, "chain_id", table.position)
-            self.add(table.places, places.distinct())
-        self._tidy(table)
-        return changes
-
-    def _swap(self, table: Table, old: Parts, folder: str) -> None:
-        """Put the buckets of a new subfolder in place of the `old` parts."""
-        parts = {name: sorted({*held} - {*old.get(name, ())}) for name, held in self.after.parts(table).items()}
-        parts[folder] = files.partition_values(self._store.spark, f"{self._store.root}/{folder}")
-        self.after.folders[table.name] = {name: held for name, held in parts.items() if held}
-
-    def _tidy(self, table: Table) -> None:
-        """Split a table that has outgrown its buckets. Else merge the newest subfolders of crowded buckets."""
-
-        def sizes(bucket: str) -> list[int]:
-            paths = _paths(self._store, dict.fromkeys(buckets[bucket], [bucket]))
-            return [files.size_in_bytes(self._store.spark, path) for path in paths]
-
-        def is_outgrown(size: float) -> bool:
-            return table.level_for(size / 2) > self.after.level(table)
-
-        buckets, crowded = self.after.buckets(table), defaultdict(list)
-        # One bucket gives an estimate, which usually spares the listing of all.
-        estimate = sum(sizes(next(iter(buckets)))) * len(buckets) if buckets else 0
-        if is_outgrown(estimate) and is_outgrown(files.known_bytes(rows := self.after.read(table))):
-            self.replace(table, rows)
+        return self.add(table, difference(old, change(old).select(*old.columns), table.key), moved_from=old)
+
+    def _upsert(self, table: Table, changes: DataFrame, searched: set[str]) -> None:
+        """Write the changes together with the remaining rows of the partitions in which they replace one."""
+        if not searched and self.after.holds(table):
             return
-        for bucket in (bucket for bucket, folders in buckets.items() if len(folders) > MAX_FOLDERS_PER_BUCKET):
-            # An old subfolder joins in only once those after it are half its size.
-            own = sizes(bucket)
-            keep = next((age for age, size in enumerate(own) if size <= 2 * sum(own[age + 1 :])), len(own) - 2)
-            for folder in buckets[bucket][keep:]:
-                crowded[folder].append(bucket)
-        if crowded:
-            self._swap(table, crowded, self._write(table, _scan(self._store, table, crowded).hint("rebalance")))
+        outdated = table.partitions_of(matching(self.after.read_partitions(table, searched), changes, table.key))
+        kept = self.after.read_partitions(table, outdated).join(changes, list(table.key), "left_anti")
+        added = changes.where(f"NOT {DELETED}") if DELETED in changes.columns else changes
+        self.replace_partitions(table, kept.unionByName(added.select(*kept.columns)), outdated)
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
@@ -323,11 +278,17 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
 
 
-def _paths(store: Store, parts: Parts) -> list[str]:
-    return [f"{store.root}/{folder}/{_BUCKET}={bucket}" for folder, buckets in parts.items() for bucket in buckets]
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2]
+
+
+def _version_of(folder: str) -> int:
+    return int(folder.removeprefix(f"{_WRITE}=").partition("-")[0])
 
 
-def _scan(store: Store, table: Table, parts: Parts) -> DataFrame:
-    if paths := _paths(store, parts):
-        return store.spark.read.schema(table.schema).option("recursiveFileLookup", True).parquet(*paths)
-    return empty_frame(store.spark, table.schema)
+def _scan(spark: SparkSession, root: str, table: Table, schema: str, folders: Sequence[str]) -> DataFrame:
+    schema = ", ".join([schema, f"{_WRITE} STRING", *(f"{column} BIGINT" for column in table.partitioning)])
+    if not folders:
+        return empty_frame(spark, schema)
+    base = f"{root}/{table.name}"
+    return spark.read.schema(schema).option("basePath", base).parquet(*(f"{base}/{folder}" for folder in folders))

@@ -1,5 +1,7 @@
 """Input tables. Each is a Parquet file, or a folder of such files, named `<table>.parquet`.
 
+A folder may be partitioned in any way. Headers and logs that this library lands are partitioned by chain and height.
+
 The data folder can itself be a store. Jobs then read the block and transfer tables as last committed there, and
 the events and polls that the service has committed there together with the landed ones.
 """
@@ -8,13 +10,16 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from chainlake.sources import files
+from chainlake.primitives.keyed import pruned_to_values
+from chainlake.sources import files, layout
 from chainlake.sources.schemas import SCHEMAS
 from chainlake.sources.scratch import broadcast_if_small
 from chainlake.sources.store import BLOCKS, RUN_EVENTS, TIP_POLLS, TRANSFERS, Snapshot, Store, Table, empty_frame
 
 HAND_KEPT_TABLES = ("chain_settings", "watched_addresses")
+FEED_HEIGHTS = {"raw_blocks": "number", "raw_logs": "block_number"}
 
 # A stream that is far behind catches up in batches of this size, and keeps each as it completes.
 MAX_BYTES_PER_BATCH = 256 << 30
@@ -31,6 +36,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows
 
 
+def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Headers or logs, for a read by `within_ranges`.
+
+    If they were landed by chain and height, they come with those partition columns, and logs with `topic0`.
+    """
+    schema = SCHEMAS[name] + (", topic0 STRING" if name == "raw_logs" else "")
+    rows = spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    return rows if tuple(rows.columns[-2:]) == layout.HEIGHT_PARTITIONS else _declared(rows, name)
+
+
+def read_for_lookup(spark: SparkSession, data_dir: str, table: Table, *wanted: DataFrame) -> list[DataFrame]:
+    """A stored table once for each of `wanted`, whose one column has the values of the rows that matter.
+
+    A committed table has Bloom filters, so most of its other rows are never read.
+    """
+    snapshot = Store(spark, data_dir).snapshot()
+    rows = _read(snapshot, table.name)
+    return [pruned_to_values(rows, values, *values.columns) if snapshot.holds(table) else rows for values in wanted]
+
+
 def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landed table, or no rows if the data folder lacks it."""
     is_there = files.exists(spark, f"{data_dir}/{name}.parquet")
@@ -47,12 +72,20 @@ def read_with_default(spark: SparkSession, data_dir: str, name: str, column: str
     return rows.withColumns({column: F.when(is_absent, default).otherwise(F.col(column)), "is_defaulted": is_absent})
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Follow a table as files land in it."""
+def stream_reader(spark: SparkSession, is_limited: bool = True) -> DataStreamReader:
     # By default Spark would ignore a file that is moved in with a date more than a week old.
-    reader = spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge="36500d")
-    # The file source refuses the path of a single file, but takes a pattern that matches one.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH) if is_limited else reader
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, is_limited: bool = True) -> DataFrame:
+    """Follow a table as files land in it. Unless batches are limited, each takes all that has landed."""
+    reader, path = stream_reader(spark, is_limited).schema(SCHEMAS[name]), f"{data_dir}/{name}.parquet"
+    in_folder_names = spark.read.schema("_ INT").parquet(path).columns if files.exists(spark, path) else []
+    if set(in_folder_names) & set(_column_names(name)):
+        return _declared(reader.parquet(path), name)
+    # The file source refuses the path of a single file, or of a folder yet to come, but takes a pattern.
+    return reader.option("recursiveFileLookup", True).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def create_missing_tables(spark: SparkSession, data_dir: str) -> None:
@@ -62,9 +95,19 @@ def create_missing_tables(spark: SparkSession, data_dir: str) -> None:
 
 
 def append_to_table(rows: DataFrame, data_dir: str, name: str) -> None:
-    """Land rows in a table that is a folder. Only the declared columns are written."""
-    declared = empty_frame(rows.sparkSession, SCHEMAS[name]).schema
-    rows.to(declared).write.mode("append").parquet(f"{data_dir}/{name}.parquet")
+    """Land rows in a table that is a folder. Only the declared columns are written.
+
+    Headers and logs are partitioned by chain and height, unless their table has rows in another layout already.
+    """
+    spark = rows.sparkSession
+    rows = rows.to(empty_frame(spark, SCHEMAS[name]).schema)
+    writer = rows.write
+    if height := FEED_HEIGHTS.get(name):
+        landed = read_feed(spark, data_dir, name)
+        if layout.HEIGHT_BUCKET in landed.columns or landed.isEmpty():
+            rows, order = (layout.with_topic0(rows), ["topic0", height]) if name == "raw_logs" else (rows, [height])
+            writer = layout.partitioned_writer(rows, layout.height_partitions(height), order)
+    writer.mode("append").parquet(f"{data_dir}/{name}.parquet")
 
 
 def seeded_store(spark: SparkSession, store_dir: str | None, data_dir: str, *tables: Table) -> Store:
@@ -86,5 +129,14 @@ def _read(snapshot: Snapshot, name: str) -> DataFrame:
 
 def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = f"{data_dir}/{name}.parquet"
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    rows = _declared(spark.read.schema(SCHEMAS[name]).parquet(path), name)
     return broadcast_if_small(rows, path) if name in HAND_KEPT_TABLES else rows
+
+
+def _declared(rows: DataFrame, name: str) -> DataFrame:
+    """Spark puts partition columns last, and adds those that are not declared."""
+    return rows.selectExpr(*_column_names(name))
+
+
+def _column_names(name: str) -> list[str]:
+    return [column.split()[0] for column in SCHEMAS[name].split(",")]

@@ -13,10 +13,15 @@ _SHARED_TERMS = _PACKAGE / "plans" / "sql" / "_shared_terms.sql"
 
 def load_specs(root: Path = _PACKAGE) -> dict[str, str]:
     """The statement of each job that has a `sql/<job>.sql` under `root`, with the shared terms put in front."""
-    statements = {path.stem: path.read_text() for path in sorted(root.glob("**/sql/[!_]*.sql"))}
+    statements = _statements_under(root)
+    known = _statements_under(_PACKAGE) | statements
 
     def complete(statement: str) -> str:
-        expanded = re.sub(r"\{([a-z_]+)\}", lambda name: statements[name[1]], statement)
+        expanded = re.sub(r"\{([a-z_]+)\}", lambda name: known[name[1]], statement)
         return f"{_SHARED_TERMS.read_text()}SELECT * FROM (\n{expanded})"
 
     return {name: complete(statement) for name, statement in statements.items()}
+
+
+def _statements_under(root: Path) -> dict[str, str]:
+    return {path.stem: path.read_text() for path in sorted(root.glob("**/sql/[!_]*.sql"))}

@@ -1,9 +1,9 @@
 """Streaming jobs.
 
 Each follows input tables with Structured Streaming, and merges every micro-batch into the tables of a store in
-one transaction. Those tables are the only state. There is no watermark, since a fork or a late row can change
-any earlier result; a batch instead looks up the rows that it can affect and writes the ones that change. So
-batch borders, arrival order, repeated rows and restarts do not matter to the outcome.
+one transaction. There is no watermark, since a fork or a late row can change any earlier result; a batch instead
+reads the heights that it can affect and writes the rows that change. Where a key can turn up at any height, Spark's
+state store remembers at which. So batch borders, arrival order, repeated rows and restarts change no outcome.
 
 Called like a batch job, each takes in what has landed, stops and returns its table. Called again with the same
 `store_dir`, it goes on from there. With a `Polling`, it keeps following the tables until that is stopped.

@@ -31,7 +31,7 @@ LIVE_BLOCKS = Table(
 )
 # Each chain's highest bound so far. As of the commit `version`, no block below `open_from` awaits finality.
 FINALITY_BOUNDS = Table("finality_bounds", "chain_id BIGINT, bound BIGINT, open_from BIGINT, version BIGINT")
-FINALIZED_IDS = Table("finalized_ids", "id BIGINT")
+FINALIZED_IDS = Table("finalized_ids", "id BIGINT, chain_id BIGINT, number BIGINT", position="number")
 VIEWED_HEADERS = Table(
     "viewed_headers",
     "seq BIGINT, number BIGINT, chain_id BIGINT, hash STRING, parent_hash STRING, undone_by BIGINT",
@@ -45,8 +45,8 @@ REORG_ALERTS = Table(
     "reorg_alerts",
     """seq BIGINT, chain_id BIGINT, number BIGINT, old_hash STRING, new_hash STRING, undone_heights BIGINT,
     is_deep BOOLEAN""",
-    ["seq", "chain_id"],
-    lookup="seq",
+    ["seq", *HEIGHT_KEY],
+    "number",
 )
 
 
@@ -134,7 +134,7 @@ def merge_polls(transaction: Transaction, polls: DataFrame, settings: DataFrame)
     )
     advancing = (chains := pin(chains).coalesce(1)).where("advances")
     bounds = advancing.selectExpr("chain_id", "high AS bound")
-    maturing = maturing_blocks(before.read_near(BLOCKS, advancing), bounds)
+    maturing = maturing_blocks(before.read_ranges(BLOCKS, advancing), bounds)
     progress = chains.selectExpr(
         "chain_id",
         "reached AS bound",
@@ -145,7 +145,7 @@ def merge_polls(transaction: Transaction, polls: DataFrame, settings: DataFrame)
         polls.sparkSession,
         lambda: finalize_up_to(transaction, bounds, maturing),
         lambda: transaction.replace(FINALITY_BOUNDS, progress),
-        lambda: transaction.add(FINALIZED_IDS, maturing.select("id")),
+        lambda: transaction.add(FINALIZED_IDS, maturing.select("id", *HEIGHT_KEY)),
     )
 
 

@@ -3,12 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chainlake.operators.headers import chain_tips
 from chainlake.sources.schemas import HEIGHT_KEY, TRANSFER_COLUMNS, TRANSFER_HEIGHT, TRANSFER_KEY
 from chainlake.sources.scratch import materialize, pin
 from chainlake.sources.store import Snapshot, Table, Transaction
+from chainlake.streaming.keyed_state import KEY_SPANS, earlier_rows
 
 TIPS = Table("tips", "chain_id BIGINT, tip BIGINT", ["chain_id"])
 SEEN_HEADERS = Table("seen_headers", "seq BIGINT, chain_id BIGINT, number BIGINT, hash STRING", position="number")
@@ -17,7 +17,6 @@ SEEN_LOGS = Table(
     """chain_id BIGINT, tx_hash STRING, log_index INT, block_number BIGINT, token_address STRING,
     from_address STRING, to_address STRING, value STRING, block_hash STRING, seq BIGINT""",
     position="block_number",
-    lookup="tx_hash",
 )
 
 _HEADER_COLUMNS = ["seq", "chain_id", "number", "hash"]
@@ -29,27 +28,34 @@ def advance_tips(transaction: Transaction, headers: DataFrame) -> DataFrame:
     previous = transaction.before.read(TIPS).withColumnRenamed("tip", "previous_tip")
     tips = chain_tips(headers).join(previous, "chain_id", "full")
     tips = pin(tips.selectExpr("chain_id", "greatest(tip, previous_tip) AS tip", "previous_tip"))
-    transaction.replace(TIPS, tips.hint("rebalance"))
+    transaction.replace(TIPS, tips)
     return tips
 
 
-def chain_feed(headers: DataFrame, decoded: DataFrame) -> DataFrame:
-    """Streams of headers and of decoded logs as one, so that a batch of both is merged in one transaction."""
-    return headers.select(*_HEADER_COLUMNS).unionByName(decoded.select(*_LOG_COLUMNS), allowMissingColumns=True)
+def chain_feed(headers: DataFrame, decoded: DataFrame) -> dict[str, DataFrame]:
+    """Streams of headers and of decoded logs, as a feed whose batches `ChainUpdate.record` takes."""
+    return {"headers": headers.select(*_HEADER_COLUMNS), "logs": decoded.select(*_LOG_COLUMNS)}
 
 
 @dataclass(frozen=True)
 class ChainUpdate:
-    """One batch of a `chain_feed`, and the store as it was before."""
+    """One batch of a `chain_feed`, and the transaction that merges it."""
 
-    before: Snapshot
+    transaction: Transaction
     new_headers: DataFrame
     new_logs: DataFrame
 
     @classmethod
-    def record(cls, transaction: Transaction, batch: DataFrame) -> "ChainUpdate":
-        headers, logs = transaction.add_either(batch, F.expr("number IS NOT NULL"), SEEN_HEADERS, SEEN_LOGS)
-        return cls(transaction.before, headers.select(*_HEADER_COLUMNS), logs.select(*_LOG_COLUMNS))
+    def record(
+        cls, transaction: Transaction, headers: DataFrame, logs: DataFrame, spans: DataFrame | None = None
+    ) -> "ChainUpdate":
+        """A stream that goes on to look logs up by key must also give their `key_spans`."""
+        transaction.add_all({SEEN_HEADERS: headers, SEEN_LOGS: logs} | ({} if spans is None else {KEY_SPANS: spans}))
+        return cls(transaction, headers, logs)
+
+    @property
+    def before(self) -> Snapshot:
+        return self.transaction.before
 
     @property
     def fetched_heights(self) -> DataFrame:
@@ -75,5 +81,5 @@ class ChainUpdate:
         )
         if also_affected is not None:
             affected = affected.unionByName(also_affected)
-        keys = materialize(affected.select(*TRANSFER_KEY))
-        return materialize(self.before.read_matching(SEEN_LOGS, keys, TRANSFER_KEY)).unionByName(self.new_logs)
+        keys = materialize(affected.select(*TRANSFER_KEY, "block_number"))
+        return materialize(earlier_rows(self.transaction, SEEN_LOGS, keys, TRANSFER_KEY)).unionByName(self.new_logs)

@@ -7,9 +7,11 @@ from chainlake.functions.times import hour_start
 from chainlake.operators.logs import LOG_KEY, transfer_logs, well_formed_logs
 from chainlake.operators.monitoring import IS_NODE_CALL
 from chainlake.primitives.keyed import DELETED, first_by
+from chainlake.sources.layout import by_time
 from chainlake.sources.schemas import BLOCK_KEY, TRANSFER_KEY
 from chainlake.sources.store import Store, Table, Transaction
 from chainlake.sources.tables import stream_table
+from chainlake.streaming.keyed_state import KEY_SPANS, earlier_rows, key_spans
 from chainlake.streaming.runner import Polling, follow
 
 MAX_LOG_DELAY_SECONDS = 60
@@ -20,7 +22,6 @@ CLEAN_LOGS = Table(
     address STRING, topics ARRAY<STRING>, data STRING""",
     LOG_KEY,
     "block_number",
-    "block_hash",
 )
 # A row without a log index stands for the block's header.
 ARRIVALS = Table(
@@ -37,22 +38,25 @@ BLOCK_DELIVERY = Table(
 )
 FIRST_SIGHTINGS = Table(
     "first_sightings",
-    "tx_hash STRING, log_index INT, chain_id BIGINT, token_address STRING, received_at TIMESTAMP_NTZ, seq BIGINT",
+    """tx_hash STRING, log_index INT, chain_id BIGINT, block_number BIGINT, token_address STRING,
+    received_at TIMESTAMP_NTZ, seq BIGINT""",
     TRANSFER_KEY,
-    lookup="tx_hash",
+    "block_number",
 )
 TOKEN_WINDOWS = Table(
     "token_windows",
     "token_address STRING, window_start TIMESTAMP_NTZ, transfer_count BIGINT, transaction_count BIGINT",
     ["token_address", "window_start"],
-    lookup="window_start",
+    split=by_time("window_start", hours=24),
+)
+COUNTED_TRIES = Table(
+    "counted_tries", "event_id BIGINT, chain_id BIGINT, event_time TIMESTAMP_NTZ", split=by_time("event_time", hours=24)
 )
-COUNTED_TRIES = Table("counted_tries", "event_id BIGINT, chain_id BIGINT", position="event_id")
 ERROR_WINDOWS = Table(
     "error_windows",
     "chain_id BIGINT, window_start TIMESTAMP_NTZ, try_count BIGINT, error_count BIGINT",
     ["window_start", "chain_id"],
-    lookup="window_start",
+    split=by_time("window_start", hours=7 * 24),
 )
 
 
@@ -61,7 +65,7 @@ def stream_dedup_logs(
 ) -> DataFrame:
     """Turn the at-least-once log feed into a table that holds each well-formed log of each block once."""
     logs = well_formed_logs(stream_table(spark, data_dir, "raw_logs")).drop("received_at")
-    feed = logs.withColumnRenamed("seq", "first_seq")
+    feed = {"logs": logs.withColumnRenamed("seq", "first_seq"), "spans": key_spans(logs, "block_hash")}
     return follow(feed, Store(spark, store_dir), merge_logs, CLEAN_LOGS, polling)
 
 
@@ -81,9 +85,10 @@ def stream_token_windows(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, polling: Polling | None = None
 ) -> DataFrame:
     """Count each token's transfers and transactions by the hour in which they first arrived."""
-    feed = transfer_logs(stream_table(spark, data_dir, "raw_logs")).select(
-        *TRANSFER_KEY, "token_address", "received_at", "seq"
+    transfers = transfer_logs(stream_table(spark, data_dir, "raw_logs")).select(
+        *TRANSFER_KEY, "block_number", "token_address", "received_at", "seq"
     )
+    feed = {"transfers": transfers, "spans": key_spans(transfers)}
     return follow(feed, Store(spark, store_dir), merge_sightings, TOKEN_WINDOWS, polling)
 
 
@@ -100,11 +105,13 @@ def stream_rpc_error_rates(
     return windows.selectExpr("*", "error_count / try_count AS error_rate")
 
 
-def merge_logs(transaction: Transaction, logs: DataFrame) -> None:
+def merge_logs(transaction: Transaction, logs: DataFrame, spans: DataFrame) -> None:
     """Write the logs that are new, or were fetched earlier than the copy in the table."""
-    known = transaction.before.read_matching(CLEAN_LOGS, logs, LOG_KEY).selectExpr(*LOG_KEY, "first_seq AS known_seq")
-    earliest = first_by(logs, LOG_KEY, "first_seq").join(known, LOG_KEY, "left")
-    transaction.add(CLEAN_LOGS, earliest.where("(known_seq <= first_seq) IS NOT TRUE").drop("known_seq"))
+    transaction.add(KEY_SPANS, spans)
+    known = earlier_rows(transaction, CLEAN_LOGS, logs, LOG_KEY)
+    known_seqs = known.selectExpr(*LOG_KEY, "first_seq AS seq")
+    earliest = first_by(logs, LOG_KEY, "first_seq").join(known_seqs, LOG_KEY, "left")
+    transaction.add(CLEAN_LOGS, earliest.where("(seq <= first_seq) IS NOT TRUE").drop("seq"), moved_from=known)
 
 
 def merge_arrivals(transaction: Transaction, arrivals: DataFrame) -> None:
@@ -129,7 +136,7 @@ def merge_arrivals(transaction: Transaction, arrivals: DataFrame) -> None:
     transaction.add(BLOCK_DELIVERY, blocks.withColumn("state", F.expr(state)))
 
 
-def merge_sightings(transaction: Transaction, transfers: DataFrame) -> None:
+def merge_sightings(transaction: Transaction, transfers: DataFrame, spans: DataFrame) -> None:
     """Count the batch's transactions again, less what they counted before: a late copy can move a transfer."""
 
     def counts(sightings: DataFrame, sign: int) -> DataFrame:
@@ -138,15 +145,17 @@ def merge_sightings(transaction: Transaction, transfers: DataFrame) -> None:
             F.expr(f"{sign} * count(DISTINCT tx_hash, chain_id) AS transaction_count"),
         )
 
-    old = transaction.before.read_matching(FIRST_SIGHTINGS, transfers, ["tx_hash", "chain_id"])
-    new = transaction.add(FIRST_SIGHTINGS, first_by(transfers.unionByName(old), TRANSFER_KEY, "received_at", "seq"))
+    transaction.add(KEY_SPANS, spans)
+    old = earlier_rows(transaction, FIRST_SIGHTINGS, transfers, ["tx_hash", "chain_id"])
+    firsts = first_by(transfers.unionByName(old), TRANSFER_KEY, "received_at", "seq")
+    new = transaction.add(FIRST_SIGHTINGS, firsts, moved_from=old)
     windows = _added_up(transaction, TOKEN_WINDOWS, counts(new, 1).union(counts(old, -1)))
     transaction.add(TOKEN_WINDOWS, windows.withColumn(DELETED, F.expr("transfer_count = 0")))
 
 
 def merge_tries(transaction: Transaction, tries: DataFrame) -> None:
     """Add the tries that have not been counted yet to the four windows that hold each."""
-    key = ["event_id", "chain_id"]
+    key = ["event_id", "chain_id", "event_time"]
     counted = transaction.before.read_matching(COUNTED_TRIES, tries, key)
     new = transaction.add(COUNTED_TRIES, tries.distinct().join(counted, key, "left_anti"))
     gains = (

@@ -18,7 +18,7 @@ from chainlake.primitives.running import with_dense_ids
 from chainlake.sources.node import GET_BLOCK, GET_LOGS, GET_TIP, Nodes
 from chainlake.sources.schemas import HEIGHT_KEY
 from chainlake.sources.scratch import materialize, pin, scratch_scope
-from chainlake.sources.tables import append_to_table, create_missing_tables, read_table, read_tables
+from chainlake.sources.tables import append_to_table, create_missing_tables, read_feed, read_table, read_tables
 from chainlake.streaming.runner import Polling
 
 log = logging.getLogger(__name__)
@@ -62,11 +62,11 @@ def _catch_up(spark: SparkSession, data_dir: str, nodes: Nodes) -> None:
 
     ahead = expand_ranges(ranges.selectExpr("chain_id", "range_start AS low", "tip AS high"), "number")
     wanted = tried = materialize(
-        ahead.join(in_reach(read_table(spark, data_dir, "raw_blocks")), HEIGHT_KEY, "left_anti")
+        ahead.join(in_reach(read_feed(spark, data_dir, "raw_blocks")), HEIGHT_KEY, "left_anti")
     )
     while True:
         _land_heights(nodes, wanted, data_dir)
-        current = current_headers(in_reach(read_table(spark, data_dir, "raw_blocks")))
+        current = current_headers(in_reach(read_feed(spark, data_dir, "raw_blocks")))
         doubtful = indexer.contradicted_heights(in_reach(blocks), current)
         around = doubtful.withColumn("number", F.expr(f"explode(sequence(number - {LOOK_BACK}, number + 1))"))
         wanted = materialize(in_reach(around).distinct().join(tried, HEIGHT_KEY, "left_anti"))

@@ -1,4 +1,11 @@
-"""Keeping the rebuilt tables up to date as the journal grows."""
+"""Keeping the rebuilt tables up to date as the journal grows.
+
+A stored row sums up all calls that have reached it, so calls that arrive in order are folded into the rows themselves,
+and no earlier call is read. Only when a chain gets a late or repeated call are the rows that its batch can reach
+derived from their own past calls again, among which the late one takes its true place.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,20 +14,24 @@ from chainlake.operators import journal
 from chainlake.plans.journal import REPLAYED_BLOCKS, REPLAYED_TRANSFERS
 from chainlake.primitives.concurrency import concurrently
 from chainlake.primitives.keyed import difference
-from chainlake.primitives.ranges import MAX_POSITION
+from chainlake.primitives.ranges import MAX_POSITION, extent, within_ranges
+from chainlake.sources.layout import by_time
 from chainlake.sources.schemas import HEIGHT_KEY, SCHEMAS, TRANSFER_KEY
-from chainlake.sources.scratch import materialize
+from chainlake.sources.scratch import materialize, pin
 from chainlake.sources.store import Snapshot, Store, Table, Transaction
 from chainlake.sources.tables import stream_table
+from chainlake.streaming.keyed_state import KEY_SPANS, earlier_rows, key_spans
 from chainlake.streaming.runner import Polling, follow
 
 # The calls so far: those that name one row or height, and those that reach a range of heights.
-ROW_CALLS = Table("row_calls", SCHEMAS["store_calls"], position="height", lookup="tx_hash")
-RANGE_CALLS = Table("range_calls", SCHEMAS["store_calls"], position="seq")
+ROW_CALLS = Table("row_calls", SCHEMAS["store_calls"], position="height")
+RANGE_CALLS = Table("range_calls", SCHEMAS["store_calls"], split=by_time("called_at", hours=7 * 24))
 # The heights with a canonical block that is not final yet.
 OPEN_HEIGHTS = Table("open_heights", "number BIGINT, chain_id BIGINT", HEIGHT_KEY, "number")
+LAST_CALLS = Table("last_calls", "chain_id BIGINT, last_seq BIGINT")
 
 _IS_RANGE_CALL = f"op IN {('mark_finalized', *journal.CUTS)}"
+_IS_ABOUT_BLOCK = "op IN ('save_block', 'mark_processed')"
 _HEIGHT = ["height", "chain_id"]
 
 
@@ -29,57 +40,122 @@ def stream_journal_snapshot(
 ) -> DataFrame:
     """Apply new journal calls to the last snapshot of both tables at once. Returns their counts per height."""
     calls = journal.usable_calls(stream_table(spark, data_dir, "store_calls"), *journal.ARGUMENTS)
+    feed = {"calls": calls, "spans": key_spans(calls.where("op = 'save_transfer'"), height="height")}
     store = Store(spark, store_dir)
-    blocks = follow(calls, store, merge_calls, REPLAYED_BLOCKS, polling)
+    blocks = follow(feed, store, merge_calls, REPLAYED_BLOCKS, polling)
     return journal.height_summary(blocks, store.read(REPLAYED_TRANSFERS))
 
 
-def merge_calls(transaction: Transaction, calls: DataFrame) -> None:
-    """Work out the rows that the new calls can reach, and write what changes. The rest is left alone.
+def merge_calls(transaction: Transaction, calls: DataFrame, spans: DataFrame) -> None:
+    """Work out the rows that the new calls can reach, and write what changes. The rest is left alone."""
+    before, spark = transaction.before, calls.sparkSession
+    chains = pin(extent(calls, "chain_id", "seq").join(before.read(LAST_CALLS), "chain_id", "full"))
+    late, in_order = chains.where("low <= last_seq"), chains.where("low > last_seq OR last_seq IS NULL")
+    if not late.isEmpty():
+        calls = calls.join(within_ranges(before.read(RANGE_CALLS), late, "chain_id", "seq"), "seq", "left_anti")
+    history = {RANGE_CALLS: calls.where(_IS_RANGE_CALL), ROW_CALLS: calls.where(f"NOT {_IS_RANGE_CALL}")}
 
-    Those rows are derived from their own past calls, not their last state, so a late call takes its true place.
-    """
+    def apply_calls() -> None:
+        transaction.add(KEY_SPANS, spans)
+        for some_chains, apply in ((in_order, _advance), (late, _replay)):
+            if not some_chains.isEmpty():
+                apply(transaction, calls.join(some_chains, "chain_id", "left_semi"))
+
+    concurrently(
+        spark,
+        apply_calls,
+        lambda: transaction.add_all(history),
+        lambda: transaction.replace(LAST_CALLS, chains.selectExpr("chain_id", "greatest(high, last_seq) AS last_seq")),
+    )
+
+
+def _advance(transaction: Transaction, calls: DataFrame) -> None:
+    """Fold calls that follow all earlier ones into the stored rows that they name, cut off or finalize."""
     before = transaction.before
-    if before.version:
-        calls = calls.join(before.read_matching(RANGE_CALLS, calls, ["seq", "chain_id"]), "seq", "left_anti")
-    range_calls, row_calls = transaction.add_either(calls, F.expr(_IS_RANGE_CALL), RANGE_CALLS, ROW_CALLS)
-    calls = row_calls.unionByName(range_calls)
-    if before.version:
-        calls = _with_related_calls(before, calls)
+    if not before.holds(LAST_CALLS):
+        _rewrite(transaction, calls, lambda _: journal.replay_blocks(calls), lambda _: journal.replay_transfers(calls))
+        return
+    cut_off = pin(_above_cuts(calls))
+    maturing = before.read_ranges(OPEN_HEIGHTS, _below_bounds(calls))
+    _rewrite(
+        transaction,
+        calls,
+        lambda blocks: journal.advance_blocks(blocks, calls),
+        lambda transfers: journal.advance_transfers(transfers, calls),
+        more_heights=maturing.union(before.read_ranges(REPLAYED_BLOCKS, cut_off).select(*HEIGHT_KEY)),
+        more_transfers=before.read_ranges(REPLAYED_TRANSFERS, cut_off),
+    )
+
+
+def _replay(transaction: Transaction, calls: DataFrame) -> None:
+    calls = _with_related_calls(transaction, calls)
+    _rewrite(transaction, calls, lambda _: journal.replay_blocks(calls), lambda _: journal.replay_transfers(calls))
+
+
+def _rewrite(
+    transaction: Transaction,
+    calls: DataFrame,
+    new_blocks: Callable[[DataFrame], DataFrame],
+    new_transfers: Callable[[DataFrame], DataFrame],
+    more_heights: DataFrame | None = None,
+    more_transfers: DataFrame | None = None,
+) -> None:
+    """Put new rows in place of the stored ones that the calls name, and of any more that they reach."""
+    before = transaction.before
+
+    def exchange(table: Table, old: DataFrame, new: DataFrame) -> None:
+        transaction.add(table, difference(old, new, table.key) if before.has_rows(table) else new, moved_from=old)
 
-    def merge_blocks() -> None:
-        heights = calls.where("op = 'save_block'").selectExpr("height AS number", "chain_id")
-        blocks = materialize(journal.replay_blocks(calls))
-        still_open = blocks.where("is_canonical AND status = 'PENDING'").select(*HEIGHT_KEY).distinct()
-        for table, rows in ((REPLAYED_BLOCKS, blocks), (OPEN_HEIGHTS, still_open)):
-            transaction.add(table, difference(before.read_matching(table, heights, HEIGHT_KEY), rows, table.key))
+    def rewrite_blocks() -> None:
+        heights = calls.where(_IS_ABOUT_BLOCK).selectExpr("height AS number", "chain_id")
+        heights = heights if more_heights is None else heights.union(more_heights)
+        old = materialize(before.read_matching(REPLAYED_BLOCKS, heights, HEIGHT_KEY))
+        new = materialize(new_blocks(old))
+        concurrently(
+            calls.sparkSession,
+            lambda: exchange(REPLAYED_BLOCKS, old, new),
+            lambda: exchange(OPEN_HEIGHTS, _open_heights(old), _open_heights(new)),
+        )
 
-    def merge_transfers() -> None:
-        old = before.read_matching(REPLAYED_TRANSFERS, calls.where("op = 'save_transfer'"), TRANSFER_KEY)
-        transaction.add(REPLAYED_TRANSFERS, difference(old, journal.replay_transfers(calls), TRANSFER_KEY))
+    def rewrite_transfers() -> None:
+        saves = calls.where("op = 'save_transfer'").withColumnRenamed("height", "block_number")
+        old = earlier_rows(transaction, REPLAYED_TRANSFERS, saves, TRANSFER_KEY)
+        old = materialize(old if more_transfers is None else old.unionByName(more_transfers).distinct())
+        exchange(REPLAYED_TRANSFERS, old, materialize(new_transfers(old)))
 
-    concurrently(calls.sparkSession, merge_blocks, merge_transfers)
+    concurrently(calls.sparkSession, rewrite_blocks, rewrite_transfers)
 
 
-def _with_related_calls(before: Snapshot, calls: DataFrame) -> DataFrame:
+def _with_related_calls(transaction: Transaction, calls: DataFrame) -> DataFrame:
     """The new calls, all saves of the rows that they can reach, and the range calls since those saves.
 
     A finalization reaches only the open heights. If it comes late, it also reaches what later rollbacks have hit.
     """
-    finalizations = calls.where("op = 'mark_finalized'")
-    cuts = calls.unionByName(_range_calls_since(before, finalizations)).where(f"op IN {journal.CUTS}")
-    above_cuts = cuts.groupBy("chain_id").agg(F.expr("min(height) + 1 AS low"), F.lit(MAX_POSITION).alias("high"))
-    below_bounds = finalizations.groupBy("chain_id").agg(F.lit(-MAX_POSITION).alias("low"), F.expr("max(height) high"))
-
-    reached = materialize(calls.unionByName(before.read_ranges(ROW_CALLS, above_cuts)))
-    is_about_block = "op IN ('save_block', 'mark_processed')"
-    heights = reached.where(is_about_block).select(*_HEIGHT).union(before.read_ranges(OPEN_HEIGHTS, below_bounds))
-    of_blocks = before.read_matching(ROW_CALLS, heights, _HEIGHT).where(is_about_block)
-    of_transfers = before.read_matching(ROW_CALLS, reached.where("op = 'save_transfer'"), TRANSFER_KEY)
+    before = transaction.before
+    cuts = calls.unionByName(_range_calls_since(before, calls.where("op = 'mark_finalized'")))
+    reached = materialize(calls.unionByName(before.read_ranges(ROW_CALLS, _above_cuts(cuts))))
+    maturing = before.read_ranges(OPEN_HEIGHTS, _below_bounds(calls))
+    heights = reached.where(_IS_ABOUT_BLOCK).select(*_HEIGHT).union(maturing)
+    of_blocks = before.read_matching(ROW_CALLS, heights, _HEIGHT).where(_IS_ABOUT_BLOCK)
+    of_transfers = earlier_rows(transaction, ROW_CALLS, reached.where("op = 'save_transfer'"), TRANSFER_KEY)
     related = materialize(calls.unionByName(of_blocks).unionByName(of_transfers.where("op = 'save_transfer'")))
     return related.unionByName(materialize(_range_calls_since(before, related)))
 
 
+def _open_heights(blocks: DataFrame) -> DataFrame:
+    return blocks.where("is_canonical AND status = 'PENDING'").select(*HEIGHT_KEY).distinct()
+
+
+def _above_cuts(calls: DataFrame) -> DataFrame:
+    cuts = calls.where(f"op IN {journal.CUTS}").groupBy("chain_id")
+    return cuts.agg(F.expr("try_add(min(height), 1) AS low"), F.lit(MAX_POSITION).alias("high"))
+
+
+def _below_bounds(calls: DataFrame) -> DataFrame:
+    finalizations = calls.where("op = 'mark_finalized'").groupBy("chain_id")
+    return finalizations.agg(F.lit(-MAX_POSITION).alias("low"), F.expr("max(height) AS high"))
+
+
 def _range_calls_since(before: Snapshot, calls: DataFrame) -> DataFrame:
     since = calls.groupBy("chain_id").agg(F.expr("min(seq) AS low"), F.lit(MAX_POSITION).alias("high"))
-    return before.read_ranges(RANGE_CALLS, since)
+    return within_ranges(before.read(RANGE_CALLS), since, "chain_id", "seq")

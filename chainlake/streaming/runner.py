@@ -2,16 +2,21 @@
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field
-from threading import Event
+from threading import Event, Thread
+from uuid import uuid4
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from chainlake.sources.scratch import scratch_scope
-from chainlake.sources.store import Store, Table, Transaction
+from chainlake.primitives.keyed import stacked
+from chainlake.sources.scratch import materialize_observed, scratch_scope
+from chainlake.sources.store import Store, Table
+from chainlake.streaming.keyed_state import disk_backed_state
 
 log = logging.getLogger(__name__)
 
@@ -21,16 +26,22 @@ MIN_POLL_SECONDS = 1
 MAX_PAUSE_INTERVALS = 16
 # How long a batch that is under way may take to finish after the signal to stop.
 GRACE_SECONDS = 60
+DEFAULT_DEADLINE_SECONDS = 300
 
-Merge = Callable[[Transaction, DataFrame], None]
+_PART = "_feed_part"
 
 
 @dataclass
 class Polling:
-    """Continuous mode: look for new files every `seconds` until `stop` is set."""
+    """Continuous mode: look for new files every `seconds` until `stop` is set.
+
+    A batch that takes longer than `deadline_seconds` is cancelled and tried again. Each further try gets twice as
+    long, so that a batch which is merely large does get through.
+    """
 
     seconds: float = DEFAULT_POLL_SECONDS
     stop: Event = field(default_factory=Event)
+    deadline_seconds: float = DEFAULT_DEADLINE_SECONDS
 
     def __post_init__(self) -> None:
         self.seconds = max(self.seconds, MIN_POLL_SECONDS)
@@ -39,36 +50,103 @@ class Polling:
         return self.seconds * min(2 ** max(failures - 1, 0), MAX_PAUSE_INTERVALS)
 
 
-def follow(feed: DataFrame, store: Store, merge: Merge, table: Table, polling: Polling | None = None) -> DataFrame:
+def follow(
+    feed: DataFrame | Mapping[str, DataFrame],
+    store: Store,
+    merge: Callable[..., None],
+    table: Table,
+    polling: Polling | None = None,
+) -> DataFrame:
     """Merge each batch of the feed into the store, and return `table`, the stream's main output, at the end.
 
-    The stream's progress is kept in the store's folder, so a store belongs to one stream.
+    `merge` gets a transaction and the batch. A feed of several named streams, which may be stateful, has a batch of
+    each merged at once, as keyword arguments. The stream's progress and state are kept in the store's folder, so a
+    store belongs to one stream.
     """
-    last_batch = store.snapshot().last_batch
+    spark, last_batch = store.spark, store.snapshot().last_batch
     if last_batch and not last_batch.startswith(f"{table.name}/"):
         raise ValueError(f"{store.root} belongs to another stream, whose last batch was {last_batch}")
+    deadline = _Deadline(spark, polling.deadline_seconds).enforced if polling else nullcontext
 
     def merge_once(rows: DataFrame, batch_id: int) -> None:
         # Spark replays a batch if it stopped between the merge and its own bookkeeping. The commit knows it.
-        batch = f"{table.name}/{store.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{batch_id}"
-        if store.snapshot().last_batch != batch:
-            with scratch_scope(store.spark), store.transaction(batch) as transaction:
+        batch = f"{table.name}/{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{batch_id}"
+        if store.snapshot().last_batch == batch:
+            # Its rows are computed all the same, for the sake of the stream's state.
+            rows.write.format("noop").mode("append").save()
+            return
+        with deadline(), scratch_scope(spark), store.transaction(batch) as transaction:
+            if isinstance(feed, DataFrame):
                 merge(transaction, rows)
-            log.info("committed batch %d of %s as version %d", batch_id, table.name, transaction.after.version)
+            else:
+                merge(transaction, **_separated(rows, feed, spark))
+        log.info("committed batch %d of %s as version %d", batch_id, table.name, transaction.after.version)
 
-    writer = feed.writeStream.option("checkpointLocation", f"{store.root}/_progress").foreachBatch(merge_once)
+    stream = feed if isinstance(feed, DataFrame) else _combined(feed)
+    writer = stream.writeStream.queryName(store.root).outputMode("update").foreachBatch(merge_once)
+    writer = writer.option("checkpointLocation", f"{store.root}/_progress")
     if polling:
         _poll(writer.trigger(processingTime=f"{polling.seconds} seconds"), store, polling)
     else:
-        writer.trigger(availableNow=True).start().awaitTermination()
+        _start(writer.trigger(availableNow=True), spark).awaitTermination()
     return store.read(table)
 
 
+class _Deadline:
+    """Cancels the Spark jobs of a batch that is overdue, by a tag that they all carry. That fails the batch."""
+
+    def __init__(self, spark: SparkSession, seconds: float):
+        self._context, self._seconds, self._misses = spark.sparkContext, seconds, 0
+
+    @contextmanager
+    def enforced(self) -> Iterator[None]:
+        tag, has_ended = f"chainlake-batch-{uuid4().hex}", Event()
+        watchdog = Thread(target=self._watch, args=(tag, has_ended), daemon=True)
+        self._context.addJobTag(tag)
+        self._context.setInterruptOnCancel(True)
+        watchdog.start()
+        try:
+            yield
+        finally:
+            has_ended.set()
+            watchdog.join()
+            self._context.removeJobTag(tag)
+        self._misses = 0
+
+    def _watch(self, tag: str, has_ended: Event) -> None:
+        if has_ended.wait(seconds := self._seconds * 2**self._misses):
+            return
+        self._misses += 1
+        log.warning("ALERT: a batch has passed its deadline of %g seconds and is cancelled", seconds)
+        # The batch may be between two jobs, so once is not enough.
+        while not has_ended.wait(0.1):
+            self._context.cancelJobsWithTag(tag)
+
+
+def _combined(parts: Mapping[str, DataFrame]) -> DataFrame:
+    return stacked(*(part.withColumn(_PART, F.lit(name)) for name, part in parts.items()))
+
+
+def _separated(batch: DataFrame, parts: Mapping[str, DataFrame], spark: SparkSession) -> dict[str, DataFrame]:
+    """Compute a batch once, and read its parts back in the caller's session, whose joins can split hot keys.
+
+    A part without rows is marked as such, so that Spark drops the steps that depend on it.
+    """
+    is_of = {name: F.col(_PART) == name for name in parts}
+    rows, counts = materialize_observed(batch, spark, **{name: F.count_if(test) for name, test in is_of.items()})
+    return {name: rows.where(is_of[name] if counts[name] else "false").select(parts[name].columns) for name in parts}
+
+
+def _start(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    with disk_backed_state(spark):
+        return writer.start()
+
+
 def _poll(writer: DataStreamWriter, store: Store, polling: Polling) -> None:
     """Keep the query alive. A failed batch leaves no trace, so it is tried again until it succeeds."""
     failures, failed_version = 0, None
     while not polling.stop.is_set():
-        query = writer.start()
+        query = _start(writer, store.spark)
         try:
             _run_until_stopped(query, store, polling.stop)
             return

@@ -1,140 +1,254 @@
-"""The whole service: indexer, finalizer and lag watch. New headers, logs or node answers start a cycle."""
+"""The whole service: indexer, finalizer and lag watch. New headers, logs or node answers start a cycle.
+
+A cycle files what has arrived by chain and height, and makes an index run over the heights that are due. It reads
+only those, and looks for re-mined transfers only where the stream's keyed state has seen them, so its cost does not
+grow with the history.
+
+The first cycle catches up on the raw feeds alone. The node's answers then extend them: they count as fetched after
+every raw row, and the service holds every height from there up to their newest word, however they are batched.
+"""
 
-import hashlib
-import json
 import time
+from collections.abc import Mapping
+from contextlib import nullcontext
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.functions.times import utc_now
-from chainlake.operators import rpc, service_log
+from chainlake.operators import indexer, reads, rpc, service_log
+from chainlake.operators.headers import current_hashes
+from chainlake.operators.logs import with_signature
 from chainlake.operators.monitoring import service_status
+from chainlake.operators.settings import with_settings
+from chainlake.plans import ingestion
 from chainlake.plans.indexing import RUN_REPORTS, RunStart, run_index
 from chainlake.primitives.concurrency import concurrently
-from chainlake.primitives.keyed import greatest_id
-from chainlake.primitives.ranges import MAX_POSITION
+from chainlake.primitives.keyed import greatest_id, stacked
+from chainlake.primitives.ranges import MAX_POSITION, extent, within_ranges
 from chainlake.primitives.running import with_dense_ids
+from chainlake.sources.layout import with_topic0
+from chainlake.sources.schemas import BLOCK_KEY, HEIGHT_KEY
 from chainlake.sources.scratch import pin, scratch_scope
-from chainlake.sources.store import BLOCKS, RUN_EVENTS, TIP_POLLS, TRANSFERS, Snapshot, Table, Transaction
-from chainlake.sources.tables import read_tables, seeded_store, stream_table
+from chainlake.sources.store import BLOCKS, RUN_EVENTS, TIP_POLLS, TRANSFERS, Snapshot, Store, Table, Transaction
+from chainlake.sources.tables import read_table, seeded_store, stream_reader, stream_table
+from chainlake.streaming.keyed_state import KEY_SPANS, heights_of, key_spans
+from chainlake.streaming.lag_watch import LAG_ALERTS, watch_store, watching_lag
+from chainlake.streaming.landing import LANDED_HEADERS, LANDED_LOGS, file_feeds
+from chainlake.streaming.progress import ProgressLog
 from chainlake.streaming.runner import Polling, follow
 
-# What spares a cycle the reading of whole tables. A chain's last processed block and all that await finality lie
-# at `open_from` or above. That and `last_block_id` hold only for the block table that `blocks_state` names.
+# What spares a cycle the reading of whole tables. The service has indexed a chain from `indexed_from` up, has gone by
+# the node's answers from `followed_from` up, and has taken back its own blocks from `rewound_from` up. The last
+# processed block and all that await finality lie at `open_from` or above.
 PROGRESS = Table(
     "service_progress",
-    """chain_id BIGINT, landed_tip BIGINT, poll STRUCT<response_id: BIGINT, tip: BIGINT>, open_from BIGINT,
-    last_block_id BIGINT, blocks_state STRING""",
+    """chain_id BIGINT, tip BIGINT, indexed_from BIGINT, followed_from BIGINT, rewound_from BIGINT, open_from BIGINT,
+    last_processed BIGINT, last_block_id BIGINT""",
 )
+_LOWEST = ("indexed_from", "followed_from", "rewound_from", "open_from")
+_HIGHEST = ("tip", "last_processed", "last_block_id")
 
 # Each commit has its own range of ids for events and polls.
 _ID_BITS = 36
 
 
 def continuous_service(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, polling: Polling | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    polling: Polling | None = None,
+    defaults: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Catch up from the stored tables, then index, roll back, finalize and check the lag as data lands.
 
-    Finality and lag go by the tip that the node last reported, so they go on while no header arrives. Each cycle
-    commits its events and polls as the store's `run_events` and `tip_polls`, on which the monitoring jobs run, and
-    its details as RUN_REPORTS. Returns each chain's counters and gauges.
+    A chain's tip is its highest raw header or answered tip, so finality and lag go on while no header arrives.
+    `defaults` has a `start_block`, `ingestion_depth` or `safe_depth` for the chains that leave it unset. The store
+    gets `run_events` and `tip_polls`, on which the monitoring jobs run, the details of each run as RUN_REPORTS, and
+    Spark's timings of each cycle as STREAM_BATCHES. Returns each chain's counters and gauges.
     """
-    store, started_at = seeded_store(spark, store_dir, data_dir, BLOCKS, TRANSFERS), datetime.now(UTC)
-    headers = stream_table(spark, data_dir, "raw_blocks").select("chain_id", "number")
-    answers = rpc.call_outcomes(stream_table(spark, data_dir, "rpc_responses"))
-    feed = stream_table(spark, data_dir, "raw_logs").select(F.struct("*").alias("log"))
-    for name, rows in (("header", headers), ("answer", answers)):
-        feed = feed.unionByName(rows.select(F.struct("*").alias(name)), allowMissingColumns=True)
-
+    store = seeded_store(spark, store_dir, data_dir, BLOCKS, TRANSFERS)
+    service = _Service(store, data_dir, defaults or {}, ProgressLog(store), datetime.now(UTC))
     version = store.snapshot().version
-    reports = follow(feed, store, partial(run_cycle, data_dir=data_dir, started_at=started_at), RUN_REPORTS, polling)
+    with service.batches, watching_lag(store, data_dir, service.standing, polling) if polling else nullcontext():
+        reports = follow(service.feed(), store, service.run_cycle, RUN_REPORTS, polling)
     if store.snapshot().version > version:
         with scratch_scope(spark), store.transaction() as transaction:
             chains = reports.where(f"run > {version}").select("chain_id").distinct()
-            _record(transaction, service_log.stop_records(chains, utc_now()), started_at)
-    return service_status(reports, store.read(RUN_EVENTS))
+            service.record(transaction, service_log.stop_records(chains, utc_now()))
+    final = store.snapshot()
+    return service_status(
+        with_settings(final.read(PROGRESS).join(service.settings(), "chain_id", "left_semi"), service.settings()),
+        reads.store_status(final.read(BLOCKS), final.read(TRANSFERS)),
+        final.read(ingestion.NODE_ANSWERS),
+        reports,
+        watch_store(store).read(LAG_ALERTS),
+    )
 
 
-def run_cycle(transaction: Transaction, batch: DataFrame, data_dir: str, started_at: datetime) -> None:
-    """Make one index run. Settings are read afresh, so that a change takes effect without a restart.
+@dataclass(frozen=True)
+class _Service:
+    """One life of the service."""
+
+    store: Store
+    data_dir: str
+    defaults: Mapping[str, int]
+    batches: ProgressLog
+    started_at: datetime
+
+    def settings(self) -> DataFrame:
+        """Read afresh each time, so that a change takes effect without a restart."""
+        return read_table(self.store.spark, self.data_dir, "chain_settings").fillna(dict(self.defaults))
+
+    def standing(self) -> DataFrame:
+        snapshot = self.store.snapshot()
+        is_kept = _is_unchanged(snapshot, BLOCKS)
+        done = snapshot.read(PROGRESS) if is_kept else indexer.last_processed(snapshot.read(BLOCKS))
+        return with_settings(done.select("chain_id", "last_processed"), self.settings())
+
+    def feed(self) -> dict[str, DataFrame]:
+        """The raw feeds come in batches of any size, since catching up takes all that has landed."""
+        spark = self.store.spark
+        headers = stream_table(spark, self.data_dir, "raw_blocks", is_limited=False)
+        logs = stream_table(spark, self.data_dir, "raw_logs", is_limited=False)
+        responses = stream_table(spark, self.data_dir, "rpc_responses")
+        keys = (
+            with_signature(rows).selectExpr("lower(tx_hash) AS tx_hash", "chain_id", "block_number")
+            for rows in (logs, rpc.parse_logs(responses))
+        )
+        spans = key_spans(stacked(*keys, _stored_keys(self.store.snapshot())))
+        return {"headers": headers, "logs": logs, "responses": responses, "spans": spans}
+
+    def run_cycle(
+        self, transaction: Transaction, headers: DataFrame, logs: DataFrame, responses: DataFrame, spans: DataFrame
+    ) -> None:
+        spark, before, settings, began = self.store.spark, transaction.before, self.settings(), time.monotonic()
+        answered, *_ = concurrently(
+            spark,
+            lambda: ingestion.take_responses(transaction, responses),
+            lambda: ingestion.set_malformed_aside(transaction, logs),
+            lambda: file_feeds(transaction, headers, logs),
+            lambda: transaction.add(KEY_SPANS, spans),
+        )
+        landed = transaction.after
+        all_headers = rpc.extended_headers(landed.scan(LANDED_HEADERS), landed.scan(ingestion.NODE_HEADERS))
+        all_logs = rpc.extended_logs(landed.scan(LANDED_LOGS), landed.scan(ingestion.NODE_LOGS))
+
+        known, reports = before.read(PROGRESS), []
+        tips = stacked(headers.selectExpr("chain_id", "number AS tip"), answered.outcomes.select("chain_id", "tip"))
+        if not before.holds(PROGRESS):
+            feeds = landed.scan(LANDED_HEADERS), landed.scan(LANDED_LOGS)
+            reports.append(pin(run_index(transaction, settings, *feeds, quarantines=False)))
+            known = stacked(known, reports[0].selectExpr("chain_id", "first_height AS indexed_from"))
+            headers, logs = headers.limit(0), logs.limit(0)
+        if not _is_unchanged(before, BLOCKS):
+            known = stacked(known.drop("open_from", "last_processed"), _block_marks(transaction.after.read(BLOCKS)))
+        progress = pin(_per_chain(known, tips))
+
+        new_headers = rpc.extended_headers(
+            _from_mark(headers, "number", progress, "indexed_from"),
+            _from_mark(answered.headers, "number", progress, "followed_from"),
+        )
+        replaced = pin(_replaced(transaction.after, new_headers, all_headers, progress))
+        rewound = replaced.selectExpr("chain_id", "replaced_from AS rewound_from", "replaced_from - 1 AS reopened")
+        progress = pin(_reopened(progress, rewound))
+        start = RunStart(
+            tips=progress.where("tip IS NOT NULL").selectExpr("chain_id", "tip AS number"),
+            open_blocks=transaction.after.read_ranges(BLOCKS, _open_heights(progress)),
+            last_id=greatest_id(progress, "last_block_id"),
+            heights_of=partial(heights_of, landed),
+            replaced=replaced,
+            rewound=progress.select("chain_id", "rewound_from"),
+        )
+        new_logs = _from_mark(answered.logs, "block_number", progress, "followed_from")
+        new_logs = rpc.extended_logs(with_topic0(logs), new_logs)
+        feeds = all_headers, all_logs
+        reports.append(pin(run_index(transaction, settings, *feeds, start=start, new_logs=new_logs, quarantines=False)))
+
+        def record_cycle() -> None:
+            runs = [service_log.run_records(report, all_logs) for report in reports]
+            seconds, now = time.monotonic() - began, utc_now()
+            cycle = service_log.cycle_records(answered.outcomes, runs, reports[-1], self.started_at, now, seconds)
+            self.record(transaction, cycle)
+
+        concurrently(spark, record_cycle, lambda: _keep_progress(transaction, progress, reports[-1]))
+
+    def record(self, transaction: Transaction, records: DataFrame) -> None:
+        last_id = F.lit(transaction.after.version << _ID_BITS)
+        numbered = with_dense_ids(records, "event_id", service_log.RECORD_ORDER, last_id).withColumns(
+            {"poll_id": F.col("event_id"), "run_id": F.lit(service_log.run_id(self.started_at))}
+        )
+        concurrently(
+            self.store.spark,
+            lambda: transaction.add(RUN_EVENTS, numbered.where("poller IS NULL")),
+            lambda: transaction.add(TIP_POLLS, numbered.where("poller IS NOT NULL")),
+            lambda: self.batches.write(transaction),
+        )
 
-    Headers wait below the ingestion depth long after their batch, so the run takes its range of heights from
-    the landed tables. The batch moves the tips, and adds the logs that come after their block was processed.
-    """
-    spark, before, began = batch.sparkSession, transaction.before, time.monotonic()
-    settings, headers, logs = read_tables(spark, data_dir, "chain_settings", "raw_blocks", "raw_logs")
-    new_logs, new_headers, answers = (batch.where(f"{kind} IS NOT NULL").select(f"{kind}.*") for kind in batch.columns)
-    progress = pin(_advanced(before, new_headers, answers))
-    is_known = not progress.where("last_block_id IS NOT NULL").isEmpty()
-    start = RunStart(
-        tips=progress.selectExpr("chain_id", "greatest(landed_tip, poll.tip) AS number"),
-        open_blocks=before.read_ranges(BLOCKS, _upwards(progress, "open_from")),
-        last_id=greatest_id(progress, "last_block_id") if is_known else greatest_id(before.read(BLOCKS)),
-    )
-    report = pin(run_index(transaction, settings, headers, logs, start=start, new_logs=new_logs))
-    records = service_log.cycle_records(report, answers, started_at, utc_now(), time.monotonic() - began)
-    concurrently(
-        spark,
-        lambda: _record(transaction, records, started_at),
-        lambda: _keep_progress(transaction, progress, report, start.last_id),
-    )
 
+def _is_unchanged(snapshot: Snapshot, table: Table) -> bool:
+    """Whether the table is as the service's last cycle left it. Another job may have written to it since."""
+    version = snapshot.written_at(PROGRESS)
+    return version > 0 and snapshot.store.snapshot(version).folders[table.name] == snapshot.folders[table.name]
 
-def _advanced(before: Snapshot, new_headers: DataFrame, answers: DataFrame) -> DataFrame:
-    """Each chain's progress with the batch's tips. What it says of the blocks is void if another job changed them."""
-    of_blocks = (
-        F.expr(f"max(IF(blocks_state = '{_blocks_state(before)}', {name}, NULL)) AS {name}")
-        for name in ("open_from", "last_block_id")
-    )
-    polls = answers.where("tip IS NOT NULL").selectExpr("chain_id", "struct(response_id, tip) AS poll")
-    return (
-        before.read(PROGRESS)
-        .unionByName(new_headers.withColumnRenamed("number", "landed_tip"), allowMissingColumns=True)
-        .unionByName(polls, allowMissingColumns=True)
-        .groupBy("chain_id")
-        .agg(F.max("landed_tip").alias("landed_tip"), F.max("poll").alias("poll"), *of_blocks)
-    )
 
+def _stored_keys(snapshot: Snapshot) -> DataFrame:
+    """A stream that tells the keyed state of the stored transfers which the service has not written itself."""
+    folder, schema = f"{snapshot.store.root}/stored_keys", "tx_hash STRING, chain_id BIGINT, block_number BIGINT"
+    if not _is_unchanged(snapshot, TRANSFERS):
+        version = snapshot.written_at(PROGRESS)
+        unseen = snapshot.read_changed(TRANSFERS, version) if version else snapshot.read(TRANSFERS)
+        unseen.select("tx_hash", "chain_id", "block_number").write.mode("append").parquet(folder)
+    return stream_reader(snapshot.store.spark, is_limited=False).schema(schema).parquet(folder)
 
-def _keep_progress(transaction: Transaction, progress: DataFrame, report: DataFrame, last_id: Column) -> None:
-    """Work out `open_from` and `last_block_id` again from the blocks that were open or have been rolled back."""
-    reopened = progress.join(report.select("chain_id", "ancestor"), "chain_id", "left")
-    ranges = _upwards(reopened, "IF(ancestor < open_from, ancestor, open_from)")
+
+def _block_marks(blocks: DataFrame) -> DataFrame:
     last_processed = "max(IF(is_canonical AND processed_at IS NOT NULL, number, NULL))"
     first_unfinal = "min(IF(is_canonical AND status != 'FINALIZED', number, NULL))"
-    seen = (
-        transaction.after.read_ranges(BLOCKS, ranges)
-        .groupBy("chain_id")
-        .agg(
-            F.expr(f"IF({last_processed} > 0, least({last_processed}, {first_unfinal}), NULL) AS next_open_from"),
-            F.max("id").alias("id"),
-        )
-    )
-    kept = progress.join(seen, "chain_id", "left").selectExpr(
-        "chain_id",
-        "landed_tip",
-        "poll",
-        "next_open_from AS open_from",
-        "id",
-        f"'{_blocks_state(transaction.after)}' AS blocks_state",
+    return blocks.groupBy("chain_id").agg(
+        F.expr(f"IF({last_processed} > 0, least({last_processed}, {first_unfinal}), NULL) AS open_from"),
+        F.expr(f"{last_processed} AS last_processed"),
+        F.expr("max(id) AS last_block_id"),
     )
-    transaction.replace(PROGRESS, kept.withColumn("last_block_id", F.greatest("id", last_id)).hint("rebalance"))
 
 
-def _record(transaction: Transaction, records: DataFrame, started_at: datetime) -> None:
-    last_id = F.lit(transaction.after.version << _ID_BITS)
-    numbered = with_dense_ids(records, "event_id", service_log.RECORD_ORDER, last_id)
-    numbered = numbered.withColumns({"poll_id": F.col("event_id"), "run_id": F.lit(service_log.run_id(started_at))})
-    transaction.add_either(numbered, F.expr("poller IS NULL"), RUN_EVENTS, TIP_POLLS)
+def _per_chain(*parts: DataFrame) -> DataFrame:
+    """Rows of PROGRESS from several that each have some of its columns."""
+    marks = (*(F.min(name).alias(name) for name in _LOWEST), *(F.max(name).alias(name) for name in _HIGHEST))
+    return stacked(*parts).groupBy("chain_id").agg(*marks)
+
+
+def _reopened(progress: DataFrame, marks: DataFrame) -> DataFrame:
+    """Take in further marks, and lower `open_from` to their `reopened`. A null `open_from` is the lowest of all."""
+    lowered = progress.join(marks.select("chain_id", "reopened"), "chain_id", "left")
+    return _per_chain(lowered.withColumn("open_from", F.expr("IF(reopened < open_from, reopened, open_from)")), marks)
+
+
+def _open_heights(progress: DataFrame) -> DataFrame:
+    return progress.selectExpr("chain_id", f"coalesce(open_from, {-MAX_POSITION}) AS low", f"{MAX_POSITION} AS high")
+
+
+def _from_mark(rows: DataFrame, height: str, progress: DataFrame, mark: str) -> DataFrame:
+    return rows.join(progress.select("chain_id", mark), "chain_id").where(f"{height} >= {mark}").drop(mark)
 
 
-def _upwards(chains: DataFrame, low: str) -> DataFrame:
-    return chains.selectExpr("chain_id", f"coalesce({low}, {-MAX_POSITION}) AS low", f"{MAX_POSITION} AS high")
+def _replaced(snapshot: Snapshot, new_headers: DataFrame, all_headers: DataFrame, progress: DataFrame) -> DataFrame:
+    """Per chain, the lowest processed height to which the batch has brought another block, as `replaced_from`."""
+    tops = progress.selectExpr("chain_id", "last_processed AS replaced_to")
+    touched = new_headers.join(tops, "chain_id").where("number <= replaced_to").select(*HEIGHT_KEY, "replaced_to")
+    reach = pin(extent(touched, "chain_id", "number"))
+    current = current_hashes(within_ranges(all_headers, reach, "chain_id", "number"))
+    unstored = current.join(snapshot.read_ranges(BLOCKS, reach).where("is_canonical"), BLOCK_KEY, "left_anti")
+    lost = touched.join(unstored, HEIGHT_KEY, "left_semi")
+    return lost.groupBy("chain_id", "replaced_to").agg(F.min("number").alias("replaced_from"))
 
 
-def _blocks_state(snapshot: Snapshot) -> str:
-    return hashlib.sha256(json.dumps(snapshot.parts(BLOCKS)).encode()).hexdigest()
+def _keep_progress(transaction: Transaction, progress: DataFrame, report: DataFrame) -> None:
+    """Work out the marks again from the blocks that were open or have been rolled back."""
+    began = (f"first_height AS {name}" for name in ("indexed_from", "followed_from"))
+    progress = pin(_reopened(progress, report.selectExpr("chain_id", "ancestor AS reopened", *began)))
+    marks = _block_marks(transaction.after.read_ranges(BLOCKS, _open_heights(progress)))
+    transaction.replace(PROGRESS, _per_chain(progress.drop("open_from", "last_processed"), marks))

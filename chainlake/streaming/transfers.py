@@ -8,10 +8,14 @@ from chainlake.operators.logs import transfer_logs, with_checksums
 from chainlake.operators.settings import DEFAULT_DEPTH, watched
 from chainlake.operators.tokens import IS_REAL_ACCOUNT, legs
 from chainlake.primitives.keyed import DELETED, difference, exact_sums, first_by
+from chainlake.primitives.ranges import points
+from chainlake.sources import layout
 from chainlake.sources.schemas import TRANSFER_ADDRESSES, TRANSFER_HEIGHT, TRANSFER_KEY
+from chainlake.sources.scratch import materialize
 from chainlake.sources.store import Store, Table, Transaction
 from chainlake.sources.tables import read_table, stream_table
 from chainlake.streaming.chain_state import SEEN_LOGS, ChainUpdate, advance_tips, chain_feed
+from chainlake.streaming.keyed_state import key_spans
 from chainlake.streaming.runner import Polling, follow
 
 LIVE_TRANSFERS = Table(
@@ -20,13 +24,16 @@ LIVE_TRANSFERS = Table(
     from_address STRING, to_address STRING, value STRING, is_canonical BOOLEAN""",
     TRANSFER_KEY,
     "block_number",
-    "tx_hash",
+    ["tx_hash"],
 )
+# What each account gained or lost in the bucket of heights from `first_height`. Its balance is the sum of these rows.
+# With a single row per account, the few hundred accounts of a block would have a batch rewrite most of the table.
 LIVE_BALANCES = Table(
     "live_balances",
-    "chain_id BIGINT, token_address STRING, account STRING, balance STRING",
-    ["account", "token_address", "chain_id"],
-    lookup="account",
+    "chain_id BIGINT, token_address STRING, account STRING, first_height BIGINT, balance STRING",
+    ["account", "token_address", "chain_id", "first_height"],
+    "first_height",
+    ["account"],
 )
 CREDITS = Table(
     "credits",
@@ -34,7 +41,7 @@ CREDITS = Table(
     deposit_address STRING, value STRING""",
     TRANSFER_KEY,
     "block_number",
-    "tx_hash",
+    ["tx_hash"],
 )
 
 
@@ -42,7 +49,8 @@ def stream_index_transfers(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, polling: Polling | None = None
 ) -> DataFrame:
     """Decode arriving logs, store each transfer once, and keep its canonical flag in step with forks."""
-    feed = chain_feed(*_streams(spark, data_dir))
+    headers, decoded = _streams(spark, data_dir)
+    feed = chain_feed(headers, decoded) | {"spans": key_spans(decoded)}
     return follow(feed, Store(spark, store_dir), merge_transfers, LIVE_TRANSFERS, polling)
 
 
@@ -51,7 +59,8 @@ def stream_token_balances(
 ) -> DataFrame:
     """Keep live balances that take back the transfers of replaced blocks and count re-mined ones once."""
     feed = chain_feed(*_streams(spark, data_dir))
-    return follow(feed, Store(spark, store_dir), merge_balances, LIVE_BALANCES, polling)
+    by_bucket = follow(feed, Store(spark, store_dir), merge_balances, LIVE_BALANCES, polling)
+    return exact_sums(by_bucket, ["chain_id", "token_address", "account"], "balance").where("balance != '0'")
 
 
 def stream_confirmed_deposits(
@@ -60,13 +69,14 @@ def stream_confirmed_deposits(
     """Credit deposits to watched addresses once they lie twelve deep, and withdraw those a deeper fork undoes."""
     addresses = watched(read_table(spark, data_dir, "watched_addresses"), "deposit", "to_address")
     headers, decoded = _streams(spark, data_dir)
-    feed = chain_feed(headers, decoded.join(addresses, "to_address", "left_semi"))
+    deposits = decoded.join(addresses, "to_address", "left_semi")
+    feed = chain_feed(headers, deposits) | {"spans": key_spans(deposits)}
     return follow(feed, Store(spark, store_dir), merge_deposits, CREDITS, polling)
 
 
-def merge_transfers(transaction: Transaction, batch: DataFrame) -> None:
+def merge_transfers(transaction: Transaction, **batch: DataFrame) -> None:
     """A key keeps the values of its first fetch, and is canonical while any of its logs is in a current block."""
-    update = ChainUpdate.record(transaction, batch)
+    update = ChainUpdate.record(transaction, **batch)
     logs = update.logs_of_affected_keys()
     transfers = (
         with_is_winning(logs, current_hashes(update.headers_for(logs)))
@@ -77,25 +87,27 @@ def merge_transfers(transaction: Transaction, batch: DataFrame) -> None:
         )
         .select(*TRANSFER_KEY, "first_fetch.*", "is_canonical")
     )
-    transaction.add(LIVE_TRANSFERS, with_checksums(transfers))
+    transaction.add(LIVE_TRANSFERS, with_checksums(transfers), moved_from=logs)
 
 
-def merge_balances(transaction: Transaction, batch: DataFrame) -> None:
+def merge_balances(transaction: Transaction, **batch: DataFrame) -> None:
     """At each height that the batch touches, take back what counted before and add what counts now."""
-    update = ChainUpdate.record(transaction, batch)
+    update = ChainUpdate.record(transaction, **batch)
     heights = update.fetched_heights.unionByName(update.new_logs.select(*TRANSFER_HEIGHT))
     old_logs = update.before.read_matching(SEEN_LOGS, heights, TRANSFER_HEIGHT)
     taken_back = _postings(old_logs, current_hashes(update.old_headers_at(heights)), reverse=True)
     counted = _postings(old_logs.unionByName(update.new_logs), current_hashes(update.headers_for(heights)))
     postings = counted.unionByName(taken_back)
+    if update.before.has_rows(LIVE_BALANCES):
+        postings = materialize(postings)
     old_balances = update.before.read_matching(LIVE_BALANCES, postings, LIVE_BALANCES.key)
     balances = exact_sums(postings.unionByName(old_balances), LIVE_BALANCES.key, "balance")
     transaction.add(LIVE_BALANCES, balances.withColumn(DELETED, F.expr("balance = '0'")))
 
 
-def merge_deposits(transaction: Transaction, batch: DataFrame, depth: int = DEFAULT_DEPTH) -> None:
+def merge_deposits(transaction: Transaction, depth: int = DEFAULT_DEPTH, **batch: DataFrame) -> None:
     """Reassess the deposits that are new, lie at a height with a new header, or have just become deep enough."""
-    update = ChainUpdate.record(transaction, batch)
+    update = ChainUpdate.record(transaction, **batch)
     tips = advance_tips(transaction, update.new_headers)
     maturing = tips.selectExpr("chain_id", f"previous_tip - {depth} + 1 AS low", f"tip - {depth} AS high")
     logs = update.logs_of_affected_keys(update.before.read_ranges(SEEN_LOGS, maturing))
@@ -105,8 +117,9 @@ def merge_deposits(transaction: Transaction, batch: DataFrame, depth: int = DEFA
         .where(f"block_number <= tip - {depth}")
         .selectExpr(*TRANSFER_KEY, "block_number", "token_address", "to_address AS deposit_address", "value", "seq")
     )
-    credited = update.before.read_matching(CREDITS, logs, TRANSFER_KEY)
-    transaction.add(CREDITS, difference(credited, first_by(confirmed, TRANSFER_KEY, "seq").drop("seq"), TRANSFER_KEY))
+    credited = update.before.read_matching(CREDITS, logs, TRANSFER_KEY, within=points(logs, "block_number"))
+    due = first_by(confirmed, TRANSFER_KEY, "seq").drop("seq")
+    transaction.add(CREDITS, difference(credited, due, TRANSFER_KEY), moved_from=logs)
 
 
 def _streams(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -118,4 +131,6 @@ def _postings(logs: DataFrame, current: DataFrame, reverse: bool = False) -> Dat
     place = ["block_number", "log_index", "chain_id"]
     counted = first_by(in_blocks(logs, current).select(*place, *TRANSFER_ADDRESSES, "value", "seq"), place, "seq")
     signed = f"IF(is_credit = {reverse}, concat('-', value), value) AS balance"
-    return legs(counted).where(IS_REAL_ACCOUNT).selectExpr(*LIVE_BALANCES.key, signed)
+    first_height = F.expr(f"block_number - block_number % {layout.HEIGHTS_PER_BUCKET}")
+    postings = legs(counted).where(IS_REAL_ACCOUNT).withColumn("first_height", first_height)
+    return postings.selectExpr(*LIVE_BALANCES.key, signed)

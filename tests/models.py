@@ -187,7 +187,7 @@ def index(
         logs[log["chain_id"], log["block_number"], log["block_hash"]].append(log)
     for settings in chain_settings:
         chain = settings["chain_id"]
-        if chain not in nodes:
+        if chain not in (tips or nodes):
             continue
         tip = tips[chain] if tips else max(nodes[chain])
         end, bound = (

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from chainlake.operators import graph, reorgs
 from chainlake.primitives import contraction, quadrant, ranges, running
-from chainlake.sources import store
+from chainlake.sources import layout
 from chainlake.sources.schemas import SCHEMAS
 
 _ARROW_TYPES = {
@@ -80,11 +80,9 @@ def shrink_tasks(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(graph, "LINKS_PER_SALT", 3)
 
 
-def shrink_buckets(monkeypatch: pytest.MonkeyPatch, positions: int, hash_bytes: int) -> None:
-    """Make a store split small tables as it does large ones."""
-    monkeypatch.setattr(store, "UNSPLIT_BYTES", 0)
-    monkeypatch.setattr(store, "POSITIONS_PER_BUCKET", positions)
-    monkeypatch.setattr(store, "HASH_BUCKET_BYTES", hash_bytes)
+def shrink_buckets(monkeypatch: pytest.MonkeyPatch, heights: int) -> None:
+    """Make short chains span many partitions."""
+    monkeypatch.setattr(layout, "HEIGHTS_PER_BUCKET", heights)
 
 
 def run_selected(request: pytest.FixtureRequest, action: Callable[[str], object]) -> dict[str, Future]:

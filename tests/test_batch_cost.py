@@ -1,16 +1,14 @@
-"""What a small batch reads from its store does not grow with the store."""
+"""What one block of 200 transfers makes a stream read does not grow with its store or with the landed history."""
 
-from collections import Counter
 from datetime import timedelta
 
-import pyarrow.dataset as ds
 import pytest
 
 from chainlake.jobs import find_jobs
 from chainlake.operators import indexer
-from chainlake.sources import store as store_module
 from chainlake.sources.store import Store
 from tests.dirty_data import START, address, finalizer_poll, header, stored_block, stored_transfer, transfer_log
+from tests.event_log import labelled, rows_read
 from tests.support import Dataset, run_selected, shrink_buckets
 
 JOBS = find_jobs()
@@ -26,49 +24,47 @@ FIXED_TABLES = {
 def feeds(heights: range, transfers_per_block: int) -> dict[str, list[dict]]:
     logs, calls = [], []
     for n in heights:
-        calls.append(stored_block(0, n) | {"seq": 12 * n, "op": "save_block", "height": n, "called_at": START})
+        calls.append(stored_block(0, n) | {"seq": 256 * n, "op": "save_block", "height": n, "called_at": START})
         for i in range(transfers_per_block):
-            log = transfer_log(12 * n + i, header(n, n), (n, i), i, sender=(n, i), receiver="customer")
+            log = transfer_log(256 * n + i, header(n, n), (n, i), i, sender=(n, i), receiver="customer")
             logs.append(log | {"received_at": START + timedelta(seconds=n)})
-            saved = stored_transfer((n, i), "x", "y") | {"seq": 12 * n + 1 + i, "op": "save_transfer"}
+            saved = stored_transfer((n, i), "x", "y") | {"seq": 256 * n + 1 + i, "op": "save_transfer"}
             calls.append(calls[-1] | saved)
-    calls.append(calls[-1] | {"seq": 12 * heights[-1] + 11, "op": "mark_finalized", "height": heights[-1] - 3})
+    calls.append(calls[-1] | {"seq": 256 * heights[-1] + 255, "op": "mark_finalized", "height": heights[-1] - 3})
     headers, polls = [header(n, n) for n in heights], [finalizer_poll(n, n) for n in heights]
     return {"raw_blocks": headers, "raw_logs": logs, "store_calls": calls, "tip_polls": polls}
 
 
 @pytest.fixture(scope="module")
 def costs(request, spark, tmp_path_factory):
-    """Per job, the rows of all store files that one more block makes it open, on a small store and a large one."""
-    folder, opened, scan = tmp_path_factory.mktemp("costs"), Counter(), store_module._scan
-    watched: dict[str, int] = {}
+    """Per job, the rows of all files that one more block makes it read, after a short history and a long one."""
+    folder = tmp_path_factory.mktemp("costs")
 
-    def counting_scan(store, table, parts):
-        if store.snapshot().version == watched.get(store.root):
-            opened[store.root] += sum(ds.dataset(path).count_rows() for path in store_module._paths(store, parts))
-        return scan(store, table, parts)
-
-    def cost(name: str, blocks: int) -> int:
-        data = Dataset.create(folder / f"{name}-{blocks}", **FIXED_TABLES, **feeds(range(1, blocks - 12), 10))
+    def with_history(name: str, blocks: int) -> tuple[str, str]:
+        data = Dataset.create(folder / f"{name}-{blocks}", **FIXED_TABLES, **feeds(range(1, blocks), 10))
         if name == "stream_finalizer":
             data.land(stored_blocks=[stored_block(n, n) for n in range(1, blocks + 1)])
-        # A block confirms the deposits twelve below it. Like the block itself, that one has a single transfer.
-        data.land(**feeds(range(blocks - 12, blocks), 1))
         JOBS[name](spark, data.path, (store := Store(spark)).root)
-        data.land(**feeds(range(blocks, blocks + 1), 1))
-        watched[store.root] = store.snapshot().version
-        JOBS[name](spark, data.path, store.root)
-        return opened[store.root]
+        data.land(**feeds(range(blocks, blocks + 1), 200))
+        return data.path, store.root
+
+    def take_block(name: str) -> None:
+        for size, folders in zip(("small", "large"), histories[name].result()):
+            with labelled(spark, f"{name} {size}"):
+                JOBS[name](spark, *folders)
 
     with pytest.MonkeyPatch.context() as monkeypatch:
-        shrink_buckets(monkeypatch, positions=100, hash_bytes=150_000)
-        monkeypatch.setattr(store_module, "_scan", counting_scan)
+        shrink_buckets(monkeypatch, heights=100)
         monkeypatch.setattr(indexer, "MAX_REORG_DEPTH", 10)
-        # These stores hold 872 and 17,872 transfers.
-        return run_selected(request, lambda name: (cost(name, 99), cost(name, 1799)))
+        # These stores hold 880 and 17,880 transfers.
+        histories = run_selected(request, lambda name: (with_history(name, 89), with_history(name, 1789)))
+        with rows_read(spark, folder) as counts:
+            runs = run_selected(request, take_block)
+    return lambda name: runs[name].result() or (counts[f"{name} small"], counts[f"{name} large"])
 
 
 @pytest.mark.parametrize("name", FOLLOWERS)
-def test_one_block_costs_about_the_same_on_a_store_twenty_times_the_size(costs, name):
-    small, large = costs[name].result()
-    assert 0 < large <= 2 * small
+def test_one_block_costs_about_the_same_on_a_store_twenty_times_the_size(costs, name, record_property):
+    small, large = costs(name)
+    record_property("rows_read", (small, large))
+    assert 0 < large <= 1.1 * small

@@ -8,6 +8,7 @@ from chainlake.sources.store import BLOCKS, TRANSFERS, Store
 from chainlake.sources.tables import seeded_store
 from chainlake.sql_specs import load_specs
 from tests import models
+from tests.answers import logs_answer
 from tests.dirty_data import header, stored_block, stored_transfer, transfer_log, word
 from tests.support import Dataset, assert_rows, rows_of
 
@@ -177,18 +178,20 @@ def test_a_resync_equals_a_repair_height_by_height_and_is_done_once(spark, datas
     assert_rows(store.snapshot(2).read(BLOCKS), rows_of(store.snapshot(1).read(BLOCKS)))
 
 
-def test_a_resync_reports_what_it_leaves_out_and_marks_no_block_with_a_hole(spark, tmp_path):
+def test_a_resync_reports_what_it_leaves_out_and_marks_only_blocks_known_to_be_whole(spark, tmp_path):
     chain = {n: header(n, n) for n in (1, 2, 3, 4, 6, 7)}
     data = Dataset.create(
         tmp_path,
         stored_blocks=[stored_block(1, 1, "lost") | {"status": "FINALIZED"}, stored_block(2, 9)],
         raw_blocks=list(chain.values()),
         raw_logs=[transfer_log(1, chain[2], "whole"), transfer_log(2, chain[3], "after a hole", log_index=1)],
+        rpc_responses=[logs_answer(1, 1)],
     )
     store = Store(spark)
     assert [row.action for row in indexing.resync_store(spark, data.path, store.root).collect()] == ["inserted"] * 2
     assert sorted(store.read(indexing.UNSYNCED_RANGES).collect()) == [(1, 4, 5, 2), (1, 7, 9, 3)]
-    assert [row.number for row in store.read(BLOCKS).where("processed_at IS NULL").collect()] == [3]
+    unprocessed = {row.number for row in store.read(BLOCKS).where("processed_at IS NULL").collect()}
+    assert unprocessed == {3, 6}, "neither 1 nor 6 has a log, but only 1 is known to be empty"
     assert [row.id for row in store.read(BLOCKS).where("reorg_detected_at IS NOT NULL").collect()] == [1]
 
 

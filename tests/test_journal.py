@@ -1,7 +1,12 @@
 """Rebuilding the tables from the journal equals applying its calls one by one."""
 
+import pytest
+
+from chainlake.operators import journal as folds
 from chainlake.plans import journal
+from chainlake.sources.scratch import materialize
 from chainlake.sources.store import Store
+from chainlake.sources.tables import read_table
 from tests import models
 from tests.dirty_data import START, stored_transfer
 from tests.support import Dataset, assert_rows
@@ -17,6 +22,16 @@ def test_replayed_transfers(spark, dataset):
     assert_rows(journal.journal_replay_transfers(spark, dataset.path), expected)
 
 
+@pytest.mark.parametrize("share", [0.5, 0.9])
+def test_folding_later_calls_into_replayed_rows_equals_replaying_all(spark, dirty, share):
+    ordered, calls = models.in_order(dirty.rows("store_calls")), read_table(spark, dirty.path, "store_calls")
+    is_earlier, expected = calls.seq < ordered[int(share * len(ordered))]["seq"], models.replay(ordered)
+    earlier, later = calls.where(is_earlier), calls.where(~is_earlier)
+    blocks, transfers = materialize(folds.replay_blocks(earlier)), materialize(folds.replay_transfers(earlier))
+    assert_rows(folds.advance_blocks(blocks, later), expected.blocks.values())
+    assert_rows(folds.advance_transfers(transfers, later), expected.transfers.values())
+
+
 def test_a_key_that_is_deleted_and_saved_hundreds_of_times(spark, tmp_path, small_tasks):
     # The save at height 3 finds the row of height 9, so the delete above 5 still removes it.
     cycle = [("save_transfer", 9), ("save_transfer", 3), ("delete_above", 5)]

@@ -1,46 +1,78 @@
 """Published tables are plain Parquet with each row once, and the serving store answers alike however it was loaded."""
 
 import random
-from pathlib import Path
+import re
+
+from pyspark.sql import functions as F
 
 from chainlake.plans import publishing
 from chainlake.sources.store import Store
 from chainlake.sql_specs import load_specs
 from tests.dirty_data import stored_block
-from tests.support import Dataset, assert_rows, shrink_buckets
+from tests.event_log import labelled, rows_read
+from tests.support import Dataset, assert_rows, plan_of, shrink_buckets
 
 
-def published_path(store: Store, name: str) -> str:
-    (path,) = {row.path for row in store.read(publishing.PUBLISHED_MANIFEST).collect() if row.table_name == name}
-    return path
+def published_paths(store: Store, name: str) -> dict[tuple[int, int], str]:
+    manifest = store.read(publishing.PUBLISHED_MANIFEST).where(F.col("table_name") == name)
+    return {(row.chain_id, row.bucket): row.path for row in manifest.collect()}
 
 
-def test_publishing_twice_leaves_each_row_once_in_its_bucket(spark, sample, tmp_path):
-    store = Store(spark, str(tmp_path))
+def test_publishing_twice_leaves_each_row_once_in_its_bucket_and_writes_nothing(spark, sample, tmp_path):
+    store, editions = Store(spark, str(tmp_path / "a folder")), []
     for _ in range(2):
-        manifest = publishing.publish_height_buckets(spark, sample.path, store.root).collect()
-    for name in ("blocks", "transfers"):
-        assert (path := published_path(store, name)) == f"{store.root}/published_{name}"
-        assert_rows(spark.read.parquet(path).drop("bucket"), sample.rows(f"stored_{name}"))
-        listed = {Path(f"chain_id={row.chain_id}/bucket={row.bucket}") for row in manifest if row.table_name == name}
-        assert {file.parent.relative_to(path) for file in Path(path).rglob("*.parquet")} == listed
+        manifest = publishing.publish_height_buckets(spark, sample.path, store.root)
+        assert_rows(manifest, sample.query(load_specs()["publish_height_buckets"]))
+        editions.append({name: published_paths(store, name) for name in ("blocks", "transfers")})
+    assert editions[0] == editions[1]
+    for name, paths in editions[1].items():
+        assert_rows(spark.read.parquet(*paths.values()), sample.rows(f"stored_{name}"))
+        assert all(path.endswith(f"/chain={chain}/height_bucket={bucket}") for (chain, bucket), path in paths.items())
+        assert {str(file.parent) for file in tmp_path.glob(f"*/published_{name}/**/*.parquet")} == {*paths.values()}
 
 
-def test_new_rows_are_added_in_place_and_changed_ones_move_the_table(spark, tmp_path):
-    first, second, store, paths = stored_block(1, 1), stored_block(2, 20_000), Store(spark), []
-    for number, blocks in enumerate([[first], [first, second], [first | {"status": "FINALIZED"}], [], [second]]):
+def test_one_changed_row_replaces_one_bucket(spark, tmp_path):
+    first, second, store, paths = stored_block(1, 1), stored_block(2, 20_000), Store(spark), {}
+    unprocessed, uncreated = (first | {name: None} for name in ("processed_at", "created_at"))
+    steps = [
+        ([first], {0}),
+        ([first, second], {2}),
+        ([first, second | {"status": "FINALIZED"}], {2}),
+        ([unprocessed], {0}),
+        ([uncreated], {0}),
+        ([], set()),
+        ([second], {2}),
+    ]
+    for number, (blocks, rewritten) in enumerate(steps):
         data = Dataset.create(tmp_path / str(number), stored_blocks=blocks)
         assert publishing.publish_height_buckets(spark, data.path, store.root).count() == len(blocks)
-        if blocks:
-            paths.append(published_path(store, "blocks"))
-            assert_rows(spark.read.parquet(paths[-1]).drop("bucket"), blocks)
-    assert paths[0] == paths[1] and len(set(paths)) == 3
+        earlier, paths = paths, published_paths(store, "blocks")
+        assert {bucket for (_, bucket), path in paths.items() - earlier.items()} == rewritten
+        assert_rows(spark.read.parquet(*paths.values()) if paths else store.read(publishing.PUBLISHED_BLOCKS), blocks)
+
+
+def test_a_page_of_one_token_skips_the_others_and_a_second_run_doubles_nothing(spark, sample, tmp_path):
+    store, history = Store(spark), sample.query(load_specs()["token_transfer_history"])
+    for _ in range(2):
+        written = publishing.token_transfer_history(spark, sample.path, store.root)
+    assert_rows(written, history)
+    tokenless = [row for row in sample.rows("stored_transfers") if row["is_canonical"] and not row["token_address"]]
+    assert_rows(store.read(publishing.TOKENLESS_TRANSFERS), tokenless)
+
+    chain, token = min((row["chain_id"], row["token_address"]) for row in history if row["position"] == 5)
+    own = [row for row in history if (row["chain_id"], row["token_address"]) == (chain, token)]
+    page = publishing.read_token_history(store.snapshot(), chain, token.upper(), first=2, last=4)
+    with rows_read(spark, tmp_path) as counts, labelled(spark, "page"):
+        assert_rows(page, [row for row in own if 2 <= row["position"] <= 4])
+    assert 0 < counts["page"] < len(history) / 4
+    assert re.search(r"PartitionFilters: .*part#.*\nPushedFilters: .*EqualTo\(token_a", plan_of(page, "formatted"))
+    assert_rows(publishing.read_token_history(store.snapshot(), chain, token), own)
 
 
 def test_loading_in_batches_gives_the_same_answers_and_loading_again_writes_nothing(
     spark, sample, tmp_path, monkeypatch
 ):
-    shrink_buckets(monkeypatch, positions=500, hash_bytes=20_000)
+    shrink_buckets(monkeypatch, heights=500)
     transfers, requests, store = sample.rows("stored_transfers"), sample.rows("read_requests"), Store(spark)
     random.Random(0).shuffle(transfers)
     outdated = [row | {"block_number": 1, "value": "0"} for row in transfers[-50:]]

@@ -1,30 +1,40 @@
 """The store's promises: atomic commits, upserts and deletes, reads of single buckets, and old versions."""
 
 import random
+import re
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
+from chainlake.plans import reads
 from chainlake.primitives.keyed import DELETED
 from chainlake.sources import scratch
 from chainlake.sources import store as store_module
-from chainlake.sources.store import Store, Table
-from tests.support import plan_of, shrink_buckets
+from chainlake.sources.store import BLOCKS, TRANSFERS, Store, Table
+from tests.dirty_data import START
+from tests.event_log import labelled, rows_read
+from tests.support import Dataset, plan_of, shrink_buckets
 
 SCHEMA = "chain_id BIGINT, number BIGINT, note STRING"
-NOTES = Table("notes", SCHEMA, ["note"], "number", "note")
+NOTES = Table("notes", SCHEMA, ["note"], "number", ["note"])
 DIARY = Table("diary", SCHEMA)
 
 
-def test_upserts_that_move_and_delete_rows_through_splits_and_compactions(spark, monkeypatch):
-    shrink_buckets(monkeypatch, positions=100, hash_bytes=4000)
-    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_BUCKET", 2)
+def partitions_in(folders) -> Counter:
+    return Counter(folder.partition("/")[2] for folder in folders)
+
+
+def test_upserts_that_move_and_delete_rows_while_partitions_are_rewritten(spark, monkeypatch):
+    shrink_buckets(monkeypatch, heights=100)
+    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_PARTITION", 2)
     generator, store, notes, diary, versions = random.Random(0), Store(spark), {}, [], []
     for size in (5, 1500, 5, 5, 5):
         names = generator.sample(range(2 * size), size)
         changes = [(1, generator.randrange(-150, 150), str(name), generator.random() < 0.3) for name in names]
         with store.transaction() as transaction:
-            written = transaction.add(NOTES, spark.createDataFrame(changes, f"{SCHEMA}, {DELETED} BOOLEAN").coalesce(1))
+            rows = spark.createDataFrame(changes, f"{SCHEMA}, {DELETED} BOOLEAN").coalesce(1)
+            written = transaction.add(NOTES, rows, moved_from=transaction.before.read_matching(NOTES, rows, ["note"]))
             transaction.add(DIARY, written.drop(DELETED))
         notes |= {change[2]: change for change in changes}
         diary += [change[:3] for change in changes]
@@ -32,28 +42,50 @@ def test_upserts_that_move_and_delete_rows_through_splits_and_compactions(spark,
     snapshot = Store(spark, store.root).snapshot()
     assert sorted(snapshot.read(DIARY).collect()) == sorted(diary)
     assert [sorted(store.snapshot(i + 1).read(NOTES).collect()) for i in range(len(versions))] == versions
-    assert [len(snapshot.buckets(table)) for table in (NOTES, NOTES.places, DIARY)] == [3, 16, 1]
-    assert all(len(folders) <= 2 for table in (NOTES, DIARY) for folders in snapshot.buckets(table).values())
+    assert partitions_in(snapshot.folders["notes"]).keys() == {f"chain=1/height_bucket={n}" for n in range(-2, 2)}
+    assert all(max(partitions_in(folders).values()) <= 2 for folders in snapshot.folders.values())
 
 
-def test_reads_and_upserts_open_only_their_own_buckets(spark, monkeypatch):
-    shrink_buckets(monkeypatch, positions=100, hash_bytes=1000)
+def test_spark_prunes_reads_by_height_and_an_upsert_rewrites_only_its_own_partitions(spark, monkeypatch, tmp_path):
+    shrink_buckets(monkeypatch, heights=100)
     store = Store(spark)
-    for ids in ((0, 1000), (410, 420), (995, 1010)):
+    for ids in ((0, 1000), (411, 412), (995, 1010)):
         with store.transaction() as transaction:
             transaction.add(NOTES, spark.range(*ids).selectExpr("id % 2 AS chain_id", "id number", "string(id) note"))
-    snapshot = store.snapshot()
-
-    def buckets_in(files) -> set[str]:
-        return {Path(file).parent.name.partition("=")[2] for file in files}
-
-    by_height = snapshot.read_ranges(NOTES, spark.sql("SELECT 1L AS chain_id, 411L AS low, 413L AS high"))
-    by_key = snapshot.read_matching(NOTES, spark.sql("SELECT '411' AS note"), ["note"])
-    assert buckets_in(by_height.inputFiles()) == buckets_in(by_key.inputFiles()) == {"1_4"}
-    assert "Exchange" not in plan_of(by_height)
-    assert sorted(by_height.collect()) == [*by_key.collect(), (1, 413, "413")] == [(1, 411, "411"), (1, 413, "413")]
-    replaced = set(store.snapshot(1).read(NOTES).inputFiles()) - set(snapshot.read(NOTES).inputFiles())
-    assert buckets_in(replaced) == {"0_4", "1_4", "0_9", "1_9"}
+    by_height = store.snapshot().read_ranges(NOTES, spark.sql("SELECT 1L AS chain_id, 411L AS low, 413L AS high"))
+    with rows_read(spark, tmp_path) as counts, labelled(spark, "by height"):
+        assert sorted(by_height.collect()) == [(1, 411, "411"), (1, 413, "413")]
+    plan = plan_of(by_height, "formatted")
+    assert re.search(r"PartitionFilters: .*\(chain#\d+L = 1\), \(height_bucket#\d+L >= 4\)", plan)
+    assert counts["by height"] == 50 and "Exchange" not in plan
+
+    first, second, third = (set(store.snapshot(version).folders["notes"]) for version in (1, 2, 3))
+    assert partitions_in(first - second) == partitions_in(second - first) == {"chain=1/height_bucket=4": 1}
+    assert partitions_in(second - third).keys() == {"chain=0/height_bucket=9", "chain=1/height_bucket=9"}
+
+
+def test_bloom_filters_skip_most_row_groups_in_reads_by_hash_and_by_token(spark, monkeypatch, tmp_path):
+    shrink_buckets(monkeypatch, heights=1000)
+    hashes = ("sha2(string(id), 256) AS " + name for name in ("hash", "tx_hash", "token_address"))
+    rows = spark.range(20_000).selectExpr("id", "1L chain_id", "id number", "id block_number", "0 log_index", *hashes)
+    wanted = [row.hash for row in rows.where("id % 10000 BETWEEN 500 AND 519").collect()]
+    asked = {"chain_id": 1, "requested_at": START, "log_index": 0}
+    requests = [
+        asked | {"request_id": number, "op": op, "hash": value}
+        for op in ("block_by_hash", "transfer_by_key")
+        for number, value in enumerate([*wanted, "it's unknown", None])
+    ]
+    data = Dataset.create(tmp_path / "data", read_requests=requests)
+    with Store(spark, data.path).transaction() as transaction:
+        transaction.replace_all({BLOCKS: rows, TRANSFERS: rows})
+    with rows_read(spark, tmp_path) as counts:
+        for job in (reads.blocks_by_id_or_hash, reads.transfers_by_key):
+            with labelled(spark, job.__name__):
+                assert Counter(row.found for row in job(spark, data.path).collect()) == {True: 40, False: 2}
+        with labelled(spark, "token"):
+            assert transaction.after.read(TRANSFERS).where(f"token_address = '{wanted[0]}'").count() == 1
+    assert counts["token"] == 1000
+    assert 2000 <= counts["blocks_by_id_or_hash"] < 3000 and 2000 <= counts["transfers_by_key"] < 3000
 
 
 def test_a_failed_transaction_changes_no_table(spark):
