@@ -87,8 +87,13 @@ def near_pairs(vocabulary: DataFrame, min_length: int) -> DataFrame:
         split.select("word", "n", F.xxhash64("bucket", "rest").alias("bucket"))
     )
 
-    others = entries.selectExpr("bucket", "word AS other", "n AS other_n")
-    candidates = entries.join(others, "bucket").where("word < other AND abs(length(word) - length(other)) <= 1")
+    # Spark would take the entries for as small as the vocabulary, and broadcast them. Both sides share one shuffle.
+    candidates = (
+        entries.alias("a")
+        .join(entries.alias("b").hint("merge"), "bucket")
+        .selectExpr("a.word", "a.n", "b.word AS other", "b.n AS other_n")
+        .where("word < other AND abs(length(word) - length(other)) <= 1")
+    )
     is_long = F.length("word") > _LONG_WORD
     pairs = candidates.where(is_long | (F.levenshtein("word", "other", 1) == 1)).drop("bucket").distinct()
     return splittable(pairs).where(~is_long | _agree_after_first_difference())

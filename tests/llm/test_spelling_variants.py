@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 
 from chainlake.llm import spelling_variants
-from chainlake.llm.spelling_variants import group_spellings, word_occurrences
+from chainlake.llm.spelling_variants import group_spellings, near_pairs, word_occurrences
+from chainlake.sources.scratch import materialize
 from tests.llm.support import documents, fold
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 
 def runs_of(text: str | None) -> list[str]:
@@ -86,6 +87,11 @@ def test_odd_rows_ties_and_very_long_words(spark):
     assert_rows(group_spellings(word_occurrences(documents(spark, rows), 6).selectExpr("*", "0 n", "1 root")), expected)
 
 
+def test_the_signatures_of_a_small_vocabulary_are_not_broadcast(spark):
+    vocabulary = materialize(spark.sql("SELECT 'spelling' AS word, 5L AS n"))
+    assert re.search(r"SortMergeJoin \[bucket#\d+L\], \[bucket#\d+L\], Inner", plan_of(near_pairs(vocabulary, 6)))
+
+
 def test_no_words_give_no_rows_and_a_ratio_that_allows_cycles_is_refused(spark):
     nothing = word_occurrences(documents(spark, []))
     assert group_spellings(nothing.union(spark.sql("SELECT 1L, string(NULL)"))).collect() == []
