@@ -49,7 +49,7 @@ class ToxicityModel:
         """Add `toxicity` from 0 to 1, and the `evidence` for it: the terms found, and how many hits were quoted.
 
         A null or empty text scores like any other without hits. Only the text enters a score, so equal texts score
-        alike whatever their ids, and no rows give no rows.
+        alike whatever their ids, and no rows give no rows. Input columns with the two added names are replaced.
         """
         scanner = AbuseScanner(self.lexicon, self.rules)
 
@@ -69,13 +69,12 @@ def fit_toxicity_model(
     rules: ContextRules = ContextRules(),
     *,
     max_examples: int = 20_000,
-    max_terms: int = 500,
 ) -> ToxicityModel:
     """Learn from at most `max_examples` of the documents that `labels` (`doc_id`, `label`) marks with 0 or 1.
 
-    The lexicon is the `seed_terms` and at most `max_terms` from each of the two passes. Repeated and conflicting
-    labels are treated as `training_sample` says. Without examples of both labels nothing is mined, and only the
-    seeds can match.
+    The lexicon is the `seed_terms` and every word that passes the tests in either of the two passes, so only the
+    examples bound it. A term has 2 to 29 characters, the most that an automaton holds. Repeated and conflicting labels
+    are treated as `training_sample` says. Without examples of both labels nothing is mined, and only seeds can match.
     """
     examples = training_sample(docs.select("doc_id", F.make_valid_utf8("text").alias("text")), labels, max_examples)
     toxic, total = examples.selectExpr("count_if(label = 1)", "count(*)").first()
@@ -88,7 +87,7 @@ def fit_toxicity_model(
         scanned = ToxicityModel(lexicon, rules).apply(originals)
         unexplained = materialize(scanned.where(f"{_PER_HUNDRED_WORDS} < 1").select("text"))
         min_toxic = max(2, math.ceil(MIN_TOXIC_SHARE * unexplained.count()))
-        mined = _mine_terms(_word_counts(unexplained), in_clean, min_toxic, max_terms)
+        mined = _mine_terms(_word_counts(unexplained), in_clean, min_toxic)
         lexicon = list({term.word: term for term in (*mined, *lexicon)}.values())
     evidence = ToxicityModel(lexicon, rules).apply(examples)
     sample = evidence.select("doc_id", "label", F.array(*_signals()).alias("signals")).toArrow().sort_by("doc_id")
@@ -142,7 +141,7 @@ def _word_counts(examples: DataFrame) -> DataFrame:
     return tallies.groupBy("word").agg(F.sum("found").alias("found"))
 
 
-def _mine_terms(in_toxic: DataFrame, in_clean: DataFrame, min_toxic: int, max_terms: int) -> list[Term]:
+def _mine_terms(in_toxic: DataFrame, in_clean: DataFrame, min_toxic: int) -> list[Term]:
     """The words that are most surprisingly tied to the toxic examples, each with the edits that tie it best.
 
     Where more edits would match innocent words, the variants that were seen in toxic examples alone are terms too.
@@ -153,8 +152,8 @@ def _mine_terms(in_toxic: DataFrame, in_clean: DataFrame, min_toxic: int, max_te
     if not 0 < (share := counts.selectExpr("try_divide(sum(toxic), sum(found))").first()[0] or 0) < 1:
         return []
     is_telling, weight = f"toxic >= {MIN_PRECISION} * found", "toxic / (found + 1) AS weight"
-    markers = counts.where(f"toxic >= {min_toxic} AND {is_telling}").orderBy(_surprise(share).desc(), "word")
-    variants = materialize(_variants_of([row.word for row in markers.take(max_terms)], counts))
+    markers = counts.where(f"toxic >= {min_toxic} AND {is_telling}").select("word")
+    variants = materialize(_variants_of(sorted(row.word for row in markers.collect()), counts))
     terms = materialize(
         variants.withColumn("edits", F.expr("explode(sequence(distance, max_edits))"))
         .groupBy("term", "edits")
@@ -167,8 +166,7 @@ def _mine_terms(in_toxic: DataFrame, in_clean: DataFrame, min_toxic: int, max_te
     )
     lexicon = [Term(*row) for row in sorted(terms.collect())]
     beyond = variants.join(terms, "term").where(f"distance > edits AND {is_telling}").selectExpr("word", "0", weight)
-    further = beyond.distinct().orderBy(F.desc("weight"), "word").take(max_terms - len(lexicon))
-    return [*(Term(*row) for row in further), *lexicon]
+    return [*(Term(*row) for row in sorted(beyond.distinct().collect())), *lexicon]
 
 
 def _variants_of(terms: list[str], counts: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """The insults and their misspellings here are made up for the tests."""
 
+import math
 import random
+import re
 from functools import cache
 
 import pyarrow as pa
@@ -130,3 +132,47 @@ def test_without_labels_only_the_seeds_match(spark):
     model = fit_toxicity_model(documents(spark, []), labels(spark, []), LEXICON)
     assert model.lexicon == LEXICON and model.apply(documents(spark, [])).collect() == []
     assert ToxicityModel([]).apply(documents(spark, [(1, "you twit")])).first().toxicity < 0.1
+
+
+def test_a_lexicon_of_fifteen_hundred_insults_is_kept_whole(spark):
+    chance = random.Random(0)
+    # The insults are random letters, made up for the test.
+    insults = ["".join(chance.choices("cfghjqwxy", k=9)) for _ in range(1500)]
+    texts = [" ".join([*prose(chance, 5), insult]) for insult in insults * 4]
+    texts += [" ".join(prose(chance, 200)) for _ in range(2500)]
+    marks = labels(spark, ((n, int(n < 6000)) for n in range(len(texts))))
+    model = fit_toxicity_model(documents(spark, enumerate(texts)), marks)
+    unseen = documents(spark, [(n, " ".join([*prose(chance, 8), insult])) for n, insult in enumerate(insults)])
+    assert model.apply(unseen).where("toxicity >= 0.5").count() >= 0.95 * len(insults)
+
+
+def plain_toxicity(text: str | None, model: ToxicityModel) -> float:
+    """Score a text of lower-case words, blanks, line feeds and quotation marks, one word at a time."""
+    words, quotations, rules, scores = [], [], model.rules, {}
+    for line in (text or "").split("\n"):
+        marks = []
+        for token in re.findall('"|[a-z]+', line):
+            marks += [len(words)] * (token == '"')
+            words += [token] * (token != '"')
+        quotations += zip(marks[::2], marks[1::2])
+    for place, word in enumerate(words):
+        edits = ((term, distance(word, term.word)) for term in model.lexicon)
+        if weights := [term.weight * rules.per_edit**count for term, count in edits if count <= term.max_edits]:
+            before, onwards = words[max(place - rules.window, 0) : place], words[place : place + rules.window + 1]
+            is_quoted = any(0 <= min(place - first, end - 1 - place) <= rules.window for first, end in quotations)
+            is_addressed = not is_quoted and not set(rules.addressing_words).isdisjoint(before + onwards)
+            is_reported = not is_addressed and not set(rules.reporting_words).isdisjoint(before)
+            context = rules.quoted**is_quoted * rules.addressed**is_addressed * rules.reported**is_reported
+            scores[place] = max(weights) * context
+    around = (sum(score for other, score in scores.items() if abs(other - place) <= rules.window) for place in scores)
+    signals = sum(scores.values()), max(around, default=0), 100 * sum(scores.values()) / max(len(words), 25)
+    logit = model.weights[0] + sum(weight * math.log1p(signal) for weight, signal in zip(model.weights[1:], signals))
+    return 1 / (1 + math.exp(-logit))
+
+
+def test_scores_equal_those_of_a_plain_scorer(spark):
+    chance, model = random.Random(0), ToxicityModel([*LEXICON, Term("twits", 1, 0.5)], ContextRules(window=3))
+    tokens = [*"numpty nmpty twit twits twat oaf you said".split(), '"', '"', "\n", *prose(chance, 12)]
+    rows = [(0, None), (1, ""), *((n, " ".join(chance.choices(tokens, k=n // 3))) for n in range(2, 300))]
+    scores = dict(model.apply(documents(spark, rows)).select("doc_id", "toxicity").collect())
+    assert scores == pytest.approx({n: plain_toxicity(text, model) for n, text in rows}, abs=1e-5)
