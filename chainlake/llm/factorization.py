@@ -4,6 +4,7 @@ Each feature has a weight and a short vector, and two features interact by the p
 together are half of (the square of the sum minus the sum of the squares), which takes time linear in the features.
 """
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -11,7 +12,9 @@ import numpy as np
 
 from chainlake.llm import ragged
 
-STEPS = 600
+# Every example is seen this often, and those of a small sample as often as it takes to fill so many steps.
+MIN_EPOCHS = 3
+MIN_STEPS = 600
 BATCH_EXAMPLES = 48
 LEARNING_RATE = 0.15
 SHRINKAGE = 0.002
@@ -51,8 +54,7 @@ class FactorizationMachine:
             random = np.random.default_rng(0)
             machine.parameters[:, 1:] = random.normal(0, 0.01, (feature_count, rank))
             squares = np.ones_like(machine.parameters)
-            for step in range(STEPS):
-                rows = random.integers(len(labels), size=BATCH_EXAMPLES)
+            for step, rows in enumerate(_shuffled_batches(len(labels), random)):
                 features, gradients, bias_gradient = machine._gradients(examples.take(rows), labels[rows])
                 squares[features] += gradients**2
                 machine.parameters[features] -= LEARNING_RATE * gradients / np.sqrt(squares[features])
@@ -80,3 +82,10 @@ class FactorizationMachine:
         features, starts = np.unique(rows.features[order], return_index=True)
         gradients = np.add.reduceat(slopes[order], starts) + SHRINKAGE * self.parameters[features]
         return features, gradients, float(errors.sum())
+
+
+def _shuffled_batches(count: int, random: np.random.Generator) -> list[np.ndarray]:
+    """Whole epochs over the examples, each in an order of its own."""
+    epochs = max(MIN_EPOCHS, math.ceil(MIN_STEPS * BATCH_EXAMPLES / count))
+    rows = np.concatenate([random.permutation(count) for _ in range(epochs)])
+    return np.array_split(rows, math.ceil(len(rows) / BATCH_EXAMPLES))

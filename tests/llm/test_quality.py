@@ -1,14 +1,19 @@
+import math
 import random
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from chainlake.llm import quality
 from chainlake.llm.factorization import FactorizationMachine, SparseRows
 from chainlake.llm.labels import training_sample
 from chainlake.llm.quality import fit_quality_model
-from tests.llm.support import documents, labels, prose
+from chainlake.llm.words import word_hashes
+from tests.llm.support import documents, fold, labels, prose, words_of
 
 
 def test_the_linear_time_score_equals_the_sum_over_all_pairs():
@@ -61,3 +66,53 @@ def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
     marks = labels(spark, [(0, 0), (0, 1), (1, 7), (2, None), *((n, 1) for n in range(3, 500))])
     assert sorted(row.doc_id for row in training_sample(docs, marks, 7).collect()) == list(range(3, 10))
     assert training_sample(docs, marks, 4).count() == 4
+
+
+@pytest.mark.parametrize("count", [7, 40_000])
+def test_the_fit_sees_every_example_equally_often(monkeypatch, count):
+    seen, gradients = [], FactorizationMachine._gradients
+
+    def watched(machine, rows, marks):
+        seen.append(rows.features)
+        return gradients(machine, rows, marks)
+
+    monkeypatch.setattr(FactorizationMachine, "_gradients", watched)
+    examples = SparseRows(np.arange(count), np.ones(count, np.float32), np.arange(count + 1))
+    FactorizationMachine.fit(examples, np.arange(count) % 2, count, rank=2)
+    (epochs,) = set(np.bincount(np.concatenate(seen), minlength=count))
+    assert epochs >= 3
+
+
+def plain_features(text: str | None) -> tuple[list[float], dict[int, float]]:
+    """A text's statistics, and the value of each of its word slots."""
+    data, words = (text or "").encode(), words_of(fold(text))
+    slots = Counter(int(word_hashes(pa.array([word]))[0][0]) >> 64 - quality.WORD_BITS for word in words)
+    repeats = [sum(a == b for a, b in pairwise(words))]
+    for width in (2, 5):
+        runs = [tuple(words[start : start + width]) for start in range(len(words) - width + 1)]
+        repeats.append(len(runs) - len(set(runs)))
+    concentration = sum((count / len(words)) ** 2 for count in slots.values()) - 1 / max(len(words), 1)
+    statistics = [
+        *(math.sqrt(sum(byte in members for byte in data) / (len(data) + 20)) for members in quality._BYTE_CLASSES),
+        math.log1p(len(words)),
+        math.log(len(slots) + 2, len(words) + 2),
+        math.sqrt(max(concentration, 0)),
+        *(count / (len(words) + 5) for count in repeats),
+    ]
+    return statistics, {slot: math.sqrt(count / len(words)) for slot, count in slots.items()}
+
+
+def test_scores_equal_those_of_plain_features_and_all_their_pairs(spark):
+    chance = random.Random(0)
+    texts = [chance.choice([" ", "\n", "!? É9 ", " $$ Ba "]).join(prose(chance, n % 30)) for n in range(80)] + [None]
+    docs = documents(spark, enumerate(texts))
+    model = fit_quality_model(docs, labels(spark, ((n, int("$" not in texts[n])) for n in range(50))))
+    seen = np.array([plain_features(text)[0] for text in texts[:50]])
+    for doc_id, score in docs.select("doc_id", model.score()).collect():
+        statistics, slots = plain_features(texts[doc_id])
+        scaled = (np.clip(statistics, seen.min(0), seen.max(0)) - seen.mean(0)) / np.maximum(seen.std(0), 0.1)
+        features = dict(enumerate(scaled)) | {quality._FIRST_WORD + slot: value for slot, value in slots.items()}
+        terms = [model.machine.parameters[feature] * value for feature, value in features.items()]
+        pairs = sum(a[1:] @ b[1:] for a, b in combinations(terms, 2))
+        logit = model.machine.bias + sum(term[0] for term in terms) + pairs
+        assert score == pytest.approx(1 / (1 + math.exp(-logit)), abs=1e-4)
