@@ -37,7 +37,9 @@ _QUERIES_AT_ONCE = 256
 _RESCORED_ONE_IN = 16
 # The share of a score's size by which bounds are widened, far above the rounding errors of 32-bit floats.
 _SAFETY = 1e-5
-_INDEX = """shard BIGINT, ids ARRAY<BIGINT>, vectors ARRAY<ARRAY<INT>>, step BIGINT,
+# Sums that could reach this size are taken in integers of any width.
+_WIDE = 2.0**62
+_INDEX = """shard BIGINT, ids ARRAY<BIGINT>, vectors ARRAY<ARRAY<BIGINT>>, step BIGINT,
     segments ARRAY<STRUCT<impact: INT, dimension: INT, postings: ARRAY<INT>>>"""
 _MATCHES = "query_id BIGINT, vec_id BIGINT, score BIGINT"
 
@@ -45,14 +47,14 @@ _MATCHES = "query_id BIGINT, vec_id BIGINT, score BIGINT"
 def integer_vectors(embeddings: DataFrame, scale: float) -> DataFrame:
     """Turn each `embedding` into the `vector` of floor(scale * x), with one row per `vec_id`.
 
-    Rows take no part if their id or embedding is null, a component is null or not finite, or the vector is so long
-    (2^31) that scores could overflow 64 bits. An id names one vector: of several, the greatest stands for it.
+    Rows take no part if their id or embedding is null, or a component is null or not finite. A scaled component of
+    2^62 or more is an error. An id names one vector: of several, the greatest stands for it. Other columns are
+    ignored, and no rows give no rows.
     """
-    scaled = f"transform(embedding, x -> floor({float(scale)}D * CAST(x AS DOUBLE)))"
-    is_finite = "forall(embedding, x -> abs(x) < double('inf'))"
-    is_in_range = f"aggregate({scaled}, 0D, (total, x) -> total + 1D * x * x) < {float(1 << 62)}D"
-    usable = embeddings.where(f"vec_id IS NOT NULL AND {is_finite} AND {is_in_range}")
-    vectors = usable.selectExpr("CAST(vec_id AS BIGINT)", f"CAST({scaled} AS ARRAY<INT>) AS vector")
+    scaled = f"{float(scale)}D * CAST(x AS DOUBLE)"
+    component = f"IF(abs({scaled}) < {_WIDE}D, floor({scaled}), raise_error('a component is too large for 64 bits'))"
+    usable = embeddings.where("vec_id IS NOT NULL AND forall(embedding, x -> abs(x) < double('inf'))")
+    vectors = usable.selectExpr("CAST(vec_id AS BIGINT)", f"transform(embedding, x -> {component}) AS vector")
     return materialize(vectors.groupBy("vec_id").agg(F.max("vector").alias("vector")))
 
 
@@ -66,7 +68,8 @@ def search(index: DataFrame, queries: DataFrame, k: int, *, skip_own_id: bool =
     """The `k` best matches of each of some `integer_vectors`: `query_id`, `rank` (from 1), `vec_id` and `score`.
 
     Ties go to the smaller id. With fewer vectors than `k`, all are returned. A shorter vector counts as padded with
-    zeros. With `skip_own_id`, a query does not find the vector of its own id.
+    zeros. With `skip_own_id`, a query does not find the vector of its own id. A match whose score does not fit 64
+    bits is an error.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -178,13 +181,16 @@ class Shard:
         """
         for batch in block.to_batches(_QUERIES_AT_ONCE):
             query_ids, queries = batch["vec_id"].to_numpy(), _as_matrix(batch["vector"], self.vectors.shape[1])
+            if np.abs(queries).sum(axis=1, dtype=float).max() * (MAX_IMPACT + 1) * self.step >= _WIDE:
+                queries = queries.astype(object)
             floors = batch["floor"].fill_null(np.iinfo(np.int64).min).to_numpy()
             for query, possible in self._possible_members(queries, floors, min(k + skip_own_id, len(self.ids))):
                 if skip_own_id:
                     possible = possible[self.ids[possible] != query_ids[query]]
                 scores = self.vectors[possible] @ queries[query]
                 best = np.argsort(-scores, kind="stable")[: min(k, np.count_nonzero(scores >= floors[query]))]
-                yield np.stack([np.full(len(best), query_ids[query]), self.ids[possible[best]], scores[best]])
+                found = np.full(len(best), query_ids[query]), self.ids[possible[best]], scores[best].astype(np.int64)
+                yield np.stack(found)
 
     def _possible_members(self, queries: np.ndarray, floors: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray]]:
         """For each query, vectors among which its best `k` from its floor up are proven to be, ties included."""
@@ -208,5 +214,5 @@ class Shard:
         estimates = np.ascontiguousarray(sums.T, np.float32) * np.float32(self.step)
         leaders = np.argpartition(estimates, -k, axis=1)[:, -k:]
         assured = np.einsum("qkd,qd->qk", self.vectors[leaders], queries).min(axis=1).clip(floors).astype(np.float32)
-        query_norms = np.linalg.norm(queries, axis=1).astype(np.float32)
+        query_norms = np.linalg.norm(queries.astype(float), axis=1).astype(np.float32)
         return estimates + np.outer(query_norms, tier.unseen_norms) >= assured[:, None]

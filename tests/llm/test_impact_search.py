@@ -59,7 +59,7 @@ def test_odd_vectors_over_many_shards_and_blocks(spark, monkeypatch):
     embeddings = dict(enumerate(np.random.default_rng(1).normal(0, 0.3, (90, 6)).tolist()))
     embeddings |= {n: embeddings[3] for n in range(90, 120)}
     embeddings |= {-3: [0.0] * 6, 120: [], 123: [0.5, -0.5], 126: [0.25] * 300, 129: [1e6, -1e6]}
-    unusable = [None, [1.0, None], [math.nan], [math.inf], [-math.inf], [1e30]]
+    unusable = [None, [1.0, None], [math.nan], [math.inf], [-math.inf]]
     rows = [*embeddings.items(), *enumerate(unusable, 201), (None, [1.0]), (6, embeddings[6]), (123, [-9.0])]
     vectors = integer_vectors(spark.createDataFrame(rows, "vec_id LONG, embedding ARRAY<DOUBLE>"), 8)
     found = search(build_index(vectors), vectors.where("vec_id % 3 = 0"), 7, skip_own_id=True)
@@ -67,6 +67,24 @@ def test_odd_vectors_over_many_shards_and_blocks(spark, monkeypatch):
     assert sorted(found.collect()) == brute_force(scaled, [n for n in scaled if n % 3 == 0], 7)
 
 
+def test_huge_vectors_take_part_as_long_as_their_scores_fit(spark):
+    embeddings = {0: [1.0, 0.0], 1: [4e7, 0.0], 2: [0.5, 0.0], 20: [0.0, 4e7]}
+    embeddings |= {40: [0.0, 0.0, 1e16], 41: [0.0, 1.0, 0.02]}
+    vectors = integer_vectors(spark.createDataFrame(embeddings.items(), "vec_id LONG, embedding ARRAY<DOUBLE>"), 64)
+    found = search(build_index(vectors), vectors.where("vec_id % 20 = 0"), 20, skip_own_id=True)
+    scaled = {n: [math.floor(64 * x) for x in embedding] for n, embedding in embeddings.items()}
+    assert sorted(found.collect()) == brute_force(scaled, [0, 20, 40], 20)
+
+
+def test_what_does_not_fit_64_bits_is_an_error_and_not_left_out(spark):
+    vectors = np.full((2, 3), 2**31 - 1)
+    shard = impact_search.Shard.load(impact_search.index_shard(vector_table(vectors)))
+    with pytest.raises(OverflowError):
+        list(shard.best_matches(vector_table(vectors), 1, skip_own_id=True))
+    with pytest.raises(Exception, match="too large for 64 bits"):
+        integer_vectors(spark.sql("SELECT 1 AS vec_id, array(1e30D) AS embedding"), 64)
+
+
 @pytest.mark.parametrize("count", [0, 2])
 def test_fewer_vectors_than_k_are_all_returned(spark, count):
     embeddings = spark.range(count).selectExpr("id AS vec_id", "array(0D) AS embedding", "1 AS vector", "2 AS shard")
