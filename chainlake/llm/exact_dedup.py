@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.llm.documents import boxed, unboxed
+from chainlake.primitives.keyed import pruned_to_values
 from chainlake.sources import files
 from chainlake.sources.scratch import materialize, materialize_lookup, scratch_scope, shared_dir
 from chainlake.sources.store import empty_frame
+from chainlake.sources.tables import MAX_BYTES_PER_BATCH
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STREAM_SETTINGS = {
@@ -31,10 +33,11 @@ _SIGHTINGS = f"doc_id BIGINT, digest BINARY, locator {_LOCATOR}, first_locator {
 
 
 class StreamingDeduplicator:
-    """Deduplicates the Parquet documents at `source`, a file or a folder whose files never change once landed.
+    """Deduplicates the Parquet documents at `source`: a file, or a flat or partitioned folder whose files never change.
 
     Texts are equal if they have the same bytes after `normalize`; null counts as empty. Every row is a document,
-    also if it repeats or has a null id. Other columns play no part, and no rows give no rows.
+    also if it repeats or has a null id. A text of any length is compared whole. Other columns play no part, and no
+    rows give no rows.
 
     `state_dir` holds the state and what was decided so far. Give it again, with the same settings, to go on after a
     stop or a crash; without it a new one is made in the shared folder. The state's key is the first `key_bytes` of
@@ -54,18 +57,17 @@ class StreamingDeduplicator:
         self._state_dir = state_dir or f"{shared_dir(spark)}/chainlake-dedup-{uuid4().hex}"
         self._schema = spark.read.parquet(source).schema
 
-    def catch_up(self, max_bytes_per_batch: int | None = None) -> "StreamingDeduplicator":
-        """Take in the files that have landed since the last call."""
+    def catch_up(self, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> "StreamingDeduplicator":
+        """Take in the files that have landed since the last call. Each batch is kept as soon as it is done."""
         session = self._spark.newSession()
         for name, value in (_STREAM_SETTINGS | self._spark.conf.getAll).items():
             if name.startswith(_STATE_STORE) or session.conf.isModifiable(name):
                 session.conf.set(name, value)
         reader = session.readStream.schema(self._schema).option("maxFileAge", "36500d")
-        if max_bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-        # The file source refuses the path of a single file, but takes a pattern that matches one.
+        # The file source takes a single file only as a pattern, and finds a folder's partitions only without one.
         folder, _, name = self._source.rpartition("/")
-        arrivals = _located(reader.parquet(f"{folder or '.'}/{{{name}}}")).select(
+        path = self._source if files.is_folder(self._spark, self._source) else f"{folder or '.'}/{{{name}}}"
+        arrivals = _located(reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(path)).select(
             F.col("doc.doc_id").cast("long").alias("doc_id"),
             F.unhex(F.sha2(self._content(), 256)).alias("digest"),
             "locator",
@@ -133,11 +135,10 @@ class StreamingDeduplicator:
         return sightings.join(collisions, "locator", "left")
 
     def _fetch(self, wanted: DataFrame) -> DataFrame:
-        """Join rows to the `doc` at their `locator`. Only the files that they name are opened."""
+        """Join rows to the `doc` at their `locator`. If they name few files, only those are opened."""
         wanted = materialize_lookup(wanted)
-        named = [str(row.file) for row in wanted.select("locator.file").distinct().collect()]
-        docs = self._spark.read.schema(self._schema).parquet(self._source)
-        return _located(docs).where(f"locator.file IN ({', '.join(named) or 'NULL'})").join(wanted, "locator")
+        docs = _located(self._spark.read.schema(self._schema).parquet(self._source)).select("*", "locator.file")
+        return pruned_to_values(docs, wanted.select("locator.file"), "file").drop("file").join(wanted, "locator")
 
     def _content(self) -> Column:
         return self._normalize(F.coalesce("doc.text", F.lit("")))

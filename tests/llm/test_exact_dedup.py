@@ -50,6 +50,16 @@ def test_restarts_and_colliding_keys_leave_the_result_exact(spark, tmp_path, key
     assert sorted(fold(row.text) for row in kept.collect()) == sorted({fold(text) for _, text in rows})
 
 
+def test_a_partitioned_folder_gives_the_same_decisions_also_after_a_restart(spark, tmp_path):
+    rows, source = [], str(tmp_path / "docs")
+    for landing in ([(1, "a", "web"), (2, "a", "books"), (3, "b", None)], [(4, "b", "news"), (0, "a", "web")]):
+        documents(spark, landing).write.mode("append").partitionBy("source").parquet(source)
+        rows += [row[:2] for row in landing]
+        stream = StreamingDeduplicator(spark, source, str(tmp_path / "state")).catch_up()
+        assert decided(stream) == by_definition(rows)
+    assert sorted(stream.kept_documents().select("doc_id", "source").collect()) == [(2, "books"), (4, "news")]
+
+
 def test_a_crash_after_recording_a_batch_doubles_nothing(spark, tmp_path, monkeypatch):
     rows, publish = [(1, "a"), (2, "a"), (3, "b")], files.publish_text
     land(spark, tmp_path / "docs", rows)
