@@ -19,7 +19,10 @@ _TURN_ORDER = ["lacks_number", "turn", "digest"]
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A turn is rendered as `opening`, role, `separator`, text, `closing`. The default is ChatML."""
+    """A turn is rendered as `opening`, role, `separator`, text, `closing`. The default is ChatML.
+
+    So that no text can forge a turn, an opening or closing inside one gets a backslash after its first character.
+    """
 
     opening: str = "<|im_start|>"
     separator: str = "\n"
@@ -28,10 +31,16 @@ class ChatTemplate:
     missing_role: str = "unknown"
 
     def header(self, turn: Column) -> Column:
-        return F.concat(F.lit(self.opening), turn["role"], F.lit(self.separator))
+        role = F.replace(self._escaped(turn["role"]), F.lit(self.separator), F.lit(" "))
+        return F.concat(F.lit(self.opening), role, F.lit(self.separator))
 
     def render(self, turn: Column) -> Column:
-        return F.concat(self.header(turn), turn["text"], F.lit(self.closing))
+        return F.concat(self.header(turn), self._escaped(turn["text"]), F.lit(self.closing))
+
+    def _escaped(self, text: Column) -> Column:
+        for marker in filter(None, (self.opening.strip(), self.closing.strip())):
+            text = F.replace(text, F.lit(marker), F.lit(f"{marker[0]}\\{marker[1:]}"))
+        return text
 
 
 def format_conversations(
