@@ -22,6 +22,7 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     cut, counted from 0. A null text stays null and has no lines; a text with too few lines stays as it is. Rows
     with the same id and text are one document and get the same result. Other rows that share an id are ordered by a
     hash of their text. No rows give no rows.
+    A text of any length is read whole. Input columns with the added names are replaced, and all others stay.
     """
     if window_lines < 1:
         raise ValueError("a window needs at least one line")

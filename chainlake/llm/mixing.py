@@ -37,7 +37,7 @@ def allocate_mix(
 
     A null text or size counts as 0, and a null source is a source of its own. A source without a positive weight
     gets nothing; weights that repeat add up. Every row counts, also if it repeats or has a null id. No rows give
-    no rows.
+    no rows. A text of any length counts whole. Input columns with the added names are replaced, and all others stay.
     """
     if share < 0 or max_epochs < 1:
         raise ValueError("share must not be negative, and max_epochs must be positive")

@@ -32,7 +32,8 @@ _MAX_CACHED_BYTES = 48
 def with_token_counts(docs: DataFrame, tokenizer_path: str, table_entries: int = TABLE_ENTRIES) -> DataFrame:
     """Add `n_tokens`: as many as the tokenizer's library gives for the whole text, without added special tokens.
 
-    A null or empty text has none. Every row is counted on its own, whatever its id, and no rows give no rows.
+    A null or empty text has none. Every row is counted on its own, whatever its id, and no rows give no rows. An
+    input column `n_tokens` is replaced, and all others stay.
     """
     shared = broadcast_encoder(docs, tokenizer_path, table_entries, with_ids=False)
 

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,3 +63,13 @@ def test_the_mix_has_the_target_weights_and_all_of_it_is_packed(outputs):
 
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], []))) == []
+
+
+def test_odd_rows_pass_through_a_whole_run(spark, tmp_path):
+    chance = random.Random(1)
+    long, tied, nameless = (" ".join(prose(chance, count)) for count in (60_000, 40, 40))
+    rows = [(1, long, "a"), (2, "", "a"), (3, None, None), (None, nameless, "a"), *((n, tied, "a") for n in (6, 5, 5))]
+    pieces = rows_of(corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows, [(None, 1), (1, None)])))
+    assert Counter(piece["doc_id"] for piece in pieces if piece["start"] == 0) == {1: 1, 5: 1, None: 1}
+    of_long = [piece for piece in pieces if piece["doc_id"] == 1]
+    assert sum(piece["length"] for piece in of_long) == of_long[0]["doc_tokens"] > 60_000
