@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from chainlake.operators.headers import current_hashes, current_headers, in_blocks
 from chainlake.operators.logs import well_formed_logs
 from chainlake.primitives.keyed import first_by, last_by, matching, splittable
-from chainlake.primitives.ranges import bucket_of, covered_buckets, fan_out_join, paginate, within_ranges
+from chainlake.primitives.ranges import (
+    bucket_of,
+    covered_buckets,
+    fan_out_join,
+    paginate,
+    pruned_to_ranges,
+    within_ranges,
+)
+from chainlake.sources.layout import HEIGHT_BUCKET
 from chainlake.sources.schemas import HEIGHT_KEY, TRANSFER_COLUMNS, TRANSFER_HEIGHT
 from chainlake.sources.scratch import materialize, pin
 
@@ -102,6 +110,8 @@ class _RangeRequests:
     """The queued ranges of heights, resolved to the buckets in which there are headers."""
 
     def __init__(self, requests: DataFrame, headers: DataFrame):
+        if HEIGHT_BUCKET in headers.columns:
+            headers = pruned_to_ranges(headers, asked_ranges(requests), "number")
         self._wanted = materialize(covered_buckets(asked_ranges(requests), headers, ["chain_id"], "number"))
         self._hulls = pin(self._wanted.groupBy("chain_id").agg(F.expr("min(low) AS low"), F.expr("max(high) AS high")))
         nearby = self.narrow(headers, "number").select("*", bucket_of("number"))

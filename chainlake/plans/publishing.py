@@ -74,9 +74,7 @@ def read_token_history(
     snapshot: Snapshot, chain_id: int, token_address: str, first: int = 1, last: int = MAX_POSITION
 ) -> DataFrame:
     """One token's transfers from the position `first` through `last`. Its address may be spelled in any case."""
-    token = F.lower(F.lit(token_address))
-    own = snapshot.store.spark.range(1).select(token.alias("token_address"))
-    rows = snapshot.read_matching(TOKEN_HISTORY, own, ["token_address"]).where(F.col("token_address") == token)
+    rows = snapshot.read_value(TOKEN_HISTORY, F.lower(F.lit(token_address)))
     return rows.where((F.col("chain_id") == chain_id) & F.col("position").between(first, last))
 
 

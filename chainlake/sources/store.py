@@ -171,6 +171,11 @@ class Snapshot:
                 rows = pruned_to_values(rows, probes, lookup)
         return matching(rows.drop(*table.partitioning), probes, on)
 
+    def read_value(self, table: Table, value: Column) -> DataFrame:
+        """The rows with a constant `value` in the column that splits the table. Spark works out their partition."""
+        is_wanted = (F.col(table.split.source) == value) & (F.col(_PART) == table.partitioning[_PART])
+        return self.scan(table).where(is_wanted).drop(_PART)
+
     def read_changed(self, table: Table, version: int) -> DataFrame:
         """The rows that have been written since the commit `version`."""
         return self.read_located(table, version).drop("path")

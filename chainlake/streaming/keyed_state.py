@@ -20,7 +20,7 @@ from chainlake.primitives.keyed import matching
 from chainlake.primitives.ranges import MAX_POSITION, extent, points
 from chainlake.sources.store import Snapshot, Table, Transaction
 
-KEY_SPANS = Table("key_spans", "digest BIGINT, chain_id BIGINT, low BIGINT, high BIGINT", position="high")
+KEY_SPANS = Table("key_spans", "digest BIGINT, chain_id BIGINT, lowest BIGINT, highest BIGINT", position="highest")
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _DISK_BACKED_STATE = {
@@ -52,7 +52,7 @@ def disk_backed_state(spark: SparkSession) -> Iterator[None]:
 def key_spans(stream: DataFrame, key: str = "tx_hash", height: str = "block_number") -> DataFrame:
     """A stateful stream of rows for KEY_SPANS: the batch's hashes that have been seen at more than one height."""
     seen = stream.groupBy(F.xxhash64(key).alias("digest"), "chain_id")
-    return seen.agg(F.min(height).alias("low"), F.max(height).alias("high")).where("low < high")
+    return seen.agg(F.min(height).alias("lowest"), F.max(height).alias("highest")).where("lowest < highest")
 
 
 def heights_of(snapshot: Snapshot, probes: DataFrame, key: str = "tx_hash", height: str = "block_number") -> DataFrame:
@@ -62,7 +62,7 @@ def heights_of(snapshot: Snapshot, probes: DataFrame, key: str = "tx_hash", heig
         return own
     spans = snapshot.read_ranges(KEY_SPANS, extent(probes, "chain_id", height).withColumn("high", F.lit(MAX_POSITION)))
     digests = probes.select(F.xxhash64(key).alias("digest"), "chain_id")
-    return own.unionByName(matching(spans, digests, digests.columns).drop("digest"))
+    return own.union(matching(spans, digests, digests.columns).select("chain_id", "lowest", "highest"))
 
 
 def earlier_rows(transaction: Transaction, table: Table, probes: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the last return the
 columns that they were given, with `n_chars` brought up to date where a text changed. Nulls, repeated rows and empty
-tables have the results that the stage's operator states.
+tables have the results that the stage's operator states. Texts of any length are read whole, and of equal documents
+that with the lowest id stays.
 """
 
 from pyspark.sql import DataFrame, SparkSession

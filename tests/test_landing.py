@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from chainlake.operators import indexer
 from chainlake.operators.logs import TRANSFER_SIGNATURE
 from chainlake.plans import indexing, reads
 from chainlake.sources.store import Store
@@ -22,6 +23,8 @@ REQUEST = {"request_id": 1, "chain_id": 1, "requested_at": START, "op": "logs_in
 def flat(tmp_path, monkeypatch) -> Dataset:
     """400 blocks in 20 buckets. Of each block's ten logs, half are transfers."""
     shrink_buckets(monkeypatch, heights=20)
+    # As at full size, the search for an ancestor reaches a tenth of a bucket down.
+    monkeypatch.setattr(indexer, "MAX_REORG_DEPTH", 2)
     chain = [header(n, n) for n in range(400)]
     logs = [transfer_log(10 * n + i, chain[n], (n, i), i) for n in range(400) for i in range(10)]
     logs[::2] = [log | {"topics": [word("another event")]} for log in logs[::2]]
