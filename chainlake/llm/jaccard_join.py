@@ -6,7 +6,7 @@ are joined. The length, positional and suffix filters are conditions of that joi
 verified once. Equal texts are one node throughout.
 
 A null text, or one without words, has an empty set and links with nothing. Rows are documents of their own even if
-they share an id. Other columns play no part, and no rows give no rows.
+they share an id. A text of any length is shingled whole. Other columns play no part, and no rows give no rows.
 """
 
 from fractions import Fraction
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.llm.documents import boxed, unboxed
-from chainlake.llm.shingle_sets import SUFFIX_CELLS, ordered_shingle_sets, text_key
+from chainlake.llm.shingle_sets import PARITY_WORDS, SUFFIX_CELLS, ordered_shingle_sets, text_key
 from chainlake.primitives.contraction import connected_components
 from chainlake.primitives.keyed import splittable
 from chainlake.sources.scratch import materialize, materialize_lookup
@@ -88,7 +88,7 @@ class PrefixJoin:
         text_bytes = rows.agg(F.sum("bytes")).first()[0] or 0
         sets = materialize(ordered_shingle_sets(docs, text_bytes, width, self._threshold))
         self.members = rows.drop("bytes").join(sets.select("text_key", "node", "size"), "text_key")
-        self._postings = sets.selectExpr("node", "size", "inline(prefix)")
+        self._postings = sets.selectExpr("node", "size", "sketch", "inline(prefix)")
         self._shared = sets.where("size(shared) > 0").select("node", "size", "shared")
         self.verified = empty_frame(docs.sparkSession, "a BIGINT, b BIGINT")
 
@@ -97,7 +97,8 @@ class PrefixJoin:
 
         Pairs within a component need no test, so a group of near copies never has all its pairs formed. Each list
         is first held against some of its members, for as long as that pays, which unites such groups in linear time.
-        Then every pair that is still apart is joined, so no link between components can be missed.
+        Then every pair that is still apart is joined, so no link between components can be missed. Where these pairs
+        are many, as among texts from one template, each component's likeliest goes first while most of those link.
         """
         postings = self._postings.selectExpr("*", "node AS component", "true AS is_stray")
         links, last_work = self.verified, None
@@ -110,7 +111,15 @@ class PrefixJoin:
             if work is None or work <= little_work or work > (last_work or full_work) / 2:
                 break
             last_work = work
-        if (bridges := self.verify(self.remaining_pairs(postings))).isEmpty():
+        remaining = _still_apart(self.remaining_pairs(postings).distinct(), roots)
+        while _outnumber_their_components(remaining):
+            found = self.verify(likeliest := materialize(_likeliest_of_each_component(remaining)))
+            links = links.union(found.select("a", "b"))
+            roots = materialize_lookup(connected_components(links, links.count()))
+            remaining = _still_apart(remaining.join(likeliest, ["a", "b"], "left_anti"), roots)
+            if 2 * found.count() < likeliest.count():
+                break
+        if (bridges := self.verify(remaining)).isEmpty():
             return roots
         links = links.union(bridges.select("a", "b"))
         return materialize_lookup(connected_components(links, links.count()))
@@ -134,7 +143,11 @@ class PrefixJoin:
         return postings.join(lists, "shingle").withColumn("is_stray", F.expr("component != largest")), lists
 
     def remaining_pairs(self, postings: DataFrame) -> DataFrame:
-        """All candidates between components: each list's strays against all its members, block by block."""
+        """All candidates between components: each list's strays against all its members, block by block.
+
+        Sets of one size that share most shingles pass the coarse filters. But each cell in which their parities differ
+        holds a shingle that only one of them has, which gives the closer bound `overlap`.
+        """
 
         def in_blocks(rows: DataFrame, name: str, own: str, other: str) -> DataFrame:
             return rows.selectExpr(
@@ -142,13 +155,18 @@ class PrefixJoin:
                 f"pmod(xxhash64(node), {own} DIV {BLOCK_POSTINGS} + 1) AS {own}_block",
                 f"explode(sequence(0L, {other} DIV {BLOCK_POSTINGS})) AS {other}_block",
                 _posting_as(name),
+                f"sketch AS {name}_sketch",
             )
 
         strays = in_blocks(postings.where("is_stray"), "x", "strays", "members")
         members = in_blocks(postings, "y", "members", "strays")
         is_new = F.expr("x.component != y.component AND (x.node < y.node OR NOT y.is_stray)")
         pairs = strays.join(members, ["shingle", "strays_block", "members_block"])
-        return pairs.where(is_new & self._passes_filters()).selectExpr("x.node AS a", "y.node AS b")
+        differing = (f"bit_count(x_sketch.parities[{n}] ^ y_sketch.parities[{n}])" for n in range(PARITY_WORDS))
+        overlap = f"(x_sketch.size + y_sketch.size - ({' + '.join(differing)})) DIV 2"
+        ends = "least(x.node, y.node) AS a", "greatest(x.node, y.node) AS b"
+        is_close = self._passes_filters() & F.expr(self._is_enough(overlap, "x.size + y.size"))
+        return pairs.where(is_new & is_close).selectExpr(*ends, f"{overlap} AS overlap")
 
     def verify(self, candidates: DataFrame) -> DataFrame:
         """The links among those pairs (`a`, `b`) that no earlier call has seen."""
@@ -199,5 +217,23 @@ class PrefixJoin:
         return f"{numerator + denominator} * ({overlap}) >= {numerator} * ({sizes})"
 
 
+def _still_apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs between different components, with those as `a_root` and `b_root`."""
+    pairs = pairs.select("a", "b", "overlap")
+    for end in "ab":
+        rooted = pairs.join(roots.withColumnRenamed("node", end), end, "left")
+        pairs = rooted.withColumn(f"{end}_root", F.coalesce("root", end)).drop("root")
+    return materialize(pairs.where("a_root != b_root"))
+
+
+def _outnumber_their_components(pairs: DataFrame) -> bool:
+    return pairs.selectExpr("count(*) > count(DISTINCT a_root) + count(DISTINCT b_root)").first()[0]
+
+
+def _likeliest_of_each_component(pairs: DataFrame) -> DataFrame:
+    by_component = pairs.selectExpr("*", "explode(array(a_root, b_root)) AS root").groupBy("root")
+    return by_component.agg(F.expr("max(struct(overlap, a, b)) AS best")).select("best.a", "best.b").distinct()
+
+
 def _posting_as(name: str) -> str:
     return f"struct(node, component, is_stray, size, position, suffix) AS {name}"

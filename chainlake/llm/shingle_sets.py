@@ -27,8 +27,11 @@ TEXT_BYTES_PER_BUCKET = 8 << 20
 # For the suffix filter, the range of hashes is halved this often.
 SUFFIX_DEPTH = 4
 SUFFIX_CELLS = 1 << SUFFIX_DEPTH
+# A set's parities are those of 64 times this many cells.
+PARITY_WORDS = 16
 
 _SETS = """text_key BINARY, node BIGINT, size BIGINT, shared ARRAY<BIGINT>,
+    sketch STRUCT<size: BIGINT, parities: ARRAY<BIGINT>>,
     prefix ARRAY<STRUCT<shingle: BIGINT, position: INT, suffix: ARRAY<INT>>>"""
 
 
@@ -42,7 +45,7 @@ def ordered_shingle_sets(docs: DataFrame, text_bytes: int, width: int, threshold
     It has the `text_key`, a number as its `node`, and the `size` of its set. `prefix` lists those of its first
     size - ceil(threshold * size) + 1 shingles that may be in another text, each with its `position` and with the
     number of later shingles in each cell of the hash range as `suffix`. If there are any, `shared` has all the
-    shingles that may be in another text.
+    shingles that may be in another text, and `sketch` their number and its parity in each of many finer cells.
     """
     least = docs.sparkSession.sparkContext.defaultParallelism
     chunk_count = max(text_bytes // CHUNK_BYTES + 1, least)
@@ -116,6 +119,7 @@ class _Kernels:
                 "node": (chunk["chunk"][0].as_py() << 32) + np.arange(len(texts)),
                 "size": sizes,
                 "shared": ragged.to_lists(shared.view(np.int64), shared_bounds),
+                "sketch": _sketches(shared, shared_bounds),
                 "prefix": ragged.to_lists(prefix, ragged.bounds_of(prefix_counts)),
             }
         )
@@ -128,6 +132,14 @@ class _Kernels:
         return shingles >> (32 - self.bucket_bits)
 
 
+def _sketches(shingles: np.ndarray, bounds: np.ndarray) -> pa.StructArray:
+    parities = np.zeros((len(bounds) - 1, PARITY_WORDS), np.uint64)
+    words_hit = ragged.row_numbers(bounds), (shingles // 64 % PARITY_WORDS).astype(int)
+    np.bitwise_xor.at(parities, words_hit, np.uint64(1) << shingles % 64)
+    lists = ragged.to_lists(parities.ravel().view(np.int64), PARITY_WORDS * np.arange(len(bounds)))
+    return pc.make_struct(np.diff(bounds), lists, field_names=["size", "parities"])
+
+
 def _cell_counts(shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
     """How many shingles of each stretch lie in each cell of the hash range."""
     cells = shingles >> (64 - SUFFIX_DEPTH)

@@ -28,6 +28,14 @@ def all_links(rows: list[tuple], width: int, threshold: str) -> list[tuple[int,
     return [link for link in counted if link[2] >= Fraction(threshold) * link[3]]
 
 
+def roots_of(rows: list[tuple], width: int, threshold: str) -> dict[int, int]:
+    roots = {doc_id: doc_id for doc_id, _ in rows}
+    for a, b, *_ in all_links(rows, width, threshold):
+        low, high = sorted((roots[a], roots[b]))
+        roots = {doc_id: low if root == high else root for doc_id, root in roots.items()}
+    return roots
+
+
 def drifting_copies(seed: int) -> list[tuple]:
     """Families in which each text is an edit of an earlier one, so that many pairs lie near any threshold."""
     chance, texts = random.Random(seed), []
@@ -50,10 +58,7 @@ def drifting_copies(seed: int) -> list[tuple]:
 @pytest.mark.parametrize(("width", "threshold"), [(4, "0.85"), (2, "0.6")])
 def test_groups_are_the_components_of_all_pairs(spark, small_blocks, width, threshold):
     rows = drifting_copies(width)
-    roots = {doc_id: doc_id for doc_id, _ in rows}
-    for a, b, *_ in all_links(rows, width, threshold):
-        low, high = sorted((roots[a], roots[b]))
-        roots = {doc_id: low if root == high else root for doc_id, root in roots.items()}
+    roots = roots_of(rows, width, threshold)
     assert_rows(
         near_duplicate_groups(documents(spark, rows), width, float(threshold)).drop("text_key"),
         [dict(doc_id=n, n_shingles=len(shingles_of(text, width)), component_id=roots[n]) for n, text in rows],
@@ -76,6 +81,20 @@ def test_a_large_group_of_near_copies_needs_few_verifications_and_none_twice(spa
     assert join.verified.count() == join.verified.distinct().count() < 5 * 1200
 
 
+def test_twice_as_many_texts_from_one_template_need_less_than_thrice_the_verifications(spark, record_property):
+    chance, verified = random.Random(0), []
+    choices = [8 if place % 25 == 12 else 1 for place in range(300)]
+    rows = [(n, " ".join(f"w{place}/{chance.randrange(k)}" for place, k in enumerate(choices))) for n in range(2000)]
+    for count in (2000, 1000):
+        join = jaccard_join.PrefixJoin(documents(spark, rows[:count]), 4, 0.85)
+        members = join.members.join(join.components(), "node", "left").selectExpr("doc_id", "coalesce(root, node) root")
+        verified.append(join.verified.count())
+    record_property("verified", verified)
+    assert verified[0] < 3 * verified[1] < 15_000
+    found = members.selectExpr("doc_id", "min(doc_id) OVER (PARTITION BY root)")
+    assert dict(found.collect()) == roots_of(rows[:1000], 4, "0.85")
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     chance = random.Random(1)
     first, second, third = (" ".join(prose(chance, 80)) for _ in range(3))
