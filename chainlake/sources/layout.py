@@ -11,6 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from chainlake.sources.files import input_bytes
+
 HEIGHTS_PER_BUCKET = 10_000
 
 CHAIN, HEIGHT_BUCKET = HEIGHT_PARTITIONS = "chain", "height_bucket"
@@ -20,6 +22,10 @@ CHAIN, HEIGHT_BUCKET = HEIGHT_PARTITIONS = "chain", "height_bucket"
 _BLOOM_ERROR_RATE = 1e-5
 _ROWS_PER_BLOOM_FILTER = 250_000
 
+# Rebalancing would leave so few rows to a single task, which then creates all their files one after the other.
+_SMALL_INPUT_BYTES = 8 << 20
+_SMALL_WRITERS = 8
+
 
 class Split(NamedTuple):
     """For tables without heights: partitions by an integer `expression` over the column `source`."""
@@ -59,7 +65,12 @@ def partitioned_writer(
 ) -> DataFrameWriter:
     """A partition makes one file, or several if it is large. If `is_clustered`, those do not overlap in `order`."""
     rows = rows.withColumns(partitions)
-    rows = rows.repartitionByRange(*partitions, *order) if is_clustered else rows.hint("rebalance", *partitions)
+    if input_bytes(rows) <= _SMALL_INPUT_BYTES:
+        rows = rows.repartition(_SMALL_WRITERS, *partitions)
+    elif is_clustered:
+        rows = rows.repartitionByRange(*partitions, *order)
+    else:
+        rows = rows.hint("rebalance", *partitions)
     writer = rows.sortWithinPartitions(*partitions, *order).write.partitionBy(*partitions)
     for column in lookups:
         writer.option(f"parquet.bloom.filter.enabled#{column}", True)

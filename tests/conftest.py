@@ -17,6 +17,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .master("local[*]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.ui.showConsoleProgress", "false")
         # A zone with an odd offset and daylight saving, to show that no result depends on it.
