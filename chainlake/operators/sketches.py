@@ -73,54 +73,78 @@ def token_overlap(transfers: DataFrame, min_users: int = 10, min_similarity: flo
     """Pairs of tokens whose sets of users have a high Jaccard similarity. Pairs from 0.3 up are rarely missed.
 
     Each user's hash falls in one slot of a signature, which keeps the lowest (one-permutation MinHash). The share
-    of two tokens' filled slots on which they agree estimates their similarity. Only pairs that share a band are
-    compared. Signatures and bands are minima over all users, combined on the map side, at every size.
+    of two tokens' filled slots on which they agree estimates their similarity. Users are read for the signatures
+    alone, so all later work is bounded per token. Tokens with one signature, such as spam that is dropped on one list
+    of accounts, form a *family* and are compared as one, and only with the families that share a band with it.
     """
-    users = materialize(
+    tokens = materialize(_signatures(transfers).where(f"users >= {min_users}"))
+    families = materialize(
+        tokens.groupBy("family").agg(
+            F.expr("count(*) AS members"),
+            F.expr("min(users) AS fewest"),
+            F.expr("max(users) AS most"),
+            F.expr("any_value(signature) AS signature"),
+        )
+    )
+    agreeing = "size(array_intersect(a.signature.lowest, b.signature.lowest))"
+    filled = "size(array_union(a.signature.slot, b.signature.slot))"
+    between = (
+        _candidate_pairs(families)
+        .join(families.alias("a"), F.expr("family_a = a.family"))
+        .join(families.alias("b"), F.expr("family_b = b.family"))
+        .selectExpr("family_a", "family_b", f"{agreeing} / {filled} AS similarity")
+    )
+    within = families.where("members > 1").selectExpr("family AS family_a", "family AS family_b", "1D AS similarity")
+    return _token_pairs(materialize(between.union(within).where(f"similarity >= {min_similarity}")), tokens)
+
+
+def _signatures(transfers: DataFrame) -> DataFrame:
+    """Per `token`: the number of its `users`, its `signature` of filled slots, and the hash of that as `family`."""
+    return (
         legs(canonical_transfers(transfers.where("token_address != ''")))
         .where(IS_REAL_ACCOUNT)
         .selectExpr("token_address AS token", "account")
         .distinct()
         .selectExpr("token", "xxhash64(account) AS user")
-        .sortWithinPartitions("token")
-    )
-    signatures = materialize(
-        users.groupBy("token", F.pmod("user", F.lit(SIGNATURE_SLOTS)).alias("slot"))
+        .groupBy("token", F.pmod("user", F.lit(SIGNATURE_SLOTS)).cast("short").alias("slot"))
         .agg(F.expr("min(user) AS lowest"), F.expr("count(*) AS users"))
         .groupBy("token")
-        .agg(F.expr("sum(users) AS users"), F.expr("collect_list(slot) slots"), F.expr("collect_list(lowest) lowest"))
-        .where(f"users >= {min_users}")
-    )
-    similarity = "size(array_intersect(a.lowest, b.lowest)) / size(array_union(a.slots, b.slots))"
-    scored = (
-        _candidate_pairs(users.join(signatures.select("token", "users"), "token"))
-        .join(signatures.alias("a"), F.expr("token_a = a.token"))
-        .join(signatures.alias("b"), F.expr("token_b = b.token"))
-        .selectExpr("token_a", "token_b", "a.users AS users_a", "b.users AS users_b", f"{similarity} AS similarity")
+        .agg(F.expr("sum(users) AS users"), F.expr("sort_array(collect_list(struct(slot, lowest))) AS signature"))
+        .withColumn("family", F.xxhash64("signature"))
     )
-    return scored.where(f"similarity >= {min_similarity}")
 
 
-def _candidate_pairs(users: DataFrame) -> DataFrame:
-    """A band deals the users into a few hands by its own hash, and is named by the lowest of each hand.
+def _candidate_pairs(families: DataFrame) -> DataFrame:
+    """A band deals the filled slots into a few hands by its own hash, and is named by the user in the first of each.
 
-    Tokens agree in it only if they share that many different users, so one wallet that uses every token pairs none.
+    Families agree in it only if they share that many different users, so one wallet that uses every token pairs none.
     """
-    hands = (F.expr(f"min(IF(pmod(rank, {BAND_USERS}) = {hand}, rank, NULL))") for hand in range(BAND_USERS))
+    hands = (f"min_by(lowest, IF(pmod(rank, {BAND_USERS}) = {hand}, rank, NULL))" for hand in range(BAND_USERS))
     bands = materialize(
-        splittable(users)
-        .selectExpr("token", "users", "user", f"explode(sequence(1, {BANDS})) AS number")
-        .withColumn("rank", F.xxhash64("number", "user"))
-        .groupBy("token", "users", "number")
-        .agg(F.array(*hands).alias("lowest"))
-        .where("forall(lowest, rank -> rank IS NOT NULL)")
-        .selectExpr("token", "users", "xxhash64(lowest) AS band")
+        families.selectExpr("family", "fewest", "most", "inline(signature)")
+        .selectExpr("*", f"explode(sequence(1, {BANDS})) AS number")
+        .withColumn("rank", F.xxhash64("number", "slot"))
+        .groupBy("family", "fewest", "most", "number")
+        .agg(F.array(*map(F.expr, hands)).alias("firsts"))
+        .where("forall(firsts, first -> first IS NOT NULL)")
+        .selectExpr("family", "fewest", "most", "xxhash64(number, firsts) AS band")
     )
     shared = materialize(matching(bands, bands.groupBy("band").count().where("count > 1"), ["band"]))
-    left, right = (shared.selectExpr("band", f"token AS token_{side}", f"users AS users_{side}") for side in "ab")
+    left, right = (shared.toDF(f"family_{side}", f"fewest_{side}", f"most_{side}", "band") for side in "ab")
     return (
-        fan_out_join(left, right, ["band"], "token_a")
-        .where("token_a < token_b AND greatest(users_a, users_b) <= 4 * least(users_a, users_b)")
-        .select("token_a", "token_b")
+        fan_out_join(left, right, ["band"], "family_a")
+        .where("family_a < family_b AND greatest(fewest_a, fewest_b) <= 4 * least(most_a, most_b)")
+        .select("family_a", "family_b")
         .distinct()
     )
+
+
+def _token_pairs(links: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Each link between two families, or of one with itself, as the pairs of their tokens."""
+    a, b = (tokens.selectExpr(f"family AS family_{side}", f"struct(token, users) AS {side}") for side in "ab")
+    return (
+        fan_out_join(materialize(links.join(a, "family_a")), b, ["family_b"], "a")
+        .where("family_a != family_b OR a.token < b.token")
+        .selectExpr("least(a, b) AS low", "greatest(a, b) AS high", "similarity")
+        .selectExpr("low.token token_a", "high.token token_b", "low.users users_a", "high.users users_b", "similarity")
+    )

@@ -1,12 +1,14 @@
 """Estimates stay within their bounds, graph results are exact, and models do well on held-out rows."""
 
 import random
+from itertools import combinations
 from statistics import median
 
 import numpy as np
 import pytest
 
 from chainlake.functions.hexes import ZERO_ADDRESS
+from chainlake.operators import sketches
 from chainlake.plans import insights, monitoring
 from tests import models
 from tests.dirty_data import address, stored_block, stored_transfer, word
@@ -82,6 +84,28 @@ def test_overlap_of_tokens_with_more_users_than_slots(spark, tmp_path):
     assert pair.similarity == pytest.approx(5_600 / 18_000, abs=0.05)
 
 
+def test_tokens_with_the_same_users_are_compared_as_one_and_reported_in_all_pairs(spark, tmp_path, monkeypatch):
+    users = {f"spam {n}": range(30) for n in range(60)} | {f"echo {n}": range(10, 45) for n in range(20)}
+    users |= {"apart": range(100, 130)}
+    compared, candidate_pairs = [], sketches._candidate_pairs
+
+    def counted_pairs(families):
+        compared.append((pairs := candidate_pairs(families)).count())
+        return pairs
+
+    monkeypatch.setattr(sketches, "_candidate_pairs", counted_pairs)
+    monkeypatch.setattr("chainlake.primitives.ranges.REQUESTS_PER_SALT", 7)
+    data = Dataset.create(tmp_path, stored_transfers=[row for item in users.items() for row in uses(*item)])
+    sets = {address(token): set(own) for token, own in users.items()}
+    expected = [
+        (a, b, len(sets[a]), len(sets[b]), pytest.approx(len(sets[a] & sets[b]) / len(sets[a] | sets[b]), abs=0.05))
+        for a, b in combinations(sorted(sets), 2)
+        if sets[a] & sets[b]
+    ]
+    assert sorted(map(tuple, insights.approx_token_overlap(spark, data.path).collect())) == expected
+    assert compared == [1]
+
+
 def expected_components(transfers: list[dict]) -> list[dict]:
     members = models.components(models.account_links(transfers))
     return [
