@@ -88,7 +88,7 @@ def format_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes in which the sources weigh 5, 2 and 1 in turn."""
     docs = read_table(spark, "documents", data_dir).select("doc_id", "text", "source")
-    return allocated(docs).select("doc_id", "size", "source_size", "target", "taken", "source")
+    return allocated(docs, with_texts=False).select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,8 +138,9 @@ def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Qualit
     return fit_quality_model(docs, _training_labels(spark, data_dir, "quality"), [F.floor(F.log2("n_chars"))])
 
 
-def allocated(docs: DataFrame) -> DataFrame:
-    return mixing.allocate_mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS), share=1.0, max_epochs=3)
+def allocated(docs: DataFrame, with_texts: bool = True) -> DataFrame:
+    weights = mixing.cyclic_weights(docs, SOURCE_WEIGHTS)
+    return mixing.allocate_mix(docs, weights, share=1.0, max_epochs=3, with_texts=with_texts)
 
 
 def packed(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

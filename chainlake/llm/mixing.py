@@ -24,6 +24,7 @@ def allocate_mix(
     share: float = 1.0,
     max_epochs: int = 3,
     seed: int = 0,
+    with_texts: bool = True,
 ) -> DataFrame:
     """Decide how much of each document the mix takes.
 
@@ -33,7 +34,7 @@ def allocate_mix(
 
     Adds `size`, `source_size`, `target` (the source's) and `taken` (repeats counted). Per source, `taken` sums to
     the target rounded to a whole number, and at most one row is taken in part. The same seed gives the same mix on
-    any partitioning.
+    any partitioning. Unless it is wanted `with_texts`, the result lacks `text`, and each text is read only once.
 
     A null text or size counts as 0, and a null source is a source of its own. A source without a positive weight
     gets nothing; weights that repeat add up. Every row counts, also if it repeats or has a null id. No rows give
@@ -47,6 +48,8 @@ def allocate_mix(
         key=F.xxhash64(F.lit(seed), "doc_id", "text"),
         size=F.greatest(word_count(F.col("text")) if size is None else size.cast("long"), F.lit(0)),
     )
+    if not with_texts:
+        rows = materialize(rows.withColumn("doc", F.col("doc").dropFields("text")))
     keys = cut_into_ranges(rows.groupBy("source", "key").agg(F.sum("size").alias("size")), "source", ["key"])
     budgets = _budgets(keys, weights, share, max_epochs)
     cuts = (

@@ -79,7 +79,23 @@ def test_the_mix_depends_on_the_seed_and_not_on_the_partitioning(spark, odd_rows
     assert totals == {"web": half, "repeats": half}
 
 
+def test_without_texts_the_mix_is_the_same_and_each_text_is_measured_once(spark, odd_rows):
+    docs, measured = documents(spark, odd_rows), spark.sparkContext.accumulator(0)
+    weights = cyclic_weights(docs, (5, 2, 1))
+
+    @F.udf("long")
+    def length(text):
+        measured.add(1)
+        return len(text or "")
+
+    lean = allocate_mix(docs, weights, size=length("text"), with_texts=False)
+    whole = allocate_mix(docs, weights, size=F.length("text")).drop("text")
+    assert lean.columns == whole.columns and Counter(lean.collect()) == Counter(whole.collect())
+    assert measured.value == len(odd_rows)
+
+
 def test_no_documents_give_an_empty_mix(spark):
+    assert rows_of(jobs.allocated(documents(spark, []), with_texts=False)) == []
     assert rows_of(mixed_documents(jobs.allocated(documents(spark, [])))) == []
 
 
