@@ -9,8 +9,12 @@ and they are rescored exactly.
 Every block of queries meets every shard, in waves of growing size. The k-th best score of the earlier waves is a
 query's *floor* in the next. It brings the proofs sooner, and only matches that reach it leave a shard, so the rows
 to rank grow with the number of waves instead of the number of shards.
+
+A wave is cut into *tiles*. The task of a tile holds a *panel* of many blocks of queries, and a *stack* of shards
+streams past it. So a shard is sent once per panel and not once per block, and a query once per stack.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlake.llm import ragged
-from chainlake.primitives.keyed import cogroup
+from chainlake.primitives.keyed import stacked
 from chainlake.sources.scratch import materialize
 from chainlake.sources.store import empty_frame
 
@@ -31,6 +35,10 @@ BLOCK_COMPONENTS = 1 << 21
 MAX_IMPACT = 15
 # Each wave multiplies the number of shards that have been searched by this.
 WAVE_GROWTH = 8
+# A panel has at most this many blocks, which is 256 MB of components.
+PANEL_BLOCKS = 16
+# A stack has at most this many shards, which bounds the work that is lost with a task.
+STACK_SHARDS = 64
 
 _QUERIES_AT_ONCE = 256
 # A query stops when no more than one in this many vectors is still possible.
@@ -74,21 +82,14 @@ def search(index: DataFrame, queries: DataFrame, k: int, *, skip_own_id: bool =
     if k < 1:
         raise ValueError("k must be positive")
     shard_count, block_count = (index.agg(F.max("shard")).first()[0] or 0) + 1, _block_count(queries)
-
-    def meet(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = [np.empty((3, 0), np.int64)]
-        if len(shard) and len(block):
-            found += Shard.load(shard).best_matches(block, k, skip_own_id)
-        return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
+    tasks = index.sparkSession.sparkContext.defaultParallelism
 
     def after_wave(best: DataFrame, wave: range) -> DataFrame:
         shards = index.where(F.col("shard").between(wave[0], wave[-1]))
-        shards = shards.withColumn("block", F.explode(F.expr(f"sequence(0L, {block_count - 1}L)")))
         floors = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
-        blocks = queries.select("vec_id", "vector").join(floors, "vec_id", "left")
-        blocks = blocks.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(block_count)))
-        blocks = blocks.withColumn("shard", F.explode(F.expr(f"sequence({wave[0]}L, {wave[-1]}L)")))
-        matches = cogroup(shards, blocks, ["shard", "block"]).applyInArrow(meet, _MATCHES).union(best.drop("rank"))
+        asking = queries.select("vec_id", "vector").join(floors, "vec_id", "left")
+        tiles = _tiles(asking, shards, *tiling(block_count, len(wave), tasks))
+        matches = tiles.mapInArrow(lambda rows: _search_tile(rows, k, skip_own_id), _MATCHES).union(best.drop("rank"))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -99,6 +100,33 @@ def search(index: DataFrame, queries: DataFrame, k: int, *, skip_own_id: bool =
     return after_wave(best, wave)
 
 
+def tiling(blocks: int, shards: int, tasks: int) -> tuple[int, int]:
+    """The numbers of panels and of stacks: as few as their bounds allow, unless that would leave `tasks` idle."""
+    panels = max(math.ceil(blocks / PANEL_BLOCKS), min(blocks, math.ceil(tasks / shards)))
+    return panels, max(math.ceil(shards / STACK_SHARDS), min(shards, math.ceil(tasks / panels)))
+
+
+def _tiles(queries: DataFrame, shards: DataFrame, panels: int, stacks: int) -> DataFrame:
+    """One partition per `tile`: the queries of its panel, whose `shard` is null, and then the shards of its stack."""
+    panel, stack = f"pmod(xxhash64(vec_id), {panels})", f"shard % {stacks}"
+    along_panel = F.expr(f"explode(sequence({panel}, {panel} + {panels * (stacks - 1)}, {panels}))")
+    along_stack = F.expr(f"explode(sequence({stack} * {panels}, {stack} * {panels} + {panels - 1}))")
+    rows = stacked(queries.withColumn("tile", along_panel), shards.withColumn("tile", along_stack))
+    return rows.repartitionById(panels * stacks, F.col("tile").cast("int")).sortWithinPartitions("shard")
+
+
+def _search_tile(batches: Iterator[pa.RecordBatch], k: int, skip_own_id: bool) -> Iterator[pa.RecordBatch]:
+    panel = []
+    for batch in batches:
+        if query_count := batch["shard"].null_count:
+            panel.append(pa.table(batch.select(["vec_id", "vector", "floor"])[:query_count]))
+        for place in range(query_count, len(batch)):
+            shard = Shard.load(pa.table(batch.slice(place, 1)))
+            for block in panel:
+                if found := list(shard.best_matches(block, k, skip_own_id)):
+                    yield pa.record_batch(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
+
+
 def _block_count(vectors: DataFrame) -> int:
     rows, width = vectors.selectExpr("count(*)", "coalesce(max(size(vector)), 0)").first()
     return max(rows // BLOCK_VECTORS, rows * width // BLOCK_COMPONENTS) + 1

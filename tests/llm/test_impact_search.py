@@ -53,7 +53,18 @@ def test_a_floor_proves_a_result_with_fewer_than_k_matches_and_lets_ties_pass(fl
     assert best[1].tolist() == ids
 
 
-def test_odd_vectors_over_many_shards_and_blocks(spark, monkeypatch):
+@pytest.mark.parametrize(
+    ("blocks", "shards", "tasks", "panels", "stacks"),
+    [(1, 1, 8, 1, 1), (16, 500, 8, 1, 8), (40, 1, 8, 8, 1), (611, 8112, 4000, 39, 127)],
+)
+def test_the_index_is_copied_only_for_bounded_panels_or_idle_tasks(blocks, shards, tasks, panels, stacks):
+    assert impact_search.tiling(blocks, shards, tasks) == (panels, stacks)
+
+
+@pytest.mark.parametrize("tiles", [None, (1, 1), (3, 2), (50, 1)])
+def test_odd_vectors_over_many_shards_and_blocks(spark, monkeypatch, tiles):
+    if tiles:
+        monkeypatch.setattr(impact_search, "tiling", lambda *_: tiles)
     monkeypatch.setattr(impact_search, "WAVE_GROWTH", 3)
     monkeypatch.setattr(impact_search, "BLOCK_VECTORS", 25)
     embeddings = dict(enumerate(np.random.default_rng(1).normal(0, 0.3, (90, 6)).tolist()))
