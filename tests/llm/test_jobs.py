@@ -54,6 +54,8 @@ def test_a_classifier_is_right_on_held_out_documents_of_both_labels(spark, large
         ids = [row["doc_id"] for row in knowable if row[column] == label]
         verdicts = [scored[n]["predicted"] == label for n in ids if is_held_out(n)]
         assert sum(verdicts) >= 0.95 * len(verdicts) > 0
+    positives = [row["doc_id"] for row in large_sample.rows("labels") if row[column] and is_held_out(row["doc_id"])]
+    assert sum(scored[n]["predicted"] for n in positives) >= 0.9 * len(positives)
 
 
 @pytest.mark.parametrize(("job", "column"), CLASSIFIERS)
