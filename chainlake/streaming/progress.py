@@ -27,6 +27,7 @@ class ProgressLog(StreamingQueryListener):
 
     def __init__(self, store: Store):
         self._store, self._unwritten, self._query_id, self._has_ended = store, deque(), None, Event()
+        self._offered, self._offered_to = [], 0
 
     def __enter__(self) -> "ProgressLog":
         self._store.spark.streams.addListener(self)
@@ -38,9 +39,13 @@ class ProgressLog(StreamingQueryListener):
         self._store.spark.streams.removeListener(self)
 
     def write(self, transaction: Transaction) -> None:
-        """Add the batches that have been reported since the last call to STREAM_BATCHES."""
-        if rows := [self._unwritten.popleft() for _ in range(len(self._unwritten))]:
-            figures = self._store.spark.createDataFrame(pa.Table.from_pylist(rows), STREAM_BATCHES.schema)
+        """Add the reported batches that no commit holds yet to STREAM_BATCHES, also those of a failed transaction."""
+        if transaction.before.written_at(STREAM_BATCHES) >= self._offered_to:
+            self._offered = []
+        self._offered += [self._unwritten.popleft() for _ in range(len(self._unwritten))]
+        if self._offered:
+            self._offered_to = transaction.after.version
+            figures = self._store.spark.createDataFrame(pa.Table.from_pylist(self._offered), STREAM_BATCHES.schema)
             transaction.add(STREAM_BATCHES, figures)
 
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
