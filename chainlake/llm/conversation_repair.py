@@ -2,7 +2,8 @@
 
 Spark gathers each conversation, and `repair_search` proves its cheapest repair. A conversation that is too long for
 one row is cut into parts, which are searched on their own from every state of the grammar to every other. Those few
-numbers per part show which states the best repair of the whole passes through, so cutting changes no result.
+numbers per part show which states the best repair of the whole passes through, so cutting changes no result. They
+are combined in a tree, so that no task holds more than a fixed number of them.
 """
 
 import hashlib
@@ -22,6 +23,9 @@ from chainlake.llm.repair_search import START, STATES, EditCosts, Repair, Shape,
 from chainlake.primitives.keyed import splittable
 from chainlake.sources.scratch import materialize, materialize_lookup
 
+# The route through a cut conversation is chosen for this many parts at a time.
+PARTS_PER_STRETCH = 256
+
 _WHITE_SPACE = " \t\n\v\f\r"
 _SENTENCE_ENDS = (".", "!", "?")
 _MAX_GAPS = 2**63 - 1
@@ -33,6 +37,11 @@ _CROSSINGS = "ARRAY<STRUCT<entry: INT, exit: INT, cost: BIGINT, rank: INT>>"
 _ROUTE = "ARRAY<STRUCT<entry: INT, exit: INT>>"
 _REPAIR = """gaps BIGINT, blank BIGINT, duplicate BIGINT, truncated BIGINT, illegal BIGINT, cost BIGINT, audit STRING,
     turns ARRAY<STRUCT<role: STRING, text: STRING>>"""
+_FROM_START_TO_END = [
+    "CAST(NULL AS STRUCT<turn: BIGINT, role: STRING>) AS previous",
+    f"{START} AS entry",
+    "int(NULL) AS exit",
+]
 
 Search = Callable[[tuple[Shape, ...], int, int | None], Repair | None]
 
@@ -65,7 +74,7 @@ def repair_conversations(
     parts = _whole_conversations(turns.join(long, "conversation", "left_anti"))
     if not long.isEmpty():
         cut = _cut_conversations(turns.join(long, "conversation", "left_semi"), part_turns, part_bytes)
-        parts = parts.unionByName(cut.join(_routes(cut, costs), ["conversation", "part"]))
+        parts = parts.unionByName(cut.join(_routes(_outlines(cut, costs), costs), ["conversation", "part"]))
     repair = _per_row(_repair, _REPAIR, costs)("turns", "previous", "entry", "exit")
     return parts.withColumn("repair", repair).select("conversation.conv_id", "part", "n_parts", "repair.*")
 
@@ -104,19 +113,15 @@ def _gathered(turns: DataFrame, *key: str) -> DataFrame:
 
 
 def _whole_conversations(turns: DataFrame) -> DataFrame:
-    return _gathered(turns.withColumn("is_in_earlier_part", F.lit(False))).selectExpr(
-        "*",
-        "0L AS part",
-        "1 AS n_parts",
-        "CAST(NULL AS STRUCT<turn: BIGINT, role: STRING>) AS previous",
-        f"{START} AS entry",
-        "int(NULL) AS exit",
-    )
+    gathered = _gathered(turns.withColumn("is_in_earlier_part", F.lit(False)))
+    return gathered.selectExpr("*", "0L AS part", "1 AS n_parts", *_FROM_START_TO_END)
 
 
 def _cut_conversations(turns: DataFrame, part_turns: int, part_bytes: int) -> DataFrame:
     """Parts of bounded size, in which each turn knows whether an earlier part has its role and text."""
-    ranged = cut_into_ranges(turns.withColumn("copy", F.rand(0)), "conversation", [*_TURN_ORDER, "copy"])
+    # Lots spread the copies of one turn over ranges. They are written down, as a retried task might draw others.
+    drawn = materialize(turns.withColumn("copy", F.rand(0)))
+    ranged = cut_into_ranges(drawn, "conversation", [*_TURN_ORDER, "copy"])
     placed = with_prefix_sums(ranged, "conversation", _TURN_ORDER, place=F.lit(1), offset=F.octet_length("text"))
     placed = placed.withColumn("part", F.expr(f"place DIV {part_turns} + offset DIV {part_bytes}"))
     content = ["conversation", "role", "text"]
@@ -125,20 +130,42 @@ def _cut_conversations(turns: DataFrame, part_turns: int, part_bytes: int) -> Da
     return materialize(_gathered(marked, "part"))
 
 
-def _routes(parts: DataFrame, costs: EditCosts) -> DataFrame:
-    """Each part's `entry` and `exit` state on the best repair of its conversation, and the `previous` turn."""
-    outline = F.struct(
+def _outlines(parts: DataFrame, costs: EditCosts) -> DataFrame:
+    """What choosing a route needs of each part: its `last` turn and its `crossings`."""
+    return parts.select(
+        "conversation",
         "part",
+        F.lit(1).alias("size"),
         F.expr("struct(element_at(turns, -1).turn AS turn, left(element_at(turns, -1).role, 1) AS role) AS last"),
         _per_row(_crossings, _CROSSINGS, costs)("turns").alias("crossings"),
     )
-    outlines = parts.select("conversation", outline.alias("outline"))
+
+
+def _routes(outlines: DataFrame, costs: EditCosts) -> DataFrame:
+    """Each part's `entry` and `exit` state on the best repair of its conversation, and the `previous` turn.
+
+    Neighbouring parts make a stretch, which has an outline like a part. The route through the stretches is found
+    first, in the same way, and gives each the states between which its own parts are to be crossed.
+    """
+    own_outlines = F.expr("sort_array(collect_list(struct(part, last, crossings))) AS outlines")
+    stretches = outlines.groupBy("conversation", F.expr(f"part DIV {PARTS_PER_STRETCH} AS stretch"))
+    stretches = materialize(stretches.agg(own_outlines, F.expr("int(sum(size)) AS size")))
+    stretches = stretches.withColumnRenamed("stretch", "part")
+    if stretches.where("part > 0").isEmpty():
+        bounded = stretches.selectExpr("*", "size AS n_parts", *_FROM_START_TO_END)
+    else:
+        coarser = stretches.withColumns(
+            {
+                "last": F.expr("element_at(outlines, -1).last"),
+                "crossings": _per_row(_joined_crossings, _CROSSINGS, costs)("outlines.crossings"),
+            }
+        )
+        bounded = stretches.join(_routes(coarser.drop("outlines"), costs), ["conversation", "part"])
+    steps = "transform(route, (s, i) -> (outlines[i].part, coalesce(get(outlines, i - 1).last, previous), s))"
     return (
-        outlines.groupBy("conversation")
-        .agg(F.sort_array(F.collect_list("outline")).alias("outlines"))
-        .withColumn("route", _per_row(_best_route, _ROUTE, costs)("outlines.crossings"))
-        .withColumn("route", F.expr("transform(route, (s, i) -> (outlines[i].part, get(outlines, i - 1).last, s))"))
-        .selectExpr("conversation", "size(route) AS n_parts", "inline(route) AS (part, previous, states)")
+        bounded.withColumn("route", _per_row(_best_route, _ROUTE, costs)("outlines.crossings", "entry", "exit"))
+        .selectExpr("conversation", "n_parts", f"{steps} AS steps")
+        .selectExpr("conversation", "n_parts", "inline(steps) AS (part, previous, states)")
         .select("conversation", "part", "n_parts", "previous", "states.*")
     )
 
@@ -185,20 +212,40 @@ def _crossings(search: Search, turns: list[dict]) -> list[dict]:
         for goal in (*STATES, None)
         if (repair := search(shapes, entry, goal))
     ]
+    return _ranked(found)
+
+
+def _joined_crossings(search: Search, parts: list[list[dict]]) -> list[dict]:
+    """The `_crossings` of several parts in a row. Audits compare like the ranks of their parts' audits."""
+    found = [
+        ([way["rank"] for way in route], {"entry": entry, "exit": goal, "cost": sum(way["cost"] for way in route)})
+        for entry in STATES
+        for goal in (*STATES, None)
+        if (route := _best_route(search, parts, entry, goal))
+    ]
+    return _ranked(found)
+
+
+def _ranked(found: list[tuple[str | list[int], dict]]) -> list[dict]:
     return [crossing | {"rank": rank} for rank, (_, crossing) in enumerate(sorted(found, key=itemgetter(0)))]
 
 
-def _best_route(_: Search, parts: list[list[dict]]) -> list[dict]:
-    """One crossing per part. Each part's audit ends with its last turn, so the earliest part decides a tie."""
-    to_end, choices = {None: 0}, []
+def _best_route(_: Search, parts: list[list[dict]], entry: int, goal: int | None) -> list[dict]:
+    """One crossing per part, if any lead from `entry` to `goal`.
+
+    Each part's audit ends with its last turn, so the earliest part decides a tie.
+    """
+    to_end, choices = {goal: 0}, []
     for crossings in reversed(parts):
         usable = [way | {"total": way["cost"] + to_end[way["exit"]]} for way in crossings if way["exit"] in to_end]
         best = {way["entry"]: way for way in sorted(usable, key=itemgetter("total", "rank"), reverse=True)}
-        to_end = {entry: way["total"] for entry, way in best.items()}
+        to_end = {state: way["total"] for state, way in best.items()}
         choices.append(best)
+    if entry not in to_end:
+        return []
     route = []
     for best in reversed(choices):
-        route.append(best[route[-1]["exit"] if route else START])
+        route.append(best[route[-1]["exit"] if route else entry])
     return route
 
 

@@ -10,6 +10,7 @@ from itertools import pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
+from chainlake.llm import conversation_repair
 from chainlake.llm.conversation_repair import repair_conversations, repair_reports
 from chainlake.llm.repair_search import START, STATES, EditCosts, Shape, cheapest_repair, suffix_bounds
 from tests.llm.support import CLASHING_COLUMNS
@@ -139,6 +140,18 @@ def test_odd_logs_are_repaired_alike_however_they_are_cut(spark, limits):
     assert longest <= limits.get("part_turns", 256)
 
 
+def test_routes_that_are_chosen_over_several_levels_give_the_same_repairs(spark, monkeypatch):
+    monkeypatch.setattr(conversation_repair, "PARTS_PER_STRETCH", 5)
+    chance, roles = random.Random(2), ["user", "user", "assistant", "assistant", "system"]
+    texts = [f"Turn {n}{end}" for n in range(300) for end in ("", ".")]
+    rows = [(n, 2 * turn, chance.choice(roles), chance.choice(texts)) for n in range(100, 140) for turn in range(n)]
+    rows += odd_log(3) + [(99, turn, "user", "") for turn in range(70)] + [(99, 70, "system", "Late.")]
+    repaired = repair_conversations(spark.createDataFrame(rows, SCHEMA), part_turns=2).persist()
+    assert_rows(repair_reports(repaired), reports_by_definition(rows))
+    assert repaired.groupBy("conv_id", "n_parts").count().where("count != n_parts").isEmpty()
+    repaired.unpersist()
+
+
 def test_no_turns_give_no_rows_and_free_edits_are_refused(spark):
     log = spark.createDataFrame([], SCHEMA)
     assert repair_reports(repair_conversations(log)).collect() == []
