@@ -6,6 +6,7 @@ by their initials: Keep, Rerole, Delete and Insert.
 """
 
 from collections.abc import Iterator, Sequence
+from operator import itemgetter
 from typing import NamedTuple
 
 START, AFTER_SYSTEM, AFTER_USER, AFTER_ASSISTANT = STATES = range(4)
@@ -49,47 +50,60 @@ def cheapest_repair(turns: Sequence[Shape], entry: int, goal: int | None, costs:
     """The best edits that lead from the state `entry` through the turns to the state `goal`, if any do.
 
     Without a `goal` the conversation ends here, so it must be complete and may need turns inserted at its end.
+
+    A first pass tries the most promising edit first, and proves the least cost. A second tries edits in the order of
+    their initials, so of equally cheap prefixes the least comes first. Thus neither expands a node again unless it is
+    reached more cheaply, however many repairs tie.
     """
     bounds, incumbent = suffix_bounds(turns, costs), None
-    best_prefixes: list[dict[int, Repair]] = [{} for _ in range(len(turns) + 1)]
-    stack = [(bounds[0], "", 0, entry)]
-    while stack:
-        estimate, audit, done, state = stack.pop()
-        prefix, known = Repair(estimate - bounds[done], audit), best_prefixes[done].get(state)
-        if (incumbent and (estimate, audit) >= incumbent) or (known and prefix >= known):
-            continue
-        best_prefixes[done][state] = prefix
-        if done == len(turns) and (state in COMPLETE if goal is None else state == goal):
-            incumbent = prefix
-        elif done < len(turns) or goal is None:
-            children = (
-                (prefix.cost + cost + bounds[done + used], audit + edit, done + used, following)
-                for edit, cost, used, following in _edits(turns[done] if done < len(turns) else None, state, costs)
-            )
-            stack += sorted(children, reverse=True)
+    # No edit leads back to the two states before the first user turn.
+    useful_states = (START, goal) if goal in (START, AFTER_SYSTEM) else STATES
+    for order in (_promise, itemgetter(1)):
+        cheapest_prefixes: list[dict[int, int]] = [{} for _ in range(len(turns) + 1)]
+        stack = [(bounds[0][entry], "", 0, entry)]
+        while stack:
+            estimate, audit, done, state = stack.pop()
+            spent = estimate - bounds[done][state]
+            is_dominated = spent >= cheapest_prefixes[done].get(state, spent + 1)
+            if is_dominated or state not in useful_states or (incumbent and (estimate, audit) >= incumbent):
+                continue
+            cheapest_prefixes[done][state] = spent
+            if done == len(turns) and (state in COMPLETE if goal is None else state == goal):
+                incumbent = Repair(spent, audit)
+            elif done < len(turns) or goal is None:
+                children = (
+                    (spent + cost + bounds[done + used][following], audit + edit, done + used, following)
+                    for edit, cost, used, following in _edits(turns[done] if done < len(turns) else None, state, costs)
+                )
+                stack += sorted(children, key=order, reverse=True)
     return incumbent
 
 
-def suffix_bounds(turns: Sequence[Shape], costs: EditCosts) -> list[int]:
-    """For each number of turns dealt with, a cost that the rest cannot undercut from any state.
+def suffix_bounds(turns: Sequence[Shape], costs: EditCosts) -> list[tuple[int, ...]]:
+    """For each number of turns dealt with and each state, a cost that the rest cannot undercut.
 
-    Each turn costs at least its own cheapest treatment. Two neighbours of one role need an edit beyond that, and
-    pairs that share no turn need one each.
+    It is the cost of a laxer problem, in which turns need only alternate, may end with either role, and a system turn
+    is like any other stray one. From the start one system turn may stay, which saves at most its deletion.
     """
-    bounds, unpaired = [0], None
-    cheapest_edit = min(costs.insert, costs.rerole, max(costs.delete - costs.truncated, 0))
+    user_due, assistant_due, bounds = 0, 0, [(0,) * len(STATES)]
     for turn in reversed(turns):
-        if turn.must_go:
-            bounds.append(bounds[-1] + costs.delete)
-            continue
-        is_known = turn.initial in ("s", "u", "a")
-        staying = costs.truncated * turn.is_truncated + costs.rerole * (not is_known)
-        is_paired = is_known and turn.initial == unpaired
-        bounds.append(bounds[-1] + min(staying, costs.delete) + cheapest_edit * is_paired)
-        unpaired = None if is_paired else turn.initial
+        from_user, from_assistant = costs.delete + user_due, costs.delete + assistant_due
+        if not turn.must_go:
+            staying = costs.truncated * turn.is_truncated
+            from_user = min(from_user, staying + costs.rerole * (turn.initial != "u") + assistant_due)
+            from_assistant = min(from_assistant, staying + costs.rerole * (turn.initial != "a") + user_due)
+        user_due = min(from_user, costs.insert + from_assistant)
+        assistant_due = min(from_assistant, costs.insert + from_user)
+        bounds.append((max(user_due - costs.delete, 0), user_due, assistant_due, user_due))
     return bounds[::-1]
 
 
+def _promise(child: tuple[int, str, int, int]) -> tuple:
+    """Staying at the start goes last. Its bound hopes for a system turn, and would lure a dive into deleting all."""
+    estimate, audit, _, state = child
+    return state == START, estimate, audit
+
+
 def _edits(turn: Shape | None, state: int, costs: EditCosts) -> Iterator[tuple[str, int, int, int]]:
     """The edits that a state allows, each with its cost, how many turns it uses up, and the state that follows."""
     due = due_role(state)

@@ -6,11 +6,12 @@ import re
 from collections import defaultdict
 from functools import cache
 from itertools import pairwise, product
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from chainlake.llm import conversation_repair
+from chainlake.llm import conversation_repair, repair_search
 from chainlake.llm.conversation_repair import repair_conversations, repair_reports
 from chainlake.llm.repair_search import START, STATES, EditCosts, Shape, cheapest_repair, suffix_bounds
 from tests.llm.support import CLASHING_COLUMNS
@@ -118,8 +119,31 @@ def test_the_search_equals_a_table_on_long_conversations_and_its_bounds_hold():
     for count in [*range(1, 30), 256]:
         shapes = random_shapes(chance, count)
         assert cheapest_repair(shapes, START, None, EditCosts()) == by_table(shapes)[:2]
-        repairs = [cheapest_repair(shapes[:40], *states, EditCosts()) for states in product(STATES, STATES)]
-        assert suffix_bounds(shapes[:40], EditCosts())[0] <= min(repair.cost for repair in repairs if repair)
+        bounds = suffix_bounds(shapes, EditCosts())[0]
+        for entry, goal in product(STATES, (*STATES, None)):
+            repair = cheapest_repair(shapes, entry, goal, EditCosts())
+            assert repair is None or bounds[entry] <= repair.cost
+
+
+def test_the_bounds_change_no_repair_between_any_two_states(monkeypatch):
+    chance = random.Random(3)
+    cases = [
+        (random_shapes(chance, chance.randrange(12)), entry, goal, EditCosts(*chance.choices(range(1, 6), k=4)))
+        for entry, goal, _ in product(STATES, (*STATES, None), range(40))
+    ]
+    bounded = [cheapest_repair(*case) for case in cases]
+    monkeypatch.setattr(repair_search, "suffix_bounds", lambda turns, _: [(0,) * len(STATES)] * (len(turns) + 1))
+    assert bounded == [cheapest_repair(*case) for case in cases]
+
+
+@pytest.mark.parametrize("initial", [None, "u", "s", "x"])
+def test_a_long_wreck_with_countless_ties_takes_a_few_expansions_per_turn(monkeypatch, initial):
+    shapes = [Shape(initial, False, True)] * 500 if initial else random_shapes(random.Random(4), 500)
+    for goal in (*STATES, None):
+        with monkeypatch.context() as patches:
+            patches.setattr(repair_search, "_edits", expansions := Mock(wraps=repair_search._edits))
+            cheapest_repair(shapes, START, goal, EditCosts())
+        assert expansions.call_count < 20 * len(shapes)
 
 
 def test_a_worked_example_in_which_deleting_ties_with_inserting(spark):
