@@ -62,3 +62,22 @@ def with_totals(blocks: DataFrame, transfers: DataFrame) -> DataFrame:
     totals = counts.join(exact_sums(values, BLOCK_KEY, "value_sum"), BLOCK_KEY)
     marked = blocks.withColumn("is_processed", F.expr("completed_by IS NOT NULL")).drop("completed_by")
     return marked.join(totals, BLOCK_KEY, "left").fillna({"transfer_count": 0, "value_sum": "0"})
+
+
+def unfinished_heights(blocks: DataFrame, arrays: DataFrame) -> DataFrame:
+    """The heights that the node has answered for, but at which no canonical block is processed.
+
+    The `reason` tells what to ask for again. It is 'header_missing' if only logs came, 'logs_missing' if none of the
+    answers was an array, 'logs_of_other_block' if a whole array names a rival, so that the header may be stale as
+    well, and else 'logs_unusable'. `log_answers` counts the arrays so far.
+    """
+    answered = arrays.groupBy(*HEIGHT_KEY).agg(F.expr("count(*) AS log_answers"), F.expr("count(hash) AS whole"))
+    reason = """CASE
+        WHEN hash IS NULL THEN 'header_missing' WHEN log_answers IS NULL THEN 'logs_missing'
+        WHEN whole > 0 THEN 'logs_of_other_block' ELSE 'logs_unusable' END"""
+    return (
+        blocks.where("is_canonical")
+        .join(answered, HEIGHT_KEY, "full")
+        .where("is_processed IS NOT TRUE")
+        .selectExpr("chain_id", "number", "hash", f"{reason} AS reason", "ifnull(log_answers, 0) AS log_answers")
+    )

@@ -16,11 +16,11 @@ def load_specs(root: Path = _PACKAGE) -> dict[str, str]:
     statements = _statements_under(root)
     known = _statements_under(_PACKAGE) | statements
 
-    def complete(statement: str) -> str:
-        expanded = re.sub(r"\{([a-z_]+)\}", lambda name: known[name[1]], statement)
-        return f"{_SHARED_TERMS.read_text()}SELECT * FROM (\n{expanded})"
+    def expanded(statement: str) -> str:
+        return re.sub(r"\{([a-z_]+)\}", lambda name: expanded(known[name[1]]), statement)
 
-    return {name: complete(statement) for name, statement in statements.items()}
+    terms = _SHARED_TERMS.read_text()
+    return {name: f"{terms}SELECT * FROM (\n{expanded(statement)})" for name, statement in statements.items()}
 
 
 def _statements_under(root: Path) -> dict[str, str]:

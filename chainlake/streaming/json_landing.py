@@ -1,10 +1,12 @@
-"""Indexing straight from the node's answers as they land in JSON Lines files.
+"""Parsing and indexing the node's answers straight from the JSON Lines files in which they land.
 
 A header and its logs come from two calls, and either may fail, come twice or tell of another fork. So a block's
 transfers are taken from a single answer that is known to be whole and its own, or not at all. Each batch is parsed
 into typed tables, and the heights that it touches are worked out again from those.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,26 +43,56 @@ LOG_ARRAYS = Table(
 QUARANTINED_LINES = Table("quarantined_lines", "line STRING, reason STRING", split=by_hash("line", 16))
 
 
+def ingest_json_blocks(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, polling: Polling | None = None
+) -> DataFrame:
+    """Parse the answers in the folder `rpc_responses.jsonl` into typed tables and quarantines. Returns the headers."""
+    return ingest_lines(_landed_lines(spark, data_dir), Store(spark, store_dir), polling)[0]
+
+
+def ingest_json_logs(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, polling: Polling | None = None
+) -> DataFrame:
+    """Parse the answers in the folder `rpc_responses.jsonl` into typed tables and quarantines. Returns the logs."""
+    return ingest_lines(_landed_lines(spark, data_dir), Store(spark, store_dir), polling)[1]
+
+
 def index_json_landing(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, polling: Polling | None = None
 ) -> DataFrame:
     """Index the node's answers in the folder `rpc_responses.jsonl`, with a block's transfers wholly or not at all."""
-    lines = read_json_lines(spark, f"{data_dir}/rpc_responses.jsonl", "rpc_responses", as_stream=True)
-    return index_lines(lines, Store(spark, store_dir), polling)
+    return index_lines(_landed_lines(spark, data_dir), Store(spark, store_dir), polling)
+
+
+def json_redo_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the heights that `index_json_landing` could not finish in the store `data_dir`, and what each lacks."""
+    snapshot = Store(spark, data_dir).snapshot()
+    return pairing.unfinished_heights(snapshot.read(ANSWERED_BLOCKS), snapshot.read(LOG_ARRAYS))
+
+
+def ingest_lines(lines: DataFrame, store: Store, polling: Polling | None = None) -> tuple[DataFrame, DataFrame]:
+    """Parse `read_json_lines` of answers, as a stream or in one pass. Returns all usable headers and logs so far.
+
+    A store takes each answer once, so one that is parsed without being indexed would be lost to an index there.
+    """
+    if store.snapshot().holds(LOG_ARRAYS):
+        raise ValueError(f"{store.root} holds an index, which would never see these answers")
+    _take_in(lines, store, parse_lines, ingestion.NODE_ANSWERS, polling)
+    snapshot = store.snapshot()
+    return snapshot.read(ingestion.NODE_HEADERS).drop("unix_time"), snapshot.read(ingestion.NODE_LOGS).drop("topic0")
 
 
 def index_lines(lines: DataFrame, store: Store, polling: Polling | None = None) -> DataFrame:
     """Take in `read_json_lines` of answers, as a stream or in one pass. Returns the current block of each height."""
-    if lines.isStreaming:
-        follow({"lines": lines}, store, merge_lines, ANSWERED_BLOCKS, polling)
-    else:
-        with scratch_scope(store.spark), store.transaction() as transaction:
-            # Spark judges a line only by the members that it is asked for, so all are read before any is picked.
-            merge_lines(transaction, materialize(lines))
+    snapshot = store.snapshot()
+    if snapshot.holds(ingestion.NODE_ANSWERS) and not snapshot.holds(LOG_ARRAYS):
+        raise ValueError(f"{store.root} holds answers that were only parsed, which an index there would never see")
+    _take_in(lines, store, merge_lines, ANSWERED_BLOCKS, polling)
     return store.read(ANSWERED_BLOCKS).where("is_canonical").drop("is_canonical")
 
 
-def merge_lines(transaction: Transaction, lines: DataFrame) -> None:
+def parse_lines(transaction: Transaction, lines: DataFrame) -> ingestion.Answered:
+    """Add the new answers among the lines to the typed tables, and quarantine the lines that are no answers."""
     spark, before, responses = lines.sparkSession, transaction.before, lines.drop(UNREADABLE)
     is_incomplete = "response_id IS NULL OR chain_id IS NULL OR rpc_method IS NULL OR received_at IS NULL"
     reason = F.when(F.col(UNREADABLE).isNotNull(), "unreadable").when(F.expr(is_incomplete), "incomplete")
@@ -74,6 +106,11 @@ def merge_lines(transaction: Transaction, lines: DataFrame) -> None:
 
     readable = assessed.where("reason IS NULL").select(*responses.columns)
     answered, _ = concurrently(spark, lambda: ingestion.take_responses(transaction, readable), set_bad_lines_aside)
+    return answered
+
+
+def merge_lines(transaction: Transaction, lines: DataFrame) -> None:
+    spark, before, answered = lines.sparkSession, transaction.before, parse_lines(transaction, lines)
     arrays = transaction.add(LOG_ARRAYS, pairing.log_arrays(answered.entries))
     heights = materialize(arrays.select("number", "chain_id").union(answered.headers.select("number", "chain_id")))
 
@@ -93,3 +130,16 @@ def merge_lines(transaction: Transaction, lines: DataFrame) -> None:
         lambda: rewrite(ANSWERED_TRANSFERS, transfers),
         lambda: rewrite(ANSWERED_BLOCKS, pairing.with_totals(paired, transfers)),
     )
+
+
+def _landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_json_lines(spark, f"{data_dir}/rpc_responses.jsonl", "rpc_responses", as_stream=True)
+
+
+def _take_in(lines: DataFrame, store: Store, merge: Callable, table: Table, polling: Polling | None) -> None:
+    if lines.isStreaming:
+        follow({"lines": lines}, store, merge, table, polling)
+    else:
+        with scratch_scope(store.spark), store.transaction() as transaction:
+            # Spark judges a line only by the members that it is asked for, so all are read before any is picked.
+            merge(transaction, materialize(lines))

@@ -5,6 +5,8 @@ import random
 from pathlib import Path
 from uuid import uuid4
 
+import pytest
+
 from chainlake.plans import ingestion
 from chainlake.sources.json_lines import read_json_lines
 from chainlake.sources.store import Store
@@ -52,6 +54,10 @@ def test_a_block_gets_its_transfers_wholly_or_not_at_all_and_keeps_them_when_rep
         blocks = index_json_landing(spark, str(tmp_path), store.root).orderBy("number")
         return blocks.select("is_processed", "transfer_count", "value_sum").collect()
 
+    def left_to_do() -> dict[int, tuple[str, int]]:
+        heights = json_landing.json_redo_list(spark, store.root).collect()
+        return {row.number: (row.reason, row.log_answers) for row in heights}
+
     huge, repeated = transfer_log(0, a[1], "huge", value=2**256 - 1), transfer_log(0, a[1], "twice", 1, value=2)
     assert blocks_after(
         *(header_answer(n, block) for n, block in a.items()),
@@ -59,7 +65,10 @@ def test_a_block_gets_its_transfers_wholly_or_not_at_all_and_keeps_them_when_rep
         logs_answer(12, 2, transfer_log(0, a[2], "good"), transfer_log(0, a[2], "bad", 1) | {"data": "0x1"}),
         logs_answer(13, 3, transfer_log(0, header(0, 3, "b"), "of a rival")),
         logs_answer(14, 4),
+        logs_answer(15, 6),
     ) == [(True, 2, str(2**256 + 1)), (False, 0, "0"), (False, 0, "0"), (True, 0, "0"), (False, 0, "0")]
+    unanswered = {5: ("logs_missing", 0), 6: ("header_missing", 1)}
+    assert left_to_do() == {2: ("logs_unusable", 1), 3: ("logs_of_other_block", 1)} | unanswered
     assert blocks_after(
         header_answer(21, rival),
         logs_answer(22, 2, transfer_log(0, a[2], "good", value=7)),
@@ -67,6 +76,27 @@ def test_a_block_gets_its_transfers_wholly_or_not_at_all_and_keeps_them_when_rep
         logs_answer(24, 4, transfer_log(0, a[5], "of another height")),
         logs_answer(10, 3),
     ) == [(False, 0, "0"), (True, 1, "7"), (False, 0, "0"), (False, 0, "0"), (False, 0, "0")]
+    still_open = {1: ("logs_of_other_block", 1), 3: ("logs_of_other_block", 2), 4: ("logs_unusable", 2)}
+    assert left_to_do() == still_open | unanswered
     transfers = store.read(ANSWERED_TRANSFERS).select("block_number", "is_canonical")
     assert sorted(transfers.collect()) == [(1, False), (1, False), (2, True)]
     assert [row.hash for row in store.read(ANSWERED_BLOCKS).where("NOT is_canonical").collect()] == [a[1]["hash"]]
+
+
+def test_parsing_alone_goes_on_after_a_stop_and_never_shares_a_store_with_an_index(spark, tmp_path):
+    first, second, store = header(0, 1), header(0, 2), Store(spark)
+    land(tmp_path, [header_answer(1, first), logs_answer(2, 1, transfer_log(0, first, "early")), "<html>"])
+    assert [row.number for row in json_landing.ingest_json_blocks(spark, str(tmp_path), store.root).collect()] == [1]
+    good, bad = transfer_log(0, second, "good"), transfer_log(0, second, "bad", 1) | {"data": "0x1"}
+    land(tmp_path, [logs_answer(2, 1, transfer_log(0, first, "early")), "<html>", logs_answer(3, 2, bad, good)])
+    logs = json_landing.ingest_json_logs(spark, str(tmp_path), store.root)
+    assert sorted(logs.select("response_id", "position").collect()) == [(2, 0), (3, 1)]
+    assert store.read(ingestion.QUARANTINED_RESPONSES).select("response_id", "reason").collect() == [(3, "bad_entry")]
+    assert store.read(json_landing.QUARANTINED_LINES).collect() == [("<html>", "unreadable")]
+
+    with pytest.raises(ValueError, match="only parsed"):
+        index_json_landing(spark, str(tmp_path), store.root)
+    with (index := Store(spark)).transaction() as transaction:
+        transaction.add(json_landing.LOG_ARRAYS, index.read(json_landing.LOG_ARRAYS))
+    with pytest.raises(ValueError, match="holds an index"):
+        json_landing.ingest_json_logs(spark, str(tmp_path), index.root)
