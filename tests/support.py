@@ -87,7 +87,9 @@ def shrink_buckets(monkeypatch: pytest.MonkeyPatch, heights: int) -> None:
 
 def run_selected(request: pytest.FixtureRequest, action: Callable[[str], object]) -> dict[str, Future]:
     """In a fixture, run `action` for the `name` of each selected test that uses it. Small jobs overlap well."""
-    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    # Another module may have a fixture or a parameter of the same name.
+    neighbours = (item for item in request.session.items if item.path == request.path)
+    users = (item for item in neighbours if request.fixturename in item.fixturenames)
     with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(action, name) for name in sorted({item.callspec.params["name"] for item in users})}
 
