@@ -4,7 +4,9 @@ Each form is `0x` followed by ASCII hex digits in either case. Nothing is trimme
 null, for a null.
 """
 
-from pyspark.sql import Column
+from collections.abc import Callable, Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ZERO_ADDRESS = "0x" + "0" * 40
@@ -55,3 +57,28 @@ def data_as_decimal(data: str) -> Column:
     """
     parser = "'org.apache.commons.lang3.math.NumberUtils', 'createBigInteger'"
     return F.expr(f"java_method({parser}, concat('0x0', substr({data}, 3)))")
+
+
+def while_packed(rows: DataFrame, step: Callable[[DataFrame], DataFrame], keys: Collection[str]) -> DataFrame:
+    """Apply a step that shuffles rows and looks at no text but the `keys`. All other text comes back as it was.
+
+    Spark's shuffle compression finds next to nothing to save in hex digits, so they travel as bytes, at half the size.
+    """
+    forms = {"string": "{1}", "array<string>": "transform({0}, {0} -> {1})"}
+    carried = {name: forms[kind] for name, kind in rows.dtypes if kind in forms and name not in keys}
+
+    def converted(convert: Callable[[str], str]) -> dict[str, Column]:
+        return {name: F.expr(form.format(f"`{name}`", convert(f"`{name}`"))) for name, form in carried.items()}
+
+    return step(rows.withColumns(converted(_packed))).withColumns(converted(_unpacked))
+
+
+def _packed(text: str) -> str:
+    """A first byte of 1 stands before the bytes of lower-case hex, and one of 0 before any other text."""
+    is_plain = f"{_is_hex(text, '% 2 = 0')} AND {text} = lower({text})"
+    return f"IF({is_plain}, concat(X'01', unhex(substr({text}, 3))), concat(X'00', binary({text})))"
+
+
+def _unpacked(packed: str) -> str:
+    rest = f"substr({packed}, 2)"
+    return f"IF(substr({packed}, 1, 1) = X'01', concat('0x', lower(hex({rest}))), string({rest}))"

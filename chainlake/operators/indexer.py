@@ -192,6 +192,31 @@ def index_transfers(transfers: DataFrame, plans: DataFrame, decoded: DataFrame,
     return _roll_back(saved, "block_number", plans, now).select(*transfers.columns)
 
 
+def index_all_blocks(
+    blocks: DataFrame, plans: DataFrame, headers: DataFrame, last_id: Column, now: Column
+) -> DataFrame:
+    """`index_blocks` for a whole table. Blocks below the planned heights can meet no header, and are not shuffled."""
+    placed, is_reached = blocks.join(plans, "chain_id", "left"), F.expr("(number >= first_height) IS TRUE")
+    reached, below = (placed.where(test).select(*blocks.columns) for test in (is_reached, ~is_reached))
+    indexed = index_blocks(reached, plans, headers, last_id, now)
+    return indexed.unionByName(index_blocks(below, plans, headers.limit(0), last_id, now))
+
+
+def index_all_transfers(transfers: DataFrame, plans: DataFrame, decoded: DataFrame, now: Column) -> DataFrame:
+    """`index_transfers` for a whole table.
+
+    A canonical transfer without a stamp that no rollback reaches stays as it is, whether or not it is saved again.
+    Only its key is shuffled, to keep that key from being inserted a second time.
+    """
+    is_settled = """is_canonical IS TRUE AND reorg_detected_at IS NULL
+        AND (block_number > ancestor OR block_number >= clash_at) IS NOT TRUE"""
+    marked = transfers.join(plans, "chain_id", "left").selectExpr(*transfers.columns, f"{is_settled} AS is_settled")
+    values = (name for name in transfers.columns if name not in TRANSFER_KEY)
+    slim = marked.withColumns({name: F.expr(f"IF(is_settled, NULL, {name})") for name in values})
+    indexed = index_transfers(slim, plans, decoded, now).where("is_settled IS NOT TRUE")
+    return indexed.unionByName(marked.where("is_settled")).drop("is_settled")
+
+
 def unprocessed_ranges(blocks: DataFrame, headers: DataFrame) -> DataFrame:
     """Per chain, the heights from `low`, above the last processed or else the first fetched, to the tip `high`."""
     fetched = headers.groupBy("chain_id").agg(F.expr("min(number) AS lowest"), F.expr("max(number) AS high"))

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from chainlake.functions.checksum import checksummed
 from chainlake.functions.times import from_unix_seconds
-from chainlake.operators.logs import with_checksums
 from chainlake.primitives.keyed import fresh_ids, matching, splittable
 from chainlake.primitives.ranges import MAX_POSITION
 from chainlake.primitives.running import Running, with_running
-from chainlake.sources.schemas import BLOCK_KEY, TRANSFER_COLUMNS, TRANSFER_KEY
+from chainlake.sources.schemas import BLOCK_KEY, TRANSFER_ADDRESSES, TRANSFER_COLUMNS, TRANSFER_KEY
 
 MAX_HASH_LENGTH = 66
 
@@ -38,7 +37,12 @@ def upsert_blocks(blocks: DataFrame, headers: DataFrame, last_id: Column, now: C
 
 def upsert_transfers(transfers: DataFrame, decoded: DataFrame) -> DataFrame:
     """Save decoded transfers, one per key, with checksummed addresses. See `_upsert` for the rules."""
-    return _upsert(transfers, with_checksums(decoded.select(*TRANSFER_COLUMNS)), TRANSFER_KEY)
+    saved = _upsert(transfers, decoded.select(*TRANSFER_COLUMNS), TRANSFER_KEY)
+    # A Python step makes Spark forget that rows are partitioned by their key, so ahead of the join it costs a shuffle.
+    inserted = {f"new_{name}": F.expr(f"IF(action = 'inserted', {name}, NULL)") for name in TRANSFER_ADDRESSES}
+    spelled = saved.withColumns(inserted).withColumn("spelled", checksummed(*inserted))
+    addresses = {name: F.coalesce(f"spelled.new_{name}", name) for name in TRANSFER_ADDRESSES}
+    return spelled.withColumns(addresses).select(*saved.columns)
 
 
 def _upsert(stored: DataFrame, fresh: DataFrame, key: list[str]) -> DataFrame:

@@ -76,9 +76,9 @@ def parse_tips(responses: DataFrame) -> DataFrame:
     return _with_verdict(parsed, F.expr("IF(tip IS NULL, 'bad_result', NULL)"), "tip")
 
 
-def parse_headers(responses: DataFrame) -> DataFrame:
+def parse_headers(responses: DataFrame, is_distinct: bool = False) -> DataFrame:
     """One row per answer to a request for a block, with `reason` if it is unusable."""
-    answers = _open(_answers_to(responses, GET_BLOCK), _HEADER)
+    answers = _open(_answers_to(responses, GET_BLOCK, is_distinct), _HEADER)
     parsed = answers.select("*", "result.*").withColumns(
         {"number": hexes.quantity("number", _HEIGHT_DIGITS), "unix_time": hexes.quantity("timestamp", _TIME_DIGITS)}
     )
@@ -103,10 +103,10 @@ def parse_logs(responses: DataFrame) -> DataFrame:
     return log_entries(responses).where(IS_ENTRY)
 
 
-def log_entries(responses: DataFrame) -> DataFrame:
+def log_entries(responses: DataFrame, is_distinct: bool = False) -> DataFrame:
     """`parse_logs`, and for each empty array a row with the reason 'no_logs'."""
     entries = (
-        _open(_answers_to(responses, GET_LOGS), _LOGS)
+        _open(_answers_to(responses, GET_LOGS, is_distinct), _LOGS)
         .withColumn("outcome", F.expr("IF(array_size(result) = 0, 'no_logs', outcome)"))
         .withColumn("body", F.expr("IF(result IS NULL, body, NULL)"))
         .selectExpr("*", "posexplode_outer(result) AS (position, entry)")
@@ -172,13 +172,14 @@ def _extended(raw: DataFrame, answered: DataFrame) -> DataFrame:
     return earlier.unionByName(later, allowMissingColumns=True).select(*raw.columns)
 
 
-def _answers_to(responses: DataFrame, method: str) -> DataFrame:
+def _answers_to(responses: DataFrame, method: str, is_distinct: bool = False) -> DataFrame:
     """Each response to the method once. Repeats go before they are parsed and their entries multiply.
 
-    A stream keeps its repeats, since it would have to remember every body to tell them.
+    A stream keeps its repeats, since it would have to remember every body to tell them. An input that
+    `is_distinct` already is spared the shuffle of its bodies.
     """
     own = responses.where(F.col("rpc_method") == method)
-    return own if own.isStreaming else own.distinct()
+    return own if is_distinct or own.isStreaming else own.distinct()
 
 
 def _open(responses: DataFrame, result_type: str = "STRING") -> DataFrame:

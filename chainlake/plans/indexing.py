@@ -8,15 +8,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainlake.functions.hexes import while_packed
 from chainlake.functions.times import utc_now
 from chainlake.operators import indexer, mutations, pairing, resync, rpc
-from chainlake.operators.headers import current_headers, raw_logs_in_blocks
+from chainlake.operators.headers import current_headers, in_blocks, raw_logs_in_blocks
 from chainlake.operators.logs import log_completeness, transfer_logs
 from chainlake.plans.ingestion import set_malformed_aside
 from chainlake.primitives.concurrency import concurrently
 from chainlake.primitives.keyed import exact_sums, first_by, greatest_id, overlay
 from chainlake.primitives.ranges import extent, within_ranges
-from chainlake.sources.layout import HEIGHT_PARTITIONS, by_time
+from chainlake.sources.layout import HEIGHT_PARTITIONS, HEX_CODEC, by_time
 from chainlake.sources.schemas import BLOCK_KEY, HEIGHT_KEY, TRANSFER_COLUMNS, TRANSFER_HEIGHT, TRANSFER_KEY
 from chainlake.sources.scratch import materialize, materialize_lookup, pin
 from chainlake.sources.store import BLOCKS, TRANSFERS, Snapshot, Store, Table, Transaction
@@ -222,7 +223,7 @@ def run_index(
     ranges = indexer.resume_ranges(settings, start.staying(start.open_blocks), start.tips)
     ranges = pin(ranges.join(settings, "chain_id", "left_semi"))
     reach = indexer.run_reach(ranges)
-    current = materialize(current_headers(within_ranges(headers, reach, "chain_id", "number")))
+    current = materialize(current_headers(within_ranges(headers, reach, "chain_id", "number")), HEX_CODEC)
     plans = indexer.plan_runs(ranges, start.staying(before.read_ranges(BLOCKS, reach)), current)
     plans = pin(plans if start.replaced is None else indexer.with_rewinds(plans, start.replaced))
     planned = within_ranges(current, indexer.indexed_ranges(plans), "chain_id", "number")
@@ -232,16 +233,17 @@ def run_index(
         return rewritten.unionByName(indexer.maturing_blocks(start.open_blocks, plans))
 
     def index_blocks(rows: DataFrame) -> DataFrame:
-        return indexer.index_blocks(rows, plans, planned, start.last_id, now)
+        index = indexer.index_blocks if before.holds(BLOCKS) else indexer.index_all_blocks
+        return index(rows, plans, planned, start.last_id, now)
 
     def index_logs(due: DataFrame) -> None:
         parents = planned.select(*BLOCK_KEY)
         if new_logs is not None:
             late, their_blocks = _late_logs(before, new_logs, plans)
             due, parents = due.unionByName(late), parents.unionByName(their_blocks)
-        decoded = transfer_logs(raw_logs_in_blocks(due, parents))
+        decoded = while_packed(transfer_logs(due), lambda rows: in_blocks(rows, parents), keys=["block_hash"])
         if count_transfers or before.holds(TRANSFERS):
-            decoded = materialize(decoded)
+            decoded = materialize(decoded, HEX_CODEC)
         if count_transfers:
             _count_transfers(transaction, planned, decoded)
         _save_transfers(transaction, start, plans, decoded, now)
@@ -272,7 +274,8 @@ def control_totals(snapshot: Snapshot) -> DataFrame:
 
 def first_writes(decoded: DataFrame) -> DataFrame:
     """Of the logs of each key, the one that an indexer going up the chain meets first."""
-    return first_by(decoded.select(*TRANSFER_COLUMNS, "seq"), TRANSFER_KEY, "block_number", "seq")
+    writes = decoded.select(*TRANSFER_COLUMNS, "seq")
+    return while_packed(writes, lambda rows: first_by(rows, TRANSFER_KEY, "block_number", "seq"), keys=TRANSFER_KEY)
 
 
 def _run_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -315,7 +318,8 @@ def _save_transfers(
 
     def index_transfers(rows: DataFrame) -> DataFrame:
         rows = indexer.without_remined(rows, plans, decoded, start.rewound) if may_move else rows
-        return indexer.index_transfers(rows, plans, saved, now)
+        index = indexer.index_transfers if stored.holds(TRANSFERS) else indexer.index_all_transfers
+        return index(rows, plans, saved, now)
 
     transaction.update(TRANSFERS, index_transfers, affected, removes_keys=may_move)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chainlake.operators import logs, rpc
 from chainlake.primitives.concurrency import concurrently
 from chainlake.primitives.keyed import splittable, stacked
-from chainlake.sources.layout import by_time, with_topic0
+from chainlake.sources.layout import HEX_CODEC, by_time, with_topic0
 from chainlake.sources.schemas import SCHEMAS
 from chainlake.sources.scratch import materialize
 from chainlake.sources.store import Store, Table, Transaction
@@ -115,15 +115,15 @@ def address_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
 def take_responses(transaction: Transaction, responses: DataFrame) -> Answered:
     """Parse the responses that the store has not seen into its typed tables, and quarantine what is unusable."""
     seen = transaction.before.read_matching(NODE_ANSWERS, responses, ["response_id", "received_at"])
-    new = materialize(responses.distinct().join(seen, "response_id", "left_anti"))
+    new = materialize(responses.distinct().join(seen, "response_id", "left_anti"), HEX_CODEC)
     if new.isEmpty():
         entries = with_topic0(rpc.log_entries(new)).limit(0)
         return Answered(rpc.call_outcomes(new).limit(0), rpc.parse_headers(new).limit(0), entries, entries)
     outcomes, headers, entries = concurrently(
         new.sparkSession,
         lambda: transaction.add(NODE_ANSWERS, rpc.call_outcomes(new)),
-        lambda: materialize(rpc.parse_headers(new)),
-        lambda: materialize(with_topic0(rpc.log_entries(new))),
+        lambda: materialize(rpc.parse_headers(new, is_distinct=True), HEX_CODEC),
+        lambda: materialize(with_topic0(rpc.log_entries(new, is_distinct=True)), HEX_CODEC),
     )
 
     def declared(table: Table, rows: DataFrame, condition: str) -> tuple[Table, DataFrame]:

@@ -11,12 +11,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from chainlake.functions.hexes import while_packed
 from chainlake.sources.files import input_bytes
 
 HEIGHTS_PER_BUCKET = 10_000
 
 CHAIN, HEIGHT_BUCKET = HEIGHT_PARTITIONS = "chain", "height_bucket"
 
+# Chain data is mostly hex digits. Zstandard stores each in about four bits, and Parquet's default codec in eight.
+HEX_CODEC = "zstd"
+
 # A lookup of a block's few hundred keys opens one row group in a few hundred in vain. At this rate, a filter of the
 # default size holds all keys of a row group of so many rows.
 _BLOOM_ERROR_RATE = 1e-5
@@ -64,14 +68,14 @@ def partitioned_writer(
     is_clustered: bool = False,
 ) -> DataFrameWriter:
     """A partition makes one file, or several if it is large. If `is_clustered`, those do not overlap in `order`."""
-    rows = rows.withColumns(partitions)
+    rows, keys = rows.withColumns(partitions), [*partitions, *order]
     if input_bytes(rows) <= _SMALL_INPUT_BYTES:
-        rows = rows.repartition(_SMALL_WRITERS, *partitions)
+        rows = rows.repartition(_SMALL_WRITERS, *partitions).sortWithinPartitions(*keys)
     elif is_clustered:
-        rows = rows.repartitionByRange(*partitions, *order)
+        rows = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
     else:
-        rows = rows.hint("rebalance", *partitions)
-    writer = rows.sortWithinPartitions(*partitions, *order).write.partitionBy(*partitions)
+        rows = while_packed(rows, lambda slim: slim.hint("rebalance", *partitions).sortWithinPartitions(*keys), keys)
+    writer = rows.write.partitionBy(*partitions).option("compression", HEX_CODEC)
     for column in lookups:
         writer.option(f"parquet.bloom.filter.enabled#{column}", True)
         writer.option(f"parquet.bloom.filter.fpp#{column}", _BLOOM_ERROR_RATE)

@@ -42,18 +42,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[str]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and cut their lineage. The planner also learns their true size."""
-    return _write_and_read(rows, _new_path(rows.sparkSession))
+def materialize(rows: DataFrame, codec: str | None = None) -> DataFrame:
+    """Compute `rows` once and cut their lineage. The planner also learns their true size.
+
+    The files are compressed by `codec`, or else as the session says.
+    """
+    return _write_and_read(rows, _new_path(rows.sparkSession), codec)
 
 
 def materialize_observed(
-    rows: DataFrame, spark: SparkSession | None = None, **aggregates: Column
+    rows: DataFrame, spark: SparkSession | None = None, codec: str | None = None, /, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, object]]:
     """Materialize rows, and take some aggregates over them on the way. They are read back in the session `spark`."""
     spark, observation = spark or rows.sparkSession, Observation()
     path = _new_path(spark)
-    rows.observe(observation, *(column.alias(name) for name, column in aggregates.items())).write.parquet(path)
+    observed = rows.observe(observation, *(column.alias(name) for name, column in aggregates.items()))
+    observed.write.parquet(path, compression=codec)
     return spark.read.schema(rows.schema).parquet(path), observation.get
 
 
@@ -104,6 +108,6 @@ def _new_path(spark: SparkSession) -> str:
     return f"{folder.path}/{uuid4().hex}"
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(rows: DataFrame, path: str, codec: str | None = None) -> DataFrame:
+    rows.write.parquet(path, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chainlake.primitives.keyed import stacked
+from chainlake.sources.layout import HEX_CODEC
 from chainlake.sources.scratch import materialize_observed, scratch_scope
 from chainlake.sources.store import Store, Table
 from chainlake.streaming.keyed_state import disk_backed_state
@@ -133,7 +134,8 @@ def _separated(batch: DataFrame, parts: Mapping[str, DataFrame], spark: SparkSes
     A part without rows is marked as such, so that Spark drops the steps that depend on it.
     """
     is_of = {name: F.col(_PART) == name for name in parts}
-    rows, counts = materialize_observed(batch, spark, **{name: F.count_if(test) for name, test in is_of.items()})
+    sizes = {name: F.count_if(test) for name, test in is_of.items()}
+    rows, counts = materialize_observed(batch, spark, HEX_CODEC, **sizes)
     return {name: rows.where(is_of[name] if counts[name] else "false").select(parts[name].columns) for name in parts}
 
 

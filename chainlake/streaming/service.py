@@ -30,7 +30,7 @@ from chainlake.primitives.concurrency import concurrently
 from chainlake.primitives.keyed import greatest_id, stacked
 from chainlake.primitives.ranges import MAX_POSITION, extent, within_ranges
 from chainlake.primitives.running import with_dense_ids
-from chainlake.sources.layout import with_topic0
+from chainlake.sources.layout import HEX_CODEC, with_topic0
 from chainlake.sources.schemas import BLOCK_KEY, HEIGHT_KEY
 from chainlake.sources.scratch import pin, scratch_scope
 from chainlake.sources.store import BLOCKS, RUN_EVENTS, TIP_POLLS, TRANSFERS, Snapshot, Store, Table, Transaction
@@ -201,7 +201,7 @@ def _stored_keys(snapshot: Snapshot) -> DataFrame:
     if not _is_unchanged(snapshot, TRANSFERS):
         version = snapshot.written_at(PROGRESS)
         unseen = snapshot.read_changed(TRANSFERS, version) if version else snapshot.read(TRANSFERS)
-        unseen.select("tx_hash", "chain_id", "block_number").write.mode("append").parquet(folder)
+        unseen.select("tx_hash", "chain_id", "block_number").write.mode("append").parquet(folder, compression=HEX_CODEC)
     return stream_reader(snapshot.store.spark, is_limited=False).schema(schema).parquet(folder)
 
 

@@ -1,9 +1,9 @@
-"""How many rows Spark read from files, according to its event log."""
+"""How much Spark read, shuffled and wrote, according to its event log."""
 
 import json
 from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -11,9 +11,24 @@ from pyspark.sql import SparkSession
 _LABEL = "chainlake.test.label"
 
 
+def rows_read(spark: SparkSession, folder: Path) -> AbstractContextManager[Counter]:
+    """The rows read from files."""
+    return _measured(spark, folder, lambda task: task["Input Metrics"]["Records Read"])
+
+
+def bytes_moved(spark: SparkSession, folder: Path) -> AbstractContextManager[Counter]:
+    """The bytes shuffled, spilled and written."""
+
+    def of_task(task: dict) -> int:
+        shuffled = task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+        return shuffled + task["Disk Bytes Spilled"] + task["Output Metrics"]["Bytes Written"]
+
+    return _measured(spark, folder, of_task)
+
+
 @contextmanager
-def rows_read(spark: SparkSession, folder: Path) -> Iterator[Counter]:
-    """Write an event log for the block alone. After it, the counter has the rows read under each label."""
+def _measured(spark: SparkSession, folder: Path, of_task: Callable[[dict], int]) -> Iterator[Counter]:
+    """Write an event log for the block alone. After it, the counter has the sum over the tasks under each label."""
     context, jvm, counts = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
     conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     place = jvm.java.net.URI(folder.as_uri())
@@ -33,7 +48,7 @@ def rows_read(spark: SparkSession, folder: Path) -> Iterator[Counter]:
                 event = json.loads(line)
                 labels[event["Stage Info"]["Stage ID"]] = event["Properties"].get(_LABEL)
             elif line.startswith('{"Event":"SparkListenerTaskEnd"') and "Task Metrics" in (event := json.loads(line)):
-                counts[labels.get(event["Stage ID"])] += event["Task Metrics"]["Input Metrics"]["Records Read"]
+                counts[labels.get(event["Stage ID"])] += of_task(event["Task Metrics"])
 
 
 @contextmanager
